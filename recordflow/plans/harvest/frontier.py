@@ -66,4 +66,4 @@ def latest_results(results: DataFrame) -> DataFrame:
 
 
 def _by_doi(results: DataFrame) -> GroupedData:
-    return results.distinct().groupBy(result_key().alias("doi"))
+    return results.where(result_key().isNotNull()).distinct().groupBy(result_key().alias("doi"))

@@ -47,7 +47,7 @@ def affiliation_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "organisation_snapshots")
+    return read_table(spark, data_dir, register.SNAPSHOTS_TABLE)
 
 
 def _newest(spark: SparkSession, data_dir: str) -> DataFrame:

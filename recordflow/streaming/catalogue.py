@@ -62,13 +62,14 @@ def keep_catalogue(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage
     return streams.each_portion(MERGED_TABLE, both, apply)
 
 
-def keep_doi_links(biomed: DataFrame, registry: DataFrame, streams: Streams) -> Stage:
+def keep_doi_links(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage:
     """Store each link between a pmid and a registry DOI once any versions of both have landed."""
+    offers = {
+        BIOMED: [BIOMED.key().alias("pmid"), BIOMED.doi().alias("doi")],
+        REGISTRY: [F.lower(REGISTRY.key()).alias("doi")],
+    }
     sightings = union_all(
-        [
-            biomed.select(BIOMED.key().alias("pmid"), BIOMED.doi().alias("doi"), "landed_at").dropna(),
-            registry.select(F.lower(REGISTRY.key()).alias("doi"), "landed_at").dropna(),
-        ]
+        records[feed].select(*offer, "landed_at").dropna() for feed, offer in offers.items()
     )
     return streams.each_portion(
         LINKS_TABLE, sightings, lambda portion, _: _link_sightings(portion, streams.warehouse)

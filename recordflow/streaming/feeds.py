@@ -1,6 +1,8 @@
 """From a growing folder of files to a source's landing, versions and works tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.operators.expectations import failure_counts
 from recordflow.plans.works import Feed
@@ -21,7 +23,7 @@ def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
         wait_for(landing)
     warehouse = streams.warehouse
     records = (
-        warehouse.spark.readStream.schema(feed.files.records_schema())
+        warehouse.spark.readStream.schema(_landing_schema(feed))
         .options(**streams.pace.source_options())
         .parquet(warehouse.path(feed.table("landing")))
     )
@@ -30,13 +32,14 @@ def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
 
 
 def land(feed: Feed, folder: str, streams: Streams) -> Stage:
-    """Append every record of every new file to the landing table, with its `file_id`."""
+    """Append every record of every new file to the landing table, with `file_id` and `landed_at`."""
     files = stream_deliveries(streams.warehouse.spark, folder, streams.pace)
-    return streams.append(feed.table("landing"), feed.files.records(files))
+    records = feed.files.records(files).withColumn("landed_at", F.current_timestamp())
+    return streams.append(feed.table("landing"), records)
 
 
 def read_landing(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    reader = warehouse.spark.read.schema(feed.files.records_schema())
+    reader = warehouse.spark.read.schema(_landing_schema(feed))
     return reader.parquet(warehouse.path(feed.table("landing")))
 
 
@@ -56,3 +59,7 @@ def keep_works(feed: Feed, records: DataFrame, streams: Streams, origin: str = "
         records.observe("expectations", *failure_counts([feed.key_rule()])),
         lambda portion, _: upsert_works(feed, portion, streams.warehouse),
     )
+
+
+def _landing_schema(feed: Feed) -> StructType:
+    return feed.files.records_schema().add("landed_at", "timestamp")

@@ -92,8 +92,7 @@ def merged_works_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def doi_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link between a pmid and a registry DOI, with the time both feeds had delivered it."""
     streams = _streams(spark)
-    biomed, registry = _records(spark, data_dir, BIOMED), _records(spark, data_dir, REGISTRY)
-    wait_for(catalogue.keep_doi_links(biomed, registry, streams))
+    wait_for(catalogue.keep_doi_links(_records_of(spark, data_dir, MERGED_FEEDS), streams))
     return streams.warehouse.table(catalogue.LINKS_TABLE).read()
 
 
@@ -131,7 +130,7 @@ def host_block_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landing(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     streams = _streams(spark)
     wait_for(feeds.land(feed, _folder(spark, data_dir, feed), streams))
-    return feeds.read_landing(feed, streams.warehouse)
+    return feeds.read_landing(feed, streams.warehouse).drop("landed_at")
 
 
 def _versions(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
