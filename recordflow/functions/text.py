@@ -16,14 +16,19 @@ def fold(text: Column) -> Column:
     """Lower-case the text, decompose it to NFD and drop the nonspacing marks.
 
     Spark has no Unicode normaliser, so this translates each composed character to its base.
-    ASCII text, the common case, skips that work.
+    ASCII text, the common case, skips that work, and only text with Hangul or one of the few other
+    letters that fall into several parts is gone through character by character.
     """
+    bases, expansions = _decompositions()
     lowered = F.lower(text)
-    has_hangul = text.rlike(f"[{chr(_SYLLABLES[0])}-{chr(_SYLLABLES[-1])}]")
-    letters = F.array_join(F.transform(F.split(lowered, ""), _hangul_letters), "")
-    bases = F.translate(F.when(has_hangul, letters).otherwise(lowered), *_composed_and_bases())
+    expanded = F.array_join(F.transform(F.split(lowered, ""), _hangul_letters), "")
+    for letter, parts in expansions.items():
+        expanded = F.regexp_replace(expanded, letter, parts)
+    expands = text.rlike(f"[{chr(_SYLLABLES[0])}-{chr(_SYLLABLES[-1])}{''.join(expansions)}]")
+    apart = F.when(expands, expanded).otherwise(lowered)
+    bare = F.translate(apart, "".join(bases), "".join(bases.values()))
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(bases, r"\p{Mn}+", ""))
+    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(bare, r"\p{Mn}+", ""))
 
 
 def words(text: Column) -> Column:
@@ -51,15 +56,19 @@ def whole_number(text: Column) -> Column:
 
 
 @cache
-def _composed_and_bases() -> tuple[str, str]:
-    bases = {}
-    for character in map(chr, range((_LAST_PLANE_WITH_DECOMPOSITIONS + 1) << 16)):
+def _decompositions() -> tuple[dict[str, str], dict[str, str]]:
+    """Composed characters, Hangul aside, without their marks: those of one part, and of more."""
+    bases, expansions = {}, {}
+    for point in range((_LAST_PLANE_WITH_DECOMPOSITIONS + 1) << 16):
+        character = chr(point)
         decomposed = unicodedata.normalize("NFD", character)
-        if decomposed != character:
-            unmarked = [part for part in decomposed if unicodedata.category(part) != "Mn"]
-            if len(unmarked) == 1:
-                bases[character] = unmarked[0]
-    return "".join(bases), "".join(bases.values())
+        if decomposed != character and point not in _SYLLABLES:
+            parts = "".join(part for part in decomposed if unicodedata.category(part) != "Mn")
+            if len(parts) == 1:
+                bases[character] = parts
+            elif character.isalpha():
+                expansions[character] = parts
+    return bases, expansions
 
 
 def _hangul_letters(character: Column) -> Column:

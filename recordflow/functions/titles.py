@@ -13,8 +13,10 @@ KEY_SPAN = 500
 STOP_WORDS = ("the", "a", "an", "of", "to", "in", "for", "on", "by", "with", "at", "from")
 GENERIC_LENGTH = 20
 
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_STOP_WORD = rf"(?<!{_WORD_CHARACTER})(?:{'|'.join(STOP_WORDS)})(?!{_WORD_CHARACTER})"
+_WORD = r"\p{L}\p{N}_"
+# The character before a stop word is matched, not looked behind at: Java looks behind by UTF-16
+# unit and would miss a letter outside the basic plane. It is no letter, so it goes anyway.
+_STOP_WORD = rf"(?:\A|[^{_WORD}])(?:{'|'.join(STOP_WORDS)})(?![{_WORD}])"
 
 
 def normalize_title(title: Column, strip_closing_tags: bool = False) -> Column:
@@ -25,8 +27,8 @@ def normalize_title(title: Column, strip_closing_tags: bool = False) -> Column:
     """
     opening = "</?" if strip_closing_tags else "<"
     folded = fold(F.substring(title, 1, KEY_SPAN))
-    untagged = F.regexp_replace(folded, rf"{opening}{_WORD_CHARACTER}[^>\n]*>", "")
-    return F.coalesce(F.regexp_replace(untagged, rf"\P{{L}}+|{_STOP_WORD}", ""), F.lit(""))
+    untagged = F.regexp_replace(folded, rf"{opening}[{_WORD}][^>\n]*>", "")
+    return F.coalesce(F.regexp_replace(untagged, _STOP_WORD + r"|\P{L}", ""), F.lit(""))
 
 
 def distinctive(normalized_title: Column) -> Column:

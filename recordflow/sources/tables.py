@@ -42,21 +42,28 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(source, name))
     path = _path_of(spark, source, name)
-    stored = Table(spark, path)
-    is_stored = not path.endswith(".parquet") and stored.exists()
-    return stored.read() if is_stored else spark.read.parquet(path)
+    return Table(spark, path).read() if _is_stored(spark, path) else spark.read.parquet(path)
 
 
 def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = Pace()) -> DataFrame:
-    """An append-only Parquet or catalog table as a stream of the rows it has and will get."""
+    """An append-only table, named as for `read_table`, as a stream of the rows it has and gets.
+
+    Compacting a stored table delivers its rows once more.
+    """
     reader = spark.readStream.options(**pace.source_options())
     if source.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(source, name))
     path = _path_of(spark, source, name)
-    reader = reader.schema(spark.read.parquet(path).schema)
-    # A file stream watches a folder or a pattern, so a table in a single file is named by pattern.
-    is_file = Location(spark, path).is_file()
-    return reader.parquet(f"{source}/{{{name}.parquet}}" if is_file else path)
+    if Location(spark, path).is_file():
+        # A file stream watches a folder or a pattern, so a single file is named by a pattern.
+        path = f"{source}/{{{name}.parquet}}"
+    elif _is_stored(spark, path):
+        path = f"{path}/[0-9]*"
+    return reader.schema(read_table(spark, source, name).schema).parquet(path)
+
+
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    return not path.endswith(".parquet") and Table(spark, path).exists()
 
 
 def _catalog_name(source: str, name: str) -> str:

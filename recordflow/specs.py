@@ -18,6 +18,10 @@ def sql_spec(name: str) -> str:
     return _INCLUDE.sub(lambda include: sql_spec(include[1]), text)
 
 
+def spec_names() -> set[str]:
+    return set(_spec_files())
+
+
 @cache
 def _spec_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from recordflow.sources.filesystem import Location
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import Pace
 
-# Applied to stateful streams unless the session says otherwise. State never expires, so it is
+# Applied to streams unless the session says otherwise. State never expires, so it is
 # kept off the heap; sessions are merged in each task before a hot key's rows are shuffled.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +24,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Left alone, Spark looks up the files of a portion with a task for each. One per core is enough.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 POLL_SECONDS = 1
 
 logger = logging.getLogger(__name__)
+_starting = Lock()
 
 
 @dataclass
@@ -77,13 +81,14 @@ class Streams:
                 handle(spark.createDataFrame([], rows.schema), -1)
 
         sink = rows.writeStream.outputMode(mode).foreachBatch(handle)
-        with _defaults(spark, STATE_SETTINGS if mode != "append" else {}):
-            return Stage(self._start(name, sink), handle_lack_of_input)
+        return Stage(self._start(name, sink), handle_lack_of_input)
 
     def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:
-        progress = self.warehouse.progress_of(name)
+        spark, progress = self.warehouse.spark, self.warehouse.progress_of(name)
         named = sink.queryName(progress).option("checkpointLocation", progress)
-        return named.trigger(**self.pace.trigger_options()).start()
+        settings = {**STATE_SETTINGS, LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        with _starting, _defaults(spark, settings):
+            return named.trigger(**self.pace.trigger_options()).start()
 
 
 def wait_for(*stages: Stage) -> dict[str, int]:
