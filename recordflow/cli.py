@@ -4,23 +4,23 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
-from inspect import getmembers, isfunction, signature
+from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators.enrich import CallLimits
-from recordflow.operators.unions import stack
 from recordflow.plans.catalogue.merge import rebuild_catalogue
 from recordflow.plans.catalogue.update import MERGED_FEEDS
 from recordflow.plans.harvest.fetchers import PUBLIC_RESOLVER, LiveWeb, RecordedPages
 from recordflow.plans.harvest.runs import CONTENT_TABLE, RESULTS_TABLE, RUN_LIMIT, Harvester
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.organisations.register import ORGANISATIONS_TABLE, load_release, resync
 from recordflow.plans.quality.records import screen
-from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, Feed
+from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
 from recordflow.plans.works.directory import load_directory
 from recordflow.session import build_session
 from recordflow.sources.store import Warehouse
-from recordflow.sources.tables import Pace, read_table, stream_table
+from recordflow.sources.tables import Pace
 from recordflow.streaming import catalogue, monitors
 from recordflow.streaming.feeds import run_feed
 from recordflow.streaming.harvest import keep_harvesting
@@ -38,6 +38,14 @@ QUERY_PACKAGES = (
 )
 
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+# Each job of `follow` with the feeds whose records it reads. The others read harvest results.
+_FOLLOWERS = {
+    "catalogue": (catalogue.keep_catalogue, MERGED_FEEDS),
+    "doi-links": (catalogue.keep_doi_links, MERGED_FEEDS),
+    "feed-volume": (monitors.watch_feed_volume, FEEDS),
+    "harvest-progress": (monitors.watch_harvest_progress, ()),
+    "block-episodes": (monitors.watch_block_episodes, ()),
+}
 
 logger = logging.getLogger(__name__)
 
@@ -50,22 +58,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the `queries` modules that need only a session and a folder."""
-    found = {}
-    for package in QUERY_PACKAGES:
-        for name, function in getmembers(import_module(f"recordflow.{package}.queries"), isfunction):
-            shape = signature(function)
-            needs = [p.name for p in shape.parameters.values() if p.default is p.empty]
-            is_query = needs == ["spark", "data_dir"] and shape.return_annotation is DataFrame
-            if is_query and not name.startswith("_"):
-                found[name] = function
-    return found
+    """The public functions of the `queries` modules, by name."""
+    modules = [import_module(f"recordflow.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _feed(arguments: Namespace, warehouse: Warehouse) -> None:
     """Take a source's new files through its landing, versions and works tables."""
     feed = _FEEDS_BY_NAME[arguments.name]
-    dropped = run_feed(feed, arguments.files, _streams(arguments, warehouse))
+    dropped = run_feed(feed, arguments.files, Streams(warehouse, _pace(arguments)))
     logger.info("Records dropped: %s", dropped)
 
 
@@ -92,55 +98,47 @@ def _merge(arguments: Namespace, warehouse: Warehouse) -> None:
 def _refresh(arguments: Namespace, warehouse: Warehouse) -> None:
     """Take new registry and biomedical files on top of the landed records, then merge."""
     folders = {REGISTRY: arguments.registry_files, BIOMED: arguments.biomed_files}
-    streams = _streams(arguments, warehouse)
-    logger.info("Records dropped: %s", catalogue.refresh_catalogue(_source(arguments), folders, streams))
+    streams = Streams(warehouse, _pace(arguments))
+    dropped = catalogue.refresh_catalogue(_source(arguments), folders, streams)
+    logger.info("Records dropped: %s", dropped)
 
 
 def _screen(arguments: Namespace, warehouse: Warehouse) -> None:
     """Split the landed records into accepted and quarantined ones, and store the counts."""
-    spark, source = warehouse.spark, _source(arguments)
-    counts = {
-        feed.name: screen(feed, read_table(spark, source, feed.table("records")), warehouse)
-        for feed in FEEDS
-    }
-    warehouse.table("expectation_report").replace(stack(counts, "source"))
+    inputs = _inputs(arguments, warehouse)
+    counts = screen({feed: inputs.records(feed) for feed in FEEDS}, warehouse)
+    warehouse.table("expectation_report").replace(counts)
 
 
 def _harvest(arguments: Namespace, warehouse: Warehouse) -> None:
     """Fetch landing pages: one capped run, the whole backlog, all afresh, or as DOIs land."""
-    spark, source, harvester = warehouse.spark, _source(arguments), _harvester(arguments, warehouse)
-    if arguments.scope == "stream":
-        streams = _streams(arguments, warehouse)
-        records = stream_table(spark, source, arguments.dois or REGISTRY.table("landing"), streams.pace)
-        wait_for(keep_harvesting(records, harvester, streams))
-        return
-    works = read_table(spark, source, arguments.dois or REGISTRY.table("works"))
+    inputs, harvester = _inputs(arguments, warehouse), _harvester(arguments, warehouse)
+    results = warehouse.table(RESULTS_TABLE)
     if arguments.scope == "run":
-        harvester.run(works, warehouse.table(RESULTS_TABLE), arguments.limit, arguments.run_name)
+        harvester.run(inputs.works(REGISTRY), results, arguments.limit, arguments.run_name)
     elif arguments.scope == "backlog":
-        harvester.work_off_backlog(works, warehouse.table(RESULTS_TABLE))
+        harvester.work_off_backlog(inputs.works(REGISTRY), results)
+    elif arguments.scope == "content":
+        harvester.refresh_content(inputs.works(REGISTRY), warehouse.table(CONTENT_TABLE))
     else:
-        harvester.refresh_content(works, warehouse.table(CONTENT_TABLE))
+        streams = Streams(warehouse, inputs.pace)
+        wait_for(keep_harvesting(inputs.record_stream(REGISTRY), harvester, streams))
 
 
 def _follow(arguments: Namespace, warehouse: Warehouse) -> None:
     """Keep a table current from the streams of landed records or harvest results."""
-    streams = _streams(arguments, warehouse)
+    inputs = _inputs(arguments, warehouse)
+    job, feeds = _FOLLOWERS[arguments.table]
+    followed = inputs.record_streams(feeds) if feeds else inputs.result_stream()
+    wait_for(job(followed, Streams(warehouse, inputs.pace)))
 
-    def stream(name: str) -> DataFrame:
-        return stream_table(warehouse.spark, _source(arguments), name, streams.pace)
 
-    def records(feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
-        return {feed: stream(feed.table(arguments.stage)) for feed in feeds}
-
-    starters = {
-        "catalogue": lambda: catalogue.keep_catalogue(records(MERGED_FEEDS), streams),
-        "doi-links": lambda: catalogue.keep_doi_links(records(MERGED_FEEDS), streams),
-        "feed-volume": lambda: monitors.watch_feed_volume(records(FEEDS), streams),
-        "harvest-progress": lambda: monitors.watch_harvest_progress(stream(RESULTS_TABLE), streams),
-        "block-episodes": lambda: monitors.watch_block_episodes(stream(RESULTS_TABLE), streams),
-    }
-    wait_for(starters[arguments.table]())
+def _import(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Start a table of the warehouse as a copy of an existing one, such as earlier harvests."""
+    table = warehouse.table(arguments.table)
+    if table.exists():
+        raise FileExistsError(f"The warehouse already has a table {arguments.table}.")
+    table.replace(_inputs(arguments, warehouse).table(arguments.table))
 
 
 def _query(arguments: Namespace, warehouse: Warehouse) -> None:
@@ -160,8 +158,12 @@ def _source(arguments: Namespace) -> str:
     return arguments.source or arguments.warehouse
 
 
-def _streams(arguments: Namespace, warehouse: Warehouse) -> Streams:
-    return Streams(warehouse, Pace(files=arguments.files_at_once, interval=arguments.every))
+def _pace(arguments: Namespace) -> Pace:
+    return Pace(files=arguments.files_at_once, interval=arguments.every)
+
+
+def _inputs(arguments: Namespace, warehouse: Warehouse) -> Inputs:
+    return Inputs(warehouse.spark, _source(arguments), _pace(arguments))
 
 
 def _harvester(arguments: Namespace, warehouse: Warehouse) -> Harvester:
@@ -179,7 +181,7 @@ def _parser() -> ArgumentParser:
 
     def add_job(name: str, job: Callable, reads: bool = False, streams: bool = False) -> Callable:
         options = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
-        options.set_defaults(job=job)
+        options.set_defaults(job=job, files_at_once=None, every=None)
         add = options.add_argument
         add("--warehouse", required=True, help="folder of the tables that are written")
         if reads:
@@ -210,7 +212,6 @@ def _parser() -> ArgumentParser:
 
     add = add_job("harvest", _harvest, reads=True, streams=True)
     add("scope", choices=["run", "backlog", "content", "stream"])
-    add("--dois", help="table with the DOIs; default: registry_works, or registry_landing to stream")
     add("--limit", type=int, default=RUN_LIMIT, help="most DOIs in one run")
     add("--run-name", help="repeating a finished run under its name fetches nothing")
     add("--batch-size", type=int, default=CallLimits.batch_size, help="concurrent fetches per task")
@@ -223,12 +224,14 @@ def _parser() -> ArgumentParser:
     pages.add_argument("--recorded-pages", help="answer offline from this Parquet table")
 
     add = add_job("follow", _follow, reads=True, streams=True)
-    add("table", choices=["catalogue", "doi-links", "feed-volume", "harvest-progress", "block-episodes"])
-    add("--stage", choices=["records", "landing"], default="records", help="which tables to follow")
+    add("table", choices=_FOLLOWERS)
 
     add = add_job("query", _query, reads=True)
     add("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
 
+    add = add_job("import", _import, reads=True)
+    add("table", help="name of a table in the source")
+
     add = add_job("compact", _compact)
     add("table", help="name of a table in the warehouse")
     return parser

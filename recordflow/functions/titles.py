@@ -14,9 +14,8 @@ STOP_WORDS = ("the", "a", "an", "of", "to", "in", "for", "on", "by", "with", "at
 GENERIC_LENGTH = 20
 
 _WORD = r"\p{L}\p{N}_"
-# The character before a stop word is matched, not looked behind at: Java looks behind by UTF-16
-# unit and would miss a letter outside the basic plane. It is no letter, so it goes anyway.
-_STOP_WORD = rf"(?:\A|[^{_WORD}])(?:{'|'.join(STOP_WORDS)})(?![{_WORD}])"
+# Any character that is no letter, and with a separator also the stop word that may follow it.
+_NOISE = rf"[^{_WORD}](?:(?:{'|'.join(STOP_WORDS)})(?![{_WORD}]))?|[\p{{N}}_]"
 
 
 def normalize_title(title: Column, strip_closing_tags: bool = False) -> Column:
@@ -28,7 +27,8 @@ def normalize_title(title: Column, strip_closing_tags: bool = False) -> Column:
     opening = "</?" if strip_closing_tags else "<"
     folded = fold(F.substring(title, 1, KEY_SPAN))
     untagged = F.regexp_replace(folded, rf"{opening}[{_WORD}][^>\n]*>", "")
-    return F.coalesce(F.regexp_replace(untagged, _STOP_WORD + r"|\P{L}", ""), F.lit(""))
+    separated = F.concat(F.lit(" "), untagged)
+    return F.coalesce(F.regexp_replace(separated, _NOISE, ""), F.lit(""))
 
 
 def distinctive(normalized_title: Column) -> Column:

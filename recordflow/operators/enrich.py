@@ -1,10 +1,10 @@
 """Batching keys, and calling a slow outside service for each row from the executors."""
 
 import math
-import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import closing
 from dataclasses import dataclass
-from threading import Thread
 from typing import Any
 
 import pyarrow as pa
@@ -65,38 +65,43 @@ def call_in_batches(
     )
 
     def call_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = connect()
-        for chunk in chunks:
-            rows, outcomes = chunk.to_pylist(), []
-            for start in range(0, len(rows), limits.batch_size):
-                batch = rows[start : start + limits.batch_size]
-                outcomes += _call_concurrently(call, batch, limits.timeout)
-            results = [{key: row[key], **outcome} for row, outcome in zip(rows, outcomes)]
-            yield pa.RecordBatch.from_pylist(results, schema)
+        with closing(_BatchCaller(connect(), limits)) as caller:
+            for chunk in chunks:
+                rows, outcomes = chunk.to_pylist(), []
+                for start in range(0, len(rows), limits.batch_size):
+                    outcomes += caller.outcomes(rows[start : start + limits.batch_size])
+                results = [{key: row[key], **outcome} for row, outcome in zip(rows, outcomes)]
+                yield pa.RecordBatch.from_pylist(results, schema)
 
     tasks = limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
     result = f"`{key}` string, answer map<string, string>, error string"
     return requests.repartition(tasks, key).mapInArrow(call_all, result)
 
 
-def _call_concurrently(call: Call, batch: list[dict], timeout: float) -> list[dict]:
-    outcomes = [{"error": TIMEOUT_ERROR}] * len(batch)
+class _BatchCaller:
+    """One task's threads, which make the calls of one batch at a time."""
 
-    def attempt(position: int) -> None:
+    def __init__(self, call: Call, limits: CallLimits):
+        self.call, self.limits = call, limits
+        self.pool = ThreadPoolExecutor(limits.batch_size)
+
+    def outcomes(self, batch: list[dict]) -> list[dict]:
+        attempts = [self.pool.submit(self._attempt, request) for request in batch]
+        _, overdue = wait(attempts, self.limits.timeout)
+        if overdue:
+            # A call that hangs cannot be cancelled, so it is left behind with its thread.
+            self.close()
+            self.pool = ThreadPoolExecutor(self.limits.batch_size)
+        return [{"error": TIMEOUT_ERROR} if one in overdue else one.result() for one in attempts]
+
+    def close(self) -> None:
+        self.pool.shutdown(wait=False)
+
+    def _attempt(self, request: dict) -> dict:
         try:
-            answer = call(batch[position], timeout)
-            entries = [(name, str(value)) for name, value in answer.items() if value is not None]
-            outcomes[position] = {"answer": entries}
+            answer = self.call(request, self.limits.timeout).items()
+            return {"answer": [(name, str(value)) for name, value in answer if value is not None]}
         except TimeoutError:
-            outcomes[position] = {"error": TIMEOUT_ERROR}
+            return {"error": TIMEOUT_ERROR}
         except Exception as error:
-            outcomes[position] = {"error": str(error) if error.args else type(error).__name__}
-
-    # A call that hangs cannot be cancelled. On a daemon thread it can be left behind.
-    threads = [Thread(target=attempt, args=[place], daemon=True) for place in range(len(batch))]
-    for thread in threads:
-        thread.start()
-    deadline = time.monotonic() + timeout
-    for thread in threads:
-        thread.join(max(0.0, deadline - time.monotonic()))
-    return list(outcomes)
+            return {"error": str(error) if error.args else type(error).__name__}

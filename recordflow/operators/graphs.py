@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import skew_join
+from recordflow.operators.unions import stack
 from recordflow.scratch import checkpointed, session_folder, temporary_folder, written
 
+TARGETS_PER_SHARD = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another node, with a node of its `component` as label.
@@ -63,34 +66,66 @@ def reachable(edges: DataFrame) -> DataFrame:
         heads = longest.select("source", F.col("target").alias("via"))
         onward = skew_join(heads, paths.withColumnRenamed("source", "via"), ["via"])
         longer = onward.where(proper).select("source", "target", F.col("steps") + reach)
-        shortest = paths.union(longer).groupBy("source", "target").agg(F.min("steps").alias("steps"))
-        paths, reach = written(shortest, folder), 2 * reach
+        pairs = paths.union(longer).groupBy("source", "target")
+        paths, reach = written(pairs.agg(F.min("steps").alias("steps")), folder), 2 * reach
     return paths
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each distinct `node` after a fixed number of iterations over distinct edges.
 
-    A score is an even share, which is the same for all nodes, plus what flows in along edges.
-    Only the inflow is kept per node. The even share is whatever makes the scores add up to 1,
-    which accounts for random jumps and for nodes without outgoing edges alike.
+    Each iteration gives all nodes the same amount, from random jumps and from nodes without
+    outgoing edges, and moves what they held one step along the edges. A score is therefore a sum
+    over the iterations: that amount, times what reaches the node if one unit starts everywhere
+    and flows for the steps that were left. Only this flow is iterated. It needs no total between
+    steps, and in a graph with few cycles it soon touches few nodes.
     """
-    size = max(nodes.count(), 1)
-    weights = edges.groupBy("source").agg((damping / F.count("*")).alias("weight"))
-    even_share = 1 / size
-    inflow = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("inflow")).limit(0)
-    received = F.coalesce("inflow", F.lit(0.0))
+    edges = checkpointed(edges)
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
+    shards = F.ceil(F.coalesce("degree", F.lit(0)) / TARGETS_PER_SHARD).cast("int")
+    numbered = nodes.join(degrees, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    numbered = written(numbered.withColumn("shards", shards))
 
     with temporary_folder(edges.sparkSession, "rank") as folder:
-        links = written(skew_join(edges, weights, ["source"]), folder)
-        for _ in range(iterations):
-            flows = skew_join(links, inflow, ["source"], "left")
-            total = F.sum((received + even_share) * F.col("weight"))
-            inflow = checkpointed(flows.groupBy("target").agg(total).toDF("source", "inflow"))
-            even_share = (1 - (inflow.agg(F.sum("inflow")).first()[0] or 0)) / size
-
-    scored = nodes.join(inflow.withColumnRenamed("source", "node"), "node", "left")
-    return scored.select("node", (received + even_share).alias("score"))
+        lists = written(_target_lists(edges, numbered, damping), folder)
+        lists = lists.repartition("id", "shard").sortWithinPartitions("id", "shard").persist()
+        try:
+            flows = _unit_flows(lists, iterations)
+        finally:
+            lists.unpersist()
+
+    everywhere = numbered.select("id", F.lit(1.0).alias("flow"))
+    arrivals = stack(dict(enumerate([everywhere, *flows])), "steps")
+    totals = dict(arrivals.groupBy("steps").agg(F.sum("flow")).take(iterations + 1))
+    amounts: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(given * totals.get(age, 0.0) for age, given in enumerate(amounts, start=1))
+        amounts.insert(0, (1 - under_way) / totals.get(0, 1.0))
+
+    score = F.sum(F.col("flow") * F.lit(amounts)[F.col("steps")]).alias("score")
+    return numbered.join(arrivals.groupBy("id").agg(score), "id").select("node", "score")
+
+
+def _target_lists(edges: DataFrame, numbered: DataFrame, damping: float) -> DataFrame:
+    """The targets of each node, by number, in shards of bounded length."""
+    targets = numbered.select(F.col("node").alias("target"), F.struct("id", "shards").alias("to"))
+    sources = numbered.withColumnRenamed("node", "source")
+    return (
+        skew_join(skew_join(edges, targets, ["target"]), sources, ["source"])
+        .groupBy("id", F.pmod(F.xxhash64("to.id"), "shards").cast("int").alias("shard"))
+        .agg((damping / F.max("degree")).alias("weight"), F.collect_list("to").alias("targets"))
+    )
+
+
+def _unit_flows(lists: DataFrame, steps: int) -> list[DataFrame]:
+    """What reaches each node after 1, 2, ... steps. The lists stay in place; only flow moves."""
+    flows, senders = [], lists.withColumn("flow", F.lit(1.0))
+    for _ in range(steps):
+        sent = senders.select(F.inline("targets"), (F.col("flow") * F.col("weight")).alias("flow"))
+        flows.append(checkpointed(sent.groupBy("id", "shards").agg(F.sum("flow").alias("flow"))))
+        each_shard = F.posexplode(F.array_repeat("flow", "shards")).alias("shard", "flow")
+        senders = lists.join(flows[-1].select("id", each_shard), ["id", "shard"])
+    return flows
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

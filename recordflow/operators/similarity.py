@@ -68,14 +68,14 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 def _buckets(bands: int, texts: pa.Array) -> pa.Array:
     """For each text, its bucket in each band."""
     random = np.random.default_rng(_SEED)
-    multipliers = random.integers(2**64, size=(bands, HASHES_PER_BAND), dtype=np.uint64) | 1
+    multipliers = random.integers(2**32, size=(bands, HASHES_PER_BAND), dtype=np.uint32) | 1
     buckets = np.zeros((len(texts), bands), np.uint64)
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         chunk = slice(first, first + _TEXTS_AT_ONCE)
         hashes, starts = _piece_hashes(texts[chunk].to_pylist())
         for band, row in enumerate(multipliers):
             minima = np.minimum.reduceat(row[:, None] * hashes, starts, axis=1)
-            buckets[chunk, band] = _mix(minima).sum(axis=0)
+            buckets[chunk, band] = _mix(minima.astype(np.uint64)).sum(axis=0)
     offsets = np.arange(0, buckets.size + 1, bands, dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
 
@@ -89,7 +89,7 @@ def _piece_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(len(positions), np.uint64)
     for offset in range(PIECE_LENGTH):
         hashes = _mix(hashes + points[positions + offset])
-    return hashes, np.cumsum(counts) - counts
+    return hashes.astype(np.uint32), np.cumsum(counts) - counts
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -46,7 +46,8 @@ def overlaps(sets: Mapping[str, DataFrame]) -> DataFrame:
         return F.theta_sketch_agg(member, THETA_SIZE_BITS).alias(name)
 
     def compare(one: str, other: str) -> Column:
-        sketches = [one, other, F.theta_union(one, other, THETA_SIZE_BITS), F.theta_intersection(one, other)]
+        either = F.theta_union(one, other, THETA_SIZE_BITS)
+        sketches = [one, other, either, F.theta_intersection(one, other)]
         return F.struct(F.lit(one), F.lit(other), *map(F.theta_sketch_estimate, sketches))
 
     pairs = F.array(*(compare(one, other) for one, other in combinations(sorted(sets), 2)))

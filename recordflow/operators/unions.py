@@ -12,6 +12,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """`union_all`, with the name of each row's table in a first column called `label`."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

@@ -15,14 +15,20 @@ from recordflow.scratch import checkpointed
 def cluster_works(registry: DataFrame, biomed: DataFrame, repository: DataFrame) -> DataFrame:
     """Each work of the three feeds with the cluster it reaches through shared DOIs and titles.
 
-    The graph's nodes are the keys, and a work is the edge between its DOI and its title. Works
-    that share a key are thus never paired.
+    Works that share a key are never paired. Each title stands in for the least DOI that bears
+    it, which leaves a graph of only those DOIs that share a title with another.
     """
-    sources = [(REGISTRY, registry, "doi"), (BIOMED, biomed, "ids.doi"), (REPOSITORY, repository, "ids.doi")]
-    members = checkpointed(union_all(_members(*source) for source in sources))
-    edges = members.select("doi", "title").toDF("source", "target")
-    anchored = members.select("member_id", "doi", F.coalesce("doi", "title", "member_id").alias("key"))
-    placed = checkpointed(with_component(anchored, "key", edges).drop("key"))
+    members = checkpointed(
+        _members(REGISTRY, registry, "doi")
+        .union(_members(BIOMED, biomed, "ids.doi"))
+        .union(_members(REPOSITORY, repository, "ids.doi"))
+    )
+    titles = members.dropna().groupBy("title").agg(F.min("doi").alias("doi_of_title"))
+    key = F.coalesce("doi", "doi_of_title", "title", "member_id").alias("key")
+    titled = skew_join(members, titles, ["title"], "left")
+    anchored = checkpointed(titled.select("member_id", "doi", "doi_of_title", key))
+    edges = anchored.select("doi", "doi_of_title").toDF("source", "target")
+    placed = checkpointed(with_component(anchored.drop("doi_of_title"), "key", edges).drop("key"))
     clusters = placed.groupBy("component").agg(
         F.min("member_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -37,7 +43,8 @@ def cluster_journals(*works: DataFrame) -> DataFrame:
     Works are counted per distinct list first, and each list ties its ISSNs to its least one.
     """
     issns = clean_distinct(F.transform("source_issns", lambda issn: F.upper(F.trim(issn))))
-    lists = union_all(table.select(issns.alias("issns")) for table in works).groupBy("issns").count()
+    per_work = union_all(table.select(issns.alias("issns")) for table in works)
+    lists = per_work.groupBy("issns").count()
     listed = checkpointed(
         lists.select(F.array_min("issns").alias("least"), "count", F.explode("issns").alias("issn"))
     )

@@ -14,7 +14,7 @@ LEAST_SIMILARITY = 0.8
 def near_title_links(
     biomed_works: DataFrame, registry_works: DataFrame, threshold: float = LEAST_SIMILARITY
 ) -> DataFrame:
-    """Pairs of unlinked works, the biomedical one without DOI, whose title keys are nearly equal."""
+    """Pairs of unlinked works, the biomedical one without DOI, with nearly equal title keys."""
     leftovers = checkpointed(unlinked(biomed_keys(biomed_works), registry_keys(registry_works)))
     biomed = leftovers.select("pmid", F.col("biomed_title").alias("left")).dropna()
     registry = leftovers.select("registry_doi", F.col("registry_title").alias("right")).dropna()

@@ -38,7 +38,7 @@ def registry_keys(works: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def doi_key() -> Column:
-    """The lower-cased DOI of a link; null for a biomedical work that has neither DOI nor partner."""
+    """The lower-cased DOI of a link; null for a biomedical work without DOI and partner."""
     return F.coalesce("biomed_key", "registry_key")
 
 

@@ -12,16 +12,12 @@ from recordflow.plans.catalogue.links import DOI_MATCH, TITLE_MATCH
 
 def locate(catalogue: DataFrame, repository_works: DataFrame, articles: DataFrame) -> DataFrame:
     """Attach each copy to a work: by its DOI if it has one, else by a title only one work bears."""
+    held = _copy("identifier", F.col("ids.doi"), distinctive(F.col("normalized_title")))
+    listed = _copy("article_id", first_clean_doi(F.col("identifiers")), title_key(F.col("title")))
     copies = stack(
         {
-            "repository": repository_works.select(
-                *_copy("identifier", F.col("ids.doi"), distinctive(F.col("normalized_title")))
-            ),
-            "directory": articles.select(
-                *_copy("article_id", first_clean_doi(F.col("identifiers")), title_key(F.col("title")))
-            ),
-        },
-        "source",
+            "repository": repository_works.select(held), "directory": articles.select(listed)
+        }, "source"
     )
     requests = copies.where(F.col("location_id").isNotNull()).select(
         "source",
@@ -31,7 +27,8 @@ def locate(catalogue: DataFrame, repository_works: DataFrame, articles: DataFram
     )
     found = skew_join(requests, _unique_keys(catalogue), ["link_type", "key"], "left")
     link_type = F.when(F.col("work_key").isNull(), "unlinked").otherwise(F.col("link_type"))
-    return found.select("source", "location_id", link_type.alias("link_type"), "work_key").distinct()
+    locations = found.select("source", "location_id", link_type.alias("link_type"), "work_key")
+    return locations.distinct()
 
 
 def _copy(identifier: str, doi: Column, title: Column) -> list[Column]:

@@ -5,27 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import spread
 from recordflow.plans.catalogue import clusters, links, merge, reports
 from recordflow.plans.catalogue.fuzzy import near_title_links
 from recordflow.plans.catalogue.locations import locate
 from recordflow.plans.catalogue.update import MERGED_FEEDS, build_catalogue, update_catalogue
-from recordflow.plans.works.directory import articles
-from recordflow.plans.works.queries import (
-    NEW_SINCE,
-    biomed_works,
-    landed,
-    registry_works,
-    repository_works,
-    split_at,
-)
+from recordflow.plans.inputs import NEW_SINCE, Inputs
+from recordflow.plans.works import BIOMED, REGISTRY, REPOSITORY
 from recordflow.sources.store import Warehouse
-from recordflow.sources.tables import read_table
 
 
 def merged_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue: works linked by DOI, then title, with the most complete row for each."""
-    records = {feed: landed(spark, data_dir, feed) for feed in MERGED_FEEDS}
+    inputs = Inputs(spark, data_dir)
+    records = {feed: inputs.records(feed) for feed in MERGED_FEEDS}
     return build_catalogue(records, Warehouse.for_session(spark)).read()
 
 
@@ -33,9 +25,10 @@ def merged_works_changes(
     spark: SparkSession, data_dir: str, since: datetime = NEW_SINCE
 ) -> DataFrame:
     """Update a stored catalogue with the newly landed records, and list the works that changed."""
+    inputs = Inputs(spark, data_dir)
     earlier, later = {}, {}
     for feed in MERGED_FEEDS:
-        earlier[feed], later[feed] = split_at(landed(spark, data_dir, feed), since)
+        earlier[feed], later[feed] = inputs.records_split_at(feed, since)
     warehouse = Warehouse.for_session(spark)
     build_catalogue(earlier, warehouse)
     return update_catalogue(later, warehouse, run=f"{since:%Y%m%dT%H%M%S}").select(
@@ -48,7 +41,7 @@ def merged_works_changes(
 
 def biomed_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current biomedical works in the shape that the merge shares with registry works."""
-    return merge.conform_biomed(biomed_works(spark, data_dir))
+    return merge.conform_biomed(Inputs(spark, data_dir).works(BIOMED))
 
 
 def doi_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,29 +88,29 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, completeness and share of the catalogue by year, source and kind of match."""
-    return reports.quality_report(_catalogue(spark, data_dir))
+    return reports.quality_report(Inputs(spark, data_dir).catalogue())
 
 
 def authorships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors of every merged work, one row each."""
-    return reports.author_rows(_catalogue(spark, data_dir))
+    return reports.author_rows(Inputs(spark, data_dir).catalogue())
 
 
 def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of merged works for curators, equal in size per kind of match."""
-    return reports.review_sample(_catalogue(spark, data_dir))
+    return reports.review_sample(Inputs(spark, data_dir).catalogue())
 
 
 def work_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository copies and directory articles with the merged work that each is a copy of."""
-    dump = spread(read_table(spark, data_dir, "directory_files"), "file_id")
-    return locate(_catalogue(spark, data_dir), repository_works(spark, data_dir), articles(dump))
+    inputs = Inputs(spark, data_dir)
+    return locate(inputs.catalogue(), inputs.works(REPOSITORY), inputs.directory_articles())
 
 
 def work_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works of all three feeds in clusters connected through shared DOIs or titles."""
     biomed, registry = _works(spark, data_dir)
-    return clusters.cluster_works(registry, biomed, repository_works(spark, data_dir))
+    return clusters.cluster_works(registry, biomed, Inputs(spark, data_dir).works(REPOSITORY))
 
 
 def journal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +119,10 @@ def journal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _works(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return biomed_works(spark, data_dir), registry_works(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    return inputs.works(BIOMED), inputs.works(REGISTRY)
 
 
 def _link_keys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     biomed, registry = _works(spark, data_dir)
     return links.biomed_keys(biomed), links.registry_keys(registry)
-
-
-def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue without storing it, so that a report reads only the columns it needs."""
-    return merge.merge_works(*_works(spark, data_dir))

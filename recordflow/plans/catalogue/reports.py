@@ -84,7 +84,8 @@ def review_sample(catalogue: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     drawn = best_per_key(works, ["match_type"], [F.md5("work_key"), "work_key"], size)
     strata = works.groupBy("match_type").agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(strata, "match_type").select(*works.columns, "stratum_size", weight.alias("weight"))
+    sample = drawn.join(strata, "match_type")
+    return sample.select(*works.columns, "stratum_size", weight.alias("weight"))
 
 
 def _work_key() -> Column:

@@ -49,7 +49,9 @@ def build_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
     return rebuild_catalogue(warehouse.root, warehouse)
 
 
-def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse, run: str) -> DataFrame:
+def update_catalogue(
+    records: Mapping[Feed, DataFrame], warehouse: Warehouse, run: str
+) -> DataFrame:
     """Apply new records of both feeds to an existing catalogue and to the works it was built from.
 
     Returns the changes, which are also appended to the change feed: `work_key`, `change_type`, a
@@ -108,7 +110,7 @@ def _find_changes(
     old = _having(catalogue, work, scope).select(work.alias(_KEY), *MERGED_COLUMNS)
     new = fresh.select(work.alias(_KEY), *MERGED_COLUMNS)
     either = F.coalesce("new", "old")
-    summary = (F.col("old")[name].alias(name) for name in (*_ROW_KEYS, "match_type", "quality_score"))
+    summary = (f"old.{name}" for name in (*_ROW_KEYS, "match_type", "quality_score"))
     return differences(old, new, [_KEY]).select(
         work_key(either["doi"], either["pmid"]).alias("work_key"),
         F.col("change").alias("change_type"),

@@ -53,14 +53,17 @@ class CitationGraph:
             skew_join(references, known.distinct(), ["pointer"])
             .where(F.col("citing_key") != F.col("cited_key"))
             .groupBy("citing_key", "cited_key")
-            .agg(F.max("in_registry").alias("in_registry"), (~F.min("in_registry")).alias("in_biomed"))
+            .agg(
+                F.max("in_registry").alias("in_registry"),
+                (~F.min("in_registry")).alias("in_biomed"),
+            )
         )
 
     def counts(self) -> DataFrame:
         """For every work, how many known works it is `cited_by` and `cites`."""
-        ends = self.edges().select(F.posexplode(F.array("cited_key", "citing_key")).alias("end", "work_key"))
+        ends = F.posexplode(F.array("cited_key", "citing_key")).alias("end", "work_key")
         return (
-            union_all([ends, self.works.select("work_key")])
+            union_all([self.edges().select(ends), self.works.select("work_key")])
             .groupBy("work_key")
             .agg(
                 F.count_if(F.col("end") == 0).alias("cited_by"),

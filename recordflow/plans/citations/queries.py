@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans.citations import profiles, references
 from recordflow.plans.citations.graph import CitationGraph
-from recordflow.plans.works.queries import biomed_works, registry_works
+from recordflow.plans.inputs import Inputs
+from recordflow.plans.works import BIOMED, REGISTRY
 
 
 def citation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,29 +25,30 @@ def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_cited_dois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DOIs that registry works cite but the registry has never delivered."""
-    return references.missing_dois(registry_works(spark, data_dir))
+    return references.missing_dois(Inputs(spark, data_dir).works(REGISTRY))
 
 
 def most_cited_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DOIs behind a thousandth or more of all references, with approximate counts."""
-    return references.most_cited(registry_works(spark, data_dir))
+    return references.most_cited(Inputs(spark, data_dir).works(REGISTRY))
 
 
 def reference_title_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cited DOI of references that give only a title, where one work bears that title."""
-    return references.title_links(registry_works(spark, data_dir))
+    return references.title_links(Inputs(spark, data_dir).works(REGISTRY))
 
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works, active years, citations and h-index per ORCID."""
     counts = citation_counts(spark, data_dir)
-    return profiles.author_profiles(registry_works(spark, data_dir), counts)
+    return profiles.author_profiles(Inputs(spark, data_dir).works(REGISTRY), counts)
 
 
 def funder_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works and awards that acknowledge each funder, per year."""
-    return profiles.funder_profiles(registry_works(spark, data_dir))
+    return profiles.funder_profiles(Inputs(spark, data_dir).works(REGISTRY))
 
 
 def _graph(spark: SparkSession, data_dir: str) -> CitationGraph:
-    return CitationGraph.of(registry_works(spark, data_dir), biomed_works(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return CitationGraph.of(inputs.works(REGISTRY), inputs.works(BIOMED))

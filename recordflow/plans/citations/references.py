@@ -15,7 +15,9 @@ HEAVILY_CITED_SHARE = 1 / 1000
 def missing_dois(works: DataFrame) -> DataFrame:
     """The cited DOIs, cleaned, that no work has: how often, by how many works and since when."""
     cited = F.array_compact(F.transform("references.doi", clean_doi))
-    mentions = works.select(F.lower("doi").alias("citing"), "created_date", F.explode(cited).alias("cited"))
+    mentions = works.select(
+        F.lower("doi").alias("citing"), "created_date", F.explode(cited).alias("cited")
+    )
     per_doi = mentions.groupBy(F.col("cited").alias("doi")).agg(
         F.count("*").alias("mentions"),
         F.count_distinct("citing").alias("citing_works"),
@@ -49,7 +51,8 @@ def title_links(works: DataFrame) -> DataFrame:
         .withColumn("key", F.lower("doi"))
     )
     own = bearers.withColumn("own", F.lit(1))
-    found = skew_join(skew_join(references, own, ["title", "key"], "left"), titles, ["title"], "left")
+    references = skew_join(references, own, ["title", "key"], "left")
+    found = skew_join(references, titles, ["title"], "left")
 
     candidates = F.coalesce("bearers", F.lit(0)) - F.coalesce("own", F.lit(0))
     other = F.when(F.col("least") == F.col("key"), F.col("greatest")).otherwise(F.col("least"))

@@ -15,7 +15,7 @@ _PLAIN_NUMBER = r"\A[0-9]{1,18}\z"
 
 
 def declared_headers(pages: DataFrame) -> DataFrame:
-    """One column per declared header. A number that is not plain digits, such as a date, is null."""
+    """One column per declared header. A number that is not plain digits is null."""
     columns = []
     for name, kind in DECLARED_HEADERS.items():
         value = F.col("headers")[name]

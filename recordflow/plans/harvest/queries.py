@@ -7,47 +7,36 @@ from recordflow.operators.maps import map_to_columns, map_to_rows
 from recordflow.plans.harvest import frontier, reports
 from recordflow.plans.harvest.fetchers import STAND_IN_RESOLVER, LiveWeb, RecordedPages
 from recordflow.plans.harvest.headers import declared_headers
-from recordflow.plans.harvest.runs import CONTENT_TABLE, RESULTS_TABLE, RUN_LIMIT, Harvester
+from recordflow.plans.harvest.runs import CONTENT_TABLE, RUN_LIMIT, Harvester
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import REGISTRY
-from recordflow.plans.works.queries import landed, registry_works
-from recordflow.sources.store import Table, Warehouse
-from recordflow.sources.tables import read_table
-
-PAGES_TABLE = "publisher_pages"
-
-
-def recorded_pages(spark: SparkSession, data_dir: str) -> RecordedPages:
-    return RecordedPages(_pages(spark, data_dir))
-
-
-def copy_results(data_dir: str, warehouse: Warehouse) -> Table:
-    """A results table that starts with the earlier fetches, which are not written to."""
-    table = warehouse.table(RESULTS_TABLE)
-    table.replace(_results(warehouse.spark, data_dir))
-    return table
+from recordflow.sources.store import Warehouse
 
 
 def harvest_capped_run(
     spark: SparkSession, data_dir: str, limit: int = RUN_LIMIT, limits: CallLimits = CallLimits()
 ) -> DataFrame:
     """One scheduled run: fetch up to `limit` unharvested DOIs and return the appended results."""
-    results = copy_results(data_dir, Warehouse.for_session(spark))
-    harvester = Harvester(recorded_pages(spark, data_dir), limits)
-    return harvester.run(landed(spark, data_dir, REGISTRY), results, limit)
+    inputs = Inputs(spark, data_dir)
+    results = inputs.copy_of_results(Warehouse.for_session(spark))
+    harvester = Harvester(RecordedPages(inputs.pages()), limits)
+    return harvester.run(inputs.records(REGISTRY), results, limit)
 
 
 def harvest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every unharvested DOI, logging progress, and return the appended results."""
-    results = copy_results(data_dir, Warehouse.for_session(spark))
-    harvester = Harvester(recorded_pages(spark, data_dir))
-    return harvester.work_off_backlog(landed(spark, data_dir, REGISTRY), results)
+    inputs = Inputs(spark, data_dir)
+    results = inputs.copy_of_results(Warehouse.for_session(spark))
+    harvester = Harvester(RecordedPages(inputs.pages()))
+    return harvester.work_off_backlog(inputs.records(REGISTRY), results)
 
 
 def harvested_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the page of every registry DOI and store what came back as one typed table."""
+    inputs = Inputs(spark, data_dir)
     content = Warehouse.for_session(spark).table(CONTENT_TABLE)
-    harvester = Harvester(recorded_pages(spark, data_dir))
-    harvester.refresh_content(landed(spark, data_dir, REGISTRY), content)
+    harvester = Harvester(RecordedPages(inputs.pages()))
+    harvester.refresh_content(inputs.records(REGISTRY), content)
     return content.read()
 
 
@@ -59,19 +48,22 @@ def live_page_harvest(
     The default resolver is the reserved stand-in address, on which every fetch fails and is
     recorded so. No real service is called unless the caller names one.
     """
+    inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.for_session(spark)
     harvester = Harvester(LiveWeb(warehouse.path("pages"), resolver))
-    return harvester.run(landed(spark, data_dir, REGISTRY), copy_results(data_dir, warehouse))
+    return harvester.run(inputs.records(REGISTRY), inputs.copy_of_results(warehouse))
 
 
 def harvest_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry DOIs that have never been harvested."""
-    return frontier.frontier(landed(spark, data_dir, REGISTRY), _results(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return frontier.frontier(inputs.records(REGISTRY), inputs.results())
 
 
 def harvest_retry_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry DOIs that were tried but never fetched well."""
-    return frontier.retry_frontier(landed(spark, data_dir, REGISTRY), _results(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return frontier.retry_frontier(inputs.records(REGISTRY), inputs.results())
 
 
 def frontier_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,48 +73,41 @@ def frontier_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of fetches compacted to the latest result per DOI."""
-    return frontier.latest_results(_results(spark, data_dir))
+    return frontier.latest_results(Inputs(spark, data_dir).results())
 
 
 def harvest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past run with its DOIs, rate per hour, error share, duration and last error."""
-    return reports.run_summaries(_results(spark, data_dir))
+    return reports.run_summaries(Inputs(spark, data_dir).results())
 
 
 def harvest_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each publisher host answers the harvester."""
-    return reports.host_health(_results(spark, data_dir))
+    return reports.host_health(Inputs(spark, data_dir).results())
 
 
 def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher, how many works have a fresh, a stale, a failed or no fetch."""
-    return reports.coverage(registry_works(spark, data_dir), _results(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return reports.coverage(inputs.works(REGISTRY), inputs.results())
 
 
 def fetch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail fetch times of each host, for setting timeouts."""
-    return reports.time_quantiles(_results(spark, data_dir))
+    return reports.time_quantiles(Inputs(spark, data_dir).results())
 
 
 def response_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per response header of each page."""
-    entries = map_to_rows(_pages(spark, data_dir), "headers", "header_name", "header_value")
+    entries = map_to_rows(Inputs(spark, data_dir).pages(), "headers", "header_name", "header_value")
     return entries.select("doi", "header_name", "header_value", "status")
 
 
 def response_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared response headers of each page as typed columns."""
-    return declared_headers(_pages(spark, data_dir))
+    return declared_headers(Inputs(spark, data_dir).pages())
 
 
 def response_header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """One column per header name that occurs on any page."""
-    return map_to_columns(_pages(spark, data_dir).select("doi", "headers"), "headers")
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, PAGES_TABLE)
-
-
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, RESULTS_TABLE)
+    return map_to_columns(Inputs(spark, data_dir).pages().select("doi", "headers"), "headers")

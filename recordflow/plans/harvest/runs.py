@@ -67,7 +67,7 @@ class Progress:
 
 @dataclass(frozen=True)
 class Harvester:
-    """Runs a fetcher within limits. `works` are registry works or records: anything with a `doi`."""
+    """Runs a fetcher within limits. As `works`, any table with a `doi` will do."""
 
     fetcher: Fetcher
     limits: CallLimits = CallLimits()

@@ -34,10 +34,10 @@ def disambiguate(works: DataFrame) -> DataFrame:
 
     # A mention without any given name is known by its family name alone, so people offer both.
     offered = F.array_union(_cues(F.col("short_name")), _cues(F.col("family")))
-    cues = learn_cues(settled.select(F.explode(offered).alias("cue"), "label", F.lit(1.0).alias("weight")))
+    examples = settled.select(F.explode(offered).alias("cue"), "label", F.lit(1.0).alias("weight"))
     unsettled = mentions.where(~is_named & ~has_orcid)
     asked = unsettled.select(*_MENTION, F.explode(_cues(F.col("short_name"))).alias("cue"))
-    voted = unsettled.join(vote(asked, _MENTION, cues), _MENTION, "left")
+    voted = unsettled.join(vote(asked, _MENTION, learn_cues(examples)), _MENTION, "left")
     person = F.coalesce("label", F.concat(F.lit("name:"), "short_name")).alias("person_id")
     return union_all([settled, voted]).select(*_MENTION, person)
 
@@ -54,31 +54,34 @@ def _mentions(works: DataFrame) -> DataFrame:
         others = (F.when(place != index, F.get("authors", place)["family"]) for place in places)
         return author.withField("company", F.array(*others))
 
-    entries = works.select("doi", F.posexplode(F.transform("authors", with_company)).alias("index", "author"))
+    authors = F.transform("authors", with_company)
+    entries = works.select("doi", F.posexplode(authors).alias("index", "author"))
     author = F.col("author")
     orcid = bare_orcid(author["orcid"])
+    as_spelled = F.upper(F.substring_index(author["orcid"], "/", -1))
+    is_usable = ~is_held_out(orcid) & ~is_held_out(as_spelled)
     institutions = F.transform(F.array_compact(author["affiliations"]), _longest_piece)
     company = F.array_union(author["company"], F.coalesce(institutions, F.array()))
-    context = F.transform(F.array_compact(F.transform(company, squeeze)), lambda name: F.xxhash64(name))
+    names = F.array_compact(F.transform(company, squeeze))
+    context = F.transform(names, lambda name: F.xxhash64(name))
     described = entries.where(author["family"].isNotNull()).select(
         "doi",
         (F.col("index") + 1).alias("author_no"),
-        F.when(~is_held_out(orcid), F.concat(F.lit("orcid:"), orcid)).alias("orcid"),
+        F.when(is_usable, F.concat(F.lit("orcid:"), orcid)).alias("orcid"),
         F.coalesce(squeeze(author["family"]), author["family"]).alias("family"),
         squeeze(F.regexp_extract(author["given"], r"[\p{L}\p{M}-]+", 0)).alias("given"),
         F.array_distinct(context).alias("context"),
     )
     given = F.col("given")
     return described.select(
-        *described.drop("given").columns,
+        "*",
         F.when(F.length(given) > 1, F.concat_ws(" ", "family", given)).alias("name"),
         F.concat_ws(" ", "family", F.substring(given, 1, 1)).alias("short_name"),
-        "given",
     )
 
 
 def _longest_piece(affiliation: Column) -> Column:
-    """The piece of an affiliation that most likely names the institution, not its town or country."""
+    """The piece of an affiliation that most likely names the institution, not its place."""
     pieces = F.split(affiliation, PIECE_SEPARATORS)
     sized = F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("piece")))
     return F.array_max(sized)["piece"]
@@ -89,7 +92,8 @@ def _settle_full_names(mentions: DataFrame) -> DataFrame:
     marked = skew_join(mentions, _common_names(mentions), ["name"], "left")
     name = F.concat(F.lit("name:"), "name")
     itself = F.concat_ws("|", name, "doi", "author_no")
-    marked = checkpointed(marked.withColumn("node", F.when(F.col("common"), itself).otherwise(name)))
+    node = F.when(F.col("common"), itself).otherwise(name)
+    marked = checkpointed(marked.withColumn("node", node))
     ties = F.array_append(F.col("context").cast("array<string>"), F.col("orcid"))
     edges = (
         marked.where(F.col("common"))

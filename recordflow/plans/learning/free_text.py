@@ -36,7 +36,7 @@ KEY_SHAPES = {
 # The reliability above weighs as much as this many labelled citations.
 PRIOR_WEIGHT = 2
 
-# An optional author with initials, then the journal, the year, and volume, issue and pages if given.
+# An optional author with initials, then the journal, the year, and any volume, issue and pages.
 _CITATION = (
     r"\A(?:([^.;,]+?)(?: \p{Lu}{1,3})?(?:,[^.;]*)? ?\. )?(?:[^;]*\. )?([^;]*?)\.? ?"
     r"\b(\d{4})\b[^;:]*(?:; ?([^:(. ]*))?(?:\([^)]*\))?(?:: ?([\w-]*))?\W*\z"
@@ -69,12 +69,10 @@ def resolve_citations(registry_works: DataFrame, biomed_works: DataFrame) -> Dat
 def _labelled_texts(registry_works: DataFrame, biomed_works: DataFrame) -> DataFrame:
     """Each text; its `label` is its one DOI in the biomedical references, unless it is held out."""
     dois = F.filter("ids", lambda entry: entry["id_type"] == "doi")["id_value"]
-    references = union_all(
-        [
-            biomed_works.select(F.inline("references")).select("citation", F.explode_outer(dois).alias("doi")),
-            registry_works.select(F.explode("references.unstructured").alias("citation")),
-        ]
-    )
+    biomed = biomed_works.select(F.inline("references"))
+    labelled = biomed.select("citation", F.explode_outer(dois).alias("doi"))
+    unlabelled = registry_works.select(F.explode("references.unstructured").alias("citation"))
+    references = union_all([labelled, unlabelled])
     held_out, doi = is_held_out(F.col("citation")), F.lower("doi")
     label = F.when(~held_out & (F.min(doi) == F.max(doi)), F.min(doi))
     texts = references.dropna(subset="citation").groupBy("citation")
@@ -101,7 +99,9 @@ def _with_keys(rows: DataFrame, facts: dict[str, Column]) -> DataFrame:
     tidy |= {name: squeeze(facts[name]) for name in ("author", "journal")}
     known = {name: F.col(f"_{name}") for name in tidy}
     known["first_page"] = F.substring_index(known["pages"], "-", 1)
-    keys = (F.concat(*(F.concat(known[name], F.lit("|")) for name in shape)) for shape in KEY_SHAPES)
+    keys = (
+        F.concat(*(F.concat(known[name], F.lit("|")) for name in shape)) for shape in KEY_SHAPES
+    )
     return (
         rows.withColumns({f"_{name}": fact for name, fact in tidy.items()})
         .select(*rows.columns, F.posexplode(F.array(*keys)).alias("shape", "key"))

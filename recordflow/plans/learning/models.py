@@ -22,7 +22,7 @@ def is_held_out(key: Column) -> Column:
 
 
 def hashed_terms(rows: DataFrame, terms: Column, size: int, binary: bool = False) -> DataFrame:
-    """Add `features`: the counts of the terms, hashed into `size` slots so as to need no vocabulary."""
+    """Add `features`: counts of the terms, hashed into `size` slots instead of a vocabulary."""
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=size, binary=binary)
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
 
@@ -63,13 +63,15 @@ def vote(cases: DataFrame, ids: Sequence[str], cues: DataFrame) -> DataFrame:
     Cues for one label add up as independent evidence. The confidence is the chance that one of
     them is right, times the label's share of all evidence. A case with no known cue gets no row.
     """
+    # Decimals add up the same in any order, so ties do not depend on how the rows are laid out.
     evidence = (
         skew_join(cases, cues, ["cue"])
         .groupBy(*ids, "label")
         .agg(F.sum((-F.log1p(-F.col("trust"))).cast("decimal(8, 6)")).alias("evidence"))
     )
     strongest = F.max("evidence").cast("double")
+    share = F.coalesce(F.try_divide(strongest, F.sum("evidence")), F.lit(0.0))
     return evidence.groupBy(*ids).agg(
         F.min(F.struct(-F.col("evidence"), "label"))["label"].alias("label"),
-        (-F.expm1(-strongest) * F.coalesce(F.try_divide(strongest, F.sum("evidence")), F.lit(0.0))).alias("confidence"),
+        (-F.expm1(-strongest) * share).alias("confidence"),
     )

@@ -2,48 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.plans.harvest.queries import PAGES_TABLE
-from recordflow.plans.harvest.runs import RESULTS_TABLE
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.learning.affiliations import match_affiliations
 from recordflow.plans.learning.authors import disambiguate
 from recordflow.plans.learning.free_text import resolve_citations
 from recordflow.plans.learning.record_matcher import score_reviews
 from recordflow.plans.learning.soft_blocks import score_pages
 from recordflow.plans.learning.subjects import tag_subjects
-from recordflow.plans.organisations.register import SNAPSHOTS_TABLE
 from recordflow.plans.works import BIOMED, REGISTRY
-from recordflow.plans.works.queries import biomed_works, landed, registry_works
-from recordflow.sources.tables import read_table
 
 
 def learned_record_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out or undecided review, how likely its two records are one work."""
-    records = landed(spark, data_dir, BIOMED), landed(spark, data_dir, REGISTRY)
-    return score_reviews(read_table(spark, data_dir, "match_reviews"), *records)
+    inputs = Inputs(spark, data_dir)
+    records = inputs.records(BIOMED), inputs.records(REGISTRY)
+    return score_reviews(inputs.table("match_reviews"), *records)
 
 
 def learned_affiliation_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisation behind each affiliation text, learned from the ids publishers asserted."""
-    snapshots = read_table(spark, data_dir, SNAPSHOTS_TABLE)
-    return match_affiliations(landed(spark, data_dir, REGISTRY), snapshots)
+    inputs = Inputs(spark, data_dir)
+    snapshots = inputs.snapshots()
+    return match_affiliations(inputs.records(REGISTRY), snapshots)
 
 
 def soft_block_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each page is a bot check, learned from earlier harvests."""
-    pages = read_table(spark, data_dir, PAGES_TABLE)
-    return score_pages(pages, read_table(spark, data_dir, RESULTS_TABLE))
+    inputs = Inputs(spark, data_dir)
+    pages = inputs.pages()
+    return score_pages(pages, inputs.results())
 
 
 def subject_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A main subject heading for every work of both sources."""
-    return tag_subjects(landed(spark, data_dir, BIOMED), registry_works(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return tag_subjects(inputs.records(BIOMED), inputs.works(REGISTRY))
 
 
 def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author mentions of registry works, grouped into people."""
-    return disambiguate(registry_works(spark, data_dir))
+    return disambiguate(Inputs(spark, data_dir).works(REGISTRY))
 
 
 def free_text_reference_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry work that each free-text citation refers to."""
-    return resolve_citations(registry_works(spark, data_dir), biomed_works(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return resolve_citations(inputs.works(REGISTRY), inputs.works(BIOMED))

@@ -25,12 +25,13 @@ def score_reviews(reviews: DataFrame, biomed: DataFrame, registry: DataFrame) ->
     pairs = reviews
     for feed, records, journal, day in sides:
         named = f"{feed.name}_record_id"
-        reviewed = records.join(reviews.select(named).distinct(), F.col("record_id") == F.col(named))
+        wanted = reviews.select(named).distinct()
+        reviewed = records.join(wanted, F.col("record_id") == F.col(named))
         pairs = skew_join(pairs, _describe(feed, reviewed, named, journal, day), [named], "left")
 
     features = array_to_vector(F.array(*_agreement(F.col("biomed"), F.col("registry"))))
-    label = F.when(~F.col("held_out"), F.col("same_work"))
-    pairs = checkpointed(pairs.select("review_id", features.alias("features"), label.alias("label")))
+    label = F.when(~F.col("held_out"), F.col("same_work")).alias("label")
+    pairs = checkpointed(pairs.select("review_id", features.alias("features"), label))
     is_example = F.col("label").isNotNull()
     scored = classify(pairs.where(is_example), pairs.where(~is_example), PENALTY, ITERATIONS)
     return scored.select("review_id", "score", "predicted")

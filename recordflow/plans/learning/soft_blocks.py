@@ -23,7 +23,8 @@ def score_pages(pages: DataFrame, results: DataFrame) -> DataFrame:
     cases = described.select("doi", is_held_out(F.col("doi")).alias("held_out"), "features")
     cases = checkpointed(cases.join(labels, "doi", "left"))
     examples = cases.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    return classify(examples, cases, PENALTY, ITERATIONS).select("doi", "held_out", "score", "predicted")
+    scored = classify(examples, cases, PENALTY, ITERATIONS)
+    return scored.select("doi", "held_out", "score", "predicted")
 
 
 def _page_terms() -> Column:

@@ -18,10 +18,12 @@ HELD_OUT_EVERY = 5
 MOST_WEIGHTS, MOST_HEADINGS, MOST_TERM_SLOTS = 2**27, 2**15, 2**15
 SMOOTHING = 0.3
 
+_MARKUP = r"</?\w[^<>]*>"
+
 
 def tag_subjects(biomed_records: DataFrame, registry_works: DataFrame) -> DataFrame:
     """The likeliest heading of each work of both sources, from its title and abstract alone."""
-    text = F.regexp_replace(F.concat_ws(" ", "title", "abstract"), r"</?\w[^<>]*>", " ").alias("text")
+    text = F.regexp_replace(F.concat_ws(" ", "title", "abstract"), _MARKUP, " ").alias("text")
     indexed = BIOMED.latest_records(biomed_records).select(
         *BIOMED.work_columns(), BIOMED.main_subject().alias("heading")
     )
@@ -34,14 +36,17 @@ def tag_subjects(biomed_records: DataFrame, registry_works: DataFrame) -> DataFr
             text,
         )
     )
-    registry = registry_works.select(F.col("doi").alias("work_id"), F.lit(False).alias("held_out"), text)
+    registry = registry_works.select(
+        F.col("doi").alias("work_id"), F.lit(False).alias("held_out"), text
+    )
     works = stack({"biomed": biomed, "registry": registry}, "source")
     tagged = _predict(biomed.dropna(subset="heading"), works)
     return tagged.select("source", "work_id", "held_out", "subject_ui", "confidence")
 
 
 def _predict(examples: DataFrame, works: DataFrame) -> DataFrame:
-    headings = sorted(row.heading for row in examples.select("heading").distinct().take(MOST_HEADINGS + 1))
+    vocabulary = examples.select("heading").distinct()
+    headings = sorted(row.heading for row in vocabulary.take(MOST_HEADINGS + 1))
     if len(headings) > MOST_HEADINGS:
         raise ValueError(f"Expected a vocabulary of at most {MOST_HEADINGS} subject headings.")
     if len(headings) < 2:
@@ -54,4 +59,5 @@ def _predict(examples: DataFrame, works: DataFrame) -> DataFrame:
     model = NaiveBayes(smoothing=SMOOTHING).fit(hashed_terms(numbered, terms, slots))
     predicted = model.transform(hashed_terms(works, terms, slots))
     naming = IndexToString(inputCol="prediction", outputCol="subject_ui", labels=headings)
-    return naming.transform(predicted).withColumn("confidence", F.array_max(vector_to_array("probability")))
+    confidence = F.array_max(vector_to_array("probability"))
+    return naming.transform(predicted).withColumn("confidence", confidence)

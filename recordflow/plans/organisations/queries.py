@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.organisations import hierarchy, register
 from recordflow.plans.organisations.affiliations import link_by_name
-from recordflow.plans.works import REGISTRY
-from recordflow.plans.works.queries import biomed_works, landed, registry_works
+from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.sources.store import Table, Warehouse
-from recordflow.sources.tables import read_table
 
 
 def organisation_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def organisation_resync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organisation_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations added, removed or changed from each release to the next."""
-    return register.release_differences(_snapshots(spark, data_dir))
+    return register.release_differences(Inputs(spark, data_dir).snapshots())
 
 
 def organisation_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,26 +36,24 @@ def organisation_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organisation_output_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many works each organisation has, alone and with all units below it."""
-    return hierarchy.output_rollup(_newest(spark, data_dir), landed(spark, data_dir, REGISTRY))
+    records = Inputs(spark, data_dir).records(REGISTRY)
+    return hierarchy.output_rollup(_newest(spark, data_dir), records)
 
 
 def affiliation_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affiliation texts of both sources, with the organisation each names exactly."""
-    works = registry_works(spark, data_dir), biomed_works(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    works = inputs.works(REGISTRY), inputs.works(BIOMED)
     return link_by_name(_newest(spark, data_dir), *works)
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, register.SNAPSHOTS_TABLE)
-
-
 def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return register.newest_release(_snapshots(spark, data_dir))
+    return register.newest_release(Inputs(spark, data_dir).snapshots())
 
 
 def _load_each_release(spark: SparkSession, data_dir: str) -> Table:
-    snapshots = _snapshots(spark, data_dir)
+    snapshots = Inputs(spark, data_dir).snapshots()
     table = Warehouse.for_session(spark).table(register.ORGANISATIONS_TABLE)
-    for day in register.release_dates(snapshots):
+    for day in register.release_dates(snapshots) or [None]:
         register.load_release(register.release(snapshots, day), table)
     return table

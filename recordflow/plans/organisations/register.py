@@ -16,7 +16,6 @@ from recordflow.operators.upsert import (
 from recordflow.scratch import checkpointed
 from recordflow.sources.store import Table
 
-SNAPSHOTS_TABLE = "organisation_snapshots"
 ORGANISATIONS_TABLE = "organisations"
 MOST_RELEASES = 10_000
 

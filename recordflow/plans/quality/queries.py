@@ -3,60 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import spread
 from recordflow.operators.sketches import overlaps
 from recordflow.operators.unions import stack, union_all
 from recordflow.plans.harvest.frontier import tried_dois
-from recordflow.plans.harvest.runs import RESULTS_TABLE
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.quality.files import examine, field_census, with_originals
 from recordflow.plans.quality.records import arrivals, lateness, screen
-from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY, Feed
+from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY
 from recordflow.plans.works.directory import ARTICLE_PATHS
-from recordflow.plans.works.queries import landed
-from recordflow.session import side_by_side
 from recordflow.sources.formats import DIRECTORY_FILES, REGISTRY_FILES
 from recordflow.sources.store import Warehouse
-from recordflow.sources.tables import read_table
 
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all landed records, set aside those without key and count the failures per rule."""
-    warehouse = Warehouse.for_session(spark)
-
-    def check(feed: Feed) -> tuple[str, DataFrame]:
-        return feed.name, screen(feed, landed(spark, data_dir, feed), warehouse)
-
-    return stack(dict(side_by_side(spark, check, FEEDS)), "source")
+    inputs = Inputs(spark, data_dir)
+    records = {feed: inputs.records(feed) for feed in FEEDS}
+    return screen(records, Warehouse.for_session(spark))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, how many deliveries are new, newer, repeated or out of order."""
-    return lateness(union_all(arrivals(feed, landed(spark, data_dir, feed)) for feed in FEEDS))
+    inputs = Inputs(spark, data_dir)
+    return lateness(union_all(arrivals(feed, inputs.records(feed)) for feed in FEEDS))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered file: whether it is readable, what it gives and whether it repeats another."""
+    """Each delivered file: is it readable, what does it give, and does it repeat another?"""
+    inputs = Inputs(spark, data_dir)
     kinds = {feed.name: (feed.files, feed.key()) for feed in FEEDS}
     kinds["directory"] = (DIRECTORY_FILES, F.col(ARTICLE_PATHS["article_id"]))
-    examined = {name: examine(_files(spark, data_dir, name), *kind) for name, kind in kinds.items()}
+    examined = {name: examine(inputs.archive(name), *kind) for name, kind in kinds.items()}
     return with_originals(stack(examined, "feed"))
 
 
 def registry_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that registry files carry, including those that landing would silently lose."""
-    return field_census(_files(spark, data_dir, REGISTRY.name), REGISTRY_FILES)
+    return field_census(Inputs(spark, data_dir).archive(REGISTRY.name), REGISTRY_FILES)
 
 
 def source_overlap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many distinct DOIs each source holds and how many any two share."""
+    inputs = Inputs(spark, data_dir)
     dois = {
-        "biomed": landed(spark, data_dir, BIOMED).select(BIOMED.doi()),
-        "harvest": tried_dois(read_table(spark, data_dir, RESULTS_TABLE)),
-        "registry": landed(spark, data_dir, REGISTRY).select(F.lower(REGISTRY.key())),
-        "repository": landed(spark, data_dir, REPOSITORY).select(REPOSITORY.doi()),
+        "biomed": inputs.records(BIOMED).select(BIOMED.doi()),
+        "harvest": tried_dois(inputs.results()),
+        "registry": inputs.records(REGISTRY).select(F.lower(REGISTRY.key())),
+        "repository": inputs.records(REPOSITORY).select(REPOSITORY.doi()),
     }
-    return overlaps(dois).toDF("source_a", "source_b", "dois_a", "dois_b", "dois_either", "dois_both")
-
-
-def _files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, f"{source}_files"), "file_id")
+    return overlaps(dois).toDF(
+        "source_a", "source_b", "dois_a", "dois_b", "dois_either", "dois_both"
+    )

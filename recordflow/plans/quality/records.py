@@ -1,5 +1,7 @@
 """Checking landed records against the quality rules, and measuring how orderly they arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from recordflow.functions.titles import normalize_title
 from recordflow.operators.expectations import Expectation, enforce, rejected, report
 from recordflow.operators.joins import skew_join
 from recordflow.operators.timeline import greatest_before
-from recordflow.operators.unions import union_all
+from recordflow.operators.unions import stack, union_all
 from recordflow.plans.works import Feed
+from recordflow.session import side_by_side
 from recordflow.sources.store import Warehouse
 
 
@@ -21,12 +24,16 @@ def rules_of(feed: Feed) -> list[Expectation]:
     ]
 
 
-def screen(feed: Feed, records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the feed's accepted and its quarantined records, and return the counts per rule."""
-    rules = rules_of(feed)
-    warehouse.table(feed.table("accepted")).replace(enforce(records, rules))
-    warehouse.table(feed.table("quarantine")).replace(rejected(records, rules))
-    return report(records, rules)
+def screen(records: Mapping[Feed, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Store each feed's accepted and its quarantined records, and return the counts per rule."""
+
+    def screen_feed(feed: Feed) -> tuple[str, DataFrame]:
+        rules = rules_of(feed)
+        warehouse.table(feed.table("accepted")).replace(enforce(records[feed], rules))
+        warehouse.table(feed.table("quarantine")).replace(rejected(records[feed], rules))
+        return feed.name, report(records[feed], rules)
+
+    return stack(dict(side_by_side(warehouse.spark, screen_feed, list(records))), "source")
 
 
 def arrivals(feed: Feed, records: DataFrame) -> DataFrame:
@@ -40,7 +47,7 @@ def arrivals(feed: Feed, records: DataFrame) -> DataFrame:
 
 
 def lateness(deliveries: DataFrame) -> DataFrame:
-    """Per source and day, how its `arrivals` compare with the newest earlier version of their key."""
+    """Per source and day, how `arrivals` compare with their key's newest earlier version."""
     usable = F.col("key").isNotNull() & F.col("version").isNotNull()
     known = greatest_before(deliveries.where(usable), ["source", "key"], "landed_at", "version")
     compared = skew_join(deliveries.where(usable), known, ["source", "key", "landed_at"])

@@ -35,13 +35,18 @@ class Biomed(Feed):
     def title(self) -> Column:
         return _citation("article.articletitle")
 
+    def article_ids(self, id_type: str) -> Column:
+        """The record's own ids of a type, in order."""
+        ids = F.col("pubmeddata.articleidlist.articleid")
+        return F.filter(ids, lambda entry: entry["_idtype"] == id_type)["_value"]
+
     def doi(self) -> Column:
-        return F.lower(_article_id(TEXT_ID_TYPES["doi"]))
+        return self._text_id("doi")
 
     def identifiers(self) -> list[Column]:
         """The record's first article id of each type."""
-        texts = (F.lower(_article_id(kind)).alias(name) for name, kind in TEXT_ID_TYPES.items())
-        return [whole_number(_article_id(PMID_TYPE)).alias("pmid"), *texts]
+        pmid = whole_number(first_item(self.article_ids(PMID_TYPE)))
+        return [pmid.alias("pmid"), *(self._text_id(name).alias(name) for name in TEXT_ID_TYPES)]
 
     def dates(self) -> list[Column]:
         published = _citation("article.journal.journalissue.pubdate")
@@ -75,6 +80,9 @@ class Biomed(Feed):
             *self.dates(),
         ]
 
+    def _text_id(self, name: str) -> Column:
+        return F.lower(first_item(self.article_ids(TEXT_ID_TYPES[name])))
+
 
 BIOMED = Biomed()
 
@@ -88,11 +96,6 @@ def _citation(path: str) -> Column:
     return F.col(f"medlinecitation.{path}")
 
 
-def _article_id(id_type: str) -> Column:
-    ids = F.col("pubmeddata.articleidlist.articleid")
-    return first_where(ids, lambda entry: entry["_idtype"] == id_type)["_value"]
-
-
 def _author(author: Column) -> Column:
     affiliations = F.array_compact(author["affiliationinfo"]["affiliation"])
     return F.struct(

@@ -1,6 +1,6 @@
 """Queries on the records and works of the single sources."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,63 +8,42 @@ from pyspark.sql import functions as F
 from recordflow.functions.identifiers import clean_doi
 from recordflow.functions.titles import normalize_title
 from recordflow.operators.unions import stack
-from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY, Feed
+from recordflow.plans.inputs import NEW_SINCE, Inputs
+from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY
 from recordflow.plans.works.directory import load_directory
 from recordflow.plans.works.registry import history
 from recordflow.plans.works.repository import best_copies
 from recordflow.plans.works.upkeep import apply_changes, upsert_works
-from recordflow.scratch import session_folder
-from recordflow.sources.deliveries import restore_deliveries
-from recordflow.sources.formats import DIRECTORY_FILES, FileFormat
+from recordflow.sources.formats import DIRECTORY_FILES
 from recordflow.sources.store import Warehouse
-from recordflow.sources.tables import read_table
-
-# Unless told otherwise, jobs that apply changes treat what landed from here on as new.
-NEW_SINCE = datetime(2024, 6, 1, tzinfo=UTC)
-
-
-def landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_table(spark, data_dir, feed.table("records"))
-
-
-def split_at(records: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
-    """The records that landed before `instant`, and the others."""
-    is_earlier = F.col("landed_at") < F.lit(instant)
-    return records.where(is_earlier), records.where(~is_earlier)
-
-
-def restored(spark: SparkSession, data_dir: str, archive: str, files: FileFormat) -> str:
-    """A shared folder with the deliveries of an archive table as files again."""
-    folder = session_folder(spark, "deliveries")
-    restore_deliveries(read_table(spark, data_dir, archive), folder, files.extension)
-    return folder
 
 
 def registry_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each DOI in the registry, flattened and normalised."""
-    return REGISTRY.works(landed(spark, data_dir, REGISTRY))
+    return REGISTRY.works(Inputs(spark, data_dir).records(REGISTRY))
 
 
 def biomed_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest revision of each pmid in the biomedical index, flattened and normalised."""
-    return BIOMED.works(landed(spark, data_dir, BIOMED))
+    return BIOMED.works(Inputs(spark, data_dir).records(BIOMED))
 
 
 def repository_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each repository record, flattened and normalised."""
-    return REPOSITORY.works(landed(spark, data_dir, REPOSITORY))
+    return REPOSITORY.works(Inputs(spark, data_dir).records(REPOSITORY))
 
 
 def directory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the XML dump of the open-access directory into a flat table of articles."""
-    folder = restored(spark, data_dir, "directory_files", DIRECTORY_FILES)
+    folder = Inputs(spark, data_dir).restored_archive("directory", DIRECTORY_FILES)
     return load_directory(folder, Warehouse.for_session(spark)).read()
 
 
 def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title match key of every landed record of the three feeds."""
+    inputs = Inputs(spark, data_dir)
     titles = {
-        feed.name: landed(spark, data_dir, feed).select("record_id", feed.title().alias("title"))
+        feed.name: inputs.records(feed).select("record_id", feed.title().alias("title"))
         for feed in FEEDS
     }
     key = normalize_title(F.col("title")).alias("normalized_title")
@@ -73,32 +52,31 @@ def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biomed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dates of each biomedical record, null where its texts name no real day."""
-    return landed(spark, data_dir, BIOMED).select("record_id", *BIOMED.dates())
+    return Inputs(spark, data_dir).records(BIOMED).select("record_id", *BIOMED.dates())
 
 
 def biomed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers of each biomedical record, picked by type from its article ids."""
-    return landed(spark, data_dir, BIOMED).select("record_id", *BIOMED.identifiers())
+    return Inputs(spark, data_dir).records(BIOMED).select("record_id", *BIOMED.identifiers())
 
 
 def repository_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosting repository and the DOI of each repository record."""
-    return landed(spark, data_dir, REPOSITORY).select(
-        "record_id", REPOSITORY.host().alias("repository"), REPOSITORY.doi().alias("doi")
-    )
+    host, doi = REPOSITORY.host().alias("repository"), REPOSITORY.doi().alias("doi")
+    return Inputs(spark, data_dir).records(REPOSITORY).select("record_id", host, doi)
 
 
 def doi_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text that a feed offers as a DOI, with its clean form and how often it occurs."""
-    article_ids = F.col("pubmeddata.articleidlist.articleid")
+    inputs = Inputs(spark, data_dir)
     places = {
         "registry": (REGISTRY, F.array("doi")),
         "reference": (REGISTRY, F.col("reference.doi")),
-        "biomed": (BIOMED, F.filter(article_ids, lambda entry: entry["_idtype"] == "doi")["_value"]),
+        "biomed": (BIOMED, BIOMED.article_ids("doi")),
         "repository": (REPOSITORY, F.col("metadata.dc.identifier")),
     }
     texts = {
-        source: landed(spark, data_dir, feed).select(F.explode(values).alias("raw_text")).dropna()
+        source: inputs.records(feed).select(F.explode(values).alias("raw_text")).dropna()
         for source, (feed, values) in places.items()
     }
     return (
@@ -110,17 +88,17 @@ def doi_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_repository_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most complete repository copy of each DOI, and how widely the work is held."""
-    return best_copies(repository_works(spark, data_dir))
+    return best_copies(Inputs(spark, data_dir).works(REPOSITORY))
 
 
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each registry work, with validity periods and the fields that changed."""
-    return history(landed(spark, data_dir, REGISTRY))
+    return history(Inputs(spark, data_dir).records(REGISTRY))
 
 
 def registry_upsert(spark: SparkSession, data_dir: str, since: datetime = NEW_SINCE) -> DataFrame:
     """Apply the newly landed records to the works stored before; say what happened to each DOI."""
-    earlier, changes = split_at(landed(spark, data_dir, REGISTRY), since)
+    earlier, changes = Inputs(spark, data_dir).records_split_at(REGISTRY, since)
     warehouse = Warehouse.for_session(spark)
     upsert_works(REGISTRY, earlier, warehouse)
     outcomes = apply_changes(REGISTRY, changes, warehouse)

@@ -31,6 +31,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, even while most of its executors are yet to come."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
     """Run `job` for a few inputs at once, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(len(inputs)) as pool:

@@ -7,25 +7,27 @@ settle ties, so that their result does not depend on the order in which files ar
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from recordflow.session import cluster_width
 from recordflow.sources.filesystem import write_file
 from recordflow.sources.tables import Pace
 
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 _LAST_NUMBER = r"((?:\A-)?\d+)\D*?(?:\.[A-Za-z]\w*)*\z"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below `folder`. Compressed files are unpacked."""
-    return _with_ids(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
+    return _whole_files(spark, spark.read, folder)
 
 
 def stream_deliveries(spark: SparkSession, folder: str, pace: Pace = Pace()) -> DataFrame:
     """The files of a growing folder as a stream. A file that vanishes once listed is skipped."""
-    options = {**_WHOLE_FILES, **pace.source_options(), "ignoreMissingFiles": "true"}
-    return _with_ids(spark.readStream.options(**options).format("text").load(folder))
+    reader = spark.readStream.options(ignoreMissingFiles=True, **pace.source_options())
+    return _whole_files(spark, reader, folder)
 
 
 def restore_deliveries(archive: DataFrame, folder: str, extension: str) -> None:
@@ -41,6 +43,14 @@ def restore_deliveries(archive: DataFrame, folder: str, extension: str) -> None:
     restored.write.format("noop").mode("append").save()
 
 
-def _with_ids(files: DataFrame) -> DataFrame:
-    number = F.regexp_extract("_metadata.file_name", _LAST_NUMBER, 1)
-    return files.select(number.try_cast("bigint").alias("file_id"), F.col("value").alias("body"))
+def _whole_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    # Deliveries are many and small. Left alone, Spark would look each one up in a task of its own,
+    # and then parse and write them in tasks, and so into files, of a few dozen deliveries.
+    tasks = cluster_width(spark)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, tasks)
+    files = reader.load(folder, format="text", wholetext=True, recursiveFileLookup=True)
+    number = F.regexp_extract("_metadata.file_name", _LAST_NUMBER, 1).try_cast("bigint")
+    return files.select(number.alias("file_id"), F.col("value").alias("body")).coalesce(tasks)

@@ -33,16 +33,23 @@ class Pace:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    if source.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(_catalog_name(source, name))
+    return Location(spark, _path_of(spark, source, name)).exists()
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table called `name` in `source`.
 
-    `source` is a folder that holds `<name>.parquet`, a Parquet folder `<name>` or a stored table
-    of that name; or it is `catalog:<database>`, for a table of any format in the Spark catalog.
+    `source` is a folder that holds `<name>.parquet`, or a folder `<name>` with a stored table,
+    Parquet files or a Delta table. Or it is `catalog:<database>`, for a table in Spark's catalog.
     """
     if source.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(source, name))
     path = _path_of(spark, source, name)
-    return Table(spark, path).read() if _is_stored(spark, path) else spark.read.parquet(path)
+    layout = _layout_of(spark, path)
+    return Table(spark, path).read() if layout == "stored" else spark.read.load(path, layout)
 
 
 def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = Pace()) -> DataFrame:
@@ -54,18 +61,17 @@ def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = Pace(
     if source.startswith(CATALOG_PREFIX):
         return reader.table(_catalog_name(source, name))
     path = _path_of(spark, source, name)
-    if Location(spark, path).is_file():
+    layout = _layout_of(spark, path)
+    if layout == "delta":
+        return reader.load(path, layout)
+    if layout == "stored":
+        path = f"{path}/[0-9]*"
+    elif Location(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = f"{source}/{{{name}.parquet}}"
-    elif _is_stored(spark, path):
-        path = f"{path}/[0-9]*"
     return reader.schema(read_table(spark, source, name).schema).parquet(path)
 
 
-def _is_stored(spark: SparkSession, path: str) -> bool:
-    return not path.endswith(".parquet") and Table(spark, path).exists()
-
-
 def _catalog_name(source: str, name: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
 
@@ -73,3 +79,11 @@ def _catalog_name(source: str, name: str) -> str:
 def _path_of(spark: SparkSession, source: str, name: str) -> str:
     path = f"{source}/{name}.parquet"
     return path if Location(spark, path).exists() else f"{source}/{name}"
+
+
+def _layout_of(spark: SparkSession, path: str) -> str:
+    if path.endswith(".parquet"):
+        return "parquet"
+    if Location(spark, f"{path}/_delta_log").exists():
+        return "delta"
+    return "stored" if Table(spark, path).exists() else "parquet"

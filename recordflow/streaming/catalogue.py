@@ -1,5 +1,6 @@
 """Keeping the merged catalogue and its DOI links current as both sources deliver."""
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.scratch import temporary_folder, written
 from recordflow.session import side_by_side
 from recordflow.sources.store import Table, Warehouse
-from recordflow.sources.tables import stream_table
+from recordflow.sources.tables import has_table, stream_table
 from recordflow.streaming.feeds import keep_works, run_feed
 from recordflow.streaming.runner import Stage, Streams, wait_for
 
@@ -34,9 +35,12 @@ def refresh_catalogue(source: str, folders: Mapping[Feed, str], streams: Streams
     spark = streams.warehouse.spark
 
     def catch_up(feed: Feed) -> tuple[str, int]:
-        records = stream_table(spark, source, feed.table("records"), streams.pace)
-        counts = wait_for(keep_works(feed, records, streams)), run_feed(feed, folders[feed], streams)
-        return feed.key_rule_name, sum(count.get(feed.key_rule_name, 0) for count in counts)
+        counts = Counter()
+        if has_table(spark, source, feed.table("records")):
+            records = stream_table(spark, source, feed.table("records"), streams.pace)
+            counts.update(wait_for(keep_works(feed, records, streams)))
+        counts.update(run_feed(feed, folders[feed], streams))
+        return feed.key_rule_name, counts[feed.key_rule_name]
 
     dropped = dict(side_by_side(spark, catch_up, MERGED_FEEDS))
     rebuild_catalogue(streams.warehouse.root, streams.warehouse)
@@ -52,7 +56,9 @@ def keep_catalogue(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage
     warehouse = streams.warehouse
 
     def apply(portion: DataFrame, number: int) -> None:
-        parts = {feed: portion.dropna(subset=feed.name).select(f"{feed.name}.*") for feed in records}
+        parts = {
+            feed: portion.dropna(subset=feed.name).select(f"{feed.name}.*") for feed in records
+        }
         if warehouse.table(MERGED_TABLE).exists():
             update_catalogue(parts, warehouse, run=f"portion{number}")
         else:
@@ -104,7 +110,7 @@ def _earlier_than_stored(sightings: DataFrame, table: Table) -> DataFrame:
 def _links(sightings: DataFrame) -> DataFrame:
     in_registry = F.col("pmid").isNull()
     biomed = sightings.where(~in_registry).withColumnRenamed("landed_at", "biomed_first")
-    registry = sightings.where(in_registry).select("doi", F.col("landed_at").alias("registry_first"))
+    registry = sightings.where(in_registry).selectExpr("doi", "landed_at AS registry_first")
     firsts = ["biomed_first", "registry_first"]
     return skew_join(biomed, registry, ["doi"]).select(
         *_LINK_KEYS, *firsts, F.greatest(*firsts).alias("linked_at")

@@ -32,7 +32,7 @@ def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
 
 
 def land(feed: Feed, folder: str, streams: Streams) -> Stage:
-    """Append every record of every new file to the landing table, with `file_id` and `landed_at`."""
+    """Append the records of each new file to the landing table, with `file_id` and `landed_at`."""
     files = stream_deliveries(streams.warehouse.spark, folder, streams.pace)
     records = feed.files.records(files).withColumn("landed_at", F.current_timestamp())
     return streams.append(feed.table("landing"), records)
@@ -43,7 +43,9 @@ def read_landing(feed: Feed, warehouse: Warehouse) -> DataFrame:
     return reader.parquet(warehouse.path(feed.table("landing")))
 
 
-def keep_versions(feed: Feed, records: DataFrame, streams: Streams, origin: str = "records") -> Stage:
+def keep_versions(
+    feed: Feed, records: DataFrame, streams: Streams, origin: str = "records"
+) -> Stage:
     """Append the versions not seen before, however long ago. Each `origin` has its own progress."""
     return streams.each_portion(
         feed.table(f"{origin}_to_versions"),

@@ -42,7 +42,9 @@ def watch_feed_volume(records: Mapping[Feed, DataFrame], streams: Streams) -> St
 
 def watch_harvest_progress(results: DataFrame, streams: Streams) -> Stage:
     """Fetches, errors and soft blocks over the last hour, every quarter of an hour."""
-    fetches = _distinct_results(results, F.col("error").isNotNull().alias("failed"), "is_soft_block")
+    fetches = _distinct_results(
+        results, F.col("error").isNotNull().alias("failed"), "is_soft_block"
+    )
     processed, errors = F.count("*"), F.count_if("failed")
     hours = fetches.groupBy(F.window("last_harvested", "1 hour", "15 minutes")).agg(
         F.col("window.start").alias("window_start"),
@@ -71,7 +73,10 @@ def watch_block_episodes(results: DataFrame, streams: Streams) -> Stage:
     )
     table = streams.warehouse.table(EPISODES_TABLE)
     return streams.each_portion(
-        EPISODES_TABLE, episodes.drop("session_window"), lambda rows, _: table.replace(rows), "complete"
+        EPISODES_TABLE,
+        episodes.drop("session_window"),
+        lambda rows, _: table.replace(rows),
+        mode="complete",
     )
 
 

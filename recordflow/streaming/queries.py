@@ -4,19 +4,16 @@ Every function takes a session and the folder of the input tables, and works in
 that lasts as long as the session. The command line runs the same jobs on a lasting one.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans.catalogue.merge import MERGED_TABLE
 from recordflow.plans.catalogue.update import MERGED_FEEDS
-from recordflow.plans.harvest.queries import copy_results, recorded_pages
-from recordflow.plans.harvest.runs import RESULTS_TABLE, Harvester
+from recordflow.plans.harvest.fetchers import RecordedPages
+from recordflow.plans.harvest.runs import Harvester
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY, Feed
-from recordflow.plans.works.queries import restored
 from recordflow.plans.works.upkeep import stored_works, versions_table
 from recordflow.sources.store import Warehouse
-from recordflow.sources.tables import stream_table
 from recordflow.streaming import catalogue, feeds, monitors
 from recordflow.streaming.harvest import keep_harvesting
 from recordflow.streaming.runner import Streams, wait_for
@@ -69,94 +66,82 @@ def repository_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_works_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current registry works, kept up to date from landed records that come out of order."""
-    streams = _streams(spark)
-    wait_for(feeds.keep_works(REGISTRY, _records(spark, data_dir, REGISTRY), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(feeds.keep_works(REGISTRY, inputs.record_stream(REGISTRY), streams))
     return stored_works(REGISTRY, streams.warehouse)
 
 
 def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after taking the new files of both sources on top of what has landed."""
-    streams = _streams(spark)
-    folders = {feed: _folder(spark, data_dir, feed) for feed in MERGED_FEEDS}
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    folders = {feed: inputs.restored_archive(feed.name, feed.files) for feed in MERGED_FEEDS}
     catalogue.refresh_catalogue(data_dir, folders, streams)
     return streams.warehouse.table(MERGED_TABLE).read()
 
 
 def merged_works_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue, kept current while registry and biomedical records stream in."""
-    streams = _streams(spark)
-    wait_for(catalogue.keep_catalogue(_records_of(spark, data_dir, MERGED_FEEDS), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(catalogue.keep_catalogue(inputs.record_streams(MERGED_FEEDS), streams))
     return streams.warehouse.table(MERGED_TABLE).read()
 
 
 def doi_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link between a pmid and a registry DOI, with the time both feeds had delivered it."""
-    streams = _streams(spark)
-    wait_for(catalogue.keep_doi_links(_records_of(spark, data_dir, MERGED_FEEDS), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(catalogue.keep_doi_links(inputs.record_streams(MERGED_FEEDS), streams))
     return streams.warehouse.table(catalogue.LINKS_TABLE).read()
 
 
 def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each DOI once, as it first lands, and return the appended results."""
-    streams = _streams(spark)
-    results = copy_results(data_dir, streams.warehouse)
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    results = inputs.copy_of_results(streams.warehouse)
     start = results.position()
-    harvester = Harvester(recorded_pages(spark, data_dir))
-    wait_for(keep_harvesting(_records(spark, data_dir, REGISTRY), harvester, streams))
+    harvester = Harvester(RecordedPages(inputs.pages()))
+    wait_for(keep_harvesting(inputs.record_stream(REGISTRY), harvester, streams))
     return results.appended_since(start)
 
 
 def feed_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and repetition of the three feeds, by the time of the record version."""
-    streams = _streams(spark)
-    wait_for(monitors.watch_feed_volume(_records_of(spark, data_dir, FEEDS), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(monitors.watch_feed_volume(inputs.record_streams(FEEDS), streams))
     return streams.warehouse.table(monitors.VOLUME_TABLE).read()
 
 
 def harvest_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvest rate and error share over the last hour, every 15 minutes."""
-    streams = _streams(spark)
-    wait_for(monitors.watch_harvest_progress(stream_table(spark, data_dir, RESULTS_TABLE), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(monitors.watch_harvest_progress(inputs.result_stream(), streams))
     return streams.warehouse.table(monitors.PROGRESS_TABLE).read()
 
 
 def host_block_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes in which a publisher host keeps refusing the harvester."""
-    streams = _streams(spark)
-    wait_for(monitors.watch_block_episodes(stream_table(spark, data_dir, RESULTS_TABLE), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(monitors.watch_block_episodes(inputs.result_stream(), streams))
     return streams.warehouse.table(monitors.EPISODES_TABLE).read()
 
 
 def _landing(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    streams = _streams(spark)
-    wait_for(feeds.land(feed, _folder(spark, data_dir, feed), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(feeds.land(feed, inputs.restored_archive(feed.name, feed.files), streams))
     return feeds.read_landing(feed, streams.warehouse).drop("landed_at")
 
 
 def _versions(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    streams = _streams(spark)
-    wait_for(feeds.keep_versions(feed, _records(spark, data_dir, feed), streams))
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(feeds.keep_versions(feed, inputs.record_stream(feed), streams))
     versions = versions_table(feed, streams.warehouse).read()
     return versions.select(feed.key_name, feed.version_name, "record_id")
 
 
 def _feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    streams = _streams(spark)
-    feeds.run_feed(feed, _folder(spark, data_dir, feed), streams)
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    feeds.run_feed(feed, inputs.restored_archive(feed.name, feed.files), streams)
     return stored_works(feed, streams.warehouse)
 
 
 def _streams(spark: SparkSession) -> Streams:
     return Streams(Warehouse.for_session(spark))
-
-
-def _folder(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    return restored(spark, data_dir, feed.table("files"), feed.files)
-
-
-def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return stream_table(spark, data_dir, feed.table("records"))
-
-
-def _records_of(spark: SparkSession, data_dir: str, wanted: Iterable[Feed]) -> dict[Feed, DataFrame]:
-    return {feed: _records(spark, data_dir, feed) for feed in wanted}

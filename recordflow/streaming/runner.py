@@ -24,8 +24,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# Left alone, Spark looks up the files of a portion with a task for each. One per core is enough.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 POLL_SECONDS = 1
 
 logger = logging.getLogger(__name__)
@@ -63,12 +61,16 @@ class Streams:
     pace: Pace = Pace()
 
     def append(self, name: str, rows: DataFrame) -> Stage:
-        """Append each row exactly once to the Parquet table `name`, which can be streamed in turn."""
+        """Append each row exactly once to the Parquet table `name`, which others can follow."""
         sink = rows.writeStream.format("parquet").option("path", self.warehouse.path(name))
         return Stage(self._start(name, sink))
 
     def each_portion(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> Stage:
         """Hand each portion and its number to `handle`, which must bear getting one twice.
 
@@ -86,8 +88,7 @@ class Streams:
     def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:
         spark, progress = self.warehouse.spark, self.warehouse.progress_of(name)
         named = sink.queryName(progress).option("checkpointLocation", progress)
-        settings = {**STATE_SETTINGS, LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-        with _starting, _defaults(spark, settings):
+        with _starting, _defaults(spark, STATE_SETTINGS):
             return named.trigger(**self.pace.trigger_options()).start()
 
 

@@ -82,7 +82,9 @@ def _from_xml(element: Element, kind: DataType):
         if not children:
             record[field.name] = _from_text(own.get(field.name), field.dataType)
         elif isinstance(field.dataType, ArrayType):
-            record[field.name] = [_from_xml(child, field.dataType.elementType) for child in children]
+            record[field.name] = [
+                _from_xml(child, field.dataType.elementType) for child in children
+            ]
         else:
             record[field.name] = _from_xml(children[-1], field.dataType)
     return record

@@ -43,13 +43,14 @@ PLAIN_DOIS = [f"10.1000/w{number}" for number in range(70)]
 DOIS = [*PLAIN_DOIS, *(doi.upper() for doi in PLAIN_DOIS[::3]), " 10.1000/w1", "10.1/x", "", "junk"]
 SPELLED_DOIS = [
     prefix + doi
-    for prefix in ("doi:", "DOI: ", "https://doi.org/", "HTTPS://DOI.EXAMPLE/", "http://dx.doi.org/", "")
+    for prefix in (
+        "doi:", "DOI: ", "https://doi.org/", "HTTPS://DOI.EXAMPLE/", "http://dx.doi.org/", ""
+    )
     for doi in DOIS[::4]
 ]
 TITLES = [
     *(f"Long enough title about {letter * 4} and its kind" for letter in "bcdefghjklmn"),
     *(f"LONG enough títle: about {letter * 4}, and its kind." for letter in "bcd"),
-    *(f"Long enough title about {letter * 4} and its kinds" for letter in "klmn"),
     "The <i>twenty</i> letters exactl",
     "The <i>twenty</i> letters exactly",
     "한국어 제목이 있는 논문입니다",
@@ -68,7 +69,9 @@ ORGANISATIONS = [f"https://orgs.example/{number}" for number in range(14)]
 PLACES = ["Alpha Institute", " alpha institute", "Beta College", "Gämma Lab", "Delta", "Zeta", ""]
 AFFILIATIONS = [f"{one}{mark} {other}" for one in PLACES for other in PLACES[:4] for mark in ",;"]
 ISSNS = [*(f"0000-00{number}x" for number in range(10, 99)), "0000-0010X ", " ", ""]
-URLS = ["https://A.example/1", "https://a.example:80", "http://b.example?x://c", "b.example", "x://"]
+URLS = [
+    "https://A.example/1", "https://a.example:80", "http://b.example?x://c", "b.example", "x://"
+]
 
 # The values of a field are those of the first entry that its dotted path ends in.
 POOLS = {
@@ -76,7 +79,9 @@ POOLS = {
     "articleid._value": [*DOIS, *map(str, range(1, 40)), " 7 ", "07", "9" * 20],
     "_idtype": ["doi", "doi", "pubmed", "pmc", "pii", "DOI"],
     "_majortopicyn": ["Y", "N"],
-    "header.identifier": [f"{start}:{n}" for start in ("oai:Host", "b", "OAI:c") for n in range(15)],
+    "header.identifier": [
+        f"{start}:{n}" for start in ("oai:Host", "b", "OAI:c") for n in range(15)
+    ],
     "dc.identifier": SPELLED_DOIS,
     "dc.date": ["2020", "2020-05", "2020-05-06", "2020-13-45", " 2020", "0000", "junk"],
     "last_modified.date": ["2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01"],
@@ -88,6 +93,7 @@ POOLS = {
     "funder.doi": ["10.9/F", " 10.9/f", " "],
     "reference.doi": [*DOIS, *SPELLED_DOIS[::9], "10.1000/unknown", "doi:10.1000/UNKNOWN"],
     "doi": DOIS,
+    "articletitle": [*TITLES, *(f"{title}s" for title in TITLES[:4])],
     "title": TITLES,
     "year": ["2020", "2021", "2021", " 2022", "20"],
     "month": ["5", "05", "02", "12", "Jan"],
@@ -165,7 +171,9 @@ def _draw(random: Random, kind: DataType, path: str = ""):
         plain = {field.name: field.name.rpartition(":")[2].lower() for field in kind}
         return {f.name: _draw(random, f.dataType, f"{path}.{plain[f.name]}") for f in kind}
     if isinstance(kind, ArrayType):
-        return [_draw(random, kind.elementType, path) for _ in range(random.choice([0, 1, 1, 2, 2, 3]))]
+        return [
+            _draw(random, kind.elementType, path) for _ in range(random.choice([0, 1, 1, 2, 2, 3]))
+        ]
     if isinstance(kind, MapType):
         names = random.sample(HEADER_NAMES, random.randrange(5))
         return [(name, _draw(random, kind.valueType, path)) for name in names]
@@ -202,7 +210,12 @@ def _archive(random: Random, file_format: FileFormat) -> pa.Table:
         "",
     ]
     rows = [
-        {"file_id": number, "file_name": "same", "arrived_at": random.choice(INSTANTS), "body": body}
+        {
+            "file_id": number,
+            "file_name": "same",
+            "arrived_at": random.choice(INSTANTS),
+            "body": body,
+        }
         for number, body in zip(random.sample(range(-3, 120), len(bodies)), bodies)
     ]
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ARCHIVE)))

@@ -16,7 +16,9 @@ def test_source_overlaps(spark, data_dir):
         "registry": [record["doi"] for record in input_rows(data_dir, "registry_records")],
         "repository": specified("repository_identifiers", data_dir)["doi"].to_pylist(),
     }
-    sets = {name: {doi.lower() for doi in dois if doi is not None} for name, dois in columns.items()}
+    sets = {
+        name: {doi.lower() for doi in dois if doi is not None} for name, dois in columns.items()
+    }
     expected = [
         (one, other, len(a), len(b), len(a | b), len(a & b))
         for (one, a), (other, b) in combinations(sets.items(), 2)
@@ -30,7 +32,9 @@ def test_fetch_time_quantiles(spark, data_dir):
         if result["host"] is not None and result["elapsed"] is not None and result["elapsed"] >= 0:
             times[result["host"]].append(result["elapsed"])
     rows = fetch_time_quantiles(spark, data_dir).collect()
-    assert {row.host: row.fetches for row in rows} == {host: len(own) for host, own in times.items()}
+    assert {row.host: row.fetches for row in rows} == {
+        host: len(own) for host, own in times.items()
+    }
     for row in rows:
         own = times[row.host]
         for share, estimate in zip((0.5, 0.9, 0.99), (row.p50, row.p90, row.p99)):
@@ -45,7 +49,9 @@ def test_most_cited(spark, data_dir):
     counts = Counter(entry["doi"].lower() for entry in entries if entry["doi"] is not None)
     total = counts.total()
     rows = most_cited_estimate(spark, data_dir).collect()
-    assert {doi for doi, count in counts.items() if count >= total / 1000} <= {row.doi for row in rows}
+    assert {doi for doi, count in counts.items() if count >= total / 1000} <= {
+        row.doi for row in rows
+    }
     for row in rows:
         assert row.total_mentions == total
         assert counts[row.doi] >= total / 2000 >= abs(row.estimated_mentions - counts[row.doi])

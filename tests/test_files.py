@@ -35,7 +35,9 @@ def directory_articles(data_dir):
 
 
 def records_of(spark, file_format, body):
-    return dicts(file_format.records(spark.createDataFrame([(1, body)], "file_id long, body string")))
+    return dicts(
+        file_format.records(spark.createDataFrame([(1, body)], "file_id long, body string"))
+    )
 
 
 @each_feed
@@ -61,7 +63,9 @@ def test_refresh_merges_files_on_top_of_landed_records(spark, data_dir):
         later = as_records(delivered(data_dir, feed), first_id=2**62)
         both = "FROM landed UNION ALL BY NAME FROM later"
         tables[feed.table("records")] = run_sql(both, landed=landed, later=later)
-    assert_same_rows(QUERIES["catalogue_refresh"](spark, data_dir), specified("merged_works", **tables))
+    assert_same_rows(
+        QUERIES["catalogue_refresh"](spark, data_dir), specified("merged_works", **tables)
+    )
 
 
 def test_audit_accounts_for_every_file(spark, data_dir):
@@ -104,15 +108,22 @@ def test_copies_are_attached_to_their_works(spark, data_dir):
         if article["article_id"] is not None:
             copies.append(("directory", article["article_id"], doi, article["title"]))
 
-    works = [(work["work_key"], title_key(work["title"])) for work in dicts(specified("keyed_works", data_dir))]
+    works = [
+        (work["work_key"], title_key(work["title"]))
+        for work in dicts(specified("keyed_works", data_dir))
+    ]
     expected = set()
     for source, location, doi, title in copies:
         if doi is not None:
             kind, found = "doi_match", [key for key, _ in works if key == doi]
         else:
             wanted = title_key(title)
-            kind, found = "title_match", [key for key, own in works if own == wanted and len(own) > 20]
-        expected.add((source, location, *((kind, found[0]) if len(found) == 1 else ("unlinked", None))))
+            kind, found = "title_match", [
+                key for key, own in works if own == wanted and len(own) > 20
+            ]
+        expected.add(
+            (source, location, *((kind, found[0]) if len(found) == 1 else ("unlinked", None)))
+        )
 
     located = [tuple(row) for row in QUERIES["work_locations"](spark, data_dir).collect()]
     assert len(located) == len(expected) and set(located) == expected
@@ -139,7 +150,7 @@ def test_an_unreadable_xml_value_costs_only_that_value(spark):
 
 def test_xml_records_are_found_by_structure_not_by_their_look(spark):
     def record(identifier):
-        return f"<record><header><identifier>{identifier}</identifier></header></record >"
+        return f"<record><header><identifier a='1'>{identifier}</identifier></header></record >"
 
     body = (
         f"<records><!-- {record('hidden')} -->{record('<![CDATA[</record>]]>')}"

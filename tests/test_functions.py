@@ -79,7 +79,9 @@ def test_date_from_parts(check):
 
 def test_year_or_day(check):
     unreadable = dict.fromkeys(["2020-05", "2020-13-45", "2020-5-6", " 2020", "soon", None])
-    check(dates.year_or_day, {"2020": date(2020, 1, 1), "2020-05-06": date(2020, 5, 6)} | unreadable)
+    check(
+        dates.year_or_day, {"2020": date(2020, 1, 1), "2020-05-06": date(2020, 5, 6)} | unreadable
+    )
 
 
 def test_instants_without_zone_are_utc(check):
@@ -95,7 +97,9 @@ def test_instants_without_zone_are_utc(check):
 
 
 def test_clean_doi(check):
-    spellings = ["10.1000/X", " doi: 10.1000/x ", "info:doi/10.1000/x", "HTTP://DX.DOI.ORG/10.1000/x"]
+    spellings = [
+        "10.1000/X", " doi: 10.1000/x ", "info:doi/10.1000/x", "HTTP://DX.DOI.ORG/10.1000/x"
+    ]
     others = ["10.100/x", "10.1000/", "10.1000/x y", "10.1000/x\n", "doi:doi:10.1000/x", "", None]
     check(identifiers.clean_doi, dict.fromkeys(spellings, "10.1000/x") | dict.fromkeys(others))
 
@@ -115,7 +119,9 @@ def test_first_marked_doi(check):
 def test_hosts_and_people(check):
     hosts = {"oai:Host:1": "host", "Host:1": "host", "OAI:x:1": "oai", "plain": "plain", None: None}
     check(identifiers.repository_of, hosts)
-    check(identifiers.host_of, {"https://A.example:8/x": "a.example", "x://": "", "a.example": None})
+    check(
+        identifiers.host_of, {"https://A.example:8/x": "a.example", "x://": "", "a.example": None}
+    )
     check(identifiers.bare_orcid, {"https://people.example/0-1x ": "0-1X", "a/": None})
 
 

@@ -88,7 +88,9 @@ def test_capped_runs_take_the_next_dois_and_a_repeat_fetches_nothing(spark, resu
     assert dois_of(harvester.run(wanted, results, limit=3, name="first")) == ["d1", "d2", "d3"]
     assert dois_of(harvester.run(wanted, results, limit=3)) == ["d4", "d5"]
     assert dois_of(harvester.run(wanted, results, limit=3)) == []
-    assert tally.calls() == Counter(dois_of(results.read())) == Counter(["d1", "d2", "d3", "d4", "d5"])
+    assert tally.calls() == Counter(dois_of(results.read())) == Counter(
+        ["d1", "d2", "d3", "d4", "d5"]
+    )
     assert dois_of(Harvester(tally, retry_failed=True).run(wanted, results)) == ["d3"]
 
 
@@ -147,7 +149,9 @@ def test_the_web_fetcher_follows_redirects_and_stores_pages(spark, tmp_path):
             if request.full_url not in web:
                 raise ConnectionResetError("reset")
             status, headers, page = web[request.full_url]
-            response = addinfourl(io.BytesIO(page), message_from_string(headers), request.full_url, status)
+            response = addinfourl(
+                io.BytesIO(page), message_from_string(headers), request.full_url, status
+            )
             response.msg = ""
             return response
 

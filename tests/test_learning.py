@@ -36,7 +36,8 @@ def entries(values, *path):
 def f1(outcomes):
     counts = Counter(outcomes)
     assert counts.total() >= ENOUGH_EVIDENCE
-    return 2 * counts[True, True] / (2 * counts[True, True] + counts[True, False] + counts[False, True])
+    hits, errors = counts[True, True], counts[True, False] + counts[False, True]
+    return 2 * hits / (2 * hits + errors)
 
 
 def accuracy(verdicts):
@@ -46,11 +47,17 @@ def accuracy(verdicts):
 
 def test_record_matcher(spark, large_dir, record_property):
     reviews = input_rows(large_dir, "match_reviews")
-    verdicts = {r["review_id"]: r["same_work"] for r in reviews if r["held_out"] or r["same_work"] is None}
+    verdicts = {
+        r["review_id"]: r["same_work"] for r in reviews if r["held_out"] or r["same_work"] is None
+    }
     rows = queries.learned_record_matcher(spark, large_dir).collect()
     assert sorted(row.review_id for row in rows) == sorted(verdicts)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    score = f1((row.predicted, verdicts[row.review_id]) for row in rows if verdicts[row.review_id] is not None)
+    score = f1(
+        (row.predicted, verdicts[row.review_id])
+        for row in rows
+        if verdicts[row.review_id] is not None
+    )
     record_property("f1", score)
     assert score >= 0.85
 
@@ -60,11 +67,15 @@ def test_affiliation_matcher(spark, large_dir, record_property):
     for place in entries(input_rows(large_dir, "registry_records"), "author", "affiliation"):
         if place["name"] is not None:
             asserted[place["name"]].update(entries(place, "id", "id"))
-    labels = {text: min(ids, key=lambda id: (-ids[id], id)) for text, ids in asserted.items() if ids}
+    labels = {
+        text: min(ids, key=lambda id: (-ids[id], id)) for text, ids in asserted.items() if ids
+    }
     rows = queries.learned_affiliation_matcher(spark, large_dir).collect()
     assert sorted(row.affiliation for row in rows) == sorted(asserted)
     assert all(row.held_out == is_held_out(row.affiliation) for row in rows)
-    assert all(0 <= row.confidence <= 1 if row.organisation_id else row.confidence is None for row in rows)
+    assert all(
+        0 <= row.confidence <= 1 if row.organisation_id else row.confidence is None for row in rows
+    )
     tested = [row for row in rows if row.held_out and row.affiliation in labels]
     score = accuracy([row.organisation_id == labels[row.affiliation] for row in tested])
     record_property("accuracy", score)
@@ -78,9 +89,15 @@ def test_soft_block_classifier(spark, large_dir, record_property):
             votes[result["doi"].lower()].append(result["is_soft_block"])
     rows = queries.soft_block_classifier(spark, large_dir).collect()
     pages = input_rows(large_dir, "publisher_pages")
-    assert sorted(row.doi for row in rows) == sorted(p["doi"] for p in pages if p["html"] is not None)
+    assert sorted(row.doi for row in rows) == sorted(
+        p["doi"] for p in pages if p["html"] is not None
+    )
     assert all(row.held_out == is_held_out(row.doi) for row in rows)
-    score = f1((row.predicted, mean(votes[row.doi]) > 0.5) for row in rows if row.held_out and row.doi in votes)
+    score = f1(
+        (row.predicted, mean(votes[row.doi]) > 0.5)
+        for row in rows
+        if row.held_out and row.doi in votes
+    )
     record_property("f1", score)
     assert score >= 0.75
 
@@ -94,7 +111,9 @@ def test_subject_tagger(spark, large_dir, record_property):
     rows = queries.subject_tagger(spark, large_dir).collect()
     assert len(rows) == len(labels) + len(specified("registry_winners", large_dir))
     assert all(row.subject_ui and 0 <= row.confidence <= 1 for row in rows)
-    assert all(row.held_out == (row.source == "biomed" and int(row.work_id) % 5 == 0) for row in rows)
+    assert all(
+        row.held_out == (row.source == "biomed" and int(row.work_id) % 5 == 0) for row in rows
+    )
     tested = [row for row in rows if row.held_out and labels[row.work_id]]
     score = accuracy([row.subject_ui == labels[row.work_id] for row in tested])
     record_property("accuracy", score)
@@ -111,7 +130,9 @@ def test_author_disambiguation(spark, large_dir, record_property):
     rows = queries.author_disambiguation(spark, large_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(orcids)
     assert all(row.person_id is not None for row in rows)
-    tested = [(row.person_id, orcid) for row in rows if (orcid := orcids[row[:2]]) and is_held_out(orcid)]
+    tested = [
+        (row.person_id, orcid) for row in rows if (orcid := orcids[row[:2]]) and is_held_out(orcid)
+    ]
     both, people, truths = Counter(tested), *map(Counter, zip(*tested))
     precision = accuracy([both[person, orcid] / people[person] for person, orcid in tested])
     recall = accuracy([both[person, orcid] / truths[orcid] for person, orcid in tested])
@@ -120,7 +141,9 @@ def test_author_disambiguation(spark, large_dir, record_property):
 
 
 def test_free_text_reference_links(spark, large_dir, record_property):
-    unstructured = entries(dicts(specified("registry_works", large_dir)), "references", "unstructured")
+    unstructured = entries(
+        dicts(specified("registry_works", large_dir)), "references", "unstructured"
+    )
     attached = defaultdict(set, {text: set() for text in unstructured})
     for reference in entries(dicts(specified("biomed_works", large_dir)), "references"):
         ids = [entry for entry in entries(reference, "ids") if entry["id_type"] == "doi"]
@@ -131,7 +154,9 @@ def test_free_text_reference_links(spark, large_dir, record_property):
     assert sorted(row.citation for row in rows) == sorted(attached)
     assert all(row.cited_doi in known if row.confidence else row.cited_doi is None for row in rows)
     tested = [row for row in rows if row.held_out and len(attached[row.citation]) == 1]
-    score = accuracy([row.cited_doi == min(attached[row.citation] & known, default=None) for row in tested])
+    score = accuracy(
+        [row.cited_doi == min(attached[row.citation] & known, default=None) for row in tested]
+    )
     record_property("accuracy", score)
     assert score >= 0.85
 
@@ -141,8 +166,8 @@ def test_namesakes_are_told_apart_by_their_company(spark):
         return doi, [(given, "Roe", orcid, None), ("Kim", colleague, None, None)]
 
     assert not is_held_out("0-1") and not is_held_out("0-2")
-    schema = """doi string,
-        authors array<struct<given string, family string, orcid string, affiliations array<string>>>"""
+    schema = """doi string, authors array<struct<
+        given string, family string, orcid string, affiliations array<string>>>"""
     works = [
         *(work("a1", "Ann", "Poe", "0-1"), work("a2", "Ann", "Poe"), work("a3", "A.", "Pöe")),
         *(work("b1", "Ann", "Doe", "0-2"), work("b2", "ANN", "Doe"), work("b3", None, "Doe")),
@@ -191,7 +216,10 @@ def withhold_evidence(tables):
 def test_held_out_evidence_has_no_say(spark, odd_tables, odd_dir, tmp_path, query):
     def rounded(rows):
         return [
-            {name: round(value, 4) if isinstance(value, float) else value for name, value in row.items()}
+            {
+                name: round(value, 4) if isinstance(value, float) else value
+                for name, value in row.items()
+            }
             for row in dicts(rows)
         ]
 

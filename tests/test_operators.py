@@ -22,7 +22,9 @@ def test_expectations_warn_drop_and_fail(spark):
     warn, drop, fail = (Expectation(f"{mode} rule", F.col("n") > 0, mode) for mode in OnFailure)
     assert expectations.enforce(rows, [warn]).count() == 3
     assert expectations.enforce(rows, [warn, drop]).collect() == [(1,)]
-    assert expectations.rejected(rows, [warn, drop]).collect() == [(-1, "drop rule"), (None, "drop rule")]
+    assert expectations.rejected(rows, [warn, drop]).collect() == [
+        (-1, "drop rule"), (None, "drop rule")
+    ]
     assert expectations.report(rows, [warn]).collect() == [("warn rule", "warn", 3, 2)]
     assert expectations.report(rows.limit(0), [drop]).collect() == [("drop rule", "drop", 0, 0)]
     with pytest.raises(Exception, match="breaks fail rule"):
@@ -42,9 +44,13 @@ def test_map_keys_of_all_rows_become_distinct_columns(spark):
 
 def test_only_changes_of_greater_precedence_take_effect(spark):
     schema = "key string, version int"
-    stored = spark.createDataFrame([("new", 1), ("same", 1), ("old", 1), ("none", 1), ("any", None)], schema)
+    stored = spark.createDataFrame(
+        [("new", 1), ("same", 1), ("old", 1), ("none", 1), ("any", None)], schema
+    )
     changes = [("new", 2), ("same", 1), ("old", 0), ("none", None), ("any", 0), ("first", None)]
-    judged = upsert.judge_changes(stored, spark.createDataFrame(changes, schema), ["key"], ["version"])
+    judged = upsert.judge_changes(
+        stored, spark.createDataFrame(changes, schema), ["key"], ["version"]
+    )
     outcomes = {row.key: row.outcome for row in judged.collect()}
     ignored = dict.fromkeys(["same", "old", "none"], "ignored")
     assert outcomes == {"new": "updated", "any": "updated", "first": "inserted"} | ignored
@@ -53,7 +59,9 @@ def test_only_changes_of_greater_precedence_take_effect(spark):
 def test_changed_since_is_strict_unless_asked_and_takes_all_without_a_mark(spark):
     def taken(marks, **options):
         source, stored = (
-            spark.createDataFrame([(day,) for day in days], "day int") for days in ([1, 2, 3, None], marks)
+            spark.createDataFrame([(day,) for day in days], "day int") for days in (
+                [1, 2, 3, None], marks
+            )
         )
         return [row.day for row in upsert.changed_since(source, stored, "day", **options).collect()]
 
@@ -65,7 +73,9 @@ def test_changed_since_is_strict_unless_asked_and_takes_all_without_a_mark(spark
 @pytest.mark.parametrize("count", [0, 7, 900, 4990, 6000])
 def test_lowest_keys(spark, count):
     keys = spark.range(5000).select(F.col("id").cast("string").alias("key"))
-    assert sorted(row.key for row in lowest(keys, "key", count).collect()) == sorted(map(str, range(5000)))[:count]
+    assert sorted(row.key for row in lowest(keys, "key", count).collect()) == sorted(
+        map(str, range(5000))
+    )[:count]
 
 
 @pytest.mark.parametrize("size", [0, 1, 31, 7000])
@@ -103,7 +113,9 @@ def test_components_of_a_chain_a_hub_a_ring_and_a_pair(spark):
     edges = [*zip(chain, chain[1:]), *((hub[500], leaf) for leaf in hub)]
     edges += [*zip(ring, [*ring[1:], ring[0]]), (-1, -2), (-2, -1), (-3, -3), (-4, None)]
     found = defaultdict(set)
-    for node, component in graphs.connected_components(spark.createDataFrame(edges, EDGES)).collect():
+    for node, component in graphs.connected_components(
+        spark.createDataFrame(edges, EDGES)
+    ).collect():
         found[component].add(node)
     assert sorted(found.values(), key=min) == [{-1, -2}, set(chain), set(hub), set(ring)]
     assert graphs.connected_components(spark.createDataFrame([], EDGES)).isEmpty()
@@ -117,7 +129,9 @@ def test_reachable_matches_a_breadth_first_search(spark):
         while level := {target for node, target in edges if node in level} - seen:
             seen, steps = seen | level, steps + 1
             expected |= {(source, target, steps) for target in level}
-    assert sorted(graphs.reachable(spark.createDataFrame(edges, EDGES)).collect()) == sorted(expected)
+    assert sorted(
+        graphs.reachable(spark.createDataFrame(edges, EDGES)).collect()
+    ) == sorted(expected)
 
 
 def test_similar_texts_match_a_comparison_of_all_pairs(spark):
@@ -126,7 +140,9 @@ def test_similar_texts_match_a_comparison_of_all_pairs(spark):
 
     random = Random(7)
     left = ["".join(random.choices("abcdeé한𝐀", k=random.randrange(25, 90))) for _ in range(300)]
-    right = [text[:cut] + "x" + text[cut + 1 :] for text in left for cut in random.sample(range(25), 2)]
+    right = [
+        text[:cut] + "x" + text[cut + 1 :] for text in left for cut in random.sample(range(25), 2)
+    ]
     left_pieces, right_pieces = ({text: pieces(text) for text in side} for side in (left, right))
     expected = {
         (one, other, similarity)
@@ -135,14 +151,19 @@ def test_similar_texts_match_a_comparison_of_all_pairs(spark):
         if (similarity := len(ours & theirs) / len(ours | theirs)) >= 0.8
     }
     odd = [None, "", "abc"]
-    sides = (spark.createDataFrame([(t,) for t in 2 * side + odd], "text string") for side in (left, right))
+    sides = (
+        spark.createDataFrame([(t,) for t in 2 * side + odd], "text string")
+        for side in (left, right)
+    )
     assert 100 < len(expected) < len(right)
     assert sorted(similar_texts(*sides, 0.8).collect()) == sorted(expected)
 
 
 def test_heavy_hitters_stand_out_of_a_tail_that_overflows_the_sketch(spark):
     counts = {"hot": 100_000, "at the share": 400, "under half of it": 199}
-    total, rows = 400_000, spark.range(400_000 - sum(counts.values())).select(F.col("id").cast("string"))
+    total, rows = 400_000, spark.range(400_000 - sum(counts.values())).select(
+        F.col("id").cast("string")
+    )
     for item, count in counts.items():
         rows = rows.union(spark.range(count).select(F.lit(item)))
     found = sketches.heavy_hitters(rows.repartition(4), 1 / 1000).collect()

@@ -9,8 +9,9 @@ import pytest
 
 from recordflow.plans.catalogue.merge import MERGED_TABLE
 from recordflow.plans.catalogue.update import MERGED_FEEDS
-from recordflow.plans.harvest.queries import copy_results, recorded_pages
+from recordflow.plans.harvest.fetchers import RecordedPages
 from recordflow.plans.harvest.runs import RESULTS_TABLE, Harvester
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
 from recordflow.plans.works.upkeep import stored_works, versions_table
 from recordflow.sources.tables import Pace, stream_table
@@ -64,7 +65,9 @@ def assert_one_record_per_version(feed, versions, arrivals):
         if row["source"] == feed.name
     }
     kept = dicts(versions)
-    assert sorted((pairs[row["record_id"]] for row in kept), key=str) == sorted(set(pairs.values()), key=str)
+    assert sorted((pairs[row["record_id"]] for row in kept), key=str) == sorted(
+        set(pairs.values()), key=str
+    )
     assert all(str(row[feed.key_name]) == str(pairs[row["record_id"]][0]) for row in kept)
 
 
@@ -86,7 +89,9 @@ def test_versions_of_the_sample(spark, sample_dir, feed):
 
 
 def test_works(drip, warehouse, odd_dir, odd_tables):
-    counts = drip(lambda inputs, streams: feeds.keep_works(REGISTRY, *inputs, streams), "registry_records")
+    counts = drip(
+        lambda inputs, streams: feeds.keep_works(REGISTRY, *inputs, streams), "registry_records"
+    )
     assert_same_rows(stored_works(REGISTRY, warehouse), specified("registry_works", odd_dir))
     assert counts == {"valid_DOI": odd_tables["registry_records"]["doi"].null_count}
 
@@ -117,7 +122,8 @@ def test_harvest_monitors(drip, warehouse, odd_dir, job, table):
 
 
 def test_harvest(spark, drip, warehouse, odd_dir):
-    results, harvester = copy_results(odd_dir, warehouse), Harvester(recorded_pages(spark, odd_dir))
+    given = Inputs(spark, odd_dir)
+    results, harvester = given.copy_of_results(warehouse), Harvester(RecordedPages(given.pages()))
     start = results.position()
     drip(lambda inputs, streams: keep_harvesting(*inputs, harvester, streams), "registry_records")
     appended = results.appended_since(start).drop("s3_path", "last_harvested")
