@@ -56,12 +56,6 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     return without(rows, within(seen.select(*keys), rows, keys).distinct(), keys)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the rows out to all cores if their files are too few to keep the cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
-
-
 def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -3,16 +3,20 @@
 Texts are compared by the Jaccard similarity of their runs of four characters. MinHash signatures,
 cut into bands, put similar texts into a common bucket (Broder 1997; Indyk and Motwani 1998). Only
 texts from different sides that meet in a bucket are compared, and then exactly.
+
+Texts that follow a template crowd into the same buckets without being similar enough. Those are
+not paired by bucket but by their rarest pieces, which loses no similar pair.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import skew_join
+from recordflow.operators.unions import stack
 from recordflow.scratch import checkpointed
 
 PIECE_LENGTH = 4
@@ -20,7 +24,10 @@ PIECE_LENGTH = 4
 HASHES_PER_BAND = 8
 # How likely a pair exactly at the threshold is to be missed. More similar pairs fare far better.
 MISS_RATE = 1e-4
+# A bucket with more left texts than this is crowded.
+CROWD = 32
 
+_ROUNDING = 1e-9
 _SEED = 20240601
 _TEXTS_AT_ONCE = 512
 
@@ -39,30 +46,69 @@ def jaccard(one: Column, other: Column) -> Column:
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Distinct pairs of a `left` and a `right` text whose `similarity` reaches the threshold.
 
-    Each side is one column of texts. Copies of a text are compared once. No bucket is capped: one
-    that many different but similar texts fall into is split across tasks instead.
+    Each side is one column of texts. Copies of a text are compared once.
     """
     if not 0.5 <= threshold < 1:
         raise ValueError("The threshold must be at least 0.5 and less than 1.")
+    both = stack({"left": left.toDF("text"), "right": right.toDF("text")}, "side")
+    # The search carries a hash in place of the text. Should two texts share one, both are compared
+    # in the end, so no wrong pair can come of it.
+    distinct = both.where(F.length("text") >= PIECE_LENGTH).distinct()
+    texts = checkpointed(distinct.withColumn("id", F.xxhash64("text")))
+
+    pairs = _candidates(texts, threshold).distinct()
+    for side in ("left", "right"):
+        named = _side(texts, side).select(f"{side}_id", F.col("text").alias(side))
+        pairs = skew_join(pairs, named, [f"{side}_id"])
+    similarity = jaccard(pieces(F.col("left")), pieces(F.col("right"))).alias("similarity")
+    return pairs.select("left", "right", similarity).where(F.col("similarity") >= threshold)
+
+
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**HASHES_PER_BAND))
 
     @F.arrow_udf("array<bigint>")
-    def buckets_of(texts: pa.Array) -> pa.Array:
-        return _buckets(bands, texts)
-
-    def prepare(side: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        # Buckets carry a hash of the text instead of the text. Should two texts share it, both
-        # are compared below, so no wrong pair can come of it.
-        distinct = side.toDF(name).where(F.length(name) >= PIECE_LENGTH).distinct()
-        texts = checkpointed(distinct.withColumn(f"{name}_id", F.xxhash64(name)))
-        return texts, texts.select(f"{name}_id", F.explode(buckets_of(name)).alias("bucket"))
-
-    left_texts, left_buckets = prepare(left, "left")
-    right_texts, right_buckets = prepare(right, "right")
-    met = skew_join(left_buckets, right_buckets, ["bucket"]).drop("bucket").distinct()
-    pairs = skew_join(skew_join(met, left_texts, ["left_id"]), right_texts, ["right_id"])
-    similarity = jaccard(pieces(F.col("left")), pieces(F.col("right"))).alias("similarity")
-    return pairs.select("left", "right", similarity).where(F.col("similarity") >= threshold)
+    def buckets_of(values: pa.Array) -> pa.Array:
+        return _buckets(bands, values)
+
+    signed = checkpointed(texts.select("side", "id", buckets_of("text").alias("buckets")))
+    entries = signed.select("side", "id", F.explode("buckets").alias("bucket"))
+    sizes = _side(entries, "left").groupBy("bucket").count()
+    crowded = checkpointed(sizes.where(F.col("count") > CROWD))
+    if crowded.isEmpty():
+        return _meet(entries, entries, "bucket")
+
+    in_crowd = skew_join(entries, crowded, ["bucket"], "left_semi").select("side", "id").distinct()
+    crowd = texts.join(in_crowd, ["side", "id"], "left_semi")
+    others = skew_join(entries, crowded, ["bucket"], "left_anti")
+    return _meet(others, entries, "bucket").union(_sharing_rare_pieces(crowd, threshold))
+
+
+def _sharing_rare_pieces(texts: DataFrame, threshold: float) -> DataFrame:
+    """Candidates that include every similar pair, by prefix filtering (Xiao et al. 2008).
+
+    A similar text lacks only a few of a text's pieces, so with pieces ordered from rare to common
+    it shares one of the first few. For the shorter text of a pair, those are even fewer.
+    """
+    held = texts.select("side", "id", F.explode(pieces(F.col("text"))).alias("piece"))
+    of_text = Window.partitionBy("side", "id")
+    rarer = F.row_number().over(of_text.orderBy("count", "piece")) - 1
+    size = F.count("*").over(of_text)
+    counted = skew_join(held, held.groupBy("piece").count(), ["piece"])
+    ranked = checkpointed(counted.select(*held.columns, ((size - rarer) / size).alias("remaining")))
+
+    as_longer = ranked.where(F.col("remaining") >= threshold - _ROUNDING)
+    as_shorter = ranked.where(F.col("remaining") >= 2 * threshold / (1 + threshold) - _ROUNDING)
+    return _meet(as_longer, as_shorter, "piece").union(_meet(as_shorter, as_longer, "piece"))
+
+
+def _meet(lefts: DataFrame, rights: DataFrame, key: str) -> DataFrame:
+    met = skew_join(_side(lefts, "left"), _side(rights, "right"), [key])
+    return met.select("left_id", "right_id")
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id")
 
 
 def _buckets(bands: int, texts: pa.Array) -> pa.Array:

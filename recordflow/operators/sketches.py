@@ -1,18 +1,22 @@
-"""Estimates from sketches of fixed size, which each task fills and which merge without loss."""
+"""Estimates from sketches of fixed size, which each task fills.
+
+The sketches are merged in groups first, so that no task has to take in those of all the others.
+"""
 
 import math
 from collections.abc import Mapping
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recordflow.operators.unions import stack
 
 # A theta sketch of 2^14 entries counts exactly up to that size and to within about 1% beyond.
 THETA_SIZE_BITS = 14
-# A frequent-items sketch with this many counters per 1/share errs by under a fifth of the share.
+# With this many counters per 1/share, counts are off by less than a quarter of the share.
 COUNTERS_PER_HITTER = 20
+MERGE_GROUPS = 256
 
 
 def heavy_hitters(items: DataFrame, share: float) -> DataFrame:
@@ -21,15 +25,16 @@ def heavy_hitters(items: DataFrame, share: float) -> DataFrame:
     Every non-null value with at least `share` of the rows is reported, and none with under half
     that. Only sketches are shuffled, not the long tail of rare values.
     """
-    most = math.ceil(2 / share)
     counters = math.ceil(COUNTERS_PER_HITTER / share)
-    top = F.call_function("approx_top_k", F.col("item"), F.lit(most), F.lit(counters))
+    top = F.call_function("approx_top_k", F.col("item"), F.lit(counters // 2), F.lit(counters))
+    groups = _in_merge_groups(items.toDF("item").dropna())
+    summaries = checkpointed(groups.agg(top.alias("top"), F.count("*").alias("rows")))
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
     return (
-        items.toDF("item")
-        .dropna()
-        .agg(top.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top").alias("item", "estimate"), "total")
-        .where(F.col("estimate") >= F.col("total") * share * 0.75)
+        summaries.select(F.inline("top"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimate"), F.lit(total).cast("bigint").alias("total"))
+        .where(F.col("estimate") >= 0.75 * share * total)
     )
 
 
@@ -40,10 +45,12 @@ def overlaps(sets: Mapping[str, DataFrame]) -> DataFrame:
     `in_either` and `in_both`. Each table is read once, and nulls do not count.
     """
     values = stack({name: rows.toDF("value") for name, rows in sets.items()}, "name").dropna()
+    part = F.theta_sketch_agg(F.xxhash64("value"), THETA_SIZE_BITS).alias("part")
+    parts = _in_merge_groups(values, "name").agg(part)
 
     def sketch(name: str) -> Column:
-        member = F.when(F.col("name") == name, F.xxhash64("value"))
-        return F.theta_sketch_agg(member, THETA_SIZE_BITS).alias(name)
+        own = F.when(F.col("name") == name, F.col("part"))
+        return F.theta_union_agg(own, THETA_SIZE_BITS).alias(name)
 
     def compare(one: str, other: str) -> Column:
         either = F.theta_union(one, other, THETA_SIZE_BITS)
@@ -52,4 +59,8 @@ def overlaps(sets: Mapping[str, DataFrame]) -> DataFrame:
 
     pairs = F.array(*(compare(one, other) for one, other in combinations(sorted(sets), 2)))
     columns = ("name_a", "name_b", "in_a", "in_b", "in_either", "in_both")
-    return values.agg(*map(sketch, sets)).select(F.inline(pairs).alias(*columns))
+    return parts.agg(*map(sketch, sets)).select(F.inline(pairs).alias(*columns))
+
+
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group", *keys)

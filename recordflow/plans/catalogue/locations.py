@@ -3,22 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.identifiers import first_clean_doi, work_key
+from recordflow.functions.identifiers import first_clean_doi
 from recordflow.functions.titles import distinctive, title_key
 from recordflow.operators.joins import skew_join
 from recordflow.operators.unions import stack
 from recordflow.plans.catalogue.links import DOI_MATCH, TITLE_MATCH
+from recordflow.plans.catalogue.merge import merged_work_key
 
 
 def locate(catalogue: DataFrame, repository_works: DataFrame, articles: DataFrame) -> DataFrame:
     """Attach each copy to a work: by its DOI if it has one, else by a title only one work bears."""
     held = _copy("identifier", F.col("ids.doi"), distinctive(F.col("normalized_title")))
     listed = _copy("article_id", first_clean_doi(F.col("identifiers")), title_key(F.col("title")))
-    copies = stack(
-        {
-            "repository": repository_works.select(held), "directory": articles.select(listed)
-        }, "source"
-    )
+    sources = {"repository": repository_works.select(held), "directory": articles.select(listed)}
+    copies = stack(sources, "source")
     requests = copies.where(F.col("location_id").isNotNull()).select(
         "source",
         "location_id",
@@ -31,6 +29,22 @@ def locate(catalogue: DataFrame, repository_works: DataFrame, articles: DataFram
     return locations.distinct()
 
 
+def access_status(catalogue: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each work as 'gold' if in the directory, 'green' if only in a repository, or 'closed'."""
+    linked = locations.select("work_key", "source", "location_id").dropna().distinct()
+    counts = linked.groupBy("work_key").agg(
+        F.count_if(F.col("source") == "directory").alias("directory_articles"),
+        F.count_if(F.col("source") == "repository").alias("repository_copies"),
+    )
+    status = (
+        F.when(F.col("directory_articles") > 0, "gold")
+        .when(F.col("repository_copies") > 0, "green")
+        .otherwise("closed")
+    )
+    works = catalogue.select(merged_work_key())
+    return works.join(counts, "work_key", "left").fillna(0).withColumn("status", status)
+
+
 def _copy(identifier: str, doi: Column, title: Column) -> list[Column]:
     return [F.col(identifier).alias("location_id"), doi.alias("doi"), title.alias("title")]
 
@@ -40,9 +54,8 @@ def _unique_keys(catalogue: DataFrame) -> DataFrame:
     keys = F.create_map(
         F.lit(DOI_MATCH), F.lower("doi"), F.lit(TITLE_MATCH), title_key(F.col("title"))
     )
-    work = work_key(F.col("doi"), F.col("pmid")).alias("work_key")
     return (
-        catalogue.select(F.explode(keys).alias("link_type", "key"), work)
+        catalogue.select(F.explode(keys).alias("link_type", "key"), merged_work_key())
         .where(F.col("key").isNotNull())
         .groupBy("link_type", "key")
         .agg(F.min("work_key").alias("work_key"), F.count("*").alias("works"))

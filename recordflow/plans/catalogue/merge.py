@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import utc_day, utc_midnight
+from recordflow.functions.identifiers import work_key
 from recordflow.functions.text import full_name
 from recordflow.operators.linking import Completeness, survivorship
 from recordflow.operators.ranking import best_per_key
@@ -61,6 +62,11 @@ def rebuild_catalogue(source: str, warehouse: Warehouse) -> Table:
     return table
 
 
+def merged_work_key() -> Column:
+    """The `work_key` of a row of the catalogue."""
+    return work_key(F.col("doi"), F.col("pmid")).alias("work_key")
+
+
 def scored_biomed_keys(works: DataFrame) -> DataFrame:
     return biomed_keys(works, QUALITY.mask(_biomed_fields()).alias("biomed_filled"))
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from recordflow.plans.catalogue import clusters, links, merge, reports
 from recordflow.plans.catalogue.fuzzy import near_title_links
-from recordflow.plans.catalogue.locations import locate
+from recordflow.plans.catalogue.locations import access_status, locate
 from recordflow.plans.catalogue.update import MERGED_FEEDS, build_catalogue, update_catalogue
 from recordflow.plans.inputs import NEW_SINCE, Inputs
 from recordflow.plans.works import BIOMED, REGISTRY, REPOSITORY
+from recordflow.scratch import checkpointed
 from recordflow.sources.store import Warehouse
 
 
@@ -31,7 +32,7 @@ def merged_works_changes(
         earlier[feed], later[feed] = inputs.records_split_at(feed, since)
     warehouse = Warehouse.for_session(spark)
     build_catalogue(earlier, warehouse)
-    return update_catalogue(later, warehouse, run=f"{since:%Y%m%dT%H%M%S}").select(
+    return update_catalogue(later, warehouse).select(
         "work_key",
         "change_type",
         *(F.col(side)["match_type"].alias(f"{side}_match_type") for side in ("old", "new")),
@@ -107,6 +108,14 @@ def work_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate(inputs.catalogue(), inputs.works(REPOSITORY), inputs.directory_articles())
 
 
+def open_access_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each merged work can be read for free, and how many copies of it are known."""
+    inputs = Inputs(spark, data_dir)
+    catalogue = checkpointed(inputs.catalogue().select("doi", "pmid", "title"))
+    locations = locate(catalogue, inputs.works(REPOSITORY), inputs.directory_articles())
+    return access_status(catalogue, locations)
+
+
 def work_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works of all three feeds in clusters connected through shared DOIs or titles."""
     biomed, registry = _works(spark, data_dir)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import utc_year
-from recordflow.functions.identifiers import work_key
 from recordflow.functions.text import full_name, non_empty
 from recordflow.operators.joins import skew_join
 from recordflow.operators.ranking import best_per_key
+from recordflow.plans.catalogue.merge import merged_work_key
 from recordflow.scratch import checkpointed
 
 SAMPLE_SIZE = 200
@@ -58,7 +58,7 @@ def quality_report(catalogue: DataFrame) -> DataFrame:
 def author_rows(catalogue: DataFrame) -> DataFrame:
     """One row per author of each work, with their position, role and affiliations."""
     entries = catalogue.select(
-        _work_key(),
+        merged_work_key(),
         F.array_size("authors").alias("author_count"),
         F.posexplode("authors").alias("index", "author"),
     )
@@ -80,13 +80,9 @@ def review_sample(catalogue: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     Works are drawn in the order of their key's MD5 digest, so the sample is repeatable and stays
     mostly the same as the catalogue grows.
     """
-    works = checkpointed(catalogue.select(_work_key(), "match_type", "pmid", "title"))
+    works = checkpointed(catalogue.select(merged_work_key(), "match_type", "pmid", "title"))
     drawn = best_per_key(works, ["match_type"], [F.md5("work_key"), "work_key"], size)
     strata = works.groupBy("match_type").agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     sample = drawn.join(strata, "match_type")
     return sample.select(*works.columns, "stratum_size", weight.alias("weight"))
-
-
-def _work_key() -> Column:
-    return work_key(F.col("doi"), F.col("pmid")).alias("work_key")

@@ -49,14 +49,13 @@ def build_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
     return rebuild_catalogue(warehouse.root, warehouse)
 
 
-def update_catalogue(
-    records: Mapping[Feed, DataFrame], warehouse: Warehouse, run: str
-) -> DataFrame:
+def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Apply new records of both feeds to an existing catalogue and to the works it was built from.
 
     Returns the changes, which are also appended to the change feed: `work_key`, `change_type`, a
-    summary of the `old` row and the whole `new` one. If the job stops, repeat it under the same
-    `run` name. The works tables are written last, so the repeat still finds the records new.
+    summary of the `old` row and the whole `new` one. If the job stops, repeat it with the same
+    records. The works tables are written last, so the repeat still finds the records new, and the
+    feed takes only one set of changes per version of the catalogue.
     """
     catalogue = warehouse.table(MERGED_TABLE)
     with temporary_folder(warehouse.spark, "update") as folder:
@@ -68,7 +67,9 @@ def update_catalogue(
 
         biomed, registry = side_by_side(warehouse.spark, revise, MERGED_FEEDS)
         changes = _find_changes(catalogue.read(), biomed, registry, folder)
-        published = warehouse.table(CHANGES_TABLE).append(changes, tag=run)
+        published = warehouse.table(CHANGES_TABLE).append(
+            changes, tag=f"after{catalogue.version()}"
+        )
         _apply(published, catalogue)
         side_by_side(warehouse.spark, _Revision.store, [biomed, registry])
     return published

@@ -1,4 +1,4 @@
-"""The output of authors and funders. A work counts once, whatever the case of its DOI."""
+"""The standing of works, authors and funders. A work counts once, whatever the case of its DOI."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,27 @@ from recordflow.functions.text import non_empty
 from recordflow.operators.joins import skew_join
 
 
+def citation_percentiles(works: DataFrame, citation_counts: DataFrame) -> DataFrame:
+    """Per work, the share of the works of its year that are cited less, with ties counting half.
+
+    Old works have had more time to be cited, so counts compare only within a year. The shares are
+    worked out per distinct count, and no year's works are ever put in order.
+    """
+    years = works.groupBy(F.lower("doi").alias("work_key")).agg(
+        F.min(utc_year(F.col("created_date"))).alias("created_year")
+    )
+    cited = checkpointed(years.dropna().join(citation_counts.drop("cites"), "work_key"))
+    of_year = Window.partitionBy("created_year")
+    below = F.sum("count").over(of_year.orderBy("cited_by")) - F.col("count") / 2
+    level = ["created_year", "cited_by"]
+    shares = (
+        cited.groupBy(*level)
+        .count()
+        .select(*level, (below / F.sum("count").over(of_year)).alias("percentile"))
+    )
+    return skew_join(cited, shares, level).select("work_key", *level, "percentile")
+
+
 def author_profiles(works: DataFrame, citation_counts: DataFrame) -> DataFrame:
     """Per ORCID: works, first and last year, citations and h-index.
 

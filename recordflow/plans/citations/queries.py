@@ -23,6 +23,12 @@ def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph(spark, data_dir).ranks()
 
 
+def citation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each dated registry work's citations compare with those of its year, from 0 to 1."""
+    counts = citation_counts(spark, data_dir)
+    return profiles.citation_percentiles(Inputs(spark, data_dir).works(REGISTRY), counts)
+
+
 def missing_cited_dois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DOIs that registry works cite but the registry has never delivered."""
     return references.missing_dois(Inputs(spark, data_dir).works(REGISTRY))

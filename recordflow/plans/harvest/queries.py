@@ -31,6 +31,14 @@ def harvest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvester.work_off_backlog(inputs.records(REGISTRY), results)
 
 
+def harvest_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the backlog and also try again every DOI that has only failed or been blocked."""
+    inputs = Inputs(spark, data_dir)
+    results = inputs.copy_of_results(Warehouse.for_session(spark))
+    harvester = Harvester(RecordedPages(inputs.pages()), retry_failed=True)
+    return harvester.work_off_backlog(inputs.records(REGISTRY), results)
+
+
 def harvested_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the page of every registry DOI and store what came back as one typed table."""
     inputs = Inputs(spark, data_dir)

@@ -100,7 +100,7 @@ class Harvester:
 
         Each instalment is stored and reported before the next begins, so a stop loses at most one.
         """
-        spark, started, start = results.spark, time.monotonic(), results.position()
+        spark, started, start = results.spark, time.monotonic(), results.version()
         due = self._due(works, results)
         progress = Progress(due.count())
         instalments = max(1, math.ceil(progress.due / instalment_size))

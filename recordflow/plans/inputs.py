@@ -7,12 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import spread
 from recordflow.plans.catalogue.merge import MERGED_TABLE, merge_works
 from recordflow.plans.harvest.runs import RESULTS_TABLE
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.plans.works.directory import ARTICLES_TABLE, articles
-from recordflow.plans.works.feed import PROVENANCE
+from recordflow.plans.works.feed import PROVENANCE, with_provenance
 from recordflow.scratch import session_folder
 from recordflow.sources.deliveries import restore_deliveries
 from recordflow.sources.formats import FileFormat
@@ -38,7 +37,9 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def records(self, feed: Feed) -> DataFrame:
-        return self.table(self._records_name(feed))
+        """The landed records. Those that a feed landed have a `file_id` but a null `record_id`."""
+        records = self.table(self._records_name(feed))
+        return records if "record_id" in records.columns else with_provenance(records)
 
     def records_split_at(self, feed: Feed, instant: datetime) -> tuple[DataFrame, DataFrame]:
         """The records that landed before `instant`, and the others."""
@@ -67,8 +68,9 @@ class Inputs:
         return articles(self.archive("directory"))
 
     def archive(self, source: str) -> DataFrame:
-        """A source's delivered files, one row each, spread out for parsing."""
-        return spread(self.table(f"{source}_files"), "file_id")
+        """A source's delivered files, one row each. Parsing is costly, so all cores get some."""
+        files, cores = self.table(f"{source}_files"), self.spark.sparkContext.defaultParallelism
+        return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
     def restored_archive(self, source: str, files: FileFormat) -> str:
         """A shared folder that holds a source's archived deliveries as files again."""

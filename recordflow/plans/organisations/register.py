@@ -49,18 +49,7 @@ def newest_release(snapshots: DataFrame) -> DataFrame:
 
 def organisations(snapshot: DataFrame) -> DataFrame:
     """One flat row per organisation of one release, named by its label, at its first location."""
-    label = first_where("names", lambda name: F.array_contains(name["types"], "label"))
-    place = first_item("locations")
-    flat = snapshot.select(
-        "id",
-        label["value"].alias("name"),
-        *(place["geonames_details"][field].alias(name) for name, field in PLACE_FIELDS.items()),
-        place["geonames_id"].alias("geonames_id"),
-        *COPIED_FIELDS,
-        F.col("admin.created.date").alias("created_date"),
-        F.col("admin.last_modified.date").alias("updated_date"),
-    )
-    return flat.dropDuplicates(["id"])
+    return _flatten(snapshot).dropDuplicates(["id"])
 
 
 def load_release(snapshot: DataFrame, table: Table, inclusive: bool = False) -> None:
@@ -69,13 +58,12 @@ def load_release(snapshot: DataFrame, table: Table, inclusive: bool = False) ->
     Nothing is deleted, and a change that carries an old date or none is missed; `resync` repairs
     both. If nothing is newer, the table is not written to.
     """
-    rows = organisations(snapshot)
     if not table.exists():
-        table.replace(rows)
+        table.replace(organisations(snapshot))
         return
-    changed = checkpointed(changed_since(rows, table.read(), "updated_date", inclusive))
+    changed = changed_since(_flatten(snapshot), table.read(), "updated_date", inclusive)
     if not changed.isEmpty():
-        table.merge(changed, ["id"])
+        table.merge(changed.dropDuplicates(["id"]), ["id"])
 
 
 def resync(snapshot: DataFrame, table: Table) -> DataFrame:
@@ -105,3 +93,17 @@ def release_differences(snapshots: DataFrame) -> DataFrame:
         change_named("added", "changed", "removed").alias("change_type"),
         changed_fields(F.col("old"), F.col("new"), COMPARED_FIELDS).alias("changed_fields"),
     )
+
+
+def _flatten(snapshot: DataFrame) -> DataFrame:
+    label = first_where("names", lambda name: F.array_contains(name["types"], "label"))
+    place = first_item("locations")
+    return snapshot.select(
+        "id",
+        label["value"].alias("name"),
+        *(place["geonames_details"][field].alias(name) for name, field in PLACE_FIELDS.items()),
+        place["geonames_id"].alias("geonames_id"),
+        *COPIED_FIELDS,
+        F.col("admin.created.date").alias("created_date"),
+        F.col("admin.last_modified.date").alias("updated_date"),
+    )

@@ -7,7 +7,7 @@ from recordflow.functions.arrays import first_item
 from recordflow.functions.titles import normalize_title
 from recordflow.operators.timeline import with_neighbours
 from recordflow.operators.upsert import changed_fields
-from recordflow.plans.works.feed import Feed
+from recordflow.plans.works.feed import PROVENANCE, Feed, with_provenance
 from recordflow.sources.formats import REGISTRY_FILES
 
 TRACKED_FIELDS = ("abstract", "author", "page", "reference", "title", "volume")
@@ -57,9 +57,10 @@ def history(records: DataFrame) -> DataFrame:
     the field's JSON form, in which nulls and the order of lists show.
     """
     fingerprints = (F.xxhash64(F.to_json(F.struct(name))).alias(name) for name in TRACKED_FIELDS)
-    content = F.struct("record_id", F.struct(*fingerprints).alias("fields"))
+    content = F.struct(*PROVENANCE, F.struct(*fingerprints).alias("fields"))
     versions = (
-        records.select("doi", REGISTRY.version().alias("valid_from"), content.alias("content"))
+        with_provenance(records)
+        .select("doi", REGISTRY.version().alias("valid_from"), content.alias("content"))
         .dropna(subset=["doi", "valid_from"])
         .groupBy("doi", "valid_from")
         .agg(F.min("content").alias("content"))

@@ -58,14 +58,14 @@ class Table:
         return without(rows, changes, keys).unionByName(newest.drop(_NUMBER, _DELETED))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, self.position() + 1, _WHOLE)
+        self._write(rows, self._next_number(), _WHOLE)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. A `tag` that was used before adds nothing."""
         earlier = self.appended(tag) if tag else None
         if earlier is not None:
             return earlier
-        path = self._write(rows, self.position() + 1, f"{_APPENDED}-{tag}" if tag else _APPENDED)
+        path = self._write(rows, self._next_number(), f"{_APPENDED}-{tag}" if tag else _APPENDED)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def appended(self, tag: str) -> DataFrame | None:
@@ -73,13 +73,12 @@ class Table:
         parts = [part for part in self._parts() if part.tag == tag]
         return self._read(parts) if parts else None
 
-    def position(self) -> int:
-        """The number of the latest write, finished or not; 0 before the first."""
-        return max((part.number for part in self._parts(finished_only=False)), default=0)
+    def version(self) -> int:
+        """The number of the latest finished write; 0 before the first."""
+        return max((part.number for part in self._parts()), default=0)
 
-    def appended_since(self, position: int) -> DataFrame:
-        """The rows that were appended after the table stood at `position`."""
-        parts = [p for p in self._parts() if p.kind == _APPENDED and p.number > position]
+    def appended_since(self, version: int) -> DataFrame:
+        parts = [part for part in self._parts() if part.kind == _APPENDED and part.number > version]
         return self._read(parts) if parts else self.read().limit(0)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
@@ -94,7 +93,7 @@ class Table:
         if delete is not None:
             removals = delete.select(*keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = self.position() + 1
+        number = self._next_number()
         self._write(changes.select(*rows.columns, *_bookkeeping(keys, number)), number, _MERGED)
         if self._is_cluttered():
             self.compact()
@@ -131,6 +130,9 @@ class Table:
     def _size(self, parts: list[_Part]) -> int:
         return sum(Location(self.spark, part.path).size() for part in parts)
 
+    def _next_number(self) -> int:
+        return 1 + max((part.number for part in self._parts(finished_only=False)), default=0)
+
     def _read(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.parquet(*(part.path for part in parts))
 

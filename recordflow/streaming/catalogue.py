@@ -55,12 +55,12 @@ def keep_catalogue(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage
     """
     warehouse = streams.warehouse
 
-    def apply(portion: DataFrame, number: int) -> None:
+    def apply(portion: DataFrame) -> None:
         parts = {
             feed: portion.dropna(subset=feed.name).select(f"{feed.name}.*") for feed in records
         }
         if warehouse.table(MERGED_TABLE).exists():
-            update_catalogue(parts, warehouse, run=f"portion{number}")
+            update_catalogue(parts, warehouse)
         else:
             build_catalogue(parts, warehouse)
 
@@ -78,7 +78,7 @@ def keep_doi_links(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage
         records[feed].select(*offer, "landed_at").dropna() for feed, offer in offers.items()
     )
     return streams.each_portion(
-        LINKS_TABLE, sightings, lambda portion, _: _link_sightings(portion, streams.warehouse)
+        LINKS_TABLE, sightings, lambda portion: _link_sightings(portion, streams.warehouse)
     )
 
 
@@ -92,8 +92,7 @@ def _link_sightings(portion: DataFrame, warehouse: Warehouse) -> None:
         news = related = written(_earliest(portion), folder)
         if sightings.exists():
             news = written(_earlier_than_stored(news, sightings), folder)
-            known = within(sightings.read(), news.select("doi").distinct(), ["doi"])
-            related = _earliest(known.unionByName(news))
+            related = _earliest(_counterparts(news, sightings).unionByName(news))
         links.merge(_links(related), _LINK_KEYS)
         sightings.merge(news, _LINK_KEYS)
 
@@ -107,6 +106,14 @@ def _earlier_than_stored(sightings: DataFrame, table: Table) -> DataFrame:
     return _earliest(stored.unionByName(sightings)).subtract(stored.select(*sightings.columns))
 
 
+def _counterparts(news: DataFrame, table: Table) -> DataFrame:
+    """The stored sightings of the same DOIs by the other source."""
+    in_registry = F.col("pmid").isNull()
+    wanted = news.select("doi", (~in_registry).alias("in_registry")).distinct()
+    stored = table.read().withColumn("in_registry", in_registry)
+    return within(stored, wanted, wanted.columns).drop("in_registry")
+
+
 def _links(sightings: DataFrame) -> DataFrame:
     in_registry = F.col("pmid").isNull()
     biomed = sightings.where(~in_registry).withColumnRenamed("landed_at", "biomed_first")

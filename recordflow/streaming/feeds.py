@@ -50,7 +50,7 @@ def keep_versions(
     return streams.each_portion(
         feed.table(f"{origin}_to_versions"),
         records,
-        lambda portion, _: append_versions(feed, portion, streams.warehouse),
+        lambda portion: append_versions(feed, portion, streams.warehouse),
     )
 
 
@@ -59,7 +59,7 @@ def keep_works(feed: Feed, records: DataFrame, streams: Streams, origin: str = "
     return streams.each_portion(
         feed.table(f"{origin}_to_works"),
         records.observe("expectations", *failure_counts([feed.key_rule()])),
-        lambda portion, _: upsert_works(feed, portion, streams.warehouse),
+        lambda portion: upsert_works(feed, portion, streams.warehouse),
     )
 
 

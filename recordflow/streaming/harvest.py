@@ -17,7 +17,7 @@ def keep_harvesting(records: DataFrame, harvester: Harvester, streams: Streams)
     """
     results = streams.warehouse.table(RESULTS_TABLE)
 
-    def fetch_new(portion: DataFrame, _: int) -> None:
+    def fetch_new(portion: DataFrame) -> None:
         with temporary_folder(results.spark, "harvest") as folder:
             wanted = written(wanted_dois(portion), folder)
             due = unseen(wanted, tried_dois(results_so_far(results)), ["doi"])

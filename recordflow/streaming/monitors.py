@@ -72,12 +72,8 @@ def watch_block_episodes(results: DataFrame, streams: Streams) -> Stage:
         F.count("*").alias("refusals"),
     )
     table = streams.warehouse.table(EPISODES_TABLE)
-    return streams.each_portion(
-        EPISODES_TABLE,
-        episodes.drop("session_window"),
-        lambda rows, _: table.replace(rows),
-        mode="complete",
-    )
+    episodes = episodes.drop("session_window")
+    return streams.each_portion(EPISODES_TABLE, episodes, table.replace, mode="complete")
 
 
 def _distinct_results(results: DataFrame, *columns: Column | str) -> DataFrame:
@@ -91,4 +87,4 @@ def _distinct_results(results: DataFrame, *columns: Column | str) -> DataFrame:
 
 def _keep_updated(name: str, totals: DataFrame, keys: Sequence[str], streams: Streams) -> Stage:
     table = streams.warehouse.table(name)
-    return streams.each_portion(name, totals, lambda rows, _: table.merge(rows, keys), "update")
+    return streams.each_portion(name, totals, lambda rows: table.merge(rows, keys), mode="update")

@@ -97,7 +97,7 @@ def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each DOI once, as it first lands, and return the appended results."""
     inputs, streams = Inputs(spark, data_dir), _streams(spark)
     results = inputs.copy_of_results(streams.warehouse)
-    start = results.position()
+    start = results.version()
     harvester = Harvester(RecordedPages(inputs.pages()))
     wait_for(keep_harvesting(inputs.record_stream(REGISTRY), harvester, streams))
     return results.appended_since(start)

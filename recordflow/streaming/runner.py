@@ -66,13 +66,9 @@ class Streams:
         return Stage(self._start(name, sink))
 
     def each_portion(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
     ) -> Stage:
-        """Hand each portion and its number to `handle`, which must bear getting one twice.
+        """Hand each portion to `handle`, which must bear getting one twice.
 
         If there has never been any input, it gets one empty portion, so that its tables exist.
         """
@@ -80,9 +76,9 @@ class Streams:
 
         def handle_lack_of_input() -> None:
             if not Location(spark, self.warehouse.progress_of(name)).glob("commits/[0-9]*"):
-                handle(spark.createDataFrame([], rows.schema), -1)
+                handle(spark.createDataFrame([], rows.schema))
 
-        sink = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        sink = rows.writeStream.outputMode(mode).foreachBatch(lambda portion, _: handle(portion))
         return Stage(self._start(name, sink), handle_lack_of_input)
 
     def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -128,6 +129,15 @@ def test_copies_are_attached_to_their_works(spark, data_dir):
     located = [tuple(row) for row in QUERIES["work_locations"](spark, data_dir).collect()]
     assert len(located) == len(expected) and set(located) == expected
 
+    held = Counter((key, source) for source, _, key in {(s, i, key) for s, i, _, key in expected})
+    statuses = []
+    for key, _ in works:
+        listed, copies = held[key, "directory"], held[key, "repository"]
+        statuses.append(
+            (key, listed, copies, "gold" if listed else "green" if copies else "closed")
+        )
+    assert sorted(QUERIES["open_access_status"](spark, data_dir).collect()) == sorted(statuses)
+
 
 def test_a_json_value_of_the_wrong_type_costs_only_that_value(spark):
     # A made-up file with deliberately wrong values.

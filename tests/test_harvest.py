@@ -66,6 +66,7 @@ def dois_of(rows):
         ("harvest_capped_run", "frontier_fetches"),
         ("harvest_backlog", "frontier_fetches"),
         ("harvest_stream", "frontier_fetches"),
+        ("harvest_with_retries", "retry_fetches"),
         ("harvested_content", "registry_fetches"),
     ],
 )

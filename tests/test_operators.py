@@ -8,11 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.operators import expectations, graphs, maps, sketches, timeline, upsert
+from recordflow.operators import expectations, graphs, maps, similarity, sketches, timeline, upsert
 from recordflow.operators.enrich import assign_batches
 from recordflow.operators.expectations import Expectation, OnFailure
 from recordflow.operators.ranking import lowest
-from recordflow.operators.similarity import similar_texts
 
 EDGES = "source long, target long"
 
@@ -134,29 +133,32 @@ def test_reachable_matches_a_breadth_first_search(spark):
     ) == sorted(expected)
 
 
-def test_similar_texts_match_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [similarity.CROWD, 1, 0])
+def test_similar_texts_match_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
     def pieces(text):
         return {text[start : start + 4] for start in range(len(text) - 3)}
 
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     random = Random(7)
-    left = ["".join(random.choices("abcdeé한𝐀", k=random.randrange(25, 90))) for _ in range(300)]
+    left = ["".join(random.choices("abcdeé한𝐀", k=random.randrange(25, 90))) for _ in range(200)]
+    left += ["replytothecommentsonourrecentpaperabout" + text[: len(text) % 9] for text in left]
     right = [
         text[:cut] + "x" + text[cut + 1 :] for text in left for cut in random.sample(range(25), 2)
     ]
     left_pieces, right_pieces = ({text: pieces(text) for text in side} for side in (left, right))
     expected = {
-        (one, other, similarity)
+        (one, other, share)
         for one, ours in left_pieces.items()
         for other, theirs in right_pieces.items()
-        if (similarity := len(ours & theirs) / len(ours | theirs)) >= 0.8
+        if (share := len(ours & theirs) / len(ours | theirs)) >= 0.8
     }
     odd = [None, "", "abc"]
     sides = (
         spark.createDataFrame([(t,) for t in 2 * side + odd], "text string")
         for side in (left, right)
     )
-    assert 100 < len(expected) < len(right)
-    assert sorted(similar_texts(*sides, 0.8).collect()) == sorted(expected)
+    assert len(expected) > 100
+    assert sorted(similarity.similar_texts(*sides, 0.8).collect()) == sorted(expected)
 
 
 def test_heavy_hitters_stand_out_of_a_tail_that_overflows_the_sketch(spark):

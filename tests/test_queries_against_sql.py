@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from recordflow.cli import available_queries
@@ -18,8 +20,21 @@ STATEMENTS = {name: name for name in QUERIES if name in spec_names()} | {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Computes the selected cases a few at a time, since a query on tiny tables mostly waits."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+
+    def start(name, folder):
+        return (name, folder), pool.submit(lambda: QUERIES[name](spark, folder).toArrow())
+
+    yield dict(start(case["name"], request.getfixturevalue(case["data_dir"])) for case in cases)
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_gives_the_rows_of_its_statement(spark, data_dir, name):
+def test_query_gives_the_rows_of_its_statement(results, data_dir, name):
     expected = specified(STATEMENTS[name], data_dir)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, data_dir].result(), expected)

@@ -37,12 +37,12 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(table, rows):
 
 def test_an_append_under_a_used_tag_adds_nothing(table, rows):
     table.append(rows({"a": 1}), tag="monday")
-    position = table.position()
+    version = table.version()
     table.append(rows({"b": 2}))
     table.compact()
     assert table.append(rows({"c": 3}), tag="monday").collect() == [("a", 1)]
     assert content(table) == [("a", 1), ("b", 2)]
-    assert table.appended_since(position).collect() == [("b", 2)]
+    assert table.appended_since(version).collect() == [("b", 2)]
     with pytest.raises(ValueError):
         table.append(rows({}), tag="../elsewhere")
 

@@ -40,27 +40,31 @@ def test_small_updates_keep_the_catalogue_equal_to_a_fresh_merge(
         }
         assert_same_rows(warehouse.table(MERGED_TABLE).read(), specified("merged_works", **landed))
 
-    def merge_all_but_registry_works(table, *arguments, merge=Table.merge, **options):
-        if table.path.endswith(REGISTRY.table("works")):
-            raise InterruptedError
-        merge(table, *arguments, **options)
+    def update_until_writing(name, ids):
+        def merge_or_stop(table, *arguments, merge=Table.merge, **options):
+            if table.path == warehouse.path(name):
+                raise InterruptedError
+            merge(table, *arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "merge", merge_or_stop)
+            update.update_catalogue(portion(ids), warehouse)
 
     ids = Random(2).sample(range(-20, 400), 420)
     update.build_catalogue(portion(ids[:200]), warehouse)
-    first = update.update_catalogue(portion(ids[200:215]), warehouse, "first")
+    first = update.update_catalogue(portion(ids[200:215]), warehouse)
     assert_merged(ids[:215])
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "merge", merge_all_but_registry_works)
-        update.update_catalogue(portion(ids[215:240]), warehouse, "second")
-    second = update.update_catalogue(portion(ids[215:240]), warehouse, "second")
+    update_until_writing(MERGED_TABLE, ids[215:240])
+    published = warehouse.table(update.CHANGES_TABLE).read()
+    update_until_writing(REGISTRY.table("works"), ids[215:240])
+    update.update_catalogue(portion(ids[215:240]), warehouse)
     assert_merged(ids[:240])
 
-    assert 0 < first.count() < warehouse.table(MERGED_TABLE).read().count() / 2
-    assert_same_rows(warehouse.table(update.CHANGES_TABLE).read(), first.union(second))
-    assert_same_rows(
-        stored_works(REGISTRY, warehouse), REGISTRY.works(portion(ids[:240])[REGISTRY])
-    )
+    assert 0 < first.count() < published.count()
+    assert_same_rows(warehouse.table(update.CHANGES_TABLE).read(), published)
+    works = REGISTRY.works(portion(ids[:240])[REGISTRY])
+    assert_same_rows(stored_works(REGISTRY, warehouse), works)
 
 
 def test_applying_the_same_changes_again_leaves_the_works_as_they_are(inputs, warehouse):
@@ -77,11 +81,11 @@ def test_organisations_are_written_only_when_something_changed(inputs, odd_dir,
     newest = register.newest_release(snapshots)
     for snapshot in (oldest, newest, newest):
         register.load_release(snapshot, table)
-    assert table.position() == 2
+    assert table.version() == 2
 
     assert not register.resync(newest, table).isEmpty()
     assert register.resync(newest, table).isEmpty()
-    assert table.position() == 3
+    assert table.version() == 3
     assert_same_rows(table.read(), specified("organisation_load", odd_dir))
 
 

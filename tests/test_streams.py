@@ -124,7 +124,7 @@ def test_harvest_monitors(drip, warehouse, odd_dir, job, table):
 def test_harvest(spark, drip, warehouse, odd_dir):
     given = Inputs(spark, odd_dir)
     results, harvester = given.copy_of_results(warehouse), Harvester(RecordedPages(given.pages()))
-    start = results.position()
+    start = results.version()
     drip(lambda inputs, streams: keep_harvesting(*inputs, harvester, streams), "registry_records")
     appended = results.appended_since(start).drop("s3_path", "last_harvested")
     assert_same_rows(appended, specified("frontier_fetches", odd_dir))
