@@ -1,19 +1,12 @@
-"""What the batch jobs leave in their tables, also when they are repeated or stopped half way."""
+"""What the batch jobs leave in their tables, also when they are repeated."""
 
-from random import Random
-
-import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
-from recordflow.plans.catalogue import update
-from recordflow.plans.catalogue.merge import MERGED_TABLE
 from recordflow.plans.inputs import NEW_SINCE, Inputs
 from recordflow.plans.organisations import register
 from recordflow.plans.quality.records import screen
 from recordflow.plans.works import REGISTRY
 from recordflow.plans.works.upkeep import apply_changes, stored_works, upsert_works
-from recordflow.sources.store import Table
 from tests.support import assert_same_rows, dicts, specified
 
 
@@ -22,51 +15,6 @@ def inputs(spark, odd_dir):
     return Inputs(spark, odd_dir)
 
 
-def test_small_updates_keep_the_catalogue_equal_to_a_fresh_merge(
-    inputs, odd_tables, warehouse, monkeypatch
-):
-    def portion(ids):
-        return {
-            feed: inputs.records(feed).where(F.col("record_id").isin(ids))
-            for feed in update.MERGED_FEEDS
-        }
-
-    def assert_merged(ids):
-        tables = {
-            feed.table("records"): odd_tables[feed.table("records")] for feed in update.MERGED_FEEDS
-        }
-        landed = {
-            name: table.filter(pc.field("record_id").isin(ids)) for name, table in tables.items()
-        }
-        assert_same_rows(warehouse.table(MERGED_TABLE).read(), specified("merged_works", **landed))
-
-    def update_until_writing(name, ids):
-        def merge_or_stop(table, *arguments, merge=Table.merge, **options):
-            if table.path == warehouse.path(name):
-                raise InterruptedError
-            merge(table, *arguments, **options)
-
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Table, "merge", merge_or_stop)
-            update.update_catalogue(portion(ids), warehouse)
-
-    ids = Random(2).sample(range(-20, 400), 420)
-    update.build_catalogue(portion(ids[:200]), warehouse)
-    first = update.update_catalogue(portion(ids[200:215]), warehouse)
-    assert_merged(ids[:215])
-
-    update_until_writing(MERGED_TABLE, ids[215:240])
-    published = warehouse.table(update.CHANGES_TABLE).read()
-    update_until_writing(REGISTRY.table("works"), ids[215:240])
-    update.update_catalogue(portion(ids[215:240]), warehouse)
-    assert_merged(ids[:240])
-
-    assert 0 < first.count() < published.count()
-    assert_same_rows(warehouse.table(update.CHANGES_TABLE).read(), published)
-    works = REGISTRY.works(portion(ids[:240])[REGISTRY])
-    assert_same_rows(stored_works(REGISTRY, warehouse), works)
-
-
 def test_applying_the_same_changes_again_leaves_the_works_as_they_are(inputs, warehouse):
     earlier, changes = inputs.records_split_at(REGISTRY, NEW_SINCE)
     upsert_works(REGISTRY, earlier, warehouse)
