@@ -51,9 +51,9 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`without`, for when `seen` is a long history and `rows` are a small new portion.
 
     The history is first cut down to the portion's keys. If those are small enough to broadcast,
-    it is only scanned and never shuffled.
+    Spark does that in the scan; otherwise it shuffles the history's distinct keys.
     """
-    return without(rows, within(seen.select(*keys), rows, keys).distinct(), keys)
+    return without(rows, within(seen.select(*keys).distinct(), rows, keys), keys)
 
 
 def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

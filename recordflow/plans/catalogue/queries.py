@@ -89,7 +89,7 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, completeness and share of the catalogue by year, source and kind of match."""
-    return reports.quality_report(Inputs(spark, data_dir).catalogue())
+    return reports.quality_report(Inputs(spark, data_dir).catalogue_outline())
 
 
 def authorships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,19 +99,19 @@ def authorships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of merged works for curators, equal in size per kind of match."""
-    return reports.review_sample(Inputs(spark, data_dir).catalogue())
+    return reports.review_sample(Inputs(spark, data_dir).catalogue_outline())
 
 
 def work_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository copies and directory articles with the merged work that each is a copy of."""
     inputs = Inputs(spark, data_dir)
-    return locate(inputs.catalogue(), inputs.works(REPOSITORY), inputs.directory_articles())
+    return locate(inputs.catalogue_outline(), inputs.works(REPOSITORY), inputs.directory_articles())
 
 
 def open_access_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each merged work can be read for free, and how many copies of it are known."""
     inputs = Inputs(spark, data_dir)
-    catalogue = checkpointed(inputs.catalogue().select("doi", "pmid", "title"))
+    catalogue = checkpointed(inputs.catalogue_outline().select("doi", "pmid", "title"))
     locations = locate(catalogue, inputs.works(REPOSITORY), inputs.directory_articles())
     return access_status(catalogue, locations)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.plans.catalogue.merge import MERGED_TABLE, merge_works
+from recordflow.plans.catalogue.outline import merge_outline
 from recordflow.plans.harvest.runs import RESULTS_TABLE
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.plans.works.directory import ARTICLES_TABLE, articles
@@ -62,6 +63,12 @@ class Inputs:
             return self.table(MERGED_TABLE)
         return merge_works(self.works(BIOMED), self.works(REGISTRY))
 
+    def catalogue_outline(self) -> DataFrame:
+        """The catalogue for queries that ask of abstracts and authors only if there are any."""
+        if self._has(MERGED_TABLE) or self._has(REGISTRY.table("works")):
+            return self.catalogue()
+        return merge_outline(self.records(BIOMED), self.records(REGISTRY))
+
     def directory_articles(self) -> DataFrame:
         if self._has(ARTICLES_TABLE):
             return self.table(ARTICLES_TABLE)
