@@ -57,7 +57,7 @@ def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
     records. The works tables are written last, so the repeat still finds the records new, and the
     feed takes only one set of changes per version of the catalogue.
     """
-    catalogue = warehouse.table(MERGED_TABLE)
+    catalogue, change_feed = warehouse.table(MERGED_TABLE), warehouse.table(CHANGES_TABLE)
     with temporary_folder(warehouse.spark, "update") as folder:
 
         def revise(feed: Feed) -> _Revision:
@@ -67,9 +67,7 @@ def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
 
         biomed, registry = side_by_side(warehouse.spark, revise, MERGED_FEEDS)
         changes = _find_changes(catalogue.read(), biomed, registry, folder)
-        published = warehouse.table(CHANGES_TABLE).append(
-            changes, tag=f"after{catalogue.version()}"
-        )
+        published = change_feed.append(changes, tag=f"after{catalogue.version()}")
         _apply(published, catalogue)
         side_by_side(warehouse.spark, _Revision.store, [biomed, registry])
     return published
@@ -104,7 +102,7 @@ def _find_changes(
     fresh = fill_in(
         chosen,
         biomed.current().join(chosen.select("pmid").distinct(), "pmid", "left_semi"),
-        registry.current().join(chosen, F.col("doi") == F.col("registry_doi"), "left_semi"),
+        registry.current().join(chosen.selectExpr("registry_doi AS doi"), "doi", "left_semi"),
     )
 
     work = _work(F.lower("doi"))

@@ -45,8 +45,8 @@ def disambiguate(works: DataFrame) -> DataFrame:
 def _mentions(works: DataFrame) -> DataFrame:
     """Each mention's name keys and its `context`: hashes of its co-authors and affiliations.
 
-    The co-authors are the list neighbours and the first and last author. On a work of thousands
-    they say as much as the whole list does, and they keep the work linear in its length.
+    The co-authors are the list neighbours and the first and last author. Those are
+    the closest collaborators, and a work of thousands is then not turned into millions of pairs.
     """
 
     def with_company(author: Column, index: Column) -> Column:

@@ -38,8 +38,8 @@ PRIOR_WEIGHT = 2
 
 # An optional author with initials, then the journal, the year, and any volume, issue and pages.
 _CITATION = (
-    r"\A(?:([^.;,]+?)(?: \p{Lu}{1,3})?(?:,[^.;]*)? ?\. )?(?:[^;]*\. )?([^;]*?)\.? ?"
-    r"\b(\d{4})\b[^;:]*(?:; ?([^:(. ]*))?(?:\([^)]*\))?(?:: ?([\w-]*))?\W*\z"
+    r"\A(?:([^.;,]+?)(?: \p{Lu}{1,3})?(?:,[^.;]*)? ?\. )?(?:[^;]*\. )?(\p{L}[^;]*?)\.? "
+    r"(\d{4})\b[^;:]*(?:; ?([^:(. ]*))?(?:\([^)]*\))?(?:: ?([\w-]*))?"
 )
 _CITED_FACTS = ("author", "journal", "year", "volume", "pages")
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -27,10 +27,12 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. `settings` win over those given to spark-submit, which win over ours."""
-    conf = SparkConf()
+    chosen = list((settings or {}).items())
+    # A SparkConf sees what was given to spark-submit only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

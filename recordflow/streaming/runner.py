@@ -47,7 +47,8 @@ class Stage:
                 self._counted_batch = progress.batchId
                 for observed in progress.observedMetrics.values():
                     self.counts.update(observed.asDict())
-                logger.info("%s: rows dropped so far: %s", progress.name, dict(self.counts))
+                level = logging.WARNING if self.counts.total() else logging.INFO
+                logger.log(level, "%s: failures per rule: %s", progress.name, dict(self.counts))
         if ended:
             self.on_end()
         return ended

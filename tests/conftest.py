@@ -7,8 +7,11 @@ from recordflow.session import build_session
 from recordflow.sources.store import Warehouse
 from tests.odd_tables import build_odd_tables, write_tables
 
-# On tiny tables the optimising compiler of the JVM costs more time than it saves.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# On tiny tables, the JVM's optimising compiler and default collector cost more than they save.
+QUICK_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +20,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests run in an awkward one.

@@ -2,13 +2,17 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 from statistics import mean
 
 import pyarrow as pa
 import pytest
 
+from recordflow.plans.inputs import Inputs
 from recordflow.plans.learning import queries
 from recordflow.plans.learning.authors import disambiguate
+from recordflow.plans.learning.free_text import resolve_citations
+from recordflow.plans.works import BIOMED, REGISTRY
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, dicts, input_rows, specified
 
@@ -178,6 +182,29 @@ def test_namesakes_are_told_apart_by_their_company(spark):
     assert sorted(people.values(), key=min) == [{"a1", "a2", "a3"}, {"b1", "b2", "b3"}]
 
 
+def test_citations_are_read_in_several_styles(spark, odd_dir):
+    styles = {
+        "Röe A. Annals of Things 1999;12:34-56.": "10.1/a",
+        "Roe AB, Poe C. On the year 1850. Annals of Things. 1999 May;12(3):34-56. Epub": "10.1/a",
+        "Annals of Things 1999;12:34.": "10.1/a",
+        "Poe C. Annals of Things 1999;12:99.": None,
+        "No year. " * 3000: None,
+    }
+    work = {
+        "doi": "10.1/A",
+        "authors": [{"family": "Roe"}],
+        "source_name": "Annals of Things",
+        "created_date": datetime(1999, 5, 5, tzinfo=UTC),
+        "volume": "12",
+        "page": "34-56",
+        "references": [{"unstructured": text} for text in styles],
+    }
+    inputs = Inputs(spark, odd_dir)
+    registry = spark.createDataFrame([work], inputs.works(REGISTRY).schema.toNullable())
+    rows = resolve_citations(registry, inputs.works(BIOMED).limit(0)).collect()
+    assert {row.citation: row.cited_doi for row in rows} == styles
+
+
 def withhold_evidence(tables):
     """The same tables with all held-out verdicts, ids and headings taken away."""
     rows = {name: dicts(table) for name, table in tables.items()}

@@ -1,6 +1,9 @@
 """No stream's result depends on the order of arrival, on how it is cut, or on a restart."""
 
+import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -13,7 +16,7 @@ from recordflow.plans.harvest.fetchers import RecordedPages
 from recordflow.plans.harvest.runs import RESULTS_TABLE, Harvester
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
-from recordflow.plans.works.upkeep import stored_works, versions_table
+from recordflow.plans.works.upkeep import stored_works, versions_table, works_table
 from recordflow.sources.tables import Pace, stream_table
 from recordflow.streaming import catalogue, feeds, monitors, queries
 from recordflow.streaming.harvest import keep_harvesting
@@ -173,3 +176,24 @@ def test_a_feed_without_files_has_empty_tables(warehouse, tmp_path):
     assert feeds.read_landing(REGISTRY, warehouse).isEmpty()
     assert versions_table(REGISTRY, warehouse).read().isEmpty()
     assert stored_works(REGISTRY, warehouse).isEmpty()
+
+
+def test_a_feed_with_an_interval_keeps_taking_files_until_stopped(spark, warehouse, tmp_path):
+    folder, table = tmp_path / "deliveries", works_table(REGISTRY, warehouse)
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        streams = Streams(warehouse, Pace(interval="1 second"))
+        job = pool.submit(feeds.run_feed, REGISTRY, str(folder), streams)
+        try:
+            for number in (1, 2):
+                (tmp_path / "upload").write_text(json.dumps({"items": [{"DOI": str(number)}]}))
+                (tmp_path / "upload").rename(folder / f"{number}.json")
+                deadline = time.monotonic() + 180
+                while not table.exists() or table.read().count() < number:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result() == {"valid_DOI": 0}
