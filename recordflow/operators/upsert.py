@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import within
-
 INSERTED, UPDATED, DELETED, IGNORED = "inserted", "updated", "deleted", "ignored"
 
 
@@ -17,10 +15,10 @@ def judge_changes(
 
     A change replaces the stored row only if its `precedence` values are greater, compared in
     order and with null as least. So changes may arrive in any order and any number of times.
-    Of the stored table only the keys and those values are read.
+    `stored` needs to hold only the rows with the keys of the changes.
     """
     standing = F.struct(*precedence)
-    rivals = within(stored.select(*keys, standing.alias("_rival")), changes, keys)
+    rivals = stored.select(*keys, standing.alias("_rival"))
     outcome = (
         F.when(F.col("_rival").isNull(), INSERTED)
         .when(standing > F.col("_rival"), UPDATED)

@@ -20,21 +20,26 @@ from recordflow.scratch import checkpointed
 DOI_MATCH, TITLE_MATCH, SINGLE_SOURCE = "doi_match", "title_match", "single_source"
 
 
-def biomed_keys(works: DataFrame, *more: Column | str) -> DataFrame:
-    """What biomedical works are linked on. One that has a DOI is never linked by title."""
+def biomed_doi_and_title() -> tuple[Column, Column]:
+    """What a biomedical work is linked on. One that has a DOI is never linked by title."""
     doi = F.lower("ids.doi")
-    title = F.when(doi.isNull(), distinctive(F.col("normalized_title")))
+    return doi, F.when(doi.isNull(), distinctive(F.col("normalized_title")))
+
+
+def registry_doi_and_title() -> tuple[Column, Column]:
+    """What a registry work is linked on."""
+    return F.lower("doi"), distinctive(F.col("normalized_title"))
+
+
+def biomed_keys(works: DataFrame, *more: Column | str) -> DataFrame:
+    doi, title = biomed_doi_and_title()
     return works.select("pmid", doi.alias("biomed_key"), title.alias("biomed_title"), *more)
 
 
 def registry_keys(works: DataFrame, *more: Column | str) -> DataFrame:
-    """What registry works are linked on."""
-    return works.select(
-        F.col("doi").alias("registry_doi"),
-        F.lower("doi").alias("registry_key"),
-        distinctive(F.col("normalized_title")).alias("registry_title"),
-        *more,
-    )
+    doi, title = registry_doi_and_title()
+    as_spelled = F.col("doi").alias("registry_doi")
+    return works.select(as_spelled, doi.alias("registry_key"), title.alias("registry_title"), *more)
 
 
 def doi_key() -> Column:

@@ -43,14 +43,14 @@ def conform_biomed(works: DataFrame) -> DataFrame:
 
 def candidates(biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
     """Every linked pair and every unlinked work as a combined and scored row."""
-    links = link(scored_biomed_keys(biomed_works), scored_registry_keys(registry_works))
-    return fill_in(links, biomed_works, registry_works).select("registry_doi", *MERGED_COLUMNS)
+    links = link(_scored_biomed_keys(biomed_works), _scored_registry_keys(registry_works))
+    return _fill_in(links, biomed_works, registry_works).select("registry_doi", *MERGED_COLUMNS)
 
 
 def merge_works(biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
     """The best of the `candidates` for each lower-cased DOI, and for each pmid left without one."""
-    chosen = best_links(scored_biomed_keys(biomed_works), scored_registry_keys(registry_works))
-    return fill_in(chosen, biomed_works, registry_works).select(*MERGED_COLUMNS)
+    chosen = _best_links(_scored_biomed_keys(biomed_works), _scored_registry_keys(registry_works))
+    return _fill_in(chosen, biomed_works, registry_works).select(*MERGED_COLUMNS)
 
 
 def rebuild_catalogue(source: str, warehouse: Warehouse) -> Table:
@@ -67,15 +67,15 @@ def merged_work_key() -> Column:
     return work_key(F.col("doi"), F.col("pmid")).alias("work_key")
 
 
-def scored_biomed_keys(works: DataFrame) -> DataFrame:
+def _scored_biomed_keys(works: DataFrame) -> DataFrame:
     return biomed_keys(works, QUALITY.mask(_biomed_fields()).alias("biomed_filled"))
 
 
-def scored_registry_keys(works: DataFrame) -> DataFrame:
+def _scored_registry_keys(works: DataFrame) -> DataFrame:
     return registry_keys(works, QUALITY.mask(_registry_fields()).alias("registry_filled"))
 
 
-def best_links(biomed: DataFrame, registry: DataFrame) -> DataFrame:
+def _best_links(biomed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per work, the link with the highest score, then the lowest pmid and registry DOI.
 
     Among biomedical works that share a key and fill the same fields, only the lowest pmid can be
@@ -90,7 +90,7 @@ def best_links(biomed: DataFrame, registry: DataFrame) -> DataFrame:
     return best_per_key(link(biomed, registry, contenders), work, order)
 
 
-def fill_in(links: DataFrame, biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
+def _fill_in(links: DataFrame, biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
     """The merged columns of each link. The biomedical value wins unless it is null."""
     source = F.when(F.col("pmid").isNotNull(), BIOMED_LABEL).otherwise(REGISTRY_LABEL)
     verdicts = [source.alias("primary_source"), "match_type", _score().alias("quality_score")]

@@ -12,28 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.identifiers import work_key
-from recordflow.operators.joins import within, without
+from recordflow.operators.joins import without
 from recordflow.operators.upsert import differences
-from recordflow.plans.catalogue.links import biomed_keys, doi_key, registry_keys
+from recordflow.plans.catalogue.links import biomed_doi_and_title, registry_doi_and_title
 from recordflow.plans.catalogue.merge import (
     MERGED_COLUMNS,
     MERGED_TABLE,
-    best_links,
-    fill_in,
+    merge_works,
     rebuild_catalogue,
-    scored_biomed_keys,
-    scored_registry_keys,
 )
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.plans.works.upkeep import upsert_works, winning_works, works_table
 from recordflow.scratch import temporary_folder, written
 from recordflow.session import side_by_side
-from recordflow.sources.store import Table, Warehouse
+from recordflow.sources.store import RowFilter, Table, Warehouse
 
 CHANGES_TABLE = "merged_works_changes"
 MERGED_FEEDS = (BIOMED, REGISTRY)
 
 _ROW_KEYS = ["doi", "pmid"]
+_NOT_MERGED = ("references", "funder")
 _KEY = "_key"
 
 
@@ -63,10 +61,10 @@ def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
         def revise(feed: Feed) -> _Revision:
             table = works_table(feed, warehouse)
             winners = written(winning_works(feed, records[feed], table, folder), folder)
-            return _Revision(table, feed.key_name, table.read(), winners)
+            return _Revision(table, feed.key_name, winners)
 
         biomed, registry = side_by_side(warehouse.spark, revise, MERGED_FEEDS)
-        changes = _find_changes(catalogue.read(), biomed, registry, folder)
+        changes = _find_changes(catalogue, biomed, registry, folder)
         published = change_feed.append(changes, tag=f"after{catalogue.version()}")
         _apply(published, catalogue)
         side_by_side(warehouse.spark, _Revision.store, [biomed, registry])
@@ -79,35 +77,30 @@ class _Revision:
 
     table: Table
     key: str
-    stored: DataFrame
     winners: DataFrame
 
     def touched(self) -> DataFrame:
         """The old and the new version of each changed work."""
-        return within(self.stored, self.winners, [self.key]).unionByName(self.winners)
+        return self.table.matching(self.winners, [self.key]).unionByName(self.winners)
 
-    def current(self) -> DataFrame:
-        return without(self.stored, self.winners, [self.key]).unionByName(self.winners)
+    def current(self, only: RowFilter) -> DataFrame:
+        """Some of the works as they will be."""
+        kept = without(self.table.read(only), self.winners, [self.key])
+        return kept.unionByName(only(self.winners))
 
     def store(self) -> None:
         self.table.merge(self.winners, [self.key])
 
 
 def _find_changes(
-    catalogue: DataFrame, biomed: _Revision, registry: _Revision, folder: str
+    catalogue: Table, biomed: _Revision, registry: _Revision, folder: str
 ) -> DataFrame:
     scope, near_biomed, near_registry = _neighbourhood(biomed, registry, folder)
-    links = best_links(near_biomed, near_registry)
-    chosen = written(_having(links, _work(doi_key()), scope), folder)
-    fresh = fill_in(
-        chosen,
-        biomed.current().join(chosen.select("pmid").distinct(), "pmid", "left_semi"),
-        registry.current().join(chosen.selectExpr("registry_doi AS doi"), "doi", "left_semi"),
-    )
+    work = F.coalesce(_named("doi", F.lower("doi")), _named("pmid", F.col("pmid")))
+    in_scope, columns = _having(work, scope), [work.alias(_KEY), *MERGED_COLUMNS]
+    old = catalogue.read(in_scope).select(columns)
+    new = in_scope(merge_works(near_biomed, near_registry)).select(columns)
 
-    work = _work(F.lower("doi"))
-    old = _having(catalogue, work, scope).select(work.alias(_KEY), *MERGED_COLUMNS)
-    new = fresh.select(work.alias(_KEY), *MERGED_COLUMNS)
     either = F.coalesce("new", "old")
     summary = (f"old.{name}" for name in (*_ROW_KEYS, "match_type", "quality_score"))
     return differences(old, new, [_KEY]).select(
@@ -128,25 +121,20 @@ def _neighbourhood(
     merge those DOIs afresh, the title partners of all their case variants are needed as well.
     """
     pmid = _named("pmid", F.col("pmid"))
-    doi, title = _named("doi", F.col("registry_key")), _named("title", F.col("registry_title"))
-    linked_on = F.coalesce(
-        _named("doi", F.col("biomed_key")), _named("title", F.col("biomed_title")), pmid
-    )
-    all_biomed = scored_biomed_keys(biomed.current())
-    all_registry = scored_registry_keys(registry.current())
+    doi, title = map(_named, ("doi", "title"), registry_doi_and_title())
+    linked_on = F.coalesce(*map(_named, ("doi", "title"), biomed_doi_and_title()), pmid)
 
     def widened(keys: DataFrame, works: DataFrame, *more: Column) -> DataFrame:
         return written(keys.union(_keys_of(works, *more)).distinct(), folder)
 
-    keys = _keys_of(biomed_keys(biomed.touched()), linked_on, pmid)
-    keys = widened(keys, registry_keys(registry.touched()), doi, title)
-    keys = widened(keys, _having(all_registry, doi, keys), title)
-    keys = widened(keys, _having(all_registry, title, keys), doi)
+    keys = widened(_keys_of(biomed.touched(), linked_on, pmid), registry.touched(), doi, title)
+    keys = widened(keys, registry.current(_having(doi, keys)), title)
+    keys = widened(keys, registry.current(_having(title, keys)), doi)
 
-    near_registry = written(_having(all_registry, doi, keys), folder)
-    with_partners = keys.union(near_registry.select(title)).distinct()
-    near_biomed = written(_having(all_biomed, linked_on, with_partners), folder)
-    scope = keys.union(_having(near_biomed, linked_on, keys).select(pmid))
+    near_registry = written(registry.current(_having(doi, keys)).drop(*_NOT_MERGED), folder)
+    partners = _having(linked_on, keys.union(near_registry.select(title)).distinct())
+    near_biomed = written(biomed.current(partners).drop(*_NOT_MERGED), folder)
+    scope = keys.union(near_biomed.transform(_having(linked_on, keys)).select(pmid))
     return scope, near_biomed, near_registry
 
 
@@ -161,13 +149,9 @@ def _named(kind: str, value: Column) -> Column:
     return F.concat(F.lit(f"{kind}:"), value.cast("string"))
 
 
-def _work(doi: Column) -> Column:
-    return F.coalesce(_named("doi", doi), _named("pmid", F.col("pmid")))
-
-
 def _keys_of(rows: DataFrame, *keys: Column) -> DataFrame:
     return rows.select(F.explode(F.array(*keys)).alias(_KEY)).dropna()
 
 
-def _having(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    return rows.join(keys, key == F.col(_KEY), "left_semi")
+def _having(key: Column, keys: DataFrame) -> RowFilter:
+    return lambda rows: rows.join(keys, key == F.col(_KEY), "left_semi")

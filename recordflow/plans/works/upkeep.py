@@ -49,8 +49,9 @@ def winning_works(feed: Feed, records: DataFrame, table: Table, scratch: str) ->
     works = feed.traced_works(records)
     if not table.exists():
         return works
+    works, keys = written(works, scratch), [feed.key_name]
     order = precedence(F.col(feed.work_version_name))
-    return effective(judge_changes(table.read(), written(works, scratch), [feed.key_name], order))
+    return effective(judge_changes(table.matching(works, keys), works, keys, order))
 
 
 def apply_changes(feed: Feed, changes: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -61,7 +62,7 @@ def apply_changes(feed: Feed, changes: DataFrame, warehouse: Warehouse) -> DataF
     """
     table, key = works_table(feed, warehouse), feed.key_name
     best = written(feed.traced_works(changes))
-    judged = judge_changes(table.read(), best, [key], [feed.work_version_name])
+    judged = judge_changes(table.matching(best, [key]), best, [key], [feed.work_version_name])
     table.merge(effective(judged), [key])
 
     counts = changes.groupBy(feed.key().alias(key)).agg(F.count("*").alias("changes"))

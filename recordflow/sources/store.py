@@ -6,14 +6,13 @@ readers never see half a write. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import without
-from recordflow.operators.ranking import best_per_key
+from recordflow.operators.joins import within
 from recordflow.scratch import session_folder
 from recordflow.sources.filesystem import Location
 
@@ -21,6 +20,8 @@ from recordflow.sources.filesystem import Location
 # table once a few of them weigh a quarter of it, or once there are many.
 FEW_MERGES, MANY_MERGES, HEAVY_SHARE = 8, 256, 0.25
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 _WHOLE, _APPENDED, _MERGED = "whole", "appended", "merged"
 _NUMBER, _DELETED = "_write_number", "_deleted"
 _PART_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_APPENDED}|{_MERGED})(?:-([\w.-]+))?")
@@ -44,18 +45,30 @@ class Table:
     def exists(self) -> bool:
         return bool(self._parts())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
+    def read(self, only: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame.
+
+        `only` picks rows, by a filter or a semi join. It runs before rows that later merges have
+        replaced are taken out, so the rows that it drops are never shuffled for that.
+        """
         settled, merged = self._live_parts()
         if not settled:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         rows = self._read(settled)
         if not merged:
-            return rows
+            return only(rows)
+
         changes = self._read(merged)
         keys = changes.schema[_DELETED].metadata["keys"]
-        newest = best_per_key(changes, keys, [F.desc(_NUMBER)]).where(~F.col(_DELETED))
-        return without(rows, changes, keys).unionByName(newest.drop(_NUMBER, _DELETED))
+        upserts = changes.where(~F.col(_DELETED)).drop(_DELETED)
+        ever_written = only(rows.withColumn(_NUMBER, F.lit(0)).unionByName(upserts))
+        later = changes.select(F.struct(*keys).alias("_key"), F.col(_NUMBER).alias("_later"))
+        is_replaced = (F.struct(*keys) == F.col("_key")) & (F.col(_NUMBER) < F.col("_later"))
+        return ever_written.join(later, is_replaced, "left_anti").drop(_NUMBER)
+
+    def matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that equal a row of `wanted` in the given columns."""
+        return self.read(lambda rows: within(rows, wanted, columns))
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, self._next_number(), _WHOLE)

@@ -102,7 +102,7 @@ def _earliest(sightings: DataFrame) -> DataFrame:
 
 
 def _earlier_than_stored(sightings: DataFrame, table: Table) -> DataFrame:
-    stored = within(table.read(), sightings, _LINK_KEYS)
+    stored = table.matching(sightings, _LINK_KEYS)
     return _earliest(stored.unionByName(sightings)).subtract(stored.select(*sightings.columns))
 
 
@@ -110,8 +110,12 @@ def _counterparts(news: DataFrame, table: Table) -> DataFrame:
     """The stored sightings of the same DOIs by the other source."""
     in_registry = F.col("pmid").isNull()
     wanted = news.select("doi", (~in_registry).alias("in_registry")).distinct()
-    stored = table.read().withColumn("in_registry", in_registry)
-    return within(stored, wanted, wanted.columns).drop("in_registry")
+
+    def pick(stored: DataFrame) -> DataFrame:
+        sided = stored.withColumn("in_registry", in_registry)
+        return within(sided, wanted, wanted.columns).drop("in_registry")
+
+    return table.read(pick)
 
 
 def _links(sightings: DataFrame) -> DataFrame:
