@@ -1,7 +1,8 @@
 """Delivered files as rows of `file_id` and `body`, from a folder or from an archive table.
 
-A file's id is the last number in its name, as in `registry-2024-07-01-17.json`. Feeds use it to
-settle ties, so that their result does not depend on the order in which files are listed.
+A file's id is the last number in its name, as in `registry-2024-07-01-17.json`, unless it lies in
+a folder such as `file_id=17`. Feeds use the id to settle ties, so that their result does not depend
+on the order in which files are listed.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from recordflow.session import cluster_width
 from recordflow.sources.filesystem import write_file
 from recordflow.sources.tables import Pace
 
+_ID_FOLDER = r"/file_id=(-?\d+)/[^/]*\z"
 _LAST_NUMBER = r"((?:\A-)?\d+)\D*?(?:\.[A-Za-z]\w*)*\z"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -31,7 +33,15 @@ def stream_deliveries(spark: SparkSession, folder: str, pace: Pace = Pace()) ->
 
 
 def restore_deliveries(archive: DataFrame, folder: str, extension: str) -> None:
-    """Write each archived delivery back to `folder` as a file, so that a feed can replay it."""
+    """Write each archived delivery back to `folder` as a file, so that a feed can replay it.
+
+    Spark's writer reaches any file system but needs a folder per file. On a mounted file system
+    the tasks write the files themselves, which is several times faster.
+    """
+    deliveries = archive.select("file_id", "body")
+    if not folder.startswith("file:"):
+        deliveries.write.mode("append").partitionBy("file_id").text(folder)
+        return
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,8 +49,7 @@ def restore_deliveries(archive: DataFrame, folder: str, extension: str) -> None:
                 write_file(f"{folder}/{file_id.as_py()}.{extension}", body.as_buffer())
             yield batch.select(["file_id"])
 
-    restored = archive.select("file_id", "body").mapInArrow(restore, "file_id bigint")
-    restored.write.format("noop").mode("append").save()
+    deliveries.mapInArrow(restore, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def _whole_files(
@@ -52,5 +61,8 @@ def _whole_files(
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, tasks)
     files = reader.load(folder, format="text", wholetext=True, recursiveFileLookup=True)
-    number = F.regexp_extract("_metadata.file_name", _LAST_NUMBER, 1).try_cast("bigint")
+    number = F.coalesce(
+        F.regexp_extract("_metadata.file_path", _ID_FOLDER, 1).try_cast("bigint"),
+        F.regexp_extract("_metadata.file_name", _LAST_NUMBER, 1).try_cast("bigint"),
+    )
     return files.select(number.alias("file_id"), F.col("value").alias("body")).coalesce(tasks)

@@ -9,8 +9,13 @@ import pytest
 
 from recordflow.cli import available_queries
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
+from recordflow.plans.works.upkeep import stored_works
 from recordflow.sources import formats
-from recordflow.sources.deliveries import read_deliveries
+from recordflow.sources.deliveries import read_deliveries, restore_deliveries
+from recordflow.sources.store import Warehouse
+from recordflow.sources.tables import read_table
+from recordflow.streaming.feeds import run_feed
+from recordflow.streaming.runner import Streams
 from tests.brute_force import as_records, landed_rows, read_file, title_key
 from tests.support import assert_same_rows, dicts, input_rows, run_sql, specified
 
@@ -178,3 +183,13 @@ def test_a_file_is_numbered_by_the_last_number_in_its_name(spark, tmp_path):
     (tmp_path / "24n0007.xml.gz").write_bytes(gzip.compress(b"packed"))
     files = read_deliveries(spark, str(tmp_path)).collect()
     assert {file.body: file.file_id for file in files} == ids | {"packed": 7}
+
+
+def test_a_feed_runs_on_a_file_system_that_only_spark_can_reach(spark, odd_dir, tmp_path):
+    mount = "fs.viewfs.mounttable.shared.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    folder, warehouse = "viewfs://shared/data/in", Warehouse(spark, "viewfs://shared/data/out")
+    restore_deliveries(read_table(spark, odd_dir, "biomed_files"), folder, "xml")
+    run_feed(BIOMED, folder, Streams(warehouse))
+    expected = specified("biomed_works", biomed_records=as_records(delivered(odd_dir, BIOMED)))
+    assert_same_rows(stored_works(BIOMED, warehouse), expected)
