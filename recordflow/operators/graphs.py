@@ -119,12 +119,13 @@ def _target_lists(edges: DataFrame, numbered: DataFrame, damping: float) -> Data
 
 def _unit_flows(lists: DataFrame, steps: int) -> list[DataFrame]:
     """What reaches each node after 1, 2, ... steps. The lists stay in place; only flow moves."""
+    passed_on = [F.inline("targets"), (F.col("flow") * F.col("weight")).alias("flow")]
+    each_shard = F.posexplode(F.array_repeat("flow", "shards")).alias("shard", "flow")
     flows, senders = [], lists.withColumn("flow", F.lit(1.0))
     for _ in range(steps):
-        sent = senders.select(F.inline("targets"), (F.col("flow") * F.col("weight")).alias("flow"))
-        flows.append(checkpointed(sent.groupBy("id", "shards").agg(F.sum("flow").alias("flow"))))
-        each_shard = F.posexplode(F.array_repeat("flow", "shards")).alias("shard", "flow")
-        senders = lists.join(flows[-1].select("id", each_shard), ["id", "shard"])
+        received = senders.select(passed_on).groupBy("id", "shards")
+        flows.append(checkpointed(received.agg(F.sum("flow").alias("flow"))))
+        senders = lists.hint("merge").join(flows[-1].select("id", each_shard), ["id", "shard"])
     return flows
 
 
