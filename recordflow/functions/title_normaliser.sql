@@ -3,7 +3,8 @@
 lambda raw_title: coalesce(array_to_string(list_transform(
     regexp_extract_all(array_to_string(list_filter(
         regexp_extract_all(
-            regexp_replace(strip_accents(lower(left(raw_title, 500))), '<[\pL\pN_][^>\n]*>', '', 'g'),
+            regexp_replace(
+                strip_accents(lower(left(raw_title, 500))), '<[\pL\pN_][^>\n]*>', '', 'g'),
             '[\pL\pN_]+'),
         lambda word: NOT list_contains(
             ['the', 'a', 'an', 'of', 'to', 'in', 'for', 'on', 'by', 'with', 'at', 'from'], word)

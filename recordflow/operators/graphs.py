@@ -97,12 +97,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     everywhere = numbered.select("id", F.lit(1.0).alias("flow"))
     arrivals = stack(dict(enumerate([everywhere, *flows])), "steps")
     totals = dict(arrivals.groupBy("steps").agg(F.sum("flow")).take(iterations + 1))
-    amounts: list[float] = []
-    for _ in range(iterations + 1):
-        under_way = sum(given * totals.get(age, 0.0) for age, given in enumerate(amounts, start=1))
-        amounts.insert(0, (1 - under_way) / totals.get(0, 1.0))
-
-    score = F.sum(F.col("flow") * F.lit(amounts)[F.col("steps")]).alias("score")
+    amount = F.lit(_even_amounts(totals, iterations))[F.col("steps")]
+    score = F.sum(F.col("flow") * amount).alias("score")
     return numbered.join(arrivals.groupBy("id").agg(score), "id").select("node", "score")
 
 
@@ -129,6 +125,18 @@ def _unit_flows(lists: DataFrame, steps: int) -> list[DataFrame]:
     return flows
 
 
+def _even_amounts(totals: dict[int, float], iterations: int) -> list[float]:
+    """What every node got 0, 1, ... iterations before the end, from the total flow of each step.
+
+    Scores always add up to 1, so each amount is what the earlier ones, still under way, leave over.
+    """
+    amounts: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(given * totals.get(age, 0.0) for age, given in enumerate(amounts, start=1))
+        amounts.insert(0, (1 - under_way) / totals.get(0, 1.0))
+    return amounts
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("source") != F.col("target"))
     ends = F.least("source", "target"), F.greatest("source", "target")

@@ -27,11 +27,23 @@ QUALITY = Completeness(
 BIOMED_LABEL, REGISTRY_LABEL = "pubmed", "crossref"
 
 MERGED_COLUMNS = (
-    *("pmid", "doi", "pmc_id", "title", "abstract", "work_type", "authors"),
-    *("source_name", "source_issns", "volume", "issue", "publication_date", "last_updated_date"),
-    *("primary_source", "match_type", "quality_score"),
+    "pmid",
+    "doi",
+    "pmc_id",
+    "title",
+    "abstract",
+    "work_type",
+    "authors",
+    "source_name",
+    "source_issns",
+    "volume",
+    "issue",
+    "publication_date",
+    "last_updated_date",
+    "primary_source",
+    "match_type",
+    "quality_score",
 )
-_NAMED_ALIKE = ("title", "abstract", "source_issns", "volume", "issue")
 
 
 def conform_biomed(works: DataFrame) -> DataFrame:
@@ -108,22 +120,37 @@ def _score() -> Column:
 
 
 def _biomed_fields() -> dict[str, Column]:
+    """What a biomedical work offers for each merged column."""
     return {
-        **{name: F.col(name) for name in ("pmid", "publication_date", *_NAMED_ALIKE)},
+        "pmid": F.col("pmid"),
         "doi": F.col("ids.doi"),
         "pmc_id": F.col("ids.pmcid"),
+        "title": F.col("title"),
+        "abstract": F.col("abstract"),
         "work_type": F.col("type"),
         "authors": _conformed_authors(),
         "source_name": F.col("source_title"),
+        "source_issns": F.col("source_issns"),
+        "volume": F.col("volume"),
+        "issue": F.col("issue"),
+        "publication_date": F.col("publication_date"),
         "last_updated_date": utc_midnight(F.col("updated_date")),
     }
 
 
 def _registry_fields() -> dict[str, Column]:
+    """What a registry work offers for each merged column, after its own id."""
     return {
-        **{name: F.col(name) for name in ("doi", "authors", "source_name", *_NAMED_ALIKE)},
         "registry_doi": F.col("doi"),
+        "doi": F.col("doi"),
+        "title": F.col("title"),
+        "abstract": F.col("abstract"),
         "work_type": F.col("type"),
+        "authors": F.col("authors"),
+        "source_name": F.col("source_name"),
+        "source_issns": F.col("source_issns"),
+        "volume": F.col("volume"),
+        "issue": F.col("issue"),
         "publication_date": utc_day(F.col("created_date")),
         "last_updated_date": F.col("indexed_date"),
     }

@@ -52,7 +52,10 @@ class RecordedPages(Fetcher):
         responses = self.pages.select(
             F.col("doi").alias("page"),
             F.lit(True).alias("is_recorded"),
-            *("failure", "status", "elapsed_ms", "final_url"),
+            "failure",
+            "status",
+            "elapsed_ms",
+            "final_url",
             F.col("headers")["content-type"].alias("content_type"),
             F.lower("html").contains(BOT_CHECK_WORD).alias("is_bot_check"),
         )

@@ -36,11 +36,13 @@ KEY_SHAPES = {
 # The reliability above weighs as much as this many labelled citations.
 PRIOR_WEIGHT = 2
 
-# An optional author with initials, then the journal, the year, and any volume, issue and pages.
-_CITATION = (
-    r"\A(?:([^.;,]+?)(?: \p{Lu}{1,3})?(?:,[^.;]*)? ?\. )?(?:[^;]*\. )?(\p{L}[^;]*?)\.? "
-    r"(\d{4})\b[^;:]*(?:; ?([^:(. ]*))?(?:\([^)]*\))?(?:: ?([\w-]*))?"
-)
+_AUTHORS = r"(?:([^.;,]+?)(?: \p{Lu}{1,3})?(?:,[^.;]*)? ?\. )?"
+_TITLE = r"(?:[^;]*\. )?"
+_JOURNAL = r"(\p{L}[^;]*?)\.? "
+_DATE = r"(\d{4})\b[^;:]*"
+_VOLUME_AND_ISSUE = r"(?:; ?([^:(. ]*))?(?:\([^)]*\))?"
+_PAGES = r"(?:: ?([\w-]*))?"
+_CITATION = rf"\A{_AUTHORS}{_TITLE}{_JOURNAL}{_DATE}{_VOLUME_AND_ISSUE}{_PAGES}"
 _CITED_FACTS = ("author", "journal", "year", "volume", "pages")
 
 

@@ -37,7 +37,12 @@ def with_originals(examined: DataFrame) -> DataFrame:
     examined = checkpointed(examined)
     originals = examined.groupBy("feed", "digest").agg(F.min("file_id").alias("original"))
     return skew_join(examined, originals, ["feed", "digest"]).select(
-        *("feed", "file_id", "status", "records", "records_without_key", "bytes"),
+        "feed",
+        "file_id",
+        "status",
+        "records",
+        "records_without_key",
+        "bytes",
         F.nullif("original", "file_id").alias("copy_of"),
     )
 

@@ -42,7 +42,11 @@ class Registry(Feed):
             F.col("issn").alias("source_issns"),
             "abstract",
             F.col("reference").alias("references"),
-            *("funder", "language", "issue", "page", "volume"),
+            "funder",
+            "language",
+            "issue",
+            "page",
+            "volume",
             *(F.col(event)["date_time"].alias(f"{event}_date") for event in events),
         ]
 

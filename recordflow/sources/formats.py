@@ -18,6 +18,7 @@ from recordflow.functions.arrays import computed_once
 from recordflow.functions.dates import iso_instant
 from recordflow.sources import schemas
 
+_END_MARK = "end of file"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 
 
@@ -71,16 +72,13 @@ class JsonEnvelope(FileFormat):
     extension = "json"
 
     def split(self, body: Column) -> Column:
-        # Spark stops reading after the first JSON value. It gets to the field that is put behind
-        # the body only if the body is one valid value and nothing else.
-        framed = F.concat(F.lit('{"file":'), body, F.lit(',"finished":true}'))
-        schema = f"file struct<`{self.items}` array<string>>, finished boolean"
-        return computed_once(F.from_json(framed, schema, _STRICT_JSON), self._contents)
-
-    def _contents(self, frame: Column) -> Column:
-        readable = frame.finished.isNotNull()
-        records = F.when(readable, frame.file[self.items])
-        return F.struct(readable.alias("readable"), records.alias("records"))
+        # Spark ignores what follows the first JSON value, and reads on after some errors within an
+        # object. It does neither within a list, so the body is checked as a list's first element.
+        listed = F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))
+        elements = F.from_json(listed, "array<string>", _STRICT_JSON)
+        readable = F.get(elements, 1).eqNullSafe(_END_MARK)
+        items = F.from_json(body, f"`{self.items}` array<string>")[self.items]
+        return F.struct(readable.alias("readable"), F.when(readable, items).alias("records"))
 
     def parse(self, record: Column) -> Column:
         return F.from_json(record, self.declared, _STRICT_JSON).cast(self.landed_schema())

@@ -38,10 +38,20 @@ class Stage:
     on_end: Callable[[], None] = lambda: None
     counts: Counter = field(default_factory=Counter)
     _counted_batch: int = -1
+    _last_report: str | None = None
 
     def poll(self) -> bool:
         """Wait a moment, note new counts and tell whether the query has ended. Raises its error."""
         ended = self.query.awaitTermination(POLL_SECONDS)
+        latest = self.query.lastProgress
+        if latest and latest.timestamp != self._last_report:
+            self._last_report = latest.timestamp
+            self._add_new_counts()
+        if ended:
+            self.on_end()
+        return ended
+
+    def _add_new_counts(self) -> None:
         for progress in self.query.recentProgress:
             if progress.batchId > self._counted_batch and progress.observedMetrics:
                 self._counted_batch = progress.batchId
@@ -49,9 +59,6 @@ class Stage:
                     self.counts.update(observed.asDict())
                 level = logging.WARNING if self.counts.total() else logging.INFO
                 logger.log(level, "%s: failures per rule: %s", progress.name, dict(self.counts))
-        if ended:
-            self.on_end()
-        return ended
 
 
 @dataclass(frozen=True)

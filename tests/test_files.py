@@ -1,8 +1,10 @@
 """Reading delivered files, compared with Python's own JSON and XML parsers."""
 
 import gzip
+import json
 import re
 from collections import Counter
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -144,6 +146,30 @@ def test_copies_are_attached_to_their_works(spark, data_dir):
     assert sorted(QUERIES["open_access_status"](spark, data_dir).collect()) == sorted(statuses)
 
 
+def test_json_validity_agrees_with_python_on_randomly_damaged_files(spark):
+    # A made-up file, damaged on purpose by one or two random edits.
+    intact = '{"s": [1, {"t": "u"}], "items": [{"DOI": "a\\n", "n": [-1.5, true]}, {}], "z": null}'
+    random, bodies = Random(1), {intact}
+    edits = ["", "", *'{}[]",:\\x0 \n\x01\'/', ', "k": 1', "}, ", "]}"]
+    for _ in range(6000):
+        body = intact
+        for _ in range(random.choice([1, 2])):
+            cut = random.randrange(len(body) + 1)
+            body = body[:cut] + random.choice(edits) + body[cut + random.choice([0, 1, 1, 5]) :]
+        bodies.add(body)
+
+    def is_valid(body):
+        try:
+            json.loads(body)
+        except ValueError:
+            return False
+        return True
+
+    files = spark.createDataFrame([(body,) for body in bodies], "body string")
+    verdicts = files.select("body", formats.REGISTRY_FILES.split(files.body).readable).collect()
+    assert [body for body, readable in verdicts if readable != is_valid(body)] == []
+
+
 def test_a_json_value_of_the_wrong_type_costs_only_that_value(spark):
     # A made-up file with deliberately wrong values.
     body = '{"items": [{"DOI": "a", "title": 5, "indexed": {"date-time": "?"}}, 7, {"DOI": "b"}]}'
