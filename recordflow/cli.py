@@ -148,10 +148,14 @@ def _query(arguments: Namespace, warehouse: Warehouse) -> None:
 
 
 def _compact(arguments: Namespace, warehouse: Warehouse) -> None:
-    """Rewrite a table as one folder and print the folders that it no longer needs."""
-    table = warehouse.table(arguments.table)
-    table.compact()
-    print("\n".join(table.superseded()))
+    """Rewrite a table of many small writes as one folder."""
+    warehouse.table(arguments.table).compact()
+
+
+def _superseded(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Print the folders that a table no longer needs, for a retention policy to remove."""
+    for path in warehouse.table(arguments.table).superseded():
+        print(path)
 
 
 def _source(arguments: Namespace) -> str:
@@ -232,6 +236,7 @@ def _parser() -> ArgumentParser:
     add = add_job("import", _import, reads=True)
     add("table", help="name of a table in the source")
 
-    add = add_job("compact", _compact)
-    add("table", help="name of a table in the warehouse")
+    for name, job in {"compact": _compact, "superseded": _superseded}.items():
+        add = add_job(name, job)
+        add("table", help="name of a table in the warehouse")
     return parser

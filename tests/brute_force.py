@@ -3,7 +3,7 @@
 import json
 import re
 import unicodedata
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import groupby
 from xml.etree.ElementTree import Element, ParseError, XMLPullParser
 
@@ -24,6 +24,23 @@ def title_key(title: str | None) -> str:
     return "".join(filter(str.isalpha, "".join(kept)))
 
 
+def clean_doi(text: str) -> str | None:
+    prefix = r"\A(doi:|info:doi/|https?://(dx\.)?doi\.(org|example)/)"
+    rest = re.sub(prefix, "", text.lower().strip(" ")).strip(" ")
+    return rest if re.fullmatch(r"10\.\d{4,9}/\S+", rest, re.ASCII) else None
+
+
+def date_of(parts: tuple[str | None, ...]) -> date | None:
+    year, *rest = "-".join(part for part in parts if part is not None).strip(" ").split("-")
+    is_numeric = all(part.isascii() and part.isdigit() for part in (year, *rest))
+    if not is_numeric or len(year) != 4 or len(rest) > 2 or any(len(part) > 2 for part in rest):
+        return None
+    try:
+        return date(*map(int, [year, *rest, 1, 1][:3]))
+    except ValueError:
+        return None
+
+
 def read_file(body: str, file_format: FileFormat) -> tuple[bool, list[dict]]:
     """Whether the file is readable as a whole, and its records in their landed shape."""
     schema = file_format.landed_schema()

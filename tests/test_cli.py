@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recordflow.cli import main
+from recordflow.plans.harvest.queries import harvest_frontier
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, REGISTRY, REPOSITORY
 from recordflow.sources.formats import DIRECTORY_FILES
@@ -33,6 +34,12 @@ def test_from_delivered_files_to_reports(spark, run, warehouse, odd_dir, odd_tab
     run("directory", "--files", inputs.restored_archive("directory", DIRECTORY_FILES))
     assert not warehouse.table("directory_articles").read().isEmpty()
 
+    run("merge")
+    run("follow", "feed-volume")
+    run("harvest", "stream", "--recorded-pages", f"{odd_dir}/publisher_pages.parquet")
+    assert not warehouse.table("feed_volume").read().isEmpty()
+    assert harvest_frontier(spark, warehouse.root).isEmpty()
+
     for name in ("authorships", "best_repository_copy", "doi_cleanup"):
         run("query", name)
         assert_same_rows(warehouse.table(f"results/{name}").read(), specified(name, **delivered))
@@ -50,12 +57,28 @@ def test_harvesting_on_top_of_earlier_results(run, warehouse, odd_dir, odd_table
     assert results.read().count() == earlier + len(specified("harvest_frontier", odd_dir))
 
     run("compact", "harvest_results")
+    run("superseded", "harvest_results")
     assert len(capsys.readouterr().out.split()) == 3
     run("follow", "harvest-progress")
     expected = specified("harvest_progress", harvest_results=results.read().toArrow())
     assert_same_rows(warehouse.table("harvest_progress").read(), expected)
 
 
+@pytest.mark.parametrize(
+    "command, table, statement",
+    [
+        ("screen", "expectation_report", "expectation_report"),
+        ("follow doi-links", "doi_links", "first_doi_links"),
+        ("harvest content", "harvested_content", "registry_fetches"),
+    ],
+)
+def test_jobs_on_another_source(run, warehouse, odd_dir, command, table, statement):
+    offline = ["--recorded-pages", f"{odd_dir}/publisher_pages.parquet"]
+    run(*command.split(), "--source", odd_dir, *(offline if "harvest" in command else []))
+    expected = specified(statement, odd_dir)
+    assert_same_rows(warehouse.table(table).read().select(expected.column_names), expected)
+
+
 def test_loading_and_repairing_organisations(run, warehouse, odd_dir, odd_tables, tmp_path):
     snapshots = odd_tables["organisation_snapshots"]
     for pick, options in ((pc.min, []), (pc.max, ["--resync"])):

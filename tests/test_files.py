@@ -11,6 +11,7 @@ import pytest
 
 from recordflow.cli import available_queries
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
+from recordflow.plans.works.directory import articles
 from recordflow.plans.works.upkeep import stored_works
 from recordflow.sources import formats
 from recordflow.sources.deliveries import read_deliveries, restore_deliveries
@@ -18,7 +19,7 @@ from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import read_table
 from recordflow.streaming.feeds import run_feed
 from recordflow.streaming.runner import Streams
-from tests.brute_force import as_records, landed_rows, read_file, title_key
+from tests.brute_force import as_records, clean_doi, landed_rows, read_file, title_key
 from tests.support import assert_same_rows, dicts, input_rows, run_sql, specified
 
 QUERIES = available_queries()
@@ -102,17 +103,12 @@ def test_audit_accounts_for_every_file(spark, data_dir):
 
 
 def test_copies_are_attached_to_their_works(spark, data_dir):
-    def clean(identifier):
-        prefix = r"\A(doi:|info:doi/|https?://(dx\.)?doi\.(org|example)/)"
-        rest = re.sub(prefix, "", identifier.lower().strip(" ")).strip(" ")
-        return rest if re.fullmatch(r"10\.\d{4,9}/\S+", rest, re.ASCII) else None
-
     copies = [
         ("repository", work["identifier"], work["ids"]["doi"], work["title"])
         for work in dicts(specified("repository_works", data_dir))
     ]
     for article in dicts(directory_articles(data_dir)):
-        doi = next(filter(None, map(clean, article["identifiers"] or [])), None)
+        doi = next(filter(None, map(clean_doi, article["identifiers"] or [])), None)
         if article["article_id"] is not None:
             copies.append(("directory", article["article_id"], doi, article["title"]))
 
@@ -201,6 +197,39 @@ def test_xml_records_are_found_by_structure_not_by_their_look(spark):
     assert [header and header["identifier"] for header in headers] == ["</record>", "é last", None]
 
 
+def test_awkward_but_well_formed_xml_reads_as_in_python(spark):
+    random = Random(2)
+    texts = [
+        "a", " ", "\r\n", "&amp;", "&#233;", "<![CDATA[ <b> ]]>", "<!--c-->", "<?p q?>", "null"
+    ]
+    strangers = [
+        "",
+        "\n",
+        "stray text",
+        "<!--c-->",
+        "<other/>",
+        "<other><other>x</other><dc:title>y</dc:title><identifier>z</identifier></other>",
+    ]
+
+    def element(tag, *children):
+        attributes = random.choice(["", "", ' xml:lang="en"', ' xmlns="urn:x"'])
+        return f"<{tag}{attributes}>{''.join(children)}</{tag}>{random.choice(strangers)}"
+
+    def values(*tags):
+        chosen = random.choices(tags, k=random.randrange(5))
+        return [element(tag, *random.choices(texts, k=random.randrange(4))) for tag in chosen]
+
+    def record():
+        described = element("oai_dc:dc", *values("dc:title", "dc:creator"))
+        header = element("header", *values("identifier", "setSpec"))
+        return element("record", header, element("metadata", described))
+
+    start = '<all xmlns:dc="urn:dc" xmlns:oai_dc="urn:oai">'
+    files = [{"file_id": number, "body": f"{start}{record()}</all>"} for number in range(1500)]
+    expected = run_sql(ARTICLES, dump=landed_rows(files, formats.DIRECTORY_FILES))
+    assert_same_rows(articles(spark.createDataFrame(files)), expected)
+
+
 def test_a_file_is_numbered_by_the_last_number_in_its_name(spark, tmp_path):
     ids = {"feed-2024-07-01-17.json": 17, "-3.xml": -3, "dump.xml": None, "v2/0042_final.xml": 42}
     (tmp_path / "v2").mkdir()

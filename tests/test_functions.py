@@ -1,6 +1,7 @@
 import sys
 import unicodedata
 from datetime import UTC, date, datetime
+from itertools import product
 from random import Random
 
 import pytest
@@ -77,6 +78,13 @@ def test_date_from_parts(check):
     check(dates.date_from_parts, cases, "struct<year string, month string, day string>")
 
 
+def test_all_combinations_of_odd_date_parts_match_the_plain_python_version(check):
+    texts = [None, "", " ", "2020", "1500", "0", "00", "2", "02", "10", "13", "29", "31", "002"]
+    texts += ["-1", "+2020", "2020-02", "2 ", "\t2", "٢"]
+    cases = {parts: brute_force.date_of(parts) for parts in product(texts, repeat=3)}
+    check(dates.date_from_parts, cases, "struct<year string, month string, day string>")
+
+
 def test_year_or_day(check):
     unreadable = dict.fromkeys(["2020-05", "2020-13-45", "2020-5-6", " 2020", "soon", None])
     check(
@@ -104,6 +112,14 @@ def test_clean_doi(check):
     check(identifiers.clean_doi, dict.fromkeys(spellings, "10.1000/x") | dict.fromkeys(others))
 
 
+def test_all_combinations_of_doi_spellings_match_the_plain_python_version(check):
+    gaps = ["", " ", "\t", "\n", "\x0b", "\xa0", "\u2028"]
+    prefixes = ["", "DOI:", "doi", "https://dx.doi.example/", "https://doiXorg/", "doi:doi:"]
+    bodies = ["10.1234/İ", "10.123456789/a", "10.1234567890/a", "10.١٢٣٤/a", "10.1234/"]
+    texts = set(map("".join, product(gaps, prefixes, gaps, bodies, gaps)))
+    check(identifiers.clean_doi, {spelling: brute_force.clean_doi(spelling) for spelling in texts})
+
+
 def test_first_marked_doi(check):
     cases = [
         (["10.1/bare", None, "DOI: 10.1/A", "doi:10.1/b"], " 10.1/a"),
