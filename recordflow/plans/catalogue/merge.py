@@ -80,11 +80,16 @@ def merged_work_key() -> Column:
 
 
 def _scored_biomed_keys(works: DataFrame) -> DataFrame:
-    return biomed_keys(works, QUALITY.mask(_biomed_fields()).alias("biomed_filled"))
+    return biomed_keys(works, _filled(_biomed_fields()).alias("biomed_filled"))
 
 
 def _scored_registry_keys(works: DataFrame) -> DataFrame:
-    return registry_keys(works, QUALITY.mask(_registry_fields()).alias("registry_filled"))
+    return registry_keys(works, _filled(_registry_fields()).alias("registry_filled"))
+
+
+def _filled(fields: dict[str, Column]) -> Column:
+    # The list of family names is null just when the list of authors is, and far less to read.
+    return QUALITY.mask(fields | {"authors": F.col("authors.family")})
 
 
 def _best_links(biomed: DataFrame, registry: DataFrame) -> DataFrame:

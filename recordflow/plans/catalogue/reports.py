@@ -34,9 +34,10 @@ def conflicts(biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
         F.col("doi").alias("registry_doi"),
         facts(utc_year(F.col("created_date"))).alias("theirs"),
     )
+    # A plain explode would have Spark build the facts twice, first to check that there are any.
     return (
         skew_join(biomed, registry, ["key"])
-        .select("*", F.explode("ours").alias("field_name", "biomed_value"))
+        .select("*", F.explode_outer("ours").alias("field_name", "biomed_value"))
         .withColumn("registry_value", F.col("theirs")[F.col("field_name")])
         .where(F.col("biomed_value") != F.col("registry_value"))
         .drop("key", "ours", "theirs")

@@ -54,6 +54,7 @@ def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_each_release(spark: SparkSession, data_dir: str) -> Table:
     snapshots = Inputs(spark, data_dir).snapshots()
     table = Warehouse.for_session(spark).table(register.ORGANISATIONS_TABLE)
+    # Without any release, loading an empty one still creates the table.
     for day in register.release_dates(snapshots) or [None]:
         register.load_release(register.release(snapshots, day), table)
     return table

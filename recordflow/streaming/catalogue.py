@@ -56,9 +56,7 @@ def keep_catalogue(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage
     warehouse = streams.warehouse
 
     def apply(portion: DataFrame) -> None:
-        parts = {
-            feed: portion.dropna(subset=feed.name).select(f"{feed.name}.*") for feed in records
-        }
+        parts = {feed: _records_of(feed, portion) for feed in records}
         if warehouse.table(MERGED_TABLE).exists():
             update_catalogue(parts, warehouse)
         else:
@@ -82,6 +80,10 @@ def keep_doi_links(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage
     )
 
 
+def _records_of(feed: Feed, both: DataFrame) -> DataFrame:
+    return both.dropna(subset=feed.name).select(f"{feed.name}.*")
+
+
 def _link_sightings(portion: DataFrame, warehouse: Warehouse) -> None:
     """Keep the first sighting of each pmid with a DOI, and of each registry DOI (null pmid).
 
