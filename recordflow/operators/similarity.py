@@ -103,7 +103,8 @@ def _sharing_rare_pieces(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _meet(lefts: DataFrame, rights: DataFrame, key: str) -> DataFrame:
-    met = skew_join(_side(lefts, "left"), _side(rights, "right"), [key])
+    # Spark's size estimates overlook that each text has many keys, so it must not broadcast a side.
+    met = skew_join(_side(lefts, "left").hint("merge"), _side(rights, "right"), [key])
     return met.select("left_id", "right_id")
 
 
