@@ -99,3 +99,22 @@ def test_an_update_that_is_stopped_twice_publishes_its_changes_once(
     assert_same_rows(warehouse.table(CHANGES_TABLE).read(), published)
     assert_same_rows(warehouse.table(MERGED_TABLE).read(), sources.expected("merged_works"))
     assert_same_rows(stored_works(REGISTRY, warehouse), sources.expected("registry_works"))
+
+
+def test_a_doi_that_is_spelled_like_the_key_of_a_pmid_stays_a_work_of_its_own(
+    spark, odd_tables, warehouse
+):
+    def delivery(biomed, registry):
+        return {
+            feed: spark.createDataFrame(
+                pa.Table.from_pylist(records, odd_tables[feed.table("records")].schema)
+            )
+            for feed, records in {BIOMED: biomed, REGISTRY: registry}.items()
+        }
+
+    without_doi = {"record_id": 1, "medlinecitation": {"pmid": {"_value": 7}}}
+    build_catalogue(delivery([without_doi], []), warehouse)
+    changes = update_catalogue(delivery([], [{"record_id": 1, "doi": "pmid:7"}]), warehouse)
+    assert changes.select("work_key", "change_type").collect() == [("pmid:7", "inserted")]
+    works = warehouse.table(MERGED_TABLE).read().select("pmid", "doi")
+    assert set(works.collect()) == {(7, None), (None, "pmid:7")}
