@@ -2,6 +2,7 @@
 
 import re
 
+from pyarrow import NativeFile
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -33,14 +34,27 @@ class Location:
         return sorted(match.getPath().toString() for match in matches)
 
 
-def write_file(uri: str, content: bytes) -> None:
-    """Write one file from inside a task. Doing so again, as a retried task does, is harmless."""
-    local = re.match(r"file:(?://)?(/.*)", uri)
-    if local:
-        filesystem, path = arrow_fs.LocalFileSystem(), local[1]
-    else:
-        filesystem, path = arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+def create_file(uri: str) -> NativeFile:
+    """Open a file for writing from inside a task."""
+    filesystem, path = _resolve(uri)
     if filesystem.type_name == "local":
         filesystem.create_dir(path.rpartition("/")[0])
-    with filesystem.open_output_stream(path, compression=None) as stream:
+    return filesystem.open_output_stream(path, compression=None)
+
+
+def open_file(uri: str) -> NativeFile:
+    """Open a file for reading at any offset from inside a task."""
+    filesystem, path = _resolve(uri)
+    return filesystem.open_input_file(path)
+
+
+def write_file(uri: str, content: bytes) -> None:
+    """Write one file from inside a task. Doing so again, as a retried task does, is harmless."""
+    with create_file(uri) as stream:
         stream.write(content)
+
+
+def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    if local := re.match(r"(?:file:(?://)?)?(/.*)", uri):
+        return arrow_fs.LocalFileSystem(), local[1]
+    return arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
