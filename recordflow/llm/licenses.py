@@ -127,7 +127,8 @@ class _Phrase:
 
     def _verify(self, text: str, start: int) -> tuple[int, int, int] | None:
         for edits, pattern in enumerate(self.patterns):
-            match = pattern.search(text, max(start - edits, 0), start + len(self.text) + edits + 1)
+            first, end = max(start - edits - 1, 0), start + len(self.text) + edits + 1
+            match = pattern.search(text, first, end)
             if match and self.exact.issubset(match[0].split(" ")):
                 return edits, *match.span()
         return None
