@@ -26,7 +26,8 @@ DOCUMENTS_PER_LANGUAGE = 5_000
 # Bounds the model, which holds 8 bytes for each language and piece.
 MAX_LANGUAGES = 500
 ITERATIONS = 3
-PSEUDO_COUNT = 0.01
+# The share of each language's probability that is spread evenly over all pieces, seen or not.
+SMOOTHING = 0.01
 MIN_SCORE = 0.5
 
 _SLICE_BYTES = 2**22
@@ -181,7 +182,8 @@ def _reestimate(model: LanguageModel, words: DataFrame) -> LanguageModel:
     expected = words.mapInArrow(expect, "cell long, uses double")
     totals = expected.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     shared.unpersist()
-    counts = np.full(model.probabilities.shape, PSEUDO_COUNT)
-    counts.flat[totals["cell"].to_numpy()] += totals["uses"].to_numpy()
-    probabilities = np.maximum(counts / counts.sum(axis=1, keepdims=True), LEAST_PROBABILITY)
+    counts = np.zeros(model.probabilities.shape)
+    counts.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
+    seen = (1 - SMOOTHING) * counts / counts.sum(axis=1, keepdims=True).clip(min=1)
+    probabilities = seen + max(SMOOTHING / model.vocabulary.size, LEAST_PROBABILITY)
     return LanguageModel(model.vocabulary, model.languages, probabilities)
