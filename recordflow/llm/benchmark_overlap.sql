@@ -7,16 +7,22 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
+), numbered AS (
+    SELECT is_item, id, text_no, len(words) AS size, unnest(words) AS word,
+        generate_subscripts(words, 1) AS first
+    FROM (SELECT *, row_number() OVER () AS text_no FROM split)
+), ahead AS (
+    SELECT is_item, id, size, first, list(word) OVER (
+        PARTITION BY text_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM numbered
 ), windows AS (
-    SELECT id::VARCHAR AS item_id, least(len(words), 10) AS width, unnest(list_transform(
-        range(1, greatest(len(words) - 9, 1) + 1), lambda i: array_to_string(words[i:i + 9], ' '))) AS run
-    FROM split
-    WHERE is_item AND len(words) > 0
+    SELECT DISTINCT id::VARCHAR AS item_id, len(words) AS width, words AS run
+    FROM ahead
+    WHERE is_item AND len(words) = least(size, 10)
 ), runs AS (
-    SELECT id, unnest(list_transform(range(1, len(words) - width + 2), lambda i:
-        {'first': i, 'run': array_to_string(words[i:i + width - 1], ' ')}), recursive := true)
-    FROM split, (SELECT DISTINCT width FROM windows)
-    WHERE NOT is_item
+    SELECT id, first, words[1:width] AS run
+    FROM ahead, (SELECT DISTINCT width FROM windows)
+    WHERE NOT is_item AND width <= len(words)
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items

@@ -126,7 +126,7 @@ class _ItemIndex:
         encoded = words.values.dictionary_encode()
         numbers = encoded.indices.to_numpy().tolist()
         sequences = [numbers[first:end] for first, end in pairwise(words.bounds)]
-        self.vocabulary = encoded.dictionary
+        self.window, self.vocabulary = window, encoded.dictionary
         self.automaton = SuffixAutomaton(sequences)
 
         self.items_of: dict[tuple[int, int], set[str]] = defaultdict(set)
@@ -161,7 +161,8 @@ class _ItemIndex:
                         hits = found[text]
                         hits.spans.append((end - window[0], end))
                         hits.windows.add(window)
-                        hits.longest_match = max(hits.longest_match, length)
+                        matched = length if length >= self.window else window[0]
+                        hits.longest_match = max(hits.longest_match, matched)
         for hits in found.values():
             hits.item_ids.update(*(self.items_of[window] for window in hits.windows))
         return found
