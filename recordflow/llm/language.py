@@ -63,7 +63,10 @@ class LanguageModel:
         occurrences = encoded.indices.to_numpy()
         text_of = np.repeat(np.arange(len(texts)), words.counts)
         rows = []
-        for pieces in (*self.probabilities, np.full(self.vocabulary.size, 1 / self.vocabulary.size)):
+        for pieces in (
+            *self.probabilities,
+            np.full(self.vocabulary.size, 1 / self.vocabulary.size),
+        ):
             of_part = lattice.log_likelihoods(pieces)
             of_word = np.bincount(word_of_part, of_part, len(encoded.dictionary))
             rows.append(np.bincount(text_of, of_word.take(occurrences), len(texts)))

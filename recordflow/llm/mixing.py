@@ -32,14 +32,14 @@ class Mix:
     seed: int
 
     def shares(self) -> DataFrame:
-        """Each input row's `doc_id`, `size`, `source_size`, `target`, tokens `taken` and `source`."""
+        """Each input row's `doc_id`, `size`, `source_size`, `target`, `taken` and `source`."""
         uses = self.schedule.groupBy("document").agg(F.count("*").alias("uses"))
         rows = _with_source(skew_join(self.sizes, uses, ["document"], "left"), self.targets)
         taken = (F.col("size") * F.coalesce("uses", F.lit(0))).alias("taken")
         return rows.select("document.doc_id", "size", "source_size", "target", taken, "source")
 
     def take(self, docs: DataFrame, position: str | None = None) -> DataFrame:
-        """The rows of the planned `docs`, once for each use, with their `position` if it is named."""
+        """The rows of the planned `docs`, once for each use, with a `position` if it is named."""
         whole = docs.select(_document(self.seed), F.struct("*").alias("row"))
         uses = skew_join(whole, self.schedule.select("document", "position"), ["document"])
         columns = {name: F.col("row")[name] for name in docs.columns}
@@ -80,7 +80,9 @@ def plan_mix(
     sources, budget = _with_targets(sizes, weight, budget_share, max_epochs, folder)
 
     shuffled = [F.asc_nulls_last("document.source"), "document.draw", "document.doc_id"]
-    queues = with_totals_before(packets.where("size > 0"), shuffled, {"before": F.col("size")}, folder)
+    queues = with_totals_before(
+        packets.where("size > 0"), shuffled, {"before": F.col("size")}, folder
+    )
     epochs = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1)))
     served = F.col("epoch") * F.col("source_size") + F.col("before") - F.col("source_offset")
     finish = ((served + F.col("size")) / F.col("target")).alias("finish")
@@ -96,7 +98,9 @@ def plan_mix(
 
 def _document(seed: int) -> Column:
     draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw")
-    return F.struct("doc_id", F.col("source").cast("string").alias("source"), draw).alias("document")
+    return F.struct(
+        "doc_id", F.col("source").cast("string").alias("source"), draw
+    ).alias("document")
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -125,6 +129,10 @@ def _with_targets(
     counters = {"capped_size": F.col("source_size"), "capped_weight": F.col("weight")}
     supposed = with_totals_before(sources.where("weight > 0"), order, counters, folder)
     left_over = budget - max_epochs * F.col("capped_size").cast("double")
-    level = supposed.agg(F.max(F.try_divide(left_over, (all_weights or 0) - F.col("capped_weight"))))
+    level = supposed.agg(
+        F.max(F.try_divide(left_over, (all_weights or 0) - F.col("capped_weight")))
+    )
     by_weight = F.col("weight").cast("double") * (level.first()[0] or 0.0)
-    return sources.withColumn("target", F.least(by_weight, max_epochs * F.col("source_size"))), budget
+    return sources.withColumn(
+        "target", F.least(by_weight, max_epochs * F.col("source_size"))
+    ), budget

@@ -161,7 +161,9 @@ class _Linker:
 
     def groups(self) -> DataFrame:
         """The `group` of each `doc_id` that shares a bucket, equal for all that are linked."""
-        spokes = self.entries.select(F.col("pivot").alias("source"), F.col("doc_id").alias("target"))
+        spokes = self.entries.select(
+            F.col("pivot").alias("source"), F.col("doc_id").alias("target")
+        )
         tested = self._verify(spokes.where("source != target").distinct())
         links = tested.where("linked")
         itself = self.profiles.select("doc_id", F.col("doc_id").alias("group"))
@@ -181,7 +183,9 @@ class _Linker:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         for end in ("target", "source"):
-            words = self.profiles.select(F.col("doc_id").alias(end), F.col("words").alias(f"{end}s"))
+            words = self.profiles.select(
+                F.col("doc_id").alias(end), F.col("words").alias(f"{end}s")
+            )
             pairs = skew_join(pairs, words, [end])
         linked = text_function(self.likeness.verify, pa.bool_(), _SLICE_BYTES)("sources", "targets")
         return written(pairs.select("source", "target", linked.alias("linked")), self.folder)
@@ -207,7 +211,9 @@ class _Linker:
         listed = text_function(self.likeness.shingle_lists, pa.list_(pa.int64()), _SLICE_BYTES)
         held = crowd.select("doc_id", listed("words").alias("shingles"))
         holders = held.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        single = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+        single = holders.agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
+        ).where("n = 1")
         counts = single.groupBy("doc_id").agg(F.count("*").alias("private"))
 
         sized = crowded.join(self.profiles.select("doc_id", "size"), "doc_id")
@@ -215,7 +221,9 @@ class _Linker:
         judged = skew_join(sized.join(counts, "doc_id", "left"), smallest, ["bucket"])
         private = F.coalesce("private", F.lit(0))
         union = F.greatest("size", F.col("smallest") + private)
-        hopeful = judged.where(F.col("size") - private + _ROUNDING >= self.likeness.threshold * union)
+        hopeful = judged.where(
+            F.col("size") - private + _ROUNDING >= self.likeness.threshold * union
+        )
         kept = others.select("bucket", "doc_id").union(hopeful.select("bucket", "doc_id"))
         return written(kept, self.folder)
 

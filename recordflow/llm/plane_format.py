@@ -51,7 +51,7 @@ class Layout:
         return planes if self.plane_bits == 8 else [np.packbits(plane & 1) for plane in planes]
 
     def join(self, planes: list[np.ndarray]) -> np.ndarray:
-        """The reverse of `split`. Bit planes give zeros after the ids, up to a multiple of eight."""
+        """The reverse of `split`. Bit planes add zeros up to a multiple of eight ids."""
         planes = planes if self.plane_bits == 8 else [np.unpackbits(plane) for plane in planes]
         ids = sum(plane.astype(ID_TYPE) << shift for plane, shift in zip(planes, self.shifts))
         return ids[: self.block_size]

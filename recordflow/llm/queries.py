@@ -96,7 +96,7 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's license labels, the places of the base phrases, and its best match's score."""
+    """Each document's license labels, the places of the base phrases, and its best score."""
 
     def labels(notices: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(notices.label)), ",")

@@ -48,7 +48,9 @@ _STRETCH = np.dtype([("owner", "<i8"), ("start", "<i4"), ("windows", "<i4")])
 
 def _messages(*payload: str) -> pa.Schema:
     """Rows that pass between a shard and a bucket. Each payload holds one packed array."""
-    return pa.schema({"shard": pa.int64(), "bucket": pa.int64(), **dict.fromkeys(payload, "binary")})
+    return pa.schema(
+        {"shard": pa.int64(), "bucket": pa.int64(), **dict.fromkeys(payload, "binary")}
+    )
 
 
 _REPORTS = _messages("prints", "counts")
@@ -79,7 +81,9 @@ def remove_repeats(
     as the largest. An empty table gives no rows, and other columns are ignored.
     """
     if not anchors.SHORTEST_WINDOW <= window <= anchors.LONGEST_WINDOW:
-        raise ValueError(f"A window has {anchors.SHORTEST_WINDOW} to {anchors.LONGEST_WINDOW} bytes.")
+        raise ValueError(
+            f"A window has {anchors.SHORTEST_WINDOW} to {anchors.LONGEST_WINDOW} bytes."
+        )
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), content.alias("text"))
     copies, size = _whole_copies(texts)
@@ -117,8 +121,12 @@ def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         size = (F.length("text") + _STRETCH.itemsize).alias("size")
         digests = written(texts.select("doc_id", digest, size), folder)
-        firsts = digests.groupBy("digest").agg(F.min(_rank()).alias("first"), F.count("*").alias("n"))
-        later = skew_join(digests, firsts.where("n > 1"), ["digest"]).where(_rank() > F.col("first"))
+        firsts = digests.groupBy("digest").agg(
+            F.min(_rank()).alias("first"), F.count("*").alias("n")
+        )
+        later = skew_join(
+            digests, firsts.where("n > 1"), ["digest"]
+        ).where(_rank() > F.col("first"))
         return written(later.select("doc_id", "digest")), digests.agg(F.sum("size")).first()[0] or 0
 
 
@@ -178,7 +186,9 @@ class _Search:
             pack(prints[chosen], np.searchsorted(chosen, bounds))
             for chosen in (np.flatnonzero(totals > 1), np.flatnonzero(totals > self.crowd))
         )
-        answers = _table(_ANSWERS, reports["shard"], reports["bucket"], shared=shared, crowded=crowded)
+        answers = _table(
+            _ANSWERS, reports["shard"], reports["bucket"], shared=shared, crowded=crowded
+        )
         return answers.filter(pc.field("shared") != b"")
 
     def sort_windows(self, shard: _Shard, answers: pa.Table) -> pa.Table:
@@ -222,7 +232,9 @@ class _Search:
     def cut(self, shard: _Shard, findings: pa.Table) -> pa.Table:
         size = len(shard.text)
         repeats, twins = unpack(findings["repeats"], _SPAN)[0], unpack(findings["twins"], _TWIN)[0]
-        is_repeat = covered(size, repeats["start"], repeats["end"]) | shard.windows_in(shard.is_copy)
+        is_repeat = covered(
+            size, repeats["start"], repeats["end"]
+        ) | shard.windows_in(shard.is_copy)
         is_repeat[twins["window"]] = is_repeat[twins["first"]]
         starts, ends = true_runs(is_repeat)
         removed = covered(size, starts, ends + self.window - 1)
@@ -235,7 +247,9 @@ class _Search:
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         kept = pack(shard.text[~removed], shard.bounds - bounds_of(ends - starts)[span_bounds])
         listed = pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans)
-        return pa.table([shard.rows["doc_id"], np.diff(shard.bounds), listed, kept], schema=_RESULTS)
+        return pa.table(
+            [shard.rows["doc_id"], np.diff(shard.bounds), listed, kept], schema=_RESULTS
+        )
 
     def _keys(self, prints: np.ndarray) -> np.ndarray:
         """Fingerprints with their bucket as the upper half, which a message need not repeat."""
@@ -254,7 +268,9 @@ class _Search:
 
         bucket_of = np.full(len(shard.text), -1, np.min_scalar_type(-self.shards))
         shared, crowded = among("shared"), among("crowded")
-        bucket_of[ranges(first[shared], count[shared])] = np.repeat(keys[shared] >> 32, count[shared])
+        bucket_of[
+            ranges(first[shared], count[shared])
+        ] = np.repeat(keys[shared] >> 32, count[shared])
         singly = ranges(first[crowded], count[crowded])
         bucket_of[singly] = self._keys(anchors.fingerprints(shard.text, singly, self.window)) >> 32
         return bucket_of
@@ -309,4 +325,6 @@ def _table(schema: pa.Schema, shard, bucket, **payload) -> pa.Table:
     """Messages from or to one shard, or a column of shards. Absent payloads are null."""
     shard = pa.repeat(shard, len(bucket)) if isinstance(shard, int) else shard
     given = {"shard": shard, "bucket": bucket, **payload}
-    return pa.table([given.get(name, pa.nulls(len(bucket))) for name in schema.names], schema=schema)
+    return pa.table(
+        [given.get(name, pa.nulls(len(bucket))) for name in schema.names], schema=schema
+    )

@@ -67,7 +67,9 @@ class Lattice:
                 end += 1
                 piece = vocabulary.piece_at[node]
                 complete = np.flatnonzero(piece >= 0)
-                self._arcs.append((self._first[word[complete]] + start, end - start, piece[complete]))
+                self._arcs.append(
+                    (self._first[word[complete]] + start, end - start, piece[complete])
+                )
                 going_on = np.flatnonzero((node > 0) & (lengths[word] > end))
                 word, node = word[going_on], node[going_on]
 

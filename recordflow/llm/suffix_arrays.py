@@ -45,7 +45,8 @@ def _leading_symbols(text: np.ndarray) -> tuple[np.ndarray, int]:
     """The first symbols of each suffix packed into one number, and how many they are."""
     codes = np.cumsum(np.bincount(text, minlength=256) > 0)
     bits = max(int(codes[-1]).bit_length(), 4)
-    symbols, keys, depth = codes.astype(np.int16).take(text), np.zeros(len(text), np.int64), 63 // bits
+    symbols, depth = codes.astype(np.int16).take(text), 63 // bits
+    keys = np.zeros(len(text), np.int64)
     for offset in range(depth):
         keys <<= bits
         keys[: max(len(text) - offset, 0)] |= symbols[offset:]

@@ -110,5 +110,7 @@ def _documents(reader: PlaneReader, file_start: int) -> Iterator[pa.RecordBatch]
     bounds = bounds_of(reader.documents["n_tokens"].to_numpy())
     for first, end in pairwise(run_bounds(bounds[:-1] // _TOKENS_AT_ONCE)):
         ids = pack(reader.read(bounds[first], bounds[end]), bounds[first : end + 1] - bounds[first])
-        listed = reader.documents[first:end].add_column(1, "start", [file_start + bounds[first:end]])
+        listed = reader.documents[first:end].add_column(
+            1, "start", [file_start + bounds[first:end]]
+        )
         yield from listed.append_column("ids", ids).to_batches()

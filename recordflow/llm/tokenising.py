@@ -45,7 +45,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = [
+            token.content for token in self._tokenizer.get_added_tokens_decoder().values()
+        ]
         self._may_cut = _is_plain_byte_level(json.loads(Path(path).read_bytes()))
         self._remembered: dict[str, bytes] = {}
         self.end_id = end_id

@@ -71,7 +71,9 @@ def top_k(
     state, width = asked.rows.withColumn("low", F.lit(-reach).cast("long")), 2 * reach + 1
     while width > 1:
         width = -(-width // bins)
-        counts = over_tiles(state, partial(_histograms, width, bins), "vec_id long, bin long, n long")
+        counts = over_tiles(
+            state, partial(_histograms, width, bins), "vec_id long, bin long, n long"
+        )
         narrowed = state.join(_bin_of_kth(counts, k), "vec_id")
         low = (F.col("low") + F.col("bin") * width).alias("low")
         state = written(narrowed.select("vec_id", "vector", low), folder)

@@ -21,7 +21,9 @@ CLASHING = """overlap _overlap findings scan prediction row digest shard bucket
 
 def prose(seed, words: int, lang: str = "aa") -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -43,12 +43,20 @@ def test_blocks_of_items_change_nothing(spark):
 
 def test_spans_are_cut_and_covered_documents_go(spark):
     item, filler = prose(1, 14, "bb"), prose(2, 30, "cc")
-    rows = [(1, f"{filler} {item}. End"), (2, f"{item} too"), (3, filler), (3, filler), (None, None)]
+    rows = [
+        (1, f"{filler} {item}. End"),
+        (2, f"{item} too"),
+        (3, filler),
+        (3, filler),
+        (None, None),
+    ]
     docs = documents(spark, rows)
     cleaned = decontaminate(docs, frame_of(spark, [(1, item)], ITEMS))
     kept = by_id(cleaned)
     assert cleaned.columns == docs.columns and cleaned.count() == 4
-    assert {key: row["text"] for key, row in kept.items()} == {1: f"{filler} \n. End", 3: filler, None: None}
+    assert {
+        key: row["text"] for key, row in kept.items()
+    } == {1: f"{filler} \n. End", 3: filler, None: None}
     assert kept[1]["n_chars"] == len(kept[1]["text"]) and kept[1]["overlap"] == 7
     plan = final_plan(cleaned)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -23,7 +23,9 @@ def segmentations(word: bytes) -> list[list[int]]:
     if not word:
         return [[]]
     starts = [number for number, piece in enumerate(PIECES) if word.startswith(piece)]
-    return [[first, *rest] for first in starts for rest in segmentations(word[len(PIECES[first]) :])]
+    return [
+        [first, *rest] for first in starts for rest in segmentations(word[len(PIECES[first]) :])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +71,15 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def test_odd_texts(spark, model):
     late_majority = f"{prose(1, 2_000, 'aa')} {prose(1, 400_000, 'cc')}"
-    texts = [prose(99, 3, "bb").upper(), "kalomi" * 50_000, late_majority, "这是中文句子", None, "", "1 – ½"]
+    texts = [
+        prose(99, 3, "bb").upper(),
+        "kalomi" * 50_000,
+        late_majority,
+        "这是中文句子",
+        None,
+        "",
+        "1 – ½",
+    ]
     docs = documents(spark, texts)
     found = dicts(identify_language(docs, model).orderBy("doc_id"))
     assert model.languages == ("aa", "bb", "cc")

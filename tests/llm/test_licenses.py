@@ -5,7 +5,11 @@ from recordflow.llm.queries import license_notices
 from tests.llm.support import by_id, documents, folder_of, prose, words_of
 from tests.support import dicts, input_rows
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def assert_base_places(spark, folder: str) -> None:
@@ -16,7 +20,9 @@ def assert_base_places(spark, folder: str) -> None:
             (start, label)
             for phrase, label in BASE.items()
             for start, word in enumerate(words)
-            if phrase.startswith(word) and words[start : start + len(phrase.split())] == phrase.split()
+            if phrase.startswith(word) and words[
+                start : start + len(phrase.split())
+            ] == phrase.split()
         ]
         starts, labels = [start for start, _ in places], {label for _, label in places}
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))
@@ -31,9 +37,24 @@ def test_the_sample_gives_every_exact_place(spark, sample_dir):
 
 
 def test_odd_texts_give_every_exact_place(spark, tmp_path):
-    texts = [None, "", "CC-BY-NC", "cc cc by nc cc_by_nc", "acc by nc", "cc by ncé", "cc by nc " * 3_000]
-    texts += ["thunder the MIT license", "under the under\nthe MIT license", "under the MIT licenses"]
-    texts += ["Apache License, Version 20", f"{prose(1, 200_000, 'bb')} Apache License, Version 2.0"]
+    texts = [
+        None,
+        "",
+        "CC-BY-NC",
+        "cc cc by nc cc_by_nc",
+        "acc by nc",
+        "cc by ncé",
+        "cc by nc " * 3_000,
+    ]
+    texts += [
+        "thunder the MIT license",
+        "under the under\nthe MIT license",
+        "under the MIT licenses",
+    ]
+    texts += [
+        "Apache License, Version 20",
+        f"{prose(1, 200_000, 'bb')} Apache License, Version 2.0",
+    ]
     assert_base_places(spark, folder_of(tmp_path, documents=documents(spark, texts)))
 
 
@@ -56,7 +77,11 @@ def test_seeds_lose_no_text_within_the_edit_bound(spark):
 
     def with_one_edit(text: str) -> set[str]:
         cuts = [(text[:place], text[place:]) for place in range(len(text))]
-        return {head + new + tail[skip:] for head, tail in cuts for new, skip in [("z", 0), ("z", 1), ("", 1)]}
+        return {
+            head + new + tail[skip:]
+            for head, tail in cuts
+            for new, skip in [("z", 0), ("z", 1), ("", 1)]
+        }
 
     texts = sorted({twice for once in with_one_edit(phrase) for twice in with_one_edit(once)})
     docs = documents(spark, [f"so {text} ends" for text in texts], clashing=False)

@@ -21,16 +21,19 @@ ARTICLE = f"<h1>Flood</h1><p>{ONE}<h2>Next</h2><ul><li>Pumps<li>Sand</ul><p>{TWO
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}"
     f"<footer>{NOISE}</footer></article></main><aside><p>{NOISE}</aside><form><p>{NOISE}</form>",
-    "named": f'<div class="cookie-notice">{NOISE}</div><div class="page has-sidebar"><div id="story">'
+    "named": f'<div class="cookie-notice">{NOISE}</div>'
+    '<div class="page has-sidebar"><div id="story">'
     f'{ARTICLE}<div class="adSlot">{NOISE}</div></div><div class="sidebar"><p>{NOISE}</div></div>'
     f'<section id="comments"><article><p>{NOISE}</article></section>',
     "anonymous": f'<div class="a"><ul>{MENU}</ul></div><div class="b">{ARTICLE}</div>'
     '<div class="c"><p>Follow us.<p>Made with care</div><div class="d">Since 1999, all ours.</div>',
     "flat": f"<div><ul>{MENU}</ul></div><div>Welcome back.</div>{ARTICLE}<div>Since 1999.</div>",
-    "table": f'<table><tr><td class="l"><ul>{MENU}</ul><td class="m">{ARTICLE}<tr><td>Since 1999.</table>',
+    "table": f'<table><tr><td class="l"><ul>{MENU}</ul><td class="m">{ARTICLE}'
+    '<tr><td>Since 1999.</table>',
     "titled": f"<article><header><h1>Flood</h1><p>By A. Roe</header><div>{ARTICLE[14:]}</div>"
     f"<ul class='more'>{MENU}</ul></article>",
-    "in a form": f'<form><div class="x">{ARTICLE}<p hidden>{NOISE}</p><button>Send</button></div></form>',
+    "in a form": f'<form><div class="x">{ARTICLE}<p hidden>{NOISE}</p>'
+    '<button>Send</button></div></form>',
 }
 
 
@@ -41,7 +44,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_text_is_decoded_and_spaced():
-    page = """<article><P title="a>b">A&amp;B&nbsp;&#233;&#x41; <b>bo</b>ld\n\t<a href=x>link</a><br>1 < 2
+    page = """<article><P title="a>b">A&amp;B&nbsp;&#233;&#x41; <b>bo</b>ld
+        \t<a href=x>link</a><br>1 < 2
         <script>document.write("</p><p>no")</script><style>p{}</style><br> <br>&lt;p&gt; &amp;lt;"""
     assert main_text(page) == "A&B éA bold link 1 < 2\n<p> &lt;"
 
@@ -64,7 +68,8 @@ def test_odd_rows(spark):
     assert extract_main_text(frame_of(spark, [], schema)).isEmpty()
 
 
-PARTS = "< > </ p div li td a h1 br svg script <p> <li> <td> </p> <!-- --> = \" ' / &# 9 ; x".split()
+PARTS = "< > </ p div li td a h1 br svg script <p> <li> <td> </p>".split()
+PARTS += "<!-- --> = \" ' / &# 9 ; x".split()
 
 
 @settings(max_examples=500, deadline=None)
@@ -73,7 +78,9 @@ def test_any_markup_gives_trimmed_blocks(page):
     assert all(line and line == " ".join(line.split()) for line in main_text(page).splitlines())
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>", "<a b='", '<a b="x', "<!--", "</i>", "9", "<li><ul>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>", "<a b='", '<a b="x', "<!--", "</i>", "9", "<li><ul>"]
+)
 def test_time_is_linear_in_hostile_markup(unit):
     started = time.process_time()
     main_text("&#" + unit * 30_000)

@@ -65,7 +65,9 @@ def test_odd_rows_meet_their_targets_however_they_are_partitioned(spark, setting
 def test_every_stretch_of_the_mix_has_the_wanted_proportions(spark):
     docs = documents(spark, [(key, f"w{key}", None, "abc"[key % 3]) for key in range(600)])
     weight = F.when(F.col("source") == "a", 0.75).when(F.col("source") == "b", 0.25)
-    mixed = dicts(plan_mix(docs, weight, budget_share=1 / 3).take(docs, "position").orderBy("position"))
+    mixed = dicts(
+        plan_mix(docs, weight, budget_share=1 / 3).take(docs, "position").orderBy("position")
+    )
     assert [row["position"] for row in mixed] == list(range(200))
     for start in range(0, 200, 20):
         assert Counter(row["source"] for row in mixed[start : start + 20]) == {"a": 15, "b": 5}

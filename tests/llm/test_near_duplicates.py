@@ -28,7 +28,9 @@ def classes_by_all_pairs(texts: dict) -> dict:
     words = {key: words_of(text) for key, text in texts.items()}
     shingles = {}
     for key, own in words.items():
-        runs = Counter(tuple(own[start : start + 5]) for start in range(max(len(own) - 4, bool(own))))
+        runs = Counter(
+            tuple(own[start : start + 5]) for start in range(max(len(own) - 4, bool(own)))
+        )
         shingles[key] = {hash((run, time)) for run, times in runs.items() for time in range(times)}
 
     def alike(one, other) -> bool:
@@ -39,7 +41,9 @@ def classes_by_all_pairs(texts: dict) -> dict:
             return False
         if 9 * len(shingles[one] & shingles[other]) < 4 * (small + large):
             return False
-        return 5 * edit_distance(words[one], words[other]) <= max(len(words[one]), len(words[other]))
+        return 5 * edit_distance(words[one], words[other]) <= max(
+            len(words[one]), len(words[other])
+        )
 
     classes = {key: {key} for key in texts}
     for one, other in combinations(texts, 2):
@@ -104,7 +108,11 @@ def test_sketches_tell_the_order_of_equal_shingles():
     assert same == shouted and not set(same) & set(backwards)
 
 
-@given(st.lists(st.integers(0, 2), max_size=14), st.lists(st.integers(0, 2), max_size=14), st.integers(0, 9))
+@given(
+    st.lists(st.integers(0, 2), max_size=14),
+    st.lists(st.integers(0, 2), max_size=14),
+    st.integers(0, 9),
+)
 def test_banded_alignment_gives_the_edit_distance(one, other, limit):
     distance = edit_distance(one, other)
     found = order_minhash.banded_distance(np.array(one), np.array(other), limit)

@@ -78,7 +78,9 @@ def test_the_sample_gives_the_plain_spans_and_no_others(spark, sample_dir):
 
 def test_disguised_identifiers_are_mapped_back_and_masked(spark):
     lead = "😀 two​ dots [dot] then: "
-    found = by_id(find_personal_data(documents(spark, [f"{lead}{text}; bye" for _, text in DISGUISES])))
+    found = by_id(
+        find_personal_data(documents(spark, [f"{lead}{text}; bye" for _, text in DISGUISES]))
+    )
     for number, (kind, text) in enumerate(DISGUISES):
         span = {"kind": kind, "start": len(lead), "end": len(lead + text), "disguised": True}
         assert found[number]["spans"] == [span], text
@@ -86,7 +88,12 @@ def test_disguised_identifiers_are_mapped_back_and_masked(spark):
 
 
 def test_harmless_and_odd_rows_stay_as_they_are(spark):
-    texts = ["We met at home.Then one or two left.", "See it at shop.example", "Это просто текст", ""]
+    texts = [
+        "We met at home.Then one or two left.",
+        "See it at shop.example",
+        "Это просто текст",
+        "",
+    ]
     rows = [*enumerate(texts), (None, None), (None, None)]
     found = dicts(find_personal_data(documents(spark, rows)))
     assert [(row["spans"], row["masked_text"]) for row in found] == [([], text) for _, text in rows]

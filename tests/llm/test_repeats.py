@@ -43,8 +43,22 @@ def patchwork() -> list[tuple]:
         parts = [source[start : start + draw.randint(5, 120)] for start in starts]
         rows.append((key, prose(key, draw.randint(0, 2), "cc").join(parts)))
     own, long = prose(2, 20), prose(3, 25_000)
-    rows += [(600, own * 3), (600, own * 3), (600, "other"), (601, own), (None, own), (599, own[:70])]
-    rows += [(602, None), (603, ""), (604, "x" * 49), (605, "x" * 49), (606, "x" * 50), (607, "x" * 900)]
+    rows += [
+        (600, own * 3),
+        (600, own * 3),
+        (600, "other"),
+        (601, own),
+        (None, own),
+        (599, own[:70]),
+    ]
+    rows += [
+        (602, None),
+        (603, ""),
+        (604, "x" * 49),
+        (605, "x" * 49),
+        (606, "x" * 50),
+        (607, "x" * 900),
+    ]
     rows += [(608, "\0" * 70), (609, "a" + "\0" * 60), (610, long), (611, long), (612, long[9:-9])]
     return [*rows, (611, prose(4, 30))]
 
@@ -75,7 +89,11 @@ def test_tables_without_text(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff", b"a" * 40]), max_size=30).map(b"".join))
+@given(
+    st.lists(
+        st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff", b"a" * 40]), max_size=30
+    ).map(b"".join)
+)
 def test_suffixes_are_sorted_and_their_common_prefixes_right(text):
     content = np.frombuffer(text, np.uint8)
     order = suffix_array(content)

@@ -27,7 +27,10 @@ def tokenizer_path(name: str = presets.TOKENIZER) -> str:
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, presets.END_ID]
+    return lambda text: [
+        *tokenizer.encode(text or "", add_special_tokens=False).ids,
+        presets.END_ID,
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -39,13 +42,18 @@ def encoder():
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=10).map("".join), min_size=1, max_size=4))
 def test_encoding_by_parts_equals_encoding_whole_texts(encoder, ids_of, texts):
     ids, counts = encoder.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == list(map(ids_of, texts))
+    assert [
+        part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])
+    ] == list(map(ids_of, texts))
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, text = tokenizer_path("word_bpe_49k.json"), "It's  a Test.\nOf words"
     ids, _ = TextEncoder(path, 0).encode(pa.array([text]))
-    assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+    assert ids.tolist() == [
+        *Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids,
+        0,
+    ]
 
 
 @pytest.mark.parametrize("layout", [Layout(13, 17, 1), Layout(16, 17, 8), Layout(500, 32, 1)])
@@ -66,12 +74,16 @@ def test_any_run_of_ids_can_be_read(layout):
 
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
-def test_odd_rows_come_back_exactly_and_in_order(spark, tmp_path, settings, encoder, ids_of, plane_bits):
+def test_odd_rows_come_back_exactly_and_in_order(
+    spark, tmp_path, settings, encoder, ids_of, plane_bits
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(-3, None), (1, ""), (2, "twice"), (2, "twice"), (3, prose(0, 300_000, "bb"))]
     rows += [*((key, prose(key, 40, "cc")) for key in range(4, 60)), (None, "no id")]
     docs = documents(spark, rows[::-1])
-    write_tokens(docs, str(tmp_path), encoder, block_size=999, plane_bits=plane_bits, file_tokens=400)
+    write_tokens(
+        docs, str(tmp_path), encoder, block_size=999, plane_bits=plane_bits, file_tokens=400
+    )
     (tmp_path / "0000000000-000000-of-a-lost-task.planes").write_bytes(b"cut off")
 
     start = 0

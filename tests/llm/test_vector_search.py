@@ -18,7 +18,9 @@ def test_the_sample_gives_the_rows_of_the_statement(spark, sample_dir):
 def test_unusable_vectors_take_no_part(spark, tmp_path):
     vectors = [[0.5, -0.01], None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [], [1.0]]
     rows = [(20 * number, vector) for number, vector in enumerate([*vectors, [1.0, 2.0, 3.0]])]
-    folder = folder_of(tmp_path, embeddings=frame_of(spark, rows, "vec_id long, embedding array<float>"))
+    folder = folder_of(
+        tmp_path, embeddings=frame_of(spark, rows, "vec_id long, embedding array<float>")
+    )
     expected = specified("top_matches", folder)
     assert len(expected) == 4 * 3
     assert_same_rows(top_matches(spark, folder), expected)
@@ -35,8 +37,14 @@ def test_many_tiles_and_ties_give_what_sorting_all_scores_gives(spark, spread, b
 
     expected = []
     for key in range(-9, 100, 3):
-        scores = [(-math.sumprod(vectors[key], vectors[rival]), rival) for rival in vectors if rival != key]
-        expected += [(key, rank, rival, -loss) for rank, (loss, rival) in enumerate(sorted(scores)[:7], 1)]
+        scores = [
+            (-math.sumprod(vectors[key], vectors[rival]), rival)
+            for rival in vectors
+            if rival != key
+        ]
+        expected += [
+            (key, rank, rival, -loss) for rank, (loss, rival) in enumerate(sorted(scores)[:7], 1)
+        ]
     assert sorted(found.collect()) == expected
 
 
