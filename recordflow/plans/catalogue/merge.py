@@ -65,11 +65,16 @@ def merge_works(biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame
     return _fill_in(chosen, biomed_works, registry_works).select(*MERGED_COLUMNS)
 
 
+def catalogue_table(warehouse: Warehouse) -> Table:
+    """The stored catalogue, laid out for looking up a work by its DOI or else its pmid."""
+    return warehouse.table(MERGED_TABLE, "coalesce('doi:' || lower(doi), 'pmid:' || pmid)")
+
+
 def rebuild_catalogue(source: str, warehouse: Warehouse) -> Table:
     """Replace the stored catalogue by the merge of the two works tables in `source`."""
     biomed = read_table(warehouse.spark, source, BIOMED.table("works"))
     registry = read_table(warehouse.spark, source, REGISTRY.table("works"))
-    table = warehouse.table(MERGED_TABLE)
+    table = catalogue_table(warehouse)
     table.replace(merge_works(biomed, registry))
     return table
 

@@ -10,16 +10,24 @@ from recordflow.plans.catalogue.fuzzy import near_title_links
 from recordflow.plans.catalogue.locations import access_status, locate
 from recordflow.plans.catalogue.update import MERGED_FEEDS, build_catalogue, update_catalogue
 from recordflow.plans.inputs import NEW_SINCE, Inputs
-from recordflow.plans.works import BIOMED, REGISTRY, REPOSITORY
+from recordflow.plans.works import BIOMED, REGISTRY, REPOSITORY, Feed
 from recordflow.scratch import checkpointed
+from recordflow.session import side_by_side
 from recordflow.sources.store import Warehouse
 
 
 def merged_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue: works linked by DOI, then title, with the most complete row for each."""
-    inputs = Inputs(spark, data_dir)
-    records = {feed: inputs.records(feed) for feed in MERGED_FEEDS}
-    return build_catalogue(records, Warehouse.for_session(spark)).read()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.for_session(spark)
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(warehouse.table(name).replace(rows))
+
+    def stored_works(feed: Feed) -> DataFrame:
+        return stored(feed.table("works"), feed.works(inputs.records(feed)))
+
+    works = side_by_side(spark, stored_works, MERGED_FEEDS)
+    return stored(merge.MERGED_TABLE, merge.merge_works(*works))
 
 
 def merged_works_changes(

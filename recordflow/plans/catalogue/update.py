@@ -1,8 +1,12 @@
 """Bringing the stored catalogue up to date with new records, without merging it all again.
 
 A changed work can alter the catalogue only near its old and new DOI and title. That neighbourhood
-is found by following those keys, merged afresh and compared with what is stored. The stored
-tables are only scanned against the neighbourhood's keys, and only differences are written.
+is found in a narrow table of ties between keys. Its works are then looked up, merged afresh and
+compared with what is stored, and only differences are written. Every lookup reads just the slots
+of its keys.
+
+The job keeps works tables of its own, which hold what the catalogue was built from. So a record
+counts as new until it has reached the catalogue, whatever the feeds have stored meanwhile.
 """
 
 from collections.abc import Mapping
@@ -15,63 +19,72 @@ from recordflow.functions.identifiers import work_key
 from recordflow.operators.joins import without
 from recordflow.operators.upsert import differences
 from recordflow.plans.catalogue.links import biomed_doi_and_title, registry_doi_and_title
-from recordflow.plans.catalogue.merge import (
-    MERGED_COLUMNS,
-    MERGED_TABLE,
-    merge_works,
-    rebuild_catalogue,
-)
+from recordflow.plans.catalogue.merge import MERGED_COLUMNS, catalogue_table, merge_works
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.plans.works.upkeep import upsert_works, winning_works, works_table
 from recordflow.scratch import temporary_folder, written
 from recordflow.session import side_by_side
-from recordflow.sources.store import RowFilter, Table, Warehouse
+from recordflow.sources.store import Table, Warehouse
 
 CHANGES_TABLE = "merged_works_changes"
+STATE_SECTION, TIES_TABLE = "merged_works_state", "ties"
 MERGED_FEEDS = (BIOMED, REGISTRY)
 
 _ROW_KEYS = ["doi", "pmid"]
 _NOT_MERGED = ("references", "funder")
-_KEY = "_key"
 
 
-def store_works(records: Mapping[Feed, DataFrame], warehouse: Warehouse) -> None:
-    """Upsert the records of each feed into its works table."""
-    feeds = list(records)
-    side_by_side(warehouse.spark, lambda feed: upsert_works(feed, records[feed], warehouse), feeds)
+def is_built(warehouse: Warehouse) -> bool:
+    """Whether `build_catalogue` has run to its end here, so that updates can follow."""
+    return _ties_table(warehouse).exists()
 
 
 def build_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) -> Table:
-    """Store the works of both feeds, and replace the catalogue by their merge."""
-    store_works(records, warehouse)
-    return rebuild_catalogue(warehouse.root, warehouse)
+    """Store the works of both feeds and their ties, and replace the catalogue by their merge."""
+    state, catalogue = warehouse.section(STATE_SECTION), catalogue_table(warehouse)
+
+    def store(feed: Feed) -> DataFrame:
+        upsert_works(feed, records[feed], state)
+        return works_table(feed, state).read()
+
+    works = side_by_side(warehouse.spark, store, MERGED_FEEDS)
+    catalogue.replace(merge_works(*works))
+    _ties_table(warehouse).replace(_ties_of(*works))
+    return catalogue
 
 
 def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Apply new records of both feeds to an existing catalogue and to the works it was built from.
+    """Apply new records of both feeds to a built catalogue and to the works it was built from.
 
     Returns the changes, which are also appended to the change feed: `work_key`, `change_type`, a
     summary of the `old` row and the whole `new` one. If the job stops, repeat it with the same
     records. The works tables are written last, so the repeat still finds the records new, and the
     feed takes only one set of changes per version of the catalogue.
     """
-    catalogue, change_feed = warehouse.table(MERGED_TABLE), warehouse.table(CHANGES_TABLE)
+    catalogue, change_feed = catalogue_table(warehouse), warehouse.table(CHANGES_TABLE)
+    ties = _ties_table(warehouse)
     with temporary_folder(warehouse.spark, "update") as folder:
 
         def revise(feed: Feed) -> _Revision:
-            table = works_table(feed, warehouse)
+            table = works_table(feed, warehouse.section(STATE_SECTION))
             winners = written(winning_works(feed, records[feed], table, folder), folder)
             return _Revision(table, feed.key_name, winners)
 
         biomed, registry = side_by_side(warehouse.spark, revise, MERGED_FEEDS)
-        changes = _find_changes(catalogue, biomed, registry, folder)
+        touched = ties.append(_ties_of(biomed.winners, registry.winners)).select("key")
+        scope, partners = _neighbourhood(touched, ties, folder)
+        wanted = {biomed: _values("pmid", partners, "bigint"), registry: _values("doi", scope)}
+        near = side_by_side(
+            warehouse.spark, lambda side: written(side.current(wanted[side]), folder), list(wanted)
+        )
+        changes = _changes(catalogue, merge_works(*near), written(_rows_in(scope, near[0]), folder))
         published = change_feed.append(changes, tag=f"after{catalogue.version()}")
         _apply(published, catalogue)
         side_by_side(warehouse.spark, _Revision.store, [biomed, registry])
     return published
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _Revision:
     """A works table and the works that are about to enter it."""
 
@@ -79,63 +92,69 @@ class _Revision:
     key: str
     winners: DataFrame
 
-    def touched(self) -> DataFrame:
-        """The old and the new version of each changed work."""
-        return self.table.matching(self.winners, [self.key]).unionByName(self.winners)
-
-    def current(self, only: RowFilter) -> DataFrame:
-        """Some of the works as they will be."""
-        kept = without(self.table.read(only), self.winners, [self.key])
-        return kept.unionByName(only(self.winners))
+    def current(self, wanted: DataFrame) -> DataFrame:
+        """The works with the wanted lookup keys, as they will be."""
+        kept = without(_look_up(self.table, wanted), self.winners, [self.key])
+        entering = _having(self.winners, self.table.lookup_key, wanted)
+        return kept.unionByName(entering).drop(*_NOT_MERGED)
 
     def store(self) -> None:
-        self.table.merge(self.winners, [self.key])
+        if not self.winners.isEmpty():
+            self.table.merge(self.winners, [self.key])
 
 
-def _find_changes(
-    catalogue: Table, biomed: _Revision, registry: _Revision, folder: str
-) -> DataFrame:
-    scope, near_biomed, near_registry = _neighbourhood(biomed, registry, folder)
-    work = F.coalesce(_named("doi", F.lower("doi")), _named("pmid", F.col("pmid")))
-    in_scope, columns = _having(work, scope), [work.alias(_KEY), *MERGED_COLUMNS]
-    old = catalogue.read(in_scope).select(columns)
-    new = in_scope(merge_works(near_biomed, near_registry)).select(columns)
+def _ties_table(warehouse: Warehouse) -> Table:
+    """Ties are only ever added. One that no longer holds just widens a neighbourhood a little."""
+    return warehouse.section(STATE_SECTION).table(TIES_TABLE, lookup_key="key")
 
-    either = F.coalesce("new", "old")
-    summary = (f"old.{name}" for name in (*_ROW_KEYS, "match_type", "quality_score"))
-    return differences(old, new, [_KEY]).select(
-        work_key(either["doi"], either["pmid"]).alias("work_key"),
-        F.col("change").alias("change_type"),
-        F.when(F.col("old").isNotNull(), F.struct(*summary)).alias("old"),
-        "new",
-    )
+
+def _ties_of(biomed: DataFrame, registry: DataFrame) -> DataFrame:
+    """In both directions: each DOI with its title, and each pmid with what it is linked on."""
+    pmid = _named("pmid", F.col("pmid"))
+    doi, title = map(_named, ("doi", "title"), registry_doi_and_title())
+    ties = biomed.select(pmid, _linked_on()).union(registry.select(doi, title)).toDF("key", "other")
+    backwards = F.struct(F.col("other").alias("key"), F.col("key").alias("other"))
+    return ties.select(F.inline(F.array(F.struct("key", "other"), backwards))).dropna(subset="key")
 
 
-def _neighbourhood(
-    biomed: _Revision, registry: _Revision, folder: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The keys of the rows that may change, and the works of each source that decide those rows.
+def _neighbourhood(touched: DataFrame, ties: Table, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The keys of the rows that may change, and those with the pmids that decide these rows.
 
     A changed DOI claims or frees its registry works, which affects whoever shares their titles.
     A changed title affects the DOIs of the registry works that bear it. There it ends, but to
     merge those DOIs afresh, the title partners of all their case variants are needed as well.
     """
-    pmid = _named("pmid", F.col("pmid"))
-    doi, title = map(_named, ("doi", "title"), registry_doi_and_title())
-    linked_on = F.coalesce(*map(_named, ("doi", "title"), biomed_doi_and_title()), pmid)
 
-    def widened(keys: DataFrame, works: DataFrame, *more: Column) -> DataFrame:
-        return written(keys.union(_keys_of(works, *more)).distinct(), folder)
+    def widened(keys: DataFrame, origins: tuple[str, ...], targets: tuple[str, ...]) -> DataFrame:
+        reached = _look_up(ties, keys.where(_is("key", *origins))).where(_is("other", *targets))
+        return written(keys.union(reached.select("other")).distinct(), folder)
 
-    keys = widened(_keys_of(biomed.touched(), linked_on, pmid), registry.touched(), doi, title)
-    keys = widened(keys, registry.current(_having(doi, keys)), title)
-    keys = widened(keys, registry.current(_having(title, keys)), doi)
+    keys = widened(touched, ("pmid",), ("doi", "title"))
+    keys = widened(keys, ("doi",), ("title",))
+    scope = widened(keys, ("title",), ("doi", "pmid"))
+    partners = widened(scope, ("doi",), ("title", "pmid"))
+    return scope, widened(partners, ("title",), ("pmid",))
 
-    near_registry = written(registry.current(_having(doi, keys)).drop(*_NOT_MERGED), folder)
-    partners = _having(linked_on, keys.union(near_registry.select(title)).distinct())
-    near_biomed = written(biomed.current(partners).drop(*_NOT_MERGED), folder)
-    scope = keys.union(near_biomed.transform(_having(linked_on, keys)).select(pmid))
-    return scope, near_biomed, near_registry
+
+def _rows_in(scope: DataFrame, biomed: DataFrame) -> DataFrame:
+    """The DOIs in scope, and the pmids that are now linked on something in scope."""
+    pmid = _named("pmid", F.col("pmid"))
+    linked = biomed.join(scope, F.coalesce(_linked_on(), pmid) == F.col("key"), "left_semi")
+    return scope.where(_is("key", "doi")).union(linked.select(pmid))
+
+
+def _changes(catalogue: Table, merged: DataFrame, scope: DataFrame) -> DataFrame:
+    columns = [F.expr(catalogue.lookup_key).alias("key"), *MERGED_COLUMNS]
+    old = _look_up(catalogue, scope).select(columns)
+    new = _having(merged, catalogue.lookup_key, scope).select(columns)
+    either = F.coalesce("new", "old")
+    summary = (f"old.{name}" for name in (*_ROW_KEYS, "match_type", "quality_score"))
+    return differences(old, new, ["key"]).select(
+        work_key(either["doi"], either["pmid"]).alias("work_key"),
+        F.col("change").alias("change_type"),
+        F.when(F.col("old").isNotNull(), F.struct(*summary)).alias("old"),
+        "new",
+    )
 
 
 def _apply(changes: DataFrame, catalogue: Table) -> None:
@@ -149,9 +168,22 @@ def _named(kind: str, value: Column) -> Column:
     return F.concat(F.lit(f"{kind}:"), value.cast("string"))
 
 
-def _keys_of(rows: DataFrame, *keys: Column) -> DataFrame:
-    return rows.select(F.explode(F.array(*keys)).alias(_KEY)).dropna()
+def _linked_on() -> Column:
+    return F.coalesce(*map(_named, ("doi", "title"), biomed_doi_and_title()))
+
+
+def _is(column: str, *kinds: str) -> Column:
+    return F.substring_index(column, ":", 1).isin(*kinds)
+
+
+def _values(kind: str, keys: DataFrame, data_type: str = "string") -> DataFrame:
+    value = F.substr(F.col("key"), F.lit(len(kind) + 2)).try_cast(data_type)
+    return keys.where(_is("key", kind)).select(value)
+
+
+def _look_up(table: Table, wanted: DataFrame) -> DataFrame:
+    return table.read(lambda rows: _having(rows, table.lookup_key, wanted), wanted)
 
 
-def _having(key: Column, keys: DataFrame) -> RowFilter:
-    return lambda rows: rows.join(keys, key == F.col(_KEY), "left_semi")
+def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    return rows.join(wanted.toDF("_wanted"), F.expr(key) == F.col("_wanted"), "left_semi")

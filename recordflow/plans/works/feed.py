@@ -46,6 +46,10 @@ class Feed(ABC):
         """The version as a timestamp."""
         return self.version()
 
+    def lookup_key(self) -> str:
+        """The SQL expression by which stored works are laid out and looked up."""
+        return self.key_name
+
     def table(self, stage: str) -> str:
         """The name of this source's 'files', 'records', 'landing', 'versions' or 'works'."""
         return f"{self.name}_{stage}"
@@ -67,6 +71,11 @@ class Feed(ABC):
         """`works` with their provenance, as they are stored."""
         return self.latest_records(records).select(*self.work_columns(), *PROVENANCE)
 
+    def latest_works(self, works: DataFrame) -> DataFrame:
+        """The winner of each key among traced works from several places."""
+        order = [value.desc() for value in precedence(F.col(self.work_version_name))]
+        return best_per_key(works, [self.key_name], order)
+
     def versions(self, records: DataFrame) -> DataFrame:
         """One whole `record` per distinct key and version. Null equals null here."""
         traced = with_provenance(records)

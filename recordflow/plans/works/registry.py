@@ -26,6 +26,9 @@ class Registry(Feed):
     def version(self) -> Column:
         return F.col("indexed.date_time")
 
+    def lookup_key(self) -> str:
+        return "lower(doi)"
+
     def title(self) -> Column:
         return first_item("title")
 

@@ -1,13 +1,13 @@
 """Applying a portion of records to a source's stored versions and works.
 
-Both steps compare with what is stored, so applying a portion again changes nothing, and neither
-rewrites the rows that the portion leaves alone.
+Both steps compare with what is stored, so applying a portion again changes nothing. They read only
+the slots of the portion's keys, and write only what is new.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import unseen
+from recordflow.operators.joins import without
 from recordflow.operators.upsert import effective, judge_changes
 from recordflow.plans.works.feed import PROVENANCE, Feed, precedence
 from recordflow.scratch import temporary_folder, written
@@ -15,11 +15,11 @@ from recordflow.sources.store import Table, Warehouse
 
 
 def works_table(feed: Feed, warehouse: Warehouse) -> Table:
-    return warehouse.table(feed.table("works"))
+    return warehouse.table(feed.table("works"), feed.lookup_key())
 
 
 def versions_table(feed: Feed, warehouse: Warehouse) -> Table:
-    return warehouse.table(feed.table("versions"))
+    return warehouse.table(feed.table("versions"), f"struct({feed.key_name}, {feed.version_name})")
 
 
 def stored_works(feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -30,11 +30,11 @@ def append_versions(feed: Feed, records: DataFrame, warehouse: Warehouse) -> Non
     """Append one whole record for each pair of key and version that is not stored yet."""
     table, versions = versions_table(feed, warehouse), feed.versions(records)
     if not table.exists():
-        table.append(versions)
+        table.replace(versions)
         return
     with temporary_folder(warehouse.spark, "versions") as folder:
-        pair = [feed.key_name, feed.version_name]
-        table.append(unseen(written(versions, folder), table.read(), pair))
+        versions, pair = written(versions, folder), [feed.key_name, feed.version_name]
+        table.append(without(versions, table.matching(versions, pair), pair))
 
 
 def upsert_works(feed: Feed, records: DataFrame, warehouse: Warehouse) -> None:

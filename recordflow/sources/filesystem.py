@@ -1,6 +1,8 @@
 """Paths on shared storage, for the job that plans the work and for the tasks that do it."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyarrow import NativeFile
 from pyarrow import fs as arrow_fs
@@ -11,7 +13,8 @@ class Location:
     """A path on any file system that the session can read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path = self._as_path(path)
         self.filesystem = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -24,6 +27,13 @@ class Location:
     def is_file(self) -> bool:
         return self.filesystem.isFile(self.path)
 
+    def touch(self) -> None:
+        self.filesystem.create(self.path).close()
+
+    def rename(self, path: str) -> None:
+        if not self.filesystem.rename(self.path, self._as_path(path)):
+            raise OSError(f"{self.uri} could not be renamed to {path}.")
+
     def size(self) -> int:
         """Bytes in the file, or in everything below the folder."""
         return self.filesystem.getContentSummary(self.path).getLength()
@@ -54,6 +64,19 @@ def write_file(uri: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_files(folder: str) -> Iterator[tuple[str, bytes]]:
+    """The name and content of each of the small files that tasks have written to a folder."""
+    filesystem, path = _resolve(folder)
+
+    def read(file: arrow_fs.FileInfo) -> tuple[str, bytes]:
+        with filesystem.open_input_stream(file.path, compression=None) as stream:
+            return file.base_name, stream.read()
+
+    files = filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+    with ThreadPoolExecutor() as pool:
+        yield from pool.map(read, files)
+
+
 def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if local := re.match(r"(?:file:(?://)?)?(/.*)", uri):
         return arrow_fs.LocalFileSystem(), local[1]

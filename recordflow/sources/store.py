@@ -1,30 +1,38 @@
 """Stored tables: plain Parquet folders that can be replaced, appended to and merged into.
 
-Every write goes to a new numbered subfolder, which counts once Spark has marked it `_SUCCESS`.
-Nothing is changed in place, so a job that is stopped at any point leaves the table as it was, and
-readers never see half a write. A table has one writer at a time.
+Every write goes to a new numbered subfolder, which counts once it is marked `_SUCCESS`. Nothing is
+changed in place, so a job that is stopped at any point leaves the table as it was, and readers
+never see half a write. A table has one writer at a time.
+
+A table with a lookup key is sorted by a hash of that key, its slot, and a whole table is also
+partitioned by ranges of slots. Looking up a portion's keys then filters by their slots, so Spark
+skips the other folders, and Parquet the other row groups and pages.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from recordflow.operators.joins import within
+from recordflow.operators.unions import union_all
 from recordflow.scratch import session_folder
 from recordflow.sources.filesystem import Location
 
 # Merges cost only what they change, but every read has to apply them. They are folded into the
 # table once a few of them weigh a quarter of it, or once there are many.
 FEW_MERGES, MANY_MERGES, HEAVY_SHARE = 8, 256, 0.25
+SLOTS, SLOTS_PER_BUCKET, PAGE_ROWS = 2**14, 2**10, 500
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-_WHOLE, _APPENDED, _MERGED = "whole", "appended", "merged"
-_NUMBER, _DELETED = "_write_number", "_deleted"
-_PART_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_APPENDED}|{_MERGED})(?:-([\w.-]+))?")
+_WHOLE, _COMPACTED, _APPENDED, _MERGED = "whole", "compacted", "appended", "merged"
+_NUMBER, _DELETED, _SLOT, _BUCKET = "_write_number", "_deleted", "_slot", "_bucket"
+_PART_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_COMPACTED}|{_APPENDED}|{_MERGED})(?:-([\w.-]+))?")
 
 
 @dataclass(frozen=True)
@@ -36,55 +44,72 @@ class _Part:
 
 
 class Table:
-    """A table at `path`. Use either `append` or `merge` on one table, not both."""
+    """A table at `path`. Use either `append` or `merge` on one table, not both.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    `lookup_key` is a SQL expression of the columns that the table is merged on or searched by. It
+    takes effect whenever the table is written whole; other writes follow what is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lookup_key: str | None = None):
+        self.spark, self.path, self.lookup_key = spark, path, lookup_key
+        self._base: tuple[_Part, DataFrame] | None = None
 
     def exists(self) -> bool:
         return bool(self._parts())
 
-    def read(self, only: RowFilter = lambda rows: rows) -> DataFrame:
+    def read(self, only: RowFilter = lambda rows: rows, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame.
 
         `only` picks rows, by a filter or a semi join. It runs before rows that later merges have
-        replaced are taken out, so the rows that it drops are never shuffled for that.
+        replaced are taken out, so the rows that it drops are never shuffled for that. If `near`,
+        one column of lookup keys, is given, rows with other lookup keys may be left unread.
         """
         settled, merged = self._live_parts()
         if not settled:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        rows = self._read(settled)
+        slots = _slots_of(near) if near is not None and self._stored_key(settled) else None
+        rows = _in_slots(self._scan_base(settled[0]), slots)
+        if len(settled) > 1:
+            rows = union_all([rows, _in_slots(self._scan(settled[1:]), slots)])
         if not merged:
             return only(rows)
 
-        changes = self._read(merged)
+        changes = _in_slots(self._scan(merged), slots)
         keys = changes.schema[_DELETED].metadata["keys"]
         upserts = changes.where(~F.col(_DELETED)).drop(_DELETED)
-        ever_written = only(rows.withColumn(_NUMBER, F.lit(0)).unionByName(upserts))
+        ever_written = only(union_all([rows.withColumn(_NUMBER, F.lit(0)), upserts]))
         later = changes.select(F.struct(*keys).alias("_key"), F.col(_NUMBER).alias("_later"))
         is_replaced = (F.struct(*keys) == F.col("_key")) & (F.col(_NUMBER) < F.col("_later"))
         return ever_written.join(later, is_replaced, "left_anti").drop(_NUMBER)
 
     def matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows that equal a row of `wanted` in the given columns."""
-        return self.read(lambda rows: within(rows, wanted, columns))
+        """The rows that equal a row of `wanted` in `columns`, which must make up the lookup key."""
+        near = self.keys_of(wanted.select(*columns))
+        return self.read(lambda rows: within(rows, wanted, columns), near)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, self._next_number(), _WHOLE)
+    def keys_of(self, rows: DataFrame) -> DataFrame | None:
+        """The lookup keys that these rows would have here; None if the table has no such key."""
+        key = self._stored_key(self._live_parts()[0])
+        return rows.selectExpr(key) if key else None
+
+    def replace(self, rows: DataFrame) -> str:
+        """Make `rows` the table's content, and return the folder that holds them."""
+        return self._write(rows, _WHOLE, self.lookup_key)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. A `tag` that was used before adds nothing."""
         earlier = self.appended(tag) if tag else None
         if earlier is not None:
             return earlier
-        path = self._write(rows, self._next_number(), f"{_APPENDED}-{tag}" if tag else _APPENDED)
+        settled, _ = self._live_parts()
+        key = self._stored_key(settled) if settled else self.lookup_key
+        path = self._write(rows, f"{_APPENDED}-{tag}" if tag else _APPENDED, key)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def appended(self, tag: str) -> DataFrame | None:
         """The rows that were appended under `tag`, or None if that never happened."""
         parts = [part for part in self._parts() if part.tag == tag]
-        return self._read(parts) if parts else None
+        return _in_slots(self._scan(parts)) if parts else None
 
     def version(self) -> int:
         """The number of the latest finished write; 0 before the first."""
@@ -92,28 +117,29 @@ class Table:
 
     def appended_since(self, version: int) -> DataFrame:
         parts = [part for part in self._parts() if part.kind == _APPENDED and part.number > version]
-        return self._read(parts) if parts else self.read().limit(0)
+        return _in_slots(self._scan(parts)) if parts else self.read().limit(0)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
         """In one step, replace or insert `rows` by their keys and remove the keys in `delete`.
 
         Each key may occur once. A table that does not exist yet is created.
         """
-        if not self.exists():
+        settled, _ = self._live_parts()
+        if not settled:
             self.replace(rows)
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
-            removals = delete.select(*keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = self._next_number()
-        self._write(changes.select(*rows.columns, *_bookkeeping(keys, number)), number, _MERGED)
+            changes = union_all([changes, delete.select(*keys, F.lit(True).alias(_DELETED))])
+        changes = changes.select(*rows.columns, *_bookkeeping(keys, self._next_number()))
+        self._write(changes, _MERGED, self._stored_key(settled))
         if self._is_cluttered():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, without changing its rows."""
-        self.replace(self.read())
+        key = self.lookup_key or self._stored_key(self._live_parts()[0])
+        self._write(self.read(), _COMPACTED, key)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to remove."""
@@ -121,6 +147,27 @@ class Table:
         parts = self._parts(finished_only=False)
         return [part.path for part in parts if settled and part.number < settled[0].number]
 
+    def first_write(self) -> int:
+        """The earliest write from which the table's content can still be replayed."""
+        present = {part.number for part in self._parts(finished_only=False)}
+        first = 1
+        for part in self._parts():
+            is_needed = part.kind == _COMPACTED and not present.issuperset(
+                range(first, part.number)
+            )
+            if part.kind == _WHOLE or is_needed:
+                first = part.number
+        return first
+
+    def stream(self, reader: DataStreamReader, first: int) -> DataFrame:
+        """The rows of write number `first` and of the finished later ones, compactions aside."""
+        pattern = f"{self.path}/{{{first:010d}-*,*-{_WHOLE},*-{_APPENDED}*}}"
+        rows = reader.schema(self.read().schema).parquet(pattern, recursiveFileLookup=True)
+        unfinished = set(self._parts(finished_only=False)) - set(self._parts())
+        folder = rf"/(\d+)-[^/]*/(?:{_BUCKET}=\d+/)?[^/]*\z"
+        number = F.regexp_extract("_metadata.file_path", folder, 1).cast("bigint")
+        return rows.where((number >= first) & ~number.isin([part.number for part in unfinished]))
+
     def _parts(self, finished_only: bool = True) -> list[_Part]:
         found = Location(self.spark, self.path).glob("*/_SUCCESS" if finished_only else "*")
         paths = [path.removesuffix("/_SUCCESS") for path in found]
@@ -129,11 +176,15 @@ class Table:
 
     def _live_parts(self) -> tuple[list[_Part], list[_Part]]:
         parts = self._parts()
-        start = max((part.number for part in parts if part.kind == _WHOLE), default=0)
+        start = max((part.number for part in parts if part.kind in (_WHOLE, _COMPACTED)), default=0)
         live = [part for part in parts if part.number >= start]
         merged = [part for part in live if part.kind == _MERGED]
         return [part for part in live if part.kind != _MERGED], merged
 
+    def _stored_key(self, settled: list[_Part]) -> str | None:
+        schema = self._scan_base(settled[0]).schema if settled else []
+        return next((field.metadata["key"] for field in schema if field.name == _SLOT), None)
+
     def _is_cluttered(self) -> bool:
         settled, merged = self._live_parts()
         if len(merged) < FEW_MERGES:
@@ -146,18 +197,65 @@ class Table:
     def _next_number(self) -> int:
         return 1 + max((part.number for part in self._parts(finished_only=False)), default=0)
 
-    def _read(self, parts: list[_Part]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.parquet(*(part.path for part in parts))
 
-    def _write(self, rows: DataFrame, number: int, label: str) -> str:
-        name = f"{number:010d}-{label}"
+    def _scan_base(self, part: _Part) -> DataFrame:
+        """A finished part never changes, so the large first one is listed only once."""
+        if self._base is None or self._base[0] != part:
+            self._base = part, self._scan([part])
+        return self._base[1]
+
+    def _write(self, rows: DataFrame, label: str, lookup_key: str | None) -> str:
+        name = f"{self._next_number():010d}-{label}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {label!r}")
-        path = f"{self.path}/{name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        path, is_append = f"{self.path}/{name}", label.startswith(_APPENDED)
+        writer = rows.write
+        if lookup_key:
+            writer = _clustered(rows, lookup_key, partitioned=label in (_WHOLE, _COMPACTED))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        # Streams watch the appends, so those get their name only once they are complete.
+        target = Location(self.spark, f"{self.path}/_{uuid.uuid4().hex}" if is_append else path)
+        writer.parquet(target.uri)
+        if lookup_key and not target.glob(f"{{part-,{_BUCKET}=}}*"):
+            # Without rows there are no partitions, and so no file that would hold the schema.
+            _clustered(rows.limit(0), lookup_key, partitioned=False).parquet(target.uri, "append")
+        if is_append:
+            target.rename(path)
+        Location(self.spark, f"{path}/_SUCCESS").touch()
         return path
 
 
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
+
+
+def _clustered(rows: DataFrame, lookup_key: str, partitioned: bool) -> DataFrameWriter:
+    slot = _slot(F.expr(lookup_key)).alias(_SLOT, metadata={"key": lookup_key})
+    dealt = rows.select("*", slot).hint("rebalance", _SLOT)
+    if not partitioned:
+        writer = dealt.sortWithinPartitions(_SLOT).write
+    else:
+        dealt = dealt.withColumn(_BUCKET, (F.col(_SLOT) / SLOTS_PER_BUCKET).cast("int"))
+        writer = dealt.sortWithinPartitions(_BUCKET, _SLOT).write.partitionBy(_BUCKET)
+    return writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+
+
+def _slots_of(keys: DataFrame) -> list[int]:
+    slots = keys.toDF("key").agg(F.collect_set(_slot(F.col("key"))))
+    return sorted(slots.first()[0])
+
+
+def _in_slots(rows: DataFrame, slots: list[int] | None = None) -> DataFrame:
+    """The rows in the given slots, or all, without the columns of the layout."""
+    if slots is not None:
+        wanted = {_SLOT: slots, _BUCKET: {slot // SLOTS_PER_BUCKET for slot in slots}}
+        for name in wanted.keys() & rows.columns:
+            rows = rows.where(f"{name} IN ({', '.join(map(str, wanted[name])) or 'NULL'})")
+    return rows.drop(_SLOT, _BUCKET)
+
+
 def _bookkeeping(keys: Sequence[str], number: int) -> list[Column]:
     """Columns that tell a reader how to apply a merge: in which order, and on which keys."""
     return [
@@ -181,8 +279,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+    def table(self, name: str, lookup_key: str | None = None) -> Table:
+        return Table(self.spark, self.path(name), lookup_key)
+
+    def section(self, name: str) -> "Warehouse":
+        """A folder for the tables that one job keeps to itself."""
+        return Warehouse(self.spark, self.path(name))
 
     def progress_of(self, stream_name: str) -> str:
         """The checkpoint location from which a stream resumes."""

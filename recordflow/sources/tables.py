@@ -52,10 +52,14 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return Table(spark, path).read() if layout == "stored" else spark.read.load(path, layout)
 
 
-def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = Pace()) -> DataFrame:
+def stream_table(
+    spark: SparkSession, source: str, name: str, pace: Pace = Pace(), bookmarks: str | None = None
+) -> DataFrame:
     """An append-only table, named as for `read_table`, as a stream of the rows it has and gets.
 
-    Compacting a stored table delivers its rows once more.
+    A stored table is replayed from the earliest write that it still has in full. That changes once
+    superseded folders are removed, so a stream that will be resumed should name a folder of
+    `bookmarks`, in which its starting point is kept.
     """
     reader = spark.readStream.options(**pace.source_options())
     if source.startswith(CATALOG_PREFIX):
@@ -65,13 +69,22 @@ def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = Pace(
     if layout == "delta":
         return reader.load(path, layout)
     if layout == "stored":
-        path = f"{path}/[0-9]*"
-    elif Location(spark, path).is_file():
+        table = Table(spark, path)
+        return table.stream(reader, _first_write(table, bookmarks and f"{bookmarks}/{name}"))
+    if Location(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = f"{source}/{{{name}.parquet}}"
     return reader.schema(read_table(spark, source, name).schema).parquet(path)
 
 
+def _first_write(table: Table, bookmark: str | None) -> int:
+    if not bookmark:
+        return table.first_write()
+    if not Location(table.spark, bookmark).glob("[0-9]*"):
+        Location(table.spark, f"{bookmark}/{table.first_write()}").touch()
+    return int(Location(table.spark, bookmark).glob("[0-9]*")[0].rpartition("/")[2])
+
+
 def _catalog_name(source: str, name: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
 

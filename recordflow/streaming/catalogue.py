@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from recordflow.operators.joins import skew_join, within
 from recordflow.operators.unions import union_all
 from recordflow.plans.catalogue.merge import MERGED_TABLE, rebuild_catalogue
-from recordflow.plans.catalogue.update import MERGED_FEEDS, build_catalogue, update_catalogue
+from recordflow.plans.catalogue.update import (
+    MERGED_FEEDS,
+    build_catalogue,
+    is_built,
+    update_catalogue,
+)
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.scratch import temporary_folder, written
 from recordflow.session import side_by_side
@@ -37,7 +42,8 @@ def refresh_catalogue(source: str, folders: Mapping[Feed, str], streams: Streams
     def catch_up(feed: Feed) -> tuple[str, int]:
         counts = Counter()
         if has_table(spark, source, feed.table("records")):
-            records = stream_table(spark, source, feed.table("records"), streams.pace)
+            bookmarks = streams.warehouse.progress_of("bookmarks/refresh")
+            records = stream_table(spark, source, feed.table("records"), streams.pace, bookmarks)
             counts.update(wait_for(keep_works(feed, records, streams)))
         counts.update(run_feed(feed, folders[feed], streams))
         return feed.key_rule_name, counts[feed.key_rule_name]
@@ -48,16 +54,16 @@ def refresh_catalogue(source: str, folders: Mapping[Feed, str], streams: Streams
 
 
 def keep_catalogue(records: Mapping[Feed, DataFrame], streams: Streams) -> Stage:
-    """Keep both works tables and the catalogue current from the two streams of records.
+    """Keep the catalogue, and works tables of its own, current from the two streams of records.
 
     They run as one query, so that each table has one writer. The first portion is merged whole;
-    later ones touch only the works near their changes.
+    later ones touch only the works near their changes. The feeds may share the warehouse.
     """
     warehouse = streams.warehouse
 
     def apply(portion: DataFrame) -> None:
         parts = {feed: _records_of(feed, portion) for feed in records}
-        if warehouse.table(MERGED_TABLE).exists():
+        if is_built(warehouse):
             update_catalogue(parts, warehouse)
         else:
             build_catalogue(parts, warehouse)
@@ -89,7 +95,7 @@ def _link_sightings(portion: DataFrame, warehouse: Warehouse) -> None:
 
     Links are written before the sightings, so a portion that is cut short still counts as news.
     """
-    sightings, links = warehouse.table(SIGHTINGS_TABLE), warehouse.table(LINKS_TABLE)
+    sightings, links = warehouse.table(SIGHTINGS_TABLE, "doi"), warehouse.table(LINKS_TABLE)
     with temporary_folder(warehouse.spark, "sightings") as folder:
         news = related = written(_earliest(portion), folder)
         if sightings.exists():
@@ -117,7 +123,7 @@ def _counterparts(news: DataFrame, table: Table) -> DataFrame:
         sided = stored.withColumn("in_registry", in_registry)
         return within(sided, wanted, wanted.columns).drop("in_registry")
 
-    return table.read(pick)
+    return table.read(pick, table.keys_of(news))
 
 
 def _links(sightings: DataFrame) -> DataFrame:

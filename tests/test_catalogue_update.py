@@ -12,7 +12,12 @@ import pyarrow as pa
 import pytest
 
 from recordflow.plans.catalogue.merge import MERGED_TABLE
-from recordflow.plans.catalogue.update import CHANGES_TABLE, build_catalogue, update_catalogue
+from recordflow.plans.catalogue.update import (
+    CHANGES_TABLE,
+    STATE_SECTION,
+    build_catalogue,
+    update_catalogue,
+)
 from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.plans.works.upkeep import stored_works
 from recordflow.sources.store import Table
@@ -83,7 +88,7 @@ def test_an_update_that_is_stopped_twice_publishes_its_changes_once(
 
     def update_until_writing(name):
         def merge_or_stop(table, *arguments, merge=Table.merge, **options):
-            if table.path == warehouse.path(name):
+            if table.path.endswith(f"/{name}"):
                 raise InterruptedError
             merge(table, *arguments, **options)
 
@@ -98,7 +103,8 @@ def test_an_update_that_is_stopped_twice_publishes_its_changes_once(
 
     assert_same_rows(warehouse.table(CHANGES_TABLE).read(), published)
     assert_same_rows(warehouse.table(MERGED_TABLE).read(), sources.expected("merged_works"))
-    assert_same_rows(stored_works(REGISTRY, warehouse), sources.expected("registry_works"))
+    state = warehouse.section(STATE_SECTION)
+    assert_same_rows(stored_works(REGISTRY, state), sources.expected("registry_works"))
 
 
 def test_a_doi_that_is_spelled_like_the_key_of_a_pmid_stays_a_work_of_its_own(

@@ -10,9 +10,9 @@ from recordflow.sources import store
 from recordflow.sources.tables import read_table
 
 
-@pytest.fixture
-def table(warehouse):
-    return warehouse.table("things")
+@pytest.fixture(params=[None, "lower(key)"], ids=["plain", "with lookup key"])
+def table(warehouse, request):
+    return warehouse.table("things", request.param)
 
 
 @pytest.fixture
@@ -35,6 +35,13 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(table, rows):
     assert earlier.collect() == [("a", 1)]
 
 
+def test_an_empty_table_keeps_its_columns(table, rows):
+    table.replace(rows({}))
+    assert table.matching(rows({}), ["key"]).columns == ["key", "value"]
+    table.merge(rows({"a": 1}), ["key"])
+    assert content(table) == [("a", 1)]
+
+
 def test_an_append_under_a_used_tag_adds_nothing(table, rows):
     table.append(rows({"a": 1}), tag="monday")
     version = table.version()
@@ -56,6 +63,8 @@ def test_merges_act_like_a_dictionary_and_get_folded_in(table, rows, monkeypatch
         table.merge(rows(upserts), ["key"], delete=rows({removed: 0}))
         wanted = {key: value for key, value in (wanted | upserts).items() if key != removed}
         assert content(table) == sorted(wanted.items(), key=str)
+        found = table.matching(rows({"a": 0, None: 0}), ["key"])
+        assert dict(found.collect()) == {key: wanted[key] for key in wanted.keys() & {"a", None}}
     assert len(table.superseded()) == 4
 
 
