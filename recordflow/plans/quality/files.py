@@ -5,25 +5,23 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.joins import skew_join
 from recordflow.scratch import checkpointed
-from recordflow.sources.formats import FileFormat, JsonEnvelope
+from recordflow.sources.formats import FileFormat, JsonEnvelope, is_record
 
 
 def examine(files: DataFrame, file_format: FileFormat, key: Column) -> DataFrame:
     """Per file: its status, its records with and without `key`, its size and a digest."""
     body = F.col("body")
-    split = files.select(
+    measured = files.select(
         "file_id",
         F.octet_length(body).cast("bigint").alias("bytes"),
         F.sha2(body, 256).alias("digest"),
-        F.inline(F.array(file_format.split(body))),
+        body,
     )
-    about_file = ["file_id", "bytes", "digest", "readable"]
-    texts = split.select(*about_file, F.posexplode_outer("records").alias("position", "text"))
-    records = F.count("position")
-    status = F.when(~F.col("readable"), "broken").when(records == 0, "empty").otherwise("ok")
+    records = F.count_if(is_record())
+    status = F.when(F.count("damage") > 0, "broken").when(records == 0, "empty").otherwise("ok")
     return (
-        file_format.parsed(texts, "text")
-        .groupBy(*about_file)
+        file_format.parsed(file_format.cut(measured))
+        .groupBy("file_id", "bytes", "digest")
         .agg(
             status.alias("status"),
             records.alias("records"),
@@ -49,10 +47,8 @@ def with_originals(examined: DataFrame) -> DataFrame:
 
 def field_census(files: DataFrame, envelope: JsonEnvelope) -> DataFrame:
     """Every top-level field of the delivered records, and whether the schema declares it."""
-    records = files.select(
-        "file_id", "arrived_at", F.explode(envelope.split(F.col("body")).records).alias("record")
-    )
-    names = F.array_distinct(F.json_object_keys("record"))
+    records = envelope.cut(files.select("file_id", "arrived_at", "body"))
+    names = F.array_distinct(F.json_object_keys("raw_record"))
     return (
         records.withColumn("field_name", F.explode(names))
         .groupBy("field_name")

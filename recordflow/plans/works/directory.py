@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.sources.deliveries import read_deliveries
+from recordflow.session import default_settings
+from recordflow.sources.deliveries import SMALL_FILE_SETTINGS, read_deliveries
 from recordflow.sources.formats import DIRECTORY_FILES
 from recordflow.sources.store import Table, Warehouse
 
@@ -37,5 +38,6 @@ def articles(files: DataFrame) -> DataFrame:
 def load_directory(folder: str, warehouse: Warehouse) -> Table:
     """Replace the stored articles by those of the XML files in `folder`."""
     table = warehouse.table(ARTICLES_TABLE)
-    table.replace(articles(read_deliveries(warehouse.spark, folder)))
+    with default_settings(warehouse.spark, SMALL_FILE_SETTINGS):
+        table.replace(articles(read_deliveries(warehouse.spark, folder)))
     return table

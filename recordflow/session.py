@@ -1,7 +1,8 @@
 """Starting a Spark session and sharing it between jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -36,6 +37,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set what is unset for the length of the block. A stream copies the settings as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, even while most of its executors are yet to come."""
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

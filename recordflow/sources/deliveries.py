@@ -1,4 +1,4 @@
-"""Delivered files as rows of `file_id` and `body`, from a folder or from an archive table.
+"""Delivered files as rows of `file_id`, `file_path` and `body`, from a folder or an archive table.
 
 A file's id is the last number in its name, as in `registry-2024-07-01-17.json`, unless it lies in
 a folder such as `file_id=17`. Feeds use the id to settle ties, so that their result does not depend
@@ -16,13 +16,18 @@ from recordflow.session import cluster_width
 from recordflow.sources.filesystem import write_file
 from recordflow.sources.tables import Pace
 
+# Deliveries are many and small. At Spark's default cost of opening a file, a task would read, and
+# write to one file, only a few dozen of them. With this one, tasks follow the bytes.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 _ID_FOLDER = r"/file_id=(-?\d+)/[^/]*\z"
 _LAST_NUMBER = r"((?:\A-)?\d+)\D*?(?:\.[A-Za-z]\w*)*\z"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder`. Compressed files are unpacked."""
+    """Every file below `folder`, with its bytes as they are stored."""
     return _whole_files(spark, spark.read, folder)
 
 
@@ -55,14 +60,12 @@ def restore_deliveries(archive: DataFrame, folder: str, extension: str) -> None:
 def _whole_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
-    # Deliveries are many and small. Left alone, Spark would look each one up in a task of its own,
-    # and then parse and write them in tasks, and so into files, of a few dozen deliveries.
-    tasks = cluster_width(spark)
+    # Left alone, Spark would look each file up in a task of its own.
     if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, tasks)
-    files = reader.load(folder, format="text", wholetext=True, recursiveFileLookup=True)
+        spark.conf.set(_LISTING_TASKS, cluster_width(spark))
+    files = reader.schema(_FILES).load(folder, format="binaryFile", recursiveFileLookup=True)
     number = F.coalesce(
-        F.regexp_extract("_metadata.file_path", _ID_FOLDER, 1).try_cast("bigint"),
-        F.regexp_extract("_metadata.file_name", _LAST_NUMBER, 1).try_cast("bigint"),
+        F.regexp_extract("path", _ID_FOLDER, 1).try_cast("bigint"),
+        F.regexp_extract(F.substring_index("path", "/", -1), _LAST_NUMBER, 1).try_cast("bigint"),
     )
-    return files.select(number.alias("file_id"), F.col("value").alias("body")).coalesce(tasks)
+    return files.select(number, "path", "content").toDF("file_id", "file_path", "body")

@@ -5,21 +5,29 @@ yields half a record, and a value of the wrong type costs only that value.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from xml.parsers import expat
+from functools import partial
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from recordflow.functions.arrays import computed_once
 from recordflow.functions.dates import iso_instant
 from recordflow.sources import schemas
+from recordflow.sources.cutting import DamagedFile, Record, cut_json, cut_xml, unpacked
 
-_END_MARK = "end of file"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+# What is kept of each record's delivery: its position in the file, from 1, and its exact text.
+DELIVERY_COLUMNS = ("record_no", "raw_record")
+BATCH_BYTES = 2**22
+
+Cutter = Callable[[Iterable[bytes]], Iterator[Record]]
+
+_CUTS = pa.schema({"record_no": "int32", "raw_record": "str", "standalone": "str", "damage": "str"})
 
 
 @dataclass(frozen=True)
@@ -34,8 +42,8 @@ class FileFormat(ABC):
         """What the names of such files end in."""
 
     @abstractmethod
-    def split(self, body: Column) -> Column:
-        """A struct of `readable`, about the whole file, and `records`, the text of each record."""
+    def cutter(self) -> Cutter:
+        """What cuts the chunks of one file into records. It is sent to the executors."""
 
     @abstractmethod
     def parse(self, record: Column) -> Column:
@@ -54,14 +62,29 @@ class FileFormat(ABC):
 
     def records(self, files: DataFrame) -> DataFrame:
         """One row, with its `file_id`, per record in the `body` of each file. Works on streams."""
-        texts = files.select("file_id", F.explode(self.split(F.col("body")).records).alias("text"))
-        return self.parsed(texts, "text")
+        return self.parsed(self.cut(files).where(is_record())).select(self.records_schema().names)
+
+    def cut(self, files: DataFrame) -> DataFrame:
+        """The files' columns but `body`, with the `record_no` and `raw_record` of each record.
 
-    def parsed(self, rows: DataFrame, text: str) -> DataFrame:
-        """`rows` with the column that holds a record's `text` replaced by the record's fields."""
+        Each file ends in one more row without a record, whose `damage` says what stopped the
+        reading, if anything did. A `file_path` tells by its ending whether the body is packed.
+        """
+        carried = files.drop("body")
+        bodies = files.select(*carried.columns, F.col("body").cast("binary"))
+        schema = StructType([*carried.schema, *from_arrow_schema(_CUTS)])
+        return bodies.mapInArrow(partial(_cut_files, self.cutter()), schema)
+
+    def parsed(self, cuts: DataFrame) -> DataFrame:
+        """The rows of `cut` with the fields of their records."""
         # As a generator, the parse is not repeated for each filter that is put on its fields.
-        fields = F.inline_outer(F.array(self.parse(F.col(text))))
-        return rows.select(*rows.drop(text).columns, fields)
+        fields = F.inline_outer(F.array(self.parse(F.coalesce("standalone", "raw_record"))))
+        return cuts.select("*", fields).drop("standalone")
+
+
+def is_record() -> Column:
+    """Tells the records of `FileFormat.cut` from the rows that end a file."""
+    return F.col("record_no").isNotNull()
 
 
 @dataclass(frozen=True)
@@ -71,17 +94,11 @@ class JsonEnvelope(FileFormat):
     items: str = "items"
     extension = "json"
 
-    def split(self, body: Column) -> Column:
-        # Spark ignores what follows the first JSON value, and reads on after some errors within an
-        # object. It does neither within a list, so the body is checked as a list's first element.
-        listed = F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))
-        elements = F.from_json(listed, "array<string>", _STRICT_JSON)
-        readable = F.get(elements, 1).eqNullSafe(_END_MARK)
-        items = F.from_json(body, f"`{self.items}` array<string>")[self.items]
-        return F.struct(readable.alias("readable"), F.when(readable, items).alias("records"))
+    def cutter(self) -> Cutter:
+        return partial(cut_json, self.items)
 
     def parse(self, record: Column) -> Column:
-        return F.from_json(record, self.declared, _STRICT_JSON).cast(self.landed_schema())
+        return F.from_json(record, self.declared, {"timeZone": "UTC"}).cast(self.landed_schema())
 
 
 @dataclass(frozen=True)
@@ -91,16 +108,8 @@ class XmlElements(FileFormat):
     row_tag: str
     extension = "xml"
 
-    def split(self, body: Column) -> Column:
-        # Spark's own XML file reader skips over damage and goes on with whatever follows it.
-        row_tag = self.row_tag
-        result = pa.struct({"readable": pa.bool_(), "records": pa.list_(pa.string())})
-
-        @F.arrow_udf("readable boolean, records array<string>")
-        def split_xml(bodies: pa.Array) -> pa.Array:
-            return pa.array([_split_xml(row_tag, text.as_py() or b"") for text in bodies], result)
-
-        return split_xml(body.cast("binary"))
+    def cutter(self) -> Cutter:
+        return partial(cut_xml, self.row_tag)
 
     def parse(self, record: Column) -> Column:
         # Spark gives up on an XML record at its first unreadable number or time, so values are
@@ -126,31 +135,35 @@ REPOSITORY_FILES = XmlElements(schemas.REPOSITORY_RECORD, row_tag="ns0:record")
 DIRECTORY_FILES = XmlElements(schemas.DIRECTORY_RECORD, row_tag="record")
 
 
-def _split_xml(row_tag: str, body: bytes) -> tuple[bool, list[str]]:
-    parser = expat.ParserCreate("utf-8")
-    closing_tag = f"</{row_tag}".encode()
-    starts, records = [], []
-
-    def on_start(tag: str, _attributes: dict) -> None:
-        if tag == row_tag:
-            starts.append(parser.CurrentByteIndex)
+def _cut_files(cutter: Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        carried, rows, size = files.drop_columns("body"), [], 0
+        paths = files["file_path"].to_pylist() if "file_path" in files.schema.names else []
+        for file, (body, path) in enumerate(zip_longest(files["body"], paths, fillvalue="")):
+            for cut in _cuts_of(cutter, body.as_buffer() if body.is_valid else b"", path):
+                rows.append((file, *cut))
+                size += len(cut[1] or "")
+                if size >= BATCH_BYTES:
+                    yield _as_batch(carried, rows)
+                    rows, size = [], 0
+        if rows:
+            yield _as_batch(carried, rows)
 
-    def on_end(tag: str) -> None:
-        if tag != row_tag:
-            return
-        start, position = starts.pop(), parser.CurrentByteIndex
-        if not starts:
-            # The parser stands before the closing tag, or behind an element that closes itself.
-            bracket = body.find(b">", position)
-            end = bracket + 1 if body[position:bracket].rstrip() == closing_tag else position
-            records.append(body[start:end].decode())
 
-    parser.StartElementHandler, parser.EndElementHandler = on_start, on_end
+def _cuts_of(cutter: Cutter, content: pa.Buffer, path: str) -> Iterator[tuple]:
+    damage = None
     try:
-        parser.Parse(body, True)
-    except expat.ExpatError:
-        return False, records
-    return True, records
+        for number, record in enumerate(cutter(unpacked(content, path)), start=1):
+            yield number, *record, None
+    except DamagedFile as error:
+        damage = str(error)
+    yield None, None, None, damage
+
+
+def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+    origins, *cuts = zip(*rows)
+    columns = [*files.take(list(origins)).columns, *map(list, cuts)]
+    return pa.record_batch(columns, pa.schema([*files.schema, *_CUTS]))
 
 
 def _plain_name(name: str) -> str:

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 from recordflow.operators.expectations import failure_counts
 from recordflow.plans.works import Feed
 from recordflow.plans.works.upkeep import append_versions, upsert_works
-from recordflow.sources.deliveries import stream_deliveries
+from recordflow.sources.deliveries import SMALL_FILE_SETTINGS, stream_deliveries
+from recordflow.sources.formats import is_record
 from recordflow.sources.store import Warehouse
-from recordflow.streaming.runner import Stage, Streams, wait_for
+from recordflow.streaming.runner import FAILURES, WARNINGS, Stage, Streams, wait_for
 
 
 def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
@@ -32,17 +33,31 @@ def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
 
 
 def land(feed: Feed, folder: str, streams: Streams) -> Stage:
-    """Append the records of each new file to the landing table, with `file_id` and `landed_at`."""
-    files = stream_deliveries(streams.warehouse.spark, folder, streams.pace)
-    records = feed.files.records(files).withColumn("landed_at", F.current_timestamp())
-    return streams.append(feed.table("landing"), records)
+    """Append the records of each new file to the landing table, and log the damaged files.
+
+    Besides its declared fields, a record keeps its `file_id`, `record_no`, `raw_record` and the
+    time it `landed_at`.
+    """
+    cuts = feed.files.cut(stream_deliveries(streams.warehouse.spark, folder, streams.pace))
+    # At most one text for each file of a portion, whose names the job holds anyway.
+    complaints = F.collect_list(F.concat("file_path", F.lit(" "), "damage")).alias("damaged")
+    records = feed.files.parsed(cuts.observe(WARNINGS, complaints).where(is_record()))
+    landed = records.withColumn("landed_at", F.current_timestamp()).drop("file_path", "damage")
+    return streams.append(feed.table("landing"), landed, SMALL_FILE_SETTINGS)
 
 
 def read_landing(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """The landed records, with their declared fields only."""
     reader = warehouse.spark.read.schema(_landing_schema(feed))
     return reader.parquet(warehouse.path(feed.table("landing")))
 
 
+def read_raw_records(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """`read_landing` with each record's `record_no` and its `raw_record`, as it was delivered."""
+    schema = _landing_schema(feed).add("record_no", "integer").add("raw_record", "string")
+    return warehouse.spark.read.schema(schema).parquet(warehouse.path(feed.table("landing")))
+
+
 def keep_versions(
     feed: Feed, records: DataFrame, streams: Streams, origin: str = "records"
 ) -> Stage:
@@ -58,7 +73,7 @@ def keep_works(feed: Feed, records: DataFrame, streams: Streams, origin: str = "
     """Upsert records, in any order, into the works table, and count those without key."""
     return streams.each_portion(
         feed.table(f"{origin}_to_works"),
-        records.observe("expectations", *failure_counts([feed.key_rule()])),
+        records.observe(FAILURES, *failure_counts([feed.key_rule()])),
         lambda portion: upsert_works(feed, portion, streams.warehouse),
     )
 

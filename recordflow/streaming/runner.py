@@ -2,15 +2,15 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from recordflow.session import default_settings
 from recordflow.sources.filesystem import Location
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import Pace
@@ -25,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 POLL_SECONDS = 1
+# The names under which a query can observe counts of failed rules, and a list of texts to log.
+FAILURES, WARNINGS = "failures", "warnings"
 
 logger = logging.getLogger(__name__)
 _starting = Lock()
@@ -55,10 +57,15 @@ class Stage:
         for progress in self.query.recentProgress:
             if progress.batchId > self._counted_batch and progress.observedMetrics:
                 self._counted_batch = progress.batchId
-                for observed in progress.observedMetrics.values():
-                    self.counts.update(observed.asDict())
-                level = logging.WARNING if self.counts.total() else logging.INFO
-                logger.log(level, "%s: failures per rule: %s", progress.name, dict(self.counts))
+                self._note(progress.name, progress.observedMetrics)
+
+    def _note(self, name: str, observed: Mapping[str, Row]) -> None:
+        for warning in observed[WARNINGS][0] if WARNINGS in observed else ():
+            logger.warning("%s", warning)
+        if FAILURES in observed:
+            self.counts.update(observed[FAILURES].asDict())
+            level = logging.WARNING if self.counts.total() else logging.INFO
+            logger.log(level, "%s: failures per rule: %s", name, dict(self.counts))
 
 
 @dataclass(frozen=True)
@@ -68,10 +75,10 @@ class Streams:
     warehouse: Warehouse
     pace: Pace = Pace()
 
-    def append(self, name: str, rows: DataFrame) -> Stage:
+    def append(self, name: str, rows: DataFrame, settings: Mapping[str, str]) -> Stage:
         """Append each row exactly once to the Parquet table `name`, which others can follow."""
         sink = rows.writeStream.format("parquet").option("path", self.warehouse.path(name))
-        return Stage(self._start(name, sink))
+        return Stage(self._start(name, sink, settings))
 
     def each_portion(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
@@ -87,12 +94,14 @@ class Streams:
                 handle(spark.createDataFrame([], rows.schema))
 
         sink = rows.writeStream.outputMode(mode).foreachBatch(lambda portion, _: handle(portion))
-        return Stage(self._start(name, sink), handle_lack_of_input)
+        return Stage(self._start(name, sink, STATE_SETTINGS), handle_lack_of_input)
 
-    def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, name: str, sink: DataStreamWriter, settings: Mapping[str, str]
+    ) -> StreamingQuery:
         spark, progress = self.warehouse.spark, self.warehouse.progress_of(name)
         named = sink.queryName(progress).option("checkpointLocation", progress)
-        with _starting, _defaults(spark, STATE_SETTINGS):
+        with _starting, default_settings(spark, settings):
             return named.trigger(**self.pace.trigger_options()).start()
 
 
@@ -121,16 +130,3 @@ def first_sightings(rows: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return rows.mapInArrow(thin, rows.schema).dropDuplicates()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Set what is unset for the length of the block. A query copies the settings as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -2,7 +2,9 @@
 
 import gzip
 import json
+import re
 from collections import Counter
+from datetime import date
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,13 +12,15 @@ import pytest
 
 from recordflow.cli import available_queries
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
+from recordflow.plans.works.backfill import backfill_registry, recovered_names
 from recordflow.plans.works.directory import articles
 from recordflow.plans.works.upkeep import stored_works
 from recordflow.sources import formats
+from recordflow.sources.cutting import unpacked
 from recordflow.sources.deliveries import read_deliveries, restore_deliveries
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import read_table
-from recordflow.streaming.feeds import run_feed
+from recordflow.streaming.feeds import read_raw_records, run_feed
 from recordflow.streaming.runner import Streams
 from tests.brute_force import as_records, clean_doi, landed_rows, read_file, title_key
 from tests.support import assert_same_rows, dicts, input_rows, run_sql, specified
@@ -161,7 +165,11 @@ def test_json_validity_agrees_with_python_on_randomly_damaged_files(spark):
         return True
 
     files = spark.createDataFrame([(body,) for body in bodies], "body string")
-    verdicts = files.select("body", formats.REGISTRY_FILES.split(files.body).readable).collect()
+    ends = formats.REGISTRY_FILES.cut(
+        files.withColumn("text", files.body)
+    ).where(~formats.is_record())
+    verdicts = ends.select("text", ends.damage.isNull()).collect()
+    assert len(verdicts) == len(bodies)
     assert [body for body, readable in verdicts if readable != is_valid(body)] == []
 
 
@@ -236,7 +244,8 @@ def test_a_file_is_numbered_by_the_last_number_in_its_name(spark, tmp_path):
         (tmp_path / name).write_text(name)
     (tmp_path / "24n0007.xml.gz").write_bytes(gzip.compress(b"packed"))
     files = read_deliveries(spark, str(tmp_path)).collect()
-    assert {file.body: file.file_id for file in files} == ids | {"packed": 7}
+    bodies = [b"".join(unpacked(file.body, file.file_path)).decode() for file in files]
+    assert {body: file.file_id for body, file in zip(bodies, files)} == ids | {"packed": 7}
 
 
 def test_a_feed_runs_on_a_file_system_that_only_spark_can_reach(spark, odd_dir, tmp_path):
@@ -247,3 +256,76 @@ def test_a_feed_runs_on_a_file_system_that_only_spark_can_reach(spark, odd_dir,
     run_feed(BIOMED, folder, Streams(warehouse))
     expected = specified("biomed_works", biomed_records=as_records(delivered(odd_dir, BIOMED)))
     assert_same_rows(stored_works(BIOMED, warehouse), expected)
+
+
+def test_a_declared_xml_entity_is_decoded(spark):
+    described = "<dc:title>&e; &amp; more</dc:title><dc:type>article</dc:type>"
+    record = f"<record><metadata><oai_dc:dc>{described}</oai_dc:dc></metadata></record>"
+    body = f'<!DOCTYPE all [<!ENTITY e "Ecole">]><all>{record}</all>'
+    (found,) = (row["metadata"]["dc"] for row in records_of(spark, formats.DIRECTORY_FILES, body))
+    assert (found["title"], found["type"]) == ("Ecole & more", "article")
+
+
+def test_the_tasks_that_read_files_follow_their_bytes(spark, settings, tmp_path):
+    for number in range(60):
+        (tmp_path / f"{number}.json").write_bytes(b" " * 10_000)
+    settings({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"})
+    records = formats.REGISTRY_FILES.records(read_deliveries(spark, str(tmp_path)))
+    assert records.rdd.getNumPartitions() == 30
+
+
+def test_the_archive_keeps_every_record_whole(spark, data_dir):
+    archived = sorted(QUERIES["delivery_archive"](spark, data_dir).collect())
+    for feed in FEEDS:
+        rows, landed = [row for row in archived if row.feed == feed.name], delivered(data_dir, feed)
+        keys = spark.createDataFrame(landed).select("file_id", feed.key().cast("string"))
+        assert [(row.file_id, row.record_key) for row in rows] == keys.collect()
+        for file in input_rows(data_dir, feed.table("files")):
+            own = [row for row in rows if row.file_id == file["file_id"]]
+            texts = [row.raw_record for row in own]
+            assert [row.record_no for row in own] == list(range(1, len(own) + 1))
+            if feed is REGISTRY:
+                assert not own or list(map(json.loads, texts)) == json.loads(file["body"])["items"]
+            else:
+                tag = feed.files.row_tag
+                assert texts == re.findall(f"(?s)<{tag}[ >].*?</{tag}>", file["body"])[: len(own)]
+
+
+def test_undeclared_fields_are_recovered_from_the_first_record_of_the_version(warehouse, tmp_path):
+    def record(doi, year, **fields):
+        return {"DOI": doi, "indexed": {"date-time": year and f"{year}-01-01T00:00:00Z"}, **fields}
+
+    def deliver(number, *records):
+        (tmp_path / "in" / f"{number}.json").write_text(json.dumps({"items": records}))
+
+    def issued(*parts):
+        return {"date-parts": [parts, [1999]]}
+
+    (tmp_path / "in").mkdir()
+    counted = {"is-referenced-by-count": 3, "update-policy": "é\n"}
+    links = [{"URL": "u"}, {}, None, {"URL": "u"}]
+    deliver(
+        1, record("a", 2020, **counted), record("b", None, issued=issued(2021, 2, 30), **counted)
+    )
+    deliver(
+        2,
+        record("a", 2021, license=[], link=links, issued=issued(2020)),
+        record("a", 2021, **counted),
+    )
+    deliver(
+        3, record("b", None, issued=issued(2021)), record("c", 2020, link=5, issued=issued(None))
+    )
+    run_feed(REGISTRY, str(tmp_path / "in"), Streams(warehouse))
+    before = stored_works(REGISTRY, warehouse)
+    for _ in range(2):
+        widened = backfill_registry(read_raw_records(REGISTRY, warehouse), warehouse)
+        assert_same_rows(widened.drop(*recovered_names()), before)
+        assert sorted(widened.select("doi", *recovered_names()).collect()) == [
+            ("a", None, None, [], ["u", None, None, "u"], date(2020, 1, 1)),
+            ("b", 3, "é\n", None, None, None),
+            ("c", None, None, None, None, None),
+        ]
+    deliver(4, record("d", 2020))
+    run_feed(REGISTRY, str(tmp_path / "in"), Streams(warehouse))
+    later = stored_works(REGISTRY, warehouse)
+    assert (later.columns, later.count()) == (widened.columns, 4)

@@ -1,7 +1,9 @@
 """No stream's result depends on the order of arrival, on how it is cut, or on a restart."""
 
+import gzip
 import json
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,6 +11,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.plans.catalogue.merge import MERGED_TABLE
 from recordflow.plans.catalogue.update import MERGED_FEEDS
@@ -155,21 +158,61 @@ def test_file_feed(warehouse, odd_dir, odd_tables, tmp_path, feed):
     assert_same_rows(versions, pairs.toDF(*versions.columns))
 
 
-def test_a_file_that_vanishes_once_listed_is_skipped(warehouse, tmp_path):
+def article(pmid):
+    return f"<PubmedArticle><MedlineCitation><PMID>{pmid}</PMID></MedlineCitation></PubmedArticle>"
+
+
+def test_a_file_that_vanishes_once_listed_is_skipped(warehouse, tmp_path, monkeypatch):
     folder = tmp_path / "deliveries"
     folder.mkdir()
-    for pmid in (1, 2):
-        citation = f"<MedlineCitation><PMID>{pmid}</PMID></MedlineCitation>"
-        (folder / f"{pmid}.xml").write_text(f"<PubmedArticle>{citation}</PubmedArticle>")
-    # A made-up damaged archive, which stops the first attempt after the files have been listed.
-    (folder / "3.xml.gz").write_text("not packed")
-    with pytest.raises(Exception, match="3.xml.gz"):
+    for pmid in (1, 2, 3):
+        (folder / f"{pmid}.xml").write_text(article(pmid))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped once listed"):
+        patch.setattr(feeds, "is_record", lambda: F.raise_error("stopped once listed").isNull())
         feeds.run_feed(BIOMED, str(folder), Streams(warehouse))
-    (folder / "3.xml.gz").unlink()
+    (folder / "3.xml").unlink()
     assert feeds.run_feed(BIOMED, str(folder), Streams(warehouse)) == {"valid_pmid": 0}
     assert sorted(work.pmid for work in stored_works(BIOMED, warehouse).collect()) == [1, 2]
 
 
+def test_a_cut_off_archive_gives_its_complete_records_and_is_reported(warehouse, tmp_path, caplog):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    # A made-up archive that ends inside its third record.
+    packed = gzip.compress(f"<all>{article(1)}{article(2)}{article(3)}</all>".encode(), 0)
+    (folder / "1.xml.gz").write_bytes(packed[:-40])
+    (folder / "2.xml").write_text(article(4))
+    feeds.run_feed(BIOMED, str(folder), Streams(warehouse))
+    assert sorted(work.pmid for work in stored_works(BIOMED, warehouse).collect()) == [1, 2, 4]
+    assert "1.xml.gz can't be unpacked" in caplog.text and "2.xml" not in caplog.text
+
+
+def test_a_stored_table_streams_each_finished_row_once(spark, warehouse):
+    table, seen = warehouse.table("numbers", lookup_key="id"), {"early": [], "late": []}
+
+    def catch_up(name):
+        bookmarks = warehouse.progress_of(f"bookmarks/{name}")
+        rows = stream_table(spark, warehouse.root, "numbers", bookmarks=bookmarks)
+        wait_for(
+            Streams(warehouse).each_portion(
+                name, rows, lambda new: seen[name].extend(new.collect())
+            )
+        )
+        return sorted(number for (number,) in seen[name])
+
+    table.replace(spark.range(5))
+    table.append(spark.range(5, 10))
+    table.compact()
+    table.append(spark.range(100, 105))
+    max(Path(table.path).glob("*/_SUCCESS")).unlink()
+    assert catch_up("early") == list(range(10))
+
+    table.append(spark.range(10, 12))
+    for folder in table.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert catch_up("early") == catch_up("late") == list(range(12))
+
+
 def test_a_feed_without_files_has_empty_tables(warehouse, tmp_path):
     (tmp_path / "none").mkdir()
     feeds.run_feed(REGISTRY, str(tmp_path / "none"), Streams(warehouse))
