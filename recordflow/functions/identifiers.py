@@ -14,6 +14,7 @@ RESOLVER_HOSTS = ("doi.org", "doi.example")
 LONGEST_DOI = 1000
 
 _RESOLVER = f"(?:{'|'.join(map(re.escape, RESOLVER_HOSTS))})/"
+RESOLVER_ADDRESS = rf"\Ahttps://{_RESOLVER}"
 _DOI_MARKER = rf"(?i)\A(?:doi:|https://{_RESOLVER})"
 _ANY_SPELLING = rf"\A *(?:doi:|info:doi/|https?://(?:dx\.)?{_RESOLVER})? *(10\.\d{{4,9}}/\S+) *\z"
 
@@ -34,12 +35,6 @@ def first_marked_doi(identifiers: Column) -> Column:
     return F.lower(F.substring(F.regexp_replace(marked, _DOI_MARKER, ""), 1, LONGEST_DOI))
 
 
-def doi_in_url(url: Column) -> Column:
-    """What follows the resolver's address, as spelled; null for any other URL."""
-    address = rf"\Ahttps://{_RESOLVER}"
-    return F.when(url.rlike(address), F.regexp_replace(url, address, ""))
-
-
 def work_key(doi: Column, pmid: Column) -> Column:
     """The catalogue's name for a work: its lower-cased DOI, or else 'pmid:' and its pmid."""
     return F.coalesce(F.lower(doi), F.concat(F.lit("pmid:"), pmid.cast("string")))

@@ -2,8 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor, wait
-from contextlib import closing
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
+from contextlib import AbstractContextManager, closing, nullcontext, suppress
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,18 +18,23 @@ TIMEOUT_ERROR = "timeout"
 
 Answer = Mapping[str, Any]
 Call = Callable[[Mapping[str, Any], float], Answer]
+# Opened once by each task, and then told the key and the error, if any, of each call as it ends.
+Watcher = Callable[[], AbstractContextManager[Callable[[str, str | None], None]]]
 
 
 @dataclass(frozen=True)
 class CallLimits:
     """At most `tasks` times `batch_size` calls are under way, each for at most `timeout` seconds.
 
-    Without `tasks`, there is one for each core of the cluster.
+    Without `tasks`, there is one for each core of the cluster. A call that overruns can't be
+    cancelled and keeps its thread. A task with more than `most_abandoned` of those waits for them,
+    and fails if they don't end, so that Spark starts it afresh.
     """
 
     batch_size: int = 30
     tasks: int | None = None
     timeout: float = 60.0
+    most_abandoned: int = 300
 
 
 def assign_batches(keys: DataFrame, key: str, batch_size: int) -> DataFrame:
@@ -52,7 +57,11 @@ def assign_batches(keys: DataFrame, key: str, batch_size: int) -> DataFrame:
 
 
 def call_in_batches(
-    requests: DataFrame, key: str, connect: Callable[[], Call], limits: CallLimits = CallLimits()
+    requests: DataFrame,
+    key: str,
+    connect: Callable[[], Call],
+    limits: CallLimits = CallLimits(),
+    watcher: Watcher | None = None,
 ) -> DataFrame:
     """Make one call per request. Gives its text `key` with an `answer` map or an `error`.
 
@@ -65,12 +74,14 @@ def call_in_batches(
     )
 
     def call_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(_BatchCaller(connect(), limits)) as caller:
+        watching = watcher() if watcher else nullcontext(lambda key, error: None)
+        with closing(_BatchCaller(connect(), limits)) as caller, watching as note:
             for chunk in chunks:
-                rows, outcomes = chunk.to_pylist(), []
+                rows, results = chunk.to_pylist(), []
                 for start in range(0, len(rows), limits.batch_size):
-                    outcomes += caller.outcomes(rows[start : start + limits.batch_size])
-                results = [{key: row[key], **outcome} for row, outcome in zip(rows, outcomes)]
+                    for row, outcome in caller.outcomes(rows[start : start + limits.batch_size]):
+                        note(row[key], outcome.get("error"))
+                        results.append({key: row[key], **outcome})
                 yield pa.RecordBatch.from_pylist(results, schema)
 
     tasks = limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
@@ -83,20 +94,29 @@ class _BatchCaller:
 
     def __init__(self, call: Call, limits: CallLimits):
         self.call, self.limits = call, limits
-        self.pool = ThreadPoolExecutor(limits.batch_size)
-
-    def outcomes(self, batch: list[dict]) -> list[dict]:
-        attempts = [self.pool.submit(self._attempt, request) for request in batch]
-        _, overdue = wait(attempts, self.limits.timeout)
-        if overdue:
-            # A call that hangs cannot be cancelled, so it is left behind with its thread.
-            self.close()
-            self.pool = ThreadPoolExecutor(self.limits.batch_size)
-        return [{"error": TIMEOUT_ERROR} if one in overdue else one.result() for one in attempts]
+        self.pool = ThreadPoolExecutor(limits.batch_size + limits.most_abandoned)
+        self.abandoned: set[Future] = set()
+
+    def outcomes(self, batch: list[dict]) -> Iterator[tuple[dict, dict]]:
+        """Each request with its outcome, in the order in which they end."""
+        self._make_room()
+        pending = {self.pool.submit(self._attempt, request): request for request in batch}
+        with suppress(TimeoutError):
+            for attempt in as_completed(list(pending), self.limits.timeout):
+                yield pending.pop(attempt), attempt.result()
+        self.abandoned.update(pending)
+        yield from ((request, {"error": TIMEOUT_ERROR}) for request in pending.values())
 
     def close(self) -> None:
         self.pool.shutdown(wait=False)
 
+    def _make_room(self) -> None:
+        self.abandoned = {attempt for attempt in self.abandoned if not attempt.done()}
+        if len(self.abandoned) > self.limits.most_abandoned:
+            self.abandoned = wait(self.abandoned, self.limits.timeout).not_done
+        if len(self.abandoned) > self.limits.most_abandoned:
+            raise RuntimeError(f"{len(self.abandoned)} calls of one task ignore their timeout.")
+
     def _attempt(self, request: dict) -> dict:
         try:
             answer = self.call(request, self.limits.timeout).items()

@@ -1,0 +1,57 @@
+"""Keeping one task's requests to each host at a pace that the host accepts."""
+
+import time
+from collections import Counter
+from threading import Lock
+from urllib.request import BaseHandler, Request
+
+TOO_MANY_REQUESTS = 429
+# Seconds to stay away after a first refusal that names no time; each further one doubles them.
+FIRST_PAUSE, LONGEST_PAUSE = 1.0, 600.0
+
+
+class HostBusy(Exception):
+    """The host's turn would come only after the request's time is up."""
+
+
+class Courtesy(BaseHandler):
+    """Spaces the requests to a host, redirects included, and backs off when it answers 429.
+
+    Spacing begins with the host's first answer, so one that can't be reached delays nothing.
+    """
+
+    def __init__(self, requests_per_second: float):
+        self._spacing, self._lock = 1 / requests_per_second, Lock()
+        self._next_turn: dict[str, float] = {}
+        self._paused_until: dict[str, float] = {}
+        self._refusals: Counter[str] = Counter()
+
+    def http_request(self, request: Request) -> Request:
+        deadline = time.monotonic() + request.timeout
+        while True:
+            with self._lock:
+                now, resumes = time.monotonic(), self._paused_until.get(request.host, 0)
+                turn = max(now, resumes, self._next_turn.get(request.host, 0))
+                if turn > deadline:
+                    raise HostBusy(f"{request.host} needs a pause")
+                if request.host in self._next_turn:
+                    self._next_turn[request.host] = turn + self._spacing
+            time.sleep(turn - now)
+            if self._paused_until.get(request.host, 0) <= turn:
+                return request
+
+    def http_response(self, request: Request, response):
+        host, now = request.host, time.monotonic()
+        with self._lock:
+            self._next_turn.setdefault(host, now)
+            if response.status != TOO_MANY_REQUESTS:
+                del self._refusals[host]
+            elif self._paused_until.get(host, 0) <= now:
+                asked = response.headers.get("retry-after", "")
+                doubled = FIRST_PAUSE * 2 ** min(self._refusals[host], 16)
+                pause = float(asked) if asked.isdecimal() else doubled
+                self._paused_until[host] = now + min(pause, LONGEST_PAUSE)
+                self._refusals[host] += 1
+        return response
+
+    https_request, https_response = http_request, http_response

@@ -12,12 +12,14 @@ from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import OpenerDirector, Request, build_opener
+from urllib.response import addinfourl
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.enrich import Answer, Call
 from recordflow.operators.joins import skew_join
+from recordflow.plans.harvest.courtesy import TOO_MANY_REQUESTS, Courtesy, HostBusy
 from recordflow.sources.filesystem import write_file
 
 PUBLIC_RESOLVER = "https://doi.org/"
@@ -70,7 +72,8 @@ class LiveWeb(Fetcher):
     """Follows each DOI from the resolver to its page and stores that, gzipped, in `page_store`.
 
     An HTTP error status is an answer like any other. A page's path depends only on its DOI, so a
-    task that is retried leaves no second copy.
+    task that is retried leaves no second copy. Each task sends a host at most `host_rate` requests
+    a second. A host that answers 429 gets a pause and is asked again, up to `attempts` times.
     """
 
     page_store: str
@@ -78,18 +81,39 @@ class LiveWeb(Fetcher):
     user_agent: str = "recordflow"
     socket_timeout: float = 20.0
     opener: Callable[[], OpenerDirector] = build_opener
+    host_rate: float = 10.0
+    attempts: int = 3
 
     def connector(self) -> Callable[[], Call]:
-        return lambda: partial(self._fetch, self.opener())
+        return self._connect
+
+    def _connect(self) -> Call:
+        opener = self.opener()
+        opener.add_handler(Courtesy(self.host_rate))
+        return partial(self._fetch, opener)
+
+    def _open(self, opener: OpenerDirector, url: str, deadline: float) -> addinfourl:
+        refusal = None
+        for _ in range(self.attempts):
+            patience = min(deadline - time.monotonic(), self.socket_timeout)
+            try:
+                return opener.open(
+                    Request(url, headers={"User-Agent": self.user_agent}), None, patience
+                )
+            except HTTPError as answer:
+                refusal = answer
+            except HostBusy:
+                if refusal is None:
+                    raise
+                break
+            if refusal.status != TOO_MANY_REQUESTS:
+                break
+        return refusal
 
     def _fetch(self, opener: OpenerDirector, request: Mapping[str, Any], timeout: float) -> Answer:
         url = self.resolver + quote(request["doi"])
         started = time.monotonic()
-        try:
-            asked = Request(url, headers={"User-Agent": self.user_agent})
-            response = opener.open(asked, timeout=min(timeout, self.socket_timeout))
-        except HTTPError as refusal:
-            response = refusal
+        response = self._open(opener, url, started + timeout)
         page = bytearray()
         with response:
             while chunk := response.read(2**16):

@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from recordflow.functions.identifiers import doi_in_url
+from recordflow.functions.identifiers import RESOLVER_ADDRESS
 
 HTTP_OK = 200
 # The latest result of a DOI is the greatest by these columns, in this order.
 LATEST_BY = ("last_harvested", "code", "s3_path", "resolved_url", "is_soft_block", "error")
+# The lower-cased DOI that a result is about. Some results hold it only in their URL.
+RESULT_KEY = f"""lower(coalesce(doi, CASE WHEN url RLIKE r'{RESOLVER_ADDRESS}'
+    THEN regexp_replace(url, r'{RESOLVER_ADDRESS}', '') END))"""
 
 
 def result_key() -> Column:
-    """The lower-cased DOI that a result is about. Some results hold it only in their URL."""
-    return F.lower(F.coalesce("doi", doi_in_url(F.col("url"))))
+    return F.expr(RESULT_KEY)
 
 
 def is_good() -> Column:

@@ -1,17 +1,27 @@
 """Harvest runs, answered from recorded pages, and queries on the log of fetches."""
 
+import logging
+from collections.abc import Callable
+from urllib.request import OpenerDirector, build_opener
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators.enrich import CallLimits, assign_batches
-from recordflow.operators.maps import map_to_columns, map_to_rows
+from recordflow.operators.maps import MOST_COLUMNS, map_to_columns, map_to_rows
 from recordflow.plans.harvest import frontier, reports
 from recordflow.plans.harvest.fetchers import STAND_IN_RESOLVER, LiveWeb, RecordedPages
 from recordflow.plans.harvest.headers import declared_headers
+from recordflow.plans.harvest.progress import Progress, as_row
 from recordflow.plans.harvest.runs import CONTENT_TABLE, RUN_LIMIT, Harvester
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import REGISTRY
 from recordflow.sources.store import Warehouse
 
+RESOLVER_SETTING = "spark.recordflow.harvest.resolver"
+PAGES_SETTING = "spark.recordflow.harvest.pages"
+
+logger = logging.getLogger(__name__)
+
 
 def harvest_capped_run(
     spark: SparkSession, data_dir: str, limit: int = RUN_LIMIT, limits: CallLimits = CallLimits()
@@ -48,18 +58,35 @@ def harvested_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.read()
 
 
+def harvest_live_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the backlog, logging progress every five seconds, and return the last report."""
+    inputs, made = Inputs(spark, data_dir), []
+
+    def report(progress: Progress) -> None:
+        logger.info("%s", progress)
+        made.append(progress)
+
+    results = inputs.copy_of_results(Warehouse.for_session(spark))
+    harvester = Harvester(RecordedPages(inputs.pages()))
+    harvester.work_off_backlog(inputs.records(REGISTRY), results, report=report)
+    return as_row(spark, made)
+
+
 def live_page_harvest(
-    spark: SparkSession, data_dir: str, resolver: str = STAND_IN_RESOLVER
+    spark: SparkSession, data_dir: str, opener: Callable[[], OpenerDirector] = build_opener
 ) -> DataFrame:
-    """One run against the web: resolve unharvested DOIs, store their pages, append the results.
+    """Resolve every unharvested DOI on the web, store its page, and return the appended results.
 
-    The default resolver is the reserved stand-in address, on which every fetch fails and is
-    recorded so. No real service is called unless the caller names one.
+    The session names the resolver in `spark.recordflow.harvest.resolver`, such as https://doi.org/,
+    and the folder for the pages in `spark.recordflow.harvest.pages`. No real service is called
+    unasked: without a resolver, the stand-in address is used and every fetch is recorded as failed.
     """
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.for_session(spark)
-    harvester = Harvester(LiveWeb(warehouse.path("pages"), resolver))
-    return harvester.run(inputs.records(REGISTRY), inputs.copy_of_results(warehouse))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.for_session(spark)
+    resolver = spark.conf.get(RESOLVER_SETTING, STAND_IN_RESOLVER)
+    web = LiveWeb(spark.conf.get(PAGES_SETTING, warehouse.path("pages")), resolver, opener=opener)
+    return Harvester(web).work_off_backlog(
+        inputs.records(REGISTRY), inputs.copy_of_results(warehouse)
+    )
 
 
 def harvest_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +143,13 @@ def response_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared_headers(Inputs(spark, data_dir).pages())
 
 
-def response_header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One column per header name that occurs on any page."""
-    return map_to_columns(Inputs(spark, data_dir).pages().select("doi", "headers"), "headers")
+def response_header_discovery(
+    spark: SparkSession, data_dir: str, most_names: int = MOST_COLUMNS
+) -> DataFrame:
+    """One column per header name that occurs on any page.
+
+    The list of columns has to fit into the job that plans the query. With more than `most_names`
+    names it fails rather than drop any; raise the bound, or use `response_header_rows`.
+    """
+    headers = Inputs(spark, data_dir).pages().select("doi", "headers")
+    return map_to_columns(headers, "headers", most_names)

@@ -6,7 +6,6 @@ read twice. A task that is lost repeats its own fetches, and its rows are still
 
 import logging
 import math
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,57 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.operators.enrich import CallLimits, call_in_batches
+from recordflow.operators.enrich import CallLimits, Watcher, call_in_batches
 from recordflow.operators.maps import typed_entries
 from recordflow.operators.ranking import lowest
 from recordflow.plans.harvest.fetchers import Fetcher
-from recordflow.plans.harvest.frontier import error_notice, frontier, latest_error
+from recordflow.plans.harvest.frontier import frontier
+from recordflow.plans.harvest.progress import REPORT_SECONDS, Monitor, Progress
 from recordflow.scratch import checkpointed, temporary_folder
 from recordflow.sources.schemas import HARVEST_RESULT
 from recordflow.sources.store import Table
 
 RESULTS_TABLE = "harvest_results"
 CONTENT_TABLE = "harvested_content"
-# DOIs in one scheduled run, and in one instalment of a backlog.
+# DOIs in one scheduled run, and in one instalment of a longer one.
 RUN_LIMIT = 100_000
-INSTALMENT_SIZE = 1_000_000
+INSTALMENT_SIZE = 50_000
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Progress:
-    """How far a backlog has been worked off."""
-
-    due: int
-    processed: int = 0
-    errors: int = 0
-    seconds: float = 0.0
-    last_error: str = ""
-
-    @property
-    def per_hour(self) -> float:
-        return 3600 * self.processed / self.seconds if self.seconds else 0.0
-
-    @property
-    def error_share(self) -> float:
-        return self.errors / self.processed if self.processed else 0.0
-
-    def after(self, results: DataFrame, seconds: float) -> "Progress":
-        """The progress once these results are in, `seconds` after the start."""
-        rows, errors, notice = results.agg(
-            F.count("*"), F.count("error"), latest_error(error_notice())
-        ).first()
-        totals = self.processed + rows, self.errors + errors
-        return Progress(self.due, *totals, seconds, notice or self.last_error)
-
-    def __str__(self) -> str:
-        return (
-            f"{self.processed} of {self.due} DOIs in {self.seconds:.0f} s, "
-            f"{self.per_hour:.0f} per hour, {self.error_share:.1%} failed. {self.last_error}"
-        ).strip()
-
-
 @dataclass(frozen=True)
 class Harvester:
     """Runs a fetcher within limits. As `works`, any table with a `doi` will do."""
@@ -72,6 +39,7 @@ class Harvester:
     fetcher: Fetcher
     limits: CallLimits = CallLimits()
     retry_failed: bool = False
+    report_seconds: float = REPORT_SECONDS
 
     def fetch(self, dois: DataFrame) -> DataFrame:
         """One typed result per DOI. A failed fetch has only its `doi` and `error`."""
@@ -98,36 +66,57 @@ class Harvester:
     ) -> DataFrame:
         """Fetch all that is due in instalments, and return the appended results.
 
-        Each instalment is stored and reported before the next begins, so a stop loses at most one.
+        Each instalment is stored before the next begins, so a stop loses at most one. Progress is
+        reported at the start, every few seconds while fetches run, and after each instalment.
         """
-        spark, started, start = results.spark, time.monotonic(), results.version()
-        due = self._due(works, results)
-        progress = Progress(due.count())
-        instalments = max(1, math.ceil(progress.due / instalment_size))
-        with temporary_folder(spark, "backlog") as folder:
-            for requests in _deal(self.fetcher.requests(due), instalments, folder):
-                stored = results.append(self._answer(requests))
-                progress = progress.after(stored, time.monotonic() - started)
-                report(progress)
+        start = results.version()
+        self._fetch_all(self._due(works, results), results, instalment_size, report)
         return results.appended_since(start)
 
-    def refresh_content(self, works: DataFrame, content: Table) -> None:
-        """Replace the table by a new fetch of every DOI as spelled, fetched before or not."""
-        content.replace(self.fetch(works.select("doi").dropna().distinct()))
+    def refresh_content(
+        self,
+        works: DataFrame,
+        content: Table,
+        instalment_size: int = INSTALMENT_SIZE,
+        report: Callable[[Progress], None] = logger.info,
+    ) -> None:
+        """Replace the table by a new fetch of every DOI as spelled, fetched before or not.
+
+        Instalments gather in a table beside it, where a stopped refresh finds them again. The
+        content is replaced once they are all there.
+        """
+        gathered = Table(content.spark, f"{content.path}_instalments/after{content.version()}")
+        wanted, is_resumed = works.select("doi").dropna().distinct(), gathered.exists()
+        due = wanted.join(gathered.read(), "doi", "left_anti") if is_resumed else wanted
+        self._fetch_all(checkpointed(due), gathered, instalment_size, report)
+        fetched = gathered.read()
+        content.replace(fetched.join(wanted, "doi", "left_semi") if is_resumed else fetched)
+
+    def _fetch_all(
+        self, due: DataFrame, table: Table, size: int, report: Callable[[Progress], None]
+    ) -> None:
+        count = due.count()
+        with temporary_folder(table.spark, "harvest") as folder:
+            instalments = _deal(self.fetcher.requests(due), max(1, math.ceil(count / size)), folder)
+            with Monitor(count, folder, report, self.report_seconds).running() as monitor:
+                for requests in instalments:
+                    monitor.note_stored(table.append(self._answer(requests, monitor.watcher())))
 
     def _due(self, works: DataFrame, results: Table) -> DataFrame:
         return checkpointed(frontier(works, results_so_far(results), self.retry_failed))
 
-    def _answer(self, requests: DataFrame) -> DataFrame:
-        answers = call_in_batches(requests, "doi", self.fetcher.connector(), self.limits)
+    def _answer(self, requests: DataFrame, watcher: Watcher | None = None) -> DataFrame:
+        answers = call_in_batches(requests, "doi", self.fetcher.connector(), self.limits, watcher)
         schema = StructType.fromDDL(HARVEST_RESULT)
         answered = [field for field in schema if field.name not in answers.columns]
         return answers.select("doi", *typed_entries(F.col("answer"), answered), "error")
 
 
-def results_so_far(results: Table) -> DataFrame:
-    """The stored results; none if nothing has been harvested yet."""
-    return results.read() if results.exists() else results.spark.createDataFrame([], HARVEST_RESULT)
+def results_so_far(results: Table, near: DataFrame | None = None) -> DataFrame:
+    """The stored results, or at least those of the DOIs in `near`; none before any harvest."""
+    if not results.exists():
+        return results.spark.createDataFrame([], HARVEST_RESULT)
+    return results.read(near=near)
 
 
 def _deal(requests: DataFrame, instalments: int, folder: str) -> list[DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from recordflow.operators.joins import unseen
-from recordflow.plans.harvest.frontier import tried_dois, wanted_dois
+from recordflow.plans.harvest.frontier import RESULT_KEY, tried_dois, wanted_dois
 from recordflow.plans.harvest.runs import RESULTS_TABLE, Harvester, results_so_far
 from recordflow.scratch import temporary_folder, written
 from recordflow.streaming.runner import Stage, Streams
@@ -15,12 +15,12 @@ def keep_harvesting(records: DataFrame, harvester: Harvester, streams: Streams)
     The results table is the only memory needed: a DOI that comes again, in a later version or in
     a portion that is repeated after a stop, is found there and skipped.
     """
-    results = streams.warehouse.table(RESULTS_TABLE)
+    results = streams.warehouse.table(RESULTS_TABLE, RESULT_KEY)
 
     def fetch_new(portion: DataFrame) -> None:
         with temporary_folder(results.spark, "harvest") as folder:
             wanted = written(wanted_dois(portion), folder)
-            due = unseen(wanted, tried_dois(results_so_far(results)), ["doi"])
+            due = unseen(wanted, tried_dois(results_so_far(results, near=wanted)), ["doi"])
             results.append(harvester.fetch(due))
 
     return streams.each_portion(RESULTS_TABLE, records.select("doi"), fetch_new)

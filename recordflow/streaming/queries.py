@@ -6,13 +6,17 @@ that lasts as long as the session. The command line runs the same jobs on a last
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.operators.unions import stack
 from recordflow.plans.catalogue.merge import MERGED_TABLE
 from recordflow.plans.catalogue.update import MERGED_FEEDS
 from recordflow.plans.harvest.fetchers import RecordedPages
+from recordflow.plans.harvest.frontier import RESULT_KEY
 from recordflow.plans.harvest.runs import Harvester
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY, Feed
+from recordflow.plans.works.backfill import backfill_registry, recovered_names
 from recordflow.plans.works.upkeep import stored_works, versions_table
+from recordflow.session import side_by_side
 from recordflow.sources.store import Warehouse
 from recordflow.streaming import catalogue, feeds, monitors
 from recordflow.streaming.harvest import keep_harvesting
@@ -34,6 +38,28 @@ def repository_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landing(spark, data_dir, REPOSITORY)
 
 
+def delivery_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record of the three feeds with its exact text, from the landing tables."""
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+
+    def archived(feed: Feed) -> tuple[str, DataFrame]:
+        wait_for(feeds.land(feed, inputs.restored_archive(feed.name, feed.files), streams))
+        records = feeds.read_raw_records(feed, streams.warehouse)
+        key = feed.key().cast("string").alias("record_key")
+        return feed.name, records.select("file_id", "record_no", key, "raw_record")
+
+    return stack(dict(side_by_side(spark, archived, FEEDS)), "feed")
+
+
+def registry_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the registry feed, then recover licences, links and more from the kept raw records."""
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    feeds.run_feed(REGISTRY, inputs.restored_archive(REGISTRY.name, REGISTRY.files), streams)
+    raw_records = feeds.read_raw_records(REGISTRY, streams.warehouse)
+    widened = backfill_registry(raw_records, streams.warehouse)
+    return widened.select("doi", "indexed_date", *recovered_names())
+
+
 def registry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct versions in the stream of registry records, and the record kept for each."""
     return _versions(spark, data_dir, REGISTRY)
@@ -96,7 +122,7 @@ def doi_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each DOI once, as it first lands, and return the appended results."""
     inputs, streams = Inputs(spark, data_dir), _streams(spark)
-    results = inputs.copy_of_results(streams.warehouse)
+    results = inputs.copy_of_results(streams.warehouse, RESULT_KEY)
     start = results.version()
     harvester = Harvester(RecordedPages(inputs.pages()))
     wait_for(keep_harvesting(inputs.record_stream(REGISTRY), harvester, streams))

@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from dataclasses import dataclass
 from email import message_from_string
+from itertools import pairwise
 from pathlib import Path
 from threading import Barrier
 from urllib.request import HTTPSHandler, build_opener
@@ -14,8 +15,10 @@ import pytest
 
 from recordflow.cli import available_queries
 from recordflow.operators.enrich import CallLimits, call_in_batches
+from recordflow.plans.harvest import queries
+from recordflow.plans.harvest.courtesy import HostBusy
 from recordflow.plans.harvest.fetchers import STAND_IN_RESOLVER, Fetcher, FetchError, LiveWeb
-from recordflow.plans.harvest.runs import RESULTS_TABLE, Harvester
+from recordflow.plans.harvest.runs import CONTENT_TABLE, RESULTS_TABLE, Harvester
 from tests.support import assert_same_rows, dicts, specified
 
 QUERIES = available_queries()
@@ -56,6 +59,29 @@ def works(spark, *dois):
     return spark.createDataFrame([(doi,) for doi in dois], "doi string")
 
 
+def stop_once_stored(progress):
+    if progress.stored:
+        raise InterruptedError
+
+
+def offline_web(answers):
+    """An opener for a made-up web, in which each address gives its listed answers in turn."""
+
+    class Offline(HTTPSHandler):
+        def https_open(self, request):
+            listed = answers.get(request.full_url) or answers.get(request.host)
+            if not listed:
+                raise ConnectionResetError("reset")
+            status, headers, page = listed.pop(0) if len(listed) > 1 else listed[0]
+            response = addinfourl(
+                io.BytesIO(page), message_from_string(headers), request.full_url, status
+            )
+            response.msg = ""
+            return response
+
+    return lambda: build_opener(Offline)
+
+
 def dois_of(rows):
     return sorted(row.doi for row in rows.collect())
 
@@ -96,13 +122,12 @@ def test_capped_runs_take_the_next_dois_and_a_repeat_fetches_nothing(spark, resu
 
 
 def test_a_stopped_backlog_goes_on_without_fetching_again(spark, results, tally):
-    def stop(progress):
-        raise InterruptedError
-
     dois = [f"d{number}" for number in range(40)]
     harvester, reports = Harvester(tally, CallLimits(batch_size=4, tasks=2)), []
     with pytest.raises(InterruptedError):
-        harvester.work_off_backlog(works(spark, *dois), results, instalment_size=14, report=stop)
+        harvester.work_off_backlog(
+            works(spark, *dois), results, instalment_size=14, report=stop_once_stored
+        )
     before = dois_of(results.read())
     rest = harvester.work_off_backlog(works(spark, *dois), results, 14, reports.append)
 
@@ -145,18 +170,8 @@ def test_the_web_fetcher_follows_redirects_and_stores_pages(spark, tmp_path):
         "https://doi.example/10.1/blocked": (403, "", b"Solve the CAPTCHA"),
     }
 
-    class Offline(HTTPSHandler):
-        def https_open(self, request):
-            if request.full_url not in web:
-                raise ConnectionResetError("reset")
-            status, headers, page = web[request.full_url]
-            response = addinfourl(
-                io.BytesIO(page), message_from_string(headers), request.full_url, status
-            )
-            response.msg = ""
-            return response
-
-    fetcher = LiveWeb(str(tmp_path), STAND_IN_RESOLVER, opener=lambda: build_opener(Offline))
+    opener = offline_web({url: [answer] for url, answer in web.items()})
+    fetcher = LiveWeb(str(tmp_path), STAND_IN_RESOLVER, opener=opener)
     asked = works(spark, "10.1/a#b", "10.1/blocked", "10.1/down")
     paper, blocked, down = sorted(Harvester(fetcher).fetch(asked).collect())
 
@@ -165,3 +180,92 @@ def test_the_web_fetcher_follows_redirects_and_stores_pages(spark, tmp_path):
     assert gzip.decompress(Path(paper.s3_path).read_bytes()) == b"<p>A paper</p>"
     assert (blocked.code, blocked.is_soft_block, blocked.error) == (403, True, None)
     assert (down.code, down.s3_path, down.last_harvested, down.error) == (None, None, None, "reset")
+
+
+def test_a_live_harvest_stores_the_page_of_every_due_doi(
+    spark, odd_dir, tmp_path, settings, monkeypatch
+):
+    monkeypatch.delattr(Harvester, "run")
+    settings(
+        {queries.RESOLVER_SETTING: "https://own.example/", queries.PAGES_SETTING: str(tmp_path)}
+    )
+    opener = offline_web({"own.example": [(200, "", b"A paper")]})
+    fetched = queries.live_page_harvest(spark, odd_dir, opener)
+    assert_same_rows(fetched.select("doi"), specified("harvest_frontier", odd_dir))
+    pages = [Path(row.s3_path) for row in fetched.collect()]
+    assert sorted(pages) == sorted(tmp_path.glob("*/*.html.gz"))
+    assert {gzip.decompress(page.read_bytes()) for page in pages} == {b"A paper"}
+
+
+def test_requests_to_a_host_are_spaced_and_pause_when_it_asks(tmp_path):
+    welcome, busy, closed = (200, "", b""), (429, "retry-after: 1", b""), (
+        429,
+        "retry-after: 500",
+        b"",
+    )
+    opener = offline_web({"doi.example": [*[welcome] * 4, busy, welcome, closed]})
+    fetch = LiveWeb(str(tmp_path), STAND_IN_RESOLVER, opener=opener, host_rate=5).connector()()
+    answers = [fetch({"doi": "a"}, 30) for _ in range(6)]
+    assert [answer["code"] for answer in answers] == [200] * 5 + [429]
+    assert (answers[3]["last_harvested"] - answers[0]["last_harvested"]).total_seconds() >= 0.39
+    assert answers[4]["elapsed"] >= 1
+    with pytest.raises(HostBusy):
+        fetch({"doi": "a"}, 30)
+
+
+def test_a_task_gives_up_rather_than_pile_up_hung_calls(spark):
+    limits = CallLimits(batch_size=2, tasks=1, timeout=0.1, most_abandoned=3)
+    hanging = call_in_batches(
+        works(spark, *"abcdef"), "doi", lambda: lambda *_: time.sleep(5), limits
+    )
+    with pytest.raises(Exception, match="4 calls of one task ignore their timeout"):
+        hanging.collect()
+
+
+def test_a_stopped_refresh_keeps_the_old_content_and_goes_on(spark, warehouse, tally):
+    content, harvester = warehouse.table(CONTENT_TABLE), Harvester(tally, CallLimits(tasks=2))
+    dois = [f"D{number}" for number in range(20)]
+    harvester.refresh_content(works(spark, "old"), content)
+    with pytest.raises(InterruptedError):
+        harvester.refresh_content(works(spark, *dois), content, 10, stop_once_stored)
+    assert dois_of(content.read()) == ["old"] and 1 < tally.calls().total() < 21
+    harvester.refresh_content(works(spark, *dois), content)
+    assert dois_of(content.read()) == sorted(dois)
+    assert tally.calls() == Counter([*dois, "old"])
+
+
+def test_progress_shows_while_a_batch_is_still_under_way(spark, results, tmp_path):
+    release, reports = tmp_path / "release", []
+
+    class Stalling(Fetcher):
+        def connector(self):
+            def fetch(request, timeout):
+                while request["doi"] == "slow" and not release.exists():
+                    time.sleep(0.05)
+                return {"code": 1 // len(request["doi"])}
+
+            return lambda: fetch
+
+    def report(progress):
+        reports.append(progress)
+        if progress.processed == 2:
+            release.touch()
+
+    harvester = Harvester(Stalling(), CallLimits(tasks=1), report_seconds=0.2)
+    harvester.work_off_backlog(works(spark, "a", "", "slow"), results, report=report)
+    counts = [(one.processed, one.errors, one.stored) for one in reports]
+    assert counts == sorted(counts) and (counts[0], counts[-1]) == ((0, 0, 0), (3, 1, 3))
+    assert reports[counts.index((2, 1, 0))].last_error.startswith("DOI : ")
+    time.sleep(0.5)
+    assert len(reports) == len(counts)
+
+
+def test_the_last_report_of_a_watched_harvest_is_exact(spark, odd_dir):
+    (last,) = queries.harvest_live_progress(spark, odd_dir).collect()
+    fetches = dicts(specified("frontier_fetches", odd_dir))
+    failures = {f"DOI {row['doi']}: {row['error']}" for row in fetches if row["error"] is not None}
+    assert (last.total, last.processed, last.errors) == (len(fetches), len(fetches), len(failures))
+    assert last.last_error in failures and last.error_pct == 100 * last.errors / last.processed
+    assert last.dois_per_hour == 3600 * last.processed / last.elapsed_seconds
+    assert last.reports[0][1:] == (0, 0) and last.reports[-1] == (last.elapsed_seconds, *last[1:3])
+    assert all(0 <= later[0] - earlier[0] <= 10 for earlier, later in pairwise(last.reports))
