@@ -6,6 +6,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MARKUP = r"</?\w[^<>]*>"
+
 # Hangul syllables decompose by arithmetic (The Unicode Standard, section 3.12).
 _SYLLABLES = range(0xAC00, 0xD7A4)
 _LEADS, _VOWELS, _TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)

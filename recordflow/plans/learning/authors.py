@@ -2,7 +2,7 @@
 
 1. A mention with an ORCID is that person.
 2. Mentions with a full name are one person if the name is rare. Bearers of a common name are one
-   person as far as chains of shared co-authors and affiliations connect them.
+   person as far as chains of shared co-authors, affiliations and initials connect them.
 3. A mention with only an initial joins the person of that family name and initial whom its
    co-authors and affiliations point to most strongly.
 """
@@ -10,6 +10,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.arrays import first_item, flat_map
 from recordflow.functions.identifiers import bare_orcid
 from recordflow.functions.text import squeeze
 from recordflow.operators.graphs import with_component
@@ -21,6 +22,9 @@ from recordflow.scratch import checkpointed
 
 # A full name is common if it is expected to have more namesakes than this.
 COMMON_NAMESAKES = 0.5
+SIGNATURE_SIZE = 128
+# A context is widespread if this share of all works has it, beyond those of one circle.
+WIDESPREAD_SHARE, CIRCLE_WORKS = 0.01, 20
 
 _MENTION = ["doi", "author_no"]
 
@@ -43,48 +47,68 @@ def disambiguate(works: DataFrame) -> DataFrame:
 
 
 def _mentions(works: DataFrame) -> DataFrame:
-    """Each mention's name keys and its `context`: hashes of its co-authors and affiliations.
+    """Each mention's name keys, and its `context` as hashes.
 
-    The co-authors are the list neighbours and the first and last author. Those are
-    the closest collaborators, and a work of thousands is then not turned into millions of pairs.
+    The context is the work's signature without the mention's own name, every piece of its
+    affiliations, and the initials of its given names if it has several.
     """
-
-    def with_company(author: Column, index: Column) -> Column:
-        places = [F.lit(0), index - 1, index + 1, F.array_size("authors") - 1]
-        others = (F.when(place != index, F.get("authors", place)["family"]) for place in places)
-        return author.withField("company", F.array(*others))
-
-    authors = F.transform("authors", with_company)
-    entries = works.select("doi", F.posexplode(authors).alias("index", "author"))
+    signed = works.select("doi", "authors", F.explode(F.array(_signature())).alias("signature"))
+    entries = signed.select("doi", "signature", F.posexplode("authors").alias("index", "author"))
     author = F.col("author")
     orcid = bare_orcid(author["orcid"])
     as_spelled = F.upper(F.substring_index(author["orcid"], "/", -1))
     is_usable = ~is_held_out(orcid) & ~is_held_out(as_spelled)
-    institutions = F.transform(F.array_compact(author["affiliations"]), _longest_piece)
-    company = F.array_union(author["company"], F.coalesce(institutions, F.array()))
-    names = F.array_compact(F.transform(company, squeeze))
-    context = F.transform(names, lambda name: F.xxhash64(name))
+    pieces = flat_map(author["affiliations"], lambda text: F.split(text, PIECE_SEPARATORS))
+    given_names = F.regexp_extract_all(author["given"], F.lit(r"[\p{L}\p{M}-]+"), 0)
     described = entries.where(author["family"].isNotNull()).select(
         "doi",
+        "signature",
         (F.col("index") + 1).alias("author_no"),
         F.when(is_usable, F.concat(F.lit("orcid:"), orcid)).alias("orcid"),
         F.coalesce(squeeze(author["family"]), author["family"]).alias("family"),
-        squeeze(F.regexp_extract(author["given"], r"[\p{L}\p{M}-]+", 0)).alias("given"),
-        F.array_distinct(context).alias("context"),
+        _squeezed(given_names).alias("given_names"),
+        _squeezed(pieces).alias("places"),
     )
-    given = F.col("given")
+    given, has_more = first_item("given_names"), F.array_size("given_names") > 1
+    initials = F.array_join(F.transform("given_names", lambda name: F.substring(name, 1, 1)), "")
+    own = F.array_append("places", F.when(has_more, F.concat(F.lit("initials "), initials)))
+    company = F.array_remove("signature", F.xxhash64("family"))
     return described.select(
-        "*",
+        *_MENTION,
+        "orcid",
+        "family",
+        given.alias("given"),
+        F.when(has_more, initials).alias("initials"),
+        F.array_union(company, _hashed(F.array_compact(own))).alias("context"),
         F.when(F.length(given) > 1, F.concat_ws(" ", "family", given)).alias("name"),
         F.concat_ws(" ", "family", F.substring(given, 1, 1)).alias("short_name"),
     )
 
 
-def _longest_piece(affiliation: Column) -> Column:
-    """The piece of an affiliation that most likely names the institution, not its place."""
-    pieces = F.split(affiliation, PIECE_SEPARATORS)
-    sized = F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("piece")))
-    return F.array_max(sized)["piece"]
+def _signature() -> Column:
+    """A MinHash signature of a work's whole author list: the least hashes of its family names.
+
+    It holds all names of an ordinary work. A consortium's thousands take part alike, wherever they
+    stand, and two of its works share a signature hash almost surely, without millions of pairs.
+    """
+    hashes = F.array_sort(F.array_distinct(_hashed(_squeezed(F.col("authors.family")))))
+    return F.slice(hashes, 1, SIGNATURE_SIZE)
+
+
+def _squeezed(texts: Column) -> Column:
+    return F.coalesce(F.array_compact(F.transform(texts, squeeze)), F.array())
+
+
+def _hashed(texts: Column) -> Column:
+    return F.transform(texts, lambda text: F.xxhash64(text))
+
+
+def _widespread(mentions: DataFrame) -> DataFrame:
+    """The contexts, such as a country, that are in so many works that namesakes share them."""
+    pairs = mentions.select("doi", F.explode("context").alias("context")).distinct()
+    most = CIRCLE_WORKS + WIDESPREAD_SHARE * mentions.select("doi").distinct().count()
+    counts = pairs.groupBy(F.col("context").cast("string").alias("tie")).count()
+    return counts.where(F.col("count") > most)
 
 
 def _settle_full_names(mentions: DataFrame) -> DataFrame:
@@ -95,10 +119,9 @@ def _settle_full_names(mentions: DataFrame) -> DataFrame:
     node = F.when(F.col("common"), itself).otherwise(name)
     marked = checkpointed(marked.withColumn("node", node))
     ties = F.array_append(F.col("context").cast("array<string>"), F.col("orcid"))
-    edges = (
-        marked.where(F.col("common"))
-        .select("node", "name", F.explode(ties).alias("tie"))
-        .select(F.col("node").alias("source"), F.concat("name", F.lit("|"), "tie").alias("target"))
+    tied = marked.where(F.col("common")).select("node", "name", F.explode(ties).alias("tie"))
+    edges = skew_join(tied, _widespread(mentions), ["tie"], "left_anti").select(
+        F.col("node").alias("source"), F.concat("name", F.lit("|"), "tie").alias("target")
     )
     grouped = checkpointed(with_component(marked, "node", edges))
     sole_orcid = F.when(F.min("orcid") == F.max("orcid"), F.min("orcid"))
@@ -108,12 +131,13 @@ def _settle_full_names(mentions: DataFrame) -> DataFrame:
 
 
 def _common_names(mentions: DataFrame) -> DataFrame:
-    """The full names that have several ORCIDs, or whose two parts are both widespread.
+    """The full names that have several ORCIDs or middle initials, or two widespread parts.
 
     If a family name goes with f other given names, and the given name with a share g of all other
     names, about f times g more people are expected to bear both.
     """
-    disputed = (F.min("orcid") != F.max("orcid")).alias("disputed")
+    several = [F.min(mark) != F.max(mark) for mark in ("orcid", "initials")]
+    disputed = (several[0] | several[1]).alias("disputed")
     names = checkpointed(mentions.groupBy("name", "family", "given").agg(disputed))
     counted = names
     for part in ("family", "given"):

@@ -1,6 +1,6 @@
 """Resolving citations that are only text, such as 'Doe J. Some Journal 1999;12:34-56.'
 
-A citation and a work are both described by author, journal, year, volume and pages. Each of
+A citation and a work are both described by author, title, journal, year, volume and pages. Each of
 several combinations of these facts is a key, and a key that exactly one work has proposes that
 work. How often the proposals of each combination are right is learned from the citations that
 also carry a DOI, and the most reliable proposal wins.
@@ -9,21 +9,26 @@ also carry a DOI, and the most reliable proposal wins.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.arrays import first_item
+from recordflow.functions.arrays import computed_once, first_item
 from recordflow.functions.dates import utc_year
-from recordflow.functions.text import non_empty, squeeze
+from recordflow.functions.text import MARKUP, non_empty, squeeze
 from recordflow.operators.joins import skew_join
 from recordflow.operators.unions import union_all
+from recordflow.plans.learning.citation_cues import cited_facts, phrases
 from recordflow.plans.learning.models import DECISION_THRESHOLD, is_held_out
-from recordflow.scratch import checkpointed
+from recordflow.scratch import checkpointed, written
 
 # Each combination of facts, with its reliability before any labelled citation has been seen.
 KEY_SHAPES = {
     ("author", "journal", "year", "volume", "pages"): 0.99,
+    ("author", "title", "year"): 0.98,
     ("journal", "year", "volume", "pages"): 0.95,
     ("author", "journal", "volume", "first_page"): 0.95,
     ("author", "journal", "year", "first_page"): 0.95,
     ("author", "year", "volume", "first_page"): 0.9,
+    ("author", "title"): 0.9,
+    ("title", "year"): 0.9,
+    ("title",): 0.8,
     ("journal", "volume", "first_page"): 0.8,
     ("journal", "year", "pages"): 0.8,
     ("author", "year", "pages"): 0.8,
@@ -35,25 +40,16 @@ KEY_SHAPES = {
 }
 # The reliability above weighs as much as this many labelled citations.
 PRIOR_WEIGHT = 2
-
-_AUTHORS = r"(?:([^.;,]+?)(?: \p{Lu}{1,3})?(?:,[^.;]*)? ?\. )?"
-_TITLE = r"(?:[^;]*\. )?"
-_JOURNAL = r"(\p{L}[^;]*?)\.? "
-_DATE = r"(\d{4})\b[^;:]*"
-_VOLUME_AND_ISSUE = r"(?:; ?([^:(. ]*))?(?:\([^)]*\))?"
-_PAGES = r"(?:: ?([\w-]*))?"
-_CITATION = rf"\A{_AUTHORS}{_TITLE}{_JOURNAL}{_DATE}{_VOLUME_AND_ISSUE}{_PAGES}"
-_CITED_FACTS = ("author", "journal", "year", "volume", "pages")
+# A shorter title, in letters and digits, may be any phrase.
+SHORTEST_TITLE = 15
 
 
 def resolve_citations(registry_works: DataFrame, biomed_works: DataFrame) -> DataFrame:
     """Each distinct citation text of both sources with the registry work it cites, if any."""
     texts = checkpointed(_labelled_texts(registry_works, biomed_works))
-    facts = {
-        name: F.regexp_extract("citation", _CITATION, group)
-        for group, name in enumerate(_CITED_FACTS, start=1)
-    }
-    proposals = skew_join(_with_keys(texts, facts), _unique_keys(registry_works), ["shape", "key"])
+    works = written(_described_works(registry_works))
+    keys = _with_keys(_readings(texts, works), "citation", "label").distinct()
+    proposals = skew_join(keys, _unique_keys(works), ["shape", "key"])
 
     # A work is proposed under its best shape only, so a weak shape is rated on the hard cases that
     # are left to it and not on those that a stronger one settles anyway.
@@ -64,12 +60,15 @@ def resolve_citations(registry_works: DataFrame, biomed_works: DataFrame) -> Dat
     winners = best_shapes.groupBy("citation").agg(winner.alias("winner"))
     likely = winners.where(F.col("winner.confidence") >= DECISION_THRESHOLD)
     return texts.join(likely, "citation", "left").select(
-        "citation", "held_out", "winner.cited_doi", "winner.confidence"
+        F.col("text").alias("citation"), "held_out", "winner.cited_doi", "winner.confidence"
     )
 
 
 def _labelled_texts(registry_works: DataFrame, biomed_works: DataFrame) -> DataFrame:
-    """Each text; its `label` is its one DOI in the biomedical references, unless it is held out."""
+    """Each `text`, known as a `citation` by its digest, so that a long one is not copied around.
+
+    Its `label` is its one DOI in the biomedical references, unless it is held out.
+    """
     dois = F.filter("ids", lambda entry: entry["id_type"] == "doi")["id_value"]
     biomed = biomed_works.select(F.inline("references"))
     labelled = biomed.select("citation", F.explode_outer(dois).alias("doi"))
@@ -78,35 +77,60 @@ def _labelled_texts(registry_works: DataFrame, biomed_works: DataFrame) -> DataF
     held_out, doi = is_held_out(F.col("citation")), F.lower("doi")
     label = F.when(~held_out & (F.min(doi) == F.max(doi)), F.min(doi))
     texts = references.dropna(subset="citation").groupBy("citation")
-    return texts.agg(held_out.alias("held_out"), label.alias("label"))
+    texts = texts.agg(held_out.alias("held_out"), label.alias("label"))
+    return texts.withColumns({"text": F.col("citation"), "citation": F.sha2("citation", 256)})
 
 
-def _unique_keys(works: DataFrame) -> DataFrame:
-    lead = first_item("authors")
+def _described_works(works: DataFrame) -> DataFrame:
+    lead, title = first_item("authors"), squeeze(F.regexp_replace("title", MARKUP, ""))
     facts = {
         "author": F.coalesce(lead["family"], lead["name"]),
-        "journal": F.col("source_name"),
         "year": utc_year(F.col("created_date")).cast("string"),
         "volume": F.col("volume"),
         "pages": F.col("page"),
     }
-    doi = F.lower("doi")
-    keys = _with_keys(works, facts).groupBy("shape", "key")
-    return keys.agg(F.when(F.min(doi) == F.max(doi), F.min(doi)).alias("doi")).dropna()
+    described = works.select(
+        F.lower("doi").alias("doi"),
+        squeeze(F.col("source_name")).alias("journal"),
+        title.alias("title"),
+        *_tidy(facts),
+    )
+    return described.withColumn(
+        "title", F.when(F.length("title") >= SHORTEST_TITLE, F.col("title"))
+    )
 
 
-def _with_keys(rows: DataFrame, facts: dict[str, Column]) -> DataFrame:
-    """One row per `shape`, by its position, whose facts are all known, with their `key`."""
-    tidy = {name: non_empty(F.lower(F.trim(fact))) for name, fact in facts.items()}
-    tidy |= {name: squeeze(facts[name]) for name in ("author", "journal")}
-    known = {name: F.col(f"_{name}") for name in tidy}
-    known["first_page"] = F.substring_index(known["pages"], "-", 1)
-    keys = (
-        F.concat(*(F.concat(known[name], F.lit("|")) for name in shape)) for shape in KEY_SHAPES
+def _readings(texts: DataFrame, works: DataFrame) -> DataFrame:
+    """Each text's facts, once with each of its phrases that is some work's journal or title."""
+    names = F.create_map(F.lit(True), "journal", F.lit(False), "title")
+    known = works.select(F.explode(names).alias("is_journal", "phrase")).dropna().distinct()
+    offered = texts.select("citation", F.explode(phrases(F.col("text"))).alias("phrase"))
+    named = skew_join(offered, known, ["phrase"]).select(
+        "citation",
+        F.when(F.col("is_journal"), F.col("phrase")).alias("journal"),
+        F.when(~F.col("is_journal"), F.col("phrase")).alias("title"),
     )
+    read = texts.select("citation", "label", *_tidy(cited_facts(F.col("text"))))
+    return read.join(named, "citation", "left")
+
+
+def _tidy(facts: dict[str, Column]) -> list[Column]:
+    tidy = {name: non_empty(F.lower(F.trim(fact))) for name, fact in facts.items()}
+    tidy["author"] = computed_once(facts["author"], squeeze)
+    return [fact.alias(name) for name, fact in tidy.items()]
+
+
+def _unique_keys(works: DataFrame) -> DataFrame:
+    sole = F.when(F.min("doi") == F.max("doi"), F.min("doi")).alias("doi")
+    return _with_keys(works, "doi").groupBy("shape", "key").agg(sole).dropna()
+
+
+def _with_keys(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per `shape`, by its position, whose facts are all known, with their `key`."""
+    keys = (F.concat(*(F.concat(name, F.lit("|")) for name in shape)) for shape in KEY_SHAPES)
     return (
-        rows.withColumns({f"_{name}": fact for name, fact in tidy.items()})
-        .select(*rows.columns, F.posexplode(F.array(*keys)).alias("shape", "key"))
+        rows.withColumn("first_page", F.substring_index("pages", "-", 1))
+        .select(*kept, F.posexplode(F.array(*keys)).alias("shape", "key"))
         .dropna(subset="key")
     )
 

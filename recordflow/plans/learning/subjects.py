@@ -1,63 +1,90 @@
-"""Giving every work a main subject heading, learned from the works that indexers have seen."""
+"""Giving every work a main subject heading, learned from the works that indexers have seen.
+
+The model is a table of terms and the headings that they speak for. A term speaks for a heading if
+that has a clearly larger share of the term's works than of all works, and at least `LEAST_SHARE`
+of them. So no term has more than twenty headings however many there are, everyday words have none,
+and a join on the term never pairs a work with every heading.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import words
+from recordflow.functions.text import MARKUP, words
+from recordflow.operators.joins import skew_join
 from recordflow.operators.unions import stack
-from recordflow.plans.learning.models import hashed_terms
 from recordflow.plans.works import BIOMED
-from recordflow.scratch import checkpointed
+from recordflow.scratch import written
 
 HELD_OUT_EVERY = 5
-# The model has one weight per heading and term slot and goes to every executor. Headings come from
-# a controlled vocabulary; the more there are, the fewer slots each gets.
-MOST_WEIGHTS, MOST_HEADINGS, MOST_TERM_SLOTS = 2**27, 2**15, 2**15
-SMOOTHING = 0.3
+LEAST_SHARE = 0.05
+# A term must multiply the odds of a heading by more than this.
+LEAST_ODDS = 1.5
+# Each term is taken to be in this many more works of the usual headings, so a rare one says little.
+PRIOR_WORKS = 10
 
-_MARKUP = r"</?\w[^<>]*>"
+_WORK = ["source", "work_id"]
 
 
 def tag_subjects(biomed_records: DataFrame, registry_works: DataFrame) -> DataFrame:
     """The likeliest heading of each work of both sources, from its title and abstract alone."""
-    text = F.regexp_replace(F.concat_ws(" ", "title", "abstract"), _MARKUP, " ").alias("text")
+    text = F.regexp_replace(F.concat_ws(" ", "title", "abstract"), MARKUP, " ")
+    terms = F.array_distinct(words(text)).alias("terms")
     indexed = BIOMED.latest_records(biomed_records).select(
         *BIOMED.work_columns(), BIOMED.main_subject().alias("heading")
     )
     held_out = F.col("pmid") % HELD_OUT_EVERY == 0
-    biomed = checkpointed(
-        indexed.select(
-            F.col("pmid").cast("string").alias("work_id"),
-            held_out.alias("held_out"),
-            F.when(~held_out, F.col("heading")).alias("heading"),
-            text,
-        )
+    biomed = indexed.select(
+        F.col("pmid").cast("string").alias("work_id"),
+        held_out.alias("held_out"),
+        F.when(~held_out, F.col("heading")).alias("heading"),
+        terms,
     )
     registry = registry_works.select(
-        F.col("doi").alias("work_id"), F.lit(False).alias("held_out"), text
+        F.col("doi").alias("work_id"), F.lit(False).alias("held_out"), terms
+    )
+    tagged = predict_headings(written(stack({"biomed": biomed, "registry": registry}, "source")))
+    return tagged.select(*_WORK, "held_out", "subject_ui", "confidence")
+
+
+def predict_headings(works: DataFrame) -> DataFrame:
+    """Learn from the works that have a `heading`, and add `subject_ui` and `confidence` to all.
+
+    A work none of whose distinct `terms` speaks for a heading gets the commonest one.
+    """
+    examples = works.dropna(subset="heading")
+    headings = written(examples.groupBy("heading").agg(F.count("*").alias("of_heading")))
+    commonest = F.min(F.struct(-F.col("of_heading"), "heading"))["heading"]
+    total, most, fallback = headings.agg(
+        F.sum("of_heading"), F.max("of_heading"), commonest
+    ).first()
+
+    held = works.select(*_WORK, F.explode("terms").alias("term"))
+    scores = (
+        skew_join(held, _term_weights(examples, headings, total or 1), ["term"])
+        .groupBy(*_WORK, "heading")
+        .agg(F.sum("weight").alias("score"))
+    )
+    winners = scores.groupBy(*_WORK).agg(
+        F.min(F.struct(-F.col("score"), "heading"))["heading"].alias("subject_ui"),
+        F.try_divide(F.max("score"), F.sum("score")).cast("double").alias("confidence"),
+    )
+    return works.join(winners, _WORK, "left").withColumns(
+        {
+            "subject_ui": F.coalesce("subject_ui", F.lit(fallback)),
+            "confidence": F.coalesce("confidence", F.lit(most / total if total else 0.0)),
+        }
     )
-    works = stack({"biomed": biomed, "registry": registry}, "source")
-    tagged = _predict(biomed.dropna(subset="heading"), works)
-    return tagged.select("source", "work_id", "held_out", "subject_ui", "confidence")
-
-
-def _predict(examples: DataFrame, works: DataFrame) -> DataFrame:
-    vocabulary = examples.select("heading").distinct()
-    headings = sorted(row.heading for row in vocabulary.take(MOST_HEADINGS + 1))
-    if len(headings) > MOST_HEADINGS:
-        raise ValueError(f"Expected a vocabulary of at most {MOST_HEADINGS} subject headings.")
-    if len(headings) < 2:
-        only = F.lit(headings[0] if headings else None).cast("string")
-        return works.withColumns({"subject_ui": only, "confidence": F.lit(float(len(headings)))})
-
-    slots = min(MOST_TERM_SLOTS, MOST_WEIGHTS // len(headings))
-    terms = words(F.col("text"))
-    numbered = StringIndexerModel.from_labels(headings, "heading", "label").transform(examples)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(hashed_terms(numbered, terms, slots))
-    predicted = model.transform(hashed_terms(works, terms, slots))
-    naming = IndexToString(inputCol="prediction", outputCol="subject_ui", labels=headings)
-    confidence = F.array_max(vector_to_array("probability"))
-    return naming.transform(predicted).withColumn("confidence", confidence)
+
+
+def _term_weights(examples: DataFrame, headings: DataFrame, total: int) -> DataFrame:
+    """How strongly each `term` speaks for a `heading`: the logarithm of its share over the bar."""
+    held = examples.select("heading", F.explode("terms").alias("term"))
+    counts = written(held.groupBy("term", "heading").count())
+    of_term = counts.groupBy("term").agg(F.sum("count").alias("of_term"))
+    prior = F.col("of_heading") / total
+    share = (F.col("count") + PRIOR_WORKS * prior) / (F.col("of_term") + PRIOR_WORKS)
+    bar = F.greatest(F.lit(LEAST_SHARE), LEAST_ODDS * prior / (LEAST_ODDS * prior + 1 - prior))
+    # Decimals add up the same in any order, so equal texts get equal scores.
+    weight = F.log(share / bar).cast("decimal(8, 6)").alias("weight")
+    rated = skew_join(skew_join(counts, of_term, ["term"]), headings, ["heading"])
+    return written(rated.where(share > bar).select("term", "heading", weight))

@@ -12,6 +12,7 @@ from recordflow.plans.inputs import Inputs
 from recordflow.plans.learning import queries
 from recordflow.plans.learning.authors import disambiguate
 from recordflow.plans.learning.free_text import resolve_citations
+from recordflow.plans.learning.subjects import predict_headings
 from recordflow.plans.works import BIOMED, REGISTRY
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, dicts, input_rows, specified
@@ -49,7 +50,7 @@ def accuracy(verdicts):
     return mean(verdicts)
 
 
-def test_record_matcher(spark, large_dir, record_property):
+def test_record_matcher(spark, large_dir):
     reviews = input_rows(large_dir, "match_reviews")
     verdicts = {
         r["review_id"]: r["same_work"] for r in reviews if r["held_out"] or r["same_work"] is None
@@ -62,11 +63,10 @@ def test_record_matcher(spark, large_dir, record_property):
         for row in rows
         if verdicts[row.review_id] is not None
     )
-    record_property("f1", score)
     assert score >= 0.85
 
 
-def test_affiliation_matcher(spark, large_dir, record_property):
+def test_affiliation_matcher(spark, large_dir):
     asserted = defaultdict(Counter)
     for place in entries(input_rows(large_dir, "registry_records"), "author", "affiliation"):
         if place["name"] is not None:
@@ -82,11 +82,10 @@ def test_affiliation_matcher(spark, large_dir, record_property):
     )
     tested = [row for row in rows if row.held_out and row.affiliation in labels]
     score = accuracy([row.organisation_id == labels[row.affiliation] for row in tested])
-    record_property("accuracy", score)
     assert score >= 0.85
 
 
-def test_soft_block_classifier(spark, large_dir, record_property):
+def test_soft_block_classifier(spark, large_dir):
     votes = defaultdict(list)
     for result in input_rows(large_dir, "harvest_results"):
         if result["doi"] is not None and result["is_soft_block"] is not None:
@@ -102,11 +101,10 @@ def test_soft_block_classifier(spark, large_dir, record_property):
         for row in rows
         if row.held_out and row.doi in votes
     )
-    record_property("f1", score)
     assert score >= 0.75
 
 
-def test_subject_tagger(spark, large_dir, record_property):
+def test_subject_tagger(spark, large_dir):
     labels = {}
     for citation in entries(dicts(specified("biomed_winners", large_dir)), "medlinecitation"):
         headings = entries(citation, "meshheadinglist", "meshheading", "descriptorname")
@@ -120,11 +118,10 @@ def test_subject_tagger(spark, large_dir, record_property):
     )
     tested = [row for row in rows if row.held_out and labels[row.work_id]]
     score = accuracy([row.subject_ui == labels[row.work_id] for row in tested])
-    record_property("accuracy", score)
     assert score >= 0.7
 
 
-def test_author_disambiguation(spark, large_dir, record_property):
+def test_author_disambiguation(spark, large_dir):
     orcids = {
         (work["doi"], number): author["orcid"] and author["orcid"].rpartition("/")[2].upper()
         for work in dicts(specified("registry_works", large_dir))
@@ -140,11 +137,10 @@ def test_author_disambiguation(spark, large_dir, record_property):
     both, people, truths = Counter(tested), *map(Counter, zip(*tested))
     precision = accuracy([both[person, orcid] / people[person] for person, orcid in tested])
     recall = accuracy([both[person, orcid] / truths[orcid] for person, orcid in tested])
-    record_property("precision and recall", (precision, recall))
     assert min(precision, recall) >= 0.8
 
 
-def test_free_text_reference_links(spark, large_dir, record_property):
+def test_free_text_reference_links(spark, large_dir):
     unstructured = entries(
         dicts(specified("registry_works", large_dir)), "references", "unstructured"
     )
@@ -161,7 +157,6 @@ def test_free_text_reference_links(spark, large_dir, record_property):
     score = accuracy(
         [row.cited_doi == min(attached[row.citation] & known, default=None) for row in tested]
     )
-    record_property("accuracy", score)
     assert score >= 0.85
 
 
@@ -182,17 +177,56 @@ def test_namesakes_are_told_apart_by_their_company(spark):
     assert sorted(people.values(), key=min) == [{"a1", "a2", "a3"}, {"b1", "b2", "b3"}]
 
 
+def test_any_co_author_and_any_piece_of_an_affiliation_can_join_two_mentions(spark):
+    def work(doi, shared=(), place=None, orcid=None):
+        strangers = [("Kim", f"{doi}x{number}", None, None) for number in range(8)]
+        colleagues = [("Kim", family, None, None) for family in shared]
+        ann = ("Ann", "Roe", orcid, place and [f"The long department of {doi}, {place}"])
+        return doi, [*strangers[:2], ann, *strangers[2:5], *colleagues, *strangers[5:]]
+
+    schema = """doi string, authors array<struct<
+        given string, family string, orcid string, affiliations array<string>>>"""
+    team, consortium = ["Poe", "Doe", "Moe"], [f"member{number}" for number in range(600)]
+    works = [
+        *(work("a1", team, "Lab", "0-1"), work("a2", team), work("a3", place="Lab")),
+        *(work("b1", consortium, orcid="0-2"), work("b2", consortium[:-100][::-1]), work("c")),
+    ]
+    people = defaultdict(set)
+    for row in disambiguate(spark.createDataFrame(works, schema)).where("author_no = 3").collect():
+        people[row.person_id].add(row.doi)
+    assert sorted(people.values(), key=min) == [{"a1", "a2", "a3"}, {"b1", "b2"}, {"c"}]
+
+
+def test_headings_are_learned_alike_however_many_there_are(spark):
+    works = spark.range(120_000).selectExpr(
+        "'biomed' AS source",
+        "string(id) AS work_id",
+        "if(id < 80000, 'H' || id % 40000, NULL) AS heading",
+        "array('the', 'term' || id % 40000) AS terms",
+    )
+    tagged = predict_headings(works)
+    assert tagged.where("subject_ui = 'H' || int(work_id) % 40000").count() == 120_000
+
+
 def test_citations_are_read_in_several_styles(spark, odd_dir):
     styles = {
         "Röe A. Annals of Things 1999;12:34-56.": "10.1/a",
         "Roe AB, Poe C. On the year 1850. Annals of Things. 1999 May;12(3):34-56. Epub": "10.1/a",
         "Annals of Things 1999;12:34.": "10.1/a",
+        "Roe, A. (1999). A study of things. Annals of Things, 12(3), 34–56.": "10.1/a",
+        "Roe, A. and Poe, C., 1999. Another name. Annals of Things, 12(3), pp.34-56.": "10.1/a",
+        '[1] A. B. Roe, "Words," Annals of Things, vol. 12, no. 3, pp. 34-56, 1999.': "10.1/a",
+        "Roe, A. et al. Ann. Things 12, 34-56 (1999).": "10.1/a",
+        "See “A Study of Things: Part 2”, in press.": "10.1/a",
+        "Poe, C. (2001). A study of others. Annals of Things, 14(1), 1-9.": None,
+        **{unit * 100_000: None for unit in ("word ", "a", "9", "1999 ", "(", "A. ", ", 1")},
         "Poe C. Annals of Things 1999;12:99.": None,
         "No year. " * 3000: None,
     }
     work = {
         "doi": "10.1/A",
         "authors": [{"family": "Roe"}],
+        "title": "A study of <i>things</i>: part 2",
         "source_name": "Annals of Things",
         "created_date": datetime(1999, 5, 5, tzinfo=UTC),
         "volume": "12",
