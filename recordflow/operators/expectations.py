@@ -1,12 +1,14 @@
 """Row-level quality rules that count, drop or stop. An unknown condition counts as broken."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+_CHECKED = "_checked"
+
 
 class OnFailure(StrEnum):
     WARN = "warn"
@@ -49,14 +51,32 @@ def failure_counts(rules: Sequence[Expectation]) -> list[Column]:
 
 def report(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     """One row per rule with the rows `checked` and `failed`, from a single pass."""
+    return _lines(rows.agg(*_counts(rules)), rules)
+
+
+def enforce_and_report(
+    rows: DataFrame, rules: Sequence[Expectation], write: Callable[[DataFrame], object]
+) -> DataFrame:
+    """Hand the rows that pass to `write`, and return the `report` as counted during that write."""
+    observation = Observation()
+    write(enforce(rows.observe(observation, *_counts(rules)), rules))
+    names = (_CHECKED, *(rule.name for rule in rules))
+    counts = (F.lit(observation.get.get(name, 0)).cast("bigint").alias(name) for name in names)
+    return _lines(rows.sparkSession.range(1, numPartitions=1).select(*counts), rules)
+
+
+def _counts(rules: Sequence[Expectation]) -> list[Column]:
+    return [F.count("*").alias(_CHECKED), *failure_counts(rules)]
+
+
+def _lines(counts: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     lines = (
         F.struct(
             F.lit(rule.name).alias("rule_name"),
             F.lit(rule.on_failure.value).alias("on_failure"),
-            F.col("_checked").alias("checked"),
+            F.col(_CHECKED).alias("checked"),
             F.col(f"`{rule.name}`").alias("failed"),
         )
         for rule in rules
     )
-    counts = rows.agg(F.count("*").alias("_checked"), *failure_counts(rules))
     return counts.select(F.inline(F.array(*lines)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.dates import MICROS_PER_SECOND, utc_day
 from recordflow.functions.titles import normalize_title
-from recordflow.operators.expectations import Expectation, enforce, rejected, report
+from recordflow.operators.expectations import Expectation, enforce_and_report, rejected
 from recordflow.operators.joins import skew_join
 from recordflow.operators.timeline import greatest_before
 from recordflow.operators.unions import stack, union_all
@@ -28,10 +28,9 @@ def screen(records: Mapping[Feed, DataFrame], warehouse: Warehouse) -> DataFrame
     """Store each feed's accepted and its quarantined records, and return the counts per rule."""
 
     def screen_feed(feed: Feed) -> tuple[str, DataFrame]:
-        rules = rules_of(feed)
-        warehouse.table(feed.table("accepted")).replace(enforce(records[feed], rules))
+        rules, accepted = rules_of(feed), warehouse.table(feed.table("accepted"))
         warehouse.table(feed.table("quarantine")).replace(rejected(records[feed], rules))
-        return feed.name, report(records[feed], rules)
+        return feed.name, enforce_and_report(records[feed], rules, accepted.replace)
 
     return stack(dict(side_by_side(warehouse.spark, screen_feed, list(records))), "source")
 
