@@ -1,10 +1,12 @@
 """Keeping the best rows of each key, or of a whole table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.scratch import checkpointed
+
 SAMPLED_BELOW_CUTOFF = 200
 
 _RANK = "_rank"
@@ -22,6 +24,14 @@ def best_per_key(
     return rows.withColumn(_RANK, rank).where(F.col(_RANK) <= count).drop(_RANK)
 
 
+def ascending_values(values: DataFrame) -> Iterator:
+    """The distinct non-null values of one column in order, each found when it is asked for."""
+    distinct = later = checkpointed(values.toDF("value").distinct())
+    while (value := later.agg(F.min("value")).first()[0]) is not None:
+        yield value
+        later = distinct.where(F.col("value") > F.lit(value))
+
+
 def lowest(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The `count` rows with the lowest distinct `key`. `rows` are read several times.
 

@@ -1,6 +1,6 @@
 """Groups that only show by following chains: works through shared keys, ISSNs through works."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.arrays import clean_distinct
@@ -42,8 +42,7 @@ def cluster_journals(*works: DataFrame) -> DataFrame:
 
     Works are counted per distinct list first, and each list ties its ISSNs to its least one.
     """
-    issns = clean_distinct(F.transform("source_issns", lambda issn: F.upper(F.trim(issn))))
-    per_work = union_all(table.select(issns.alias("issns")) for table in works)
+    per_work = union_all(table.select(clean_issns().alias("issns")) for table in works)
     lists = per_work.groupBy("issns").count()
     listed = checkpointed(
         lists.select(F.array_min("issns").alias("least"), "count", F.explode("issns").alias("issn"))
@@ -60,6 +59,11 @@ def cluster_journals(*works: DataFrame) -> DataFrame:
     return skew_join(placed.drop("works"), journals, ["component"]).drop("component")
 
 
+def clean_issns() -> Column:
+    """A work's distinct ISSNs, trimmed and in upper case."""
+    return clean_distinct(F.transform("source_issns", lambda issn: F.upper(F.trim(issn))))
+
+
 def _members(feed: Feed, works: DataFrame, doi: str) -> DataFrame:
     return works.select(
         F.concat(F.lit(f"{feed.name}:"), F.col(feed.key_name).cast("string")).alias("member_id"),

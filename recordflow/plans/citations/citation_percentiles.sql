@@ -8,4 +8,3 @@ FROM (
     FROM ({{registry_works}})
     GROUP BY work_key)
 JOIN ({{citation_counts}}) USING (work_key)
-WHERE created_year IS NOT NULL

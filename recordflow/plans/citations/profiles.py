@@ -13,22 +13,24 @@ from recordflow.scratch import checkpointed
 def citation_percentiles(works: DataFrame, citation_counts: DataFrame) -> DataFrame:
     """Per work, the share of the works of its year that are cited less, with ties counting half.
 
-    Old works have had more time to be cited, so counts compare only within a year. The shares are
-    worked out per distinct count, and no year's works are ever put in order.
+    Old works have had more time to be cited, so counts compare only within a year. Null is a year
+    of its own. The shares are worked out per distinct count, so no year's works are put in order.
     """
     years = works.groupBy(F.lower("doi").alias("work_key")).agg(
         F.min(utc_year(F.col("created_date"))).alias("created_year")
     )
-    cited = checkpointed(years.dropna().join(citation_counts.drop("cites"), "work_key"))
+    cited = checkpointed(years.join(citation_counts.drop("cites"), "work_key"))
     of_year = Window.partitionBy("created_year")
     below = F.sum("count").over(of_year.orderBy("cited_by")) - F.col("count") / 2
-    level = ["created_year", "cited_by"]
+    # Within a struct, null equals null.
+    level = F.struct("created_year", "cited_by").alias("level")
     shares = (
-        cited.groupBy(*level)
+        cited.groupBy("created_year", "cited_by")
         .count()
-        .select(*level, (below / F.sum("count").over(of_year)).alias("percentile"))
+        .select(level, (below / F.sum("count").over(of_year)).alias("percentile"))
     )
-    return skew_join(cited, shares, level).select("work_key", *level, "percentile")
+    placed = skew_join(cited.select("work_key", level), shares, ["level"])
+    return placed.select("work_key", "level.*", "percentile")
 
 
 def author_profiles(works: DataFrame, citation_counts: DataFrame) -> DataFrame:

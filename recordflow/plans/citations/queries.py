@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.plans.citations import profiles, references
+from recordflow.plans.catalogue.clusters import cluster_journals
+from recordflow.plans.citations import journals, profiles, references, related
 from recordflow.plans.citations.graph import CitationGraph
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, REGISTRY
@@ -24,7 +25,7 @@ def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each dated registry work's citations compare with those of its year, from 0 to 1."""
+    """How each registry work's citations compare with those of its year, from 0 to 1."""
     counts = citation_counts(spark, data_dir)
     return profiles.citation_percentiles(Inputs(spark, data_dir).works(REGISTRY), counts)
 
@@ -55,6 +56,18 @@ def funder_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.funder_profiles(Inputs(spark, data_dir).works(REGISTRY))
 
 
+def related_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each work, the ten works that share the most references with it, and at least two."""
+    return related.related_works(citation_edges(spark, data_dir))
+
+
+def journal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each journal's yearly output, and that year's citations of its two years before."""
+    inputs = Inputs(spark, data_dir)
+    clusters = cluster_journals(inputs.works(BIOMED), inputs.works(REGISTRY))
+    return journals.impact(inputs.catalogue_outline(), clusters, citation_edges(spark, data_dir))
+
+
 def _graph(spark: SparkSession, data_dir: str) -> CitationGraph:
     inputs = Inputs(spark, data_dir)
     return CitationGraph.of(inputs.works(REGISTRY), inputs.works(BIOMED))

@@ -34,20 +34,22 @@ def ancestors(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def output_rollup(snapshot: DataFrame, registry_records: DataFrame) -> DataFrame:
-    """Each organisation's distinct works: its own, and together with all units below it.
+def asserted_organisations(registry_records: DataFrame) -> DataFrame:
+    """Each `work` with each organisation `id` that its publisher asserted for an author."""
+    affiliations = flat_map("author", lambda author: author["affiliation"])
+    asserted = F.array_distinct(flat_map(affiliations, lambda affiliation: affiliation["id"]["id"]))
+    return REGISTRY.latest_records(registry_records).select(
+        F.lower("doi").alias("work"), F.explode(asserted).alias("id")
+    )
+
 
-    A work belongs to the organisations whose ids its publisher asserted for an author.
-    """
+def output_rollup(snapshot: DataFrame, registry_records: DataFrame) -> DataFrame:
+    """Each organisation's distinct works: its own, and together with all units below it."""
     units = organisations(snapshot).select(F.col("id").alias("organisation_id"), "name")
     itself = units.select(F.col("organisation_id").alias("source"), "organisation_id")
     credited = itself.union(reachable(parent_edges(snapshot)).select("source", "target"))
 
-    affiliations = flat_map("author", lambda author: author["affiliation"])
-    asserted = F.array_distinct(flat_map(affiliations, lambda affiliation: affiliation["id"]["id"]))
-    works = REGISTRY.latest_records(registry_records).select(
-        F.lower("doi").alias("work"), F.explode(asserted).alias("source")
-    )
+    works = asserted_organisations(registry_records).withColumnRenamed("id", "source")
     counts = (
         skew_join(works, credited, ["source"])
         .groupBy("organisation_id", "work")

@@ -1,10 +1,4 @@
-WITH own AS (
-    SELECT DISTINCT work_key, asserted.id AS organisation_id
-    FROM (SELECT work_key, unnest(place.id) AS asserted
-        FROM (SELECT work_key, unnest(person.affiliation) AS place
-            FROM (SELECT lower(doi) AS work_key, unnest(author) AS person
-                FROM ({{registry_winners}}))))
-), credited AS (
+WITH own AS ({{asserted_organisations}}), credited AS (
     SELECT work_key, organisation_id AS id, true AS is_own FROM own
     UNION ALL
     SELECT work_key, ancestor_id, false

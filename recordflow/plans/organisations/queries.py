@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.organisations import hierarchy, register
 from recordflow.plans.organisations.affiliations import link_by_name
+from recordflow.plans.organisations.collaborations import collaborations
 from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.sources.store import Table, Warehouse
 
@@ -40,6 +41,11 @@ def organisation_output_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.output_rollup(_newest(spark, data_dir), records)
 
 
+def organisation_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of organisations whose authors publish together, and how much."""
+    return collaborations(_newest(spark, data_dir), Inputs(spark, data_dir).records(REGISTRY))
+
+
 def affiliation_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affiliation texts of both sources, with the organisation each names exactly."""
     inputs = Inputs(spark, data_dir)
@@ -52,9 +58,6 @@ def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_each_release(spark: SparkSession, data_dir: str) -> Table:
-    snapshots = Inputs(spark, data_dir).snapshots()
     table = Warehouse.for_session(spark).table(register.ORGANISATIONS_TABLE)
-    # Without any release, loading an empty one still creates the table.
-    for day in register.release_dates(snapshots) or [None]:
-        register.load_release(register.release(snapshots, day), table)
+    register.load_releases(Inputs(spark, data_dir).snapshots(), table)
     return table

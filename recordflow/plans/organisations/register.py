@@ -1,11 +1,14 @@
 """Keeping the organisations table in step with the releases of the register."""
 
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.arrays import first_item, first_where
+from recordflow.operators.joins import skew_join
+from recordflow.operators.ranking import ascending_values
 from recordflow.operators.upsert import (
     change_named,
     changed_fields,
@@ -13,11 +16,10 @@ from recordflow.operators.upsert import (
     differences,
     upserts_and_deletes,
 )
-from recordflow.scratch import checkpointed
+from recordflow.scratch import checkpointed, written
 from recordflow.sources.store import Table
 
 ORGANISATIONS_TABLE = "organisations"
-MOST_RELEASES = 10_000
 
 # Each location column of the table, and the field of a location's details that it comes from.
 PLACE_FIELDS = {
@@ -31,15 +33,12 @@ COPIED_FIELDS = ("types", "relationships", "links", "established", "external_ids
 COMPARED_FIELDS = tuple(sorted(("admin", "locations", "names", *COPIED_FIELDS)))
 
 
-def release_dates(snapshots: DataFrame) -> list[date]:
+def release_dates(snapshots: DataFrame) -> Iterator[date]:
     """The dates of the stacked releases, oldest first."""
-    dates = snapshots.select("snapshot_date").distinct().take(MOST_RELEASES + 1)
-    if len(dates) > MOST_RELEASES:
-        raise ValueError(f"Expected at most {MOST_RELEASES} releases of the register.")
-    return sorted(day for (day,) in dates)
+    return ascending_values(snapshots.select("snapshot_date"))
 
 
-def release(snapshots: DataFrame, day: date | None) -> DataFrame:
+def release(snapshots: DataFrame, day: date) -> DataFrame:
     return snapshots.where(F.col("snapshot_date") == F.lit(day))
 
 
@@ -66,6 +65,14 @@ def load_release(snapshot: DataFrame, table: Table, inclusive: bool = False) ->
         table.merge(changed.dropDuplicates(["id"]), ["id"])
 
 
+def load_releases(snapshots: DataFrame, table: Table) -> None:
+    """Load each of the stacked releases in turn. Without any, the table is created empty."""
+    for day in release_dates(snapshots):
+        load_release(release(snapshots, day), table)
+    if not table.exists():
+        load_release(snapshots.limit(0), table)
+
+
 def resync(snapshot: DataFrame, table: Table) -> DataFrame:
     """Make the table equal to a release by writing only what differs, and list those repairs."""
     repairs = checkpointed(differences(table.read(), organisations(snapshot), ["id"]))
@@ -82,12 +89,19 @@ def resync(snapshot: DataFrame, table: Table) -> DataFrame:
 
 def release_differences(snapshots: DataFrame) -> DataFrame:
     """The organisations added, removed or changed from each release to the next, in one join."""
-    dates = F.lit(release_dates(snapshots)).cast("array<date>")
-    number = F.array_position(dates, F.col("snapshot_date")).cast("int")
+    # The window holds at most one row for each day of the calendar.
+    in_order = Window.orderBy("snapshot_date")
+    neighbours = {"previous": F.lag("snapshot_date"), "next": F.lead("snapshot_date")}
+    dates = snapshots.select("snapshot_date").distinct()
+    dates = written(
+        dates.withColumns({name: day.over(in_order) for name, day in neighbours.items()})
+    )
     keys = ["snapshot_date", "id"]
-    records = snapshots.select(*keys, *COMPARED_FIELDS)
-    earlier = records.withColumn("snapshot_date", F.get(dates, number)).dropna(subset=keys)
-    later = records.where(number > 1)
+    records = skew_join(snapshots.select(*keys, *COMPARED_FIELDS), dates, ["snapshot_date"])
+    earlier = records.withColumn("snapshot_date", F.col("next")).dropna(subset=keys)
+    earlier, later = (
+        rows.drop(*neighbours) for rows in (earlier, records.dropna(subset="previous"))
+    )
     return differences(earlier.dropDuplicates(keys), later.dropDuplicates(keys), keys).select(
         *keys,
         change_named("added", "changed", "removed").alias("change_type"),

@@ -25,7 +25,7 @@ def test_applying_the_same_changes_again_leaves_the_works_as_they_are(inputs, wa
 
 def test_organisations_are_written_only_when_something_changed(inputs, odd_dir, warehouse):
     table, snapshots = warehouse.table(register.ORGANISATIONS_TABLE), inputs.snapshots()
-    oldest = register.release(snapshots, register.release_dates(snapshots)[0])
+    oldest = register.release(snapshots, next(register.release_dates(snapshots)))
     newest = register.newest_release(snapshots)
     for snapshot in (oldest, newest, newest):
         register.load_release(snapshot, table)
