@@ -7,15 +7,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.unions import union_all
 from recordflow.plans.catalogue.merge import MERGED_TABLE, merge_works
 from recordflow.plans.catalogue.outline import merge_outline
 from recordflow.plans.harvest.runs import RESULTS_TABLE
+from recordflow.plans.organisations.register import ORGANISATIONS_TABLE, load_releases
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.plans.works.directory import ARTICLES_TABLE, articles
 from recordflow.plans.works.feed import PROVENANCE, with_provenance
 from recordflow.scratch import session_folder
 from recordflow.sources.deliveries import restore_deliveries
-from recordflow.sources.formats import FileFormat
+from recordflow.sources.formats import DELIVERY_COLUMNS, FileFormat
 from recordflow.sources.store import Table, Warehouse
 from recordflow.sources.tables import Pace, has_table, read_table, stream_table
 
@@ -27,20 +29,20 @@ NEW_SINCE = datetime(2024, 6, 1, tzinfo=UTC)
 class Inputs:
     """The tables in `data_dir`. What is stored there is read; what is not is derived on the fly.
 
-    Nothing derived is written, so a query pays only for the columns that it uses.
+    Derived works are not written, so a query pays only for the columns that it uses.
     """
 
     spark: SparkSession
     data_dir: str
     pace: Pace = Pace()
+    bookmarks: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def records(self, feed: Feed) -> DataFrame:
-        """The landed records. Those that a feed landed have a `file_id` but a null `record_id`."""
-        records = self.table(self._records_name(feed))
-        return records if "record_id" in records.columns else with_provenance(records)
+        """All landed records. Those that a feed landed have a `file_id` but a null `record_id`."""
+        return _as_records(map(self.table, self._record_tables(feed)))
 
     def records_split_at(self, feed: Feed, instant: datetime) -> tuple[DataFrame, DataFrame]:
         """The records that landed before `instant`, and the others."""
@@ -48,15 +50,19 @@ class Inputs:
         return records.where(is_earlier), records.where(~is_earlier)
 
     def record_stream(self, feed: Feed) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, self._records_name(feed), self.pace)
+        return _as_records(map(self._stream, self._record_tables(feed)))
 
     def record_streams(self, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
         return {feed: self.record_stream(feed) for feed in feeds}
 
     def works(self, feed: Feed) -> DataFrame:
-        if self._has(feed.table("works")):
-            return self.table(feed.table("works")).drop(*PROVENANCE)
-        return feed.works(self.records(feed))
+        """The current works. Stored ones cover what their feed landed, but no other records."""
+        if not self._has(feed.table("works")):
+            return feed.works(self.records(feed))
+        works = self.table(feed.table("works"))
+        if self._has(feed.table("records")):
+            works = feed.latest_works(union_all([works, feed.traced_works(self.records(feed))]))
+        return works.drop(*PROVENANCE)
 
     def catalogue(self) -> DataFrame:
         if self._has(MERGED_TABLE):
@@ -88,6 +94,13 @@ class Inputs:
     def snapshots(self) -> DataFrame:
         return self.table("organisation_snapshots")
 
+    def organisations(self) -> DataFrame:
+        if self._has(ORGANISATIONS_TABLE):
+            return self.table(ORGANISATIONS_TABLE)
+        table = Warehouse.for_session(self.spark).table(ORGANISATIONS_TABLE)
+        load_releases(self.snapshots(), table)
+        return table.read()
+
     def pages(self) -> DataFrame:
         return self.table("publisher_pages")
 
@@ -95,17 +108,25 @@ class Inputs:
         return self.table(RESULTS_TABLE)
 
     def result_stream(self) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, RESULTS_TABLE, self.pace)
+        return self._stream(RESULTS_TABLE)
 
-    def copy_of_results(self, warehouse: Warehouse) -> Table:
+    def copy_of_results(self, warehouse: Warehouse, lookup_key: str | None = None) -> Table:
         """A results table to append to, which starts with the earlier fetches."""
-        table = warehouse.table(RESULTS_TABLE)
+        table = warehouse.table(RESULTS_TABLE, lookup_key)
         table.replace(self.results())
         return table
 
     def _has(self, name: str) -> bool:
         return has_table(self.spark, self.data_dir, name)
 
-    def _records_name(self, feed: Feed) -> str:
-        only_landing = not self._has(feed.table("records")) and self._has(feed.table("landing"))
-        return feed.table("landing" if only_landing else "records")
+    def _stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, name, self.pace, self.bookmarks)
+
+    def _record_tables(self, feed: Feed) -> list[str]:
+        names = [feed.table("records"), feed.table("landing")]
+        return [name for name in names if self._has(name)] or names[:1]
+
+
+def _as_records(tables: Iterable[DataFrame]) -> DataFrame:
+    records = union_all(tables).drop(*DELIVERY_COLUMNS)
+    return records if "record_id" in records.columns else with_provenance(records)
