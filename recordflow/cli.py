@@ -9,20 +9,32 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators.enrich import CallLimits
-from recordflow.plans.catalogue.merge import rebuild_catalogue
+from recordflow.plans.catalogue.merge import catalogue_table, merge_works
 from recordflow.plans.catalogue.update import MERGED_FEEDS
 from recordflow.plans.harvest.fetchers import PUBLIC_RESOLVER, LiveWeb, RecordedPages
-from recordflow.plans.harvest.runs import CONTENT_TABLE, RESULTS_TABLE, RUN_LIMIT, Harvester
+from recordflow.plans.harvest.frontier import RESULT_KEY
+from recordflow.plans.harvest.runs import (
+    CONTENT_TABLE,
+    INSTALMENT_SIZE,
+    RESULTS_TABLE,
+    RUN_LIMIT,
+    Harvester,
+)
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.organisations.register import ORGANISATIONS_TABLE, load_release, resync
+from recordflow.plans.publishing.export import current_export
+from recordflow.plans.publishing.jobs import export_catalogue, publish_catalogue
+from recordflow.plans.publishing.tables import PUBLISHED
+from recordflow.plans.publishing.work_ids import WORK_IDS_TABLE, add_releases
 from recordflow.plans.quality.records import screen
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
+from recordflow.plans.works.backfill import backfill_registry
 from recordflow.plans.works.directory import load_directory
 from recordflow.session import build_session
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import Pace
 from recordflow.streaming import catalogue, monitors
-from recordflow.streaming.feeds import run_feed
+from recordflow.streaming.feeds import read_raw_records, run_feed
 from recordflow.streaming.harvest import keep_harvesting
 from recordflow.streaming.runner import Streams, wait_for
 
@@ -34,10 +46,14 @@ QUERY_PACKAGES = (
     "plans.harvest",
     "plans.quality",
     "plans.learning",
+    "plans.publishing",
     "streaming",
 )
 
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+_LOOKUP_KEYS = {RESULTS_TABLE: RESULT_KEY} | {
+    feed.table("works"): feed.lookup_key() for feed in FEEDS
+}
 # Each job of `follow` with the feeds whose records it reads. The others read harvest results.
 _FOLLOWERS = {
     "catalogue": (catalogue.keep_catalogue, MERGED_FEEDS),
@@ -92,7 +108,8 @@ def _organisations(arguments: Namespace, warehouse: Warehouse) -> None:
 
 def _merge(arguments: Namespace, warehouse: Warehouse) -> None:
     """Rebuild the merged catalogue from the biomedical and the registry works."""
-    rebuild_catalogue(_source(arguments), warehouse)
+    works = map(_inputs(arguments, warehouse).works, MERGED_FEEDS)
+    catalogue_table(warehouse).replace(merge_works(*works))
 
 
 def _refresh(arguments: Namespace, warehouse: Warehouse) -> None:
@@ -112,14 +129,14 @@ def _screen(arguments: Namespace, warehouse: Warehouse) -> None:
 
 def _harvest(arguments: Namespace, warehouse: Warehouse) -> None:
     """Fetch landing pages: one capped run, the whole backlog, all afresh, or as DOIs land."""
-    inputs, harvester = _inputs(arguments, warehouse), _harvester(arguments, warehouse)
-    results = warehouse.table(RESULTS_TABLE)
+    inputs, harvester = _inputs(arguments, warehouse, "harvest"), _harvester(arguments, warehouse)
+    results, content = warehouse.table(RESULTS_TABLE, RESULT_KEY), warehouse.table(CONTENT_TABLE)
     if arguments.scope == "run":
         harvester.run(inputs.works(REGISTRY), results, arguments.limit, arguments.run_name)
     elif arguments.scope == "backlog":
-        harvester.work_off_backlog(inputs.works(REGISTRY), results)
+        harvester.work_off_backlog(inputs.works(REGISTRY), results, arguments.instalment_size)
     elif arguments.scope == "content":
-        harvester.refresh_content(inputs.works(REGISTRY), warehouse.table(CONTENT_TABLE))
+        harvester.refresh_content(inputs.works(REGISTRY), content, arguments.instalment_size)
     else:
         streams = Streams(warehouse, inputs.pace)
         wait_for(keep_harvesting(inputs.record_stream(REGISTRY), harvester, streams))
@@ -127,7 +144,7 @@ def _harvest(arguments: Namespace, warehouse: Warehouse) -> None:
 
 def _follow(arguments: Namespace, warehouse: Warehouse) -> None:
     """Keep a table current from the streams of landed records or harvest results."""
-    inputs = _inputs(arguments, warehouse)
+    inputs = _inputs(arguments, warehouse, arguments.table)
     job, feeds = _FOLLOWERS[arguments.table]
     followed = inputs.record_streams(feeds) if feeds else inputs.result_stream()
     wait_for(job(followed, Streams(warehouse, inputs.pace)))
@@ -135,12 +152,39 @@ def _follow(arguments: Namespace, warehouse: Warehouse) -> None:
 
 def _import(arguments: Namespace, warehouse: Warehouse) -> None:
     """Start a table of the warehouse as a copy of an existing one, such as earlier harvests."""
-    table = warehouse.table(arguments.table)
+    table = warehouse.table(arguments.table, _LOOKUP_KEYS.get(arguments.table))
     if table.exists():
         raise FileExistsError(f"The warehouse already has a table {arguments.table}.")
     table.replace(_inputs(arguments, warehouse).table(arguments.table))
 
 
+def _backfill(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Add licences, links and issue dates to the registry works, from the kept raw records."""
+    backfill_registry(read_raw_records(REGISTRY, warehouse), warehouse)
+
+
+def _publish(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Publish tables in a database of Spark's catalog, where plain Spark reads them by name."""
+    inputs = _inputs(arguments, warehouse)
+    report = publish_catalogue(inputs, arguments.database, warehouse, arguments.tables)
+    for table in report.take(len(PUBLISHED)):
+        logger.info("%s has %d rows.", table.full_name, table.row_count)
+
+
+def _export(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Export the catalogue as gzipped JSON Lines with a manifest, and print the export's folder."""
+    target = arguments.target or warehouse.path("exports")
+    export_catalogue(_inputs(arguments, warehouse), target)
+    print(current_export(warehouse.spark, target))
+
+
+def _release(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Give permanent numbers to the works of the monthly releases that have none yet."""
+    inputs = _inputs(arguments, warehouse)
+    records = {feed: inputs.records(feed) for feed in MERGED_FEEDS}
+    add_releases(records, warehouse.table(WORK_IDS_TABLE))
+
+
 def _query(arguments: Namespace, warehouse: Warehouse) -> None:
     """Run a query on the input tables and store its result under the query's name."""
     result = available_queries()[arguments.name](warehouse.spark, _source(arguments))
@@ -166,15 +210,16 @@ def _pace(arguments: Namespace) -> Pace:
     return Pace(files=arguments.files_at_once, interval=arguments.every)
 
 
-def _inputs(arguments: Namespace, warehouse: Warehouse) -> Inputs:
-    return Inputs(warehouse.spark, _source(arguments), _pace(arguments))
+def _inputs(arguments: Namespace, warehouse: Warehouse, stream: str | None = None) -> Inputs:
+    bookmarks = stream and warehouse.progress_of(f"bookmarks/{stream}")
+    return Inputs(warehouse.spark, _source(arguments), _pace(arguments), bookmarks)
 
 
 def _harvester(arguments: Namespace, warehouse: Warehouse) -> Harvester:
     if arguments.recorded_pages:
         fetcher = RecordedPages(warehouse.spark.read.parquet(arguments.recorded_pages))
     else:
-        fetcher = LiveWeb(arguments.page_store, arguments.resolver)
+        fetcher = LiveWeb(arguments.page_store, arguments.resolver, host_rate=arguments.host_rate)
     limits = CallLimits(arguments.batch_size, arguments.tasks, arguments.timeout)
     return Harvester(fetcher, limits, arguments.retry_failed)
 
@@ -209,6 +254,15 @@ def _parser() -> ArgumentParser:
 
     add_job("merge", _merge, reads=True)
     add_job("screen", _screen, reads=True)
+    add_job("release", _release, reads=True)
+    add_job("backfill", _backfill)
+
+    add = add_job("publish", _publish, reads=True)
+    add("--database", required=True, help="database of the session's catalog")
+    add("--tables", nargs="+", choices=PUBLISHED, default=list(PUBLISHED), help="default: all")
+
+    add = add_job("export", _export, reads=True)
+    add("--target", help="folder of the exports; default: exports in the warehouse")
 
     add = add_job("refresh", _refresh, reads=True, streams=True)
     add("--registry-files", required=True, help="folder of the registry's JSON files")
@@ -217,6 +271,8 @@ def _parser() -> ArgumentParser:
     add = add_job("harvest", _harvest, reads=True, streams=True)
     add("scope", choices=["run", "backlog", "content", "stream"])
     add("--limit", type=int, default=RUN_LIMIT, help="most DOIs in one run")
+    add("--instalment-size", type=int, default=INSTALMENT_SIZE, help="DOIs stored at a time")
+    add("--host-rate", type=float, default=LiveWeb.host_rate, help="per task, host and second")
     add("--run-name", help="repeating a finished run under its name fetches nothing")
     add("--batch-size", type=int, default=CallLimits.batch_size, help="concurrent fetches per task")
     add("--tasks", type=int, help="tasks that fetch; default: one per core")

@@ -13,6 +13,13 @@ from recordflow.plans.works import BIOMED, REGISTRY
 
 def merge_outline(biomed_records: DataFrame, registry_records: DataFrame) -> DataFrame:
     """The merged works, with '' for each abstract and an empty list for each list of authors."""
+    return merge_works(*outline_works(biomed_records, registry_records))
+
+
+def outline_works(
+    biomed_records: DataFrame, registry_records: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The biomedical and the registry works, emptied in that way."""
     sections, authors = "article.abstract.abstracttext", "article.authorlist.author"
     citation = (
         F.col("medlinecitation")
@@ -23,7 +30,7 @@ def merge_outline(biomed_records: DataFrame, registry_records: DataFrame) -> Dat
     registry = registry_records.withColumns(
         {"abstract": _empty_text(F.col("abstract")), "author": _empty_list("author")}
     )
-    return merge_works(BIOMED.works(biomed), REGISTRY.works(registry))
+    return BIOMED.works(biomed), REGISTRY.works(registry)
 
 
 def _empty_text(text: Column) -> Column:

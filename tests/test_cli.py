@@ -10,7 +10,7 @@ from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, REGISTRY, REPOSITORY
 from recordflow.sources.formats import DIRECTORY_FILES
 from tests.brute_force import as_records, landed_rows
-from tests.support import assert_same_rows, dicts, specified
+from tests.support import assert_same_rows, dicts, run_sql, specified
 
 
 @pytest.fixture
@@ -53,7 +53,7 @@ def test_harvesting_on_top_of_earlier_results(run, warehouse, odd_dir, odd_table
         run("import", "harvest_results", "--source", odd_dir)
     run("harvest", "run", "--limit", 5, "--batch-size", 2, "--tasks", 2, *offline)
     assert results.read().count() == earlier + 5
-    run("harvest", "backlog", *offline)
+    run("harvest", "backlog", "--instalment-size", 1000, *offline)
     assert results.read().count() == earlier + len(specified("harvest_frontier", odd_dir))
 
     run("compact", "harvest_results")
@@ -88,3 +88,43 @@ def test_loading_and_repairing_organisations(run, warehouse, odd_dir, odd_tables
     assert_same_rows(
         warehouse.table("organisations").read(), specified("organisation_load", odd_dir)
     )
+
+
+def deliver(folder, files, feed):
+    folder.mkdir(exist_ok=True)
+    for file in files:
+        (folder / f"{file['file_id']}.{feed.files.extension}").write_bytes(file["body"].encode())
+    return folder
+
+
+def test_the_catalogue_follows_feeds_that_share_its_warehouse(run, warehouse, odd_tables, tmp_path):
+    files = {feed: dicts(odd_tables[feed.table("files")]) for feed in (REGISTRY, BIOMED)}
+    for part in (slice(3), slice(3, None)):
+        for feed in files:
+            run(
+                "feed", feed.name, "--files", deliver(tmp_path / feed.name, files[feed][part], feed)
+            )
+        run("follow", "catalogue")
+    delivered = {f.table("records"): as_records(landed_rows(files[f], f.files)) for f in files}
+    assert_same_rows(warehouse.table("merged_works").read(), specified("merged_works", **delivered))
+
+
+def test_queries_see_imported_and_fed_records(spark, run, warehouse, odd_dir, odd_tables, tmp_path):
+    files = dicts(odd_tables["registry_files"])
+    for name in ("registry_records", "biomed_records"):
+        run("import", name, "--source", odd_dir)
+    run("feed", "registry", "--files", deliver(tmp_path / "in", files, REGISTRY))
+    fed = as_records(landed_rows(files, REGISTRY.files), first_id=2**62)
+    both = run_sql(
+        "FROM old UNION ALL BY NAME FROM fed", old=odd_tables["registry_records"], fed=fed
+    )
+    for name in ("registry_works", "funder_outputs"):
+        run("query", name)
+        expected = specified(name, registry_records=both)
+        assert_same_rows(warehouse.table(f"results/{name}").read(), expected)
+    expected = specified("merged_works", odd_dir, registry_records=both)
+    for job in (["merge"], ["follow", "catalogue"]):
+        run(*job)
+        assert_same_rows(warehouse.table("merged_works").read(), expected)
+    run("publish", "--database", "from_the_command_line", "--tables", "merged_works")
+    assert_same_rows(spark.table("from_the_command_line.merged_works"), expected)
