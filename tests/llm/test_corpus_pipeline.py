@@ -10,9 +10,12 @@ from tests.support import dicts
 ITEMS = "item_id long, text string"
 
 
-def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
+def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path, settings):
     item = prose("item", 15)
-    clean = [(key, prose(key, 60, lang), lang, f"s{key % 4}") for key, lang in enumerate(["aa", "bb"] * 20)]
+    clean = [
+        (key, prose(key, 60, lang), lang, f"s{key % 4}")
+        for key, lang in enumerate(["aa", "bb"] * 20)
+    ]
     clean += [(40, prose(40, 60), None, None), (41, prose(41, 50_000), "aa", "s0")]
     wordless = [(50, None, "aa", "s0"), (51, "", None, "s0"), (52, "1 2 3", "aa", "s1")]
     copies = [clean[0], (60, *clean[1][1:]), (61, f"{clean[2][1]} kalo", "aa", "s3")]
@@ -21,24 +24,25 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
     folder = folder_of(tmp_path, benchmark=frame_of(spark, [(1, item)], ITEMS))
 
     left, columns = {}, docs.columns
-    spark.conf.set(presets.TOKEN_FOLDER_SETTING, str(tmp_path / "corpus"))
-    try:
-        for name, stage in corpus_pipeline.STAGES:
-            assert docs.columns == columns
-            docs = written(stage(spark, docs, folder))
-            left[name] = Counter(row["doc_id"] for row in dicts(docs))
-    finally:
-        spark.conf.unset(presets.TOKEN_FOLDER_SETTING)
+    settings({presets.TOKEN_FOLDER_SETTING: str(tmp_path / "corpus")})
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = written(stage(spark, docs, folder))
+        left[name] = Counter(row["doc_id"] for row in dicts(docs))
 
     assert left["language_id"] == Counter([*range(42), 0, 60, 61, 70])
     assert left["near_dedup"] == Counter([*range(42), 70])
     assert left["decontamination"] == Counter(range(42))
-    assert left["source_mixing"].keys() <= set(range(42)) and max(left["source_mixing"].values()) == 2
+    assert left["source_mixing"].keys() <= set(range(42)) and max(
+        left["source_mixing"].values()
+    ) == 2
     assert left["token_output"] == left["source_mixing"]
     assert read_tokens(spark, str(tmp_path / "corpus")).count() == left["source_mixing"].total()
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
-    folder = folder_of(tmp_path, documents=documents(spark, []), benchmark=frame_of(spark, [], ITEMS))
+    folder = folder_of(
+        tmp_path, documents=documents(spark, []), benchmark=frame_of(spark, [], ITEMS)
+    )
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
