@@ -14,6 +14,8 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = "iframe noembed noframes noscript script style textarea title".split()
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that lay a page out, rather than structure a text.
+BOXES = frozenset("article div main td".split())
 # Elements whose text is not shown as part of the page.
 UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements that a start tag ends although their end tag is missing, and those that shield them.
@@ -30,14 +32,15 @@ IMPLIED_ENDS = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|<({'|'.join(RAW)})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))"
+    rf"|<({'|'.join(RAW)})(?=[\s/>]){_ATTRIBUTES}"
+    r"(?:(?<=/)>|>?(?P<raw>.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z))"
     rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
     r"|<[!?/][^>]*+>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -50,9 +53,18 @@ class TagPath:
     children: dict = field(default_factory=dict, repr=False)
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
+class Box:
+    """One element of the page's layout. Unlike a path, it is not shared with its siblings."""
+
+    parent: "Box | None"
+    tag: str
+
+
+@dataclass(frozen=True, eq=False)
 class Block:
     path: TagPath
+    box: Box
     text: str
     link_length: int
 
@@ -61,20 +73,21 @@ class Block:
 class _Element:
     tag: str
     path: TagPath
+    box: Box
     in_link: bool = False
     unread: bool = False
 
 
 class Page:
-    """The `blocks` of a page in reading order, and its `paths` with parents before children.
+    """A page's `title`, its `blocks` in reading order, and its `paths` and `boxes`, parents first.
 
     Any text is accepted: missing end tags are implied and stray ones ignored.
     """
 
     def __init__(self, html: str):
-        self.paths = [TagPath(None, "body")]
+        self.title, self.paths, self.boxes = "", [TagPath(None, "body")], [Box(None, "body")]
         self.blocks: list[Block] = []
-        self._open = [_Element("", self.paths[0])]
+        self._open = [_Element("", self.paths[0], self.boxes[0])]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
@@ -88,16 +101,15 @@ class Page:
                 self._end(markup["tag"].lower())
             elif markup["tag"]:
                 self._start(markup["tag"].lower(), markup["attributes"])
+            elif markup["raw"] and markup[1].lower() == "title" and not self.title:
+                self.title = " ".join(_decoded(markup["raw"]).split())
         self._text(html[done:])
         self._end_block()
 
     def _text(self, source: str) -> None:
         if not source or self._open[-1].unread:
             return
-        if "&#" in source:
-            # Python refuses to read numbers of thousands of digits.
-            source = _OVERLONG_REFERENCE.sub(_shortened, source)
-        text = unescape(source)
+        text = _decoded(source)
         self._pieces.append(text)
         self._after_break = self._after_break and text.isspace()
         if self._open[-1].in_link:
@@ -122,7 +134,10 @@ class Page:
         path = self._step(parent.path, tag, attributes) if tag in BLOCKS else parent.path
         unread = parent.unread or tag in UNREAD or _is_hidden(attributes)
         in_link = parent.in_link or tag == "a" and "href" in attributes
-        self._open.append(_Element(tag, path, in_link, unread))
+        box = parent.box
+        if tag in BOXES:
+            self.boxes.append(box := Box(box, tag))
+        self._open.append(_Element(tag, path, box, in_link, unread))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -147,7 +162,8 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].path, text, self._link_length))
+            element = self._open[-1]
+            self.blocks.append(Block(element.path, element.box, text, self._link_length))
         self._pieces, self._link_length = [], 0
 
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
@@ -159,8 +175,9 @@ class Page:
         return parent.children[tag, names]
 
 
-def _shortened(reference: re.Match) -> str:
-    return reference[0] if len(reference[0]) <= 10 else f"&#0{reference[1]}"
+def _decoded(source: str) -> str:
+    # Python refuses to read a number of thousands of digits, and eight are already too many.
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", source))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -1,20 +1,23 @@
 """Extracting the article of a web page by tag-path ratios (after Wu, Li, Hu and Wu 2013).
 
 The blocks of an article share a few root-to-leaf tag paths, which hold long and well punctuated
-text. Length and punctuation are summed per path and fused into one score. Scores are smoothed
-over related paths and neighbouring blocks, so that headings, lists and short paragraphs profit
-from the prose around them. What reaches a share of the best score is content.
+text. Length and punctuation are summed per path and fused into one score, which counts for more
+near the headline. Scores are smoothed over the blocks of a box and along the page, so that
+headings, lists and short paragraphs profit from the prose around them. What reaches a share of the
+best score is content.
 """
 
 import math
 import re
 from collections import defaultdict
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from recordflow.llm.html_blocks import HEADINGS, Block, Page, TagPath
+from recordflow.llm.html_blocks import HEADINGS, Block, Box, Page, TagPath
 from recordflow.llm.texts import text_function, whole_text
 
 THRESHOLD = 0.4
@@ -35,6 +38,8 @@ LAYOUT_NAMES = frozenset("has layout no with".split())
 
 # Each mark of content on a path multiplies its score, up to this many times.
 CONTENT_BONUS, MOST_MARKS = 4, 2
+# What a score is divided by 0, 1, 2 and more boxes from the headline. One may wrap the article.
+DISTANCE_PENALTIES = (1, 2, 9, 27)
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؛؟।]")
 
@@ -60,7 +65,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = Page(html)
     roles = _roles(page)
     blocks = [block for block in page.blocks if not roles[block.path].is_furniture]
-    scores = _smooth(blocks, _fuse(blocks, roles), roles)
+    headline = _headline(blocks, page.title)
+    fused, distances = _fuse(blocks, roles), _distances(page, headline)
+    own = [fused[block.path] / DISTANCE_PENALTIES[distances[block.box]] for block in blocks]
+    scores = _smooth_along_page(blocks, _smooth_in_boxes(page, blocks, own, headline), headline)
     least = threshold * max(scores, default=0)
     return "\n".join(block.text for block, score in zip(blocks, scores) if 0 < score >= least)
 
@@ -77,7 +85,8 @@ class _Role:
 
 def _roles(page: Page) -> dict[TagPath, _Role]:
     # Some sites wrap the whole page in a form, or in an element that is named after a part of it.
-    wrappers = set()
+    titled = _headline(page.blocks, page.title)
+    wrappers = {titled.path} if titled else set()
     for path in reversed(page.paths):
         if path.tag in ("main", "h1") or path in wrappers:
             wrappers.add(path.parent)
@@ -105,52 +114,100 @@ def _roles(page: Page) -> dict[TagPath, _Role]:
     return roles
 
 
-def _fuse(blocks: list[Block], roles: dict[TagPath, _Role]) -> dict[TagPath, tuple[float, float]]:
-    """Each path's score, and the share of its text that lies outside links.
+def _headline(blocks: list[Block], title: str) -> Block | None:
+    """The longest heading that makes up much of the title, or else the last unlinked `h1`."""
+    headings = [block for block in blocks if block.path.tag in HEADINGS]
+    quoted = [one for one in headings if 3 * len(one.text) >= len(title) and one.text in title]
+    if quoted:
+        return max(quoted, key=lambda heading: len(heading.text))
+    firsts = (one for one in reversed(headings) if one.path.tag == "h1" and not one.link_length)
+    return next(firsts, None)
 
-    The score is the geometric mean of the path's length and its length per block, times the same
-    of its punctuation, dampened. Text in links does not count as length.
+
+def _fuse(blocks: list[Block], roles: dict[TagPath, _Role]) -> dict[TagPath, float]:
+    """Each path's score, from its text length and its punctuation, in all and per block.
+
+    Text in links does not count as length, and a path without punctuation is not ruled out.
     """
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
-    fused = {}
-    for path, members in by_path.items():
-        whole = sum(len(block.text) for block in members)
-        length = max(whole - sum(block.link_length for block in members), 0)
+    scores = {}
+    for path, members in _grouped(blocks, lambda block: block.path).items():
+        length = _unlinked_length(members)
         punctuation = sum(len(_PUNCTUATION.findall(block.text)) for block in members)
         text_ratio, punctuation_ratio = length / len(members), punctuation / len(members)
-        score = math.sqrt(length * text_ratio * (1 + math.sqrt(punctuation * punctuation_ratio)))
-        fused[path] = (score * CONTENT_BONUS ** roles[path].marks, length / whole)
-    return fused
+        fused = math.sqrt(length * text_ratio * (1 + math.sqrt(punctuation * punctuation_ratio)))
+        scores[path] = fused * CONTENT_BONUS ** roles[path].marks
+    return scores
+
+
+def _distances(page: Page, headline: Block | None) -> dict[Box, int]:
+    """How many boxes are left or entered on the way from the headline to each box."""
+    if headline is None:
+        return dict.fromkeys(page.boxes, 0)
+    distances, box, farthest = {}, headline.box, len(DISTANCE_PENALTIES) - 1
+    while box:
+        distances[box], box = min(len(distances), farthest), box.parent
+    for box in page.boxes:
+        if box not in distances:
+            distances[box] = min(distances[box.parent] + 1, farthest)
+    return distances
 
 
-def _smooth(
-    blocks: list[Block], fused: dict[TagPath, tuple[float, float]], roles: dict[TagPath, _Role]
+def _smooth_in_boxes(
+    page: Page, blocks: list[Block], scores: list[float], headline: Block | None
 ) -> list[float]:
-    """Each block's score after smoothing, first along the paths and then along the page.
+    """Raise each block to the best score of its box, unless that box is the whole page.
 
-    A path lends its score to all paths through its container: its article, or else its parent,
-    but not the whole page. Then a block between two blocks of a better path takes their score,
-    and a heading that of what follows. Paths that consist of links gain nothing.
+    An article or the headline's box also takes the scores of the boxes directly in it, and a table
+    cell takes that of the box around it.
     """
-    lent = defaultdict(float)
-    for path, (score, _) in fused.items():
-        container = roles[path].article or path.parent
-        holder = container if container and container.parent else path
-        lent[holder] = max(lent[holder], score)
-    for path in roles:
-        if path.parent and path.parent.parent:
-            lent[path] = max(lent[path], lent[path.parent])
-
-    own = [max(fused[block.path][0], lent[block.path]) for block in blocks]
-    last_block = {block.path: number for number, block in enumerate(blocks)}
-    scores, enclosing, until = [], 0.0, -1
-    for number, (block, score) in enumerate(zip(blocks, own)):
-        if number > until or score > enclosing:
-            enclosing, until = score, last_block[block.path]
-        scores.append(enclosing * fused[block.path][1])
-    for number in reversed(range(len(blocks) - 1)):
-        if blocks[number].path.tag in HEADINGS:
-            scores[number] = max(scores[number], scores[number + 1])
-    return scores
+    root, best = page.boxes[0], dict.fromkeys(page.boxes, 0.0)
+    for block, score in zip(blocks, scores):
+        if block.box is not root:
+            best[block.box] = max(best[block.box], score)
+    for box in reversed(page.boxes[1:]):
+        is_story = box.parent.tag == "article" or headline and box.parent is headline.box
+        if is_story and box.parent is not root:
+            best[box.parent] = max(best[box.parent], best[box])
+    for box in page.boxes:
+        if box.tag == "td":
+            best[box] = max(best[box], best[box.parent])
+    return [max(score, best[block.box]) for block, score in zip(blocks, scores)]
+
+
+def _smooth_along_page(
+    blocks: list[Block], scores: list[float], headline: Block | None
+) -> list[float]:
+    """Fill the dips between better blocks, and give each heading the score of what it heads.
+
+    Bare text in a `div` of its own is an insert and gains nothing. Finally, the blocks of one path
+    and box keep only the share of their scores that their text has outside links.
+    """
+    before, after = accumulate(scores, max), reversed(list(accumulate(reversed(scores), max)))
+    shares = {
+        place: _unlinked_length(members) / sum(len(block.text) for block in members)
+        for place, members in _grouped(blocks, lambda block: (block.path, block.box)).items()
+    }
+    smoothed = [
+        shares[block.path, block.box] * (score if block.path.tag == "div" else around)
+        for block, score, around in zip(blocks, scores, map(min, before, after))
+    ]
+    following = 0.0
+    for number in reversed(range(len(blocks))):
+        if blocks[number] is headline:
+            smoothed[number], following = max(smoothed[number:]), 0.0
+        elif blocks[number].path.tag in HEADINGS:
+            smoothed[number] = following
+        else:
+            following = smoothed[number]
+    return smoothed
+
+
+def _unlinked_length(blocks: list[Block]) -> int:
+    return sum(max(len(block.text) - block.link_length, 0) for block in blocks)
+
+
+def _grouped(blocks: list[Block], key: Callable[[Block], Hashable]) -> dict[Hashable, list[Block]]:
+    groups = defaultdict(list)
+    for block in blocks:
+        groups[key(block)].append(block)
+    return groups

@@ -17,6 +17,7 @@ ONE = "The river rose overnight, and by dawn, the lower town was under water. No
 TWO = "Engineers, who had warned of this for years, want a higher wall. It will be costly."
 NOISE = "Buy now, save more, and tell your friends. " * 12
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ["Home", "World news", "Sport"])
+REMARKS = "<div><b>Ann</b><p>I was there, and it was far worse than this. Shame on them!</div>" * 8
 ARTICLE = f"<h1>Flood</h1><p>{ONE}<h2>Next</h2><ul><li>Pumps<li>Sand</ul><p>{TWO}</p>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}"
@@ -32,6 +33,15 @@ LAYOUTS = {
     '<tr><td>Since 1999.</table>',
     "titled": f"<article><header><h1>Flood</h1><p>By A. Roe</header><div>{ARTICLE[14:]}</div>"
     f"<ul class='more'>{MENU}</ul></article>",
+    "bare divs": f"<div><h1><a href=/>Site</a></h1><ul>{MENU}</ul></div><div><p>{NOISE}</div>"
+    f"<div>{ARTICLE}</div><div><h3>Readers say</h3>{REMARKS}</div>",
+    "remarks inside": f'<div class="k">{ARTICLE}<h3>Readers say</h3>'
+    f'<div class="q">{REMARKS}</div></div>',
+    "split": f'<div><h1>Flood</h1><div class="t"><p>{ONE}</div>'
+    '<div class="u">Buy now, save more.</div>'
+    f'<div class="t"><h2>Next</h2><table><tr><td>Pumps<td>Sand</table><p>{TWO}</div></div>',
+    "lead apart": f'<h2>Site</h2><article><h2>Flood</h2><p class="lead">{ONE}<div><h3>Next</h3>'
+    f"<blockquote>Pumps</blockquote><pre>Sand</pre><p>{TWO}</div></article>",
     "in a form": f'<form><div class="x">{ARTICLE}<p hidden>{NOISE}</p>'
     '<button>Send</button></div></form>',
 }
