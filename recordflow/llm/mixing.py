@@ -98,9 +98,8 @@ def plan_mix(
 
 def _document(seed: int) -> Column:
     draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw")
-    return F.struct(
-        "doc_id", F.col("source").cast("string").alias("source"), draw
-    ).alias("document")
+    source = F.col("source").cast("string").alias("source")
+    return F.struct("doc_id", source, draw).alias("document")
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -129,10 +128,7 @@ def _with_targets(
     counters = {"capped_size": F.col("source_size"), "capped_weight": F.col("weight")}
     supposed = with_totals_before(sources.where("weight > 0"), order, counters, folder)
     left_over = budget - max_epochs * F.col("capped_size").cast("double")
-    level = supposed.agg(
-        F.max(F.try_divide(left_over, (all_weights or 0) - F.col("capped_weight")))
-    )
-    by_weight = F.col("weight").cast("double") * (level.first()[0] or 0.0)
-    return sources.withColumn(
-        "target", F.least(by_weight, max_epochs * F.col("source_size"))
-    ), budget
+    uncapped_weight = (all_weights or 0) - F.col("capped_weight")
+    level = supposed.agg(F.max(F.try_divide(left_over, uncapped_weight))).first()[0] or 0.0
+    target = F.least(F.col("weight").cast("double") * level, max_epochs * F.col("source_size"))
+    return sources.withColumn("target", target), budget

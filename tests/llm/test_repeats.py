@@ -16,6 +16,8 @@ from recordflow.llm.suffix_arrays import common_prefixes, suffix_array
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, final_plan, input_rows
 
+PARTS = [b"\0", b"a", b"ab" * 9, b"\xff", b"a" * 40]
+
 
 def by_listing_all_windows(rows: list[tuple], window: int) -> list[dict]:
     texts = [(math.inf if key is None else key, key, (text or "").encode()) for key, text in rows]
@@ -89,11 +91,7 @@ def test_tables_without_text(spark):
 
 
 @settings(deadline=None)
-@given(
-    st.lists(
-        st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff", b"a" * 40]), max_size=30
-    ).map(b"".join)
-)
+@given(st.lists(st.sampled_from(PARTS), max_size=30).map(b"".join))
 def test_suffixes_are_sorted_and_their_common_prefixes_right(text):
     content = np.frombuffer(text, np.uint8)
     order = suffix_array(content)
