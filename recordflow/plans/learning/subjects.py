@@ -54,9 +54,8 @@ def predict_headings(works: DataFrame) -> DataFrame:
     examples = works.dropna(subset="heading")
     headings = written(examples.groupBy("heading").agg(F.count("*").alias("of_heading")))
     commonest = F.min(F.struct(-F.col("of_heading"), "heading"))["heading"]
-    total, most, fallback = headings.agg(
-        F.sum("of_heading"), F.max("of_heading"), commonest
-    ).first()
+    summary = headings.agg(F.sum("of_heading"), F.max("of_heading"), commonest)
+    total, most, fallback = summary.first()
 
     held = works.select(*_WORK, F.explode("terms").alias("term"))
     scores = (

@@ -94,9 +94,7 @@ def _numbered(rows: DataFrame, count: int, folder: str) -> DataFrame:
 def _successors(held: DataFrame, biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
     """For each pmid, the lowest number among the works that it is linked to, or its own."""
     biomed, registry = biomed_keys(biomed_works), registry_keys(registry_works)
-    by_doi = held.select(
-        F.col("doi").alias("biomed_key"), F.col("work_id").alias("by_doi")
-    ).dropna()
+    by_doi = held.select("doi", "work_id").dropna().toDF("biomed_key", "by_doi")
     free = registry.withColumnRenamed("registry_key", "biomed_key").join(
         biomed.select("biomed_key").distinct(), "biomed_key", "left_anti"
     )

@@ -165,9 +165,8 @@ def test_json_validity_agrees_with_python_on_randomly_damaged_files(spark):
         return True
 
     files = spark.createDataFrame([(body,) for body in bodies], "body string")
-    ends = formats.REGISTRY_FILES.cut(
-        files.withColumn("text", files.body)
-    ).where(~formats.is_record())
+    cuts = formats.REGISTRY_FILES.cut(files.withColumn("text", files.body))
+    ends = cuts.where(~formats.is_record())
     verdicts = ends.select("text", ends.damage.isNull()).collect()
     assert len(verdicts) == len(bodies)
     assert [body for body, readable in verdicts if readable != is_valid(body)] == []
