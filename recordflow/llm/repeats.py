@@ -42,7 +42,7 @@ CROWD = 2**14
 
 _LAST_ID = np.iinfo(np.int64).max
 _SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
-_TWIN = np.dtype([("window", "<i4"), ("first", "<i4")])
+_TWINS = np.dtype([("start", "<i4"), ("first", "<i4"), ("windows", "<i4")])
 _STRETCH = np.dtype([("owner", "<i8"), ("start", "<i4"), ("windows", "<i4")])
 
 
@@ -201,7 +201,7 @@ class _Search:
         is_later = shard.owners(others) > shard.owners(first_of)
 
         # A window that repeats within its first document shares the fate of the first.
-        twins = np.rec.fromarrays([others[~is_later], first_of[~is_later]], _TWIN)
+        twins = _twin_runs(others[~is_later], first_of[~is_later])
         repeats = _spans_of(np.sort(others[is_later]))
         local = {"repeats": [repeats.tobytes()], "twins": [twins.tobytes()]}
         # What the shard found by itself travels through a bucket, back to the shard.
@@ -231,11 +231,12 @@ class _Search:
 
     def cut(self, shard: _Shard, findings: pa.Table) -> pa.Table:
         size = len(shard.text)
-        repeats, twins = unpack(findings["repeats"], _SPAN)[0], unpack(findings["twins"], _TWIN)[0]
+        repeats, twins = unpack(findings["repeats"], _SPAN)[0], unpack(findings["twins"], _TWINS)[0]
         is_repeat = covered(
             size, repeats["start"], repeats["end"]
         ) | shard.windows_in(shard.is_copy)
-        is_repeat[twins["window"]] = is_repeat[twins["first"]]
+        later, first = (ranges(twins[name], twins["windows"]) for name in ("start", "first"))
+        is_repeat[later] = is_repeat[first]
         starts, ends = true_runs(is_repeat)
         removed = covered(size, starts, ends + self.window - 1)
 
@@ -321,6 +322,14 @@ def _spans_of(offsets: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays([offsets[bounds[:-1]], offsets[bounds[1:] - 1] + 1], _SPAN)
 
 
+def _twin_runs(windows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Windows and the first that equals each, as runs in which both advance together."""
+    in_order = np.argsort(windows)
+    windows, firsts = windows[in_order], firsts[in_order]
+    bounds = run_bounds(windows - np.arange(len(windows)), windows - firsts)
+    return np.rec.fromarrays([windows[bounds[:-1]], firsts[bounds[:-1]], np.diff(bounds)], _TWINS)
+
+
 def _table(schema: pa.Schema, shard, bucket, **payload) -> pa.Table:
     """Messages from or to one shard, or a column of shards. Absent payloads are null."""
     shard = pa.repeat(shard, len(bucket)) if isinstance(shard, int) else shard
