@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few helpers that run in Python workers travel with their tasks, so the package only has to
+# The helpers that run in Python workers travel with their tasks, so the package only has to
 # be installed where the job is submitted.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
