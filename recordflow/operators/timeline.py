@@ -1,8 +1,8 @@
 """Looking along the timeline of each key without putting all its rows into one window.
 
-A timeline is cut into slices of fixed length. Rows are ordered only within their slice, and a
-second window runs over one summary row per slice. The rows of a hot key thus spread over many
-tasks, and its summaries grow with the calendar, not with the data.
+A timeline is cut into slices. Rows are ordered only within their slice, and a second window runs
+over one summary row per slice. Slices are ranges of equally many rows, so a hot key spreads over
+many tasks even if a bulk load gave all its rows nearly the same time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,8 +14,6 @@ from pyspark.sql.window import WindowSpec
 from recordflow.functions.dates import period_number, seconds_between
 from recordflow.scratch import checkpointed
 
-SLICE_SECONDS = 300
-
 _SLICE = "_slice"
 
 
@@ -89,7 +87,8 @@ def _slice(
     rows: DataFrame, keys: Sequence[str], time: str
 ) -> tuple[DataFrame, WindowSpec, WindowSpec]:
     """The rows with their slice, the window inside a slice and the window across slices."""
-    sliced = checkpointed(rows.withColumn(_SLICE, period_number(F.col(time), SLICE_SECONDS)))
+    in_ranges = rows.repartitionByRange(*keys, time)
+    sliced = checkpointed(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
     inside = Window.partitionBy(*keys, _SLICE).orderBy(time)
     return sliced, inside, Window.partitionBy(*keys).orderBy(_SLICE)
 

@@ -88,7 +88,8 @@ def test_batches_are_bounded_nearly_full_and_independent_of_layout(spark, size):
     assert sorted(assign_batches(keys.repartition(3), "key", 30).collect()) == sorted(rows)
 
 
-def test_timelines_join_up_across_slices(spark):
+def test_timelines_join_up_across_slices(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random, start = Random(5), datetime(2024, 1, 1, tzinfo=UTC)
     seconds = sorted(random.sample(range(6000), 150))
     events = [(random.choice("aaab"), second, random.randrange(500)) for second in seconds]
