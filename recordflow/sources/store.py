@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 from recordflow.operators.joins import within
 from recordflow.operators.unions import union_all
 from recordflow.scratch import session_folder
+from recordflow.session import cluster_width
 from recordflow.sources.filesystem import Location
 
 # Merges cost only what they change, but every read has to apply them. They are folded into the
@@ -31,7 +32,8 @@ SLOTS, SLOTS_PER_BUCKET, PAGE_ROWS = 2**14, 2**10, 500
 RowFilter = Callable[[DataFrame], DataFrame]
 
 _WHOLE, _COMPACTED, _APPENDED, _MERGED = "whole", "compacted", "appended", "merged"
-_NUMBER, _DELETED, _SLOT, _BUCKET = "_write_number", "_deleted", "_slot", "_bucket"
+_NUMBER, _DELETED = "_write_number", "_deleted"
+_SLOT, _BUCKET, _RANGE = "_slot", "_bucket", "_range"
 _PART_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_COMPACTED}|{_APPENDED}|{_MERGED})(?:-([\w.-]+))?")
 
 
@@ -233,7 +235,10 @@ def _slot(key: Column) -> Column:
 
 def _clustered(rows: DataFrame, lookup_key: str, partitioned: bool) -> DataFrameWriter:
     slot = _slot(F.expr(lookup_key)).alias(_SLOT, metadata={"key": lookup_key})
-    dealt = rows.select("*", slot).hint("rebalance", _SLOT)
+    # Slots are evenly filled, so ranges of them can be dealt to the tasks without sampling.
+    width = max(SLOTS // 2 ** cluster_width(rows.sparkSession).bit_length(), 1)
+    ranged = rows.select("*", slot).withColumn(_RANGE, F.floor(F.col(_SLOT) / width))
+    dealt = ranged.hint("rebalance", _RANGE).drop(_RANGE)
     if not partitioned:
         writer = dealt.sortWithinPartitions(_SLOT).write
     else:
