@@ -45,7 +45,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root. Elements share it if their tags and `names` agree all the way."""
+    """A path from the root. Elements share it if tags, classes and `names` agree all the way."""
 
     parent: "TagPath | None"
     tag: str
@@ -55,10 +55,11 @@ class TagPath:
 
 @dataclass(eq=False)
 class Box:
-    """One element of the page's layout. Unlike a path, it is not shared with its siblings."""
+    """A part of the page's layout. Siblings share it only by their class or inside an article."""
 
     parent: "Box | None"
     tag: str
+    elements: int = 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,6 +90,7 @@ class Page:
         self.blocks: list[Block] = []
         self._open = [_Element("", self.paths[0], self.boxes[0])]
         self._open_tags: Counter[str] = Counter()
+        self._last_box: dict[tuple[Box, TagPath], Box] = {}
         self._pieces: list[str] = []
         self._link_length = 0
         self._after_break = False
@@ -134,9 +136,7 @@ class Page:
         path = self._step(parent.path, tag, attributes) if tag in BLOCKS else parent.path
         unread = parent.unread or tag in UNREAD or _is_hidden(attributes)
         in_link = parent.in_link or tag == "a" and "href" in attributes
-        box = parent.box
-        if tag in BOXES:
-            self.boxes.append(box := Box(box, tag))
+        box = self._box(parent.box, path, attributes) if tag in BOXES else parent.box
         self._open.append(_Element(tag, path, box, in_link, unread))
         self._open_tags[tag] += 1
 
@@ -169,10 +169,20 @@ class Page:
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
         labels = " ".join(attributes.get(name, "") for name in ("id", "class", "role", "itemprop"))
         names = tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels))
-        if (tag, names) not in parent.children:
-            parent.children[tag, names] = TagPath(parent, tag, names)
-            self.paths.append(parent.children[tag, names])
-        return parent.children[tag, names]
+        step = (tag, names, attributes.get("class"))
+        if step not in parent.children:
+            parent.children[step] = TagPath(parent, tag, names)
+            self.paths.append(parent.children[step])
+        return parent.children[step]
+
+    def _box(self, parent: Box, path: TagPath, attributes: dict[str, str]) -> Box:
+        may_share = attributes.get("class") or self._open_tags["article"]
+        if may_share and (parent, path) in self._last_box:
+            self._last_box[parent, path].elements += 1
+        else:
+            self._last_box[parent, path] = Box(parent, path.tag)
+            self.boxes.append(self._last_box[parent, path])
+        return self._last_box[parent, path]
 
 
 def _decoded(source: str) -> str:

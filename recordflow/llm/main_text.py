@@ -2,15 +2,15 @@
 
 The blocks of an article share a few root-to-leaf tag paths, which hold long and well punctuated
 text. Length and punctuation are summed per path and fused into one score, which counts for more
-near the headline. Scores are smoothed over the blocks of a box and along the page, so that
-headings, lists and short paragraphs profit from the prose around them. What reaches a share of the
-best score is content.
+near the centre of the page's text. Scores are smoothed over the blocks of a box and along the page,
+so that headings, lists and short paragraphs profit from the prose around them. What reaches a share
+of the best score is content.
 """
 
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -38,7 +38,7 @@ LAYOUT_NAMES = frozenset("has layout no with".split())
 
 # Each mark of content on a path multiplies its score, up to this many times.
 CONTENT_BONUS, MOST_MARKS = 4, 2
-# What a score is divided by 0, 1, 2 and more boxes from the headline. One may wrap the article.
+# What a score is divided by 0, 1, 2 and more boxes away. One box may be a mere wrapper.
 DISTANCE_PENALTIES = (1, 2, 9, 27)
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؛؟।]")
@@ -66,8 +66,9 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     roles = _roles(page)
     blocks = [block for block in page.blocks if not roles[block.path].is_furniture]
     headline = _headline(blocks, page.title)
-    fused, distances = _fuse(blocks, roles), _distances(page, headline)
-    own = [fused[block.path] / DISTANCE_PENALTIES[distances[block.box]] for block in blocks]
+    fused = _fuse(blocks, roles)
+    penalties = _penalties(page, _centre(page, blocks, roles, headline))
+    own = [fused[block.path] / penalties[block.box] for block in blocks]
     scores = _smooth_along_page(blocks, _smooth_in_boxes(page, blocks, own, headline), headline)
     least = threshold * max(scores, default=0)
     return "\n".join(block.text for block, score in zip(blocks, scores) if 0 < score >= least)
@@ -139,17 +140,36 @@ def _fuse(blocks: list[Block], roles: dict[TagPath, _Role]) -> dict[TagPath, flo
     return scores
 
 
-def _distances(page: Page, headline: Block | None) -> dict[Box, int]:
-    """How many boxes are left or entered on the way from the headline to each box."""
-    if headline is None:
-        return dict.fromkeys(page.boxes, 0)
-    distances, box, farthest = {}, headline.box, len(DISTANCE_PENALTIES) - 1
-    while box:
-        distances[box], box = min(len(distances), farthest), box.parent
+def _centre(
+    page: Page, blocks: list[Block], roles: dict[TagPath, _Role], headline: Block | None
+) -> Box:
+    """The box with the most text in or just below it.
+
+    Text counts less far from the headline, and when spread over many elements, as comments are.
+    """
+    penalties = _penalties(page, headline.box) if headline else {}
+    weights = dict.fromkeys(page.boxes, 0.0)
+    for block in blocks:
+        bonus = CONTENT_BONUS ** roles[block.path].marks / penalties.get(block.box, 1)
+        weight = bonus * _unlinked_length([block]) / block.box.elements
+        for box, penalty in zip(_outwards(block.box), DISTANCE_PENALTIES):
+            weights[box] += weight / penalty
+    return max(weights, key=weights.get)
+
+
+def _penalties(page: Page, origin: Box) -> dict[Box, int]:
+    """Each box's penalty for the boxes that are left or entered on the way from `origin`."""
+    distances = {box: distance for distance, box in enumerate(_outwards(origin))}
     for box in page.boxes:
         if box not in distances:
-            distances[box] = min(distances[box.parent] + 1, farthest)
-    return distances
+            distances[box] = distances[box.parent] + 1
+    return {box: DISTANCE_PENALTIES[: distance + 1][-1] for box, distance in distances.items()}
+
+
+def _outwards(box: Box | None) -> Iterator[Box]:
+    while box:
+        yield box
+        box = box.parent
 
 
 def _smooth_in_boxes(
@@ -157,20 +177,20 @@ def _smooth_in_boxes(
 ) -> list[float]:
     """Raise each block to the best score of its box, unless that box is the whole page.
 
-    An article or the headline's box also takes the scores of the boxes directly in it, and a table
-    cell takes that of the box around it.
+    A table cell also takes the score of the box around it, and an article or the headline's box
+    those of the boxes directly in it.
     """
     root, best = page.boxes[0], dict.fromkeys(page.boxes, 0.0)
     for block, score in zip(blocks, scores):
         if block.box is not root:
             best[block.box] = max(best[block.box], score)
+    for box in page.boxes:
+        if box.tag == "td":
+            best[box] = max(best[box], best[box.parent])
     for box in reversed(page.boxes[1:]):
         is_story = box.parent.tag == "article" or headline and box.parent is headline.box
         if is_story and box.parent is not root:
             best[box.parent] = max(best[box.parent], best[box])
-    for box in page.boxes:
-        if box.tag == "td":
-            best[box] = max(best[box], best[box.parent])
     return [max(score, best[block.box]) for block, score in zip(blocks, scores)]
 
 
@@ -179,8 +199,8 @@ def _smooth_along_page(
 ) -> list[float]:
     """Fill the dips between better blocks, and give each heading the score of what it heads.
 
-    Bare text in a `div` of its own is an insert and gains nothing. Finally, the blocks of one path
-    and box keep only the share of their scores that their text has outside links.
+    A dip that holds a link, or bare text in a `div`, is an insert and stays. Finally, the blocks of
+    one path and box keep only the share of their scores that their text has outside links.
     """
     before, after = accumulate(scores, max), reversed(list(accumulate(reversed(scores), max)))
     shares = {
@@ -188,7 +208,7 @@ def _smooth_along_page(
         for place, members in _grouped(blocks, lambda block: (block.path, block.box)).items()
     }
     smoothed = [
-        shares[block.path, block.box] * (score if block.path.tag == "div" else around)
+        shares[block.path, block.box] * (score if _is_insert(block) else around)
         for block, score, around in zip(blocks, scores, map(min, before, after))
     ]
     following = 0.0
@@ -202,6 +222,10 @@ def _smooth_along_page(
     return smoothed
 
 
+def _is_insert(block: Block) -> bool:
+    return block.path.tag == "div" or block.link_length > 0
+
+
 def _unlinked_length(blocks: list[Block]) -> int:
     return sum(max(len(block.text) - block.link_length, 0) for block in blocks)
 

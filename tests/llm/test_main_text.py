@@ -37,7 +37,7 @@ LAYOUTS = {
     f"<div>{ARTICLE}</div><div><h3>Readers say</h3>{REMARKS}</div>",
     "remarks inside": f'<div class="k">{ARTICLE}<h3>Readers say</h3>'
     f'<div class="q">{REMARKS}</div></div>',
-    "split": f'<div><h1>Flood</h1><div class="t"><p>{ONE}</div>'
+    "split": f'<div><div class="t"><h1>Flood</h1><p>{ONE}</div>'
     '<div class="u">Buy now, save more.</div>'
     f'<div class="t"><h2>Next</h2><table><tr><td>Pumps<td>Sand</table><p>{TWO}</div></div>',
     "lead apart": f'<h2>Site</h2><article><h2>Flood</h2><p class="lead">{ONE}<div><h3>Next</h3>'
