@@ -7,6 +7,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from operator import itemgetter
 
+import regex
+
 # Cyrillic and Greek letters, then punctuation, and the ASCII characters that they look like.
 LOOKALIKES = {
     **dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТУХІЈЅ", "aeopcyxijsdhqwABEKMHOPCTYXIJS")),
@@ -31,10 +33,12 @@ _SPELLED = "|".join(_DIGIT_OF)
 _UNUSUAL = "[^\\x00-\\x7fÀ-ɏ]"
 _INVISIBLE = "[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]"
 _OPEN, _CLOSE = r"[\[({<_] ?", r" ?[\])}>_]"
-_DOT = rf" ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot "
+_AT = rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ |&#64;"
+_DOT = rf" ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |-dot-|&#46;"
+_COMMON_HOST = r"(?:[a-z0-9-]++\.)+(?:com|edu|gov|net|org)\b"
 
 # A text in which this pattern finds nothing gains no digit and no @ from the transducers.
-DISGUISE_CUE = rf"{_UNUSUAL}|(?i:\b(?:{_SPELLED})\b|{_OPEN}at{_CLOSE}|{_DOT})"
+DISGUISE_CUE = rf"{_UNUSUAL}|(?i:\b(?:{_SPELLED})\b|{_AT}|{_DOT}| at \S+\.\w)"
 
 
 class Alignment:
@@ -63,7 +67,7 @@ class Alignment:
 class Transducer:
     """Rewrites each match of a pattern and copies the rest."""
 
-    pattern: re.Pattern
+    pattern: "re.Pattern | regex.Pattern"
     rewrite: Callable[[str], str]
 
     def apply(self, text: str) -> tuple[str, Alignment]:
@@ -101,9 +105,14 @@ TRANSDUCERS = (
         _digits,
     ),
     Transducer(re.compile(r"(?i)\bplus ?(?=[0-9])"), lambda _: "+"),
-    # A bare "at" is an everyday word, so it counts only before a host with a disguised dot.
+    Transducer(re.compile(r"(?<!\S)\w(?: [\w@.+-](?!\w)){7,}+"), lambda run: run[::2]),
+    # A bare "at" is an everyday word. It counts before a host with a disguised dot, and between a
+    # mailbox that is no plain word and a common kind of host.
     Transducer(
-        re.compile(rf"(?i) ?{_OPEN}(?:at|@){_CLOSE} ?| @ | at (?=[a-z0-9.-]++(?:{_DOT}))"),
+        regex.compile(
+            rf"(?i){_AT}| at (?=[a-z0-9.-]{{1,253}}?(?:{_DOT}))|-at-(?=[a-z0-9]++-dot-)"
+            rf"| at (?<=(?:[a-z][._]?[0-9]+|[a-z0-9][._][a-z]+) at )(?={_COMMON_HOST})"
+        ),
         lambda _: "@",
     ),
     Transducer(re.compile(rf"(?i){_DOT}|(?<=[0-9]) point (?=[0-9])"), lambda _: "."),

@@ -25,6 +25,9 @@ DISGUISES = [
     ("email", "ann dot roe at mail dot example"),
     ("email", "аnn＠mаil．ехаmрlе"),
     ("email", "a​nn@ma­il.example"),
+    ("email", "ann-at-mail-dot-example"),
+    ("email", "ann.roe at mail.example.com"),
+    ("email", "a n n @ m a i l . e x a m p l e"),
     ("ip", "192[.]0[.]2[.]1"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "١٩٢.٠.٢.١"),
@@ -100,7 +103,9 @@ def test_harmless_and_odd_rows_stay_as_they_are(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("unit", ["a", "9", "@", "+1(", "1.", "un ", " at a", "a@b"])
+@pytest.mark.parametrize(
+    "unit", ["a", "9", "@", "+1(", "1.", "un ", " at a", "a@b", "a ", "-at-", "a1"]
+)
 def test_time_is_linear_in_hostile_text(unit):
     started = time.process_time()
     spans_in(unit * 100_000)
