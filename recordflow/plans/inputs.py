@@ -16,6 +16,7 @@ from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.plans.works.directory import ARTICLES_TABLE, articles
 from recordflow.plans.works.feed import PROVENANCE, with_provenance
 from recordflow.scratch import session_folder
+from recordflow.session import spread
 from recordflow.sources.deliveries import restore_deliveries
 from recordflow.sources.formats import DELIVERY_COLUMNS, FileFormat
 from recordflow.sources.store import Table, Warehouse
@@ -82,8 +83,7 @@ class Inputs:
 
     def archive(self, source: str) -> DataFrame:
         """A source's delivered files, one row each. Parsing is costly, so all cores get some."""
-        files, cores = self.table(f"{source}_files"), self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+        return spread(self.table(f"{source}_files"))
 
     def restored_archive(self, source: str, files: FileFormat) -> str:
         """A shared folder that holds a source's archived deliveries as files again."""

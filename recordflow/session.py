@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -56,6 +56,12 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows in at least one partition per core, for costly work on a table of few files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def side_by_side(spark: SparkSession, job: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
     """Run `job` for a few inputs at once, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(len(inputs)) as pool:
