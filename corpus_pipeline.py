@@ -11,6 +11,7 @@ from recordflow.llm.decontamination import decontaminate
 from recordflow.llm.language import fit_language_model, keep_identified
 from recordflow.llm.near_duplicates import drop_near_duplicates
 from recordflow.scratch import written
+from recordflow.session import spread
 from recordflow.sources.tables import read_table
 
 
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Columns that no stage needs pass through all but the last. An empty table gives no rows.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs

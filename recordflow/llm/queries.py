@@ -12,6 +12,7 @@ from recordflow.llm.near_duplicates import duplicate_classes
 from recordflow.llm.personal_data import KINDS, find_personal_data
 from recordflow.llm.repeats import remove_repeats
 from recordflow.llm.vector_search import quantise, top_k
+from recordflow.session import spread
 from recordflow.sources.tables import read_table
 
 VECTOR_SCALE, QUERY_STRIDE, MATCHES = 64, 20, 20
@@ -22,7 +23,7 @@ BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
-    classes = duplicate_classes(read_table(spark, source, "documents"))
+    classes = duplicate_classes(spread(read_table(spark, source, "documents")))
     return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
 
 
@@ -57,7 +58,7 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
         return F.filter(plain, lambda span: span.kind == kind)
 
     plain = F.filter("spans", lambda span: ~span.disguised)
-    return find_personal_data(read_table(spark, source, "documents")).select(
+    return find_personal_data(spread(read_table(spark, source, "documents"))).select(
         "doc_id",
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listing(plain), 256).alias("base_sha256"),
@@ -91,7 +92,7 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
     model = fit_language_model(docs.where(~held_out), presets.language_vocabulary())
-    predicted = identify_language(docs, model)
+    predicted = identify_language(spread(docs), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -102,7 +103,7 @@ def license_notices(spark: SparkSession, source: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(notices.label)), ",")
 
     base = F.filter("notices", lambda match: (match.edits == 0) & match.phrase.isin(*BASE_PHRASES))
-    return find_notices(read_table(spark, source, "documents")).select(
+    return find_notices(spread(read_table(spark, source, "documents"))).select(
         "doc_id",
         "n_words",
         _count(base).alias("n_base"),
@@ -116,7 +117,7 @@ def license_notices(spark: SparkSession, source: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The article of each web page as plain text."""
-    pages = extract_main_text(read_table(spark, source, "pages"))
+    pages = extract_main_text(spread(read_table(spark, source, "pages")))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
