@@ -81,7 +81,6 @@ class _Role:
     is_furniture: bool = False
     in_title_area: bool = False
     marks: int = 0
-    article: TagPath | None = None
 
 
 def _roles(page: Page) -> dict[TagPath, _Role]:
@@ -110,7 +109,6 @@ def _roles(page: Page) -> dict[TagPath, _Role]:
             is_furniture=(above.is_furniture or bool(signs)) and not is_title,
             in_title_area=in_title_area,
             marks=min(above.marks + is_content, MOST_MARKS),
-            article=path if path.tag == "article" else above.article,
         )
     return roles
 
