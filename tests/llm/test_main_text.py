@@ -82,7 +82,7 @@ PARTS = "< > </ p div li td a h1 br svg script <p> <li> <td> </p>".split()
 PARTS += "<!-- --> = \" ' / &# 9 ; x".split()
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from([*PARTS, " "]), max_size=30).map("".join))
 def test_any_markup_gives_trimmed_blocks(page):
     assert all(line and line == " ".join(line.split()) for line in main_text(page).splitlines())

@@ -61,7 +61,7 @@ PARTS = ["a", "@", "b.c", ".", "_", " ", "-", "+1", "0", "25", "1.2.", "4111 ",
 PARTS += [" dot ", " at ", "[at]", "one ", "un ", "​", "é", "１", "ſix ", "FİVE ", "plus "]
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500)
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 def test_plain_spans_are_those_of_the_plain_patterns(text):
     spans = spans_in(text)

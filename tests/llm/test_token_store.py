@@ -38,7 +38,7 @@ def encoder():
     return presets.text_encoder()
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=10).map("".join), min_size=1, max_size=4))
 def test_encoding_by_parts_equals_encoding_whole_texts(encoder, ids_of, texts):
     ids, counts = encoder.encode(pa.array(texts))
