@@ -33,9 +33,8 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path, settings)
     assert left["language_id"] == Counter([*range(42), 0, 60, 61, 70])
     assert left["near_dedup"] == Counter([*range(42), 70])
     assert left["decontamination"] == Counter(range(42))
-    assert left["source_mixing"].keys() <= set(range(42)) and max(
-        left["source_mixing"].values()
-    ) == 2
+    assert left["source_mixing"].keys() <= set(range(42))
+    assert max(left["source_mixing"].values()) == 2
     assert left["token_output"] == left["source_mixing"]
     assert read_tokens(spark, str(tmp_path / "corpus")).count() == left["source_mixing"].total()
 

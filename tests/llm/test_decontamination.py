@@ -54,9 +54,8 @@ def test_spans_are_cut_and_covered_documents_go(spark):
     cleaned = decontaminate(docs, frame_of(spark, [(1, item)], ITEMS))
     kept = by_id(cleaned)
     assert cleaned.columns == docs.columns and cleaned.count() == 4
-    assert {
-        key: row["text"] for key, row in kept.items()
-    } == {1: f"{filler} \n. End", 3: filler, None: None}
+    texts = {key: row["text"] for key, row in kept.items()}
+    assert texts == {1: f"{filler} \n. End", 3: filler, None: None}
     assert kept[1]["n_chars"] == len(kept[1]["text"]) and kept[1]["overlap"] == 7
     plan = final_plan(cleaned)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

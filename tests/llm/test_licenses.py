@@ -20,9 +20,8 @@ def assert_base_places(spark, folder: str) -> None:
             (start, label)
             for phrase, label in BASE.items()
             for start, word in enumerate(words)
-            if phrase.startswith(word) and words[
-                start : start + len(phrase.split())
-            ] == phrase.split()
+            if phrase.startswith(word)
+            and words[start : start + len(phrase.split())] == phrase.split()
         ]
         starts, labels = [start for start, _ in places], {label for _, label in places}
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))

@@ -42,9 +42,8 @@ def encoder():
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=10).map("".join), min_size=1, max_size=4))
 def test_encoding_by_parts_equals_encoding_whole_texts(encoder, ids_of, texts):
     ids, counts = encoder.encode(pa.array(texts))
-    assert [
-        part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])
-    ] == list(map(ids_of, texts))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == list(map(ids_of, texts))
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
