@@ -39,9 +39,8 @@ def test_one_record_reads_under_a_tenth_of_the_table(
 ):
     step(REGISTRY, records[REGISTRY], warehouse)
     table = table_of(REGISTRY, warehouse)
-    assert 0 < rows_read(
-        spark, lambda: step(REGISTRY, newer_record, warehouse)
-    ) < table.read().count() / 10
+    read = rows_read(spark, lambda: step(REGISTRY, newer_record, warehouse))
+    assert 0 < read < table.read().count() / 10
     wanted = REGISTRY.works(newer_record)
     found = table.matching(wanted, ["doi", "indexed_date"])
     assert found.count() == 1
