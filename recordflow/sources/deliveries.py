@@ -3,6 +3,9 @@
 A file's id is the last number in its name, as in `registry-2024-07-01-17.json`, unless it lies in
 a folder such as `file_id=17`. Feeds use the id to settle ties, so that their result does not depend
 on the order in which files are listed.
+
+Files are packed into tasks by their bytes, as `spark.sql.files.maxPartitionBytes` and
+`spark.sql.files.openCostInBytes` say.
 """
 
 from collections.abc import Iterator
@@ -16,9 +19,9 @@ from recordflow.session import cluster_width
 from recordflow.sources.filesystem import write_file
 from recordflow.sources.tables import Pace
 
-# Deliveries are many and small. At Spark's default cost of opening a file, a task would read, and
-# write to one file, only a few dozen of them. With this one, tasks follow the bytes.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+# At Spark's default cost of opening a file, a task would read, and write to one file, only a few
+# dozen small deliveries. A stream looks this up for each portion, so it has to stay set meanwhile.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "1m"}
 
 _ID_FOLDER = r"/file_id=(-?\d+)/[^/]*\z"
 _LAST_NUMBER = r"((?:\A-)?\d+)\D*?(?:\.[A-Za-z]\w*)*\z"

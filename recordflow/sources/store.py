@@ -70,9 +70,11 @@ class Table:
         if not settled:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         slots = _slots_of(near) if near is not None and self._stored_key(settled) else None
-        rows = _in_slots(self._scan_base(settled[0]), slots)
-        if len(settled) > 1:
-            rows = union_all([rows, _in_slots(self._scan(settled[1:]), slots)])
+        base = self._scan_base(settled[0])
+        rows = _in_slots(base, slots)
+        if appended := [part.path for part in settled[1:]]:
+            later_rows = self.spark.read.schema(base.drop(_BUCKET).schema).parquet(*appended)
+            rows = rows.union(_in_slots(later_rows, slots))
         if not merged:
             return only(rows)
 

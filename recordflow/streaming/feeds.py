@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from recordflow.operators.expectations import failure_counts
 from recordflow.plans.works import Feed
 from recordflow.plans.works.upkeep import append_versions, upsert_works
+from recordflow.session import default_settings
 from recordflow.sources.deliveries import SMALL_FILE_SETTINGS, stream_deliveries
 from recordflow.sources.formats import is_record
 from recordflow.sources.store import Warehouse
@@ -19,17 +20,17 @@ def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
     Files are parsed once, into the landing table, which the two other stages follow. Returns how
     many records were dropped for lack of a key, under the name of that rule.
     """
-    landing = land(feed, folder, streams)
-    if not streams.pace.interval:
-        wait_for(landing)
     warehouse = streams.warehouse
-    records = (
-        warehouse.spark.readStream.schema(_landing_schema(feed))
-        .options(**streams.pace.source_options())
-        .parquet(warehouse.path(feed.table("landing")))
-    )
-    versions = keep_versions(feed, records, streams, origin="landing")
-    return wait_for(landing, versions, keep_works(feed, records, streams, origin="landing"))
+    with default_settings(warehouse.spark, SMALL_FILE_SETTINGS):
+        landing = land(feed, folder, streams)
+        reader = warehouse.spark.readStream.schema(_landing_schema(feed))
+        if not streams.pace.interval:
+            wait_for(landing)
+        records = reader.options(**streams.pace.source_options()).parquet(
+            warehouse.path(feed.table("landing"))
+        )
+        works = keep_works(feed, records, streams, origin="landing")
+        return wait_for(landing, works, keep_versions(feed, records, streams, origin="landing"))
 
 
 def land(feed: Feed, folder: str, streams: Streams) -> Stage:
@@ -43,7 +44,7 @@ def land(feed: Feed, folder: str, streams: Streams) -> Stage:
     complaints = F.collect_list(F.concat("file_path", F.lit(" "), "damage")).alias("damaged")
     records = feed.files.parsed(cuts.observe(WARNINGS, complaints).where(is_record()))
     landed = records.withColumn("landed_at", F.current_timestamp()).drop("file_path", "damage")
-    return streams.append(feed.table("landing"), landed, SMALL_FILE_SETTINGS)
+    return streams.append(feed.table("landing"), landed)
 
 
 def read_landing(feed: Feed, warehouse: Warehouse) -> DataFrame:

@@ -75,10 +75,10 @@ class Streams:
     warehouse: Warehouse
     pace: Pace = Pace()
 
-    def append(self, name: str, rows: DataFrame, settings: Mapping[str, str]) -> Stage:
+    def append(self, name: str, rows: DataFrame) -> Stage:
         """Append each row exactly once to the Parquet table `name`, which others can follow."""
         sink = rows.writeStream.format("parquet").option("path", self.warehouse.path(name))
-        return Stage(self._start(name, sink, settings))
+        return Stage(self._start(name, sink))
 
     def each_portion(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
@@ -94,14 +94,12 @@ class Streams:
                 handle(spark.createDataFrame([], rows.schema))
 
         sink = rows.writeStream.outputMode(mode).foreachBatch(lambda portion, _: handle(portion))
-        return Stage(self._start(name, sink, STATE_SETTINGS), handle_lack_of_input)
+        return Stage(self._start(name, sink), handle_lack_of_input)
 
-    def _start(
-        self, name: str, sink: DataStreamWriter, settings: Mapping[str, str]
-    ) -> StreamingQuery:
+    def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:
         spark, progress = self.warehouse.spark, self.warehouse.progress_of(name)
         named = sink.queryName(progress).option("checkpointLocation", progress)
-        with _starting, default_settings(spark, settings):
+        with _starting, default_settings(spark, STATE_SETTINGS):
             return named.trigger(**self.pace.trigger_options()).start()
 
 
