@@ -10,7 +10,7 @@ The classes are the connected components of all such links, yet most pairs are n
    of their own drop out, which empties the buckets that a common passage fills.
 4. Members outside their bucket's largest group are compared with the rest by bitmaps, in tiles of
    bounded size. Each verifies its closest few partners first and the others, if they are then
-   still apart, in later rounds.
+   still apart, in later passes.
 
 The filters are exact bounds, so no bucket is capped and no link between candidates is lost.
 """
@@ -35,13 +35,13 @@ from recordflow.scratch import temporary_folder, written
 
 # The side of a tile. In a larger bucket, counting shingles costs less than comparing bitmaps.
 TILE = 1024
-# How many partners a text first verifies in each tile, and by what factor that grows each round.
+# How many partners a text first verifies in each tile, and by what factor that grows each pass.
 FIRST_QUOTA, QUOTA_GROWTH = 4, 16
 
 _ROUNDING = 1e-9
 _SLICE_BYTES = 2**19
 _PROFILE = pa.struct({"words": pa.binary(), "size": pa.int64(), "bitmap": pa.binary()})
-_PROPOSALS = pa.schema({"source": pa.int64(), "target": pa.int64(), "more": pa.bool_()})
+_PROPOSALS = pa.schema({"source": pa.int64(), "target": pa.int64(), "unfinished": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -175,11 +175,14 @@ class _Linker:
             proposals = self._propose(entries.join(groups, "doc_id"), quota)
             pairs = proposals.select("source", "target").distinct()
             fresh = self._verify(pairs.join(tested, ["source", "target"], "left_anti"))
-            tested = tested.union(fresh)
-            groups = self._regroup(groups, tested.where("linked"))
-            if proposals.where("more").isEmpty():
+            links = links.union(fresh.where("linked"))
+            if not links.isEmpty():
+                groups = self._regroup(groups, links)
+            unfinished = proposals.select(F.col("unfinished").alias("bucket")).dropna()
+            if unfinished.isEmpty():
                 return groups
-            quota *= QUOTA_GROWTH
+            entries = written(entries.join(unfinished.distinct(), "bucket"), self.folder)
+            tested, links, quota = tested.union(fresh), links.limit(0), quota * QUOTA_GROWTH
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         for end in ("target", "source"):
@@ -211,10 +214,8 @@ class _Linker:
         listed = text_function(self.likeness.shingle_lists, pa.list_(pa.int64()), _SLICE_BYTES)
         held = crowd.select("doc_id", listed("words").alias("shingles"))
         holders = held.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        single = holders.agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
-        ).where("n = 1")
-        counts = single.groupBy("doc_id").agg(F.count("*").alias("private"))
+        owners = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        counts = owners.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
 
         sized = crowded.join(self.profiles.select("doc_id", "size"), "doc_id")
         smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
@@ -257,7 +258,7 @@ class _Linker:
         threshold = self.likeness.threshold
         proposals = tiles.mapInArrow(
             lambda batches: _closest_partners(batches, threshold, quota),
-            "source long, target long, more boolean",
+            "source long, target long, unfinished long",
         )
         return written(proposals, self.folder)
 
@@ -284,19 +285,20 @@ class _Member:
 def _closest_partners(
     batches: Iterator[pa.RecordBatch], threshold: float, quota: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each asking member of each tile, its closest partners, and whether it has `more`."""
+    """For each asking member of each tile, its closest partners, and the bucket if it has more."""
     names = ("bucket", "row", "column", "asks", "doc_id", "group", "size", "bitmap")
     rows = chain.from_iterable(
         zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
         for batch in batches
     )
-    for _, tile in groupby(rows, key=lambda row: row[:3]):
+    for (bucket, *_), tile in groupby(rows, key=lambda row: row[:3]):
         answering, asking, proposals = [], [], []
         for row in tile:
             (asking if row[3] else answering).append(_Member(*row[4:]))
         for member in asking:
             closest = heapq.nsmallest(quota + 1, member.partners(answering, threshold))
+            unfinished = bucket if len(closest) > quota else None
             for _, partner in closest[:quota]:
-                proposals.append((*sorted((member.doc_id, partner)), len(closest) > quota))
+                proposals.append((*sorted((member.doc_id, partner)), unfinished))
         if proposals:
             yield pa.record_batch(list(zip(*proposals)), _PROPOSALS)
