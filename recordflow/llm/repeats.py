@@ -15,22 +15,25 @@ overlapping stretches of text, about four bytes for each window. No shard meets
 so the work is linear in the corpus, and a passage in every document counts once per shard.
 """
 
-import hashlib
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordflow.llm import anchors
-from recordflow.llm.arrays import bounds_of, covered, pack, ranges, run_bounds, true_runs, unpack
-from recordflow.llm.suffix_arrays import Run, common_prefixes, merge_runs, suffix_array, windows_of
+from recordflow.llm.repeat_steps import (
+    ANSWERS,
+    FINDINGS,
+    LAST_ID,
+    REPORTS,
+    RESULTS,
+    RUNS,
+    Search,
+    Shard,
+)
 from recordflow.operators.joins import skew_join
 from recordflow.scratch import temporary_folder, written
 
@@ -40,31 +43,8 @@ SHARD_BYTES = 2**22
 # Windows whose anchor occurs more often than this go to buckets by their own fingerprint.
 CROWD = 2**14
 
-_LAST_ID = np.iinfo(np.int64).max
-_SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
-_TWINS = np.dtype([("start", "<i4"), ("first", "<i4"), ("windows", "<i4")])
-_STRETCH = np.dtype([("owner", "<i8"), ("start", "<i4"), ("windows", "<i4")])
-
-
-def _messages(*payload: str) -> pa.Schema:
-    """Rows that pass between a shard and a bucket. Each payload holds one packed array."""
-    return pa.schema(
-        {"shard": pa.int64(), "bucket": pa.int64(), **dict.fromkeys(payload, "binary")}
-    )
-
-
-_REPORTS = _messages("prints", "counts")
-_ANSWERS = _messages("shared", "crowded")
-_RUNS = _messages("stretches", "content", "order", "repeats", "twins")
-_FINDINGS = _messages("repeats", "twins")
-_RESULTS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "n_bytes": pa.int64(),
-        "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
-        "kept": pa.binary(),
-    }
-)
+# What a row weighs in a shard besides its text.
+_ROW_BYTES = 16
 
 
 def remove_repeats(
@@ -77,8 +57,9 @@ def remove_repeats(
     Windows never cross documents and are judged on the input, so the first occurrence stays. The
     result depends neither on `shard_bytes` nor on `crowd`.
 
-    A null text is empty. Rows with the same id remove nothing from each other, and a null id counts
-    as the largest. An empty table gives no rows, and other columns are ignored.
+    A null text is empty. Rows with the same id share a shard and remove nothing from each
+    other, and a null id counts as the largest. An empty table gives no rows, and other columns
+    are ignored.
     """
     if not anchors.SHORTEST_WINDOW <= window <= anchors.LONGEST_WINDOW:
         raise ValueError(
@@ -87,7 +68,7 @@ def remove_repeats(
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), content.alias("text"))
     copies, size = _whole_copies(texts)
-    search = _Search(window, max(math.ceil(size / shard_bytes), 1), crowd)
+    search = Search(window, max(math.ceil(size / shard_bytes), 1), crowd)
 
     shard = F.pmod(F.xxhash64(_rank()), F.lit(search.shards))
     # Spark shuffles the texts once and reads them three times.
@@ -97,243 +78,33 @@ def remove_repeats(
     def in_shards(step: Callable, schema: pa.Schema, messages: DataFrame | None) -> DataFrame:
         notes = copies if messages is None else copies.unionByName(messages, True)
         return shards.cogroup(notes.groupBy("shard")).applyInArrow(
-            lambda rows, notes: step(_Shard(rows, notes, window), notes), from_arrow_schema(schema)
+            lambda rows, notes: step(Shard(rows, notes, window), notes), from_arrow_schema(schema)
         )
 
     def in_buckets(step: Callable, schema: pa.Schema, messages: DataFrame) -> DataFrame:
         by_bucket = messages.groupBy("bucket")
         return by_bucket.applyInArrow(lambda rows: step(rows), from_arrow_schema(schema))
 
-    reports = in_shards(search.report_anchors, _REPORTS, None)
-    answers = in_buckets(search.count_anchors, _ANSWERS, reports)
-    runs = in_shards(search.sort_windows, _RUNS, answers)
-    findings = in_buckets(search.merge_windows, _FINDINGS, runs)
-    return in_shards(search.cut, _RESULTS, findings)
+    reports = in_shards(search.report_anchors, REPORTS, None)
+    answers = in_buckets(search.count_anchors, ANSWERS, reports)
+    runs = in_shards(search.sort_windows, RUNS, answers)
+    findings = in_buckets(search.merge_windows, FINDINGS, runs)
+    return in_shards(search.cut, RESULTS, findings)
 
 
-def _rank():
-    return F.coalesce("doc_id", F.lit(_LAST_ID))
+def _rank() -> Column:
+    return F.coalesce("doc_id", F.lit(LAST_ID))
 
 
 def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     """The rows whose whole text an earlier one has, which need no search, and the table's size."""
     with temporary_folder(texts.sparkSession, "digests") as folder:
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        size = (F.length("text") + _STRETCH.itemsize).alias("size")
+        size = (F.length("text") + _ROW_BYTES).alias("size")
         digests = written(texts.select("doc_id", digest, size), folder)
         firsts = digests.groupBy("digest").agg(
             F.min(_rank()).alias("first"), F.count("*").alias("n")
         )
-        later = skew_join(
-            digests, firsts.where("n > 1"), ["digest"]
-        ).where(_rank() > F.col("first"))
+        repeated = skew_join(digests, firsts.where("n > 1"), ["digest"])
+        later = repeated.where(_rank() > F.col("first"))
         return written(later.select("doc_id", "digest")), digests.agg(F.sum("size")).first()[0] or 0
-
-
-class _Shard:
-    """The texts of a shard end to end, in order of their ids."""
-
-    def __init__(self, rows: pa.Table, notes: pa.Table, window: int):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.window = rows["shard"][0].as_py(), window
-        self.ids = self.rows["doc_id"].fill_null(_LAST_ID).to_numpy()
-        self.text, self.bounds = unpack(self.rows["text"])
-
-        listed = notes.select(["copy", "digest"]).drop_null()
-        copies = set(zip(*listed.to_pydict().values()))
-        self.is_copy = np.isin(self.ids, listed["copy"].to_numpy())
-        for row in np.flatnonzero(self.is_copy):
-            digest = hashlib.sha256(self.text[self.bounds[row] : self.bounds[row + 1]]).digest()
-            self.is_copy[row] = (self.ids[row], digest) in copies
-
-    def windows_in(self, chosen: np.ndarray) -> np.ndarray:
-        """A mask of the offsets at which a window of one of the chosen rows starts."""
-        chosen = chosen & (np.diff(self.bounds) >= self.window)
-        ends = self.bounds[1:][chosen] - self.window + 1
-        return covered(len(self.text), self.bounds[:-1][chosen], ends)
-
-    def owners(self, offsets: np.ndarray) -> np.ndarray:
-        return self.ids[np.searchsorted(self.bounds, offsets, "right") - 1]
-
-    def anchored_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start and length of each run of windows with one anchor, and its fingerprint."""
-        starts = anchors.anchor_starts(self.text, self.window)
-        is_searched = self.windows_in(~self.is_copy)
-        bounds = run_bounds(starts, is_searched)
-        searched = is_searched[bounds[:-1]]
-        first, count = bounds[:-1][searched], np.diff(bounds)[searched]
-        length = anchors.anchor_length(self.window)
-        return first, count, anchors.fingerprints(self.text, starts[first], length)
-
-
-@dataclass(frozen=True)
-class _Search:
-    window: int
-    shards: int
-    crowd: int
-
-    def report_anchors(self, shard: _Shard, _notes: pa.Table) -> pa.Table:
-        keys, counts = np.unique(self._keys(shard.anchored_runs()[2]), return_counts=True)
-        bounds = run_bounds(keys >> 32)
-        prints, counts = (pack(values.astype(np.uint32), bounds) for values in (keys, counts))
-        return _table(_REPORTS, shard.number, keys[bounds[:-1]] >> 32, prints=prints, counts=counts)
-
-    def count_anchors(self, reports: pa.Table) -> pa.Table:
-        prints, bounds = unpack(reports["prints"], np.uint32)
-        anchor = np.unique(prints, return_inverse=True)[1]
-        totals = np.bincount(anchor, unpack(reports["counts"], np.uint32)[0])[anchor]
-        shared, crowded = (
-            pack(prints[chosen], np.searchsorted(chosen, bounds))
-            for chosen in (np.flatnonzero(totals > 1), np.flatnonzero(totals > self.crowd))
-        )
-        answers = _table(
-            _ANSWERS, reports["shard"], reports["bucket"], shared=shared, crowded=crowded
-        )
-        return answers.filter(pc.field("shared") != b"")
-
-    def sort_windows(self, shard: _Shard, answers: pa.Table) -> pa.Table:
-        bucket_of = self._route_windows(shard, answers)
-        windows, bounds = _sorted_windows(shard.text, bucket_of >= 0, self.window)
-        # The texts lie in order of their ids, so the first of some equal windows has the least id.
-        firsts = np.minimum.reduceat(windows, bounds[:-1])
-        first_of = np.repeat(firsts, np.diff(bounds))
-        others, first_of = windows[windows != first_of], first_of[windows != first_of]
-        is_later = shard.owners(others) > shard.owners(first_of)
-
-        # A window that repeats within its first document shares the fate of the first.
-        twins = _twin_runs(others[~is_later], first_of[~is_later])
-        repeats = _spans_of(np.sort(others[is_later]))
-        local = {"repeats": [repeats.tobytes()], "twins": [twins.tobytes()]}
-        # What the shard found by itself travels through a bucket, back to the shard.
-        found = _table(_RUNS, shard.number, [shard.number], **local)
-        return pa.concat_tables([found, self._runs(shard, firsts, bucket_of)])
-
-    def merge_windows(self, rows: pa.Table) -> pa.Table:
-        found = rows.filter(pc.field("stretches").is_null()).select(_FINDINGS.names)
-        rows = rows.filter(pc.field("stretches").is_valid())
-        stretches, stretch_bounds = unpack(rows["stretches"], _STRETCH)
-        counts = stretches["windows"]
-        bounds = bounds_of(counts)[stretch_bounds]
-        keys = windows_of(unpack(rows["content"])[0], f"S{self.window}")
-        places = ranges(bounds_of(counts + self.window - 1)[:-1], counts)
-
-        runs = []
-        for (first, end), order in zip(pairwise(bounds), rows["order"].to_pylist()):
-            origins = first + np.frombuffer(order, f"<u{len(order) // (end - first)}")
-            runs.append(Run(keys[places[origins]], origins.astype(np.int32)))
-        lost = merge_runs(runs, np.repeat(stretches["owner"], counts))
-
-        offsets = ranges(stretches["start"], counts)
-        parts = (slice(first, end) for first, end in pairwise(bounds))
-        repeats = [_spans_of(offsets[part][lost[part]]).tobytes() for part in parts]
-        merged = _table(_FINDINGS, rows["shard"], rows["bucket"], repeats=repeats)
-        return pa.concat_tables([found.cast(_FINDINGS), merged.filter(pc.field("repeats") != b"")])
-
-    def cut(self, shard: _Shard, findings: pa.Table) -> pa.Table:
-        size = len(shard.text)
-        repeats, twins = unpack(findings["repeats"], _SPAN)[0], unpack(findings["twins"], _TWINS)[0]
-        is_repeat = covered(
-            size, repeats["start"], repeats["end"]
-        ) | shard.windows_in(shard.is_copy)
-        later, first = (ranges(twins[name], twins["windows"]) for name in ("start", "first"))
-        is_repeat[later] = is_repeat[first]
-        starts, ends = true_runs(is_repeat)
-        removed = covered(size, starts, ends + self.window - 1)
-
-        edges = np.union1d(np.concatenate(true_runs(removed)), shard.bounds)
-        is_span = removed[edges[:-1]]
-        starts, ends = edges[:-1][is_span], edges[1:][is_span]
-        span_bounds = np.searchsorted(starts, shard.bounds)
-        origins = np.repeat(shard.bounds[:-1], np.diff(span_bounds))
-        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        kept = pack(shard.text[~removed], shard.bounds - bounds_of(ends - starts)[span_bounds])
-        listed = pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans)
-        return pa.table(
-            [shard.rows["doc_id"], np.diff(shard.bounds), listed, kept], schema=_RESULTS
-        )
-
-    def _keys(self, prints: np.ndarray) -> np.ndarray:
-        """Fingerprints with their bucket as the upper half, which a message need not repeat."""
-        buckets = (prints >> 32) * np.uint64(self.shards) >> 32
-        return (buckets << 32 | prints & np.uint64(0xFFFFFFFF)).view(np.int64)
-
-    def _route_windows(self, shard: _Shard, answers: pa.Table) -> np.ndarray:
-        """The bucket of the window at each offset; -1 where there is none that could repeat."""
-        first, count, prints = shard.anchored_runs()
-        keys = self._keys(prints)
-
-        def among(column: str) -> np.ndarray:
-            named, bounds = unpack(answers[column], np.uint32)
-            buckets = np.repeat(answers["bucket"].fill_null(0).to_numpy(), np.diff(bounds))
-            return pc.is_in(keys, pa.array(buckets << 32 | named)).to_numpy(zero_copy_only=False)
-
-        bucket_of = np.full(len(shard.text), -1, np.min_scalar_type(-self.shards))
-        shared, crowded = among("shared"), among("crowded")
-        bucket_of[
-            ranges(first[shared], count[shared])
-        ] = np.repeat(keys[shared] >> 32, count[shared])
-        singly = ranges(first[crowded], count[crowded])
-        bucket_of[singly] = self._keys(anchors.fingerprints(shard.text, singly, self.window)) >> 32
-        return bucket_of
-
-    def _runs(self, shard: _Shard, windows: np.ndarray, bucket_of: np.ndarray) -> pa.Table:
-        """The sorted `windows` by bucket: as stretches of text, and their numbers in those."""
-
-        def by_bucket(offsets: np.ndarray) -> np.ndarray:
-            return offsets[np.argsort(bucket_of[offsets], kind="stable")]
-
-        laid_out = by_bucket(np.sort(windows))
-        buckets = bucket_of[laid_out]
-        bounds = run_bounds(buckets)
-        sizes = np.diff(bounds)
-        number_of = np.zeros(len(shard.text), np.min_scalar_type(sizes.max(initial=0)))
-        number_of[laid_out] = ranges(np.zeros_like(sizes), sizes)
-
-        cuts = run_bounds(buckets, laid_out - np.arange(len(laid_out)))
-        starts, counts = laid_out[cuts[:-1]], np.diff(cuts)
-        stretches = np.rec.fromarrays([shard.owners(starts), starts, counts], _STRETCH)
-        lengths, stretch_bounds = counts + self.window - 1, np.searchsorted(cuts, bounds)
-        return _table(
-            _RUNS,
-            shard.number,
-            buckets[bounds[:-1]],
-            stretches=pack(stretches, stretch_bounds),
-            content=pack(shard.text[ranges(starts, lengths)], bounds_of(lengths)[stretch_bounds]),
-            order=pack(number_of[by_bucket(windows)], bounds),
-        )
-
-
-def _sorted_windows(
-    text: np.ndarray, is_wanted: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets of the wanted windows in sorted order, and the bounds of the equal ones."""
-    starts, ends = true_runs(is_wanted)
-    offsets = np.flatnonzero(covered(len(text), starts, ends + window - 1)).astype(np.int32)
-    passages = text[offsets]
-    order = suffix_array(passages)
-    groups = np.cumsum(common_prefixes(passages, order, window) < window, dtype=np.int32)
-    wanted = np.flatnonzero(is_wanted[offsets][order])
-    return offsets[order[wanted]], run_bounds(groups[wanted])
-
-
-def _spans_of(offsets: np.ndarray) -> np.ndarray:
-    """Ascending offsets as spans of consecutive ones."""
-    bounds = run_bounds(offsets - np.arange(len(offsets)))
-    return np.rec.fromarrays([offsets[bounds[:-1]], offsets[bounds[1:] - 1] + 1], _SPAN)
-
-
-def _twin_runs(windows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Windows and the first that equals each, as runs in which both advance together."""
-    in_order = np.argsort(windows)
-    windows, firsts = windows[in_order], firsts[in_order]
-    bounds = run_bounds(windows - np.arange(len(windows)), windows - firsts)
-    return np.rec.fromarrays([windows[bounds[:-1]], firsts[bounds[:-1]], np.diff(bounds)], _TWINS)
-
-
-def _table(schema: pa.Schema, shard, bucket, **payload) -> pa.Table:
-    """Messages from or to one shard, or a column of shards. Absent payloads are null."""
-    shard = pa.repeat(shard, len(bucket)) if isinstance(shard, int) else shard
-    given = {"shard": shard, "bucket": bucket, **payload}
-    return pa.table(
-        [given.get(name, pa.nulls(len(bucket))) for name in schema.names], schema=schema
-    )

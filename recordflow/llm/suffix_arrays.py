@@ -1,12 +1,11 @@
 """Suffix arrays of one shard of text, their common prefixes, and merging sorted runs."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 import numpy as np
 
 # Kasai's algorithm is sequential, so the text is cut into lanes of this length that run abreast.
 LANE = 64
+# With very many shards, runs are tiny. Up to this many of their keys are first sorted into one run.
+POOLED_KEYS = 512
 
 
 def windows_of(text: np.ndarray, dtype) -> np.ndarray:
@@ -18,7 +17,7 @@ def windows_of(text: np.ndarray, dtype) -> np.ndarray:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of some bytes in sorted order (Larsson and Sadakane 2007).
 
-    Suffixes are first sorted by as many symbols as fit into a machine word. Each further round
+    Suffixes are first sorted by as many symbols as fit into a machine word. Each further pass
     sorts only the groups that still tie, by the rank of the suffix that starts where the compared
     part ends, and so doubles that part.
     """
@@ -79,38 +78,32 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     return shared.take(order)
 
 
-@dataclass(frozen=True)
-class Run:
-    """Distinct byte strings in sorted order, each with a number that says where it is from."""
-
-    keys: np.ndarray
-    origins: np.ndarray
-
+def merge_runs(keys: np.ndarray, bounds: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Merge runs of distinct sorted keys in pairs, by binary search. Marks the keys that lose.
 
-def merge_runs(runs: Sequence[Run], owners: np.ndarray) -> np.ndarray:
-    """Merge the runs in pairs by binary search, and mark the origins that lose their key.
-
-    Where two runs hold the same key, the origin with the lower value in `owners` keeps it.
+    Where several runs hold the same key, the one with the lowest value in `owners` wins.
     """
-    lost = np.zeros(len(owners), bool)
-
-    def merged(some: Sequence[Run]) -> Run:
-        if len(some) == 1:
-            return some[0]
-        left, right = merged(some[: len(some) // 2]), merged(some[len(some) // 2 :])
-        places = np.searchsorted(left.keys, right.keys)
-        is_known = left.keys.take(places, mode="clip") == right.keys
-        holders, rivals = left.origins[places[is_known]], right.origins[is_known]
+    lost = np.zeros(len(keys), bool)
+
+    def pooled(members: np.ndarray) -> np.ndarray:
+        members = members[np.argsort(owners[members])]
+        members = members[np.argsort(keys[members], kind="stable")]
+        lost[members[1:]] = keys[members[1:]] == keys[members[:-1]]
+        return members[~lost[members]]
+
+    def merged(first: int, end: int) -> np.ndarray:
+        if end - first <= 1 or bounds[end] - bounds[first] <= POOLED_KEYS:
+            members = np.arange(bounds[first], bounds[end], dtype=np.int32)
+            return members if end - first == 1 else pooled(members)
+        left, right = merged(first, (first + end) // 2), merged((first + end) // 2, end)
+        known, offered = keys.take(left), keys.take(right)
+        places = np.searchsorted(known, offered)
+        is_known = known.take(places, mode="clip") == offered
+        holders, rivals = left[places[is_known]], right[is_known]
         rival_wins = owners[rivals] < owners[holders]
         lost[np.where(rival_wins, holders, rivals)] = True
-        origins = left.origins.copy()
-        origins[places[is_known]] = np.where(rival_wins, rivals, holders)
-
-        new = np.flatnonzero(~is_known)
-        picks = np.insert(np.arange(len(origins)), places[new], len(origins) + new)
-        keys = np.concatenate([left.keys, right.keys]).take(picks)
-        return Run(keys, np.concatenate([origins, right.origins]).take(picks))
+        left[places[is_known]] = np.where(rival_wins, rivals, holders)
+        return np.insert(left, places[~is_known], right[~is_known])
 
-    if runs:
-        merged(runs)
+    merged(0, len(bounds) - 1)
     return lost

@@ -6,13 +6,13 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from recordflow.llm.anchors import anchor_length, anchor_starts
 from recordflow.llm.queries import repeated_passages
 from recordflow.llm.repeats import remove_repeats
-from recordflow.llm.suffix_arrays import common_prefixes, suffix_array
+from recordflow.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, final_plan, input_rows
 
@@ -90,7 +90,6 @@ def test_tables_without_text(spark):
     assert remove_repeats(documents(spark, [None])).collect() == [(0, 0, [], b"")]
 
 
-@settings(deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map(b"".join))
 def test_suffixes_are_sorted_and_their_common_prefixes_right(text):
     content = np.frombuffer(text, np.uint8)
@@ -101,6 +100,15 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(text):
     assert common_prefixes(content, order, 20).tolist() == shared
 
 
+@pytest.mark.parametrize(("count", "length"), [(700, 3), (5, 900)])
+def test_of_equal_keys_in_several_runs_only_the_lowest_owner_wins(count, length):
+    draw = random.Random(count)
+    runs = [sorted(b"%04d" % key for key in draw.sample(range(1500), length)) for _ in range(count)]
+    keys, owners = np.concatenate(runs), np.repeat(draw.sample(range(count), count), length)
+    lost = merge_runs(keys, np.arange(count + 1) * length, owners)
+    assert lost.tolist() == [owner > owners[keys == key].min() for key, owner in zip(keys, owners)]
+
+
 def test_equal_windows_hold_equal_anchors_wherever_they_lie():
     text = np.frombuffer(prose(1, 30_000).encode(), np.uint8)
     offsets = [anchor_starts(text[skip:], 50) - np.arange(len(text) - skip) for skip in (0, 777)]
