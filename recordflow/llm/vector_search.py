@@ -72,7 +72,7 @@ def top_k(
     while width > 1:
         width = -(-width // bins)
         counts = over_tiles(
-            state, partial(_histograms, width, bins), "vec_id long, bin long, n long"
+            state, partial(_histograms, width, bins, k), "vec_id long, bin long, n long"
         )
         narrowed = state.join(_bin_of_kth(counts, k), "vec_id")
         low = (F.col("low") + F.col("bin") * width).alias("low")
@@ -147,14 +147,18 @@ def _matrix(vectors: pa.ChunkedArray, dtype) -> np.ndarray:
     return matrix
 
 
-def _histograms(width: int, bins: int, scores: _Scores) -> dict[str, np.ndarray]:
-    """The occupied bins from each query's `low` on. Bin number `bins` takes all higher scores."""
+def _histograms(width: int, bins: int, k: int, scores: _Scores) -> dict[str, np.ndarray]:
+    """The occupied bins from each query's `low` on. Bin number `bins` takes all higher scores.
+
+    A bin with `k` scores of this tile above it can't hold the k-th of all, and is not reported.
+    """
     slots = (np.maximum(scores.values, scores.lows - 1) - scores.lows) // width
     np.minimum(slots, bins, out=slots)
     slots += 1 + (bins + 2) * np.arange(len(slots))[:, None]
     counts = np.bincount(slots.ravel(), minlength=(bins + 2) * len(slots))
     counts = counts.reshape(-1, bins + 2)[:, 1:]
-    query, occupied = np.nonzero(counts)
+    above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+    query, occupied = np.nonzero((counts > 0) & (above < k))
     return {"vec_id": scores.query_ids[query], "bin": occupied, "n": counts[query, occupied]}
 
 
