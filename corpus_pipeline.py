@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. Its result is stored as Parquet, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. All but the last
+return rows unchanged, with any further columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +21,17 @@ from recordflow.sources.tables import read_table
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop texts that are in none of them.
 
-    Null texts and those without a letter go, as does everything if no row has a `lang`.
+    Null texts and those without a letter go, as do texts that two languages tie for, and all texts
+    if no row has a `lang`. Rows without `lang` or id are judged like any other, repeats alike.
     """
     return keep_identified(docs, fit_language_model(docs, presets.language_vocabulary()))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of exact and near copies: that with the least id."""
+    """Keep one row of each class of exact and near copies: that with the least id.
+
+    Null and empty texts form one class. Rows that repeat an id stay once, and rows without id stay.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -32,6 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop every document that quotes a benchmark item, and leave the others as they are.
 
     No coverage is tolerated, since the text around a quoted question tends to hold its answer.
+    Each row is judged by its text alone, so repeats fare alike, and null and empty texts stay.
     """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), max_coverage=0)
 
@@ -39,13 +47,17 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that the sources meet their weights.
 
-    The null source is a source of its own, and documents without words go.
+    The null source is a source of its own, and documents without words go. Repeated rows are taken
+    together, and ties go by a hash of the row, so reruns agree.
     """
     return presets.standard_mix(docs).take(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row's token ids, and return its doc_id, start, n_tokens and ids_crc32."""
+    """Store every row's token ids, and return its doc_id, start, n_tokens and ids_crc32.
+
+    Rows are stored by id, null last and repeats side by side. A null or empty text is its end id.
+    """
     return presets.stored_tokens(docs)
 
 
@@ -59,10 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a folder.
-
-    Columns that no stage needs pass through all but the last. An empty table gives no rows.
-    """
+    """Apply the stages to the `documents` of a folder, and return the last one's result."""
     docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
