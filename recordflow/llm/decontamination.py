@@ -4,6 +4,9 @@ The items' normalised words go into a generalised suffix automaton. Each documen
 streamed through it, which tracks the longest passage of any item that ends at each word. A match
 counts once it reaches the length limit, or covers the whole of a shorter item. The corpus is
 scanned in place and never shuffled.
+
+Items that need several automata are first put into one filter of bounded size. Only the documents
+that it can't clear are stored and meet the automata, so the corpus is read twice at most.
 """
 
 from collections import defaultdict
@@ -22,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from recordflow.llm.arrays import covered, run_bounds, true_runs
 from recordflow.llm.suffix_automaton import SuffixAutomaton
 from recordflow.llm.texts import Words, replace_spans, share, text_function, unused_name, whole_text
+from recordflow.llm.window_filter import WindowFilter
 from recordflow.operators.totals import with_totals_before
 from recordflow.scratch import written
 
@@ -40,6 +44,7 @@ _OVERLAP = pa.struct(
         "remainder": pa.string(),
     }
 )
+_NO_HITS = {"n_hit": 0, "longest_match": 0, "spans": [], "item_ids": []}
 
 
 def find_overlap(
@@ -57,8 +62,8 @@ def find_overlap(
     `item_ids` as text, and the `remainder`: the text with a line feed for each span, or null if
     nothing was hit.
 
-    Items are broadcast in blocks of at most `block_bytes` plus one item, and each further block
-    costs one more pass over the documents. The result does not depend on the blocks.
+    Items are broadcast in blocks of at most `block_bytes` plus one item. Each further block costs
+    a pass over the documents that may quote any item. The result does not depend on the blocks.
 
     Each row is judged alone, so repeated rows get equal results. Null texts have no words, items
     without words hit nothing, and an item without id hits but is not listed. A column that is
@@ -66,13 +71,20 @@ def find_overlap(
     """
     if window < 1:
         raise ValueError("The window must hold at least one word.")
+    spark, blocks = docs.sparkSession, _ItemBlocks(items, block_bytes)
     overlap = F.lit(None).cast(from_arrow_type(_OVERLAP))
-    for number, block in enumerate(_item_blocks(items, block_bytes)):
-        if number:
-            docs, overlap = written(docs), F.col(output)
-        index = share(docs.sparkSession, _ItemIndex(block, window))
-        docs = docs.withColumn(output, _scan(index, overlap))
-    return docs
+    if len(blocks) == 1:
+        (block,) = blocks
+        return docs.withColumn(output, _scan(share(spark, _ItemIndex(block, window)), overlap))
+
+    screened = docs.withColumn(output, _screen(share(spark, blocks.window_filter(window))))
+    suspects = screened.where(F.col(output).isNull())
+    for block in blocks:
+        index = share(spark, _ItemIndex(block, window))
+        suspects = written(suspects.withColumn(output, _scan(index, overlap)))
+        overlap = F.col(output)
+        index.destroy()
+    return screened.where(F.col(output).isNotNull()).union(suspects)
 
 
 def decontaminate(
@@ -94,13 +106,40 @@ def decontaminate(
     return kept.withColumns(changes).drop(name)
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    distinct = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    placed = with_totals_before(distinct, ["item_id", "text"], {"offset": size})
-    last = placed.agg(F.max("offset")).first()[0] or 0
-    for first in range(0, last + 1, block_bytes):
-        yield placed.where(F.col("offset").between(first, first + block_bytes - 1)).toArrow()
+class _ItemBlocks:
+    """The distinct items, fetched one block at a time. There is always at least one block."""
+
+    def __init__(self, items: DataFrame, block_bytes: int):
+        texts = items.select(F.col("item_id").cast("string"), whole_text().alias("text"))
+        size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+        self._placed = with_totals_before(texts.distinct(), ["item_id", "text"], {"offset": size})
+        last, self._bytes = self._placed.agg(F.max("offset"), F.sum(size)).first()
+        self._starts = range(0, (last or 0) + 1, block_bytes)
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def __iter__(self) -> Iterator[pa.Table]:
+        placed = written(self._placed) if len(self) > 1 else self._placed
+        for first in self._starts:
+            last = first + self._starts.step - 1
+            yield placed.where(F.col("offset").between(first, last)).toArrow()
+
+    def window_filter(self, window: int) -> WindowFilter:
+        windows = WindowFilter(window, self._bytes or 0)
+        for block in self:
+            windows.add(block["text"].combine_chunks())
+        return windows
+
+
+def _screen(windows: Broadcast) -> Column:
+    """The overlap of a text that the filter clears, and null for any other."""
+
+    def screen(texts: pa.Array) -> list[dict | None]:
+        verdicts = zip(*(column.tolist() for column in windows.value.screen(texts)))
+        return [None if suspect else {"n_words": count, **_NO_HITS} for count, suspect in verdicts]
+
+    return text_function(screen, _OVERLAP)(whole_text())
 
 
 def _scan(index: Broadcast, earlier: Column) -> Column:
@@ -178,8 +217,7 @@ def _overlaps(index: _ItemIndex, texts: pa.Array, earlier: pa.Array) -> list[dic
             hits.item_ids.update(before["item_ids"])
             hits.longest_match = max(hits.longest_match, before["longest_match"])
 
-    clean = {"n_hit": 0, "longest_match": 0, "spans": [], "item_ids": []}
-    overlaps = [{"n_words": count, **clean} for count in words.counts.tolist()]
+    overlaps = [{"n_words": count, **_NO_HITS} for count in words.counts.tolist()]
     for text, hits in found.items():
         is_hit = covered(words.counts[text], *np.array(hits.spans).T)
         spans = np.column_stack(true_runs(is_hit)).tolist()

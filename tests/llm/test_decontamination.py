@@ -1,11 +1,13 @@
 import random
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from recordflow.llm.decontamination import decontaminate, find_overlap
 from recordflow.llm.queries import benchmark_overlap
 from recordflow.llm.suffix_automaton import SuffixAutomaton
+from recordflow.llm.window_filter import WindowFilter
 from tests.llm.support import by_id, documents, folder_of, frame_of, prose
 from tests.support import assert_same_rows, final_plan, specified
 
@@ -41,6 +43,33 @@ def test_blocks_of_items_change_nothing(spark):
     assert_same_rows(find_overlap(docs, items, block_bytes=300), find_overlap(docs, items))
 
 
+def test_with_many_blocks_only_quoting_documents_are_stored(spark):
+    items = [(seed, prose(seed, 30, "bb")) for seed in range(9)]
+    quoting = [f"{prose(1, 20)} {items[0][1]}", f"{items[8][1]} and {items[4][1]}"]
+    docs = documents(spark, quoting + [prose(seed, 50, "bb") for seed in range(100, 400)])
+    found = find_overlap(docs, frame_of(spark, items, ITEMS), block_bytes=1200)
+    listed = {key: row["overlap"]["item_ids"] for key, row in by_id(found).items()}
+    assert listed == {0: ["0"], 1: ["4", "8"]} | dict.fromkeys(range(2, 302), [])
+    assert spark.read.parquet(*found.inputFiles()).count() == len(quoting)
+
+
+@given(st.lists(st.text("abc", max_size=6), max_size=4), st.lists(st.text("abc", max_size=9)))
+def test_the_filter_suspects_just_the_texts_that_hold_a_window(items, texts):
+    windows = WindowFilter(3, item_bytes=2**12)
+    windows.add(pa.array(map(" ".join, items), pa.string()))
+    counts, is_suspect = windows.screen(pa.array(map(" ".join, texts), pa.string()))
+    runs = {item[at : at + 3] for item in items if item for at in range(max(len(item) - 2, 1))}
+    assert counts.tolist() == list(map(len, texts))
+    assert is_suspect.tolist() == [any(run in text for run in runs) for text in texts]
+
+
+def test_an_overfull_filter_still_suspects_every_quotation():
+    items = pa.array(prose(seed, 12) for seed in range(200))
+    windows = WindowFilter(10, item_bytes=16)
+    windows.add(items)
+    assert windows.screen(items)[1].all()
+
+
 def test_spans_are_cut_and_covered_documents_go(spark):
     item, filler = prose(1, 14, "bb"), prose(2, 30, "cc")
     rows = [
