@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import pack, ranges, unpack
@@ -91,18 +91,12 @@ def fit_language_model(
     drawn = usable.select(
         F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw")
     )
-    draws = drawn.select("lang", "draw").distinct()
-    lowest = best_per_key(draws, ["lang"], ["draw"], documents_per_language)
-    cutoffs = dict(lowest.groupBy("lang").agg(F.max("draw")).take(max_languages + 1))
-    if len(cutoffs) > max_languages:
-        raise ValueError(f"The rows have more than {max_languages} languages.")
-
+    cutoffs = sample_cutoffs(drawn, documents_per_language, max_languages)
     shape = (len(cutoffs), vocabulary.size)
     model = LanguageModel(vocabulary, tuple(sorted(cutoffs)), np.full(shape, 1 / vocabulary.size))
     if not cutoffs:
         return model
-    cutoff = F.create_map(*(F.lit(value) for pair in cutoffs.items() for value in pair))
-    sample = drawn.where(F.col("draw") <= cutoff[F.col("lang")]).dropDuplicates(["lang", "draw"])
+    sample = drawn.where(F.col("draw") <= _of_language(cutoffs)).dropDuplicates(["lang", "draw"])
     counted = sample.mapInArrow(_count_words, "lang string, word binary, frequency long")
     with temporary_folder(spark, "language") as folder:
         words = counted.groupBy("lang", "word").agg(F.sum("frequency").alias("frequency"))
@@ -112,6 +106,29 @@ def fit_language_model(
     return model
 
 
+def sample_cutoffs(drawn: DataFrame, size: int, max_languages: int) -> dict[str, int]:
+    """The highest of the `size` lowest distinct values of `draw`, a hash, in each `lang`.
+
+    One language may hold most of a corpus, so its draws are never ranked whole. They are counted
+    by level, each twice as wide as the one below, and only the levels that it takes to fill the
+    sample are ranked: about twice `size` rows of a language at most.
+    """
+    level = F.length(F.bin(F.col("draw").bitwiseXOR(-(2**63)))).alias("level")
+    with temporary_folder(drawn.sparkSession, "draws") as folder:
+        draws = written(drawn.select("lang", "draw").distinct().select("*", level), folder)
+        counts = draws.groupBy("lang", "level").count()
+        below = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+        needed = counts.withColumn("below", below).where(F.col("below") < size)
+        levels = dict(needed.groupBy("lang").agg(F.max("level")).take(max_languages + 1))
+        if len(levels) > max_languages:
+            raise ValueError(f"The rows have more than {max_languages} languages.")
+        if not levels:
+            return {}
+        low = draws.where(F.col("level") <= _of_language(levels))
+        lowest = best_per_key(low, ["lang"], ["draw"], size)
+        return dict(lowest.groupBy("lang").agg(F.max("draw")).take(max_languages))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole `text`'s most likely language, `lang_pred`, and its probability, `score`.
 
@@ -132,6 +149,10 @@ def keep_identified(
     return docs.where(_prediction(docs.sparkSession, model).score > min_score)
 
 
+def _of_language(values: dict[str, int]) -> Column:
+    return F.create_map(*(F.lit(part) for pair in values.items() for part in pair))[F.col("lang")]
+
+
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = share(spark, model)
     predict = text_function(lambda texts: shared.value.predict(texts), _PREDICTION, _SLICE_BYTES)

@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from recordflow.llm import presets
+from recordflow.llm import language, presets
 from recordflow.llm.language import fit_language_model, identify_language, keep_identified
 from recordflow.llm.queries import languages
 from recordflow.llm.segmentation import Lattice, Vocabulary
+from recordflow.operators.ranking import best_per_key
 from tests.llm.support import SYLLABLES, by_id, documents, folder_of, prose
 from tests.support import dicts, input_rows
 
@@ -69,6 +70,23 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     assert {row["lang_pred"] for row in dicts(found)} == {"open"}
 
 
+def test_a_large_language_is_sampled_without_ranking_all_of_it(spark, monkeypatch):
+    ranked = []
+
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return best_per_key(rows, *arguments)
+
+    monkeypatch.setattr(language, "best_per_key", counting)
+    drawn = spark.range(60_000).selectExpr("if(id < 7, 'aa', 'bb') lang", "xxhash64(id) draw")
+    draws = {"aa": [], "bb": []}
+    for row in dicts(drawn):
+        draws[row["lang"]].append(row["draw"])
+    cutoffs = language.sample_cutoffs(drawn.union(drawn), size=1500, max_languages=2)
+    assert cutoffs == {lang: sorted(values)[:1500][-1] for lang, values in draws.items()}
+    assert sum(ranked) < 3300
+
+
 def test_odd_texts(spark, model):
     late_majority = f"{prose(1, 2_000, 'aa')} {prose(1, 400_000, 'cc')}"
     texts = [
