@@ -145,7 +145,7 @@ class Search:
         return pa.concat_tables([found.cast(FINDINGS), merged.filter(pc.field("repeats") != b"")])
 
     def cut(self, shard: Shard, findings: pa.Table) -> pa.Table:
-        """A shard removes the bytes of its repeated windows."""
+        """A shard removes the bytes of its repeated windows. Further columns pass through."""
         size = len(shard.text)
         repeats, twins = unpack(findings["repeats"], _SPAN)[0], unpack(findings["twins"], _TWINS)[0]
         is_repeat = covered(size, repeats["start"], repeats["end"])
@@ -163,9 +163,9 @@ class Search:
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         kept = pack(shard.text[~removed], shard.bounds - bounds_of(ends - starts)[span_bounds])
         listed = pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans)
-        return pa.table(
-            [shard.rows["doc_id"], np.diff(shard.bounds), listed, kept], schema=RESULTS
-        )
+        carried = shard.rows.drop_columns(["shard", "doc_id", "text"])
+        columns = [shard.rows["doc_id"], np.diff(shard.bounds), listed, kept, *carried.columns]
+        return pa.table(columns, schema=pa.schema([*RESULTS, *carried.schema]))
 
     def _keys(self, prints: np.ndarray) -> np.ndarray:
         """Fingerprints with their bucket as the upper half, which a message need not repeat."""

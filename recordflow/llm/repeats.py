@@ -21,7 +21,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from recordflow.llm import anchors
 from recordflow.llm.repeat_steps import (
@@ -35,6 +35,7 @@ from recordflow.llm.repeat_steps import (
     Shard,
 )
 from recordflow.operators.joins import skew_join
+from recordflow.operators.ranking import best_per_key
 from recordflow.scratch import temporary_folder, written
 
 WINDOW = 50
@@ -57,9 +58,9 @@ def remove_repeats(
     Windows never cross documents and are judged on the input, so the first occurrence stays. The
     result depends neither on `shard_bytes` nor on `crowd`.
 
-    A null text is empty. Rows with the same id share a shard and remove nothing from each
-    other, and a null id counts as the largest. An empty table gives no rows, and other columns
-    are ignored.
+    A null text is empty. Rows with the same id, however many, remove nothing from each other,
+    and a null id counts as the largest. An empty table gives no rows, and other columns are
+    ignored.
     """
     if not anchors.SHORTEST_WINDOW <= window <= anchors.LONGEST_WINDOW:
         raise ValueError(
@@ -67,18 +68,36 @@ def remove_repeats(
         )
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), content.alias("text"))
-    copies, size = _whole_copies(texts)
+    with temporary_folder(docs.sparkSession, "digests") as folder:
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        weight = (F.length("text") + _ROW_BYTES).alias("size")
+        digests = written(texts.select("doc_id", digest, weight, _draw().alias("draw")), folder)
+        copies, (size, pile) = _whole_copies(digests), _weights(digests)
     search = Search(window, max(math.ceil(size / shard_bytes), 1), crowd)
+    if pile <= shard_bytes:
+        return _search(texts, copies, search)
+
+    # No hash can part equal rows, so they are searched once and then all given that result.
+    named = texts.withColumn("row", F.concat_ws(":", "doc_id", F.sha2("text", 256)))
+    results = _search(written(best_per_key(named, ["row"], ["row"])), copies.distinct(), search)
+    return skew_join(named.select("row"), results, ["row"]).drop("row")
+
+
+def _search(texts: DataFrame, copies: DataFrame, search: Search) -> DataFrame:
+    """The result for each row of `texts`, followed by its columns other than id and text."""
+
+    def shard(draw: Column) -> Column:
+        return F.pmod(draw, F.lit(search.shards)).alias("shard")
 
-    shard = F.pmod(F.xxhash64(_rank()), F.lit(search.shards))
     # Spark shuffles the texts once and reads them three times.
-    shards = texts.withColumn("shard", shard).groupBy("shard")
-    copies = copies.select(shard.alias("shard"), _rank().alias("copy"), "digest")
+    shards = texts.select("*", shard(_draw())).groupBy("shard")
+    copies = copies.select(shard(F.col("draw")), _rank().alias("copy"), "digest")
 
     def in_shards(step: Callable, schema: pa.Schema, messages: DataFrame | None) -> DataFrame:
         notes = copies if messages is None else copies.unionByName(messages, True)
         return shards.cogroup(notes.groupBy("shard")).applyInArrow(
-            lambda rows, notes: step(Shard(rows, notes, window), notes), from_arrow_schema(schema)
+            lambda rows, notes: step(Shard(rows, notes, search.window), notes),
+            from_arrow_schema(schema),
         )
 
     def in_buckets(step: Callable, schema: pa.Schema, messages: DataFrame) -> DataFrame:
@@ -89,22 +108,28 @@ def remove_repeats(
     answers = in_buckets(search.count_anchors, ANSWERS, reports)
     runs = in_shards(search.sort_windows, RUNS, answers)
     findings = in_buckets(search.merge_windows, FINDINGS, runs)
-    return in_shards(search.cut, RESULTS, findings)
+    carried = to_arrow_schema(texts.drop("doc_id", "text").schema)
+    return in_shards(search.cut, pa.schema([*RESULTS, *carried]), findings)
 
 
 def _rank() -> Column:
     return F.coalesce("doc_id", F.lit(LAST_ID))
 
 
-def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
-    """The rows whose whole text an earlier one has, which need no search, and the table's size."""
-    with temporary_folder(texts.sparkSession, "digests") as folder:
-        digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        size = (F.length("text") + _ROW_BYTES).alias("size")
-        digests = written(texts.select("doc_id", digest, size), folder)
-        firsts = digests.groupBy("digest").agg(
-            F.min(_rank()).alias("first"), F.count("*").alias("n")
-        )
-        repeated = skew_join(digests, firsts.where("n > 1"), ["digest"])
-        later = repeated.where(_rank() > F.col("first"))
-        return written(later.select("doc_id", "digest")), digests.agg(F.sum("size")).first()[0] or 0
+def _draw() -> Column:
+    """What deals a row to its shard. The text counts too, since one id may be on many rows."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _whole_copies(digests: DataFrame) -> DataFrame:
+    """The rows whose whole text an earlier one has, which need no search."""
+    firsts = digests.groupBy("digest").agg(F.min(_rank()).alias("first"), F.count("*").alias("n"))
+    repeated = skew_join(digests, firsts.where("n > 1"), ["digest"])
+    return written(repeated.where(_rank() > F.col("first")).select("doc_id", "digest", "draw"))
+
+
+def _weights(digests: DataFrame) -> tuple[int, int]:
+    """The size of all rows, and the most that the repeats of one row would add to its shard."""
+    piles = digests.groupBy("draw").agg(F.sum("size").alias("size"), F.max("size").alias("own"))
+    size, pile = piles.agg(F.sum("size"), F.max(F.col("size") - F.col("own"))).first()
+    return size or 0, pile or 0

@@ -81,15 +81,16 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 def merge_runs(keys: np.ndarray, bounds: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Merge runs of distinct sorted keys in pairs, by binary search. Marks the keys that lose.
 
-    Where several runs hold the same key, the one with the lowest value in `owners` wins.
+    Where several runs hold the same key, all those with the lowest value in `owners` win.
     """
-    lost = np.zeros(len(keys), bool)
+    yields_to = np.arange(len(keys), dtype=np.int32)
 
     def pooled(members: np.ndarray) -> np.ndarray:
         members = members[np.argsort(owners[members])]
         members = members[np.argsort(keys[members], kind="stable")]
-        lost[members[1:]] = keys[members[1:]] == keys[members[:-1]]
-        return members[~lost[members]]
+        repeats = np.flatnonzero(keys[members[1:]] == keys[members[:-1]]) + 1
+        yields_to[members[repeats]] = members[repeats - 1]
+        return np.delete(members, repeats)
 
     def merged(first: int, end: int) -> np.ndarray:
         if end - first <= 1 or bounds[end] - bounds[first] <= POOLED_KEYS:
@@ -101,9 +102,11 @@ def merge_runs(keys: np.ndarray, bounds: np.ndarray, owners: np.ndarray) -> np.n
         is_known = known.take(places, mode="clip") == offered
         holders, rivals = left[places[is_known]], right[is_known]
         rival_wins = owners[rivals] < owners[holders]
-        lost[np.where(rival_wins, holders, rivals)] = True
-        left[places[is_known]] = np.where(rival_wins, rivals, holders)
+        winners = np.where(rival_wins, rivals, holders)
+        yields_to[holders] = yields_to[rivals] = left[places[is_known]] = winners
         return np.insert(left, places[~is_known], right[~is_known])
 
     merged(0, len(bounds) - 1)
-    return lost
+    while not np.array_equal(further := yields_to.take(yields_to), yields_to):
+        yields_to = further
+    return owners > owners.take(yields_to)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recordflow.llm.anchors import anchor_length, anchor_starts
 from recordflow.llm.queries import repeated_passages
@@ -85,6 +86,27 @@ def test_the_sample_gives_the_digests_of_listing_all_windows(spark, sample_dir):
     assert final_plan(found).count("ReusedExchange") == 2
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_rows_of_one_id_are_spread_over_shards(spark, settings, hot_id):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    own, earlier = prose("own", 12), prose("earlier", 12)
+    rows = [(hot_id, f"{own} {prose(seed, 20, 'bb')} {earlier}") for seed in range(300)]
+    rows += [(1, earlier), (9, own + "!")]
+    found = remove_repeats(documents(spark, rows), shard_bytes=6_000)
+    placed = found.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(placed.drop_columns("task"), by_listing_all_windows(rows, 50))
+    assert np.bincount(placed["task"]).max() < len(rows) / 2
+
+
+def test_a_row_repeated_beyond_a_shard_is_searched_once(spark):
+    text = prose(1, 30)
+    rows = [(5, text), (8, text), (None, f"{text}?")] * 200 + [(2, text[:80]), (None, None)]
+    found = remove_repeats(documents(spark, rows), shard_bytes=20_000)
+    assert_same_rows(found, by_listing_all_windows(rows, 50))
+    stored = spark.read.schema("text binary").parquet(*found.inputFiles())
+    assert stored.dropna().count() == len(set(rows))
+
+
 def test_tables_without_text(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert remove_repeats(documents(spark, [None])).collect() == [(0, 0, [], b"")]
@@ -109,6 +131,15 @@ def test_of_equal_keys_in_several_runs_only_the_lowest_owner_wins(count, length)
     assert lost.tolist() == [owner > owners[keys == key].min() for key, owner in zip(keys, owners)]
 
 
+@pytest.mark.parametrize(("count", "length"), [(700, 3), (9, 900)])
+def test_runs_that_tie_for_the_lowest_owner_all_win(count, length):
+    draw = random.Random(count)
+    runs = [sorted(b"%04d" % key for key in draw.sample(range(999), length)) for _ in range(count)]
+    keys, owners = np.concatenate(runs), np.repeat(draw.choices(range(3), k=count), length)
+    lost = merge_runs(keys, np.arange(count + 1) * length, owners)
+    assert lost.tolist() == [owner > owners[keys == key].min() for key, owner in zip(keys, owners)]
+
+
 def test_equal_windows_hold_equal_anchors_wherever_they_lie():
     text = np.frombuffer(prose(1, 30_000).encode(), np.uint8)
     offsets = [anchor_starts(text[skip:], 50) - np.arange(len(text) - skip) for skip in (0, 777)]
