@@ -167,7 +167,9 @@ class Page:
         self._pieces, self._link_length = [], 0
 
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        labels = " ".join(attributes.get(name, "") for name in ("id", "class", "role", "itemprop"))
+        # A heading's id mostly repeats its text, as "side-effects" does, and names no furniture.
+        telling = ("class", "role", "itemprop", *(() if tag in HEADINGS else ("id",)))
+        labels = " ".join(attributes.get(name, "") for name in telling)
         names = tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels))
         step = (tag, names, attributes.get("class"))
         if step not in parent.children:

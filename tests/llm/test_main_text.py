@@ -53,6 +53,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page).split("\n") == ["Flood", ONE, "Next", "Pumps", "Sand", TWO]
 
 
+def test_a_heading_whose_anchor_reads_like_furniture_is_kept():
+    page = f'<article><p>{ONE}<h2 id="side-effects">Side effects</h2><p>{TWO}</article>'
+    assert main_text(page).split("\n") == [ONE, "Side effects", TWO]
+
+
 def test_text_is_decoded_and_spaced():
     page = """<article><P title="a>b">A&amp;B&nbsp;&#233;&#x41; <b>bo</b>ld
         \t<a href=x>link</a><br>1 < 2
