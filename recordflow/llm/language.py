@@ -32,6 +32,7 @@ MIN_SCORE = 0.5
 
 _SLICE_BYTES = 2**22
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+_STORED = pa.schema({"lang": "str", "vocabulary": "str", "probabilities": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,22 @@ class LanguageModel:
     languages: tuple[str, ...]
     probabilities: np.ndarray
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame, vocabulary: Vocabulary) -> "LanguageModel":
+        """The reverse of `as_rows`. A model that was fitted on another vocabulary is refused."""
+        stored = rows.toArrow().sort_by("lang")
+        if set(stored["vocabulary"].to_pylist()) - {vocabulary.digest}:
+            raise ValueError("The model was fitted on another vocabulary.")
+        cells = pc.list_flatten(stored["probabilities"]).to_numpy()
+        languages = tuple(stored["lang"].to_pylist())
+        return cls(vocabulary, languages, cells.reshape(len(languages), vocabulary.size))
+
+    def as_rows(self, spark: SparkSession) -> DataFrame:
+        """The model as a table to store, with one row for each language."""
+        digests = [self.vocabulary.digest] * len(self.languages)
+        columns = [list(self.languages), digests, list(self.probabilities)]
+        return spark.createDataFrame(pa.table(columns, schema=_STORED))
+
     def predict(self, texts: pa.Array) -> pa.Array:
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))

@@ -5,6 +5,7 @@ Under a unigram model a segmentation's probability is the product of its pieces'
 """
 
 import base64
+import hashlib
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -31,6 +32,7 @@ class Vocabulary:
                 node = edges.setdefault(node * 256 + byte, len(edges) + 1)
             ends.append(node)
         self.size = len(pieces)
+        self.digest = hashlib.sha256(b" ".join(map(base64.b64encode, pieces))).hexdigest()
         self._edges = pd.Index(np.fromiter(edges, np.int64))
         self.piece_at = np.full(len(edges) + 1, -1, np.int32)
         self.piece_at[ends] = np.arange(self.size)

@@ -10,6 +10,7 @@ from recordflow.llm.language import fit_language_model, identify_language, keep_
 from recordflow.llm.queries import languages
 from recordflow.llm.segmentation import Lattice, Vocabulary
 from recordflow.operators.ranking import best_per_key
+from recordflow.scratch import written
 from tests.llm.support import SYLLABLES, by_id, documents, folder_of, prose
 from tests.support import dicts, input_rows
 
@@ -107,6 +108,16 @@ def test_odd_texts(spark, model):
     assert dicts(keep_identified(docs, model)) == dicts(docs)[:3]
 
 
+def test_a_stored_model_comes_back_whole_and_only_with_its_vocabulary(spark, vocabulary, model):
+    rows = written(model.as_rows(spark))
+    restored = language.LanguageModel.from_rows(rows, vocabulary)
+    assert restored.languages == model.languages
+    assert np.array_equal(restored.probabilities, model.probabilities)
+    assert language.LanguageModel.from_rows(rows.limit(0), vocabulary).languages == ()
+    with pytest.raises(ValueError, match="another vocabulary"):
+        language.LanguageModel.from_rows(rows, Vocabulary(PIECES))
+
+
 def test_ties_go_to_the_first_language(spark, vocabulary):
     docs = documents(spark, [(1, "same words", "yy"), (2, "same words", "xx")])
     found = identify_language(docs, fit_language_model(docs, vocabulary, iterations=1))
