@@ -13,8 +13,9 @@ from recordflow.llm import presets
 from recordflow.llm.decontamination import decontaminate
 from recordflow.llm.language import fit_language_model, keep_identified
 from recordflow.llm.near_duplicates import drop_near_duplicates
-from recordflow.scratch import written
+from recordflow.scratch import session_folder, written
 from recordflow.session import spread
+from recordflow.sources.filesystem import Location
 from recordflow.sources.tables import read_table
 
 
@@ -70,9 +71,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a folder, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` of a folder, and return the last one's result.
+
+    Given a `work_dir`, each stage's result stays there under the stage's name, and a later run
+    with that folder goes on after the last finished stage. New input needs a new folder.
+    """
+    work_dir = work_dir or session_folder(spark, "pipeline")
     docs = spread(read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = f"{work_dir}/{name}"
+        if finished := Location(spark, folder).glob("*/_SUCCESS"):
+            docs = spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+        else:
+            docs = written(stage(spark, docs, sf_dir), folder)
     return docs
