@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from recordflow.llm import presets
 from recordflow.llm.token_store import read_tokens
@@ -39,6 +42,26 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path, settings)
     assert read_tokens(spark, str(tmp_path / "corpus")).count() == left["source_mixing"].total()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = folder_of(tmp_path, documents=documents(spark, ["a", "b", "c"]))
+    calls, work_dir = [], str(tmp_path / "work")
+
+    def first(_spark, docs, _folder):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(_spark, docs, _folder):
+        calls.append("second")
+        is_retry = calls.count("second") > 1
+        return docs.where("doc_id < 2") if is_retry else docs.where(F.raise_error("text").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, folder, work_dir)
+    assert [row["text"] for row in dicts(corpus_pipeline.run(spark, folder, work_dir))] == ["b"]
+    assert calls == ["first", "second", "second"]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = folder_of(
         tmp_path, documents=documents(spark, []), benchmark=frame_of(spark, [], ITEMS)
