@@ -18,7 +18,8 @@ def best_per_key(
     """The first `count` rows of each key by `order`. Null keys form a group like any other.
 
     Spark plans this as a group limit on both sides of the shuffle, so each task sends on at most
-    `count` rows per key, however hot the key is.
+    `count` rows per key, however hot the key is. That holds up to a `count` of
+    `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 by default. For more, thin rows first.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(_RANK, rank).where(F.col(_RANK) <= count).drop(_RANK)
