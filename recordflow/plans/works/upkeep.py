@@ -1,7 +1,7 @@
 """Applying a portion of records to a source's stored versions and works.
 
 Both steps compare with what is stored, so applying a portion again changes nothing. They read only
-the slots of the portion's keys, and write only what is new.
+the pages of the portion's keys, and write only what is new.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,9 @@ def works_table(feed: Feed, warehouse: Warehouse) -> Table:
 
 
 def versions_table(feed: Feed, warehouse: Warehouse) -> Table:
-    return warehouse.table(feed.table("versions"), f"struct({feed.key_name}, {feed.version_name})")
+    """Partitioned by the month of the version, so a portion of fresh records leaves history unread."""
+    pair = f"struct({feed.key_name}, {feed.version_name})"
+    return warehouse.table(feed.table("versions"), pair, month_of=feed.version_name)
 
 
 def stored_works(feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -33,8 +35,13 @@ def append_versions(feed: Feed, records: DataFrame, warehouse: Warehouse) -> Non
         table.replace(versions)
         return
     with temporary_folder(warehouse.spark, "versions") as folder:
-        versions, pair = written(versions, folder), [feed.key_name, feed.version_name]
-        table.append(without(versions, table.matching(versions, pair), pair))
+        table.append(unstored(feed, written(versions, folder), table))
+
+
+def unstored(feed: Feed, versions: DataFrame, table: Table) -> DataFrame:
+    """The versions that the table lacks. They are read more than once."""
+    pair = [feed.key_name, feed.version_name]
+    return without(versions, table.matching(versions, pair), pair) if table.exists() else versions
 
 
 def upsert_works(feed: Feed, records: DataFrame, warehouse: Warehouse) -> None:
@@ -49,9 +56,14 @@ def winning_works(feed: Feed, records: DataFrame, table: Table, scratch: str) ->
     works = feed.traced_works(records)
     if not table.exists():
         return works
-    works, keys = written(works, scratch), [feed.key_name]
+    works = written(works, scratch)
+    return beating(feed, works, table.matching(works, [feed.key_name]))
+
+
+def beating(feed: Feed, works: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The traced works that have no rival with their key, or take precedence over it."""
     order = precedence(F.col(feed.work_version_name))
-    return effective(judge_changes(table.matching(works, keys), works, keys, order))
+    return effective(judge_changes(rivals, works, [feed.key_name], order))
 
 
 def apply_changes(feed: Feed, changes: DataFrame, warehouse: Warehouse) -> DataFrame:

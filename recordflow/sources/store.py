@@ -4,9 +4,8 @@ Every write goes to a new numbered subfolder, which counts once it is marked `_S
 changed in place, so a job that is stopped at any point leaves the table as it was, and readers
 never see half a write. A table has one writer at a time.
 
-A table with a lookup key is sorted by a hash of that key, its slot, and a whole table is also
-partitioned by ranges of slots. Looking up a portion's keys then filters by their slots, so Spark
-skips the other folders, and Parquet the other row groups and pages.
+A table with a lookup key is laid out so that a portion's keys can be looked up without reading the
+rest; see `layout`. It is rewritten, into more folders, whenever it has outgrown those it has.
 """
 
 import re
@@ -14,26 +13,26 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from recordflow.operators.joins import within
 from recordflow.operators.unions import union_all
 from recordflow.scratch import session_folder
-from recordflow.session import cluster_width
 from recordflow.sources.filesystem import Location
+from recordflow.sources.layout import BUCKET, MONTH, SLOT, Layout, Probe
 
-# Merges cost only what they change, but every read has to apply them. They are folded into the
-# table once a few of them weigh a quarter of it, or once there are many.
+# Merges cost only what they change, but every read has to apply them, and every lookup has to open
+# every append. They are folded into the table once a few weigh a quarter of it, or once many.
 FEW_MERGES, MANY_MERGES, HEAVY_SHARE = 8, 256, 0.25
-SLOTS, SLOTS_PER_BUCKET, PAGE_ROWS = 2**14, 2**10, 500
+# How often a table may double before it gets more folders.
+SPARE_DOUBLINGS = 2
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 _WHOLE, _COMPACTED, _APPENDED, _MERGED = "whole", "compacted", "appended", "merged"
 _NUMBER, _DELETED = "_write_number", "_deleted"
-_SLOT, _BUCKET, _RANGE = "_slot", "_bucket", "_range"
 _PART_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_COMPACTED}|{_APPENDED}|{_MERGED})(?:-([\w.-]+))?")
 
 
@@ -48,12 +47,16 @@ class _Part:
 class Table:
     """A table at `path`. Use either `append` or `merge` on one table, not both.
 
-    `lookup_key` is a SQL expression of the columns that the table is merged on or searched by. It
-    takes effect whenever the table is written whole; other writes follow what is stored.
+    `lookup_key` is a SQL expression of the columns that the table is merged on or searched by, and
+    `month_of` a field of it to partition by. They take effect whenever the table is written whole;
+    other writes follow what is stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lookup_key: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, lookup_key: str | None = None, month_of: str = ""
+    ):
         self.spark, self.path, self.lookup_key = spark, path, lookup_key
+        self._layout = Layout(lookup_key, month_of) if lookup_key else None
         self._base: tuple[_Part, DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -69,16 +72,16 @@ class Table:
         settled, merged = self._live_parts()
         if not settled:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        slots = _slots_of(near) if near is not None and self._stored_key(settled) else None
-        base = self._scan_base(settled[0])
-        rows = _in_slots(base, slots)
+        layout, base = self._stored_layout(settled), self._scan_base(settled[0])
+        probe = layout.probe(near) if layout and near is not None else None
+        rows = _plain(base, probe)
         if appended := [part.path for part in settled[1:]]:
-            later_rows = self.spark.read.schema(base.drop(_BUCKET).schema).parquet(*appended)
-            rows = rows.union(_in_slots(later_rows, slots))
+            later_rows = self.spark.read.schema(base.drop(BUCKET).schema).parquet(*appended)
+            rows = rows.union(_plain(later_rows, probe))
         if not merged:
             return only(rows)
 
-        changes = _in_slots(self._scan(merged), slots)
+        changes = _plain(self._scan(merged), probe)
         keys = changes.schema[_DELETED].metadata["keys"]
         upserts = changes.where(~F.col(_DELETED)).drop(_DELETED)
         ever_written = only(union_all([rows.withColumn(_NUMBER, F.lit(0)), upserts]))
@@ -93,12 +96,12 @@ class Table:
 
     def keys_of(self, rows: DataFrame) -> DataFrame | None:
         """The lookup keys that these rows would have here; None if the table has no such key."""
-        key = self._stored_key(self._live_parts()[0])
-        return rows.selectExpr(key) if key else None
+        layout = self._stored_layout(self._live_parts()[0])
+        return rows.selectExpr(layout.key) if layout else None
 
     def replace(self, rows: DataFrame) -> str:
         """Make `rows` the table's content, and return the folder that holds them."""
-        return self._write(rows, _WHOLE, self.lookup_key)
+        return self._write(rows, _WHOLE, self._sized(self._layout))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. A `tag` that was used before adds nothing."""
@@ -106,14 +109,16 @@ class Table:
         if earlier is not None:
             return earlier
         settled, _ = self._live_parts()
-        key = self._stored_key(settled) if settled else self.lookup_key
-        path = self._write(rows, f"{_APPENDED}-{tag}" if tag else _APPENDED, key)
+        layout = self._stored_layout(settled) if settled else self._layout
+        path = self._write(rows, f"{_APPENDED}-{tag}" if tag else _APPENDED, layout)
+        if layout and self._is_cluttered():
+            self.compact()
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def appended(self, tag: str) -> DataFrame | None:
         """The rows that were appended under `tag`, or None if that never happened."""
         parts = [part for part in self._parts() if part.tag == tag]
-        return _in_slots(self._scan(parts)) if parts else None
+        return _plain(self._scan(parts)) if parts else None
 
     def version(self) -> int:
         """The number of the latest finished write; 0 before the first."""
@@ -121,7 +126,7 @@ class Table:
 
     def appended_since(self, version: int) -> DataFrame:
         parts = [part for part in self._parts() if part.kind == _APPENDED and part.number > version]
-        return _in_slots(self._scan(parts)) if parts else self.read().limit(0)
+        return _plain(self._scan(parts)) if parts else self.read().limit(0)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
         """In one step, replace or insert `rows` by their keys and remove the keys in `delete`.
@@ -136,14 +141,14 @@ class Table:
         if delete is not None:
             changes = union_all([changes, delete.select(*keys, F.lit(True).alias(_DELETED))])
         changes = changes.select(*rows.columns, *_bookkeeping(keys, self._next_number()))
-        self._write(changes, _MERGED, self._stored_key(settled))
+        self._write(changes, _MERGED, self._stored_layout(settled))
         if self._is_cluttered():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, without changing its rows."""
-        key = self.lookup_key or self._stored_key(self._live_parts()[0])
-        self._write(self.read(), _COMPACTED, key)
+        layout = self._layout or self._stored_layout(self._live_parts()[0])
+        self._write(self.read(), _COMPACTED, self._sized(layout))
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to remove."""
@@ -168,7 +173,7 @@ class Table:
         pattern = f"{self.path}/{{{first:010d}-*,*-{_WHOLE},*-{_APPENDED}*}}"
         rows = reader.schema(self.read().schema).parquet(pattern, recursiveFileLookup=True)
         unfinished = set(self._parts(finished_only=False)) - set(self._parts())
-        folder = rf"/(\d+)-[^/]*/(?:{_BUCKET}=\d+/)?[^/]*\z"
+        folder = r"/(\d+)-[^/]*/(?:_\w+=-?\d+/)*[^/]*\z"
         number = F.regexp_extract("_metadata.file_path", folder, 1).cast("bigint")
         return rows.where((number >= first) & ~number.isin([part.number for part in unfinished]))
 
@@ -185,15 +190,25 @@ class Table:
         merged = [part for part in live if part.kind == _MERGED]
         return [part for part in live if part.kind != _MERGED], merged
 
-    def _stored_key(self, settled: list[_Part]) -> str | None:
-        schema = self._scan_base(settled[0]).schema if settled else []
-        return next((field.metadata["key"] for field in schema if field.name == _SLOT), None)
+    def _stored_layout(self, settled: list[_Part]) -> Layout | None:
+        return Layout.stored_in(self._scan_base(settled[0]).schema) if settled else None
 
-    def _is_cluttered(self) -> bool:
+    def _sized(self, layout: Layout | None) -> Layout | None:
+        """The layout with enough folders for as many bytes as the table now has."""
         settled, merged = self._live_parts()
-        if len(merged) < FEW_MERGES:
+        if not layout or not settled:
+            return layout
+        months = Location(self.spark, settled[0].path).glob(f"{MONTH}=*") if layout.month_of else []
+        return layout.sized_for(self._size(settled + merged) / max(len(months), 1))
+
+    def _is_cluttered(self) -> bool:
+        (base, *appended), merged = self._live_parts()
+        later, layout = appended + merged, self._stored_layout([base])
+        if layout and self._sized(layout).bits > layout.bits + SPARE_DOUBLINGS:
+            return True
+        if len(later) < FEW_MERGES:
             return False
-        return len(merged) >= MANY_MERGES or self._size(merged) >= HEAVY_SHARE * self._size(settled)
+        return len(later) >= MANY_MERGES or self._size(later) >= HEAVY_SHARE * self._size([base])
 
     def _size(self, parts: list[_Part]) -> int:
         return sum(Location(self.spark, part.path).size() for part in parts)
@@ -210,57 +225,28 @@ class Table:
             self._base = part, self._scan([part])
         return self._base[1]
 
-    def _write(self, rows: DataFrame, label: str, lookup_key: str | None) -> str:
+    def _write(self, rows: DataFrame, label: str, layout: Layout | None) -> str:
         name = f"{self._next_number():010d}-{label}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {label!r}")
         path, is_append = f"{self.path}/{name}", label.startswith(_APPENDED)
-        writer = rows.write
-        if lookup_key:
-            writer = _clustered(rows, lookup_key, partitioned=label in (_WHOLE, _COMPACTED))
+        writer = layout.writer(rows, label in (_WHOLE, _COMPACTED)) if layout else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         # Streams watch the appends, so those get their name only once they are complete.
         target = Location(self.spark, f"{self.path}/_{uuid.uuid4().hex}" if is_append else path)
         writer.parquet(target.uri)
-        if lookup_key and not target.glob(f"{{part-,{_BUCKET}=}}*"):
+        if layout and not target.glob(f"{{part-,{MONTH}=,{BUCKET}=}}*"):
             # Without rows there are no partitions, and so no file that would hold the schema.
-            _clustered(rows.limit(0), lookup_key, partitioned=False).parquet(target.uri, "append")
+            layout.writer(rows.limit(0), partitioned=False).parquet(target.uri, "append")
         if is_append:
             target.rename(path)
         Location(self.spark, f"{path}/_SUCCESS").touch()
         return path
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
-
-
-def _clustered(rows: DataFrame, lookup_key: str, partitioned: bool) -> DataFrameWriter:
-    slot = _slot(F.expr(lookup_key)).alias(_SLOT, metadata={"key": lookup_key})
-    # Slots are evenly filled, so ranges of them can be dealt to the tasks without sampling.
-    width = max(SLOTS // 2 ** cluster_width(rows.sparkSession).bit_length(), 1)
-    ranged = rows.select("*", slot).withColumn(_RANGE, F.floor(F.col(_SLOT) / width))
-    dealt = ranged.hint("rebalance", _RANGE).drop(_RANGE)
-    if not partitioned:
-        writer = dealt.sortWithinPartitions(_SLOT).write
-    else:
-        dealt = dealt.withColumn(_BUCKET, (F.col(_SLOT) / SLOTS_PER_BUCKET).cast("int"))
-        writer = dealt.sortWithinPartitions(_BUCKET, _SLOT).write.partitionBy(_BUCKET)
-    return writer.option("parquet.page.row.count.limit", PAGE_ROWS)
-
-
-def _slots_of(keys: DataFrame) -> list[int]:
-    slots = keys.toDF("key").agg(F.collect_set(_slot(F.col("key"))))
-    return sorted(slots.first()[0])
-
-
-def _in_slots(rows: DataFrame, slots: list[int] | None = None) -> DataFrame:
-    """The rows in the given slots, or all, without the columns of the layout."""
-    if slots is not None:
-        wanted = {_SLOT: slots, _BUCKET: {slot // SLOTS_PER_BUCKET for slot in slots}}
-        for name in wanted.keys() & rows.columns:
-            rows = rows.where(f"{name} IN ({', '.join(map(str, wanted[name])) or 'NULL'})")
-    return rows.drop(_SLOT, _BUCKET)
+def _plain(rows: DataFrame, probe: Probe | None = None) -> DataFrame:
+    """The rows that a probe leaves, or all, without the columns of the layout."""
+    return (probe.narrow(rows) if probe else rows).drop(SLOT, BUCKET, MONTH)
 
 
 def _bookkeeping(keys: Sequence[str], number: int) -> list[Column]:
@@ -286,8 +272,8 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, lookup_key: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), lookup_key)
+    def table(self, name: str, lookup_key: str | None = None, month_of: str = "") -> Table:
+        return Table(self.spark, self.path(name), lookup_key, month_of)
 
     def section(self, name: str) -> "Warehouse":
         """A folder for the tables that one job keeps to itself."""

@@ -1,11 +1,12 @@
 """Comparing results as bags of rows, and running the SQL statements in DuckDB."""
 
+import json
 import math
-import uuid
 from collections import Counter
 from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -54,18 +55,27 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """How many rows the tasks of a job read from storage."""
-    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
-    context.addJobTag(tag)
-    try:
-        job()
-    finally:
-        context.removeJobTag(tag)
-    context.listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = (tracker.getJobInfo(number).get() for number in tracker.getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds()}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    """How many rows tasks read from storage during a job, by an event log kept for just that time."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener
+        log = listener("events", *place, plain, context.hadoopConfiguration())
+        log.start()
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty(120_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        with open(Path(folder, "events"), encoding="utf-8") as events:
+            tasks = [json.loads(line) for line in events if "SparkListenerTaskEnd" in line[:40]]
+    metrics = (task["Task Metrics"] for task in tasks if "Task Metrics" in task)
+    return sum(task["Input Metrics"]["Records Read"] for task in metrics)
 
 
 def _plain(value):

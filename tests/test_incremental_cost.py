@@ -1,6 +1,7 @@
 """A small portion reads a small share of what is stored."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.plans.works.upkeep import append_versions, upsert_works, versions_table, works_table
 from recordflow.scratch import written
+from recordflow.sources import layout
 from tests.support import final_plan, rows_read
 
 
@@ -53,3 +55,49 @@ def test_an_update_reads_far_less_than_a_rebuild(spark, warehouse, records, newe
     update = rows_read(spark, lambda: update_catalogue(portion, warehouse))
     rebuild = rows_read(spark, lambda: rebuild_catalogue(warehouse.path(STATE_SECTION), warehouse))
     assert 0 < update < rebuild / 4
+
+
+def numbered_keys(spark, *bounds):
+    return spark.range(*bounds).selectExpr("'10.1000/' || id AS doi", "id")
+
+
+def test_the_rows_read_follow_the_keys_and_not_the_size_of_the_table(spark, warehouse):
+    def cost(table, wanted, expected):
+        found = []
+        read = rows_read(spark, lambda: found.append(table.matching(wanted, ["doi"]).count()))
+        assert found == [expected]
+        return read
+
+    small, large = (warehouse.table(name, "doi") for name in ("small", "large"))
+    small.replace(numbered_keys(spark, 1_000_000))
+    large.replace(numbered_keys(spark, 2_000_000))
+    present = numbered_keys(spark, 0, 1_000_000, 5_000)
+    in_small, in_large = cost(small, present, 200), cost(large, present, 200)
+    assert in_large < 2_000_000 / 50 and in_large < 1.2 * in_small
+    assert cost(large, numbered_keys(spark, 0, 1_000_000, 1_000), 1_000) < 6 * in_large
+    assert cost(large, numbered_keys(spark, -200, 0), 0) < in_large / 4
+
+
+def test_a_growing_table_gets_more_folders_and_any_lookup_stays_exact(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "FOLDER_BYTES", 20_000)
+    monkeypatch.setattr(layout, "MOST_KEYS", 600)
+    table = warehouse.table("growing", "doi")
+    table.replace(numbered_keys(spark, 10))
+    table.merge(numbered_keys(spark, 30_000), ["doi"])
+    table.merge(numbered_keys(spark, 30_000, 30_010), ["doi"])
+    assert len(list(Path(table.path).glob("*-compacted/_bucket=*"))) >= 16
+    for count in (1, 500, 5_000):
+        wanted = numbered_keys(spark, 30_010 - count, 30_020)
+        assert sorted(table.matching(wanted, ["doi"]).collect()) == wanted.collect()[:count]
+
+
+def test_a_portion_of_any_size_reads_only_the_months_of_its_versions(
+    spark, warehouse, records, monkeypatch
+):
+    monkeypatch.setattr(layout, "MOST_KEYS", 10)
+    append_versions(REGISTRY, records[REGISTRY], warehouse)
+    table, pair = versions_table(REGISTRY, warehouse), ["doi", "indexed_date"]
+    in_march = "indexed_date >= '2024-03-01 00:00:00Z' AND indexed_date < '2024-04-01 00:00:00Z'"
+    march = written(table.read().where(in_march).select(pair))
+    near = table.read(near=table.keys_of(march))
+    assert rows_read(spark, near.count) == near.count() == march.count() > 10
