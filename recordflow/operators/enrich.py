@@ -1,25 +1,38 @@
 """Batching keys, and calling a slow outside service for each row from the executors."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
-from contextlib import AbstractContextManager, closing, nullcontext, suppress
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager, closing, nullcontext
 from dataclasses import dataclass
-from typing import Any
+from itertools import islice
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordflow.scratch import checkpointed
 
 BATCHES_PER_BUCKET = 100
+ROWS_AT_ONCE = 1000
 TIMEOUT_ERROR = "timeout"
 
 Answer = Mapping[str, Any]
 Call = Callable[[Mapping[str, Any], float], Answer]
 # Opened once by each task, and then told the key and the error, if any, of each call as it ends.
-Watcher = Callable[[], AbstractContextManager[Callable[[str, str | None], None]]]
+Note = Callable[[str, str | None], None]
+Watcher = Callable[[], AbstractContextManager[Note]]
+
+
+class Outcome(NamedTuple):
+    """What came of a call: its `answer` as texts, or an `error` and the exception behind that."""
+
+    answer: dict[str, str] | None = None
+    error: str | None = None
+    cause: Exception | None = None
 
 
 @dataclass(frozen=True)
@@ -36,6 +49,9 @@ class CallLimits:
     timeout: float = 60.0
     most_abandoned: int = 300
 
+    def task_count(self, requests: DataFrame) -> int:
+        return self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+
 
 def assign_batches(keys: DataFrame, key: str, batch_size: int) -> DataFrame:
     """Put distinct keys into batches of at most `batch_size`: adds `batch_id` and `batch_size`.
@@ -56,72 +72,113 @@ def assign_batches(keys: DataFrame, key: str, batch_size: int) -> DataFrame:
     )
 
 
+def unwatched() -> AbstractContextManager[Note]:
+    return nullcontext(lambda key, error: None)
+
+
 def call_in_batches(
     requests: DataFrame,
     key: str,
     connect: Callable[[], Call],
     limits: CallLimits = CallLimits(),
-    watcher: Watcher | None = None,
+    watcher: Watcher = unwatched,
 ) -> DataFrame:
     """Make one call per request. Gives its text `key` with an `answer` map or an `error`.
 
     Each task runs `connect()` once and calls what it returns with a request's columns and the
-    timeout, concurrently for the requests of a batch. A call that raises or overruns fails alone.
-    Calls are made whenever the result is computed, so store it before using it.
+    timeout. It keeps one batch of calls under way and replaces each as soon as it ends, so a slow
+    call holds up no other. A call that raises or overruns fails alone. Calls are made whenever the
+    result is computed, so store it before using it.
     """
     schema = pa.schema(
         {key: pa.string(), "answer": pa.map_(pa.string(), pa.string()), "error": pa.string()}
     )
 
-    def call_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        watching = watcher() if watcher else nullcontext(lambda key, error: None)
-        with closing(_BatchCaller(connect(), limits)) as caller, watching as note:
-            for chunk in chunks:
-                rows, results = chunk.to_pylist(), []
-                for start in range(0, len(rows), limits.batch_size):
-                    for row, outcome in caller.outcomes(rows[start : start + limits.batch_size]):
-                        note(row[key], outcome.get("error"))
-                        results.append({key: row[key], **outcome})
-                yield pa.RecordBatch.from_pylist(results, schema)
+    def call_all(rows: Iterator[dict]) -> Iterator[dict]:
+        with closing(CallWindow(connect(), limits)) as window, watcher() as note:
+            for row, outcome in window.slide_over(rows):
+                note(row[key], outcome.error)
+                yield {key: row[key], "answer": outcome.answer, "error": outcome.error}
 
-    tasks = limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    result = f"`{key}` string, answer map<string, string>, error string"
-    return requests.repartition(tasks, key).mapInArrow(call_all, result)
+    dealt = requests.repartition(limits.task_count(requests), key)
+    return map_rows(dealt, call_all, schema)
 
 
-class _BatchCaller:
-    """One task's threads, which make the calls of one batch at a time."""
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Pass each task's rows through `work` as a stream of dictionaries."""
 
-    def __init__(self, call: Call, limits: CallLimits):
-        self.call, self.limits = call, limits
-        self.pool = ThreadPoolExecutor(limits.batch_size + limits.most_abandoned)
-        self.abandoned: set[Future] = set()
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(convert, from_arrow_schema(schema))
 
-    def outcomes(self, batch: list[dict]) -> Iterator[tuple[dict, dict]]:
+
+class CallWindow:
+    """One task's calls in flight: at most `batch_size`, each with a deadline of its own."""
+
+    def __init__(self, call: Call, limits: CallLimits):
+        self._call, self._limits = call, limits
+        self._pool = ThreadPoolExecutor(limits.batch_size + limits.most_abandoned)
+        self._running: dict[Future, tuple[float, Any]] = {}
+        self._abandoned: set[Future] = set()
+
+    def has_room(self) -> bool:
+        return len(self._running) < self._limits.batch_size
+
+    def start(self, request: Mapping[str, Any], ticket: Any) -> None:
+        """Begin a call, whose outcome will come with `ticket`."""
+        self._free_a_thread()
+        deadline = time.monotonic() + self._limits.timeout
+        self._running[self._pool.submit(self._attempt, request)] = deadline, ticket
+
+    def ended(self, patience: float | None = None) -> list[tuple[Any, Outcome]]:
+        """The calls that have ended or overrun, once there is one or `patience` seconds are up."""
+        if not self._running:
+            time.sleep(patience or 0)
+            return []
+        left = next(iter(self._running.values()))[0] - time.monotonic()
+        wait(self._running, left if patience is None else min(left, patience), FIRST_COMPLETED)
+        now, outcomes = time.monotonic(), []
+        for attempt, (deadline, ticket) in list(self._running.items()):
+            if attempt.done():
+                outcomes.append((ticket, attempt.result()))
+            elif deadline <= now:
+                outcomes.append((ticket, Outcome(error=TIMEOUT_ERROR)))
+                self._abandoned.add(attempt)
+            else:
+                continue
+            del self._running[attempt]
+        return outcomes
+
+    def slide_over(self, requests: Iterable[dict]) -> Iterator[tuple[dict, Outcome]]:
         """Each request with its outcome, in the order in which they end."""
-        self._make_room()
-        pending = {self.pool.submit(self._attempt, request): request for request in batch}
-        with suppress(TimeoutError):
-            for attempt in as_completed(list(pending), self.limits.timeout):
-                yield pending.pop(attempt), attempt.result()
-        self.abandoned.update(pending)
-        yield from ((request, {"error": TIMEOUT_ERROR}) for request in pending.values())
+        for request in requests:
+            while not self.has_room():
+                yield from self.ended()
+            self.start(request, request)
+        while self._running:
+            yield from self.ended()
 
     def close(self) -> None:
-        self.pool.shutdown(wait=False)
+        self._pool.shutdown(wait=False)
 
-    def _make_room(self) -> None:
-        self.abandoned = {attempt for attempt in self.abandoned if not attempt.done()}
-        if len(self.abandoned) > self.limits.most_abandoned:
-            self.abandoned = wait(self.abandoned, self.limits.timeout).not_done
-        if len(self.abandoned) > self.limits.most_abandoned:
-            raise RuntimeError(f"{len(self.abandoned)} calls of one task ignore their timeout.")
+    def _free_a_thread(self) -> None:
+        if len(self._abandoned) > self._limits.most_abandoned:
+            self._abandoned = {attempt for attempt in self._abandoned if not attempt.done()}
+        if len(self._abandoned) > self._limits.most_abandoned:
+            self._abandoned = wait(self._abandoned, self._limits.timeout).not_done
+        if len(self._abandoned) > self._limits.most_abandoned:
+            raise RuntimeError(f"{len(self._abandoned)} calls of one task ignore their timeout.")
 
-    def _attempt(self, request: dict) -> dict:
+    def _attempt(self, request: Mapping[str, Any]) -> Outcome:
         try:
-            answer = self.call(request, self.limits.timeout).items()
-            return {"answer": [(name, str(value)) for name, value in answer if value is not None]}
-        except TimeoutError:
-            return {"error": TIMEOUT_ERROR}
+            answer = self._call(request, self._limits.timeout).items()
+            return Outcome({name: str(value) for name, value in answer if value is not None})
+        except TimeoutError as error:
+            return Outcome(None, TIMEOUT_ERROR, error)
         except Exception as error:
-            return {"error": str(error) if error.args else type(error).__name__}
+            return Outcome(None, str(error) if error.args else type(error).__name__, error)

@@ -2,30 +2,44 @@
 
 import gzip
 import hashlib
+import json
+import math
+import re
+import socket
+import string
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.utils import mktime_tz, parsedate_tz
 from functools import partial
 from typing import Any
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import OpenerDirector, Request, build_opener
+from urllib.error import URLError
+from urllib.parse import quote, urljoin, urlsplit
+from urllib.request import BaseHandler, OpenerDirector, Request, build_opener
 from urllib.response import addinfourl
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from recordflow.functions.identifiers import host_of
 from recordflow.operators.enrich import Answer, Call
 from recordflow.operators.joins import skew_join
-from recordflow.plans.harvest.courtesy import TOO_MANY_REQUESTS, Courtesy, HostBusy
+from recordflow.operators.maps import typed_entries
+from recordflow.plans.harvest.headers import declared_header
+from recordflow.plans.harvest.pacing import BUSY_CODES, Pacing, Unreached
 from recordflow.sources.filesystem import write_file
+from recordflow.sources.schemas import HARVEST_RESULT
 
 PUBLIC_RESOLVER = "https://doi.org/"
 STAND_IN_RESOLVER = "https://doi.example/"
 # A page that holds this word, in any case, is a bot check and not the work's page.
 BOT_CHECK_WORD = "captcha"
+REDIRECT_CODES = (301, 302, 303, 307, 308)
+# How many requests to one host of the web may be under way at once, unless told otherwise.
+WEB_CONNECTIONS = 8
 
 
 class FetchError(Exception):
@@ -33,12 +47,23 @@ class FetchError(Exception):
 
 
 class Fetcher(ABC):
-    """Answers a request, which has a `doi`, with values named after the columns of a result."""
+    """Answers a request, which has a `doi`, with values named after the columns of a result.
+
+    An answer may also name the seconds that its host wants to be left alone, as `retry_after`.
+    """
 
     def requests(self, dois: DataFrame) -> DataFrame:
         """The DOIs with any further columns that a fetch needs. Join lookup tables here."""
         return dois
 
+    def host(self) -> Column:
+        """Whom each of the `requests` goes to, never null; by default the DOI's registrant."""
+        return F.substring_index("doi", "/", 1)
+
+    def pacing(self) -> Pacing | None:
+        """How hosts are treated unless the harvester says otherwise. None needs no queue."""
+        return None
+
     @abstractmethod
     def connector(self) -> Callable[[], Call]:
         """What each task runs once to get its client. It is sent to the executors."""
@@ -58,11 +83,14 @@ class RecordedPages(Fetcher):
             "status",
             "elapsed_ms",
             "final_url",
-            F.col("headers")["content-type"].alias("content_type"),
+            *map(declared_header, ("content-type", "retry-after")),
             F.lower("html").contains(BOT_CHECK_WORD).alias("is_bot_check"),
         )
         return skew_join(dois.withColumn("page", F.lower("doi")), responses, ["page"], "left")
 
+    def host(self) -> Column:
+        return F.coalesce(host_of(F.col("final_url")), host_of(F.lit(STAND_IN_RESOLVER)))
+
     def connector(self) -> Callable[[], Call]:
         return lambda: _replay
 
@@ -71,9 +99,10 @@ class RecordedPages(Fetcher):
 class LiveWeb(Fetcher):
     """Follows each DOI from the resolver to its page and stores that, gzipped, in `page_store`.
 
-    An HTTP error status is an answer like any other. A page's path depends only on its DOI, so a
-    task that is retried leaves no second copy. Each task sends a host at most `host_rate` requests
-    a second. A host that answers 429 gets a pause and is asked again, up to `attempts` times.
+    Each call is one HTTP request. A redirect is handed back to the host queue, so that publishers
+    are paced as well as the resolver. An HTTP error status is an answer like any other. A page's
+    path depends only on its DOI, so a task that is retried leaves no second copy; a busy host's
+    refusal is kept apart and never replaces a page.
     """
 
     page_store: str
@@ -81,64 +110,97 @@ class LiveWeb(Fetcher):
     user_agent: str = "recordflow"
     socket_timeout: float = 20.0
     opener: Callable[[], OpenerDirector] = build_opener
-    host_rate: float = 10.0
-    attempts: int = 3
+    most_redirects: int = 10
+
+    def host(self) -> Column:
+        return F.lit(urlsplit(self.resolver).hostname)
+
+    def pacing(self) -> Pacing:
+        return Pacing(connections=WEB_CONNECTIONS)
 
     def connector(self) -> Callable[[], Call]:
         return self._connect
 
     def _connect(self) -> Call:
         opener = self.opener()
-        opener.add_handler(Courtesy(self.host_rate))
+        opener.add_handler(_AnyStatus())
         return partial(self._fetch, opener)
 
-    def _open(self, opener: OpenerDirector, url: str, deadline: float) -> addinfourl:
-        refusal = None
-        for _ in range(self.attempts):
-            patience = min(deadline - time.monotonic(), self.socket_timeout)
-            try:
-                return opener.open(
-                    Request(url, headers={"User-Agent": self.user_agent}), None, patience
-                )
-            except HTTPError as answer:
-                refusal = answer
-            except HostBusy:
-                if refusal is None:
-                    raise
-                break
-            if refusal.status != TOO_MANY_REQUESTS:
-                break
-        return refusal
-
     def _fetch(self, opener: OpenerDirector, request: Mapping[str, Any], timeout: float) -> Answer:
-        url = self.resolver + quote(request["doi"])
-        started = time.monotonic()
-        response = self._open(opener, url, started + timeout)
-        page = bytearray()
-        with response:
+        first_url, started = self.resolver + quote(request["doi"]), time.monotonic()
+        url, page = request.get("url", first_url), bytearray()
+        with self._open(opener, url, min(timeout, self.socket_timeout)) as response:
             while chunk := response.read(2**16):
                 page += chunk
                 if time.monotonic() - started > timeout:
                     raise TimeoutError
-        elapsed = time.monotonic() - started
+        elapsed = request.get("elapsed", 0) + time.monotonic() - started
+        if response.status in REDIRECT_CODES and response.headers.get("location"):
+            target = quote(response.headers["location"], string.punctuation, "latin-1", "replace")
+            onward = {**request, "url": urljoin(url, target), "elapsed": elapsed}
+            return {"code": response.status, **self._referral(onward)}
         return {
-            "s3_path": self._store(request["doi"], page),
+            "s3_path": self._store(request["doi"], page, str(response.status) in BUSY_CODES),
             "last_harvested": datetime.now(UTC),
-            "url": url,
+            "url": first_url,
             "code": response.status,
             "elapsed": elapsed,
-            "resolved_url": response.url,
+            "resolved_url": url,
             "content_type": response.headers.get("content-type"),
             "is_soft_block": BOT_CHECK_WORD.encode() in page.lower(),
+            "retry_after": _seconds_in(response.headers.get("retry-after", "")),
         }
 
-    def _store(self, doi: str, page: bytearray) -> str:
+    def _open(self, opener: OpenerDirector, url: str, patience: float) -> addinfourl:
+        try:
+            return opener.open(Request(url, headers={"User-Agent": self.user_agent}), None, patience)
+        except URLError as error:
+            if isinstance(error.reason, socket.gaierror):
+                raise Unreached(str(error)) from error
+            raise
+
+    def _referral(self, request: dict) -> Answer:
+        target, redirects = urlsplit(request["url"]), request.get("redirects", 0) + 1
+        if target.scheme not in ("http", "https") or not target.hostname:
+            raise FetchError(f"redirected off the web, to {request['url']}")
+        if redirects > self.most_redirects:
+            raise FetchError("too many redirects")
+        onward = json.dumps(request | {"redirects": redirects})
+        return {"next_host": target.hostname, "next_request": onward}
+
+    def _store(self, doi: str, page: bytearray, is_refusal: bool) -> str:
         name = hashlib.sha256(doi.encode()).hexdigest()
-        path = f"{self.page_store}/{name[:3]}/{name}.html.gz"
+        path = f"{self.page_store}/{name[:3]}/{name}{'.busy' if is_refusal else ''}.html.gz"
         write_file(path, gzip.compress(page))
         return path
 
 
+def as_results(answers: DataFrame) -> DataFrame:
+    """Rows of `doi`, `answer` and `error` as typed results. A failure has only DOI and error."""
+    fields = (one for one in StructType.fromDDL(HARVEST_RESULT) if one.name not in ("doi", "error"))
+    return answers.select("doi", *typed_entries(F.col("answer"), fields), "error")
+
+
+class _AnyStatus(BaseHandler):
+    """Hands back every response as it is, where urllib would follow a redirect or raise."""
+
+    handler_order = 0
+
+    def http_error_default(self, request: Request, response: addinfourl, *_) -> addinfourl:
+        return response
+
+    http_error_301 = http_error_302 = http_error_303 = http_error_default
+    http_error_307 = http_error_308 = http_error_default
+
+
+def _seconds_in(retry_after: str) -> int | None:
+    """A Retry-After header gives either seconds or a date."""
+    if re.fullmatch(r"\s*[0-9]{1,18}\s*", retry_after):
+        return int(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(math.ceil(mktime_tz(date) - time.time()), 0) if date else None
+
+
 def _replay(request: Mapping[str, Any], timeout: float) -> Answer:
     if not request["is_recorded"]:
         raise FetchError("not found")
@@ -156,4 +218,5 @@ def _replay(request: Mapping[str, Any], timeout: float) -> Answer:
         "resolved_url": request["final_url"],
         "content_type": request["content_type"],
         "is_soft_block": bool(request["is_bot_check"]),
+        "retry_after": request["retry_after"],
     }

@@ -1,6 +1,6 @@
 """The response headers of fetched pages as typed columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DECLARED_HEADERS = {
@@ -15,11 +15,13 @@ _PLAIN_NUMBER = r"\A[0-9]{1,18}\z"
 
 
 def declared_headers(pages: DataFrame) -> DataFrame:
-    """One column per declared header. A number that is not plain digits is null."""
-    columns = []
-    for name, kind in DECLARED_HEADERS.items():
-        value = F.col("headers")[name]
-        if kind != "string":
-            value = F.when(value.rlike(_PLAIN_NUMBER), value).cast(kind)
-        columns.append(value.alias(name.replace("-", "_")))
-    return pages.select("doi", *columns)
+    """One column per declared header."""
+    return pages.select("doi", *map(declared_header, DECLARED_HEADERS))
+
+
+def declared_header(name: str) -> Column:
+    """A page's header in its declared type. A number that is not plain digits is null."""
+    value, kind = F.col("headers")[name], DECLARED_HEADERS[name]
+    if kind != "string":
+        value = F.when(value.rlike(_PLAIN_NUMBER), value).cast(kind)
+    return value.alias(name.replace("-", "_"))

@@ -1,6 +1,7 @@
 """Harvest runs, answered from recorded pages, and queries on the log of fetches."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from urllib.request import OpenerDirector, build_opener
 
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.operators.enrich import CallLimits, assign_batches
 from recordflow.operators.maps import MOST_COLUMNS, map_to_columns, map_to_rows
 from recordflow.plans.harvest import frontier, reports
+from recordflow.plans.harvest.doi_index import DoiIndex
 from recordflow.plans.harvest.fetchers import STAND_IN_RESOLVER, LiveWeb, RecordedPages
 from recordflow.plans.harvest.headers import declared_headers
+from recordflow.plans.harvest.pacing import OfflineClock, Pacing
 from recordflow.plans.harvest.progress import Progress, as_row
 from recordflow.plans.harvest.runs import CONTENT_TABLE, RUN_LIMIT, Harvester
 from recordflow.plans.inputs import Inputs
-from recordflow.plans.works import REGISTRY
+from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.sources.store import Warehouse
 
 RESOLVER_SETTING = "spark.recordflow.harvest.resolver"
@@ -72,6 +75,23 @@ def harvest_live_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_row(spark, made)
 
 
+def harvest_host_queue(
+    spark: SparkSession,
+    data_dir: str,
+    pacing: Pacing = Pacing(clock=OfflineClock()),
+    limits: CallLimits = CallLimits(),
+) -> DataFrame:
+    """Work off the backlog at each host's pace, deferring what it refuses, and log every request.
+
+    `sent_ms` counts from the start of the run, on a clock that skips the waits.
+    """
+    inputs = Inputs(spark, data_dir)
+    results = inputs.copy_of_results(Warehouse.for_session(spark))
+    harvester = Harvester(RecordedPages(inputs.pages()), limits, pacing=pacing)
+    harvester.work_off_backlog(inputs.records(REGISTRY), results)
+    return harvester.queue_of(results).requests()
+
+
 def live_page_harvest(
     spark: SparkSession, data_dir: str, opener: Callable[[], OpenerDirector] = build_opener
 ) -> DataFrame:
@@ -95,6 +115,16 @@ def harvest_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.frontier(inputs.records(REGISTRY), inputs.results())
 
 
+def doi_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every DOI with the sources that know it and its harvest state, from bucketed tables."""
+    inputs = Inputs(spark, data_dir)
+    index = DoiIndex.open(Warehouse.for_session(spark), f"doi_index_{uuid.uuid4().hex}")
+    index.add_registry(inputs.records(REGISTRY))
+    index.add_biomed(inputs.records(BIOMED))
+    index.add_results(inputs.results())
+    return index.ledger()
+
+
 def harvest_retry_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry DOIs that were tried but never fetched well."""
     inputs = Inputs(spark, data_dir)

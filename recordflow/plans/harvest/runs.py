@@ -2,6 +2,9 @@
 
 The tasks that fetch also write the results, so nothing is fetched again because a DataFrame is
 read twice. A task that is lost repeats its own fetches, and its rows are still stored once.
+
+Where hosts need pacing, as on the web, every kind of run goes through a `HostQueue` that lies
+beside its table.
 """
 
 import logging
@@ -11,17 +14,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from recordflow.operators.enrich import CallLimits, Watcher, call_in_batches
-from recordflow.operators.maps import typed_entries
+from recordflow.operators.enrich import CallLimits, Watcher, call_in_batches, unwatched
 from recordflow.operators.ranking import lowest
-from recordflow.plans.harvest.fetchers import Fetcher
-from recordflow.plans.harvest.frontier import frontier
+from recordflow.plans.harvest.fetchers import Fetcher, as_results
+from recordflow.plans.harvest.frontier import frontier, wanted_dois
+from recordflow.plans.harvest.host_queue import HostQueue
+from recordflow.plans.harvest.pacing import Pacing
 from recordflow.plans.harvest.progress import REPORT_SECONDS, Monitor, Progress
 from recordflow.scratch import checkpointed, temporary_folder
 from recordflow.sources.schemas import HARVEST_RESULT
-from recordflow.sources.store import Table
+from recordflow.sources.store import Table, Warehouse
 
 RESULTS_TABLE = "harvest_results"
 CONTENT_TABLE = "harvested_content"
@@ -34,16 +37,37 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Harvester:
-    """Runs a fetcher within limits. As `works`, any table with a `doi` will do."""
+    """Runs a fetcher within limits. As `works`, any table with a `doi` will do.
+
+    `pacing` overrides the fetcher's own. With `looks_up`, the results of the works are looked up by
+    key instead of being joined whole, which pays when the works are a short list.
+    """
 
     fetcher: Fetcher
     limits: CallLimits = CallLimits()
     retry_failed: bool = False
     report_seconds: float = REPORT_SECONDS
+    pacing: Pacing | None = None
+    looks_up: bool = False
 
     def fetch(self, dois: DataFrame) -> DataFrame:
         """One typed result per DOI. A failed fetch has only its `doi` and `error`."""
-        return self._answer(self.fetcher.requests(dois))
+        if not self._pacing():
+            return self._answer(self.fetcher.requests(dois))
+        return self.append(dois, Warehouse.for_session(dois.sparkSession).table(RESULTS_TABLE))
+
+    def append(self, dois: DataFrame, results: Table) -> DataFrame:
+        """Fetch distinct DOIs, append their results and return those."""
+        if not self._pacing():
+            return results.append(self.fetch(dois))
+        start = results.version()
+        self.queue_of(results).work_off(checkpointed(dois), results)
+        return results.appended_since(start)
+
+    def queue_of(self, table: Table) -> HostQueue:
+        """The queue through which a paced harvester fills this table."""
+        state = Warehouse(table.spark, f"{table.path}_queue")
+        return HostQueue(state, self.fetcher, self._pacing(), self.limits)
 
     def run(
         self, works: DataFrame, results: Table, limit: int = RUN_LIMIT, name: str | None = None
@@ -52,10 +76,13 @@ class Harvester:
 
         Repeating a run that finished under the same `name` returns its rows and fetches nothing.
         """
-        earlier = results.appended(name) if name else None
+        # A paced run appends shift by shift, so it notes its name, with its rows, at the end.
+        named = Table(results.spark, f"{results.path}_runs") if self._pacing() else results
+        earlier = named.appended(name) if name else None
         if earlier is not None:
             return earlier
-        return results.append(self.fetch(lowest(self._due(works, results), "doi", limit)), name)
+        due = lowest(self._due(works, results), "doi", limit)
+        return named.append(self.append(due, results) if self._pacing() else self.fetch(due), name)
 
     def work_off_backlog(
         self,
@@ -66,11 +93,11 @@ class Harvester:
     ) -> DataFrame:
         """Fetch all that is due in instalments, and return the appended results.
 
-        Each instalment is stored before the next begins, so a stop loses at most one. Progress is
-        reported at the start, every few seconds while fetches run, and after each instalment.
+        Each instalment, or shift of the queue, is stored before the next begins, so a stop loses at
+        most one. Progress is reported at the start, every few seconds, and after each of them.
         """
         start = results.version()
-        self._fetch_all(self._due(works, results), results, instalment_size, report)
+        self._fetch_all(self._due(works, results), results, results, instalment_size, report)
         return results.appended_since(start)
 
     def refresh_content(
@@ -83,33 +110,41 @@ class Harvester:
         """Replace the table by a new fetch of every DOI as spelled, fetched before or not.
 
         Instalments gather in a table beside it, where a stopped refresh finds them again. The
-        content is replaced once they are all there.
+        content is replaced once they are all there, and so not while a host is still paused.
         """
         gathered = Table(content.spark, f"{content.path}_instalments/after{content.version()}")
         wanted, is_resumed = works.select("doi").dropna().distinct(), gathered.exists()
         due = wanted.join(gathered.read(), "doi", "left_anti") if is_resumed else wanted
-        self._fetch_all(checkpointed(due), gathered, instalment_size, report)
-        fetched = gathered.read()
-        content.replace(fetched.join(wanted, "doi", "left_semi") if is_resumed else fetched)
+        if self._fetch_all(checkpointed(due), gathered, content, instalment_size, report):
+            fetched = gathered.read()
+            content.replace(fetched.join(wanted, "doi", "left_semi") if is_resumed else fetched)
+
+    def _pacing(self) -> Pacing | None:
+        return self.pacing or self.fetcher.pacing()
 
     def _fetch_all(
-        self, due: DataFrame, table: Table, size: int, report: Callable[[Progress], None]
-    ) -> None:
+        self, due: DataFrame, into: Table, goal: Table, size: int, report: Callable[[Progress], None]
+    ) -> bool:
+        """Append results `into` a table on the way to `goal`, and tell whether all are there."""
         count = due.count()
-        with temporary_folder(table.spark, "harvest") as folder:
+        with temporary_folder(into.spark, "harvest") as folder:
+            monitor = Monitor(count, folder, report, self.report_seconds)
+            if self._pacing():
+                with monitor.running():
+                    return self.queue_of(goal).work_off(due, into, monitor)
             instalments = _deal(self.fetcher.requests(due), max(1, math.ceil(count / size)), folder)
-            with Monitor(count, folder, report, self.report_seconds).running() as monitor:
+            with monitor.running():
                 for requests in instalments:
-                    monitor.note_stored(table.append(self._answer(requests, monitor.watcher())))
+                    monitor.note_stored(into.append(self._answer(requests, monitor.watcher())))
+        return True
 
     def _due(self, works: DataFrame, results: Table) -> DataFrame:
-        return checkpointed(frontier(works, results_so_far(results), self.retry_failed))
+        known = results_so_far(results, wanted_dois(works) if self.looks_up else None)
+        return checkpointed(frontier(works, known, self.retry_failed))
 
-    def _answer(self, requests: DataFrame, watcher: Watcher | None = None) -> DataFrame:
-        answers = call_in_batches(requests, "doi", self.fetcher.connector(), self.limits, watcher)
-        schema = StructType.fromDDL(HARVEST_RESULT)
-        answered = [field for field in schema if field.name not in answers.columns]
-        return answers.select("doi", *typed_entries(F.col("answer"), answered), "error")
+    def _answer(self, requests: DataFrame, watcher: Watcher = unwatched) -> DataFrame:
+        connect = self.fetcher.connector()
+        return as_results(call_in_batches(requests, "doi", connect, self.limits, watcher))
 
 
 def results_so_far(results: Table, near: DataFrame | None = None) -> DataFrame:

@@ -38,9 +38,15 @@ class Inputs:
     pace: Pace = Pace()
     bookmarks: str | None = None
 
+    def has(self, name: str) -> bool:
+        return has_table(self.spark, self.data_dir, name)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, name, self.pace, self.bookmarks)
+
     def records(self, feed: Feed) -> DataFrame:
         """All landed records. Those that a feed landed have a `file_id` but a null `record_id`."""
         return _as_records(map(self.table, self._record_tables(feed)))
@@ -51,33 +57,33 @@ class Inputs:
         return records.where(is_earlier), records.where(~is_earlier)
 
     def record_stream(self, feed: Feed) -> DataFrame:
-        return _as_records(map(self._stream, self._record_tables(feed)))
+        return _as_records(map(self.stream, self._record_tables(feed)))
 
     def record_streams(self, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
         return {feed: self.record_stream(feed) for feed in feeds}
 
     def works(self, feed: Feed) -> DataFrame:
         """The current works. Stored ones cover what their feed landed, but no other records."""
-        if not self._has(feed.table("works")):
+        if not self.has(feed.table("works")):
             return feed.works(self.records(feed))
         works = self.table(feed.table("works"))
-        if self._has(feed.table("records")):
+        if self.has(feed.table("records")):
             works = feed.latest_works(union_all([works, feed.traced_works(self.records(feed))]))
         return works.drop(*PROVENANCE)
 
     def catalogue(self) -> DataFrame:
-        if self._has(MERGED_TABLE):
+        if self.has(MERGED_TABLE):
             return self.table(MERGED_TABLE)
         return merge_works(self.works(BIOMED), self.works(REGISTRY))
 
     def catalogue_outline(self) -> DataFrame:
         """The catalogue for queries that ask of abstracts and authors only if there are any."""
-        if self._has(MERGED_TABLE) or self._has(REGISTRY.table("works")):
+        if self.has(MERGED_TABLE) or self.has(REGISTRY.table("works")):
             return self.catalogue()
         return merge_outline(self.records(BIOMED), self.records(REGISTRY))
 
     def directory_articles(self) -> DataFrame:
-        if self._has(ARTICLES_TABLE):
+        if self.has(ARTICLES_TABLE):
             return self.table(ARTICLES_TABLE)
         return articles(self.archive("directory"))
 
@@ -95,7 +101,7 @@ class Inputs:
         return self.table("organisation_snapshots")
 
     def organisations(self) -> DataFrame:
-        if self._has(ORGANISATIONS_TABLE):
+        if self.has(ORGANISATIONS_TABLE):
             return self.table(ORGANISATIONS_TABLE)
         table = Warehouse.for_session(self.spark).table(ORGANISATIONS_TABLE)
         load_releases(self.snapshots(), table)
@@ -108,7 +114,7 @@ class Inputs:
         return self.table(RESULTS_TABLE)
 
     def result_stream(self) -> DataFrame:
-        return self._stream(RESULTS_TABLE)
+        return self.stream(RESULTS_TABLE)
 
     def copy_of_results(self, warehouse: Warehouse, lookup_key: str | None = None) -> Table:
         """A results table to append to, which starts with the earlier fetches."""
@@ -116,15 +122,9 @@ class Inputs:
         table.replace(self.results())
         return table
 
-    def _has(self, name: str) -> bool:
-        return has_table(self.spark, self.data_dir, name)
-
-    def _stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, name, self.pace, self.bookmarks)
-
     def _record_tables(self, feed: Feed) -> list[str]:
         names = [feed.table("records"), feed.table("landing")]
-        return [name for name in names if self._has(name)] or names[:1]
+        return [name for name in names if self.has(name)] or names[:1]
 
 
 def _as_records(tables: Iterable[DataFrame]) -> DataFrame:

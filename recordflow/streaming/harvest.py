@@ -1,10 +1,13 @@
-"""Fetching the landing page of each new DOI as it lands."""
+"""Fetching the landing page of each new DOI as it lands, and keeping the index of DOIs current."""
 
 from pyspark.sql import DataFrame
 
 from recordflow.operators.joins import unseen
+from recordflow.plans.harvest.doi_index import HARVESTED, INDEXED, REGISTERED, DoiIndex
 from recordflow.plans.harvest.frontier import RESULT_KEY, tried_dois, wanted_dois
 from recordflow.plans.harvest.runs import RESULTS_TABLE, Harvester, results_so_far
+from recordflow.plans.inputs import Inputs
+from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.scratch import temporary_folder, written
 from recordflow.streaming.runner import Stage, Streams
 
@@ -21,6 +24,19 @@ def keep_harvesting(records: DataFrame, harvester: Harvester, streams: Streams)
         with temporary_folder(results.spark, "harvest") as folder:
             wanted = written(wanted_dois(portion), folder)
             due = unseen(wanted, tried_dois(results_so_far(results, near=wanted)), ["doi"])
-            results.append(harvester.fetch(due))
+            harvester.append(due, results)
 
     return streams.each_portion(RESULTS_TABLE, records.select("doi"), fetch_new)
+
+
+def keep_index(inputs: Inputs, index: DoiIndex, streams: Streams) -> list[Stage]:
+    """Add the new records and results to the index, from those of the tables that exist so far."""
+    feeds = {REGISTERED: (REGISTRY, index.add_registry), INDEXED: (BIOMED, index.add_biomed)}
+    stages = [
+        streams.each_portion(name, inputs.record_stream(feed), add)
+        for name, (feed, add) in feeds.items()
+        if inputs.has(feed.table("records")) or inputs.has(feed.table("landing"))
+    ]
+    if inputs.has(RESULTS_TABLE):
+        stages.append(streams.each_portion(HARVESTED, inputs.result_stream(), index.add_results))
+    return stages

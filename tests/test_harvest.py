@@ -3,20 +3,20 @@ import io
 import time
 import uuid
 from collections import Counter
+from contextlib import closing
 from dataclasses import dataclass
 from email import message_from_string
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
-from threading import Barrier
+from threading import Barrier, Event
 from urllib.request import HTTPSHandler, build_opener
 from urllib.response import addinfourl
 
 import pytest
 
 from recordflow.cli import available_queries
-from recordflow.operators.enrich import CallLimits, call_in_batches
+from recordflow.operators.enrich import CallLimits, CallWindow, call_in_batches
 from recordflow.plans.harvest import queries
-from recordflow.plans.harvest.courtesy import HostBusy
 from recordflow.plans.harvest.fetchers import STAND_IN_RESOLVER, Fetcher, FetchError, LiveWeb
 from recordflow.plans.harvest.runs import CONTENT_TABLE, RESULTS_TABLE, Harvester
 from tests.support import assert_same_rows, dicts, specified
@@ -168,18 +168,21 @@ def test_the_web_fetcher_follows_redirects_and_stores_pages(spark, tmp_path):
         "https://doi.example/10.1/a%23b": (302, "location: https://site.example/a", b""),
         "https://site.example/a": (200, "content-type: text/html", b"<p>A paper</p>"),
         "https://doi.example/10.1/blocked": (403, "", b"Solve the CAPTCHA"),
+        "https://doi.example/10.1/file": (302, "location: file:///some/file", b""),
+        "https://doi.example/10.1/loop": (301, "location: loop", b""),
     }
 
     opener = offline_web({url: [answer] for url, answer in web.items()})
     fetcher = LiveWeb(str(tmp_path), STAND_IN_RESOLVER, opener=opener)
-    asked = works(spark, "10.1/a#b", "10.1/blocked", "10.1/down")
-    paper, blocked, down = sorted(Harvester(fetcher).fetch(asked).collect())
+    asked = works(spark, "10.1/a#b", "10.1/blocked", "10.1/down", "10.1/file", "10.1/loop")
+    paper, blocked, down, file, loop = sorted(Harvester(fetcher).fetch(asked).collect())
 
     assert (paper.code, paper.resolved_url) == (200, "https://site.example/a")
     assert (paper.content_type, paper.is_soft_block, paper.error) == ("text/html", False, None)
     assert gzip.decompress(Path(paper.s3_path).read_bytes()) == b"<p>A paper</p>"
     assert (blocked.code, blocked.is_soft_block, blocked.error) == (403, True, None)
     assert (down.code, down.s3_path, down.last_harvested, down.error) == (None, None, None, "reset")
+    assert file.error.startswith("redirected off the web") and loop.error == "too many redirects"
 
 
 def test_a_live_harvest_stores_the_page_of_every_due_doi(
@@ -197,20 +200,17 @@ def test_a_live_harvest_stores_the_page_of_every_due_doi(
     assert {gzip.decompress(page.read_bytes()) for page in pages} == {b"A paper"}
 
 
-def test_requests_to_a_host_are_spaced_and_pause_when_it_asks(tmp_path):
-    welcome, busy, closed = (200, "", b""), (429, "retry-after: 1", b""), (
-        429,
-        "retry-after: 500",
-        b"",
-    )
-    opener = offline_web({"doi.example": [*[welcome] * 4, busy, welcome, closed]})
-    fetch = LiveWeb(str(tmp_path), STAND_IN_RESOLVER, opener=opener, host_rate=5).connector()()
-    answers = [fetch({"doi": "a"}, 30) for _ in range(6)]
-    assert [answer["code"] for answer in answers] == [200] * 5 + [429]
-    assert (answers[3]["last_harvested"] - answers[0]["last_harvested"]).total_seconds() >= 0.39
-    assert answers[4]["elapsed"] >= 1
-    with pytest.raises(HostBusy):
-        fetch({"doi": "a"}, 30)
+def test_a_slow_call_in_every_batch_does_not_set_the_pace_of_the_others():
+    slow_calls_may_end = Event()
+
+    def call(request, timeout):
+        return {"in_time": request["number"] % 30 > 0 or slow_calls_may_end.wait(20)}
+
+    with closing(CallWindow(call, CallLimits())) as window:
+        ended = window.slide_over({"number": number} for number in range(600))
+        assert all(request["number"] % 30 for request, _ in islice(ended, 580))
+        slow_calls_may_end.set()
+        assert [outcome.answer for _, outcome in ended] == [{"in_time": "True"}] * 20
 
 
 def test_a_task_gives_up_rather_than_pile_up_hung_calls(spark):
