@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.scratch import temporary_folder
 from recordflow.sources.deliveries import read_deliveries
-from recordflow.sources.formats import DIRECTORY_FILES
+from recordflow.sources.filesystem import Location, is_open_to_tasks
+from recordflow.sources.formats import DIRECTORY_FILES, is_record
+from recordflow.sources.listing import list_files
+from recordflow.sources.splits import SPLIT_BYTES, cut_listed
 from recordflow.sources.store import Table, Warehouse
 
 ARTICLES_TABLE = "directory_articles"
@@ -30,12 +34,25 @@ ARTICLE_PATHS = {
 
 def articles(files: DataFrame) -> DataFrame:
     """One row per record of the dump. Repeats and records without identifier stay."""
-    columns = (F.col(path).alias(name) for name, path in ARTICLE_PATHS.items())
-    return DIRECTORY_FILES.records(files).select(*columns)
+    return _flattened(DIRECTORY_FILES.cut(files))
+
+
+def load_directory(folder: str, warehouse: Warehouse, split_bytes: int = SPLIT_BYTES) -> Table:
+    """Replace the stored articles by those of the XML files in `folder`.
+
+    A dump may be one huge file. Where tasks can open it, several of them share each such file.
+    """
+    spark, table = warehouse.spark, warehouse.table(ARTICLES_TABLE)
+    dump = Location(spark, folder)
+    with temporary_folder(spark, "dump") as scratch:
+        if dump.size() > split_bytes and is_open_to_tasks(dump.uri):
+            files = list_files(spark, folder, scratch)
+            table.replace(_flattened(cut_listed(files, DIRECTORY_FILES, scratch, split_bytes)))
+        else:
+            table.replace(articles(read_deliveries(spark, folder)))
+    return table
 
 
-def load_directory(folder: str, warehouse: Warehouse) -> Table:
-    """Replace the stored articles by those of the XML files in `folder`."""
-    table = warehouse.table(ARTICLES_TABLE)
-    table.replace(articles(read_deliveries(warehouse.spark, folder)))
-    return table
+def _flattened(cuts: DataFrame) -> DataFrame:
+    columns = (F.col(path).alias(name) for name, path in ARTICLE_PATHS.items())
+    return DIRECTORY_FILES.parsed(cuts.where(is_record())).select(*columns)

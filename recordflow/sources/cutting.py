@@ -2,17 +2,22 @@
 
 Spark's own readers go on after damage: the XML reader with whatever follows it, and the JSON reader
 by ignoring what trails the first value. A cutter instead raises `DamagedFile` at the first error,
-after the records that count.
+after the records that count. Both cutters work in chunks, so their memory follows the longest record
+and not the file.
 """
 
 import bz2
+import codecs
 import gzip
 import io
 import json
 import lzma
+import math
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
 from typing import NamedTuple
 from xml.parsers import expat
 from xml.sax.saxutils import XMLGenerator
@@ -20,7 +25,12 @@ from xml.sax.saxutils import XMLGenerator
 import pyarrow as pa
 
 CHUNK_BYTES = 2**20
+PACKED_ENDINGS = (".gz", ".bz2", ".xz", ".zst")
+# A JSON file with more record text than this is read twice rather than held until its verdict.
+HELD_CHARACTERS = 2**22
 
+# A JSON value or error this close to the end of what has been read may be a token that is cut off.
+_TOKEN_MARGIN = 16
 _JSON_SPACE = re.compile(r"[ \t\n\r]*")
 _DECLARED_ENTITY = re.compile(r"&(?!#|(?:amp|lt|gt|quot|apos);)")
 
@@ -36,71 +46,163 @@ class Record(NamedTuple):
     standalone: str | None = None
 
 
-def unpacked(content: pa.Buffer, name: str) -> Iterator[bytes]:
-    """The bytes of a file in chunks, unpacked if its name ends in .gz, .bz2, .xz or .zst."""
-    stream = pa.BufferReader(content)
-    packing = {"gz": gzip, "bz2": bz2, "xz": lzma}.get(name.rpartition(".")[2])
-    if name.endswith(".zst"):
-        stream = pa.CompressedInputStream(stream, "zstd")
-    # Unlike read, read1 hands over what it has before it reports the damage.
-    read = packing.open(stream).read1 if packing else stream.read
-    try:
-        while chunk := read(CHUNK_BYTES):
-            yield chunk
-    except (EOFError, OSError, zlib.error, lzma.LZMAError) as error:
-        raise DamagedFile(f"can't be unpacked: {error}") from error
+class _Stored(io.RawIOBase):
+    """A file as a stream. If the storage fails, the task must fail and not see a damaged file."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._position = file, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = CHUNK_BYTES) -> bytes:
+        try:
+            chunk = self._file.read_at(min(size, self._file.size() - self._position), self._position)
+        except OSError as error:
+            raise RuntimeError(f"A delivered file could not be read: {error}") from error
+        self._position += len(chunk)
+        return chunk
+
+
+@dataclass(frozen=True)
+class _Unpacked:
+    file: pa.NativeFile
+    name: str
+
+    def __iter__(self) -> Iterator[bytes]:
+        stream = _Stored(self.file)
+        packing = {"gz": gzip, "bz2": bz2, "xz": lzma}.get(self.name.rpartition(".")[2])
+        if self.name.endswith(".zst"):
+            stream = pa.CompressedInputStream(pa.PythonFile(stream, "r"), "zstd")
+        # Unlike read, read1 hands over what it has before it reports the damage.
+        read = packing.open(stream).read1 if packing else stream.read
+        try:
+            while chunk := read(CHUNK_BYTES):
+                yield chunk
+        except (EOFError, OSError, zlib.error, lzma.LZMAError) as error:
+            raise DamagedFile(f"can't be unpacked: {error}") from error
+
+
+def unpacked(content: pa.Buffer | pa.NativeFile, name: str) -> Iterable[bytes]:
+    """A file's bytes in chunks, unpacked if its name says so. They can be gone through again."""
+    file = content if isinstance(content, pa.NativeFile) else pa.BufferReader(content)
+    return _Unpacked(file, name)
 
 
 def cut_json(items: str, chunks: Iterable[bytes]) -> Iterator[Record]:
-    """The elements of the list `items` of one JSON object, if the file is valid as a whole."""
+    """The elements of the list `items` of one JSON object, if the file is valid as a whole.
+
+    No record leaves before that verdict, so the `chunks` of a large file are gone through twice.
+    """
+    scanner, held, size = _JsonScanner(chunks), [], 0
     try:
-        return map(Record, _JsonWalk(b"".join(chunks).decode()).elements_of(items))
+        for element in scanner.elements_of(items):
+            size += len(element)
+            if size <= HELD_CHARACTERS:
+                held.append((scanner.lists, element))
+    except json.JSONDecodeError as error:
+        place = scanner.dropped + error.pos
+        raise DamagedFile(f"is not JSON: {error.msg}, character {place}") from error
     except (ValueError, RecursionError) as error:
         raise DamagedFile(f"is not JSON: {error}") from error
+    if size > HELD_CHARACTERS:
+        again = _JsonScanner(chunks)
+        held = ((again.lists, element) for element in again.elements_of(items))
+    # If the name is repeated, its last value counts.
+    return (Record(element) for number, element in held if number == scanner.lists)
+
 
+class _JsonScanner:
+    """Steps through the outer levels of a JSON text; the standard decoder reads what fits a chunk.
 
-class _JsonWalk:
-    """Steps through the two outer levels of a JSON text; the standard decoder reads the values."""
+    `lists` counts the members with the wanted name so far, and `dropped` the characters left behind.
+    """
 
-    def __init__(self, text: str):
-        self.text, self.position = text, _JSON_SPACE.match(text).end()
+    def __init__(self, chunks: Iterable[bytes]):
+        self.pieces, self.has_ended = codecs.iterdecode(chunks, "utf-8"), False
+        self.text, self.position, self.dropped, self.lists = "", 0, 0, 0
         # Numbers stay text, however long. NaN and Infinity are not JSON, and no integers either.
         self.decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
 
-    def elements_of(self, name: str) -> list[str]:
-        elements: list[str] = []
-
-        def member() -> None:
-            key = self._value()
-            self._expect(key.startswith('"') and self._takes(":"))
-            if json.loads(key) == name:
-                elements.clear()
-                if self._takes("["):
-                    return self._until("]", lambda: elements.append(self._value()))
-            self._value()
-
+    def elements_of(self, name: str) -> Iterator[str]:
         if self._takes("{"):
-            self._until("}", member)
+            for _ in self._until("}"):
+                is_wanted = self._key() == name
+                self.lists += is_wanted
+                if is_wanted and self._takes("["):
+                    yield from (self._value() for _ in self._until("]"))
+                else:
+                    self._skip()
         else:
-            self._value()
-        self._expect(self.position == len(self.text))
-        return elements
+            self._skip()
+        self._expect(not self._peek())
 
-    def _until(self, closing: str, step: Callable[[], None]) -> None:
+    def _until(self, closing: str) -> Iterator[None]:
+        """Stop before each entry of the list or object that has just been opened."""
         if not self._takes(closing):
-            step()
+            yield
             while self._takes(","):
-                step()
+                yield
             self._expect(self._takes(closing))
 
+    def _key(self) -> str:
+        self._expect(self._peek() == '"')
+        key = json.loads(self._value())
+        self._expect(self._takes(":"))
+        return key
+
+    def _skip(self) -> None:
+        """Check a value without holding it: one that goes beyond the chunk is taken piece by piece."""
+        opening = self._peek()
+        if opening not in ("[", "{"):
+            self._value()
+        elif self._value_at_hand() is None:
+            self.position += 1
+            for _ in self._until("]" if opening == "[" else "}"):
+                if opening == "{":
+                    self._key()
+                self._skip()
+
     def _value(self) -> str:
-        start, end = self.position, self.decoder.raw_decode(self.text, self.position)[1]
-        self.position = _JSON_SPACE.match(self.text, end).end()
+        self._peek()
+        while (value := self._value_at_hand()) is None:
+            self._read_on()
+        return value
+
+    def _value_at_hand(self) -> str | None:
+        """Take the next value, unless it may go on in text that is yet to be read."""
+        start, sure = self.position, math.inf if self.has_ended else len(self.text) - _TOKEN_MARGIN
+        try:
+            end = self.decoder.raw_decode(self.text, start)[1]
+        except json.JSONDecodeError as error:
+            if (len(self.text) if error.msg.startswith("Unterminated") else error.pos) < sure:
+                raise
+            return None
+        if end >= sure:
+            return None
+        self.position = end
         return self.text[start:end]
 
+    def _peek(self) -> str:
+        """Move to the next character that is no white space and give it, or '' at the end."""
+        while True:
+            self.position = _JSON_SPACE.match(self.text, self.position).end()
+            if self.position < len(self.text) or self.has_ended:
+                return self.text[self.position : self.position + 1]
+            self._read_on()
+
+    def _read_on(self) -> None:
+        """At least double the text ahead, so that a long value is tried only a few times."""
+        ahead = [self.text[self.position :]]
+        missing = len(ahead[0]) + 1
+        while missing > 0 and not self.has_ended:
+            ahead.append(next(self.pieces, ""))
+            missing, self.has_ended = missing - len(ahead[-1]), not ahead[-1]
+        self.text, self.position, self.dropped = "".join(ahead), 0, self.dropped + self.position
+
     def _takes(self, sign: str) -> bool:
-        found = self.text.startswith(sign, self.position)
-        self.position = _JSON_SPACE.match(self.text, self.position + found).end()
+        found = self._peek() == sign
+        self.position += found
         return found
 
     def _expect(self, condition: bool) -> None:
@@ -110,71 +212,109 @@ class _JsonWalk:
 
 def cut_xml(row_tag: str, chunks: Iterable[bytes]) -> Iterator[Record]:
     """The outermost `row_tag` elements, each as soon as the chunk that closes it has been read."""
-    cutter, damage = _XmlCutter(row_tag), None
-    try:
+    return XmlCutter(row_tag).records(chunks)
+
+
+class XmlPlace(NamedTuple):
+    """Where a record starts in its file, and the start tags of the elements that are open there."""
+
+    offset: int = 0
+    ancestors: str = ""
+
+
+class _Stop(Exception):
+    """Leaves the parser in the middle of a chunk."""
+
+
+class XmlCutter:
+    """Cuts the records from `begin` on that start before the byte `end`.
+
+    To begin inside a file it needs the `prolog`, which is all before the root element. Afterwards
+    `stop` is the place of the first record that it left, if there is one.
+    """
+
+    def __init__(
+        self, row_tag: str, begin: XmlPlace = XmlPlace(), end: float = math.inf, prolog: bytes = b""
+    ):
+        self.prolog: bytes | None = None
+        self.stop: XmlPlace | None = None
+        self._row_tag, self._end = row_tag, end
+        self._closing_tag = re.compile(rf"</{re.escape(row_tag)}\s*>".encode())
+        self._parser = parser = expat.ParserCreate("utf-8")
+        parser.StartElementHandler, parser.EndElementHandler = self._on_root, self._on_end
+        self._primer = prolog + begin.ancestors.encode()
+        self._shift = begin.offset - len(self._primer)
+        self._held, self._held_from = bytearray(), 0
+        self._ancestors: list[str] = []
+        self._starts: list[int] = []
+        self._closed: list[str] = []
+
+    def records(self, chunks: Iterable[bytes]) -> Iterator[Record]:
+        """The records in `chunks`, which are the file's bytes from `begin` on."""
+        damage = None
         try:
-            for chunk in chunks:
-                cutter.feed(chunk)
-                yield from cutter.take_records()
-        except DamagedFile as error:
-            damage = error
-        cutter.feed(b"", is_last=True)
-    except expat.ExpatError as error:
-        damage = damage or DamagedFile(f"is not XML: {error}")
-    yield from cutter.take_records()
-    if damage:
-        raise damage
-
-
-class _XmlCutter:
-    """Holds the bytes from the start of the open record on, and the document's prolog."""
-
-    def __init__(self, row_tag: str):
-        self.row_tag, self.closing_tag = row_tag, re.compile(
-            rf"</{re.escape(row_tag)}\s*>".encode()
-        )
-        self.parser = expat.ParserCreate("utf-8")
-        self.parser.StartElementHandler, self.parser.EndElementHandler = self._on_root, self._on_end
-        self.held, self.held_from, self.prolog = bytearray(), 0, None
-        self.starts: list[int] = []
-        self.closed: list[str] = []
-
-    def feed(self, chunk: bytes, is_last: bool = False) -> None:
-        self.held += chunk
-        self.parser.Parse(chunk, is_last)
-        needed_from = self.starts[0] if self.starts else self.parser.CurrentByteIndex
-        if self.prolog is not None and needed_from > self.held_from:
-            del self.held[: needed_from - self.held_from]
-            self.held_from = needed_from
-
-    def take_records(self) -> Iterator[Record]:
-        closed, self.closed = self.closed, []
+            with suppress(_Stop):
+                self._feed(self._primer)
+                try:
+                    for chunk in chunks:
+                        self._feed(chunk)
+                        yield from self._take_records()
+                except DamagedFile as error:
+                    damage = error
+                self._feed(b"", is_last=True)
+        except expat.ExpatError as error:
+            place = max(self._parser.ErrorByteIndex, 0) + self._shift
+            damage = damage or DamagedFile(f"is not XML: {expat.ErrorString(error.code)}, byte {place}")
+        yield from self._take_records()
+        if damage:
+            raise damage
+
+    def _feed(self, chunk: bytes, is_last: bool = False) -> None:
+        self._held += chunk
+        self._parser.Parse(chunk, is_last)
+        needed_from = self._starts[0] if self._starts else self._parser.CurrentByteIndex
+        if self.prolog is not None and needed_from > self._held_from:
+            del self._held[: needed_from - self._held_from]
+            self._held_from = needed_from
+
+    def _take_records(self) -> Iterator[Record]:
+        closed, self._closed = self._closed, []
         for raw in closed:
             yield Record(raw, self._expanded(raw) if _DECLARED_ENTITY.search(raw) else None)
 
     def _on_root(self, tag: str, attributes: dict) -> None:
-        self.prolog = bytes(self.held[: self.parser.CurrentByteIndex])
-        self.parser.StartElementHandler = self._on_start
+        self.prolog = bytes(self._held[: self._parser.CurrentByteIndex])
+        self._parser.StartElementHandler = self._on_start
         self._on_start(tag, attributes)
 
     def _on_start(self, tag: str, _attributes: dict) -> None:
-        if tag == self.row_tag:
-            self.starts.append(self.parser.CurrentByteIndex)
+        if tag == self._row_tag:
+            start = self._parser.CurrentByteIndex
+            is_beyond = not self._starts and start + self._shift >= self._end
+            # No cutter can begin at a record that comes out of an entity.
+            if is_beyond and self._held.startswith(b"<", start - self._held_from):
+                self.stop = XmlPlace(start + self._shift, "".join(self._ancestors))
+                raise _Stop
+            self._starts.append(start)
+        elif not self._starts:
+            self._ancestors.append(f"<{tag}>")
 
     def _on_end(self, tag: str) -> None:
-        if tag != self.row_tag:
+        if tag != self._row_tag:
+            if not self._starts:
+                self._ancestors.pop()
             return
-        start = self.starts.pop() - self.held_from
-        end = self.parser.CurrentByteIndex - self.held_from
-        if self.starts:
+        start = self._starts.pop() - self._held_from
+        end = self._parser.CurrentByteIndex - self._held_from
+        if self._starts:
             return
         # The parser stands before the closing tag, behind an element that closes itself, or before
         # the entity that the whole record comes from.
-        if closing := self.closing_tag.match(self.held, end):
+        if closing := self._closing_tag.match(self._held, end):
             end = closing.end()
         elif end == start:
-            end = self.held.index(b";", start) + 1
-        self.closed.append(self.held[start:end].decode())
+            end = self._held.index(b";", start) + 1
+        self._closed.append(self._held[start:end].decode())
 
     def _expanded(self, raw: str) -> str:
         """The record with the entities that the file declares. External ones are never fetched."""

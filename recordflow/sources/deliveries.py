@@ -11,7 +11,7 @@ Files are packed into tasks by their bytes, as `spark.sql.files.maxPartitionByte
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -40,6 +40,14 @@ def stream_deliveries(spark: SparkSession, folder: str, pace: Pace = Pace()) ->
     return _whole_files(spark, reader, folder)
 
 
+def file_number(path: str) -> Column:
+    """The `file_id` of the file whose path is in the named column."""
+    return F.coalesce(
+        F.regexp_extract(path, _ID_FOLDER, 1).try_cast("bigint"),
+        F.regexp_extract(F.substring_index(path, "/", -1), _LAST_NUMBER, 1).try_cast("bigint"),
+    ).alias("file_id")
+
+
 def restore_deliveries(archive: DataFrame, folder: str, extension: str) -> None:
     """Write each archived delivery back to `folder` as a file, so that a feed can replay it.
 
@@ -67,8 +75,4 @@ def _whole_files(
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, cluster_width(spark))
     files = reader.schema(_FILES).load(folder, format="binaryFile", recursiveFileLookup=True)
-    number = F.coalesce(
-        F.regexp_extract("path", _ID_FOLDER, 1).try_cast("bigint"),
-        F.regexp_extract(F.substring_index("path", "/", -1), _LAST_NUMBER, 1).try_cast("bigint"),
-    )
-    return files.select(number, "path", "content").toDF("file_id", "file_path", "body")
+    return files.select(file_number("path"), "path", "content").toDF("file_id", "file_path", "body")

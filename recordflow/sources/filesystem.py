@@ -30,6 +30,13 @@ class Location:
     def touch(self) -> None:
         self.filesystem.create(self.path).close()
 
+    def write(self, content: bytes) -> None:
+        stream = self.filesystem.create(self.path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, path: str) -> None:
         if not self.filesystem.rename(self.path, self._as_path(path)):
             raise OSError(f"{self.uri} could not be renamed to {path}.")
@@ -77,6 +84,22 @@ def read_files(folder: str) -> Iterator[tuple[str, bytes]]:
         yield from pool.map(read, files)
 
 
+def list_folder(folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each entry of a folder, from inside a task. Subfolders have no size."""
+    filesystem, path = _resolve(folder)
+    for entry in filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True)):
+        yield entry.base_name, entry.size if entry.is_file else None
+
+
+def is_open_to_tasks(uri: str) -> bool:
+    """Whether the functions above reach this path. Spark's own readers know more file systems."""
+    try:
+        _resolve(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if local := re.match(r"(?:file:(?://)?)?(/.*)", uri):
         return arrow_fs.LocalFileSystem(), local[1]

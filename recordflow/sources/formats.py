@@ -5,10 +5,9 @@ yields half a record, and a value of the wrong type costs only that value.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,11 +22,11 @@ from recordflow.sources.cutting import DamagedFile, Record, cut_json, cut_xml, u
 
 # What is kept of each record's delivery: its position in the file, from 1, and its exact text.
 DELIVERY_COLUMNS = ("record_no", "raw_record")
-BATCH_BYTES = 2**22
+BATCH_BYTES, _ROW_BYTES = 2**22, 2**8
 
 Cutter = Callable[[Iterable[bytes]], Iterator[Record]]
 
-_CUTS = pa.schema({"record_no": "int32", "raw_record": "str", "standalone": "str", "damage": "str"})
+CUTS = pa.schema({"record_no": "int32", "raw_record": "str", "standalone": "str", "damage": "str"})
 
 
 @dataclass(frozen=True)
@@ -70,10 +69,8 @@ class FileFormat(ABC):
         Each file ends in one more row without a record, whose `damage` says what stopped the
         reading, if anything did. A `file_path` tells by its ending whether the body is packed.
         """
-        carried = files.drop("body")
-        bodies = files.select(*carried.columns, F.col("body").cast("binary"))
-        schema = StructType([*carried.schema, *from_arrow_schema(_CUTS)])
-        return bodies.mapInArrow(partial(_cut_files, self.cutter()), schema)
+        bodies = files.withColumn("body", F.col("body").cast("binary"))
+        return expand(bodies, partial(_cut_body, self.cutter()), CUTS, consumed=["body"])
 
     def parsed(self, cuts: DataFrame) -> DataFrame:
         """The rows of `cut` with the fields of their records."""
@@ -135,35 +132,55 @@ REPOSITORY_FILES = XmlElements(schemas.REPOSITORY_RECORD, row_tag="ns0:record")
 DIRECTORY_FILES = XmlElements(schemas.DIRECTORY_RECORD, row_tag="record")
 
 
-def _cut_files(cutter: Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        carried, rows, size = files.drop_columns("body"), [], 0
-        paths = files["file_path"].to_pylist() if "file_path" in files.schema.names else []
-        for file, (body, path) in enumerate(zip_longest(files["body"], paths, fillvalue="")):
-            for cut in _cuts_of(cutter, body.as_buffer() if body.is_valid else b"", path):
-                rows.append((file, *cut))
-                size += len(cut[1] or "")
-                if size >= BATCH_BYTES:
-                    yield _as_batch(carried, rows)
-                    rows, size = [], 0
-        if rows:
-            yield _as_batch(carried, rows)
-
-
-def _cuts_of(cutter: Cutter, content: pa.Buffer, path: str) -> Iterator[tuple]:
+def expand(
+    files: DataFrame,
+    cut: Callable[[pa.StructScalar], Iterator[dict]],
+    added: pa.Schema,
+    consumed: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that `cut` makes of each file, behind the file's columns that are not `consumed`.
+
+    They leave the task in batches of bounded bytes, however large the file is.
+    """
+
+    def as_batch(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
+        carried = batch.drop_columns(list(consumed)).take(origins)
+        columns = [*carried.columns, *pa.RecordBatch.from_pylist(rows, added).columns]
+        return pa.record_batch(columns, pa.schema([*carried.schema, *added]))
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, rows, size = [], [], 0
+            for number, file in enumerate(batch.to_struct_array()):
+                for row in cut(file):
+                    origins.append(number)
+                    rows.append(row)
+                    size += len(row.get("raw_record", "")) + _ROW_BYTES
+                    if size >= BATCH_BYTES:
+                        yield as_batch(batch, origins, rows)
+                        origins, rows, size = [], [], 0
+            if rows:
+                yield as_batch(batch, origins, rows)
+
+    schema = StructType([*files.drop(*consumed).schema, *from_arrow_schema(added)])
+    return files.mapInArrow(cut_all, schema)
+
+
+def numbered(records: Callable[[], Iterator[Record]], first: int = 1) -> Iterator[dict]:
+    """A row for each record, and then one with the `damage` that ended them, if any did."""
     damage = None
     try:
-        for number, record in enumerate(cutter(unpacked(content, path)), start=1):
-            yield number, *record, None
+        for number, (raw, standalone) in enumerate(records(), first):
+            yield {"record_no": number, "raw_record": raw, "standalone": standalone}
     except DamagedFile as error:
         damage = str(error)
-    yield None, None, None, damage
+    yield {"damage": damage}
 
 
-def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-    origins, *cuts = zip(*rows)
-    columns = [*files.take(list(origins)).columns, *map(list, cuts)]
-    return pa.record_batch(columns, pa.schema([*files.schema, *_CUTS]))
+def _cut_body(cutter: Cutter, file: pa.StructScalar) -> Iterator[dict]:
+    content = file["body"].as_buffer() if file["body"].is_valid else b""
+    name = file["file_path"].as_py() if "file_path" in file else ""
+    return numbered(lambda: cutter(unpacked(content, name)))
 
 
 def _plain_name(name: str) -> str:

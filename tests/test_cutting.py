@@ -4,11 +4,13 @@ import bz2
 import gzip
 import json
 import lzma
+import tracemalloc
 from random import Random
 
 import pyarrow as pa
 import pytest
 
+from recordflow.sources import cutting
 from recordflow.sources.cutting import DamagedFile, cut_json, cut_xml, unpacked
 
 
@@ -43,6 +45,44 @@ def test_json_elements_keep_their_exact_text():
     assert [record.raw for record in cut_json("items", [body.encode()])] == elements
 
 
+@pytest.mark.parametrize("size, held", [(1, 10_000), (5, 0), (23, 20), (10_000, 0)])
+def test_json_in_any_chunks_reads_as_in_python(monkeypatch, size, held):
+    monkeypatch.setattr(cutting, "HELD_CHARACTERS", held)
+    intact = (
+        '{"items": [0], "s": [1, {"t": ["é 😀 and a text of some length", [], {}]}], "items": '
+        '[{"DOI": "a\\ud83d\\ude00\\n", "n": [-1.5e+10, true, false]}, 12345678901234567890.5e1]}'
+    )
+    random, edits = Random(size), ["", "", *'{}[]",:\\x0 e\n', ', "items": 1', "]}"]
+    for _ in range(2000):
+        cut = random.randrange(len(intact) + 1)
+        body = intact[:cut] + random.choice(edits) + intact[cut + random.choice([0, 1, 5, 200]) :]
+        try:
+            items = json.loads(body).get("items")
+            expected = items if isinstance(items, list) else [], False
+        except ValueError:
+            expected = [], True
+        content = body.encode()
+        chunks = [content[start : start + size] for start in range(0, len(content), size)]
+        found, is_damaged = until_damage(lambda: cut_json("items", chunks))
+        assert (list(map(json.loads, found)), is_damaged) == expected, body
+
+
+@pytest.mark.parametrize("start, end, count", [("", "]}", 20_001), ("", "]", None), ("{x", "]}", None)])
+def test_the_memory_for_json_follows_the_record_and_not_the_file(start, end, count):
+    records = f'{{"text": "{"x" * 2000}"}}, ' * 20_000
+    body = f'{{"other": [{records}1], "items": [{start}{records}1{end}'
+    packed = gzip.compress(body.encode(), 1)
+    tracemalloc.start()
+    try:
+        found = sum(1 for _ in cut_json("items", unpacked(packed, "1.json.gz")))
+    except DamagedFile:
+        found = None
+    finally:
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert found == count and peak < 16_000_000 < len(body) / 5
+
+
 @pytest.mark.parametrize("size", [1, 7, 10_000])
 def test_xml_records_do_not_depend_on_the_chunks(size):
     records = ["<r a='>'>é<r>inner</r></r >", "<r/>", "<r><![CDATA[</r>]]></r>"]
