@@ -5,15 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.dates import utc_day
 from recordflow.functions.identifiers import clean_doi
 from recordflow.functions.titles import normalize_title
+from recordflow.operators.ranking import ascending_values
 from recordflow.operators.unions import stack
 from recordflow.plans.inputs import NEW_SINCE, Inputs
-from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY
+from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY, Feed
 from recordflow.plans.works.directory import load_directory
 from recordflow.plans.works.registry import history
 from recordflow.plans.works.repository import best_copies
+from recordflow.plans.works.schedule import ScheduledFeed
 from recordflow.plans.works.upkeep import apply_changes, upsert_works
+from recordflow.scratch import temporary_folder
+from recordflow.session import side_by_side
+from recordflow.sources.deliveries import restore_deliveries
 from recordflow.sources.formats import DIRECTORY_FILES
 from recordflow.sources.store import Warehouse
 
@@ -103,3 +109,20 @@ def registry_upsert(spark: SparkSession, data_dir: str, since: datetime = NEW_SI
     upsert_works(REGISTRY, earlier, warehouse)
     outcomes = apply_changes(REGISTRY, changes, warehouse)
     return outcomes.select("doi", "outcome", "record_id", "indexed_date", "title", "changes")
+
+
+def feed_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archived deliveries of each feed as weekly runs, and read back the stored log."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.for_session(spark)
+    week = F.trunc(utc_day(F.col("arrived_at")), "week")
+
+    def replay(feed: Feed) -> tuple[str, DataFrame]:
+        archive, scheduled = inputs.table(feed.table("files")), ScheduledFeed(feed, warehouse)
+        with temporary_folder(spark, "deliveries") as folder:
+            for monday in ascending_values(archive.select(week)):
+                restore_deliveries(archive.where(week == monday), folder, feed.files.extension)
+                scheduled.run(folder, monday.isoformat())
+        return feed.name, scheduled.log()
+
+    runs = stack(dict(side_by_side(spark, replay, FEEDS)), "feed")
+    return runs.withColumn("run", F.col("run").cast("date")).withColumnRenamed("run", "run_week")
