@@ -1,5 +1,7 @@
 """From a growing folder of files to a source's landing, versions and works tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,10 +13,14 @@ from recordflow.session import default_settings
 from recordflow.sources.deliveries import SMALL_FILE_SETTINGS, stream_deliveries
 from recordflow.sources.formats import is_record
 from recordflow.sources.store import Warehouse
-from recordflow.streaming.runner import FAILURES, WARNINGS, Stage, Streams, wait_for
+from recordflow.streaming.metrics import FAILURES, WARNINGS
+from recordflow.streaming.runner import Stage, Streams, wait_for
+from recordflow.streaming.watermark import keep_recent_versions
 
 
-def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
+def run_feed(
+    feed: Feed, folder: str, streams: Streams, watermark: timedelta | None = None
+) -> dict[str, int]:
     """Take the new files of `folder` through all three tables.
 
     Files are parsed once, into the landing table, which the two other stages follow. Returns how
@@ -30,7 +36,7 @@ def run_feed(feed: Feed, folder: str, streams: Streams) -> dict[str, int]:
             warehouse.path(feed.table("landing"))
         )
         works = keep_works(feed, records, streams, origin="landing")
-        return wait_for(landing, works, keep_versions(feed, records, streams, origin="landing"))
+        return wait_for(landing, works, keep_versions(feed, records, streams, "landing", watermark))
 
 
 def land(feed: Feed, folder: str, streams: Streams) -> Stage:
@@ -39,30 +45,40 @@ def land(feed: Feed, folder: str, streams: Streams) -> Stage:
     Besides its declared fields, a record keeps its `file_id`, `record_no`, `raw_record` and the
     time it `landed_at`.
     """
+    if streams.warehouse.table(feed.table("landing")).exists():
+        raise ValueError(f"The {feed.name} feed of this warehouse runs on a schedule.")
     cuts = feed.files.cut(stream_deliveries(streams.warehouse.spark, folder, streams.pace))
-    # At most one text for each file of a portion, whose names the job holds anyway.
-    complaints = F.collect_list(F.concat("file_path", F.lit(" "), "damage")).alias("damaged")
-    records = feed.files.parsed(cuts.observe(WARNINGS, complaints).where(is_record()))
+    example = F.min(F.concat(F.lit(". For example, "), "file_path", F.lit(" "), "damage"))
+    complaint = F.concat(F.lit("Damaged files: "), F.count("damage"), example).alias("damaged")
+    records = feed.files.parsed(cuts.observe(WARNINGS, complaint).where(is_record()))
     landed = records.withColumn("landed_at", F.current_timestamp()).drop("file_path", "damage")
     return streams.append(feed.table("landing"), landed)
 
 
 def read_landing(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """The landed records, with their declared fields only."""
-    reader = warehouse.spark.read.schema(_landing_schema(feed))
-    return reader.parquet(warehouse.path(feed.table("landing")))
+    return _landed(feed, warehouse, _landing_schema(feed))
 
 
 def read_raw_records(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """`read_landing` with each record's `record_no` and its `raw_record`, as it was delivered."""
     schema = _landing_schema(feed).add("record_no", "integer").add("raw_record", "string")
-    return warehouse.spark.read.schema(schema).parquet(warehouse.path(feed.table("landing")))
+    return _landed(feed, warehouse, schema)
 
 
 def keep_versions(
-    feed: Feed, records: DataFrame, streams: Streams, origin: str = "records"
+    feed: Feed,
+    records: DataFrame,
+    streams: Streams,
+    origin: str = "records",
+    watermark: timedelta | None = None,
 ) -> Stage:
-    """Append the versions not seen before, however long ago. Each `origin` has its own progress."""
+    """Append the versions not seen before, however long ago. Each `origin` has its own progress.
+
+    A `watermark` spares the versions within that time of the newest their lookup in the table.
+    """
+    if watermark is not None:
+        return keep_recent_versions(feed, records, streams, watermark, origin)
     return streams.each_portion(
         feed.table(f"{origin}_to_versions"),
         records,
@@ -79,5 +95,13 @@ def keep_works(feed: Feed, records: DataFrame, streams: Streams, origin: str = "
     )
 
 
+def _landed(feed: Feed, warehouse: Warehouse, schema: StructType) -> DataFrame:
+    """The landing table, whether scheduled runs or a stream have written it."""
+    table = warehouse.table(feed.table("landing"))
+    if table.exists():
+        return table.read().select(schema.names)
+    return warehouse.spark.read.schema(schema).parquet(table.path)
+
+
 def _landing_schema(feed: Feed) -> StructType:
     return feed.files.records_schema().add("landed_at", "timestamp")

@@ -4,9 +4,12 @@ Every function takes a session and the folder of the input tables, and works in
 that lasts as long as the session. The command line runs the same jobs on a lasting one.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordflow.operators.unions import stack
+from recordflow.operators.unions import stack, union_all
 from recordflow.plans.catalogue.merge import MERGED_TABLE
 from recordflow.plans.catalogue.update import MERGED_FEEDS
 from recordflow.plans.harvest.fetchers import RecordedPages
@@ -20,7 +23,9 @@ from recordflow.session import side_by_side
 from recordflow.sources.store import Warehouse
 from recordflow.streaming import catalogue, feeds, monitors
 from recordflow.streaming.harvest import keep_harvesting
+from recordflow.streaming.metrics import stream_totals
 from recordflow.streaming.runner import Streams, wait_for
+from recordflow.streaming.withdrawals import Withdrawals, keep_withdrawals
 
 
 def registry_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +102,39 @@ def registry_works_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_works(REGISTRY, streams.warehouse)
 
 
+def feed_stream_totals(
+    spark: SparkSession, data_dir: str, watermark: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Stream each feed's records, with a watermark on its versions, and reconcile the totals.
+
+    `records` and `dropped` come from the streams' stored metrics, the rest from the stored tables.
+    """
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+
+    def totals(feed: Feed) -> tuple[str, DataFrame]:
+        records, warehouse = inputs.record_stream(feed), streams.warehouse
+        versions = feeds.keep_versions(feed, records, streams, watermark=watermark)
+        wait_for(feeds.keep_works(feed, records, streams), versions)
+        reported = stream_totals(warehouse).where(F.col("stream") == feed.table("records_to_works"))
+        counts = [
+            reported.selectExpr("input_rows AS records", "failed_rows AS dropped"),
+            versions_table(feed, warehouse).read().agg(F.count("*").alias("versions")),
+            stored_works(feed, warehouse).agg(F.count("*").alias("works")),
+        ]
+        return feed.name, union_all(counts)
+
+    counts = stack(dict(side_by_side(spark, totals, FEEDS)), "feed")
+    sums = counts.groupBy("feed").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    return sums.where("records > 0")
+
+
+def repository_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each withdrawn identifier, with how many of its records were erased and if it is back."""
+    inputs, streams = Inputs(spark, data_dir), _streams(spark)
+    wait_for(keep_withdrawals(inputs.stream(REPOSITORY.table("records")), streams))
+    return Withdrawals(streams.warehouse).register().read()
+
+
 def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after taking the new files of both sources on top of what has landed."""
     inputs, streams = Inputs(spark, data_dir), _streams(spark)

@@ -1,21 +1,21 @@
 """Starting streaming queries, and waiting for them while collecting what they counted."""
 
-import logging
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from recordflow.session import default_settings
 from recordflow.sources.filesystem import Location
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import Pace
+from recordflow.streaming.metrics import Recorder
 
-# Applied to streams unless the session says otherwise. State never expires, so it is
+# Applied to streams unless the session says otherwise. Most state never expires, so it is
 # kept off the heap; sessions are merged in each task before a hot key's rows are shuffled.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,49 +24,28 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-POLL_SECONDS = 1
-# The names under which a query can observe counts of failed rules, and a list of texts to log.
-FAILURES, WARNINGS = "failures", "warnings"
+# How long to wait for a query at a time, and for its last report once it has ended.
+POLL_SECONDS, REPORT_SECONDS = 1, 60
 
-logger = logging.getLogger(__name__)
 _starting = Lock()
 
 
 @dataclass
 class Stage:
-    """A running query and the sums of the counts that it has observed."""
+    """A running query and the listener that stores its metrics."""
 
     query: StreamingQuery
+    recorder: Recorder
     on_end: Callable[[], None] = lambda: None
-    counts: Counter = field(default_factory=Counter)
-    _counted_batch: int = -1
-    _last_report: str | None = None
 
     def poll(self) -> bool:
-        """Wait a moment, note new counts and tell whether the query has ended. Raises its error."""
+        """Wait a moment and tell whether the query has ended. Raises its error."""
         ended = self.query.awaitTermination(POLL_SECONDS)
-        latest = self.query.lastProgress
-        if latest and latest.timestamp != self._last_report:
-            self._last_report = latest.timestamp
-            self._add_new_counts()
         if ended:
+            self.recorder.has_ended.wait(REPORT_SECONDS)
             self.on_end()
         return ended
 
-    def _add_new_counts(self) -> None:
-        for progress in self.query.recentProgress:
-            if progress.batchId > self._counted_batch and progress.observedMetrics:
-                self._counted_batch = progress.batchId
-                self._note(progress.name, progress.observedMetrics)
-
-    def _note(self, name: str, observed: Mapping[str, Row]) -> None:
-        for warning in observed[WARNINGS][0] if WARNINGS in observed else ():
-            logger.warning("%s", warning)
-        if FAILURES in observed:
-            self.counts.update(observed[FAILURES].asDict())
-            level = logging.WARNING if self.counts.total() else logging.INFO
-            logger.log(level, "%s: failures per rule: %s", name, dict(self.counts))
-
 
 @dataclass(frozen=True)
 class Streams:
@@ -78,7 +57,7 @@ class Streams:
     def append(self, name: str, rows: DataFrame) -> Stage:
         """Append each row exactly once to the Parquet table `name`, which others can follow."""
         sink = rows.writeStream.format("parquet").option("path", self.warehouse.path(name))
-        return Stage(self._start(name, sink))
+        return Stage(*self._start(name, sink))
 
     def each_portion(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
@@ -94,17 +73,23 @@ class Streams:
                 handle(spark.createDataFrame([], rows.schema))
 
         sink = rows.writeStream.outputMode(mode).foreachBatch(lambda portion, _: handle(portion))
-        return Stage(self._start(name, sink), handle_lack_of_input)
+        return Stage(*self._start(name, sink), handle_lack_of_input)
 
-    def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:
+    def _start(self, name: str, sink: DataStreamWriter) -> tuple[StreamingQuery, Recorder]:
         spark, progress = self.warehouse.spark, self.warehouse.progress_of(name)
         named = sink.queryName(progress).option("checkpointLocation", progress)
+        recorder = Recorder(self.warehouse, name)
         with _starting, default_settings(spark, STATE_SETTINGS):
-            return named.trigger(**self.pace.trigger_options()).start()
+            spark.streams.addListener(recorder)
+            try:
+                return named.trigger(**self.pace.trigger_options()).start(), recorder
+            except Exception:
+                spark.streams.removeListener(recorder)
+                raise
 
 
 def wait_for(*stages: Stage) -> dict[str, int]:
-    """Run the stages to their end and return their counts. If one fails, all are stopped."""
+    """Run the stages to their end and count this run's failed rules. If one fails, all stop."""
     running = list(stages)
     try:
         while running:
@@ -112,14 +97,22 @@ def wait_for(*stages: Stage) -> dict[str, int]:
     finally:
         for stage in running:
             stage.query.stop()
-    return {name: count for stage in stages for name, count in stage.counts.items()}
+    failures = Counter()
+    for stage in stages:
+        failures.update(stage.recorder.failures)
+    return dict(failures)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream of flat, narrow rows, the first time it comes.
+    """Each distinct row of a stream of flat, narrow rows, the first time it comes."""
+    return thinned(rows).dropDuplicates()
+
+
+def thinned(rows: DataFrame) -> DataFrame:
+    """Flat, narrow rows without the copies that lie within one batch of a task.
 
-    A streaming `dropDuplicates` has no step before its shuffle, so all copies of a row would go to
-    one task. Copies are therefore first removed within each batch that a task reads.
+    Dropping duplicates from a stream has no step before its shuffle, so all copies of a row would
+    otherwise go to one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,4 +120,4 @@ def first_sightings(rows: DataFrame) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+    return rows.mapInArrow(thin, rows.schema)

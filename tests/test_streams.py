@@ -6,9 +6,11 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,10 +22,13 @@ from recordflow.plans.harvest.runs import RESULTS_TABLE, Harvester
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
 from recordflow.plans.works.upkeep import stored_works, versions_table, works_table
+from recordflow.sources.store import Table
 from recordflow.sources.tables import Pace, stream_table
-from recordflow.streaming import catalogue, feeds, monitors, queries
+from recordflow.streaming import catalogue, feeds, monitors, queries, watermark
 from recordflow.streaming.harvest import keep_harvesting
+from recordflow.streaming.metrics import portion_reports, stream_totals
 from recordflow.streaming.runner import Streams, wait_for
+from recordflow.streaming.withdrawals import Withdrawals, keep_withdrawals
 from tests.brute_force import as_records, landed_rows
 from tests.support import assert_same_rows, dicts, specified
 
@@ -99,7 +104,105 @@ def test_works(drip, warehouse, odd_dir, odd_tables):
         lambda inputs, streams: feeds.keep_works(REGISTRY, *inputs, streams), "registry_records"
     )
     assert_same_rows(stored_works(REGISTRY, warehouse), specified("registry_works", odd_dir))
-    assert counts == {"valid_DOI": odd_tables["registry_records"]["doi"].null_count}
+    records = odd_tables["registry_records"]
+    assert counts == {"valid_DOI": records["doi"].null_count}
+    totals = stream_totals(warehouse).select("portions", "input_rows", "failed_rows")
+    assert totals.collect() == [(3, len(records), records["doi"].null_count)]
+
+
+def test_versions_with_a_watermark(drip, warehouse, odd_dir):
+    def start(inputs, streams):
+        return feeds.keep_versions(BIOMED, *inputs, streams, watermark=timedelta(days=400))
+
+    drip(start, "biomed_records")
+    versions = versions_table(BIOMED, warehouse).read()
+    assert_one_record_per_version(BIOMED, versions, specified("arrivals", odd_dir))
+
+
+def test_a_watermark_bounds_the_state_and_only_late_versions_are_looked_up(
+    spark, warehouse, odd_tables, tmp_path, monkeypatch, settings
+):
+    def noting(feed, versions, table):
+        looked_up.extend(row.doi for row in versions.select("doi").collect())
+        return unstored(feed, versions, table)
+
+    def deliver(day):
+        # Ten versions of the day, those of the day before again, and two that are long overdue.
+        made = [(f"d{number}", day - age) for number in range(10) for age in (0, 1)]
+        made += [("late", -100), (f"late{day}", -100)]
+        rows = [
+            {"doi": doi, "indexed": {"date_time": datetime(2024, 1, 1, tzinfo=UTC) + timedelta(n)}}
+            for doi, n in made
+        ]
+        table = pa.Table.from_pylist(rows, odd_tables["registry_records"].schema)
+        pq.write_table(table, tmp_path / "records" / f"{day}.parquet")
+        os.utime(tmp_path / "records" / f"{day}.parquet", (0, time.time() - 100 + day))
+        delivered.update(made)
+
+    looked_up, delivered, unstored = [], set(), watermark.unstored
+    monkeypatch.setattr(watermark, "unstored", noting)
+    settings({"spark.sql.shuffle.partitions": "2"})
+    (tmp_path / "records").mkdir()
+    streams = Streams(warehouse, Pace(files=1))
+    for days in (range(8), [8]):
+        assert all(doi.startswith("late") for doi in looked_up)
+        for day in days:
+            deliver(day)
+        records = stream_table(spark, str(tmp_path), "records", streams.pace)
+        wait_for(feeds.keep_versions(REGISTRY, records, streams, watermark=timedelta(hours=12)))
+
+    assert versions_table(REGISTRY, warehouse).read().count() == len(delivered) == 110
+    assert 0 < max(report.state_rows for report in portion_reports(warehouse).collect()) <= 32
+    assert portion_reports(warehouse).where("input_rows > 0").count() == 9
+
+
+def test_withdrawals(drip, warehouse, odd_dir, odd_tables):
+    drip(lambda inputs, streams: keep_withdrawals(*inputs, streams), "repository_records")
+    tables, expected = Withdrawals(warehouse), specified("repository_withdrawals", odd_dir)
+    assert_same_rows(tables.register().read(), expected)
+    gone = {row["identifier"] for row in dicts(expected) if row["status"] == "withdrawn"}
+    works = dicts(specified("repository_works", odd_dir))
+    stored = tables.works().read().select(list(works[0]))
+    assert_same_rows(stored, [work for work in works if work["identifier"] not in gone])
+    erased = sum(expected["erased_records"].to_pylist())
+    assert tables.landing().read().count() == len(odd_tables["repository_records"]) - erased
+
+
+def test_a_withdrawal_outlasts_a_stop_and_late_deliveries_until_a_newer_version(
+    spark, warehouse, odd_tables, monkeypatch
+):
+    def apply(*records):
+        rows = [
+            {
+                "record_id": number,
+                "header": {"identifier": "a", "datestamp": day and datetime(2024, 1, day, tzinfo=UTC)},
+                "metadata": title and {"dc": {"title": [title]}},
+            }
+            for number, day, title in records
+        ]
+        schema = odd_tables["repository_records"].schema
+        tables.apply(spark.createDataFrame(pa.Table.from_pylist(rows, schema)))
+        landed = sorted(row.record_id for row in tables.landing().read().collect())
+        titles = [work.title for work in tables.works().read().collect()]
+        return landed, titles, [row[2:] for row in tables.register().read().collect()]
+
+    def stopping(table, *arguments, **options):
+        if table.path.endswith("works"):
+            raise InterruptedError
+        merge(table, *arguments, **options)
+
+    tables, merge = Withdrawals(warehouse), Table.merge
+    assert apply((1, 1, "first")) == ([1], ["first"], [])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "merge", stopping)
+        apply((2, 5, None))
+    assert apply((2, 5, None)) == ([2], [], [("withdrawn", 1, 0, None)])
+    late_and_new = (3, 5, "tied"), (4, None, "undated"), (6, 6, "again"), (5, 6, "back")
+    assert apply(*late_and_new) == ([2, 5, 6], ["back"], [("reinstated", 3, 2, 5)])
+
+    stale = {Path(folder.removeprefix("file:")) for folder in tables.purge()}
+    (left,) = set(Path(tables.landing().path).iterdir()) - stale
+    assert spark.read.parquet(str(left)).count() == 3
 
 
 @pytest.mark.parametrize(
