@@ -13,7 +13,7 @@ from recordflow.functions.text import full_name
 from recordflow.operators.linking import Completeness, survivorship
 from recordflow.operators.ranking import best_per_key
 from recordflow.plans.catalogue.links import biomed_keys, doi_key, link, registry_keys
-from recordflow.plans.works import BIOMED, REGISTRY
+from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.sources.store import Table, Warehouse
 from recordflow.sources.tables import read_table
 
@@ -55,13 +55,13 @@ def conform_biomed(works: DataFrame) -> DataFrame:
 
 def candidates(biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
     """Every linked pair and every unlinked work as a combined and scored row."""
-    links = link(_scored_biomed_keys(biomed_works), _scored_registry_keys(registry_works))
+    links = link(*scored_keys(biomed_works, registry_works))
     return _fill_in(links, biomed_works, registry_works).select("registry_doi", *MERGED_COLUMNS)
 
 
 def merge_works(biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
     """The best of the `candidates` for each lower-cased DOI, and for each pmid left without one."""
-    chosen = _best_links(_scored_biomed_keys(biomed_works), _scored_registry_keys(registry_works))
+    chosen = best_links(*scored_keys(biomed_works, registry_works))
     return _fill_in(chosen, biomed_works, registry_works).select(*MERGED_COLUMNS)
 
 
@@ -84,12 +84,15 @@ def merged_work_key() -> Column:
     return work_key(F.col("doi"), F.col("pmid")).alias("work_key")
 
 
-def _scored_biomed_keys(works: DataFrame) -> DataFrame:
-    return biomed_keys(works, _filled(_biomed_fields()).alias("biomed_filled"))
+def scored_keys(biomed_works: DataFrame, registry_works: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the works of both sources are linked on, with a mask of the fields that each fills."""
+    return scored_keys_of(BIOMED, biomed_works), scored_keys_of(REGISTRY, registry_works)
 
 
-def _scored_registry_keys(works: DataFrame) -> DataFrame:
-    return registry_keys(works, _filled(_registry_fields()).alias("registry_filled"))
+def scored_keys_of(feed: Feed, works: DataFrame, *more: Column) -> DataFrame:
+    if feed is BIOMED:
+        return biomed_keys(works, _filled(_biomed_fields()).alias("biomed_filled"), *more)
+    return registry_keys(works, _filled(_registry_fields()).alias("registry_filled"), *more)
 
 
 def _filled(fields: dict[str, Column]) -> Column:
@@ -97,7 +100,7 @@ def _filled(fields: dict[str, Column]) -> Column:
     return QUALITY.mask(fields | {"authors": F.col("authors.family")})
 
 
-def _best_links(biomed: DataFrame, registry: DataFrame) -> DataFrame:
+def best_links(biomed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per work, the link with the highest score, then the lowest pmid and registry DOI.
 
     Among biomedical works that share a key and fill the same fields, only the lowest pmid can be

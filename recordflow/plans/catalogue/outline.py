@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.plans.catalogue.merge import merge_works
-from recordflow.plans.works import BIOMED, REGISTRY
+from recordflow.plans.works import BIOMED, REGISTRY, Feed
 
 
 def merge_outline(biomed_records: DataFrame, registry_records: DataFrame) -> DataFrame:
@@ -20,17 +20,21 @@ def outline_works(
     biomed_records: DataFrame, registry_records: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The biomedical and the registry works, emptied in that way."""
+    biomed = BIOMED.works(outline_records(BIOMED, biomed_records))
+    return biomed, REGISTRY.works(outline_records(REGISTRY, registry_records))
+
+
+def outline_records(feed: Feed, records: DataFrame) -> DataFrame:
+    if feed is REGISTRY:
+        emptied = {"abstract": _empty_text(F.col("abstract")), "author": _empty_list("author")}
+        return records.withColumns(emptied)
     sections, authors = "article.abstract.abstracttext", "article.authorlist.author"
     citation = (
         F.col("medlinecitation")
         .withField(sections, F.transform(f"medlinecitation.{sections}", _empty_text))
         .withField(authors, _empty_list(f"medlinecitation.{authors}"))
     )
-    biomed = biomed_records.withColumn("medlinecitation", citation)
-    registry = registry_records.withColumns(
-        {"abstract": _empty_text(F.col("abstract")), "author": _empty_list("author")}
-    )
-    return BIOMED.works(biomed), REGISTRY.works(registry)
+    return records.withColumn("medlinecitation", citation)
 
 
 def _empty_text(text: Column) -> Column:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.plans.catalogue import clusters, links, merge, reports
+from recordflow.plans.catalogue.additions import add_works
+from recordflow.plans.catalogue.alignment import align_authors
 from recordflow.plans.catalogue.fuzzy import near_title_links
+from recordflow.plans.catalogue.lineage import trace
 from recordflow.plans.catalogue.locations import access_status, locate
 from recordflow.plans.catalogue.update import MERGED_FEEDS, build_catalogue, update_catalogue
 from recordflow.plans.inputs import NEW_SINCE, Inputs
@@ -124,6 +127,23 @@ def open_access_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_status(catalogue, locations)
 
 
+def catalogue_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works that only repositories or the directory hold, with their number of copies."""
+    inputs = Inputs(spark, data_dir)
+    locations = inputs.works(REPOSITORY), inputs.directory_articles()
+    return add_works(inputs.catalogue_outline(), *locations, Warehouse.for_session(spark)).read()
+
+
+def author_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors of linked works in pairs, with the ORCIDs and affiliations that this recovers."""
+    return align_authors(*_works(spark, data_dir))
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each landed registry and biomedical record, and the works that it leads to."""
+    return trace(*map(Inputs(spark, data_dir).records, MERGED_FEEDS))
+
+
 def work_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works of all three feeds in clusters connected through shared DOIs or titles."""
     biomed, registry = _works(spark, data_dir)

@@ -1,11 +1,14 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from recordflow.cli import available_queries
 from recordflow.session import build_session
 from recordflow.sources.store import Warehouse
 from tests.odd_tables import build_odd_tables, write_tables
+from tests.support import assert_same_rows
 
 # On tiny tables, the JVM's optimising compiler and default collector cost more than they save.
 QUICK_JVM = (
@@ -81,3 +84,23 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def given(spark, odd_tables, tmp_path):
+    """Writes the input tables, and returns a function that checks the rows of a query on them."""
+
+    def write(**tables):
+        inputs = {}
+        for name, table in odd_tables.items():
+            rows = [{"record_id": n, **row} for n, row in enumerate(tables.get(name, []))]
+            inputs[name] = pa.Table.from_pylist(rows, table.schema)
+        folder = write_tables(inputs, tmp_path)
+
+        def expect(query, *rows, **options):
+            found = available_queries()[query](spark, folder, **options)
+            assert_same_rows(found, [dict(zip(found.columns, row, strict=True)) for row in rows])
+
+        return expect
+
+    return write

@@ -145,6 +145,12 @@ def test_copies_are_attached_to_their_works(spark, data_dir):
     assert sorted(QUERIES["open_access_status"](spark, data_dir).collect()) == sorted(statuses)
 
 
+def test_works_that_only_locations_hold_are_added(spark, data_dir):
+    expected = specified("added_works", data_dir, directory_articles=directory_articles(data_dir))
+    assert len(expected) > 0
+    assert_same_rows(QUERIES["catalogue_additions"](spark, data_dir), expected)
+
+
 def test_json_validity_agrees_with_python_on_randomly_damaged_files(spark):
     # A made-up file, damaged on purpose by one or two random edits.
     intact = '{"s": [1, {"t": "u"}], "items": [{"DOI": "a\\n", "n": [-1.5, true]}, {}], "z": null}'

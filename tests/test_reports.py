@@ -16,26 +16,6 @@ NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 TICK, MINUTE = timedelta(microseconds=1), timedelta(minutes=1)
 
 
-@pytest.fixture
-def given(spark, odd_tables, tmp_path):
-    """Writes the input tables, and returns a function that checks the rows of a query on them."""
-
-    def write(**tables):
-        inputs = {}
-        for name, table in odd_tables.items():
-            rows = [{"record_id": n, **row} for n, row in enumerate(tables.get(name, []))]
-            inputs[name] = pa.Table.from_pylist(rows, table.schema)
-        folder = write_tables(inputs, tmp_path)
-
-        def expect(query, *rows, **options):
-            found = QUERIES[query](spark, folder, **options)
-            assert_same_rows(found, [dict(zip(found.columns, row, strict=True)) for row in rows])
-
-        return expect
-
-    return write
-
-
 def work(doi, created=None, cites=(), **fields):
     references = [{"doi": cited} for cited in cites]
     return {"doi": doi, "created": {"date_time": created}, "reference": references, **fields}
