@@ -5,7 +5,7 @@ another. Its number stays in the table and leads to the work that its pmid now b
 """
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,16 @@ from recordflow.operators.joins import skew_join
 from recordflow.operators.ranking import ascending_values
 from recordflow.operators.totals import with_totals_before
 from recordflow.operators.unions import union_all
-from recordflow.plans.catalogue.links import biomed_keys, registry_keys
-from recordflow.plans.catalogue.merge import merge_works
-from recordflow.plans.catalogue.outline import outline_works
+from recordflow.operators.upsert import effective, judge_changes
+from recordflow.plans.catalogue.links import doi_key
+from recordflow.plans.catalogue.merge import best_links, scored_keys_of
+from recordflow.plans.catalogue.outline import outline_records
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
+from recordflow.plans.works.feed import precedence
 from recordflow.scratch import temporary_folder, written
 from recordflow.session import side_by_side
-from recordflow.sources.store import Table
+from recordflow.sources.filesystem import Location
+from recordflow.sources.store import Table, Warehouse
 
 WORK_IDS_TABLE = "work_ids"
 # A work's pmid in its last release is kept so that it can be followed once it has vanished.
@@ -32,31 +35,40 @@ WORK_IDS = """
 
 
 def add_releases(records: Mapping[Feed, DataFrame], table: Table) -> None:
-    """Add the release of each month in which records landed, from the table's last release on.
+    """Add the release of each month in which records landed, from the last one begun on.
 
-    That one is made again, since its month may not have been over.
+    That one is made again, since its month may not have been over. A release reads only its own
+    month's records. It upserts them into works tables beside the table of numbers, which hold just
+    what linking needs: about a hundred bytes a work.
     """
+    spark, state = table.spark, Warehouse(table.spark, f"{table.path}_state")
     if not table.exists():
-        table.replace(table.spark.createDataFrame([], WORK_IDS).limit(0))
-    latest = table.read().agg(F.max("last_release")).first()[0]
-    months = union_all(rows.select(_month()) for rows in records.values())
-    for month in ascending_values(months.where(F.col("month") >= latest) if latest else months):
-        landed = {feed: rows.where(_month() <= F.lit(month)) for feed, rows in records.items()}
-        add_release(*outline_works(landed[BIOMED], landed[REGISTRY]), month, table)
-
-
-def add_release(
-    biomed_works: DataFrame, registry_works: DataFrame, month: date, table: Table
-) -> None:
-    """Number the new works of a release, and redirect the numbers of those that it lacks."""
+        table.replace(spark.createDataFrame([], WORK_IDS).limit(0))
+    begun = Location(spark, state.path("begun")).glob("[0-9]*")
+    if begun:
+        since = _start_of(date.fromisoformat(begun[-1].rpartition("/")[2]))
+        records = {feed: rows.where(F.col("landed_at") >= since) for feed, rows in records.items()}
+
+    for month in ascending_values(union_all(rows.select(_month()) for rows in records.values())):
+        Location(spark, state.path(f"begun/{month}")).touch()
+        start, end = _start_of(month), _start_of(month + timedelta(days=31))
+        in_month = (F.col("landed_at") >= start) & (F.col("landed_at") < end)
+        landed = [(feed, records[feed].where(in_month), state) for feed in (BIOMED, REGISTRY)]
+        add_release(*side_by_side(spark, lambda job: _current_keys(*job), landed), month, table)
+
+
+def add_release(biomed: DataFrame, registry: DataFrame, month: date, table: Table) -> None:
+    """Number the new works of a release, and redirect the numbers of those that it lacks.
+
+    The works of the release are given as their `scored_keys`.
+    """
     stored = table.read()
     count, latest = stored.agg(F.count("*"), F.max("last_release")).first()
     if latest and month < latest:
         return
     with temporary_folder(table.spark, "release") as folder:
-        slim = [works.drop("references", "funder") for works in (biomed_works, registry_works)]
-        biomed, registry = side_by_side(table.spark, lambda works: written(works, folder), slim)
-        released = merge_works(biomed, registry).select(_work(F.lower("doi")), "pmid")
+        biomed, registry = side_by_side(table.spark, lambda keys: written(keys, folder), [biomed, registry])
+        released = best_links(biomed, registry).select(_work(doi_key()), "pmid")
         known = stored.withColumn("work", _work(F.col("doi"))).drop("doi", "pmid")
         both = known.join(released.withColumn("release", F.lit(month)), "work", "full")
         is_held = F.col("release").isNotNull()
@@ -75,6 +87,24 @@ def add_release(
         table.replace(followed.withColumn("current_id", current).select(stored.columns))
 
 
+def _current_keys(feed: Feed, records: DataFrame, state: Warehouse) -> DataFrame:
+    """Upsert the scored keys of a month's records, and give those of all works so far."""
+    standing = F.struct(*precedence(F.col(feed.work_version_name))).alias("standing")
+    keys = scored_keys_of(feed, feed.traced_works(outline_records(feed, records)), standing)
+    ids = keys.columns[:1]
+    table = state.table(feed.table("keys"), *ids)
+    with temporary_folder(state.spark, "keys") as folder:
+        if table.exists():
+            keys = written(keys, folder)
+            keys = effective(judge_changes(table.matching(keys, ids), keys, ids, ["standing"]))
+        table.merge(keys, ids)
+    return table.read().drop("standing")
+
+
+def _start_of(month: date) -> datetime:
+    return datetime(month.year, month.month, 1, tzinfo=UTC)
+
+
 def _month() -> Column:
     return F.trunc(utc_day(F.col("landed_at")), "month").alias("month")
 
@@ -91,9 +121,8 @@ def _numbered(rows: DataFrame, count: int, folder: str) -> DataFrame:
     return rows.where(~is_new).unionByName(new)
 
 
-def _successors(held: DataFrame, biomed_works: DataFrame, registry_works: DataFrame) -> DataFrame:
+def _successors(held: DataFrame, biomed: DataFrame, registry: DataFrame) -> DataFrame:
     """For each pmid, the lowest number among the works that it is linked to, or its own."""
-    biomed, registry = biomed_keys(biomed_works), registry_keys(registry_works)
     by_doi = held.select("doi", "work_id").dropna().toDF("biomed_key", "by_doi")
     free = registry.withColumnRenamed("registry_key", "biomed_key").join(
         biomed.select("biomed_key").distinct(), "biomed_key", "left_anti"

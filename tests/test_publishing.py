@@ -1,7 +1,7 @@
 import gzip
 import json
 from collections import Counter, defaultdict
-from datetime import UTC, date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -126,7 +126,10 @@ def test_further_and_repeated_releases_renumber_nothing(
     spark, warehouse, odd_dir, odd_tables, tmp_path
 ):
     earlier = write_tables(landed_until(odd_tables, date(2024, 1, 1)), tmp_path)
-    for source in (earlier, odd_dir, odd_dir):
+    # Once the later months are released, the records of the first are no longer needed.
+    since_may = pc.field("landed_at") >= datetime(2024, 5, 1, tzinfo=UTC)
+    later = {name: odd_tables[name].filter(since_may) for name in RECORD_TABLES}
+    for source in (earlier, odd_dir, write_tables(later, tmp_path / "later")):
         main(["release", "--source", source, "--warehouse", warehouse.root], spark)
     stored = warehouse.table(WORK_IDS_TABLE).read().drop("last_pmid")
     assert_same_rows(stored, numbered_release_by_release(odd_tables))
