@@ -29,9 +29,14 @@ WIDESPREAD_SHARE, CIRCLE_WORKS = 0.01, 20
 _MENTION = ["doi", "author_no"]
 
 
-def disambiguate(works: DataFrame) -> DataFrame:
-    """A `person_id` for each author with a family name. Held-out ORCIDs are treated as missing."""
-    mentions = checkpointed(_mentions(works))
+def disambiguate(works: DataFrame, signature_size: int | None = SIGNATURE_SIZE) -> DataFrame:
+    """A `person_id` for each author with a family name. Held-out ORCIDs are treated as missing.
+
+    A list of n co-authors counts through a signature of `signature_size` of them. Two works that
+    share s of them are then tied with a chance of at least 1 - (1 - signature_size / n) ** s. With
+    None every co-author counts, at a cost that is quadratic in the length of each list.
+    """
+    mentions = checkpointed(_mentions(works, signature_size))
     is_named, has_orcid = F.col("name").isNotNull(), F.col("orcid").isNotNull()
     by_orcid = mentions.where(~is_named & has_orcid).withColumn("label", F.col("orcid"))
     settled = checkpointed(union_all([_settle_full_names(mentions.where(is_named)), by_orcid]))
@@ -46,13 +51,14 @@ def disambiguate(works: DataFrame) -> DataFrame:
     return union_all([settled, voted]).select(*_MENTION, person)
 
 
-def _mentions(works: DataFrame) -> DataFrame:
+def _mentions(works: DataFrame, signature_size: int | None) -> DataFrame:
     """Each mention's name keys, and its `context` as hashes.
 
     The context is the work's signature without the mention's own name, every piece of its
     affiliations, and the initials of its given names if it has several.
     """
-    signed = works.select("doi", "authors", F.explode(F.array(_signature())).alias("signature"))
+    signature = F.explode(F.array(_signature(signature_size))).alias("signature")
+    signed = works.select("doi", "authors", signature)
     entries = signed.select("doi", "signature", F.posexplode("authors").alias("index", "author"))
     author = F.col("author")
     orcid = bare_orcid(author["orcid"])
@@ -85,14 +91,14 @@ def _mentions(works: DataFrame) -> DataFrame:
     )
 
 
-def _signature() -> Column:
+def _signature(size: int | None) -> Column:
     """A MinHash signature of a work's whole author list: the least hashes of its family names.
 
     It holds all names of an ordinary work. A consortium's thousands take part alike, wherever they
     stand, and two of its works share a signature hash almost surely, without millions of pairs.
     """
     hashes = F.array_sort(F.array_distinct(_hashed(_squeezed(F.col("authors.family")))))
-    return F.slice(hashes, 1, SIGNATURE_SIZE)
+    return hashes if size is None else F.slice(hashes, 1, size)
 
 
 def _squeezed(texts: Column) -> Column:

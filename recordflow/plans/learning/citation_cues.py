@@ -38,7 +38,7 @@ AUTHOR_CUE = (
     r"(\p{L}[\p{L}\p{M}'’-]*+(?: (?!et al|and )\p{L}[\p{Ll}\p{M}][\p{L}\p{M}'’-]*+){0,3}+)"
 )
 
-# A title or an abbreviated journal may run over this many clauses.
+# Runs of up to this many clauses are looked up. A longer name is found by its opening.
 CLAUSES_PER_PHRASE = 6
 
 _CLAUSE_END = r"""[.?!,;:"“”()]| (?=\d)"""
@@ -64,6 +64,15 @@ def phrases(text: Column) -> Column:
 
         return F.array_distinct(F.flatten(F.transform(clauses, starting)))
 
+    return computed_once(_clauses(text), runs)
+
+
+def opening(name: Column) -> Column:
+    """The phrase with which a title or journal starts; all of it, unless it has many clauses."""
+    return F.array_join(F.slice(_clauses(name), 1, CLAUSES_PER_PHRASE), "")
+
+
+def _clauses(text: Column) -> Column:
     parts = F.split(fold(text), _CLAUSE_END)
     squeezed = F.transform(parts, lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}]+", ""))
-    return computed_once(F.array_remove(squeezed, ""), runs)
+    return F.array_remove(squeezed, "")

@@ -14,7 +14,7 @@ from recordflow.functions.dates import utc_year
 from recordflow.functions.text import MARKUP, non_empty, squeeze
 from recordflow.operators.joins import skew_join
 from recordflow.operators.unions import union_all
-from recordflow.plans.learning.citation_cues import cited_facts, phrases
+from recordflow.plans.learning.citation_cues import cited_facts, opening, phrases
 from recordflow.plans.learning.models import DECISION_THRESHOLD, is_held_out
 from recordflow.scratch import checkpointed, written
 
@@ -82,7 +82,7 @@ def _labelled_texts(registry_works: DataFrame, biomed_works: DataFrame) -> DataF
 
 
 def _described_works(works: DataFrame) -> DataFrame:
-    lead, title = first_item("authors"), squeeze(F.regexp_replace("title", MARKUP, ""))
+    lead, title = first_item("authors"), F.regexp_replace("title", MARKUP, "")
     facts = {
         "author": F.coalesce(lead["family"], lead["name"]),
         "year": utc_year(F.col("created_date")).cast("string"),
@@ -92,7 +92,9 @@ def _described_works(works: DataFrame) -> DataFrame:
     described = works.select(
         F.lower("doi").alias("doi"),
         squeeze(F.col("source_name")).alias("journal"),
-        title.alias("title"),
+        squeeze(title).alias("title"),
+        opening(F.col("source_name")).alias("journal_opening"),
+        opening(title).alias("title_opening"),
         *_tidy(facts),
     )
     return described.withColumn(
@@ -101,14 +103,20 @@ def _described_works(works: DataFrame) -> DataFrame:
 
 
 def _readings(texts: DataFrame, works: DataFrame) -> DataFrame:
-    """Each text's facts, once with each of its phrases that is some work's journal or title."""
-    names = F.create_map(F.lit(True), "journal", F.lit(False), "title")
-    known = works.select(F.explode(names).alias("is_journal", "phrase")).dropna().distinct()
+    """Each text's facts, once with each journal and each title of a work that the text holds."""
+    whole = F.create_map(F.lit(True), "journal", F.lit(False), "title")
+    start = F.when(F.col("is_journal"), F.col("journal_opening")).otherwise(F.col("title_opening"))
+    names = works.select("*", F.explode(whole).alias("is_journal", "name"))
+    known = names.select("is_journal", "name", F.explode(F.array("name", start)).alias("phrase"))
     offered = texts.select("citation", F.explode(phrases(F.col("text"))).alias("phrase"))
-    named = skew_join(offered, known, ["phrase"]).select(
+    found = checkpointed(skew_join(offered, known.dropna().distinct(), ["phrase"]))
+
+    begun = skew_join(found.where("phrase != name"), texts.select("citation", "text"), ["citation"])
+    completed = begun.where(squeeze(F.col("text")).contains(F.col("name"))).drop("text")
+    named = union_all([found.where("phrase = name"), completed]).select(
         "citation",
-        F.when(F.col("is_journal"), F.col("phrase")).alias("journal"),
-        F.when(~F.col("is_journal"), F.col("phrase")).alias("title"),
+        F.when(F.col("is_journal"), F.col("name")).alias("journal"),
+        F.when(~F.col("is_journal"), F.col("name")).alias("title"),
     )
     read = texts.select("citation", "label", *_tidy(cited_facts(F.col("text"))))
     return read.join(named, "citation", "left")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import skew_join
+from recordflow.scratch import temporary_folder
 
 HELD_OUT_DIGITS = ("0", "1", "2")
 DECISION_THRESHOLD = 0.5
@@ -36,7 +37,12 @@ def classify(examples: DataFrame, cases: DataFrame, penalty: float, iterations:
     total, positive = examples.agg(F.count("*"), F.count_if("label")).first()
     if 0 < positive < total:
         regression = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False)
-        model = regression.fit(examples.select("features", F.col("label").cast("double")))
+        fitted = regression.fit(examples.select("features", F.col("label").cast("double")))
+        # A fresh model holds the session in its training summary, and a session that has had an
+        # Observation can't be sent to tasks. A model that is read back has no summary.
+        with temporary_folder(cases.sparkSession, "model") as folder:
+            fitted.save(f"{folder}/regression")
+            model = LogisticRegressionModel.load(f"{folder}/regression")
         scored = model.transform(cases).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = cases.withColumn("score", F.lit((positive + 1) / (total + 2)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.learning.affiliations import match_affiliations
-from recordflow.plans.learning.authors import disambiguate
+from recordflow.plans.learning.authors import SIGNATURE_SIZE, disambiguate
 from recordflow.plans.learning.free_text import resolve_citations
 from recordflow.plans.learning.record_matcher import score_reviews
 from recordflow.plans.learning.soft_blocks import score_pages
@@ -39,9 +39,11 @@ def subject_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_subjects(inputs.records(BIOMED), inputs.works(REGISTRY))
 
 
-def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The author mentions of registry works, grouped into people."""
-    return disambiguate(Inputs(spark, data_dir).works(REGISTRY))
+def author_disambiguation(
+    spark: SparkSession, data_dir: str, signature_size: int | None = SIGNATURE_SIZE
+) -> DataFrame:
+    """The author mentions of registry works, grouped into people. None uses every co-author."""
+    return disambiguate(Inputs(spark, data_dir).works(REGISTRY), signature_size)
 
 
 def free_text_reference_links(spark: SparkSession, data_dir: str) -> DataFrame:

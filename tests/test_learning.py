@@ -13,6 +13,7 @@ from recordflow.plans.learning import queries
 from recordflow.plans.learning.authors import disambiguate
 from recordflow.plans.learning.free_text import resolve_citations
 from recordflow.plans.learning.subjects import predict_headings
+from recordflow.plans.quality.queries import expectation_report
 from recordflow.plans.works import BIOMED, REGISTRY
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, dicts, input_rows, specified
@@ -197,6 +198,31 @@ def test_any_co_author_and_any_piece_of_an_affiliation_can_join_two_mentions(spa
     assert sorted(people.values(), key=min) == [{"a1", "a2", "a3"}, {"b1", "b2"}, {"c"}]
 
 
+@pytest.mark.parametrize("signature_size, least_recall", [(128, 0.9), (None, 1.0)])
+def test_small_teams_find_their_works_in_a_consortium(spark, signature_size, least_recall):
+    def work(doi, lead, colleagues, orcid=None):
+        others = [(None, f"{lead}x{number}", None, None) for number in colleagues]
+        return doi, [("Ann", lead, orcid, None), *others]
+
+    schema = """doi string, authors array<struct<
+        given string, family string, orcid string, affiliations array<string>>>"""
+    leads, team = [f"Roe{letter}" for letter in "abcdefghij"], range(1 if least_recall == 1 else 5)
+    works = [
+        *(work(f"{lead} large", lead, range(200), "0-1") for lead in leads),
+        *(work(f"{lead} namesake", lead, [], "0-2") for lead in leads),
+        *(work(f"{lead} small", lead, team) for lead in leads),
+    ]
+    people = disambiguate(spark.createDataFrame(works, schema), signature_size)
+    found = people.where("endswith(doi, 'small') AND author_no = 1 AND person_id = 'orcid:0-1'")
+    assert found.count() >= least_recall * len(leads)
+
+
+def test_models_score_in_a_session_that_has_observed_a_query(spark, odd_dir, sample_dir):
+    expectation_report(spark, odd_dir)
+    for query in (queries.learned_record_matcher, queries.soft_block_classifier):
+        assert len({row.score for row in query(spark, sample_dir).collect()}) > 1
+
+
 def test_headings_are_learned_alike_however_many_there_are(spark):
     works = spark.range(120_000).selectExpr(
         "'biomed' AS source",
@@ -222,6 +248,8 @@ def test_citations_are_read_in_several_styles(spark, odd_dir):
         **{unit * 100_000: None for unit in ("word ", "a", "9", "1999 ", "(", "A. ", ", 1")},
         "Poe C. Annals of Things 1999;12:99.": None,
         "No year. " * 3000: None,
+        "Doe J. Diet, age, sex, smoking, alcohol, and risk: a cohort study. In press.": "10.1/b",
+        "Doe J. Diet, age, sex, smoking, alcohol, and risk: a review. In press.": None,
     }
     work = {
         "doi": "10.1/A",
@@ -234,7 +262,8 @@ def test_citations_are_read_in_several_styles(spark, odd_dir):
         "references": [{"unstructured": text} for text in styles],
     }
     inputs = Inputs(spark, odd_dir)
-    registry = spark.createDataFrame([work], inputs.works(REGISTRY).schema.toNullable())
+    other = {"doi": "10.1/B", "title": "Diet, age, sex, smoking, alcohol, and risk: a cohort study"}
+    registry = spark.createDataFrame([work, other], inputs.works(REGISTRY).schema.toNullable())
     rows = resolve_citations(registry, inputs.works(BIOMED).limit(0)).collect()
     assert {row.citation: row.cited_doi for row in rows} == styles
 
