@@ -1,18 +1,29 @@
 """The command line: `python -m recordflow JOB ...` runs one job on a lasting warehouse."""
 
 import logging
+import math
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from inspect import getmembers, isfunction
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators.enrich import CallLimits
+from recordflow.plans.catalogue.additions import add_works
 from recordflow.plans.catalogue.merge import catalogue_table, merge_works
 from recordflow.plans.catalogue.update import MERGED_FEEDS
-from recordflow.plans.harvest.fetchers import PUBLIC_RESOLVER, LiveWeb, RecordedPages
+from recordflow.plans.harvest.doi_index import DoiIndex
+from recordflow.plans.harvest.fetchers import (
+    PUBLIC_RESOLVER,
+    WEB_CONNECTIONS,
+    LiveWeb,
+    RecordedPages,
+)
 from recordflow.plans.harvest.frontier import RESULT_KEY
+from recordflow.plans.harvest.pacing import Clock, OfflineClock, Pacing
 from recordflow.plans.harvest.runs import (
     CONTENT_TABLE,
     INSTALMENT_SIZE,
@@ -27,16 +38,19 @@ from recordflow.plans.publishing.jobs import export_catalogue, publish_catalogue
 from recordflow.plans.publishing.tables import PUBLISHED
 from recordflow.plans.publishing.work_ids import WORK_IDS_TABLE, add_releases
 from recordflow.plans.quality.records import screen
-from recordflow.plans.works import BIOMED, FEEDS, REGISTRY
+from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY
 from recordflow.plans.works.backfill import backfill_registry
 from recordflow.plans.works.directory import load_directory
+from recordflow.plans.works.schedule import ScheduledFeed
 from recordflow.session import build_session
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import Pace
 from recordflow.streaming import catalogue, monitors
 from recordflow.streaming.feeds import read_raw_records, run_feed
-from recordflow.streaming.harvest import keep_harvesting
+from recordflow.streaming.harvest import keep_harvesting, keep_index
+from recordflow.streaming.metrics import stream_totals
 from recordflow.streaming.runner import Streams, wait_for
+from recordflow.streaming.withdrawals import Withdrawals, keep_withdrawals
 
 QUERY_PACKAGES = (
     "plans.works",
@@ -86,9 +100,17 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _feed(arguments: Namespace, warehouse: Warehouse) -> None:
     """Take a source's new files through its landing, versions and works tables."""
-    feed = _FEEDS_BY_NAME[arguments.name]
-    dropped = run_feed(feed, arguments.files, Streams(warehouse, _pace(arguments)))
-    logger.info("Records dropped: %s", dropped)
+    feed, streams = _FEEDS_BY_NAME[arguments.name], Streams(warehouse, _pace(arguments))
+    logger.info("Records dropped: %s", run_feed(feed, arguments.files, streams, arguments.watermark))
+
+
+def _feed_run(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Do one scheduled run of a feed as a batch job, and add what it did to the feed's log."""
+    scheduled = ScheduledFeed(_FEEDS_BY_NAME[arguments.name], warehouse, _pace(arguments))
+    name = arguments.run_name or datetime.now(UTC).isoformat(timespec="seconds")
+    scheduled.run(arguments.files, name)
+    log = scheduled.log()
+    logger.info("%s", log.where(log["run"] == name).first() or "There were no new files.")
 
 
 def _directory(arguments: Namespace, warehouse: Warehouse) -> None:
@@ -120,6 +142,36 @@ def _refresh(arguments: Namespace, warehouse: Warehouse) -> None:
     logger.info("Records dropped: %s", dropped)
 
 
+def _additions(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Store the works that only repositories or the directory hold, and their locations."""
+    inputs = _inputs(arguments, warehouse)
+    locations = inputs.works(REPOSITORY), inputs.directory_articles()
+    add_works(inputs.catalogue_outline(), *locations, warehouse)
+
+
+def _withdrawals(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Follow the repository records and erase those that have been withdrawn."""
+    inputs = _inputs(arguments, warehouse, "withdrawals")
+    records = inputs.stream(REPOSITORY.table("records"))
+    wait_for(keep_withdrawals(records, Streams(warehouse, inputs.pace)))
+    for path in Withdrawals(warehouse).purge() if arguments.purge else ():
+        print(path)
+
+
+def _index(arguments: Namespace, warehouse: Warehouse) -> DoiIndex:
+    """Add the new records and harvest results to the bucketed index of DOIs."""
+    index = DoiIndex.open(warehouse, arguments.index, arguments.buckets)
+    inputs = _inputs(arguments, warehouse, "index")
+    wait_for(*keep_index(inputs, index, Streams(warehouse, Pace(arguments.files_at_once))))
+    return index
+
+
+def _metrics(arguments: Namespace, warehouse: Warehouse) -> None:
+    """Print the totals of each stream of the warehouse, over all of its runs."""
+    for totals in stream_totals(warehouse).orderBy("stream").toJSON().toLocalIterator():
+        print(totals)
+
+
 def _screen(arguments: Namespace, warehouse: Warehouse) -> None:
     """Split the landed records into accepted and quarantined ones, and store the counts."""
     inputs = _inputs(arguments, warehouse)
@@ -131,10 +183,16 @@ def _harvest(arguments: Namespace, warehouse: Warehouse) -> None:
     """Fetch landing pages: one capped run, the whole backlog, all afresh, or as DOIs land."""
     inputs, harvester = _inputs(arguments, warehouse, "harvest"), _harvester(arguments, warehouse)
     results, content = warehouse.table(RESULTS_TABLE, RESULT_KEY), warehouse.table(CONTENT_TABLE)
+
+    def wanted() -> DataFrame:
+        if arguments.index:
+            return _index(arguments, warehouse).frontier(arguments.retry_failed)
+        return inputs.works(REGISTRY)
+
     if arguments.scope == "run":
-        harvester.run(inputs.works(REGISTRY), results, arguments.limit, arguments.run_name)
+        harvester.run(wanted(), results, arguments.limit, arguments.run_name)
     elif arguments.scope == "backlog":
-        harvester.work_off_backlog(inputs.works(REGISTRY), results, arguments.instalment_size)
+        harvester.work_off_backlog(wanted(), results, arguments.instalment_size)
     elif arguments.scope == "content":
         harvester.refresh_content(inputs.works(REGISTRY), content, arguments.instalment_size)
     else:
@@ -219,9 +277,28 @@ def _harvester(arguments: Namespace, warehouse: Warehouse) -> Harvester:
     if arguments.recorded_pages:
         fetcher = RecordedPages(warehouse.spark.read.parquet(arguments.recorded_pages))
     else:
-        fetcher = LiveWeb(arguments.page_store, arguments.resolver, host_rate=arguments.host_rate)
+        fetcher = LiveWeb(arguments.page_store, arguments.resolver)
     limits = CallLimits(arguments.batch_size, arguments.tasks, arguments.timeout)
-    return Harvester(fetcher, limits, arguments.retry_failed)
+    pacing = _pacing(arguments) if arguments.page_store or arguments.paced else None
+    return Harvester(
+        fetcher, limits, arguments.retry_failed, pacing=pacing, looks_up=bool(arguments.index)
+    )
+
+
+def _pacing(arguments: Namespace) -> Pacing:
+    resolver = urlsplit(arguments.resolver).hostname
+    return Pacing(
+        spacing_ms=math.ceil(1000 / arguments.host_rate),
+        attempts=arguments.attempts,
+        connections=arguments.host_connections if arguments.page_store else 1,
+        time_limit=arguments.time_limit,
+        spacings={resolver: math.ceil(1000 / (arguments.resolver_rate or arguments.host_rate))},
+        clock=Clock() if arguments.page_store else OfflineClock(),
+    )
+
+
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
 
 
 def _parser() -> ArgumentParser:
@@ -243,6 +320,13 @@ def _parser() -> ArgumentParser:
     add = add_job("feed", _feed, streams=True)
     add("name", choices=_FEEDS_BY_NAME)
     add("--files", required=True, help="folder that the source delivers to")
+    add("--watermark", type=_days, metavar="DAYS", help="remember recent versions in stream state")
+
+    add = add_job("feed-run", _feed_run)
+    add("name", choices=_FEEDS_BY_NAME)
+    add("--files", required=True, help="folder that the source delivers to")
+    add("--files-at-once", type=int, help="most files in one portion of the run")
+    add("--run-name", help="what the log calls this run; default: the time")
 
     add = add_job("directory", _directory)
     add("--files", required=True, help="folder of the XML dump")
@@ -253,9 +337,18 @@ def _parser() -> ArgumentParser:
     add("--resync", action="store_true", help="compare every row, and delete what has vanished")
 
     add_job("merge", _merge, reads=True)
+    add_job("additions", _additions, reads=True)
     add_job("screen", _screen, reads=True)
     add_job("release", _release, reads=True)
     add_job("backfill", _backfill)
+    add_job("metrics", _metrics)
+
+    add = add_job("withdrawals", _withdrawals, reads=True, streams=True)
+    add("--purge", action="store_true", help="rewrite the tables; print folders with erased content")
+
+    add = add_job("index", _index, reads=True)
+    add("index", metavar="DATABASE", help="name for the index in the session's catalog")
+    add("--buckets", type=int, help="buckets of a new index; default: the shuffle partitions")
 
     add = add_job("publish", _publish, reads=True)
     add("--database", required=True, help="database of the session's catalog")
@@ -272,7 +365,14 @@ def _parser() -> ArgumentParser:
     add("scope", choices=["run", "backlog", "content", "stream"])
     add("--limit", type=int, default=RUN_LIMIT, help="most DOIs in one run")
     add("--instalment-size", type=int, default=INSTALMENT_SIZE, help="DOIs stored at a time")
-    add("--host-rate", type=float, default=LiveWeb.host_rate, help="per task, host and second")
+    add("--host-rate", type=float, default=10.0, help="requests a second to a host, from all tasks")
+    add("--resolver-rate", type=float, help="the same for the resolver, if it allows another")
+    add("--host-connections", type=int, default=WEB_CONNECTIONS, help="requests at once to a host")
+    add("--attempts", type=int, default=Pacing.attempts, help="for a DOI whose host is busy")
+    add("--time-limit", type=float, default=math.inf, help="seconds until the rest is left queued")
+    add("--paced", action="store_true", help="send recorded pages through the host queue too")
+    add("--index", metavar="DATABASE", help="update the index of DOIs and take the frontier from it")
+    add("--buckets", type=int, help="buckets of a new index; default: the shuffle partitions")
     add("--run-name", help="repeating a finished run under its name fetches nothing")
     add("--batch-size", type=int, default=CallLimits.batch_size, help="concurrent fetches per task")
     add("--tasks", type=int, help="tasks that fetch; default: one per core")

@@ -18,7 +18,7 @@ def run(spark, warehouse):
     return lambda *words: main([*map(str, words), "--warehouse", warehouse.root], spark)
 
 
-def test_from_delivered_files_to_reports(spark, run, warehouse, odd_dir, odd_tables):
+def test_from_delivered_files_to_reports(spark, run, warehouse, odd_dir, odd_tables, capsys):
     inputs, delivered, folders = Inputs(spark, odd_dir), {}, {}
     for feed in (REGISTRY, BIOMED, REPOSITORY):
         files = dicts(odd_tables[feed.table("files")])
@@ -30,12 +30,21 @@ def test_from_delivered_files_to_reports(spark, run, warehouse, odd_dir, odd_tab
         assert_same_rows(
             warehouse.table("merged_works").read(), specified("merged_works", **delivered)
         )
-    run("feed", "repository", "--files", folders[REPOSITORY])
+    run("feed-run", "repository", "--files", folders[REPOSITORY])
+    with pytest.raises(ValueError, match="runs on a schedule"):
+        run("feed", "repository", "--files", folders[REPOSITORY])
+    with pytest.raises(ValueError, match="runs as a stream"):
+        run("feed-run", "registry", "--files", folders[REGISTRY])
     run("directory", "--files", inputs.restored_archive("directory", DIRECTORY_FILES))
     assert not warehouse.table("directory_articles").read().isEmpty()
 
     run("merge")
+    run("additions")
     run("follow", "feed-volume")
+    run("metrics")
+    assert '"stream":"feed_volume"' in capsys.readouterr().out
+    added = warehouse.table("added_works").read().groupBy().sum("copies").first()[0]
+    assert warehouse.table("added_work_locations").read().count() == added
     run("harvest", "stream", "--recorded-pages", f"{odd_dir}/publisher_pages.parquet")
     assert not warehouse.table("feed_volume").read().isEmpty()
     assert harvest_frontier(spark, warehouse.root).isEmpty()
@@ -69,6 +78,7 @@ def test_harvesting_on_top_of_earlier_results(run, warehouse, odd_dir, odd_table
     [
         ("screen", "expectation_report", "expectation_report"),
         ("follow doi-links", "doi_links", "first_doi_links"),
+        ("withdrawals --purge", "repository_withdrawals", "repository_withdrawals"),
         ("harvest content", "harvested_content", "registry_fetches"),
     ],
 )
@@ -113,7 +123,7 @@ def test_queries_see_imported_and_fed_records(spark, run, warehouse, odd_dir, od
     files = dicts(odd_tables["registry_files"])
     for name in ("registry_records", "biomed_records"):
         run("import", name, "--source", odd_dir)
-    run("feed", "registry", "--files", deliver(tmp_path / "in", files, REGISTRY))
+    run("feed", "registry", "--files", deliver(tmp_path / "in", files, REGISTRY), "--watermark", 7)
     fed = as_records(landed_rows(files, REGISTRY.files), first_id=2**62)
     both = run_sql(
         "FROM old UNION ALL BY NAME FROM fed", old=odd_tables["registry_records"], fed=fed
