@@ -1,24 +1,23 @@
 """Grouping near-duplicate documents with Order MinHash and banded alignment.
 
-Texts that share a bucket of their sketches are candidates, and verified candidates are linked.
-The classes are the connected components of all such links, yet most pairs are never formed:
+Texts that share a bucket of their sketches are candidates, and the alignment alone decides which
+are linked. The classes are the connected components of those links, yet most pairs are never formed:
 
 1. Exact copies are represented by their first document.
-2. Each member of a bucket is verified against the bucket's first. That joins most of a large
-   family in linear time.
-3. Only buckets that still hold several groups go on. In crowded ones, texts with too many shingles
-   of their own drop out, which empties the buckets that a common passage fills.
-4. Members outside their bucket's largest group are compared with the rest by bitmaps, in tiles of
-   bounded size. Each verifies its closest few partners first and the others, if they are then
-   still apart, in later passes.
-
-The filters are exact bounds, so no bucket is capped and no link between candidates is lost.
+2. Each text is aligned with the text that comes first in most of its buckets. That joins nearly all
+   of a large family in linear time.
+3. Only buckets that still hold several groups go on. Those that the same group leads form one
+   neighbourhood, so that a text travels once and not once for each bucket.
+4. In a crowded neighbourhood, as a common passage makes, texts drop out if they have more pairs of
+   words to themselves than the allowed edits could explain.
+5. Texts outside the leading group are compared with all others, in tiles of bounded size.
+
+Every filter is a bound that follows from the edit limit, so no bucket is capped and no link between
+candidates is lost.
 """
 
-import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm import order_minhash
+from recordflow.llm.alignment import ROUNDING, are_alike, spanning_links
 from recordflow.llm.arrays import bounds_of, pack, unpack
 from recordflow.llm.texts import text_function, whole_text
 from recordflow.operators.graphs import with_component
@@ -33,70 +33,44 @@ from recordflow.operators.joins import skew_join
 from recordflow.operators.ranking import best_per_key
 from recordflow.scratch import temporary_folder, written
 
-# The side of a tile. In a larger bucket, counting shingles costs less than comparing bitmaps.
-TILE = 1024
-# How many partners a text first verifies in each tile, and by what factor that grows each pass.
-FIRST_QUOTA, QUOTA_GROWTH = 4, 16
+# The texts on a side of a tile. A long one counts once more for each `WORDS_PER_SEAT` of its words.
+TILE, WORDS_PER_SEAT = 2048, 512
+# In a neighbourhood of more tiles than this, counting pairs of words costs less than it saves.
+CROWDED_TILES = 4
+# A text is aligned with the first of its buckets in advance if they have this share in common.
+SPOKE_SHARE = 1 / 16
 
-_ROUNDING = 1e-9
 _SLICE_BYTES = 2**19
-_PROFILE = pa.struct({"words": pa.binary(), "size": pa.int64(), "bitmap": pa.binary()})
-_PROPOSALS = pa.schema({"source": pa.int64(), "target": pa.int64(), "unfinished": pa.int64()})
+_LINKS = pa.schema({"source": pa.int64(), "target": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Likeness:
     """When two texts are near duplicates, and how candidates are found.
 
-    Two measures must reach `threshold`: the Jaccard similarity of the occurrence-labelled runs of
-    `width` words, and one minus the edit distance in words divided by the longer length. With the
-    default `functions` and `samples`, a pair at the threshold whose shared shingles keep their
-    order shares no bucket less than once in a million times.
+    One minus their edit distance in words, divided by the longer length, must reach `threshold`.
+    A sketch has `functions` buckets, each of `samples` shingles of `width` words. By default, a text
+    is found more than 99 times in 100 with 15% of its words replaced at random, and about 9 times in
+    10 with 20%. Edits in runs cost fewer shingles; one in every fifth word would leave none.
     """
 
     threshold: float = 0.8
     width: int = 5
-    functions: int = 20
-    samples: int = 3
+    functions: int = 64
+    samples: int = 2
 
     def __post_init__(self):
         if not 0.5 <= self.threshold <= 1 or min(self.width, self.functions, self.samples) < 1:
             raise ValueError(f"The threshold must be 0.5 to 1 and the rest positive: {self}")
 
     def buckets(self, texts: pa.Array) -> pa.Array:
-        shingles, bounds = self._shingles(*order_minhash.word_hashes(texts))
+        words = order_minhash.word_hashes(texts)
+        shingles, bounds = order_minhash.labelled_shingles(*words, self.width)
         buckets = order_minhash.sketch(shingles, np.unique(bounds), self.functions, self.samples)
         return _lists(buckets.ravel(), bounds_of((np.diff(bounds) > 0) * self.functions))
 
-    def profiles(self, texts: pa.Array) -> pa.Array:
-        words, word_bounds = order_minhash.word_hashes(texts)
-        shingles, bounds = self._shingles(words, word_bounds)
-        bitmaps = [order_minhash.parity_bitmap(part) for part in np.split(shingles, bounds[1:-1])]
-        fields = [pack(words, word_bounds), np.diff(bounds), bitmaps]
-        return pa.StructArray.from_arrays(fields, type=_PROFILE)
-
-    def shingle_lists(self, words: pa.Array) -> pa.Array:
-        shingles, bounds = self._shingles(*unpack(words, np.uint32))
-        return _lists(shingles.view(np.int64), bounds)
-
     def verify(self, ones: pa.Array, others: pa.Array) -> list[bool]:
-        pairs = zip(self._each(ones), self._each(others))
-        return [self._are_alike(*one, *other) for one, other in pairs]
-
-    def _are_alike(self, words, shingles, other_words, other_shingles) -> bool:
-        shared = len(np.intersect1d(shingles, other_shingles, assume_unique=True))
-        if shared + _ROUNDING < self.threshold * (len(shingles) + len(other_shingles) - shared):
-            return False
-        limit = int((1 - self.threshold) * max(len(words), len(other_words)) + _ROUNDING)
-        return order_minhash.banded_distance(words, other_words, limit) is not None
-
-    def _each(self, packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        words, word_bounds = unpack(packed, np.uint32)
-        shingles, bounds = self._shingles(words, word_bounds)
-        return zip(np.split(words, word_bounds[1:-1]), np.split(shingles, bounds[1:-1]))
-
-    def _shingles(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return order_minhash.labelled_shingles(words, bounds, self.width)
+        return [are_alike(*pair, self.threshold) for pair in zip(_each(ones), _each(others))]
 
 
 def duplicate_classes(
@@ -114,11 +88,11 @@ def duplicate_classes(
     with temporary_folder(docs.sparkSession, "duplicates") as folder:
         sketched = texts.select("doc_id", _digest().alias("digest"), buckets.alias("buckets"))
         sketches = written(best_per_key(sketched, ["doc_id"], ["digest"]), folder)
-        distinct = written(best_per_key(sketches, ["digest"], ["doc_id"]), folder)
-        groups = _Linker(texts, distinct, likeness, tile, folder).groups()
+        firsts = written(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), folder)
+        groups = _Linker(texts, sketches, firsts, likeness, tile, folder).groups()
 
         least = groups.groupBy("group").agg(F.min("doc_id").alias("least"))
-        classes = distinct.join(skew_join(groups, least, ["group"]), "doc_id", "left")
+        classes = firsts.join(skew_join(groups, least, ["group"]), "doc_id", "left")
         of_text = classes.select("digest", F.coalesce("least", "doc_id").alias("class_id"))
         return written(skew_join(sketches, of_text, ["digest"]).select("doc_id", "class_id"))
 
@@ -140,165 +114,132 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def _packed_words(texts: pa.Array) -> pa.Array:
+    return pack(*order_minhash.word_hashes(texts))
+
+
+def _each(packed: pa.Array) -> list[np.ndarray]:
+    words, bounds = unpack(packed, np.uint32)
+    return np.split(words, bounds[1:-1])
+
+
+def _word_pairs(packed: pa.Array) -> pa.Array:
+    pairs, bounds = order_minhash.labelled_shingles(*unpack(packed, np.uint32), width=2)
+    return _lists(pairs.view(np.int64), bounds)
+
+
+def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    roles = (tile[name].to_numpy() for name in ("group", "asks", "answers"))
+    links = list(spanning_links(_each(tile["words"]), *roles, threshold))
+    return pa.table(np.array(links, np.int64).reshape(-1, 2).T.tolist(), schema=_LINKS)
+
+
 class _Linker:
     """Links the distinct texts that share a bucket. Every step is stored under `folder`."""
 
     def __init__(
-        self, texts: DataFrame, sketches: DataFrame, likeness: Likeness, tile: int, folder: str
+        self,
+        texts: DataFrame,
+        sketches: DataFrame,
+        firsts: DataFrame,
+        likeness: Likeness,
+        tile: int,
+        folder: str,
     ):
         self.likeness, self.tile, self.folder = likeness, tile, folder
-        entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+        distinct = sketches.hint("merge").join(firsts, "doc_id", "left_semi")
+        entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
         pivot, members = F.min("doc_id").alias("pivot"), F.count("*").alias("members")
-        shared = entries.groupBy("bucket").agg(pivot, members).where("members > 1")
+        shared = entries.groupBy("bucket").agg(pivot, members).where("members > 1").drop("members")
         self.entries = written(skew_join(entries.hint("merge"), shared, ["bucket"]), folder)
 
-        wanted = sketches.join(self.entries.select("doc_id").distinct(), "doc_id")
-        chosen = skew_join(texts, wanted.select("doc_id", "digest"), ["doc_id"])
-        profile = text_function(likeness.profiles, _PROFILE, _SLICE_BYTES)("text").alias("profile")
-        profiled = chosen.where(_digest() == F.col("digest")).select("doc_id", profile)
-        once = best_per_key(profiled, ["doc_id"], ["doc_id"])
-        self.profiles = written(once.select("doc_id", "profile.*"), folder)
+        wanted = firsts.join(self.entries.select("doc_id").distinct(), "doc_id")
+        chosen = skew_join(texts.hint("merge"), wanted, ["doc_id"])
+        words = text_function(_packed_words, pa.binary(), _SLICE_BYTES)("text").alias("words")
+        spelled = chosen.where(_digest() == F.col("digest")).select("doc_id", words)
+        once = best_per_key(spelled, ["doc_id"], ["doc_id"])
+        self.texts = written(once.withColumn("size", F.expr("length(words) div 4")), folder)
 
     def groups(self) -> DataFrame:
         """The `group` of each `doc_id` that shares a bucket, equal for all that are linked."""
-        spokes = self.entries.select(
-            F.col("pivot").alias("source"), F.col("doc_id").alias("target")
-        )
-        tested = self._verify(spokes.where("source != target").distinct())
-        links = tested.where("linked")
-        itself = self.profiles.select("doc_id", F.col("doc_id").alias("group"))
-        choices = itself.union(links.select("target", "source"))
-        groups = written(choices.groupBy("doc_id").agg(F.min("group").alias("group")), self.folder)
-
-        entries, quota = self._without_loners(), FIRST_QUOTA
-        while True:
-            proposals = self._propose(entries.join(groups, "doc_id"), quota)
-            pairs = proposals.select("source", "target").distinct()
-            fresh = self._verify(pairs.join(tested, ["source", "target"], "left_anti"))
-            links = links.union(fresh.where("linked"))
-            if not links.isEmpty():
-                groups = self._regroup(groups, links)
-            unfinished = proposals.select(F.col("unfinished").alias("bucket")).dropna()
-            if unfinished.isEmpty():
-                return groups
-            entries = written(entries.join(unfinished.distinct(), "bucket"), self.folder)
-            tested, links, quota = tested.union(fresh), links.limit(0), quota * QUOTA_GROWTH
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        for end in ("target", "source"):
-            words = self.profiles.select(
-                F.col("doc_id").alias(end), F.col("words").alias(f"{end}s")
-            )
-            pairs = skew_join(pairs, words, [end])
+        alone = self.texts.select("doc_id", F.col("doc_id").alias("group"))
+        groups = self._regrouped(alone, self._spokes())
+        members = self._without_loners(self._neighbourhoods(groups))
+        return self._regrouped(groups, self._links_in_tiles(members))
+
+    def _regrouped(self, groups: DataFrame, links: DataFrame) -> DataFrame:
+        links = written(links, self.folder)
+        if links.isEmpty():
+            return groups
+        joined = with_component(groups, "group", links)
+        return written(joined.select("doc_id", F.col("component").alias("group")), self.folder)
+
+    def _spokes(self) -> DataFrame:
+        counts = self.entries.where("pivot != doc_id").groupBy("doc_id", "pivot").count()
+        likely = counts.where(F.col("count") >= SPOKE_SHARE * self.likeness.functions)
+        best = best_per_key(likely, ["doc_id"], [F.desc("count"), "pivot"])
+        pairs = best.selectExpr("doc_id AS target", "pivot AS source")
+        for end in pairs.columns:
+            pairs = skew_join(pairs, self.texts.selectExpr(f"doc_id {end}", f"words {end}s"), [end])
         linked = text_function(self.likeness.verify, pa.bool_(), _SLICE_BYTES)("sources", "targets")
-        return written(pairs.select("source", "target", linked.alias("linked")), self.folder)
+        return pairs.select("source", "target", linked.alias("linked")).where("linked").drop("linked")
 
-    def _regroup(self, groups: DataFrame, links: DataFrame) -> DataFrame:
-        for end in ("source", "target"):
-            links = skew_join(links, groups.withColumnRenamed("doc_id", end), [end])
-            links = links.drop(end).withColumnRenamed("group", end)
-        joined = with_component(groups, "group", links.select("source", "target"))
-        return written(joined.select("doc_id", F.col("component").alias("group")), self.folder)
+    def _neighbourhoods(self, groups: DataFrame) -> DataFrame:
+        """The texts in buckets of several groups, under the `leader`: the bucket's largest group."""
+        entries = written(self.entries.join(groups, "doc_id").drop("pivot"), self.folder)
+        sizes = entries.groupBy("bucket", "group").count()
+        leader = F.min(F.struct(-F.col("count"), "group"))["group"].alias("leader")
+        led = sizes.groupBy("bucket").agg(leader, F.count("*").alias("groups")).where("groups > 1")
+        members = skew_join(entries, led, ["bucket"]).select("leader", "doc_id", "group").distinct()
+        return written(members.join(self.texts.drop("words"), "doc_id"), self.folder)
 
-    def _without_loners(self) -> DataFrame:
-        """The entries, less those of crowded buckets that can be like no other member.
+    def _without_loners(self, members: DataFrame) -> DataFrame:
+        """The members, less those of crowded neighbourhoods that can be like no other there.
 
-        A shingle that no other text of any crowded bucket has is private. It is never shared, and
-        it adds to the union with even the smallest member of the bucket.
+        An edit breaks at most two pairs of words. A longer partner allows more edits, but needs at
+        least as many insertions, and each of those breaks only one pair.
         """
-        is_crowded = F.col("members") > self.tile
-        crowded, others = self.entries.where(is_crowded), self.entries.where(~is_crowded)
+        crowded = members.groupBy("leader").count().where(F.col("count") > CROWDED_TILES * self.tile)
         if crowded.isEmpty():
-            return others.select("bucket", "doc_id")
-        crowd = self.profiles.join(crowded, "doc_id", "left_semi")
-        listed = text_function(self.likeness.shingle_lists, pa.list_(pa.int64()), _SLICE_BYTES)
-        held = crowd.select("doc_id", listed("words").alias("shingles"))
-        holders = held.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            return members
+        crowd = skew_join(members, crowded, ["leader"], "left_semi")
+        listed = text_function(_word_pairs, pa.list_(pa.int64()), _SLICE_BYTES)("words")
+        held = self.texts.join(crowd, "doc_id", "left_semi").select("doc_id", listed.alias("pairs"))
+        holders = held.select("doc_id", F.explode("pairs").alias("pair")).groupBy("pair")
         owners = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         counts = owners.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-
-        sized = crowded.join(self.profiles.select("doc_id", "size"), "doc_id")
-        smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
-        judged = skew_join(sized.join(counts, "doc_id", "left"), smallest, ["bucket"])
-        private = F.coalesce("private", F.lit(0))
-        union = F.greatest("size", F.col("smallest") + private)
-        hopeful = judged.where(
-            F.col("size") - private + _ROUNDING >= self.likeness.threshold * union
-        )
-        kept = others.select("bucket", "doc_id").union(hopeful.select("bucket", "doc_id"))
-        return written(kept, self.folder)
-
-    def _propose(self, entries: DataFrame, quota: int) -> DataFrame:
-        """Pairs from different groups of a bucket whose bitmaps allow that they are alike."""
-        sizes = entries.groupBy("bucket", "group").count()
-        mixed = sizes.groupBy("bucket").agg(
-            F.max(F.struct("count", "group"))["group"].alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / self.tile).alias("rows"),
-            F.ceil(F.sum("count") / self.tile).alias("columns"),
+        most = 2 * ((1 - self.likeness.threshold) * F.col("size") + ROUNDING)
+        loners = crowd.join(counts, "doc_id").where(F.col("private") > most)
+        return written(members.join(loners, ["leader", "doc_id"], "left_anti"), self.folder)
+
+    def _links_in_tiles(self, members: DataFrame) -> DataFrame:
+        """Strays ask, in the rows of a neighbourhood's grid, and all texts answer, in its columns."""
+        is_stray, seats = F.col("group") != F.col("leader"), 1 + F.col("size") / WORDS_PER_SEAT
+        grids = members.groupBy("leader").agg(
+            F.ceil(F.sum(F.when(is_stray, seats)) / self.tile).alias("rows"),
+            F.ceil(F.sum(seats) / self.tile).alias("columns"),
         )
-        unsettled = skew_join(entries, mixed.where("rows > 0"), ["bucket"])
-        members = unsettled.join(self.profiles.drop("words"), "doc_id")
-
-        def block(count: str) -> Column:
-            return F.pmod(F.xxhash64("doc_id"), count)
-
-        def along(count: str, place) -> Column:
-            return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), place)
-
-        def seat(row: Column, column: Column, asks: bool) -> Column:
-            return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
-
-        answering = along("rows", lambda row: seat(row, block("columns"), False))
-        asking = along("columns", lambda column: seat(block("rows"), column, True))
-        is_stray = F.col("group") != F.col("largest")
-        seats = F.when(is_stray, F.concat(answering, asking)).otherwise(answering)
-        seated = members.select("bucket", "doc_id", "group", "size", "bitmap", F.inline(seats))
-        keys = ["bucket", "row", "column"]
-        tiles = seated.repartition(*keys).sortWithinPartitions(*keys)
-        threshold = self.likeness.threshold
-        proposals = tiles.mapInArrow(
-            lambda batches: _closest_partners(batches, threshold, quota),
-            "source long, target long, unfinished long",
+        own_row, own_column = (F.pmod(F.xxhash64("doc_id"), side) for side in ("rows", "columns"))
+
+        def along(side: str, place) -> Column:
+            return F.transform(F.sequence(F.lit(0).cast("long"), F.col(side) - 1), place)
+
+        def cell(row: Column, column: Column) -> Column:
+            return F.struct(row.alias("row"), column.alias("column"))
+
+        answering = along("rows", lambda row: cell(row, own_column))
+        asking = along("columns", lambda column: cell(own_row, column))
+        cells = F.when(is_stray, F.array_union(answering, asking)).otherwise(answering)
+        placed = skew_join(members, grids.dropna(), ["leader"]).join(self.texts.drop("size"), "doc_id")
+        seated = placed.select("*", F.inline(cells)).select(
+            "leader",
+            "row",
+            "column",
+            "group",
+            "words",
+            (is_stray & (F.col("row") == own_row)).alias("asks"),
+            (F.col("column") == own_column).alias("answers"),
         )
-        return written(proposals, self.folder)
-
-
-class _Member:
-    def __init__(self, doc_id: int, group: int, size: int, bitmap: bytes):
-        self.doc_id, self.group, self.size, self.width = doc_id, group, size, len(bitmap)
-        self.bits = int.from_bytes(bitmap, "little")
-        half = 4 * len(bitmap)
-        self.folded = (self.bits ^ self.bits >> half) & (1 << half) - 1
-
-    def partners(self, others: list["_Member"], threshold: float) -> Iterator[tuple[int, int]]:
-        """The least difference in shingles to each member of another group that may be alike."""
-        share = (1 - threshold) / (1 + threshold) + _ROUNDING
-        for other in others:
-            most = share * (self.size + other.size)
-            if other.group != self.group and abs(self.size - other.size) <= most:
-                mine = self.folded if self.width > other.width else self.bits
-                theirs = other.folded if other.width > self.width else other.bits
-                if (difference := (mine ^ theirs).bit_count()) <= most:
-                    yield difference, other.doc_id
-
-
-def _closest_partners(
-    batches: Iterator[pa.RecordBatch], threshold: float, quota: int
-) -> Iterator[pa.RecordBatch]:
-    """For each asking member of each tile, its closest partners, and the bucket if it has more."""
-    names = ("bucket", "row", "column", "asks", "doc_id", "group", "size", "bitmap")
-    rows = chain.from_iterable(
-        zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-        for batch in batches
-    )
-    for (bucket, *_), tile in groupby(rows, key=lambda row: row[:3]):
-        answering, asking, proposals = [], [], []
-        for row in tile:
-            (asking if row[3] else answering).append(_Member(*row[4:]))
-        for member in asking:
-            closest = heapq.nsmallest(quota + 1, member.partners(answering, threshold))
-            unfinished = bucket if len(closest) > quota else None
-            for _, partner in closest[:quota]:
-                proposals.append((*sorted((member.doc_id, partner)), unfinished))
-        if proposals:
-            yield pa.record_batch(list(zip(*proposals)), _PROPOSALS)
+        link = partial(_link_tile, self.likeness.threshold)
+        tiles = seated.groupBy("leader", "row", "column")
+        return tiles.applyInArrow(lambda tile: link(tile), "source long, target long").distinct()

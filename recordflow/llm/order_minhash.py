@@ -1,4 +1,4 @@
-"""Order MinHash sketches of texts (Marçais, DeBlasio, Pandey and Kingsford 2019), and exact checks.
+"""Order MinHash sketches of texts (Marçais, DeBlasio, Pandey and Kingsford 2019).
 
 Functions here take the values of several texts end to end, with the `bounds` of each text.
 """
@@ -72,50 +72,3 @@ def sketch(shingles: np.ndarray, bounds: np.ndarray, functions: int, samples: in
     for picked in np.sort(picks, axis=0):
         buckets = scramble(buckets + shingles[picked])
     return buckets.view(np.int64)
-
-
-def parity_bitmap(shingles: np.ndarray) -> bytes:
-    """One text's shingles folded into bits (Sandes, Teodoro and Melo 2020).
-
-    Two texts differ in at least as many shingles as their bitmaps differ in bits. The width is a
-    power of two, so a bitmap can be folded in half to meet that of a shorter text.
-    """
-    width = 1 << max(4 * len(shingles) - 1, 63).bit_length()
-    counts = np.bincount((shingles % np.uint64(width)).view(np.int64), minlength=width)
-    return np.packbits(counts & 1, bitorder="little").tobytes()
-
-
-def banded_distance(one: np.ndarray, other: np.ndarray, limit: int) -> int | None:
-    """The edit distance of two sequences, or None if it exceeds `limit` (Ukkonen 1985).
-
-    The band of diagonals widens by one on each side with every edit. Only the furthest row reached
-    on each diagonal is kept, so the time grows with the square of the distance, not of the length.
-    """
-    goal = len(other) - len(one)
-    if abs(goal) > limit:
-        return None
-    outside = np.full(2, -len(one) - len(other) - 2)
-    rows = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        last = np.minimum(len(one), len(other) - diagonals)
-        rows = np.minimum(rows, last)
-        inside = np.flatnonzero((rows >= np.maximum(-diagonals, 0)) & (rows < last))
-        for at in inside[one[rows[inside]] == other[rows[inside] + diagonals[inside]]]:
-            rows[at] += _common_prefix(one[rows[at] :], other[rows[at] + diagonals[at] :])
-        if abs(goal) <= edits and rows[goal + edits] == len(one):
-            return edits
-        band = np.concatenate([outside, rows, outside])
-        rows = np.maximum(np.maximum(band[1:-1], band[2:]) + 1, band[:-2])
-    return None
-
-
-def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
-    most, start = min(len(one), len(other)), 0
-    while start < most:
-        end = min(2 * start + 256, most)
-        differs = one[start:end] != other[start:end]
-        if differs[first := differs.argmax()]:
-            return start + first
-        start = end
-    return most

@@ -16,7 +16,8 @@ SYLLABLES = {
 }
 # Names that the operators use for working columns and results.
 CLASHING = """overlap _overlap findings scan prediction row digest shard bucket size document tie
-    place draw position rank _rank _route _range weight epoch group vector score spans""".split()
+    place draw position rank _rank _route _range weight epoch group vector score spans lang_pred
+    notices n_words leader tree serial width block proof found""".split()
 
 
 def prose(seed, words: int, lang: str = "aa") -> str:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from recordflow.llm import order_minhash
+from recordflow.llm.alignment import banded_distance
 from recordflow.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from recordflow.llm.queries import near_duplicates
 from tests.llm.support import documents, prose, words_of
@@ -16,34 +16,29 @@ from tests.support import dicts, input_rows
 
 
 def edit_distance(one, other) -> int:
-    row = list(range(len(other) + 1))
-    for done, item in enumerate(one, start=1):
-        above, row = row, [done]
-        for place, rival in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (item != rival)))
+    """By the whole table, row by row."""
+    steps = row = np.arange(len(other) + 1)
+    for item in one:
+        from_above = np.minimum(row[1:] + 1, row[:-1] + (np.asarray(other) != item))
+        row = np.minimum.accumulate(np.append(row[0] + 1, from_above) - steps) + steps
     return row[-1]
 
 
 def classes_by_all_pairs(texts: dict) -> dict:
-    words = {key: words_of(text) for key, text in texts.items()}
-    shingles = {}
-    for key, own in words.items():
-        runs = Counter(
-            tuple(own[start : start + 5]) for start in range(max(len(own) - 4, bool(own)))
-        )
-        shingles[key] = {hash((run, time)) for run, times in runs.items() for time in range(times)}
+    """By edit similarity alone. Lengths and bags of words only spare the hopeless tables."""
+    words = {key: np.array(list(map(hash, words_of(text)))) for key, text in texts.items()}
+    bags = {
+        key: {hash((word, time)) for word, times in Counter(own).items() for time in range(times)}
+        for key, own in words.items()
+    }
 
     def alike(one, other) -> bool:
         if (texts[one] or "") == (texts[other] or ""):
             return True
-        small, large = sorted((len(shingles[one]), len(shingles[other])))
-        if not small or 5 * small < 4 * large:
+        short, long = sorted((len(words[one]), len(words[other])))
+        if not short or 5 * short < 4 * long or 5 * len(bags[one] & bags[other]) < 4 * long:
             return False
-        if 9 * len(shingles[one] & shingles[other]) < 4 * (small + large):
-            return False
-        return 5 * edit_distance(words[one], words[other]) <= max(
-            len(words[one]), len(words[other])
-        )
+        return 5 * edit_distance(words[one], words[other]) <= long
 
     classes = {key: {key} for key in texts}
     for one, other in combinations(texts, 2):
@@ -87,6 +82,21 @@ def test_the_sample_gives_the_classes_of_all_pairs(spark, sample_dir):
     assert dict(found.collect()) == classes_by_all_pairs(texts)
 
 
+def test_recall_against_edit_similarity_alone(spark):
+    draw, rows, shares = random.Random(0), [], (3, 10, 15, 18, 21)
+    for number in range(1000):
+        words = prose(number, 100 * draw.randint(1, 4), "bb").split()
+        rows.append((2 * number, " ".join(words)))
+        for place in draw.sample(range(len(words)), shares[number % 5] * len(words) // 100):
+            words[place] = f"x{place}"
+        rows.append((2 * number + 1, " ".join(words)))
+    found = duplicate_classes(documents(spark, rows)).where("doc_id != class_id").collect()
+    assert all(row.class_id % 2 == 0 and row.doc_id == row.class_id + 1 for row in found)
+    recall = {share: n / 200 for share, n in Counter(shares[key // 2 % 5] for key, _ in found).items()}
+    assert recall[3] == recall[10] == 1 and recall[15] >= 0.98 and recall[18] >= 0.9
+    assert 21 not in recall
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     first, second, long = prose(1, 200), prose(2, 200), prose(3, 100_000)
     rows = [(1, f"{first} {second}"), (2, f"{second} {first}"), (3, f"{first}, {second}!".upper())]
@@ -115,5 +125,20 @@ def test_sketches_tell_the_order_of_equal_shingles():
 )
 def test_banded_alignment_gives_the_edit_distance(one, other, limit):
     distance = edit_distance(one, other)
-    found = order_minhash.banded_distance(np.array(one), np.array(other), limit)
+    found = banded_distance(np.array(one), np.array(other), limit)
     assert found == (distance if distance <= limit else None)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_band_slides_and_widens_along_long_texts(seed):
+    draw = np.random.default_rng(seed)
+    other = one = draw.integers(2 + seed**2, size=1500)
+    for length in draw.integers(1, 30 * seed + 3, size=6):
+        other = np.delete(other, np.arange(length) + draw.integers(len(other) - length))
+        other = np.insert(other, draw.integers(len(other)), draw.integers(9, size=length - seed % 2))
+    distance = edit_distance(one, other)
+    assert [banded_distance(one, other, int(distance) + slack) for slack in (-1, 0, 500)] == [
+        None,
+        distance,
+        distance,
+    ]
