@@ -1,7 +1,7 @@
 """Cutting a web page into blocks of text, each with the path of tags that leads to it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -45,11 +45,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root. Elements share it if tags, classes and `names` agree all the way."""
+    """A path from the root. Its `elements` agree in their tags, classes and names all the way.
+
+    `names` has the words of each class and role of the last step, and `anchor` those of its id.
+    """
 
     parent: "TagPath | None"
     tag: str
-    names: tuple[str, ...] = ()
+    names: tuple[tuple[str, ...], ...] = ()
+    anchor: tuple[str, ...] = ()
+    elements: int = 0
     children: dict = field(default_factory=dict, repr=False)
 
 
@@ -58,7 +63,7 @@ class Box:
     """A part of the page's layout. Siblings share it only by their class or inside an article."""
 
     parent: "Box | None"
-    tag: str
+    path: TagPath
     elements: int = 1
 
 
@@ -67,7 +72,9 @@ class Block:
     path: TagPath
     box: Box
     text: str
+    links: int
     link_length: int
+    has_own_words: bool
 
 
 @dataclass(frozen=True)
@@ -86,13 +93,15 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.title, self.paths, self.boxes = "", [TagPath(None, "body")], [Box(None, "body")]
+        self.title, self.paths = "", [TagPath(None, "body")]
+        self.boxes = [Box(None, self.paths[0])]
         self.blocks: list[Block] = []
         self._open = [_Element("", self.paths[0], self.boxes[0])]
-        self._open_tags: Counter[str] = Counter()
+        # For each tag, the depths of its open elements, so that none has to be searched for.
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._last_box: dict[tuple[Box, TagPath], Box] = {}
         self._pieces: list[str] = []
-        self._link_length = 0
+        self._links, self._link_length, self._has_own_words = 0, 0, False
         self._after_break = False
 
         done = 0
@@ -116,6 +125,8 @@ class Page:
         self._after_break = self._after_break and text.isspace()
         if self._open[-1].in_link:
             self._link_length += len(" ".join(text.split()))
+        elif not self._has_own_words:
+            self._has_own_words = any(map(str.isalnum, text))
 
     def _start(self, tag: str, source: str) -> None:
         if tag in BLOCKS:
@@ -135,58 +146,62 @@ class Page:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         path = self._step(parent.path, tag, attributes) if tag in BLOCKS else parent.path
         unread = parent.unread or tag in UNREAD or _is_hidden(attributes)
-        in_link = parent.in_link or tag == "a" and "href" in attributes
+        is_link = tag == "a" and "href" in attributes
+        self._links += is_link
         box = self._box(parent.box, path, attributes) if tag in BOXES else parent.box
-        self._open.append(_Element(tag, path, box, in_link, unread))
-        self._open_tags[tag] += 1
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Element(tag, path, box, parent.in_link or is_link, unread))
 
     def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
         if tag in HEADINGS and self._open[-1].path.tag in HEADINGS:
             tag = self._open[-1].path.tag
-        while self._open_tags[tag]:
+        while self._depths[tag]:
             if self._open[-1].tag in BLOCKS:
                 self._end_block()
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._depths[closed].pop()
             if closed == tag:
                 return
 
     def _end_implied(self, ended: set[str], shields: set[str]) -> None:
-        if any(self._open_tags[tag] for tag in ended):
-            tags = (element.tag for element in reversed(self._open))
-            nearest = next(tag for tag in tags if tag in ended or tag in shields)
-            if nearest in ended:
-                self._end(nearest)
+        depths = (self._depths[tag][-1] for tag in ended | shields if self._depths[tag])
+        if (nearest := self._open[max(depths, default=0)].tag) in ended:
+            self._end(nearest)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1]
-            self.blocks.append(Block(element.path, element.box, text, self._link_length))
-        self._pieces, self._link_length = [], 0
+            linking = max(self._links, self._link_length > 0), self._link_length, self._has_own_words
+            self.blocks.append(Block(element.path, element.box, text, *linking))
+        self._pieces, self._links, self._link_length, self._has_own_words = [], 0, 0, False
 
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
         # A heading's id mostly repeats its text, as "side-effects" does, and names no furniture.
-        telling = ("class", "role", "itemprop", *(() if tag in HEADINGS else ("id",)))
-        labels = " ".join(attributes.get(name, "") for name in telling)
-        names = tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels))
-        step = (tag, names, attributes.get("class"))
+        anchor = () if tag in HEADINGS else _words(attributes.get("id", ""))
+        labels = " ".join(attributes.get(name, "") for name in ("class", "role", "itemprop"))
+        step = (tag, labels, anchor)
         if step not in parent.children:
-            parent.children[step] = TagPath(parent, tag, names)
+            parent.children[step] = TagPath(parent, tag, tuple(map(_words, labels.split())), anchor)
             self.paths.append(parent.children[step])
+        parent.children[step].elements += 1
         return parent.children[step]
 
     def _box(self, parent: Box, path: TagPath, attributes: dict[str, str]) -> Box:
-        may_share = attributes.get("class") or self._open_tags["article"]
+        may_share = attributes.get("class") or self._depths["article"]
         if may_share and (parent, path) in self._last_box:
             self._last_box[parent, path].elements += 1
         else:
-            self._last_box[parent, path] = Box(parent, path.tag)
+            self._last_box[parent, path] = Box(parent, path)
             self.boxes.append(self._last_box[parent, path])
         return self._last_box[parent, path]
 
 
+def _words(name: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
+
+
 def _decoded(source: str) -> str:
     # Python refuses to read a number of thousands of digits, and eight are already too many.
     return unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", source))

@@ -2,45 +2,38 @@
 
 The blocks of an article share a few root-to-leaf tag paths, which hold long and well punctuated
 text. Length and punctuation are summed per path and fused into one score, which counts for more
-near the centre of the page's text. Scores are smoothed over the blocks of a box and along the page,
-so that headings, lists and short paragraphs profit from the prose around them. What reaches a share
-of the best score is content.
+near the centre of the page's text, and for more or less by the tags and names on the path. Scores
+are smoothed over the blocks of a box and along the page, so that headings, lists and short
+paragraphs profit from the prose around them. What reaches a share of the best score is content; no
+block is dropped in any other way.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from recordflow.llm.html_blocks import HEADINGS, Block, Box, Page, TagPath
+from recordflow.llm.path_roles import roles_of
 from recordflow.llm.texts import text_function, whole_text
 
 THRESHOLD = 0.4
 
-# Tags, and words of ids, classes and roles, by which a page marks its furniture and its content.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing side
-    sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
-)
-CONTENT_TAGS = frozenset({"article", "main"})
-CONTENT_NAMES = frozenset("article content entry main post story".split())
-# Words that make a name describe the layout, as in "has-sidebar", and not the element itself.
-LAYOUT_NAMES = frozenset("has layout no with".split())
-
-# Each mark of content on a path multiplies its score, up to this many times.
-CONTENT_BONUS, MOST_MARKS = 4, 2
+# What each mark of content on a path multiplies its score by, and what each sign of furniture does.
+CONTENT_BONUS, FURNITURE_WEIGHT = 4, 2**-10
+# The score of a block of a sentence or two. A doubtful element that has one weighs in full.
+PROSE_SCORE = 160
 # What a score is divided by 0, 1, 2 and more boxes away. One box may be a mere wrapper.
 DISTANCE_PENALTIES = (1, 2, 9, 27)
+# This many links with no other words are a menu, and this many like boxes are a list of records.
+SEVERAL = 3
 
+_LISTINGS = frozenset({"pre", "caption", "th"})
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؛؟।]")
 
 
@@ -49,7 +42,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Character references are decoded and white space within a block becomes one space. One `<br>`
     is white space, and two in a row end a block. A block is kept if its smoothed score reaches
-    `threshold` times the best; paths that tie are all kept.
+    `threshold` times the best; paths that tie are all kept. Time is linear in the page.
 
     Each row is judged alone, so repeated rows get equal results. Null or empty pages, and pages of
     nothing but furniture, give an empty text. A `text` column is replaced; all others pass through.
@@ -63,54 +56,163 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = Page(html)
-    roles = _roles(page)
-    blocks = [block for block in page.blocks if not roles[block.path].is_furniture]
-    headline = _headline(blocks, page.title)
-    fused = _fuse(blocks, roles)
-    penalties = _penalties(page, _centre(page, blocks, roles, headline))
-    own = [fused[block.path] / penalties[block.box] for block in blocks]
-    scores = _smooth_along_page(blocks, _smooth_in_boxes(page, blocks, own, headline), headline)
+    scores = _Scorer(page).scores()
     least = threshold * max(scores, default=0)
-    return "\n".join(block.text for block, score in zip(blocks, scores) if 0 < score >= least)
-
-
-@dataclass(frozen=True)
-class _Role:
-    """What the markup along a path says about it."""
-
-    is_furniture: bool = False
-    in_title_area: bool = False
-    marks: int = 0
-
-
-def _roles(page: Page) -> dict[TagPath, _Role]:
-    # Some sites wrap the whole page in a form, or in an element that is named after a part of it.
-    titled = _headline(page.blocks, page.title)
-    wrappers = {titled.path} if titled else set()
-    for path in reversed(page.paths):
-        if path.tag in ("main", "h1") or path in wrappers:
-            wrappers.add(path.parent)
-
-    roles = {page.paths[0]: _Role()}
-    for path in page.paths[1:]:
-        above = roles[path.parent]
-        names = FURNITURE_NAMES.intersection(path.names)
-        signs = FURNITURE_TAGS & {path.tag}
-        if path.tag != "main" and LAYOUT_NAMES.isdisjoint(path.names):
-            signs |= names
-        if path in wrappers:
-            signs &= {"aside", "banner", "footer", "header", "masthead", "nav"}
-        is_content = path.tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(path.names)
-        # Of an article's own header, only the headings belong to its text.
-        opens_title_area = signs == {"header"} and above.marks > 0 and not above.is_furniture
-        in_title_area = opens_title_area or above.in_title_area and not signs
-        is_title = in_title_area and path.tag in HEADINGS
-        roles[path] = _Role(
-            is_furniture=(above.is_furniture or bool(signs)) and not is_title,
-            in_title_area=in_title_area,
-            marks=min(above.marks + is_content, MOST_MARKS),
-        )
-    return roles
+    return "\n".join(block.text for block, score in zip(page.blocks, scores) if 0 < score >= least)
+
+
+class _Ratios(NamedTuple):
+    """A path's text length and punctuation, fused for the whole path and for its average block."""
+
+    fused: float
+    per_block: float
+    blocks: int
+
+    @classmethod
+    def of(cls, blocks: list[Block]) -> "_Ratios":
+        """Text in links does not count as length, and a lack of punctuation rules nothing out."""
+        length = sum(map(_unlinked_length, blocks))
+        punctuation = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
+        text_ratio, punctuation_ratio = length / len(blocks), punctuation / len(blocks)
+        fused = math.sqrt(length * text_ratio * (1 + math.sqrt(punctuation * punctuation_ratio)))
+        return cls(fused, text_ratio * math.sqrt(1 + punctuation_ratio), len(blocks))
+
+
+class _Scorer:
+    """The scores of one page's blocks."""
+
+    def __init__(self, page: Page):
+        self.page, self.blocks = page, page.blocks
+        self.roles = roles_of(page, _headline(page.blocks, page.title))
+        unmarked = [block for block in page.blocks if not self.roles[block.path].signs]
+        self.headline = _headline(unmarked, page.title)
+
+        # The article that each box lies in, and whether it is part of a list of records there.
+        self.articles: dict[Box, Box | None] = {page.boxes[0]: None}
+        self.records: set[Box] = set()
+        for box in page.boxes[1:]:
+            self.articles[box] = box if box.path.tag == "article" else self.articles[box.parent]
+            is_repeated = box.path.elements >= SEVERAL or box.parent in self.records
+            if is_repeated and box.path.tag != "article":
+                self.records.add(box)
+
+        by_path = _grouped(page.blocks, lambda block: block.path)
+        self.ratios = {path: _Ratios.of(blocks) for path, blocks in by_path.items()}
+        self.weights, self.menus = self._weights(), self._menus()
+
+    def scores(self) -> list[float]:
+        fused = [self.ratios[one.path].fused * self.weights[one] for one in self.blocks]
+        # Furniture does not become content just because the page has nothing else.
+        if max(fused, default=0) < 1:
+            return []
+        penalties = self._penalties(self._centre())
+        own = {
+            block: 0 if block in self.menus else score * self._bonus(block) / penalties[block.box]
+            for block, score in zip(self.blocks, fused)
+        }
+        # A block takes over its neighbours' scores only as far as it weighs as much as the best.
+        best = self.weights[max(own, key=own.get)] or 1
+        shares = {block: min(weight / best, 1) for block, weight in self.weights.items()}
+        return self._smooth_along_page(self._smooth_in_boxes(own, shares), shares)
+
+    def _weights(self) -> dict[Block, float]:
+        """Up to 1 for each block: by the signs on its path and, in doubt, by how like prose it is.
+
+        A lone block outside the article that holds the headline has one sign more.
+        """
+        prose: dict[TagPath | None, float] = defaultdict(float)
+        for path, ratios in self.ratios.items():
+            if not (role := self.roles[path]).signs:
+                prose[role.doubtful] = max(prose[role.doubtful], ratios.per_block)
+        enough = min(max(prose.values(), default=0), PROSE_SCORE) or 1
+        story, weights = self.headline and self.articles[self.headline.box], {}
+        for block in self.blocks:
+            role, is_lone = self.roles[block.path], self.ratios[block.path].blocks == 1
+            is_notice = bool(story) and is_lone and not self.articles[block.box]
+            trust = min(prose[role.doubtful] / enough, 1) if role.doubtful and not role.signs else 1
+            weights[block] = trust * FURNITURE_WEIGHT ** (role.signs + is_notice)
+        return weights
+
+    def _menus(self) -> set[Block]:
+        """The blocks of a path and box that are nothing but links; in an article, several links."""
+        menus = set()
+        for (_, box), blocks in _grouped(self.blocks, lambda one: (one.path, one.box)).items():
+            is_list = sum(block.links for block in blocks) >= (SEVERAL if self.articles[box] else 1)
+            if is_list and not any(block.has_own_words for block in blocks):
+                menus.update(blocks)
+        return menus
+
+    def _bonus(self, block: Block) -> int:
+        return CONTENT_BONUS ** self.roles[block.path].marks
+
+    def _centre(self) -> Box:
+        """The box with the most text in or just below it.
+
+        Text counts less far from the headline, and when spread over many elements, as comments are.
+        """
+        penalties = self._penalties(self.headline.box) if self.headline else {}
+        masses = dict.fromkeys(self.page.boxes, 0.0)
+        for block in self.blocks:
+            weight = self.weights[block] * self._bonus(block) / penalties.get(block.box, 1)
+            for box, penalty in zip(_outwards(block.box), DISTANCE_PENALTIES):
+                masses[box] += weight * _unlinked_length(block) / block.box.elements / penalty
+        return max(masses, key=masses.get)
+
+    def _penalties(self, origin: Box) -> dict[Box, int]:
+        """Each box's penalty for the boxes that are left or entered on the way from `origin`."""
+        distances = {box: distance for distance, box in enumerate(_outwards(origin))}
+        for box in self.page.boxes:
+            if box not in distances:
+                distances[box] = distances[box.parent] + 1
+        return {box: DISTANCE_PENALTIES[: distance + 1][-1] for box, distance in distances.items()}
+
+    def _smooth_in_boxes(self, own: dict[Block, float], shares: dict[Block, float]) -> list[float]:
+        """Raise each block to the best score of its box, unless that box is the whole page.
+
+        An article or the headline's box also takes the scores of the boxes directly in it. An
+        article hands its score down to all but its records, and code and tables look past wrappers.
+        """
+        root, best = self.page.boxes[0], dict.fromkeys([None, *self.page.boxes], 0.0)
+        for block, score in own.items():
+            if block.box is not root:
+                best[block.box] = max(best[block.box], score)
+        for box in reversed(self.page.boxes[1:]):
+            holds_headline = self.headline and box.parent is self.headline.box
+            if (box.parent.path.tag == "article" or holds_headline) and box.parent is not root:
+                best[box.parent] = max(best[box.parent], best[box])
+
+        def around(block: Block) -> float:
+            is_listing = block.path.tag in _LISTINGS or block.box.path.tag == "td"
+            boxes = list(islice(_outwards(block.box), SEVERAL if is_listing else 1))
+            if is_listing or block.box not in self.records:
+                boxes.append(self.articles[block.box])
+            return 0 if block in self.menus else max(map(best.get, boxes))
+
+        return [max(score, shares[block] * around(block)) for block, score in own.items()]
+
+    def _smooth_along_page(self, scores: list[float], shares: dict[Block, float]) -> list[float]:
+        """Fill the dips between better blocks, and give each heading the score of what it heads.
+
+        Outside an article, a dip with a link or with the text of a named `div` is an insert.
+        """
+        before, after = accumulate(scores, max), reversed(list(accumulate(reversed(scores), max)))
+        smoothed = []
+        for block, score, around in zip(self.blocks, scores, map(min, before, after)):
+            is_insert = block.links or block.path.tag == "div" and block.path.names
+            is_filled = self.articles[block.box] or not is_insert
+            smoothed.append(max(score, shares[block] * around) if is_filled else score)
+
+        following, next_article = 0.0, None
+        for number, block in reversed(list(enumerate(self.blocks))):
+            ends_article = self.articles[block.box] not in (None, next_article)
+            if block is self.headline:
+                smoothed[number], following = max(smoothed[number:]), 0.0
+            elif block.path.tag in HEADINGS and not ends_article:
+                smoothed[number] = shares[block] * following
+            elif shares[block] >= THRESHOLD:
+                following = smoothed[number]
+            next_article = self.articles[block.box]
+        return smoothed
 
 
 def _headline(blocks: list[Block], title: str) -> Block | None:
@@ -123,109 +225,14 @@ def _headline(blocks: list[Block], title: str) -> Block | None:
     return next(firsts, None)
 
 
-def _fuse(blocks: list[Block], roles: dict[TagPath, _Role]) -> dict[TagPath, float]:
-    """Each path's score, from its text length and its punctuation, in all and per block.
-
-    Text in links does not count as length, and a path without punctuation is not ruled out.
-    """
-    scores = {}
-    for path, members in _grouped(blocks, lambda block: block.path).items():
-        length = _unlinked_length(members)
-        punctuation = sum(len(_PUNCTUATION.findall(block.text)) for block in members)
-        text_ratio, punctuation_ratio = length / len(members), punctuation / len(members)
-        fused = math.sqrt(length * text_ratio * (1 + math.sqrt(punctuation * punctuation_ratio)))
-        scores[path] = fused * CONTENT_BONUS ** roles[path].marks
-    return scores
-
-
-def _centre(
-    page: Page, blocks: list[Block], roles: dict[TagPath, _Role], headline: Block | None
-) -> Box:
-    """The box with the most text in or just below it.
-
-    Text counts less far from the headline, and when spread over many elements, as comments are.
-    """
-    penalties = _penalties(page, headline.box) if headline else {}
-    weights = dict.fromkeys(page.boxes, 0.0)
-    for block in blocks:
-        bonus = CONTENT_BONUS ** roles[block.path].marks / penalties.get(block.box, 1)
-        weight = bonus * _unlinked_length([block]) / block.box.elements
-        for box, penalty in zip(_outwards(block.box), DISTANCE_PENALTIES):
-            weights[box] += weight / penalty
-    return max(weights, key=weights.get)
-
-
-def _penalties(page: Page, origin: Box) -> dict[Box, int]:
-    """Each box's penalty for the boxes that are left or entered on the way from `origin`."""
-    distances = {box: distance for distance, box in enumerate(_outwards(origin))}
-    for box in page.boxes:
-        if box not in distances:
-            distances[box] = distances[box.parent] + 1
-    return {box: DISTANCE_PENALTIES[: distance + 1][-1] for box, distance in distances.items()}
-
-
 def _outwards(box: Box | None) -> Iterator[Box]:
     while box:
         yield box
         box = box.parent
 
 
-def _smooth_in_boxes(
-    page: Page, blocks: list[Block], scores: list[float], headline: Block | None
-) -> list[float]:
-    """Raise each block to the best score of its box, unless that box is the whole page.
-
-    A table cell also takes the score of the box around it, and an article or the headline's box
-    those of the boxes directly in it.
-    """
-    root, best = page.boxes[0], dict.fromkeys(page.boxes, 0.0)
-    for block, score in zip(blocks, scores):
-        if block.box is not root:
-            best[block.box] = max(best[block.box], score)
-    for box in page.boxes:
-        if box.tag == "td":
-            best[box] = max(best[box], best[box.parent])
-    for box in reversed(page.boxes[1:]):
-        is_story = box.parent.tag == "article" or headline and box.parent is headline.box
-        if is_story and box.parent is not root:
-            best[box.parent] = max(best[box.parent], best[box])
-    return [max(score, best[block.box]) for block, score in zip(blocks, scores)]
-
-
-def _smooth_along_page(
-    blocks: list[Block], scores: list[float], headline: Block | None
-) -> list[float]:
-    """Fill the dips between better blocks, and give each heading the score of what it heads.
-
-    A dip that holds a link, or bare text in a `div`, is an insert and stays. Finally, the blocks of
-    one path and box keep only the share of their scores that their text has outside links.
-    """
-    before, after = accumulate(scores, max), reversed(list(accumulate(reversed(scores), max)))
-    shares = {
-        place: _unlinked_length(members) / sum(len(block.text) for block in members)
-        for place, members in _grouped(blocks, lambda block: (block.path, block.box)).items()
-    }
-    smoothed = [
-        shares[block.path, block.box] * (score if _is_insert(block) else around)
-        for block, score, around in zip(blocks, scores, map(min, before, after))
-    ]
-    following = 0.0
-    for number in reversed(range(len(blocks))):
-        if blocks[number] is headline:
-            smoothed[number], following = max(smoothed[number:]), 0.0
-        elif blocks[number].path.tag in HEADINGS:
-            smoothed[number] = following
-        else:
-            following = smoothed[number]
-    return smoothed
-
-
-def _is_insert(block: Block) -> bool:
-    return block.path.tag == "div" or block.link_length > 0
-
-
-def _unlinked_length(blocks: list[Block]) -> int:
-    return sum(max(len(block.text) - block.link_length, 0) for block in blocks)
+def _unlinked_length(block: Block) -> int:
+    return max(len(block.text) - block.link_length, 0)
 
 
 def _grouped(blocks: list[Block], key: Callable[[Block], Hashable]) -> dict[Hashable, list[Block]]:

@@ -1,6 +1,7 @@
 """The pages here, with their adverts and reader comments, are made up for the tests."""
 
 import html
+import random
 import re
 import time
 
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from recordflow.llm import path_roles
 from recordflow.llm.main_text import extract_main_text, main_text
 from recordflow.llm.queries import page_texts
 from tests.llm.support import by_id, frame_of
@@ -58,6 +60,64 @@ def test_a_heading_whose_anchor_reads_like_furniture_is_kept():
     assert main_text(page).split("\n") == [ONE, "Side effects", TWO]
 
 
+INSIDE_AN_ARTICLE = {
+    '<section id="side-effects"><h2>Side effects</h2><p>None.</section>': ["Side effects", "None."],
+    '<section id="related-work"><p>Some.</section>': ["Some."],
+    f'<div class="social-history"><p>{TWO}</div>': [TWO],
+    "<div>He said no.</div>": ["He said no."],
+    '<h2>Code</h2><div class="a"><div class="b"><pre>x = 1</pre></div></div>': ["Code", "x = 1"],
+    "<div><table><tr><th>Year<tr><td>1<td>2<td><p>3</table></div>": ["Year", "1", "2", "3"],
+    "<ul><li>See <a href=/r>the whole report of the engineers</a></ul>": [
+        "See the whole report of the engineers"
+    ],
+    "<h2>The end</h2>": ["The end"],
+    f'<div class="ad no-print">{NOISE}</div>': [],
+    f'<div class="ad-leaderboard">{NOISE}</div>': [],
+    f'<section class="commentlist"><h3>Readers say</h3>{REMARKS}</section>': [],
+    f'<div class="related-posts"><p>{NOISE}</div>': [],
+    '<div class="share-this">Tell a friend</div>': [],
+}
+
+
+@pytest.mark.parametrize("markup", INSIDE_AN_ARTICLE, ids=lambda markup: markup[:40])
+def test_an_article_keeps_its_parts_and_loses_its_furniture(markup):
+    kept = INSIDE_AN_ARTICLE[markup]
+    assert main_text(f"<article><p>{ONE}{markup}<p>{TWO}</article>").split("\n") == [ONE, *kept, TWO]
+    assert main_text(f"<article><p>{ONE}<p>{TWO}{markup}</article>").split("\n") == [ONE, TWO, *kept]
+
+
+def test_an_article_keeps_its_lead_whatever_its_category_is_called():
+    header = f"<header><h2>Flood</h2><p>{ONE}</header>"
+    body = f"<p>{TWO} {TWO} {TWO}" * 9
+    page = f'<title>Site</title><article class="post category-social-media">{header}{body}</article>'
+    assert main_text(page).split("\n") == ["Flood", ONE, *[f"{TWO} {TWO} {TWO}"] * 9]
+
+
+def test_the_ratios_alone_find_the_articles_of_the_sample(sample_dir, monkeypatch):
+    pages = [page["html"] for page in input_rows(sample_dir, "pages")]
+    expected = list(map(main_text, pages))
+    for words in ("FURNITURE_TAGS", "FURNITURE_NAMES", "VAGUE_NAMES", "CONTENT_TAGS", "CONTENT_NAMES"):
+        monkeypatch.setattr(path_roles, words, frozenset())
+    assert list(map(main_text, pages)) == expected
+
+
+def test_of_two_unnamed_paths_those_are_kept_whose_ratios_reach_the_threshold():
+    def score(texts):
+        length, marks = sum(map(len, texts)), sum(text.count(",") for text in texts)
+        return length / len(texts) ** 0.5 * (1 + marks / len(texts) ** 0.5) ** 0.5
+
+    def text():
+        return "w" + "".join(draw.choices("wwww,", k=draw.randrange(60)))
+
+    draw = random.Random(0)
+    for _ in range(300):
+        paths = {tag: [text() for _ in range(draw.randint(1, 5))] for tag in ("p", "address")}
+        page = "".join(f"<{tag}>{one}</{tag}>" for tag, texts in paths.items() for one in texts)
+        least = 0.4 * max(map(score, paths.values()))
+        kept = [one for texts in paths.values() if score(texts) >= least for one in texts]
+        assert main_text(page).split("\n") == kept
+
+
 def test_text_is_decoded_and_spaced():
     page = """<article><P title="a>b">A&amp;B&nbsp;&#233;&#x41; <b>bo</b>ld
         \t<a href=x>link</a><br>1 < 2
@@ -100,3 +160,9 @@ def test_time_is_linear_in_hostile_markup(unit):
     started = time.process_time()
     main_text("&#" + unit * 30_000)
     assert time.process_time() - started < 5
+
+
+def test_time_is_linear_in_list_items_under_deep_markup():
+    started = time.process_time()
+    main_text("<li><ul>" + "<b>" * 30_000 + "<li></li>" * 30_000)
+    assert time.process_time() - started < 5
