@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import pack, ranges, unpack
-from recordflow.llm.segmentation import LEAST_PROBABILITY, LONGEST_WORD, Lattice, Vocabulary
+from recordflow.llm.segmentation import LEAST_PROBABILITY, Lattice, Vocabulary
 from recordflow.llm.texts import Words, share, slices, text_function, unused_name, whole_text
 from recordflow.operators.ranking import best_per_key
 from recordflow.scratch import temporary_folder, written
@@ -177,19 +176,14 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _spellings(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What is scored of each word, and which word it belongs to.
-
-    That is a space and the word's letters in lower case, in several parts if it is very long.
-    """
+    """What is scored of each word that has letters, a space and those in lower case, and its row."""
     letters = pc.utf8_lower(words)
     mixed = pc.invert(pc.utf8_is_alpha(letters))
     cleaned = pc.replace_substring_regex(letters.filter(mixed), r"[^\pL\pM]+", "")
     letters = pc.replace_with_mask(letters, mixed, cleaned)
     has_letters = pc.indices_nonzero(pc.binary_length(letters)).to_numpy().astype(np.int64)
-    content, bounds = unpack(pc.binary_join_element_wise("", letters.take(has_letters), " "))
-    counts = -(-np.diff(bounds) // LONGEST_WORD)
-    starts = np.repeat(bounds[:-1], counts) + LONGEST_WORD * ranges(np.zeros_like(counts), counts)
-    return pack(content, np.append(starts, len(content))), np.repeat(has_letters, counts)
+    spelled = pc.binary_join_element_wise("", letters.take(has_letters), " ")
+    return spelled.cast(pa.binary()), has_letters
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

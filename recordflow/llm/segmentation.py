@@ -7,16 +7,17 @@ Under a unigram model a segmentation's probability is the product of its pieces'
 import base64
 import hashlib
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from recordflow.llm.arrays import unpack
+from recordflow.llm.arrays import ranges, run_bounds, unpack
 
 # With pieces no less likely than this, words no longer than this can't underflow a double.
-LEAST_PROBABILITY, LONGEST_WORD = 1e-9, 32
+LEAST_PROBABILITY, SHORT_WORD = 1e-9, 32
 
 
 class Vocabulary:
@@ -48,7 +49,28 @@ class Vocabulary:
 
 
 class Lattice:
-    """Every occurrence of a piece in some words of 1 to `LONGEST_WORD` bytes.
+    """All segmentations of some words that are not empty, however long they are."""
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+        self._count, is_long = len(words), np.diff(unpack(words)[1]) > SHORT_WORD
+        kinds = ((~is_long, _ShortWords), (is_long, _LongWords))
+        self._parts = [(own, kind(vocabulary, words.filter(own))) for own, kind in kinds if own.any()]
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """The logarithm of each word's probability, summed over all its segmentations."""
+        logs = np.zeros(self._count)
+        for own, part in self._parts:
+            logs[own] = part.log_likelihoods(probabilities)
+        return logs
+
+    def expected_counts(self, probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used in words of the given frequencies."""
+        counts = (part.expected_counts(probabilities, frequencies[own]) for own, part in self._parts)
+        return sum(counts, np.zeros(len(probabilities)))
+
+
+class _ShortWords:
+    """Every occurrence of a piece in some words of 1 to `SHORT_WORD` bytes.
 
     A point is a place between two bytes of a word or at one of its ends, and each occurrence is an
     arc between two points. Arcs are bundled by their offsets in the word, in order of their start.
@@ -76,11 +98,9 @@ class Lattice:
                 word, node = word[going_on], node[going_on]
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The logarithm of each word's probability, summed over all its segmentations."""
         return np.log(self._forward(probabilities)[self._last])
 
     def expected_counts(self, probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used in words of the given frequencies."""
         forward = self._forward(probabilities)
         backward = np.zeros(self._points)
         backward[self._last] = frequencies / forward[self._last]
@@ -97,3 +117,52 @@ class Lattice:
         for origin, length, piece in self._arcs:
             forward[length:][origin] += forward[origin] * probabilities.take(piece)
         return forward
+
+
+class _LongWords:
+    """The same for longer words, such as the sentences of a script without spaces.
+
+    Their probabilities would underflow, so they are held as logarithms, which is slower. A bundle
+    has all arcs that start at one offset; no two of those end at the same point.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+        content, bounds = unpack(words)
+        lengths = np.diff(bounds)
+        self._first = bounds[:-1] + np.arange(len(words))
+        self._last, self._points = self._first + lengths, len(content) + len(words)
+        offsets = ranges(np.zeros_like(lengths), lengths).astype(np.int32)
+        room = np.repeat(lengths.astype(np.int32), lengths) - offsets
+
+        start, node, found = np.arange(len(content), dtype=np.int32), np.zeros(len(content), int), []
+        while len(start):
+            node, length = vocabulary.step(node, content[start + len(found)]), len(found) + 1
+            piece = vocabulary.piece_at[node]
+            found.append(np.stack([start, np.full_like(start, length), piece])[:, piece >= 0])
+            going_on = (node > 0) & (room[start] > length)
+            start, node = start[going_on], node[going_on]
+        arcs = np.concatenate(found, axis=1)
+        start, length, self._pieces = arcs.take(np.argsort(offsets[arcs[0]], kind="stable"), axis=1)
+        self._origins = ranges(self._first, lengths)[start]
+        self._targets, self._bundles = self._origins + length, run_bounds(offsets[start])
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        return self._forward(np.log(probabilities)[self._pieces])[self._last]
+
+    def expected_counts(self, probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        weights = np.log(probabilities)[self._pieces]
+        forward, backward = self._forward(weights), np.full(self._points, -np.inf)
+        backward[self._last] = np.log(frequencies) - forward[self._last]
+        for end, first in pairwise(self._bundles[::-1]):
+            onward = weights[first:end] + backward[self._targets[first:end]]
+            np.logaddexp.at(backward, self._origins[first:end], onward)
+        uses = np.exp(forward[self._origins] + weights + backward[self._targets])
+        return np.bincount(self._pieces, uses, len(probabilities))
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        forward = np.full(self._points, -np.inf)
+        forward[self._first] = 0
+        for first, end in pairwise(self._bundles):
+            targets, arriving = self._targets[first:end], forward[self._origins[first:end]]
+            forward[targets] = np.logaddexp(forward[targets], arriving + weights[first:end])
+        return forward

@@ -5,13 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from recordflow.llm import language, presets
+from recordflow.llm import language, presets, segmentation
 from recordflow.llm.language import fit_language_model, identify_language, keep_identified
 from recordflow.llm.queries import languages
 from recordflow.llm.segmentation import Lattice, Vocabulary
 from recordflow.operators.ranking import best_per_key
 from recordflow.scratch import written
-from tests.llm.support import SYLLABLES, by_id, documents, folder_of, prose
+from tests.llm.support import SYLLABLES, by_id, documents, folder_of, prose, words_of
 from tests.support import dicts, input_rows
 
 PIECES = [b"a", b"b", b"ab", b"ba", b"aba", b"abab"]
@@ -42,7 +42,45 @@ def model(spark, vocabulary):
     return fit_language_model(documents(spark, rows), vocabulary, documents_per_language=8)
 
 
-def test_the_lattice_sums_over_all_segmentations():
+def log_likelihood(word: bytes, pieces: dict[bytes, float]) -> float:
+    forward = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = (at for at in range(max(end - 40, 0), end) if word[at:end] in pieces)
+        ways = [forward[at] + math.log(pieces[word[at:end]]) for at in starts]
+        forward.append(np.logaddexp.reduce(ways))
+    return forward[-1]
+
+
+def test_long_words_are_summed_whole_and_do_not_underflow():
+    vocabulary, words = Vocabulary(PIECES), [b"ab" * 16 + b"a", b"ab", b"aabab" * 400]
+    probabilities = np.random.default_rng(0).random(vocabulary.size) * 1e-6
+    expected = [log_likelihood(word, dict(zip(PIECES, probabilities))) for word in words]
+    lattice = Lattice(vocabulary, pa.array(words))
+    assert lattice.log_likelihoods(probabilities) == pytest.approx(expected, rel=1e-12)
+    uses = lattice.expected_counts(probabilities, np.ones(3))[: len(PIECES)]
+    assert uses @ list(map(len, PIECES)) == pytest.approx(sum(map(len, words)))
+
+
+def test_the_query_gives_the_verdicts_of_scoring_word_by_word(spark, tmp_path, monkeypatch):
+    pieces = [*PIECES, b" a", *(bytes([byte]) for byte in range(256) if byte not in b"ab")]
+    vocabulary = Vocabulary(pieces)
+    monkeypatch.setattr(presets, "language_vocabulary", lambda: vocabulary)
+    rows = [(key, *[("abab aba ab", "xx"), ("ba bba a", "yy")][key % 2]) for key in range(8)]
+    texts = ["ab", "A b, BA", "a7b", "z", "ab" * 40 + " " + "ba" * 30]
+    docs = documents(spark, [*rows, *enumerate(texts, start=8)])
+    found = by_id(languages(spark, folder_of(tmp_path, documents=docs)))
+    unknown = np.full(len(pieces), 1 / len(pieces))
+    tables = [*fit_language_model(docs, vocabulary).probabilities, unknown]
+    for key, text in enumerate(texts, start=8):
+        words = [f" {''.join(filter(str.isalpha, word))}".encode() for word in words_of(text)]
+        logs = [sum(log_likelihood(one, dict(zip(pieces, own))) for one in words) for own in tables]
+        assert found[key]["lang_pred"] == ("xx" if logs[0] >= logs[1] else "yy")
+        assert found[key]["score"] == pytest.approx(math.exp(max(logs[:2]) - np.logaddexp.reduce(logs)))
+
+
+@pytest.mark.parametrize("short_word", [32, 1])
+def test_the_lattice_sums_over_all_segmentations(monkeypatch, short_word):
+    monkeypatch.setattr(segmentation, "SHORT_WORD", short_word)
     vocabulary, words = Vocabulary(PIECES), [b"ababab", b"b", b"aabba"]
     probabilities = np.random.default_rng(0).random(vocabulary.size)
     totals, counts = [], np.zeros(vocabulary.size)
