@@ -20,27 +20,57 @@ from pyspark.sql import functions as F
 from recordflow.llm.texts import Words, text_function, unused_name, whole_text
 
 ERROR_RATE = 0.1
+# The time of a bounded-error match grows steeply with its edits, so long phrases get no more.
+MOST_EDITS = 4
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A `phrase` that signals a license. The words in `exact` tell it from its relatives."""
+    """A `phrase` that signals a license. The words in `exact` tell it from its relatives.
+
+    A phrase that is too short for the error rate to allow an edit may still take `least_edits`.
+    """
 
     label: str
     phrase: str
     exact: str = ""
-
+    least_edits: int = 0
+
+
+# SPDX identifiers by label, as they follow "SPDX-License-Identifier:" in a file's header.
+SPDX_IDENTIFIERS = {
+    "agpl-3": "AGPL-3",
+    "apache-2": "Apache-2",
+    "bsd": "BSD",
+    "cc0": "CC0",
+    "epl": "EPL",
+    "gpl-2": "GPL-2",
+    "gpl-3": "GPL-3",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2": "MPL-2",
+    "unlicense": "Unlicense",
+}
+# The versions of the Creative Commons licenses, and the ways in which a GPL notice names its own.
+COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+GPL_WORDINGS = (
+    "version",
+    "as published by the free software foundation version",
+    "as published by the free software foundation either version",
+)
 
 NOTICES = (
     Notice("agpl-3", "gnu affero general public license", "affero"),
     Notice("all-rights-reserved", "all rights reserved"),
     Notice("apache-2", "apache license version 2", "2"),
     Notice("apache-2", "apache license 2 0", "2"),
-    Notice("apache-2", "spdx license identifier apache 2", "2"),
     Notice("bsd", "redistribution and use in source and binary forms"),
     Notice("bsd", "under the bsd license", "bsd"),
-    Notice("cc-by", "cc by 4 0"),
-    Notice("cc-by", "creative commons attribution 4 0", "4"),
+    *(Notice("bsd", f"bsd {count} clause", f"bsd {count}") for count in "23"),
+    *(Notice("cc-by", f"cc by {version}", f"cc {version}", 1) for version in COMMONS_VERSIONS),
+    *(Notice("cc-by", f"ccby {version}") for version in COMMONS_VERSIONS),
+    *(Notice("cc-by", f"creative commons attribution {one}", one) for one in COMMONS_VERSIONS),
     Notice("cc-by-nc", "cc by nc"),
     Notice("cc-by-nc", "creative commons attribution noncommercial"),
     Notice("cc-by-nd", "cc by nd"),
@@ -48,14 +78,18 @@ NOTICES = (
     Notice("cc-by-sa", "cc by sa"),
     Notice("cc-by-sa", "creative commons attribution sharealike"),
     Notice("cc0", "cc0 1 0 universal", "cc0"),
-    Notice("gpl-2", "gnu general public license version 2", "2"),
-    Notice("gpl-3", "gnu general public license version 3", "3"),
+    *(
+        Notice(f"gpl-{number}", f"gnu general public license {wording} {number}", f"gnu {number}")
+        for number in "23"
+        for wording in GPL_WORDINGS
+    ),
     Notice("lgpl", "gnu lesser general public license", "lesser"),
     Notice("mit", "under the mit license", "mit"),
     Notice("mit", "permission is hereby granted free of charge"),
-    Notice("mit", "spdx license identifier mit", "mit"),
     Notice("mpl-2", "mozilla public license version 2", "2"),
+    Notice("mpl-2", "mozilla public license v 2 0", "2"),
     Notice("public-domain", "released into the public domain"),
+    *(Notice(label, f"SPDX-License-Identifier: {tag}", tag) for label, tag in SPDX_IDENTIFIERS.items()),
 )
 
 _MATCH = pa.struct(
@@ -79,9 +113,10 @@ def find_notices(
 
     Texts and phrases are compared as their lower-cased words with single spaces between them. A
     match starts and ends with a word, and takes at most `error_rate` edits per character of the
-    phrase. It has the notice's `label` and `phrase`, its `edits`, a `similarity` from 0 to 1, the
-    number of its `first_word`, and its `start` and exclusive `end` in code points of the source.
-    Every exact place is reported; an inexact one only if it overlaps no better one of its phrase.
+    phrase, and four in all. It has the notice's `label` and `phrase`, its `edits`, a `similarity`
+    from 0 to 1, the number of its `first_word`, and its `start` and exclusive `end` in code points
+    of the source. Every exact place is reported; an inexact one only if it overlaps no better one
+    of its phrase.
 
     Each row is judged alone, so repeated rows get equal results. A null text has no words. Columns
     with the two names are replaced; all others pass through.
@@ -106,7 +141,8 @@ class _Phrase:
         if not self.text:
             raise ValueError(f"The phrase of {notice.label!r} has no words.")
         self.exact = set(exact.split())
-        self.max_edits = int(len(self.text) * error_rate)
+        self.max_edits = min(int(len(self.text) * error_rate), MOST_EDITS)
+        self.max_edits = max(self.max_edits, notice.least_edits) if error_rate else 0
         self.patterns = [
             regex.compile(rf"(?<= )(?! )(?:{regex.escape(self.text)}){{e<={edits}}}(?<! )(?= )")
             for edits in range(self.max_edits + 1)

@@ -1,8 +1,11 @@
 """The misspelt notices here are made up for the tests."""
 
+import random
+
 from recordflow.llm.licenses import Notice, find_notices
 from recordflow.llm.queries import license_notices
 from tests.llm.support import by_id, documents, folder_of, prose, words_of
+from tests.llm.test_near_duplicates import edit_distance
 from tests.support import dicts, input_rows
 
 BASE = {
@@ -71,6 +74,39 @@ def test_misspelt_notices_are_found_with_their_edits_and_spans(spark):
         assert row["text"][match["start"] : match["end"]] == text
 
 
+def test_the_standard_headers_get_their_labels_even_with_a_typo(spark):
+    published = "General Public License as published by the Free Software Foundation, either version"
+    headers = [
+        ("gpl-3", f"the GNU {published} 3 of the License", "Foundation", "Fundation"),
+        ("lgpl", f"the GNU Lesser {published} 3 of the License", "Public", "Publik"),
+        ("mpl-2", "the terms of the Mozilla Public License, v. 2.0. If", "Mozilla", "Mozila"),
+        ("gpl-2", "// SPDX-License-Identifier: GPL-2.0-only", "License", "Licence"),
+        ("bsd", "# SPDX-License-Identifier: BSD-3-Clause", "Identifier", "Identifer"),
+        ("bsd", "License: BSD-3-Clause", "Clause", "Clauze"),
+        ("cc-by", "Photo: CC BY 3.0", "BY", "BI"),
+    ]
+    texts = [text.replace(word, one) for _, text, word, typo in headers for one in (word, typo)]
+    found = dicts(find_notices(documents(spark, texts)))
+    labels = [{notice["label"] for notice in row["notices"]} for row in found]
+    assert labels == [{header[0]} for header in headers for _ in range(2)]
+
+
+def test_the_fewest_edits_are_those_of_trying_every_run_of_words(spark):
+    draw, phrase, texts = random.Random(0), "abab cab abc bca abca", []
+    for _ in range(300):
+        letters = list(f"ab {phrase} ca")
+        for _ in range(draw.randrange(6)):
+            place = draw.randrange(len(letters))
+            letters[place : place + draw.randint(0, 1)] = draw.choice(["", "a", "b", "c", " "])
+        texts.append("".join(letters))
+    for row in dicts(find_notices(documents(spark, texts), [Notice("made-up", phrase)])):
+        words = words_of(row["text"])
+        runs = (" ".join(words[a:b]) for b in range(len(words) + 1) for a in range(b))
+        distances = [edit_distance(run, list(phrase)) for run in runs if abs(len(run) - 21) <= 2]
+        fewest = min((notice["edits"] for notice in row["notices"]), default=3)
+        assert fewest == min(*distances, 3, 3), row["text"]
+
+
 def test_seeds_lose_no_text_within_the_edit_bound(spark):
     phrase = "abcdefg hijklm nopqrstu"
 
