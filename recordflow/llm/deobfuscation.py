@@ -22,6 +22,10 @@ OTHER_DIGITS = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# Words that stand beside "at" in ordinary prose, and the usual last parts of a mail host's name.
+WORDS_BEFORE_AT = "are available here is it look looked me meet met online us was work worked works"
+WORDS_AFTER_AT = "a an another any each every her his its my our some that the their this your"
+TOP_DOMAINS = "au biz ca ch co com de edu es eu example fr gov info io net nl org ru uk"
 
 _DIGIT_OF = {"oh": "0"} | {
     word: str(digit)
@@ -34,8 +38,13 @@ _UNUSUAL = "[^\\x00-\\x7fÀ-ɏ]"
 _INVISIBLE = "[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]"
 _OPEN, _CLOSE = r"[\[({<_] ?", r" ?[\])}>_]"
 _AT = rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ |&#64;"
-_DOT = rf" ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |-dot-|&#46;"
+_MARKED_DOT = rf" ?{_OPEN}(?:dot|\.){_CLOSE} ?|-dot-|&#46;"
+_DOT = f"{_MARKED_DOT}| dot "
+_ODD_MAILBOX = r"(?:[a-z][._]?[0-9]+|[a-z0-9](?:[._]| dot )[a-z]+)"
 _COMMON_HOST = r"(?:[a-z0-9-]++\.)+(?:com|edu|gov|net|org)\b"
+_BEFORE_AT, _AFTER_AT, _TOP = (
+    f"(?:{'|'.join(words.split())})" for words in (WORDS_BEFORE_AT, WORDS_AFTER_AT, TOP_DOMAINS)
+)
 
 # A text in which this pattern finds nothing gains no digit and no @ from the transducers.
 DISGUISE_CUE = rf"{_UNUSUAL}|(?i:\b(?:{_SPELLED})\b|{_AT}|{_DOT}| at \S+\.\w)"
@@ -106,12 +115,14 @@ TRANSDUCERS = (
     ),
     Transducer(re.compile(r"(?i)\bplus ?(?=[0-9])"), lambda _: "+"),
     Transducer(re.compile(r"(?<!\S)\w(?: [\w@.+-](?!\w)){7,}+"), lambda run: run[::2]),
-    # A bare "at" is an everyday word. It counts before a host with a disguised dot, and between a
-    # mailbox that is no plain word and a common kind of host.
+    # A bare "at" is an everyday word, and so is a bare "dot". It counts before a dot that is marked
+    # as a disguise, after a mailbox that is no plain word, or before a spelled-out host that ends
+    # like a real one, unless the words beside it read as prose.
     Transducer(
         regex.compile(
-            rf"(?i){_AT}| at (?=[a-z0-9.-]{{1,253}}?(?:{_DOT}))|-at-(?=[a-z0-9]++-dot-)"
-            rf"| at (?<=(?:[a-z][._]?[0-9]+|[a-z0-9][._][a-z]+) at )(?={_COMMON_HOST})"
+            rf"(?i){_AT}| at (?=[a-z0-9.-]{{1,253}}?(?:{_MARKED_DOT}))|-at-(?=[a-z0-9]++-dot-)"
+            rf"| at (?<={_ODD_MAILBOX} at )(?={_COMMON_HOST}|[a-z0-9.-]++ dot )"
+            rf"| at (?<!\b{_BEFORE_AT} at )(?!{_AFTER_AT} )(?=(?:[a-z0-9.-]++ dot ){{1,5}}{_TOP}\b)"
         ),
         lambda _: "@",
     ),

@@ -25,6 +25,8 @@ DISGUISES = [
     ("email", "ann dot roe at mail dot example"),
     ("email", "аnn＠mаil．ехаmрlе"),
     ("email", "a​nn@ma­il.example"),
+    ("email", "ann at mail dot example"),
+    ("email", "ann77 at the dot invalid"),
     ("email", "ann-at-mail-dot-example"),
     ("email", "ann.roe at mail.example.com"),
     ("email", "a n n @ m a i l . e x a m p l e"),
@@ -94,6 +96,8 @@ def test_harmless_and_odd_rows_stay_as_they_are(spark):
     texts = [
         "We met at home.Then one or two left.",
         "See it at shop.example",
+        "We met at the dot com party",
+        "She stared at a dot com chart. Visit us at shop dot example, or aim at red dot targets.",
         "Это просто текст",
         "",
     ]
