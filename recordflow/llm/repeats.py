@@ -13,6 +13,7 @@ and the work alternates between shards and as many buckets of windows:
 Fingerprints only choose what is compared and where; the bytes decide. A run carries its windows as
 overlapping stretches of text, about four bytes for each window. No shard meets another directly,
 so the work is linear in the corpus, and a passage in every document counts once per shard.
+With many shards, messages go through relays, so that each row still carries many of them.
 """
 
 import math
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from recordflow.llm import anchors
+from recordflow.llm.parcels import PARCELS, Relays
 from recordflow.llm.repeat_steps import (
     ANSWERS,
     FINDINGS,
@@ -43,20 +45,26 @@ WINDOW = 50
 SHARD_BYTES = 2**22
 # Windows whose anchor occurs more often than this go to buckets by their own fingerprint.
 CROWD = 2**14
+# Up to this many shards, a message fills its row well enough to do without a second shuffle.
+DIRECT_SHARDS = 2**14
 
 # What a row weighs in a shard besides its text.
 _ROW_BYTES = 16
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD
+    docs: DataFrame,
+    window: int = WINDOW,
+    shard_bytes: int = SHARD_BYTES,
+    crowd: int = CROWD,
+    direct_shards: int = DIRECT_SHARDS,
 ) -> DataFrame:
     """Remove each byte covered by `window` bytes that a document with a smaller id also holds.
 
     Returns each row's `doc_id`, the `n_bytes` of its `text` in UTF-8, the longest removed `spans`
     in bytes with exclusive ends, and the `kept` bytes, which may break off inside a character.
     Windows never cross documents and are judged on the input, so the first occurrence stays. The
-    result depends neither on `shard_bytes` nor on `crowd`.
+    result does not depend on `shard_bytes`, `crowd` or `direct_shards`.
 
     A null text is empty. Rows with the same id, however many, remove nothing from each other,
     and a null id counts as the largest. An empty table gives no rows, and other columns are
@@ -74,16 +82,18 @@ def remove_repeats(
         digests = written(texts.select("doc_id", digest, weight, _draw().alias("draw")), folder)
         copies, (size, pile) = _whole_copies(digests), _weights(digests)
     search = Search(window, max(math.ceil(size / shard_bytes), 1), crowd)
+    is_relayed = search.shards > direct_shards
     if pile <= shard_bytes:
-        return _search(texts, copies, search)
+        return _search(texts, copies, search, is_relayed)
 
     # No hash can part equal rows, so they are searched once and then all given that result.
     named = texts.withColumn("row", F.concat_ws(":", "doc_id", F.sha2("text", 256)))
-    results = _search(written(best_per_key(named, ["row"], ["row"])), copies.distinct(), search)
+    distinct = written(best_per_key(named, ["row"], ["row"]))
+    results = _search(distinct, copies.distinct(), search, is_relayed)
     return skew_join(named.select("row"), results, ["row"]).drop("row")
 
 
-def _search(texts: DataFrame, copies: DataFrame, search: Search) -> DataFrame:
+def _search(texts: DataFrame, copies: DataFrame, search: Search, is_relayed: bool) -> DataFrame:
     """The result for each row of `texts`, followed by its columns other than id and text."""
 
     def shard(draw: Column) -> Column:
@@ -104,12 +114,32 @@ def _search(texts: DataFrame, copies: DataFrame, search: Search) -> DataFrame:
         by_bucket = messages.groupBy("bucket")
         return by_bucket.applyInArrow(lambda rows: step(rows), from_arrow_schema(schema))
 
-    reports = in_shards(search.report_anchors, REPORTS, None)
-    answers = in_buckets(search.count_anchors, ANSWERS, reports)
-    runs = in_shards(search.sort_windows, RUNS, answers)
-    findings = in_buckets(search.merge_windows, FINDINGS, runs)
+    messages = inbound = None
+    for run, step, schema, receiver in (
+        (in_shards, search.report_anchors, REPORTS, "bucket"),
+        (in_buckets, search.count_anchors, ANSWERS, "shard"),
+        (in_shards, search.sort_windows, RUNS, "bucket"),
+        (in_buckets, search.merge_windows, FINDINGS, "shard"),
+    ):
+        if is_relayed:
+            outbound = Relays(schema, receiver, search.shards)
+            messages = outbound.forward(run(_relayed(step, inbound, outbound), PARCELS, messages))
+            inbound = outbound
+        else:
+            messages = run(step, schema, messages)
     carried = to_arrow_schema(texts.drop("doc_id", "text").schema)
-    return in_shards(search.cut, pa.schema([*RESULTS, *carried]), findings)
+    return in_shards(_relayed(search.cut, inbound), pa.schema([*RESULTS, *carried]), messages)
+
+
+def _relayed(step: Callable, inbound: Relays | None, outbound: Relays | None = None) -> Callable:
+    """The step with parcels in place of the messages that are its last argument, and its result."""
+
+    def wrapped(*arguments) -> pa.Table:
+        *others, messages = arguments
+        result = step(*others, inbound.open(messages) if inbound else messages)
+        return outbound.post(result) if outbound else result
+
+    return wrapped
 
 
 def _rank() -> Column:

@@ -5,13 +5,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordflow.llm.anchors import anchor_length, anchor_starts
+from recordflow.llm.parcels import Relays
 from recordflow.llm.queries import repeated_passages
+from recordflow.llm.repeat_steps import REPORTS, Search, Shard
 from recordflow.llm.repeats import remove_repeats
 from recordflow.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from tests.llm.support import documents, prose
@@ -75,6 +78,26 @@ def test_shards_give_what_listing_all_windows_gives(spark, window, shard_bytes,
     assert_same_rows(found, by_listing_all_windows(rows, window))
 
 
+def test_relays_change_no_result(spark):
+    rows = patchwork()
+    found = remove_repeats(documents(spark, rows), shard_bytes=20_000, direct_shards=1)
+    assert_same_rows(found, by_listing_all_windows(rows, 50))
+
+
+def test_what_a_shard_posts_stays_level_as_the_shards_grow_a_hundredfold():
+    text = random.Random(0).randbytes(2**22)
+    rows = pa.table({"doc_id": [1], "text": [text], "shard": [0]})
+    shard = Shard(rows, pa.table({"copy": pa.array([], "int64"), "digest": []}), 50)
+    weights = []
+    for shards in (2**14, 100 * 2**14):
+        reports = Search(50, shards, 2**14).report_anchors(shard, None)
+        relays = Relays(REPORTS, "bucket", shards)
+        parcels = relays.post(reports)
+        assert relays.open(parcels).equals(reports) and len(parcels) < len(reports) / 100
+        weights.append(parcels.nbytes + 64 * len(parcels))
+    assert weights[1] < 1.6 * weights[0] < len(text)
+
+
 def test_the_sample_gives_the_digests_of_listing_all_windows(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in input_rows(sample_dir, "documents")]
     expected = [
