@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.texts import unused_name
 from recordflow.operators.joins import skew_join
 from recordflow.operators.totals import with_totals_before
 from recordflow.scratch import session_folder, written
@@ -47,6 +48,11 @@ class Mix:
             columns[position] = F.col("position")
         return uses.select(*(column.alias(name) for name, column in columns.items()))
 
+    def take_in_order(self, docs: DataFrame) -> DataFrame:
+        """`take`, sorted into the order of the mix, with no column added."""
+        position = unused_name(docs, "position")
+        return self.take(docs, position).orderBy(position).drop(position)
+
 
 def plan_mix(
     docs: DataFrame,

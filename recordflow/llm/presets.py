@@ -33,7 +33,7 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, weight, BUDGET_SHARE, MAX_EPOCHS)
 
 
-def stored_tokens(docs: DataFrame) -> DataFrame:
+def stored_tokens(docs: DataFrame, order: str = "doc_id") -> DataFrame:
     """Write the token files, and give each document's place and checksum as read back from them.
 
     The files go to the folder that the session names in `spark.recordflow.tokens.folder`, or else
@@ -41,7 +41,7 @@ def stored_tokens(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or session_folder(spark, "corpus")
-    write_tokens(docs, folder, text_encoder())
+    write_tokens(docs, folder, text_encoder(), order)
     return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

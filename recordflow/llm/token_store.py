@@ -11,7 +11,8 @@ from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import bounds_of, pack, run_bounds
@@ -74,6 +75,21 @@ def write_tokens(
         manifest.write.parquet(f"{target}/{MANIFEST}")
 
 
+def stored_order(rows: DataFrame) -> Column:
+    """A column `stored_order` that sorts rows as they lie in the Parquet files they are read from.
+
+    Spark writes a sorted table to files in order, but reads the largest first. Rows that come from
+    anywhere else keep the order of their partitions.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        order = F.struct(F.length(file["file_name"]), file["file_name"], file["row_index"])
+        rows.select(order)
+    except AnalysisException:
+        order = F.monotonically_increasing_id()
+    return order.alias("stored_order")
+
+
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's `doc_id`, `start` in the whole sequence, `n_tokens` and `ids`.
 

@@ -42,6 +42,25 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path, settings)
     assert read_tokens(spark, str(tmp_path / "corpus")).count() == left["source_mixing"].total()
 
 
+def test_the_token_files_hold_the_sources_in_proportion_in_every_stretch(spark, tmp_path, settings):
+    rows = [(key, prose(key, 30), "aa", "abc"[key // 100]) for key in range(300)]
+    folder = folder_of(tmp_path, documents=documents(spark, rows), benchmark=frame_of(spark, [], ITEMS))
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = [row["doc_id"] for row in dicts(corpus_pipeline.run(spark, folder).orderBy("start"))]
+
+    # Source a is capped at twice its size, and b and c share the rest of 450 documents two to one.
+    assert len(stored) in (449, 450)
+    for start in range(0, 420, 9):
+        counts = Counter(key // 100 for key in stored[start : start + 27])
+        assert [counts[source] for source in range(3)] == pytest.approx([12, 10, 5], abs=1)
+    assert all(len(set(stored[start : start + 200])) == 200 for start in range(0, 250, 10))
+
+
+def test_a_corpus_without_any_label_is_not_emptied(spark, caplog):
+    kept = corpus_pipeline.filter_languages(spark, documents(spark, ["some words", "12", None]), "")
+    assert [row["text"] for row in dicts(kept)] == ["some words"] and "lang" in caplog.text
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     folder = folder_of(tmp_path, documents=documents(spark, ["a", "b", "c"]))
     calls, work_dir = [], str(tmp_path / "work")

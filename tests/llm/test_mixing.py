@@ -62,6 +62,30 @@ def test_odd_rows_meet_their_targets_however_they_are_partitioned(spark, setting
     assert Counter(row["doc_id"] for row in dicts(taken)) == uses
 
 
+def test_the_schedule_is_that_of_serving_the_queues_one_document_at_a_time(spark):
+    rows = [(key, "w " * (1 + key * key % 13), None, "abcd"[key % 7 % 4]) for key in range(200)]
+    docs = documents(spark, rows)
+    mix = presets.standard_mix(docs)
+    targets = {row["source"]: row["target"] for row in dicts(mix.targets)}
+    queues, served, expected = defaultdict(list), Counter(), []
+    for row in sorted(dicts(mix.sizes.select("document.*", "size")), key=lambda row: row["draw"]) * 2:
+        queues[row["source"]].append(row)
+
+    def finish(name):
+        return (served[name] + queues[name][0]["size"]) / targets[name], queues[name][0]["draw"]
+
+    budget = 1.5 * sum(len(row[1].split()) for row in rows)
+    while due := [name for name in queues if served[name] < targets[name]]:
+        row = queues[min(due, key=finish)].pop(0)
+        if served.total() + row["size"] > budget:
+            break
+        served[row["source"]] += row["size"]
+        expected.append(row["doc_id"])
+    assert [row["doc_id"] for row in dicts(mix.take_in_order(docs))] == expected
+    shares = dicts(mix.shares())
+    assert all(row["taken"] == row["size"] * expected.count(row["doc_id"]) for row in shares)
+
+
 def test_every_stretch_of_the_mix_has_the_wanted_proportions(spark):
     docs = documents(spark, [(key, f"w{key}", None, "abc"[key % 3]) for key in range(600)])
     weight = F.when(F.col("source") == "a", 0.75).when(F.col("source") == "b", 0.25)
