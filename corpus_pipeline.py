@@ -7,25 +7,36 @@ Every stage reads whole texts, however long, and gives no rows for an empty tabl
 return rows unchanged, with any further columns, whatever their names.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.llm import presets
 from recordflow.llm.decontamination import decontaminate
 from recordflow.llm.language import fit_language_model, keep_identified
 from recordflow.llm.near_duplicates import drop_near_duplicates
+from recordflow.llm.token_store import stored_order
 from recordflow.scratch import session_folder, written
 from recordflow.session import spread
 from recordflow.sources.filesystem import Location
 from recordflow.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop texts that are in none of them.
 
-    Null texts and those without a letter go, as do texts that two languages tie for, and all texts
-    if no row has a `lang`. Rows without `lang` or id are judged like any other, repeats alike.
+    Null texts and those without a letter go, as do texts that two languages tie for. Rows without
+    `lang` or id are judged like any other, repeats alike. If no row has a `lang` there is nothing
+    to judge by, so all texts with a letter stay and a warning is logged.
     """
-    return keep_identified(docs, fit_language_model(docs, presets.language_vocabulary()))
+    model = fit_language_model(docs, presets.language_vocabulary())
+    if model.languages:
+        return keep_identified(docs, model)
+    logger.warning("No document has a lang to learn from, so none is dropped for its language.")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,18 +59,20 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that the sources meet their weights.
 
-    The null source is a source of its own, and documents without words go. Repeated rows are taken
+    The rows come in the order of the mix, in which every stretch has those proportions. The null
+    source is a source of its own, and documents without words go. Repeated rows are taken
     together, and ties go by a hash of the row, so reruns agree.
     """
-    return presets.standard_mix(docs).take(docs)
+    return presets.standard_mix(docs).take_in_order(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row's token ids, and return its doc_id, start, n_tokens and ids_crc32.
 
-    Rows are stored by id, null last and repeats side by side. A null or empty text is its end id.
+    Rows keep the order of the files that they are read from, which is that of the mix. Repeats and
+    rows without id are stored like any other. A null or empty text is its end id.
     """
-    return presets.stored_tokens(docs)
+    return presets.stored_tokens(docs.select("doc_id", "text", stored_order(docs)), "stored_order")
 
 
 STAGES = [
