@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import decontamination, language, licenses, presets, repeats
+from recordflow.llm.chats import format_chats, whole_chats
 from recordflow.llm.main_text import extract_main_text
+from recordflow.llm.manifest import FIELDS, read_manifest, write_manifest
 from recordflow.llm.mixing import plan_mix
 from recordflow.llm.near_duplicates import Likeness, drop_near_duplicates
 from recordflow.llm.personal_data import find_personal_data
 from recordflow.llm.token_store import write_tokens
 from recordflow.llm.tokenising import TextEncoder
 from recordflow.llm.vector_search import quantise, top_k
+from recordflow.llm.whitening import Whitening, whiten
+from recordflow.operators.unions import union_all
 from recordflow.session import build_session, spread
 from recordflow.sources.filesystem import Location
 
@@ -99,6 +103,36 @@ def _search(candidates: DataFrame, arguments: Namespace) -> DataFrame:
     return top_k(queries.select(*columns), candidates.select(*columns), arguments.matches)
 
 
+def _manifest(docs: DataFrame, arguments: Namespace) -> None:
+    """Store a Merkle manifest of the documents, and print its root."""
+    print(write_manifest(docs, arguments.output, arguments.fields).root)
+
+
+def _audit(docs: DataFrame, arguments: Namespace) -> DataFrame:
+    """List the documents that were changed, removed or added since a manifest was made."""
+    manifest = read_manifest(docs.sparkSession, arguments.manifest)
+    fault = F.when(F.col("found").isNull(), "removed").otherwise("changed").alias("fault")
+    listed = manifest.audit(docs).where("NOT verified").select("doc_id", fault, "version_root")
+    strangers = manifest.unlisted(docs).join(manifest.leaves, "doc_id", "left_anti")
+    return union_all([listed, strangers.select("doc_id", F.lit("added").alias("fault"))])
+
+
+def _chats(turns: DataFrame, arguments: Namespace) -> DataFrame:
+    """Format conversations as segments of text with loss flags, and check their turn order."""
+    chats = format_chats(turns)
+    return chats if arguments.in_parts else whole_chats(chats)
+
+
+def _whiten(rows: DataFrame, arguments: Namespace) -> DataFrame:
+    """Whiten embeddings by a stored model, which is first learned from them if it does not exist."""
+    spark = rows.sparkSession
+    if Location(spark, arguments.model).exists():
+        return Whitening.from_rows(spark.read.parquet(arguments.model)).apply(rows)
+    whitening, whitened = whiten(rows, components=arguments.components)
+    whitening.as_rows(spark).write.parquet(arguments.model)
+    return whitened
+
+
 def _source_weight(text: str) -> tuple[str, float]:
     source, weight = text.rsplit("=", 1)
     return source, float(weight)
@@ -154,4 +188,17 @@ def _parser() -> ArgumentParser:
     add("--queries", required=True, help="Parquet table of vec_id and embedding, like the input")
     add("--matches", type=int, default=20, help="results for each query")
     add("--scale", type=float, default=64.0, help="factor before components are rounded down")
+
+    add = add_job("manifest", _manifest)
+    add("--fields", nargs="+", default=FIELDS, help="columns that a leaf covers")
+
+    add = add_job("audit", _audit)
+    add("--manifest", required=True, help="output of manifest")
+
+    add = add_job("chats", _chats)
+    add("--in-parts", action="store_true", help="leave very long conversations as several rows")
+
+    add = add_job("whiten", _whiten)
+    add("--model", required=True, help="folder of the model to use, or to store")
+    add("--components", type=int, help="leading components that a new model keeps; default: all")
     return parser

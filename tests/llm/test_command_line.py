@@ -1,4 +1,4 @@
-"""The pages, addresses and test items here are made up for the tests."""
+"""The pages, addresses, chats and test items here are made up for the tests."""
 
 import os
 
@@ -73,3 +73,22 @@ def test_notices_repeats_and_matches_are_stored(spark, tmp_path, run):
     options = "--queries", str(tmp_path / "vectors.parquet"), "--matches", "1", "--scale", "2"
     matches = by_id(spark.read.parquet(run("search", "vectors.parquet", *options)), "query_id")
     assert {key: row["vec_id"] for key, row in matches.items()} == {1: 2, 2: 3, 3: 2}
+
+
+def test_an_audit_names_what_differs_from_the_manifest(spark, tmp_path, run, capsys):
+    before, after = [(1, "same"), (2, "true"), (3, "lost")], [(1, "same"), (2, "forged"), (4, "new")]
+    folder_of(tmp_path, before=documents(spark, before), after=documents(spark, after))
+    faults = run("audit", "after.parquet", "--manifest", run("manifest", "before.parquet"))
+    found = {key: row["fault"] for key, row in by_id(spark.read.parquet(faults)).items()}
+    assert found == {2: "changed", 3: "removed", 4: "added"}
+    assert len(capsys.readouterr().out.strip()) == 64
+
+
+def test_chats_and_whitened_vectors_are_stored(spark, tmp_path, run):
+    turns = frame_of(spark, [(1, 0, "user", "Hi")], "conv_id long, turn int, role string, text string")
+    vectors = frame_of(spark, [(1, [3.0]), (2, [7.0])], "vec_id long, embedding array<float>")
+    folder_of(tmp_path, turns=turns, vectors=vectors)
+    (chat,) = dicts(spark.read.parquet(run("chats", "turns.parquet")))
+    assert (chat["text"], chat["valid"]) == ("<s>[INST]Hi[/INST]", False)
+    whitened = spark.read.parquet(run("whiten", "vectors.parquet", "--model", f"{tmp_path}/model"))
+    assert dict(whitened.select("vec_id", "whitened").collect()) == {1: [-1.0], 2: [1.0]}

@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 from hypothesis import given
@@ -8,8 +9,8 @@ from recordflow.llm.decontamination import decontaminate, find_overlap
 from recordflow.llm.queries import benchmark_overlap
 from recordflow.llm.suffix_automaton import SuffixAutomaton
 from recordflow.llm.window_filter import WindowFilter
-from tests.llm.support import by_id, documents, folder_of, frame_of, prose
-from tests.support import assert_same_rows, final_plan, specified
+from tests.llm.support import by_id, documents, folder_of, frame_of, prose, words_of
+from tests.support import assert_same_rows, dicts, final_plan, specified
 
 ITEMS = "item_id long, text string"
 
@@ -32,10 +33,28 @@ def test_the_sample_gives_the_rows_of_the_statement(spark, sample_dir):
     assert_same_rows(benchmark_overlap(spark, sample_dir), expected)
 
 
-def test_odd_rows_give_the_rows_of_the_statement(spark, tmp_path):
+def by_trying_every_window(doc: dict, items: list[dict]) -> dict:
+    words, hit, ids = words_of(doc["text"]), set(), set()
+    for item in items:
+        own = words_of(item["text"])
+        width = min(len(own), 10)
+        windows = [own[start : start + width] for start in range(len(own) - width + 1) if own]
+        for start in range(len(words)):
+            if words[start : start + width] in windows:
+                hit.update(range(start, start + width))
+                ids.add(item["item_id"])
+    named = sorted(map(str, ids - {None}))
+    counts = {"n_words": len(words), "n_hit": len(hit), "n_items": len(named)}
+    digest = sha256(",".join(named).encode()).hexdigest()
+    return {"doc_id": doc["doc_id"], **counts, "items_sha256": digest, "contaminated": bool(hit)}
+
+
+def test_odd_rows_give_the_rows_of_the_statement_and_of_trying_every_window(spark, tmp_path):
     docs, items = odd_corpus(spark)
-    folder = folder_of(tmp_path, documents=docs, benchmark=items)
-    assert_same_rows(benchmark_overlap(spark, folder), specified("benchmark_overlap", folder))
+    folder, listed = folder_of(tmp_path, documents=docs, benchmark=items), dicts(items)
+    found = dicts(benchmark_overlap(spark, folder))
+    assert_same_rows(found, specified("benchmark_overlap", folder))
+    assert_same_rows(found, [by_trying_every_window(doc, listed) for doc in dicts(docs)])
 
 
 def test_blocks_of_items_change_nothing(spark):
