@@ -2,8 +2,8 @@
 
 Sent directly, n senders make up to n rows each, until every row holds just one entry and Spark's
 cost per row outweighs its few bytes. So senders and receivers form teams of the square root of n,
-and each pair of teams has a relay. A sender makes one parcel for each relay of its team, and a relay
-one for each of its receivers. Relays hold as much as senders do.
+and each pair of teams has a relay. A sender makes one parcel for each relay of its team, and a
+relay one for each of its receivers. Relays hold as much as senders do.
 """
 
 import math
@@ -25,7 +25,7 @@ _NUMBER = np.dtype("<i4")
 
 @dataclass(frozen=True)
 class Relays:
-    """Carries messages of a `schema`, a shard, a bucket and binary payloads, to their `receiver`."""
+    """Carries messages of a shard, a bucket and binary payloads to the one that is `receiver`."""
 
     schema: pa.Schema
     receiver: str
@@ -54,27 +54,39 @@ class Relays:
         for parcel in map(unzip, parcels["parcel"].drop_null().to_pylist()):
             sizes = np.frombuffer(parcel, _NUMBER, fields - 1)
             head, *payloads = (parcel[a:b] for a, b in pairwise(bounds_of(sizes) + sizes.nbytes))
-            numbers.append(np.frombuffer(head, _NUMBER).reshape(fields, -1))
+            numbers.append(_from_steps(head, fields))
             for content, payload in zip(contents, payloads):
                 content.append(payload)
         shards, buckets, *lengths = np.concatenate(numbers, axis=1).astype(np.int64)
-        columns = [
-            pc.if_else(own < 0, None, pack(np.frombuffer(b"".join(parts), "u1"), bounds_of(own.clip(0))))
-            for own, parts in zip(lengths, contents)
-        ]
-        return pa.table([shards, buckets, *columns], schema=self.schema)
+        columns = [shards, buckets]
+        for own, parts in zip(lengths, contents):
+            values = pack(np.frombuffer(b"".join(parts), np.uint8), bounds_of(own.clip(0)))
+            columns.append(pc.if_else(own < 0, None, values))
+        return pa.table(columns, schema=self.schema)
 
 
 def _packed(messages: pa.Table, addresses: np.ndarray) -> pa.Table:
     """A parcel for each address: the sizes of its parts, all numbers and lengths, the payloads."""
     order = np.argsort(addresses, kind="stable")
-    (shards, buckets, *payloads), bounds = messages.take(order).columns, run_bounds(addresses[order])
+    shards, buckets, *payloads = messages.take(order).columns
+    bounds, zip_up = run_bounds(addresses[order]), zstandard.ZstdCompressor(1).compress
     lengths = (pc.binary_length(payload).fill_null(-1) for payload in payloads)
     numbers = np.array([column.to_numpy() for column in (shards, buckets, *lengths)], _NUMBER)
-    contents, zip_up, parcels = list(map(unpack, payloads)), zstandard.ZstdCompressor(1).compress, []
+    contents, parcels = list(map(unpack, payloads)), []
     for first, end in pairwise(bounds):
-        parts = [np.ascontiguousarray(numbers[:, first:end])]
+        parts = [_as_steps(numbers[:, first:end])]
         parts += [content[offsets[first] : offsets[end]] for content, offsets in contents]
         sizes = np.array([part.nbytes for part in parts], _NUMBER)
         parcels.append(zip_up(b"".join([sizes, *parts])))
     return pa.table([addresses[order][bounds[:-1]], parcels], schema=PARCELS)
+
+
+def _as_steps(numbers: np.ndarray) -> np.ndarray:
+    """The differences along each row, byte plane by byte plane, which are mostly zeros."""
+    steps = np.diff(numbers, prepend=0).astype(_NUMBER)
+    return steps.view(np.uint8).reshape(-1, _NUMBER.itemsize).T.copy()
+
+
+def _from_steps(planes: bytes, rows: int) -> np.ndarray:
+    steps = np.frombuffer(planes, np.uint8).reshape(_NUMBER.itemsize, -1).T.copy().view(_NUMBER)
+    return steps.reshape(rows, -1).cumsum(axis=1)
