@@ -95,19 +95,21 @@ def spanning_links(
             text, longer_by = near[own], sizes[near] - sizes[near[own]]
             limits = edit_limit(sizes[text] + longer_by.clip(0), threshold)
             # Of two texts that both ask and answer, only the first needs to ask the other.
-            is_open = (answers if answers[text] else answered)[near] & (groups[near] != groups[text])
+            is_open = (answers if answers[text] else answered)[near]
+            is_open &= groups[near] != groups[text]
             rivals = np.flatnonzero(is_open & (abs(longer_by) <= limits))
             least = _least_edits(bags[own], bags[rivals], longer_by[rivals])
             hopeful = np.flatnonzero(least <= limits[rivals])
             for other in near[rivals[hopeful[np.argsort(least[hopeful])]]].tolist():
-                if groups[other] != groups[text] and are_alike(texts[text], texts[other], threshold):
+                is_apart = groups[other] != groups[text]
+                if is_apart and are_alike(texts[text], texts[other], threshold):
                     yield int(groups[text]), int(groups[other])
                     groups[groups == groups[text]] = groups[other]
             answers[text] = False
 
 
 def _bitmaps(texts: list[np.ndarray], width: int) -> np.ndarray:
-    """A row of `width` bits for each text, with one set for each of its occurrence-labelled words."""
+    """A row of `width` bits for each text, with one set for each occurrence-labelled word."""
     sizes = [len(text) for text in texts]
     bits = labelled_shingles(np.concatenate(texts), bounds_of(sizes), 1)[0] % np.uint64(width)
     bags = np.zeros(len(texts) * width // 64, np.uint64)

@@ -124,7 +124,7 @@ def _chats(turns: DataFrame, arguments: Namespace) -> DataFrame:
 
 
 def _whiten(rows: DataFrame, arguments: Namespace) -> DataFrame:
-    """Whiten embeddings by a stored model, which is first learned from them if it does not exist."""
+    """Whiten embeddings by a stored model, which is first learned from them if there is none."""
     spark = rows.sparkSession
     if Location(spark, arguments.model).exists():
         return Whitening.from_rows(spark.read.parquet(arguments.model)).apply(rows)

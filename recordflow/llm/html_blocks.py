@@ -173,7 +173,8 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1]
-            linking = max(self._links, self._link_length > 0), self._link_length, self._has_own_words
+            links = max(self._links, int(self._link_length > 0))
+            linking = links, self._link_length, self._has_own_words
             self.blocks.append(Block(element.path, element.box, text, *linking))
         self._pieces, self._links, self._link_length, self._has_own_words = [], 0, 0, False
 

@@ -176,7 +176,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _spellings(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What is scored of each word that has letters, a space and those in lower case, and its row."""
+    """Each word that has letters, as a space and those in lower case, and the word's number."""
     letters = pc.utf8_lower(words)
     mixed = pc.invert(pc.utf8_is_alpha(letters))
     cleaned = pc.replace_substring_regex(letters.filter(mixed), r"[^\pL\pM]+", "")

@@ -89,7 +89,10 @@ NOTICES = (
     Notice("mpl-2", "mozilla public license version 2", "2"),
     Notice("mpl-2", "mozilla public license v 2 0", "2"),
     Notice("public-domain", "released into the public domain"),
-    *(Notice(label, f"SPDX-License-Identifier: {tag}", tag) for label, tag in SPDX_IDENTIFIERS.items()),
+    *(
+        Notice(label, f"SPDX-License-Identifier: {identifier}", identifier)
+        for label, identifier in SPDX_IDENTIFIERS.items()
+    ),
 )
 
 _MATCH = pa.struct(

@@ -57,7 +57,8 @@ class Manifest:
 
         A proof has a step for each level, with the siblings to the `left` and to the `right`.
         """
-        return self._opened(self.leaves.withColumn("found", F.col("digest"))).drop("found", "copies")
+        unchanged = self.leaves.withColumn("found", F.col("digest"))
+        return self._opened(unchanged).drop("found", "copies")
 
     def audit(self, docs: DataFrame) -> DataFrame:
         """`proofs`, with what has become of each leaf in a later copy of the dataset.
@@ -69,31 +70,32 @@ class Manifest:
         Among rows that repeat an id, null included, an unchanged one is found, or else the one with
         the least digest. Without any, `found` and `version_root` are null and `verified` is false.
         """
-        digests = docs.select(F.struct("doc_id").alias("id"), leaf_digest(self.fields).alias("digest"))
-        present = written(digests.distinct())
-        least = present.groupBy("id").agg(F.min("digest").alias("least"))
-        leaves = self.leaves.withColumn("id", F.struct("doc_id"))
-        kept = skew_join(leaves, present.withColumn("same", F.col("digest")), ["id", "digest"], "left")
-        found = skew_join(kept, least, ["id"], "left").withColumn("found", F.coalesce("same", "least"))
-
-        copies, proof = F.col("copies"), F.col("proof")
-        upper_steps = F.slice(proof, F.size(copies), F.size(proof))
+        opened, copies = self._opened(self._found_in(docs)), F.col("copies")
         continued = F.aggregate(
-            upper_steps,
+            F.slice("proof", F.size(copies), F.size("proof")),
             copies,
             lambda nodes, step: F.array_append(nodes, _hash_step(F.element_at(nodes, -1), step)),
         )
-        opened = self._opened(found)
-        versions = opened.withColumn("copies", F.when(F.size(copies) > 0, continued).otherwise(copies))
+        to_the_root = F.when(F.size(copies) > 0, continued).otherwise(copies)
         unchanged_root = F.when(F.col("found").isNotNull(), F.col("root"))
         root = F.coalesce(F.try_element_at(copies, F.lit(-1)), unchanged_root)
-        return versions.withColumns({"version_root": root, "verified": root.eqNullSafe(F.col("root"))})
+        verdict = {"version_root": root, "verified": root.eqNullSafe(F.col("root"))}
+        return opened.withColumn("copies", to_the_root).withColumns(verdict)
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """The distinct `doc_id` and `digest` of rows that are no leaf: added or changed ones."""
         digests = docs.select("doc_id", leaf_digest(self.fields).alias("digest")).distinct()
         return without(digests, self.leaves.select("digest").distinct(), ["digest"])
 
+    def _found_in(self, docs: DataFrame) -> DataFrame:
+        key, digest = F.struct("doc_id").alias("id"), leaf_digest(self.fields).alias("digest")
+        present = written(docs.select(key, digest).distinct())
+        least = present.groupBy("id").agg(F.min("digest").alias("least"))
+        same = present.withColumn("same", F.col("digest"))
+        leaves = skew_join(self.leaves.select("*", key), same, ["id", "digest"], "left")
+        leaves = skew_join(leaves, least, ["id"], "left")
+        return leaves.withColumn("found", F.coalesce("same", "least"))
+
     def _opened(self, leaves: DataFrame) -> DataFrame:
         blocks = _blocks(leaves, self.shape, "doc_id", "found").join(self.paths, _BLOCK)
         return _open(blocks, self.shape).select(
@@ -231,4 +233,4 @@ def _open_blocks(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             ]
             added = block.proofs(batch["proof"][row].values), pa.array(copies, _ADDED.types[1])
             columns = [*shared.take([row] * len(nodes)).columns, *nodes.columns, *added]
-            yield pa.record_batch(columns, [*shared.schema.names, *nodes.schema.names, *_ADDED.names])
+            yield pa.record_batch(columns, shared.schema.names + nodes.schema.names + _ADDED.names)

@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents with Order MinHash and banded alignment.
 
 Texts that share a bucket of their sketches are candidates, and the alignment alone decides which
-are linked. The classes are the connected components of those links, yet most pairs are never formed:
+are linked. The classes are the connected components of the links, yet most pairs are never formed:
 
 1. Exact copies are represented by their first document.
 2. Each text is aligned with the text that comes first in most of its buckets. That joins nearly all
@@ -49,9 +49,9 @@ class Likeness:
     """When two texts are near duplicates, and how candidates are found.
 
     One minus their edit distance in words, divided by the longer length, must reach `threshold`.
-    A sketch has `functions` buckets, each of `samples` shingles of `width` words. By default, a text
-    is found more than 99 times in 100 with 15% of its words replaced at random, and about 9 times in
-    10 with 20%. Edits in runs cost fewer shingles; one in every fifth word would leave none.
+    A sketch has `functions` buckets, each of `samples` shingles of `width` words. By default, a
+    text is found 99 times in 100 with 15% of its words replaced at random, and about 9 times in 10
+    with 20%. Edits in runs cost fewer shingles; one in every fifth word would leave none.
     """
 
     threshold: float = 0.8
@@ -182,10 +182,10 @@ class _Linker:
         for end in pairs.columns:
             pairs = skew_join(pairs, self.texts.selectExpr(f"doc_id {end}", f"words {end}s"), [end])
         linked = text_function(self.likeness.verify, pa.bool_(), _SLICE_BYTES)("sources", "targets")
-        return pairs.select("source", "target", linked.alias("linked")).where("linked").drop("linked")
+        return pairs.withColumn("linked", linked).where("linked").select("source", "target")
 
     def _neighbourhoods(self, groups: DataFrame) -> DataFrame:
-        """The texts in buckets of several groups, under the `leader`: the bucket's largest group."""
+        """The texts in buckets of several groups, under the `leader`, which is the largest."""
         entries = written(self.entries.join(groups, "doc_id").drop("pivot"), self.folder)
         sizes = entries.groupBy("bucket", "group").count()
         leader = F.min(F.struct(-F.col("count"), "group"))["group"].alias("leader")
@@ -199,7 +199,8 @@ class _Linker:
         An edit breaks at most two pairs of words. A longer partner allows more edits, but needs at
         least as many insertions, and each of those breaks only one pair.
         """
-        crowded = members.groupBy("leader").count().where(F.col("count") > CROWDED_TILES * self.tile)
+        sizes = members.groupBy("leader").count()
+        crowded = sizes.where(F.col("count") > CROWDED_TILES * self.tile)
         if crowded.isEmpty():
             return members
         crowd = skew_join(members, crowded, ["leader"], "left_semi")
@@ -213,7 +214,7 @@ class _Linker:
         return written(members.join(loners, ["leader", "doc_id"], "left_anti"), self.folder)
 
     def _links_in_tiles(self, members: DataFrame) -> DataFrame:
-        """Strays ask, in the rows of a neighbourhood's grid, and all texts answer, in its columns."""
+        """Strays ask, in the rows of a neighbourhood's grid, and all answer, in its columns."""
         is_stray, seats = F.col("group") != F.col("leader"), 1 + F.col("size") / WORDS_PER_SEAT
         grids = members.groupBy("leader").agg(
             F.ceil(F.sum(F.when(is_stray, seats)) / self.tile).alias("rows"),
@@ -230,7 +231,8 @@ class _Linker:
         answering = along("rows", lambda row: cell(row, own_column))
         asking = along("columns", lambda column: cell(own_row, column))
         cells = F.when(is_stray, F.array_union(answering, asking)).otherwise(answering)
-        placed = skew_join(members, grids.dropna(), ["leader"]).join(self.texts.drop("size"), "doc_id")
+        placed = skew_join(members, grids.dropna(), ["leader"])
+        placed = placed.join(self.texts.drop("size"), "doc_id")
         seated = placed.select("*", F.inline(cells)).select(
             "leader",
             "row",

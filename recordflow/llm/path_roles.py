@@ -31,7 +31,7 @@ MOST_MARKS = 2
 
 @dataclass(frozen=True)
 class Role:
-    """The `signs` of furniture and `marks` of content on a path, and its nearest `doubtful` step."""
+    """A path's `signs` of furniture and `marks` of content, and its nearest `doubtful` step."""
 
     signs: int = 0
     marks: int = 0

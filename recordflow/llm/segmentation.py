@@ -54,7 +54,9 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         self._count, is_long = len(words), np.diff(unpack(words)[1]) > SHORT_WORD
         kinds = ((~is_long, _ShortWords), (is_long, _LongWords))
-        self._parts = [(own, kind(vocabulary, words.filter(own))) for own, kind in kinds if own.any()]
+        self._parts = [
+            (own, kind(vocabulary, words.filter(own))) for own, kind in kinds if own.any()
+        ]
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
@@ -65,8 +67,10 @@ class Lattice:
 
     def expected_counts(self, probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in words of the given frequencies."""
-        counts = (part.expected_counts(probabilities, frequencies[own]) for own, part in self._parts)
-        return sum(counts, np.zeros(len(probabilities)))
+        counts = np.zeros(len(probabilities))
+        for own, part in self._parts:
+            counts += part.expected_counts(probabilities, frequencies[own])
+        return counts
 
 
 class _ShortWords:
@@ -134,7 +138,8 @@ class _LongWords:
         offsets = ranges(np.zeros_like(lengths), lengths).astype(np.int32)
         room = np.repeat(lengths.astype(np.int32), lengths) - offsets
 
-        start, node, found = np.arange(len(content), dtype=np.int32), np.zeros(len(content), int), []
+        start, found = np.arange(len(content), dtype=np.int32), []
+        node = np.zeros(len(content), np.int64)
         while len(start):
             node, length = vocabulary.step(node, content[start + len(found)]), len(found) + 1
             piece = vocabulary.piece_at[node]

@@ -12,7 +12,7 @@ from recordflow.llm.chats import format_chats, whole_chats
 from tests.llm.support import by_id, frame_of
 from tests.support import dicts, final_plan
 
-PIECES = [*INSTRUCTIONS.controls, *"< > [ ] / s \\ \\\\ INST] <\\/s> [\\\\INST] $1 é 😀".split(), "\n"]
+PIECES = [*INSTRUCTIONS.controls, *r"< > [ ] / s \ \\ INST] <\/s> [\\INST] $1 é 😀".split(), "\n"]
 # After a tool's answer the assistant speaks in another state than after the user.
 WITH_TOOLS = Template(
     steps=(
@@ -35,7 +35,8 @@ def turns_of(spark, rows):
 def in_order(rows) -> dict:
     chats = {}
     plain = ((chat, turn, role or "", text or "") for chat, turn, role, text in rows)
-    for chat, _, role, text in sorted(plain, key=lambda row: (row[1] is None, row[1] or 0, row[2:])):
+    ordered = sorted(plain, key=lambda row: (row[1] is None, row[1] or 0, row[2:]))
+    for chat, _, role, text in ordered:
         chats.setdefault(chat, []).append({"role": role, "text": text})
     return chats
 
@@ -54,7 +55,8 @@ def formatted_in_turn(turns: list[dict], template: Template) -> dict:
         allowed = [step for step in steps if step.state == state]
         named = template.other[0] + escaped(turn["role"], template) + template.other[1]
         step = (allowed or steps or [Step(state, "", state, named, template.other[2])])[0]
-        segments += [(step.lead + step.opening, False), (escaped(turn["text"], template), step.loss)]
+        segments += [(step.lead + step.opening, False)]
+        segments += [(escaped(turn["text"], template), step.loss)]
         segments += [(step.closing, step.closing_loss)]
         state, faults = step.next_state, faults + (not allowed)
     return {
@@ -95,8 +97,10 @@ def test_a_conversation_is_marked_and_only_replies_bear_loss(spark):
     assert (chat["valid"], chat["n_out_of_order"], chat["n_parts"]) == (True, 0, 1)
 
 
-@pytest.mark.parametrize("template, size", [(INSTRUCTIONS, 1024), (INSTRUCTIONS, 2), (WITH_TOOLS, 3)])
-def test_parts_equal_a_machine_run_turn_by_turn_and_can_be_read_back(spark, odd_rows, template, size):
+@pytest.mark.parametrize(
+    "template, size", [(INSTRUCTIONS, 1024), (INSTRUCTIONS, 2), (WITH_TOOLS, 3)]
+)
+def test_parts_equal_a_run_turn_by_turn_and_can_be_read_back(spark, odd_rows, template, size):
     chats = whole_chats(format_chats(turns_of(spark, odd_rows), template, size))
     found = by_id(chats.withColumn("turns", template.read_turns(F.col("text"))), "conv_id")
     assert found == {

@@ -76,7 +76,8 @@ def test_notices_repeats_and_matches_are_stored(spark, tmp_path, run):
 
 
 def test_an_audit_names_what_differs_from_the_manifest(spark, tmp_path, run, capsys):
-    before, after = [(1, "same"), (2, "true"), (3, "lost")], [(1, "same"), (2, "forged"), (4, "new")]
+    before = [(1, "same"), (2, "true"), (3, "lost")]
+    after = [(1, "same"), (2, "forged"), (4, "new")]
     folder_of(tmp_path, before=documents(spark, before), after=documents(spark, after))
     faults = run("audit", "after.parquet", "--manifest", run("manifest", "before.parquet"))
     found = {key: row["fault"] for key, row in by_id(spark.read.parquet(faults)).items()}
@@ -85,7 +86,8 @@ def test_an_audit_names_what_differs_from_the_manifest(spark, tmp_path, run, cap
 
 
 def test_chats_and_whitened_vectors_are_stored(spark, tmp_path, run):
-    turns = frame_of(spark, [(1, 0, "user", "Hi")], "conv_id long, turn int, role string, text string")
+    schema = "conv_id long, turn int, role string, text string"
+    turns = frame_of(spark, [(1, 0, "user", "Hi")], schema)
     vectors = frame_of(spark, [(1, [3.0]), (2, [7.0])], "vec_id long, embedding array<float>")
     folder_of(tmp_path, turns=turns, vectors=vectors)
     (chat,) = dicts(spark.read.parquet(run("chats", "turns.parquet")))

@@ -44,7 +44,8 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path, settings)
 
 def test_the_token_files_hold_the_sources_in_proportion_in_every_stretch(spark, tmp_path, settings):
     rows = [(key, prose(key, 30), "aa", "abc"[key // 100]) for key in range(300)]
-    folder = folder_of(tmp_path, documents=documents(spark, rows), benchmark=frame_of(spark, [], ITEMS))
+    docs, items = documents(spark, rows), frame_of(spark, [], ITEMS)
+    folder = folder_of(tmp_path, documents=docs, benchmark=items)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     stored = [row["doc_id"] for row in dicts(corpus_pipeline.run(spark, folder).orderBy("start"))]
 

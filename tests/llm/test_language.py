@@ -75,7 +75,8 @@ def test_the_query_gives_the_verdicts_of_scoring_word_by_word(spark, tmp_path, m
         words = [f" {''.join(filter(str.isalpha, word))}".encode() for word in words_of(text)]
         logs = [sum(log_likelihood(one, dict(zip(pieces, own))) for one in words) for own in tables]
         assert found[key]["lang_pred"] == ("xx" if logs[0] >= logs[1] else "yy")
-        assert found[key]["score"] == pytest.approx(math.exp(max(logs[:2]) - np.logaddexp.reduce(logs)))
+        share = math.exp(max(logs[:2]) - np.logaddexp.reduce(logs))
+        assert found[key]["score"] == pytest.approx(share)
 
 
 @pytest.mark.parametrize("short_word", [32, 1])

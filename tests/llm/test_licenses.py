@@ -75,7 +75,8 @@ def test_misspelt_notices_are_found_with_their_edits_and_spans(spark):
 
 
 def test_the_standard_headers_get_their_labels_even_with_a_typo(spark):
-    published = "General Public License as published by the Free Software Foundation, either version"
+    published = "General Public License as published by the Free Software Foundation"
+    published += ", either version"
     headers = [
         ("gpl-3", f"the GNU {published} 3 of the License", "Foundation", "Fundation"),
         ("lgpl", f"the GNU Lesser {published} 3 of the License", "Public", "Publik"),

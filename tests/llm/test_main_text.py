@@ -82,21 +82,22 @@ INSIDE_AN_ARTICLE = {
 @pytest.mark.parametrize("markup", INSIDE_AN_ARTICLE, ids=lambda markup: markup[:40])
 def test_an_article_keeps_its_parts_and_loses_its_furniture(markup):
     kept = INSIDE_AN_ARTICLE[markup]
-    assert main_text(f"<article><p>{ONE}{markup}<p>{TWO}</article>").split("\n") == [ONE, *kept, TWO]
-    assert main_text(f"<article><p>{ONE}<p>{TWO}{markup}</article>").split("\n") == [ONE, TWO, *kept]
+    middle, end = f"<p>{ONE}{markup}<p>{TWO}", f"<p>{ONE}<p>{TWO}{markup}"
+    assert main_text(f"<article>{middle}</article>").split("\n") == [ONE, *kept, TWO]
+    assert main_text(f"<article>{end}</article>").split("\n") == [ONE, TWO, *kept]
 
 
 def test_an_article_keeps_its_lead_whatever_its_category_is_called():
     header = f"<header><h2>Flood</h2><p>{ONE}</header>"
     body = f"<p>{TWO} {TWO} {TWO}" * 9
-    page = f'<title>Site</title><article class="post category-social-media">{header}{body}</article>'
+    page = f'<title>Site</title><article class="post category-social-media">{header}{body}'
     assert main_text(page).split("\n") == ["Flood", ONE, *[f"{TWO} {TWO} {TWO}"] * 9]
 
 
 def test_the_ratios_alone_find_the_articles_of_the_sample(sample_dir, monkeypatch):
     pages = [page["html"] for page in input_rows(sample_dir, "pages")]
     expected = list(map(main_text, pages))
-    for words in ("FURNITURE_TAGS", "FURNITURE_NAMES", "VAGUE_NAMES", "CONTENT_TAGS", "CONTENT_NAMES"):
+    for words in "FURNITURE_TAGS FURNITURE_NAMES VAGUE_NAMES CONTENT_TAGS CONTENT_NAMES".split():
         monkeypatch.setattr(path_roles, words, frozenset())
     assert list(map(main_text, pages)) == expected
 

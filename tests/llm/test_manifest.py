@@ -91,7 +91,7 @@ def test_each_version_has_the_root_of_a_tree_rebuilt_with_that_one_change(docs,
             assert (leaf["version_root"], leaf["verified"]) == (rebuilt[0]["root"], False)
             assert len(leaf["copies"]) == len(leaf["proof"]) + 1
         else:
-            assert (leaf["copies"], leaf["version_root"]) == ([], manifest.root) and leaf["verified"]
+            assert leaf["verified"] and not leaf["copies"] and leaf["version_root"] == manifest.root
     unlisted = {row.doc_id for row in manifest.unlisted(later).collect()}
     assert unlisted == {leaf["doc_id"] for leaf in audited if leaf["copies"]}
 

@@ -68,7 +68,8 @@ def test_the_schedule_is_that_of_serving_the_queues_one_document_at_a_time(spark
     mix = presets.standard_mix(docs)
     targets = {row["source"]: row["target"] for row in dicts(mix.targets)}
     queues, served, expected = defaultdict(list), Counter(), []
-    for row in sorted(dicts(mix.sizes.select("document.*", "size")), key=lambda row: row["draw"]) * 2:
+    shuffled = dicts(mix.sizes.select("document.*", "size").orderBy("draw"))
+    for row in shuffled * 2:
         queues[row["source"]].append(row)
 
     def finish(name):

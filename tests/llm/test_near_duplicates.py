@@ -92,7 +92,8 @@ def test_recall_against_edit_similarity_alone(spark):
         rows.append((2 * number + 1, " ".join(words)))
     found = duplicate_classes(documents(spark, rows)).where("doc_id != class_id").collect()
     assert all(row.class_id % 2 == 0 and row.doc_id == row.class_id + 1 for row in found)
-    recall = {share: n / 200 for share, n in Counter(shares[key // 2 % 5] for key, _ in found).items()}
+    caught = Counter(shares[key // 2 % 5] for key, _ in found)
+    recall = {share: count / 200 for share, count in caught.items()}
     assert recall[3] == recall[10] == 1 and recall[15] >= 0.98 and recall[18] >= 0.9
     assert 21 not in recall
 
@@ -135,7 +136,8 @@ def test_the_band_slides_and_widens_along_long_texts(seed):
     other = one = draw.integers(2 + seed**2, size=1500)
     for length in draw.integers(1, 30 * seed + 3, size=6):
         other = np.delete(other, np.arange(length) + draw.integers(len(other) - length))
-        other = np.insert(other, draw.integers(len(other)), draw.integers(9, size=length - seed % 2))
+        inserted = draw.integers(9, size=length - seed % 2)
+        other = np.insert(other, draw.integers(len(other)), inserted)
     distance = edit_distance(one, other)
     assert [banded_distance(one, other, int(distance) + slack) for slack in (-1, 0, 500)] == [
         None,
