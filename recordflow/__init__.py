@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # The helpers that run in Python workers travel with their tasks, so the package only has to
 # be installed where the job is submitted.

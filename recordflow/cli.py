@@ -42,8 +42,9 @@ from recordflow.plans.works import BIOMED, FEEDS, REGISTRY, REPOSITORY
 from recordflow.plans.works.backfill import backfill_registry
 from recordflow.plans.works.directory import load_directory
 from recordflow.plans.works.schedule import ScheduledFeed
+from recordflow.plans.works.upkeep import versions_table, works_table
 from recordflow.session import build_session
-from recordflow.sources.store import Warehouse
+from recordflow.sources.store import Table, Warehouse
 from recordflow.sources.tables import Pace
 from recordflow.streaming import catalogue, monitors
 from recordflow.streaming.feeds import read_raw_records, run_feed
@@ -65,9 +66,6 @@ QUERY_PACKAGES = (
 )
 
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
-_LOOKUP_KEYS = {RESULTS_TABLE: RESULT_KEY} | {
-    feed.table("works"): feed.lookup_key() for feed in FEEDS
-}
 # Each job of `follow` with the feeds whose records it reads. The others read harvest results.
 _FOLLOWERS = {
     "catalogue": (catalogue.keep_catalogue, MERGED_FEEDS),
@@ -101,7 +99,8 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _feed(arguments: Namespace, warehouse: Warehouse) -> None:
     """Take a source's new files through its landing, versions and works tables."""
     feed, streams = _FEEDS_BY_NAME[arguments.name], Streams(warehouse, _pace(arguments))
-    logger.info("Records dropped: %s", run_feed(feed, arguments.files, streams, arguments.watermark))
+    dropped = run_feed(feed, arguments.files, streams, arguments.watermark)
+    logger.info("Records dropped: %s", dropped)
 
 
 def _feed_run(arguments: Namespace, warehouse: Warehouse) -> None:
@@ -210,7 +209,7 @@ def _follow(arguments: Namespace, warehouse: Warehouse) -> None:
 
 def _import(arguments: Namespace, warehouse: Warehouse) -> None:
     """Start a table of the warehouse as a copy of an existing one, such as earlier harvests."""
-    table = warehouse.table(arguments.table, _LOOKUP_KEYS.get(arguments.table))
+    table = _keyed_table(arguments.table, warehouse)
     if table.exists():
         raise FileExistsError(f"The warehouse already has a table {arguments.table}.")
     table.replace(_inputs(arguments, warehouse).table(arguments.table))
@@ -251,7 +250,7 @@ def _query(arguments: Namespace, warehouse: Warehouse) -> None:
 
 def _compact(arguments: Namespace, warehouse: Warehouse) -> None:
     """Rewrite a table of many small writes as one folder."""
-    warehouse.table(arguments.table).compact()
+    _keyed_table(arguments.table, warehouse).compact()
 
 
 def _superseded(arguments: Namespace, warehouse: Warehouse) -> None:
@@ -260,6 +259,13 @@ def _superseded(arguments: Namespace, warehouse: Warehouse) -> None:
         print(path)
 
 
+def _keyed_table(name: str, warehouse: Warehouse) -> Table:
+    """The table with the key that the feeds and the harvester look it up by, if they do."""
+    of_feeds = (table(feed, warehouse) for table in (works_table, versions_table) for feed in FEEDS)
+    keyed = {table.path: table for table in (*of_feeds, warehouse.table(RESULTS_TABLE, RESULT_KEY))}
+    return keyed.get(warehouse.path(name)) or warehouse.table(name)
+
+
 def _source(arguments: Namespace) -> str:
     return arguments.source or arguments.warehouse
 
@@ -344,7 +350,7 @@ def _parser() -> ArgumentParser:
     add_job("metrics", _metrics)
 
     add = add_job("withdrawals", _withdrawals, reads=True, streams=True)
-    add("--purge", action="store_true", help="rewrite the tables; print folders with erased content")
+    add("--purge", action="store_true", help="rewrite tables; print folders with erased content")
 
     add = add_job("index", _index, reads=True)
     add("index", metavar="DATABASE", help="name for the index in the session's catalog")
@@ -371,7 +377,7 @@ def _parser() -> ArgumentParser:
     add("--attempts", type=int, default=Pacing.attempts, help="for a DOI whose host is busy")
     add("--time-limit", type=float, default=math.inf, help="seconds until the rest is left queued")
     add("--paced", action="store_true", help="send recorded pages through the host queue too")
-    add("--index", metavar="DATABASE", help="update the index of DOIs and take the frontier from it")
+    add("--index", metavar="DATABASE", help="update the DOI index and take the frontier from it")
     add("--buckets", type=int, help="buckets of a new index; default: the shuffle partitions")
     add("--run-name", help="repeating a finished run under its name fetches nothing")
     add("--batch-size", type=int, default=CallLimits.batch_size, help="concurrent fetches per task")

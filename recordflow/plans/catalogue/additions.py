@@ -30,7 +30,8 @@ def add_works(
     """
     with temporary_folder(warehouse.spark, "additions") as folder:
         known = catalogue.select(F.lower("doi"), title_key(F.col("title"))).toDF("doi", "title_key")
-        new = written(_unknown(_locations(repository_works, articles), written(known, folder)), folder)
+        locations = _locations(repository_works, articles)
+        new = written(_unknown(locations, written(known, folder)), folder)
         members = written(_with_work(new), folder)
 
         best = best_per_key(members, ["work"], [F.col("authors").isNull(), *_LOCATION])
@@ -49,9 +50,11 @@ def _locations(repository_works: DataFrame, articles: DataFrame) -> DataFrame:
         # As a generator, the costly key is not computed again for the filter.
         key = F.explode(F.array(key)).alias("key")
         named = F.col(identifier).alias("location_id"), doi.alias("doi"), key
-        return rows.dropna(subset=identifier).select(*named, *_DESCRIPTION, *more).where("key != ''")
+        listed = rows.dropna(subset=identifier).select(*named, *_DESCRIPTION, *more)
+        return listed.where("key != ''")
 
-    held = titled(repository_works, "identifier", clean_doi(F.col("ids.doi")), F.col("normalized_title"))
+    doi, key = clean_doi(F.col("ids.doi")), F.col("normalized_title")
+    held = titled(repository_works, "identifier", doi, key)
     doi, key = first_clean_doi(F.col("identifiers")), normalize_title(F.col("title"))
     versions = titled(articles, "article_id", doi, key, "datestamp")
     latest = list(map(F.desc, ["datestamp", "doi", *_DESCRIPTION]))

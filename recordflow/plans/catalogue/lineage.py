@@ -23,7 +23,8 @@ def trace(biomed_records: DataFrame, registry_records: DataFrame) -> DataFrame:
     version; 'superseded', if another record is current; 'published', if its work is in a row of the
     catalogue; and else 'outranked'. The work keys are those of all its candidates, winning or not.
     """
-    biomed, registry = map(checkpointed, scored_keys(*outline_works(biomed_records, registry_records)))
+    works = outline_works(biomed_records, registry_records)
+    biomed, registry = map(checkpointed, scored_keys(*works))
     winners = checkpointed(best_links(biomed, registry).select("pmid", "registry_doi"))
     leads = {
         REGISTRY: registry.select("registry_doi", F.array("registry_key").alias("work_keys")),
@@ -35,7 +36,7 @@ def trace(biomed_records: DataFrame, registry_records: DataFrame) -> DataFrame:
 
 
 def _biomed_leads(biomed: DataFrame, registry: DataFrame) -> DataFrame:
-    """A pmid leads to its DOI, or else to the free registry works of its title, or else to itself."""
+    """A pmid leads to its DOI, else to the free registry works of its title, else to itself."""
     claimed = biomed.select(F.col("biomed_key").alias("registry_key")).distinct()
     asked = biomed.select(F.col("biomed_title").alias("registry_title")).dropna().distinct()
     free = skew_join(registry, claimed, ["registry_key"], "left_anti")

@@ -5,7 +5,8 @@ WITH candidates AS (
         ) = 1 AS wins
     FROM ({{merge_candidates}})
 ), leads AS (
-    SELECT source, record_key, bool_or(wins) AS wins, list_sort(list(DISTINCT work_key)) AS work_keys
+    SELECT source, record_key, bool_or(wins) AS wins,
+        list_sort(list(DISTINCT work_key)) AS work_keys
     FROM (
         SELECT unnest(['biomed', 'registry']) AS source,
             unnest([pmid::VARCHAR, registry_doi]) AS record_key, work_key, wins

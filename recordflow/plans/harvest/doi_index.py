@@ -80,7 +80,7 @@ class DoiIndex:
         return self._table(REGISTERED).select("doi").distinct().join(done, "doi", "left_anti")
 
     def ledger(self) -> DataFrame:
-        """Every DOI that a record or a result has ever had: who knows it, and if its page is held."""
+        """Every DOI that a record or a result has had: who knows it, and if its page is held."""
         registered = self._combined(REGISTERED).withColumn("in_registry", F.lit(True))
         sides = [registered, self._combined(INDEXED), self._combined(HARVESTED)]
         # A chain of full joins would lose the bucketing, so each side brings the DOIs that no side

@@ -152,8 +152,9 @@ class LiveWeb(Fetcher):
         }
 
     def _open(self, opener: OpenerDirector, url: str, patience: float) -> addinfourl:
+        request = Request(url, headers={"User-Agent": self.user_agent})
         try:
-            return opener.open(Request(url, headers={"User-Agent": self.user_agent}), None, patience)
+            return opener.open(request, None, patience)
         except URLError as error:
             if isinstance(error.reason, socket.gaierror):
                 raise Unreached(str(error)) from error

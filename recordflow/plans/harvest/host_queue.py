@@ -110,7 +110,7 @@ class HostQueue:
         fresh = self._backlog.matching(wanted, _TRANCHE).drop("tranche")
         rows = union_all(
             [
-                hosts.select(F.lit(HOST).alias("kind"), "host", "not_before", left.alias("tranches")),
+                hosts.withColumns({"kind": F.lit(HOST), "tranches": left}).drop("waiting"),
                 standing.where(F.col("kind") == WAITING),
                 fresh.withColumns({"kind": F.lit(WAITING), "attempt": F.lit(1)}),
             ]

@@ -97,7 +97,8 @@ class Pacing:
     @property
     def per_shift(self) -> int:
         """The most requests that one host can get in a shift."""
-        return math.ceil(1000 * self.shift_seconds / min([self.spacing_ms, *self.spacings.values()]))
+        closest = min([self.spacing_ms, *self.spacings.values()])
+        return math.ceil(1000 * self.shift_seconds / closest)
 
 
 @dataclass

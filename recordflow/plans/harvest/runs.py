@@ -123,7 +123,12 @@ class Harvester:
         return self.pacing or self.fetcher.pacing()
 
     def _fetch_all(
-        self, due: DataFrame, into: Table, goal: Table, size: int, report: Callable[[Progress], None]
+        self,
+        due: DataFrame,
+        into: Table,
+        goal: Table,
+        size: int,
+        report: Callable[[Progress], None],
     ) -> bool:
         """Append results `into` a table on the way to `goal`, and tell whether all are there."""
         count = due.count()

@@ -67,7 +67,8 @@ def add_release(biomed: DataFrame, registry: DataFrame, month: date, table: Tabl
     if latest and month < latest:
         return
     with temporary_folder(table.spark, "release") as folder:
-        biomed, registry = side_by_side(table.spark, lambda keys: written(keys, folder), [biomed, registry])
+        sides = [biomed, registry]
+        biomed, registry = side_by_side(table.spark, lambda keys: written(keys, folder), sides)
         released = best_links(biomed, registry).select(_work(doi_key()), "pmid")
         known = stored.withColumn("work", _work(F.col("doi"))).drop("doi", "pmid")
         both = known.join(released.withColumn("release", F.lit(month)), "work", "full")

@@ -86,12 +86,14 @@ class ScheduledFeed:
         count, total = listed.agg(F.count("*"), F.sum(amount)).first()
         if not count:
             return first
-        # No file counts for more than a portion, so the numbers have no gaps.
-        amounts = {"before": F.least(amount, F.lit(most))}
+        portion = F.lit(first).cast("bigint")
         if total > most:
+            # No file counts for more than a portion, so the numbers have no gaps.
+            amounts = {"before": F.least(amount, F.lit(most))}
             listed = with_totals_before(listed, ["file_id", "file_path"], amounts, scratch)
-        portion = F.expr(f"{first}L + {'before' if total > most else 0} div {most}").alias("portion")
-        seen.append(listed.select("file_id", "file_path", "size", F.lit(name).alias("run"), portion))
+            portion += F.expr(f"before div {most}")
+        claim = {"run": F.lit(name), "portion": portion}
+        seen.append(listed.select("file_id", "file_path", "size").withColumns(claim))
         return _next_portion(seen) if total > most else first + 1
 
     def _apply(self, files: DataFrame, number: int, scratch: str) -> None:
@@ -138,7 +140,7 @@ class ScheduledFeed:
         return landed
 
     def _upsert(self, works: DataFrame, run: str, tag: str) -> DataFrame:
-        """Store the works and return their changes, which are noted while they can still be seen."""
+        """Store the works and return their changes, which are noted while they still show."""
         feed, keys, noted = self.feed, [self.feed.key_name], self._table("changes")
         table = works_table(feed, self.warehouse)
         rivals = table.matching(works, keys) if table.exists() else works.limit(0)

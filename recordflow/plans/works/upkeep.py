@@ -19,7 +19,7 @@ def works_table(feed: Feed, warehouse: Warehouse) -> Table:
 
 
 def versions_table(feed: Feed, warehouse: Warehouse) -> Table:
-    """Partitioned by the month of the version, so a portion of fresh records leaves history unread."""
+    """Partitioned by the month of the version, so fresh records leave the history unread."""
     pair = f"struct({feed.key_name}, {feed.version_name})"
     return warehouse.table(feed.table("versions"), pair, month_of=feed.version_name)
 

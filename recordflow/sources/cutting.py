@@ -2,8 +2,8 @@
 
 Spark's own readers go on after damage: the XML reader with whatever follows it, and the JSON reader
 by ignoring what trails the first value. A cutter instead raises `DamagedFile` at the first error,
-after the records that count. Both cutters work in chunks, so their memory follows the longest record
-and not the file.
+after the records that count. Both cutters work in chunks, so their memory follows the longest
+record and not the file.
 """
 
 import bz2
@@ -56,8 +56,9 @@ class _Stored(io.RawIOBase):
         return True
 
     def read(self, size: int = CHUNK_BYTES) -> bytes:
+        size = min(size, self._file.size() - self._position)
         try:
-            chunk = self._file.read_at(min(size, self._file.size() - self._position), self._position)
+            chunk = self._file.read_at(size, self._position)
         except OSError as error:
             raise RuntimeError(f"A delivered file could not be read: {error}") from error
         self._position += len(chunk)
@@ -115,7 +116,7 @@ def cut_json(items: str, chunks: Iterable[bytes]) -> Iterator[Record]:
 class _JsonScanner:
     """Steps through the outer levels of a JSON text; the standard decoder reads what fits a chunk.
 
-    `lists` counts the members with the wanted name so far, and `dropped` the characters left behind.
+    `lists` counts the members with the wanted name so far, and `dropped` the characters let go.
     """
 
     def __init__(self, chunks: Iterable[bytes]):
@@ -152,7 +153,7 @@ class _JsonScanner:
         return key
 
     def _skip(self) -> None:
-        """Check a value without holding it: one that goes beyond the chunk is taken piece by piece."""
+        """Check a value without holding it: one that outruns the chunk is taken piece by piece."""
         opening = self._peek()
         if opening not in ("[", "{"):
             self._value()
@@ -264,7 +265,8 @@ class XmlCutter:
                 self._feed(b"", is_last=True)
         except expat.ExpatError as error:
             place = max(self._parser.ErrorByteIndex, 0) + self._shift
-            damage = damage or DamagedFile(f"is not XML: {expat.ErrorString(error.code)}, byte {place}")
+            reason = expat.ErrorString(error.code)
+            damage = damage or DamagedFile(f"is not XML: {reason}, byte {place}")
         yield from self._take_records()
         if damage:
             raise damage

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyarrow import NativeFile
+from pyarrow import ArrowException, NativeFile
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -95,7 +95,7 @@ def is_open_to_tasks(uri: str) -> bool:
     """Whether the functions above reach this path. Spark's own readers know more file systems."""
     try:
         _resolve(uri)
-    except (OSError, pa.ArrowException):
+    except (OSError, ArrowException):
         return False
     return True
 

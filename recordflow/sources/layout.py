@@ -81,7 +81,9 @@ class Layout:
         places = keys.select(self._places(keys, F.col("key"))).distinct()
         most = min(KEYS_PER_SCAN * SCANS_PER_FOLDER << self.bits, MOST_KEYS)
         found = places.take(most + 1)
-        return Probe(sorted(found) if len(found) <= most else places.drop(SLOT).distinct().collect())
+        if len(found) > most:
+            return Probe(places.drop(SLOT).distinct().collect())
+        return Probe(sorted(found))
 
     def _places(self, rows: DataFrame, key: Column) -> list[Column]:
         slot = F.shiftrightunsigned(F.xxhash64(key), 64 - SLOT_BITS)

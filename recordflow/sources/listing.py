@@ -21,7 +21,7 @@ def list_files(spark: SparkSession, folder: str, scratch: str) -> DataFrame:
 
     The tree is walked level by level, and the folders of a level are shared among the tasks. One
     folder is listed by one task, so very many files should be delivered to subfolders, as by day.
-    Names that start with `_` or `.` are skipped, as Spark's readers do: uploads can hide under them.
+    Names that start with `_` or `.` are skipped, as by Spark's readers, so uploads can use them.
     """
     root = Location(spark, folder)
     if not root.exists():

@@ -58,7 +58,9 @@ def cut_listed(
     is_split = (F.col("size") > split_bytes) & ~is_packed & isinstance(file_format, XmlElements)
     pieces = F.ceil(F.col("size") / split_bytes)
     whole_files, whole_bytes, split_pieces = files.agg(
-        F.count_if(~is_split), F.sum(F.when(~is_split, F.col("size"))), F.sum(F.when(is_split, pieces))
+        F.count_if(~is_split),
+        F.sum(F.when(~is_split, F.col("size"))),
+        F.sum(F.when(is_split, pieces)),
     ).first()
 
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -68,7 +70,8 @@ def cut_listed(
     if not split_pieces:
         return cuts
     ranges = files.where(is_split).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    shared = _cut_in_pieces(ranges.repartition(split_pieces), file_format.row_tag, split_bytes, scratch)
+    ranges = ranges.repartition(split_pieces)
+    shared = _cut_in_pieces(ranges, file_format.row_tag, split_bytes, scratch)
     return cuts.union(shared.select(cuts.columns))
 
 
@@ -105,13 +108,16 @@ def _cut_piece(row_tag: str, split_bytes: int, listed: pa.StructScalar) -> Itera
             chunks = _chunks(file, begin.offset, end + max(split_bytes, CHUNK_BYTES))
             for count, row in enumerate(numbered(lambda: cutter.records(chunks))):
                 if "damage" in row:
-                    last = row | {"summary": {"begin": begin, "stop": cutter.stop, "records": count}}
+                    summary = {"begin": begin, "stop": cutter.stop, "records": count}
+                    last = row | {"summary": summary}
                 else:
                     yield row
     yield last
 
 
-def _guess(row_tag: str, file: pa.NativeFile, start: int, end: int) -> tuple[bytes, XmlPlace | None]:
+def _guess(
+    row_tag: str, file: pa.NativeFile, start: int, end: int
+) -> tuple[bytes, XmlPlace | None]:
     """The file's prolog, and the place of what looks like the first record of a range."""
     head = _read_head(row_tag, _chunks(file, 0, max(end - start, CHUNK_BYTES)))
     opening = f"<{row_tag}".encode()
@@ -124,7 +130,7 @@ def _guess(row_tag: str, file: pa.NativeFile, start: int, end: int) -> tuple[byt
 
 
 def _follow_chain(row_tag: str, split_bytes: int, listed: pa.StructScalar) -> Iterator[dict]:
-    """Each piece that counts with the records `before` it, the missing records, and the file's end."""
+    """Each piece that counts with the records `before` it, any missing records, and the end."""
     pieces = {XmlPlace(**one["begin"]): one for one in listed["pieces"].as_py() if one["begin"]}
     place, count, damage = XmlPlace(), 0, None
     while place and not damage:
@@ -138,7 +144,8 @@ def _follow_chain(row_tag: str, split_bytes: int, listed: pa.StructScalar) -> It
                 prolog = _read_head(row_tag, _chunks(file, 0)).prolog if place.offset else b""
                 end = split_bytes * (place.offset // split_bytes + 1)
                 cutter = XmlCutter(row_tag, place, end, prolog)
-                for row in numbered(partial(cutter.records, _chunks(file, place.offset)), count + 1):
+                records = partial(cutter.records, _chunks(file, place.offset))
+                for row in numbered(records, count + 1):
                     count, damage = row.get("record_no", count), row.get("damage")
                     if "damage" not in row:
                         yield row

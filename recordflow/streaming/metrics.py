@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 
 class Recorder(StreamingQueryListener):
-    """Stores the reports of the stream called `name`, and sums the `failures` of its current run."""
+    """Stores the reports of the stream called `name`, and sums the `failures` of this run."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._warehouse, self._name, self._run = warehouse, name, None
@@ -82,7 +82,7 @@ def portion_reports(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_totals(warehouse: Warehouse) -> DataFrame:
-    """Per stream, over all its runs: portions, time, rows read and failed, and its present state."""
+    """Per stream, over all its runs: portions, time, rows read and failed, and its last state."""
     failed = F.aggregate(F.map_values("failures"), F.lit(0).cast("bigint"), lambda a, b: a + b)
     by_stream = portion_reports(warehouse).groupBy("stream")
     return by_stream.agg(

@@ -73,4 +73,5 @@ class _Keeper:
 
     def _latest_in(self, versions: DataFrame) -> tuple[int, int]:
         """The number of versions and their latest time, or 0, where Spark's watermark starts."""
-        return versions.agg(F.count("*"), F.greatest(F.max(self._time_in(versions)), F.lit(0))).first()
+        latest = F.greatest(F.max(self._time_in(versions)), F.lit(0))
+        return versions.agg(F.count("*"), latest).first()

@@ -70,7 +70,7 @@ class Withdrawals:
             self.register().merge(entries, _WORK)
 
     def purge(self) -> list[str]:
-        """Rewrite the tables that held erased content, and name the folders in which it still is."""
+        """Rewrite the tables that held erased content, and name the folders that still have it."""
         tables = self.landing(), self.works()
         for table in tables:
             table.compact()
@@ -80,7 +80,7 @@ class Withdrawals:
         return self.warehouse.section(STATE_SECTION)
 
     def _marks(self, arrived: DataFrame) -> DataFrame:
-        """The latest withdrawal, new or stored, of each of the portion's identifiers that has one."""
+        """The latest withdrawal, new or stored, of each of the portion's identifiers with any."""
         time, register = REPOSITORY.version().alias("withdrawn_at"), self.register()
         marks = arrived.where("metadata IS NULL").select("identifier", time).dropna()
         if register.exists():
@@ -89,8 +89,10 @@ class Withdrawals:
         return marks.groupBy(_WORK).agg(F.max("withdrawn_at").alias("withdrawn_at"))
 
     def _judged(self, arrived: DataFrame, marks: DataFrame, landing: Table) -> DataFrame:
-        """The new and the landed records with metadata of the marked identifiers, and their fate."""
-        known = union_all([arrived, landing.matching(marks, _WORK)]) if landing.exists() else arrived
+        """The fate of the marked identifiers' records with metadata, new or landed."""
+        known = arrived
+        if landing.exists():
+            known = known.unionByName(landing.matching(marks, _WORK))
         dated = known.where("metadata IS NOT NULL").select(*_RECORD, "header.datestamp").distinct()
         is_kept = (F.col("datestamp") > F.col("withdrawn_at")).eqNullSafe(True)
         return skew_join(dated, marks, _WORK).withColumn("is_kept", is_kept).drop("withdrawn_at")

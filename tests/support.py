@@ -55,7 +55,7 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """How many rows tasks read from storage during a job, by an event log kept for just that time."""
+    """How many rows tasks read from storage during a job, by an event log of just that time."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")

@@ -24,7 +24,8 @@ def aligned(doi: str, ours: list[dict], theirs: list[dict]) -> list[dict]:
     partners = {}
     for name, value in PASSES.items():
         for at, (family, given) in list(free[0].items()):
-            own, other = ([n for n in side if value(*side[n]) == value(family, given)] for side in free)
+            wanted = value(family, given)
+            own, other = ([n for n in side if value(*side[n]) == wanted] for side in free)
             if family and len(own) == len(other) == 1:
                 if name != "family" or not given or not free[1][other[0]][1]:
                     partners[at] = other[0] + 1, name, theirs[other[0]]
@@ -46,7 +47,8 @@ def test_authors_are_paired_as_in_a_plain_comparison(spark, data_dir):
     ours = {work["pmid"]: work["authors"] for work in dicts(specified("biomed_works", data_dir))}
     theirs = {work["doi"]: work["authors"] for work in dicts(specified("registry_works", data_dir))}
     candidates, winners = dicts(specified("merge_candidates", data_dir)), {}
-    for row in sorted((one for one in candidates if one["match_type"] != "single_source"), key=rank):
+    linked = [one for one in candidates if one["match_type"] != "single_source"]
+    for row in sorted(linked, key=rank):
         winners.setdefault(row["doi"].lower(), row)
     expected = [
         entry

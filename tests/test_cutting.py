@@ -67,7 +67,9 @@ def test_json_in_any_chunks_reads_as_in_python(monkeypatch, size, held):
         assert (list(map(json.loads, found)), is_damaged) == expected, body
 
 
-@pytest.mark.parametrize("start, end, count", [("", "]}", 20_001), ("", "]", None), ("{x", "]}", None)])
+@pytest.mark.parametrize(
+    "start, end, count", [("", "]}", 20_001), ("", "]", None), ("{x", "]}", None)]
+)
 def test_the_memory_for_json_follows_the_record_and_not_the_file(start, end, count):
     records = f'{{"text": "{"x" * 2000}"}}, ' * 20_000
     body = f'{{"other": [{records}1], "items": [{start}{records}1{end}'

@@ -16,7 +16,8 @@ def test_an_index_filled_in_portions_joins_without_a_shuffle(spark, warehouse, o
 
     reopened = DoiIndex.open(warehouse, "under_another_name", buckets=50)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for name, rows in {"harvest_frontier": reopened.frontier(), "doi_ledger": reopened.ledger()}.items():
+    joined = {"harvest_frontier": reopened.frontier(), "doi_ledger": reopened.ledger()}
+    for name, rows in joined.items():
         assert_same_rows(rows, specified(name, odd_dir))
         plan = final_plan(rows)
         assert "Join" in plan and "Exchange" not in plan
@@ -34,7 +35,7 @@ def test_a_paced_harvest_takes_its_frontier_from_the_index(spark, warehouse, odd
         run("import", name, "--source", odd_dir)
     pages = "--recorded-pages", f"{odd_dir}/publisher_pages.parquet"
     run("harvest", "backlog", "--index", "for_harvests", "--buckets", "2", "--paced", *pages)
-    fetched = warehouse.table("harvest_results").appended_since(1)
-    assert_same_rows(fetched.drop("s3_path", "last_harvested"), specified("frontier_fetches", odd_dir))
+    fetched = warehouse.table("harvest_results").appended_since(1).drop("s3_path", "last_harvested")
+    assert_same_rows(fetched, specified("frontier_fetches", odd_dir))
     run("index", "for_harvests")
     assert DoiIndex.open(warehouse, "for_harvests").frontier().isEmpty()

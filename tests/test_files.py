@@ -18,6 +18,7 @@ from recordflow.plans.works.upkeep import stored_works
 from recordflow.sources import formats
 from recordflow.sources.cutting import unpacked
 from recordflow.sources.deliveries import read_deliveries, restore_deliveries
+from recordflow.sources.listing import list_files
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import read_table
 from recordflow.streaming.feeds import read_raw_records, run_feed
@@ -261,6 +262,8 @@ def test_a_feed_runs_on_a_file_system_that_only_spark_can_reach(spark, odd_dir,
     run_feed(BIOMED, folder, Streams(warehouse))
     expected = specified("biomed_works", biomed_records=as_records(delivered(odd_dir, BIOMED)))
     assert_same_rows(stored_works(BIOMED, warehouse), expected)
+    with pytest.raises(ValueError, match="Tasks can't open"):
+        list_files(spark, folder, str(tmp_path))
 
 
 def test_a_declared_xml_entity_is_decoded(spark):

@@ -83,7 +83,7 @@ def test_a_queue_that_is_stopped_resumes_with_its_attempts_and_pauses(
         asked = [None, "0", "7", "soon", "999999"][number % 5]
         return {
             "doi": f"d{number}",
-            "final_url": ["https://Hot.example/a", "https://hot.example:1", "x://b", None][number % 4],
+            "final_url": ["x://Hot.example/a", "x://hot.example:1", "x://b", None][number % 4],
             "status": [200, 429, 200, 503, 404, None, 200][number % 7],
             "headers": [("retry-after", asked)],
             "failure": "reset" if number % 11 == 0 else None,

@@ -78,7 +78,7 @@ def test_the_rows_read_follow_the_keys_and_not_the_size_of_the_table(spark, ware
     assert cost(large, numbered_keys(spark, -200, 0), 0) < in_large / 4
 
 
-def test_a_growing_table_gets_more_folders_and_any_lookup_stays_exact(spark, warehouse, monkeypatch):
+def test_a_growing_table_gets_more_folders_and_lookups_stay_exact(spark, warehouse, monkeypatch):
     monkeypatch.setattr(layout, "FOLDER_BYTES", 20_000)
     monkeypatch.setattr(layout, "MOST_KEYS", 600)
     table = warehouse.table("growing", "doi")

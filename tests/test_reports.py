@@ -8,7 +8,6 @@ import pytest
 from recordflow.cli import available_queries
 from recordflow.plans.citations.related import related_works
 from recordflow.plans.organisations.register import release_differences
-from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, specified
 
 QUERIES = available_queries()

@@ -1,4 +1,4 @@
-"""Feeds as scheduled runs: their log, and what a stop or the cutting into portions may not change."""
+"""Feeds as scheduled runs: their log, and what stops and portions may not change."""
 
 import os
 from collections import defaultdict
@@ -33,14 +33,15 @@ def weekly_runs(data_dir: str) -> list[dict]:
         for row in dicts(specified("arrivals", **records))
     ]
     tables = {"delivered_files": pa.concat_tables(files)}
-    return dicts(specified("weekly_runs", delivered_records=pa.Table.from_pylist(delivered), **tables))
+    tables["delivered_records"] = pa.Table.from_pylist(delivered)
+    return dicts(specified("weekly_runs", **tables))
 
 
 def test_the_log_of_the_sample(spark, sample_dir):
     assert_same_rows(feed_run_log(spark, sample_dir), weekly_runs(sample_dir))
 
 
-def test_stops_portions_and_old_file_dates_change_nothing(warehouse, odd_dir, tmp_path, monkeypatch):
+def test_stops_portions_and_old_dates_change_nothing(warehouse, odd_dir, tmp_path, monkeypatch):
     def stopping(table, *arguments):
         """Stops the job once after a write to each table, starting with the second portion."""
         path = write(table, *arguments)

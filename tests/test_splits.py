@@ -10,7 +10,7 @@ from recordflow.plans.works.directory import articles, load_directory
 from recordflow.sources import splits
 from recordflow.sources.cutting import cut_xml
 from recordflow.sources.deliveries import read_deliveries
-from recordflow.sources.formats import DIRECTORY_FILES, XmlElements, numbered
+from recordflow.sources.formats import XmlElements, numbered
 from recordflow.sources.listing import list_files
 from tests.support import assert_same_rows
 
@@ -38,7 +38,8 @@ def cut_in_pieces(path, split_bytes: int) -> tuple[list[dict], int]:
     """What the two steps give without Spark, and how many records the second had to cut itself."""
     file, guessed, summaries = {"file_path": str(path)}, {}, []
     for piece in range(-(-path.stat().st_size // split_bytes)):
-        *guessed[piece], last = splits._cut_piece("r", split_bytes, pa.scalar(file | {"piece": piece}))
+        listed = pa.scalar(file | {"piece": piece})
+        *guessed[piece], last = splits._cut_piece("r", split_bytes, listed)
         summary = pa.scalar(last["summary"], splits._SUMMARY).as_py()
         summaries.append(summary | {"piece": piece, "damage": last.get("damage")})
     rows, repaired = [], 0
@@ -88,7 +89,8 @@ def test_listed_files_give_the_cuts_of_files_that_spark_reads_whole(spark, tmp_p
 
 
 def test_a_dump_of_one_large_file_is_loaded_in_pieces(spark, warehouse, tmp_path):
-    records = (f"<record><header><identifier>{n}</identifier></header></record>" for n in range(500))
+    record = "<record><header><identifier>{}</identifier></header></record>"
+    records = map(record.format, range(500))
     (tmp_path / "dump.xml").write_text(f"<all>{''.join(records)}</all>")
     loaded = load_directory(str(tmp_path / "dump.xml"), warehouse, split_bytes=8_000).read()
     assert_same_rows(loaded, articles(read_deliveries(spark, str(tmp_path / "dump.xml"))))

@@ -32,6 +32,7 @@ from recordflow.streaming.withdrawals import Withdrawals, keep_withdrawals
 from tests.brute_force import as_records, landed_rows
 from tests.support import assert_same_rows, dicts, specified
 
+NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 each_feed = pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 
 
@@ -131,7 +132,7 @@ def test_a_watermark_bounds_the_state_and_only_late_versions_are_looked_up(
         made = [(f"d{number}", day - age) for number in range(10) for age in (0, 1)]
         made += [("late", -100), (f"late{day}", -100)]
         rows = [
-            {"doi": doi, "indexed": {"date_time": datetime(2024, 1, 1, tzinfo=UTC) + timedelta(n)}}
+            {"doi": doi, "indexed": {"date_time": NEW_YEAR + timedelta(n)}}
             for doi, n in made
         ]
         table = pa.Table.from_pylist(rows, odd_tables["registry_records"].schema)
@@ -175,7 +176,7 @@ def test_a_withdrawal_outlasts_a_stop_and_late_deliveries_until_a_newer_version(
         rows = [
             {
                 "record_id": number,
-                "header": {"identifier": "a", "datestamp": day and datetime(2024, 1, day, tzinfo=UTC)},
+                "header": {"identifier": "a", "datestamp": day and NEW_YEAR + timedelta(day)},
                 "metadata": title and {"dc": {"title": [title]}},
             }
             for number, day, title in records

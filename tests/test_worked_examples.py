@@ -37,11 +37,13 @@ def by(*organisations):
 
 
 def test_links_and_what_follows_from_them(given):
-    registry = [work("A", title=[LONG]), work("a"), work("b", title=[LONG]), work("c", title=[SHORT])]
+    registry = [work("A", title=[LONG]), work("a"), work("b", title=[LONG])]
+    registry += [work("c", title=[SHORT])]
     registry += [work("d"), work("d", indexed={"date_time": NEW_YEAR}), work("d"), work(None)]
     biomed = [article(1, "A", year="2020"), article(2, "a"), article(3, None, LONG, "2020")]
     biomed += [article(4, None, SHORT), article(5, "unknown", LONG)]
-    expect = given(registry_records=registry, biomed_records=biomed, repository_records=[copy("r", "D")])
+    held = [copy("r", "D")]
+    expect = given(registry_records=registry, biomed_records=biomed, repository_records=held)
     expect(
         "match_cascade",
         *((pmid, doi, "doi_match") for pmid in (1, 2) for doi in "Aa"),
@@ -110,8 +112,10 @@ def test_authors_are_conformed_and_aligned(given):
         parts = {"given": given_name, "family": family, "name": name, "orcid": None}
         return parts | {"affiliations": list(places)}
 
-    ours = [("Ann", "Röe", "x"), ("Abe", "Roe"), (None, "Poe"), ("Kim", "Doe"), ("J", "Li"), (None, None)]
-    theirs = [("A.", "Roe"), ("ANN", "Roe"), ("Cy", "Poe"), ("Max", "Doe"), ("Jo", "Li"), ("Ji", "Li")]
+    ours = [("Ann", "Röe", "x"), ("Abe", "Roe"), (None, "Poe")]
+    ours += [("Kim", "Doe"), ("J", "Li"), (None, None)]
+    theirs = [("A.", "Roe"), ("ANN", "Roe"), ("Cy", "Poe")]
+    theirs += [("Max", "Doe"), ("Jo", "Li"), ("Ji", "Li")]
     places = [{"name": "y"}, {"name": None}, {"name": "x"}]
     registered = [
         {"given": given_name, "family": family, "orcid": f"0-{number}", "affiliation": places}
@@ -131,15 +135,20 @@ def test_authors_are_conformed_and_aligned(given):
     lists = {1: [conformed(*one) for one in ours], 2: None}
     expect(
         "biomed_conformed",
-        *((pmid, "a", None, None, "", None, None, lists[pmid], None, [], *[None] * 6) for pmid in lists),
+        *(
+            (pmid, "a", None, None, "", None, None, authors, None, [], *[None] * 6)
+            for pmid, authors in lists.items()
+        ),
     )
 
 
 def test_additions_borrow_a_doi_only_if_there_is_just_one(given):
     agreed, disputed = "a" * 21, "b" * 21
     copies = [
-        *(copy("known", "10.1000/K", agreed), copy("titled", None, LONG), copy("no letter", None, "7")),
-        *(copy("a1", "10.1000/a", agreed), copy("a2", "junk", agreed, []), copy("a3", "10.1000/A", "B")),
+        copy("known", "10.1000/K", agreed),
+        *(copy("titled", None, LONG), copy("no letter", None, "7")),
+        *(copy("a1", "10.1000/a", agreed), copy("a2", "junk", agreed, [])),
+        copy("a3", "10.1000/A", "B"),
         *(copy("b1", "10.1000/b", disputed), copy("b2", "10.1000/c", disputed)),
         *(copy(name, None, disputed) for name in ("b3", "b4")),
         *(copy(name, None, SHORT) for name in ("s1", "s2")),
@@ -190,7 +199,8 @@ def test_organisations_and_their_works(given):
         work("c", author=[*by("lab"), {"affiliation": texts}]),
     ]
     expect = given(organisation_snapshots=units, registry_records=works)
-    expect("organisation_output_rollup", ("top", "TOP", 2, 3), ("left", "LEFT", 2, 3), ("lab", "LAB", 2, 2))
+    counts = ("top", "TOP", 2, 3), ("left", "LEFT", 2, 3), ("lab", "LAB", 2, 2)
+    expect("organisation_output_rollup", *counts)
     expect(
         "organisation_collaborations",
         ("left", "top", 2, 1.5, True),
@@ -222,7 +232,8 @@ def test_the_log_of_fetches(given):
 
 def test_headers_as_rows_and_as_columns(given):
     headers = {"content-length": "9" * 18, "retry-after": "9" * 19, "Server": " x", "server": None}
-    pages = [{"doi": "a", "status": 200, "headers": headers}, {"doi": "b", "headers": {}}, {"doi": "c"}]
+    pages = [{"doi": "a", "status": 200, "headers": headers}]
+    pages += [{"doi": "b", "headers": {}}, {"doi": "c"}]
     expect = given(publisher_pages=pages)
     expect("response_header_rows", *(("a", *header, 200) for header in headers.items()))
     expect(
@@ -233,11 +244,14 @@ def test_headers_as_rows_and_as_columns(given):
 
 
 def test_schema_drift_counts_only_valid_files_and_top_level_names(given):
-    bodies = ['{"items": [{"DOI": null, "doi": {"deep": 1}}, {"DOI": "a"}, 7]}', '{"items": [{"DOI": 1}]}']
+    bodies = ['{"items": [{"DOI": null, "doi": {"deep": 1}}, {"DOI": "a"}, 7]}']
+    bodies += ['{"items": [{"DOI": 1}]}']
     files = [
         {"file_id": number, "arrived_at": NEW_YEAR - number * MINUTE, "body": body}
         for number, body in enumerate([*bodies, '{"items": [{"cut": 1}]'])
     ]
     given(registry_files=files)(
-        "registry_schema_drift", ("DOI", True, 3, 2, NEW_YEAR - MINUTE), ("doi", False, 1, 1, NEW_YEAR)
+        "registry_schema_drift",
+        ("DOI", True, 3, 2, NEW_YEAR - MINUTE),
+        ("doi", False, 1, 1, NEW_YEAR),
     )
