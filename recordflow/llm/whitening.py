@@ -14,15 +14,16 @@ each task. For the projection, the whitening matrix is repeated along a diagonal
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from recordflow.scratch import checkpointed, written
@@ -46,8 +47,8 @@ def is_usable(vector: Column) -> Column:
 class Whitening:
     """What was learned from `count` vectors.
 
-    The columns of `axes` are unit eigenvectors of their covariance, with divisor `count`, by falling
-    eigenvalue; `variances` are those eigenvalues. The largest entry of each axis is positive.
+    The columns of `axes` are unit eigenvectors of their covariance, with divisor `count`, and
+    `variances` are the eigenvalues, falling. The largest entry of each axis is positive.
     """
 
     count: int
@@ -128,7 +129,8 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 def _vectors(rows: DataFrame, column: str) -> DataFrame:
     usable = rows.where(is_usable(F.col(column)))
     carried = (F.col(f"`{name}`") for name in usable.drop("whitened").columns)
-    return usable.select(F.col(column).cast("array<double>"), F.struct(*carried)).toDF("vector", "row")
+    vector = F.col(column).cast("array<double>").alias("vector")
+    return usable.select(vector, F.struct(*carried).alias("row"))
 
 
 def _matrix_of(vectors: pa.Array, width: int) -> np.ndarray:
@@ -149,11 +151,18 @@ def _summed(vectors: DataFrame, width: int, term: Callable[[np.ndarray], np.ndar
     def sum_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = (term(_matrix_of(batch["vector"], width)) for batch in batches)
         total = sum(terms, term(np.zeros((0, width)))).ravel()
-        yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
+        yield pa.record_batch({"values": _as_list(total)})
 
-    partial_sums = vectors.select("vector").mapInArrow(sum_of_task, "entry long, value double")
-    sums = partial_sums.groupBy("entry").agg(F.sum("value").alias("value"))
-    return sums.toArrow().sort_by("entry")["value"].to_numpy()
+    return _total(vectors.select("vector").mapInArrow(sum_of_task, "values array<double>"))
+
+
+def _total(partial_sums: DataFrame) -> np.ndarray:
+    sums = partial_sums.select(F.posexplode("values")).groupBy("pos").agg(F.sum("col").alias("sum"))
+    return sums.toArrow().sort_by("pos")["sum"].to_numpy()
+
+
+def _as_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 class _Blocks:
@@ -174,11 +183,10 @@ class _Blocks:
             runs = (one.slice(at, height) for one in batches for at in range(0, len(one), height))
             for number, run in enumerate(runs):
                 block = number * tasks + TaskContext.get().partitionId()
-                centred = _matrix_of(run["vector"], len(mean)) - mean
-                rows = pa.ListArray.from_arrays([0, len(run)], run["row"])
-                yield pa.record_batch({"block": [block], "values": [_packed(centred)], "rows": rows})
+                centred = _dense(_matrix_of(run["vector"], len(mean)) - mean)
+                yield pa.record_batch([[block], centred, _as_list(run["row"])], schema.names)
 
-        schema = StructType().add("block", "long").add("values", "binary")
+        schema = StructType().add("block", "long").add("matrix", MatrixUDT())
         schema.add("rows", ArrayType(vectors.schema["row"].dataType))
         self.stored = checkpointed(vectors.repartition(tasks).mapInArrow(cut, schema))
         self.last = self.stored.agg(F.max("block")).first()[0]
@@ -187,7 +195,7 @@ class _Blocks:
         if not self.count or not self.width:
             return np.zeros((self.width, self.width))
         partial_sums = self._in_lanes(1).transpose().multiply(self._in_lanes(self.lanes))
-        return partial_sums.blocks.values().map(lambda block: block.toArray()).treeReduce(add)
+        return _total(_blocks_of(partial_sums)).reshape(self.width, self.width)
 
     def times(self, matrix: np.ndarray) -> DataFrame:
         """The rows, each with its centred vector times `matrix` as `whitened`."""
@@ -195,38 +203,51 @@ class _Blocks:
             nothing = F.array().cast("array<double>")
             return self.stored.select(F.inline("rows")).withColumn("whitened", nothing)
         width, kept = matrix.shape
-        diagonal = self.spark.sparkContext.range(self.lanes, numSlices=self.lanes)
-        repeated = diagonal.map(lambda lane: ((lane, lane), _dense(_packed(matrix), kept)))
-        factor = BlockMatrix(repeated, width, kept, width * self.lanes, kept * self.lanes)
-        product = self._in_lanes(1).multiply(factor)
-        packed = product.blocks.map(lambda block: (block[0][0], _packed(block[1].toArray())))
-        projected = self.spark.createDataFrame(packed, "block long, values binary")
+        local = self.spark.createDataFrame([(DenseMatrix(width, kept, matrix.ravel("F")),)])
+        lane = F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))).alias("lane")
+        diagonal = local.select(lane, "*").repartition(self.lanes).select("lane", "*")
+        factor = _block_matrix(diagonal, (width, kept), (self.lanes, self.lanes))
+        projected = _blocks_of(self._in_lanes(1).multiply(factor))
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, values in zip(batch["rows"], batch["values"]):
-                    by_row = _dense(values.as_py(), kept).toArray().ravel()
+                    by_row = values.values.to_numpy().reshape(kept, -1).T.ravel()
                     whitened = pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, kept), by_row)
                     yield pa.record_batch({"row": rows.values, "whitened": whitened})
 
         schema = StructType().add("row", self.stored.schema["rows"].dataType.elementType)
         schema.add(StructType.fromDDL("whitened array<double>")[0])
-        joined = self.stored.drop("values").hint("merge").join(projected, "block")
+        joined = self.stored.drop("matrix").hint("merge").join(projected, "block")
         return written(joined.mapInArrow(unpack, schema).select("row.*", "whitened"))
 
     def _in_lanes(self, stride: int) -> BlockMatrix:
         """The blocks as a matrix in which each run of `stride` of them takes the next lane."""
-        width, lanes = self.width, self.lanes
-        blocks = self.stored.select("block", "values").rdd.map(
-            lambda row: ((row[0], row[0] // stride % lanes), _dense(row[1], width))
-        )
-        return BlockMatrix(blocks, self.height, width, (self.last + 1) * self.height, lanes * width)
-
-
-def _packed(matrix: np.ndarray) -> bytes:
-    return matrix.tobytes(order="F")
-
-
-def _dense(packed: bytes, columns: int) -> DenseMatrix:
-    values = np.frombuffer(packed)
-    return DenseMatrix(len(values) // columns, columns, values)
+        placed = self.stored.selectExpr("block", f"block div {stride} % {self.lanes}", "matrix")
+        return _block_matrix(placed, (self.height, self.width), (self.last + 1, self.lanes))
+
+
+def _dense(matrix: np.ndarray) -> pa.Array:
+    """One row that holds a dense MLlib matrix, in the fields by which Spark SQL stores that."""
+    fields = to_arrow_type(MatrixUDT.sqlType())
+    given = {"type": [1], "numRows": [len(matrix)], "numCols": [matrix.shape[1]]}
+    given |= {"values": _as_list(matrix.ravel("F")), "isTransposed": [False]}
+    columns = [pa.array(given.get(field.name, [None]), field.type) for field in fields]
+    return pa.StructArray.from_arrays(columns, type=fields)
+
+
+# BlockMatrix itself passes its blocks to and from the JVM as a DataFrame, with the two calls below.
+# But it takes and gives only Python RDDs, and pickling those number by number costs many times
+# more than the products do.
+def _block_matrix(blocks: DataFrame, shape: tuple[int, int], grid: tuple[int, int]) -> BlockMatrix:
+    """From rows of a block's row and column in the `grid`, and a matrix of at most `shape`."""
+    named = blocks.toDF("i", "j", "matrix").selectExpr("struct(bigint(i), bigint(j))", "matrix")
+    size = (count * side for count, side in zip(grid, shape))
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", named, *shape, *size), *shape)
+
+
+def _blocks_of(matrix: BlockMatrix) -> DataFrame:
+    """Each block's row in the grid, and its `values` column by column."""
+    blocks = callMLlibFunc("getMatrixBlocks", matrix._java_matrix_wrapper._java_model)
+    values = F.unwrap_udt("_2")["values"].alias("values")
+    return blocks.select(F.col("_1._1").cast("long").alias("block"), values)
