@@ -12,7 +12,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -87,9 +87,10 @@ class _Scorer:
         unmarked = [block for block in page.blocks if not self.roles[block.path].signs]
         self.headline = _headline(unmarked, page.title)
 
-        # The article that each box lies in, and whether it is part of a list of records there.
+        # The article that each box lies in, and the records there, such as readers' remarks: boxes
+        # that are repeated, or that open with a bare label like an author's name.
         self.articles: dict[Box, Box | None] = {page.boxes[0]: None}
-        self.records: set[Box] = set()
+        self.records = {a.box for a, b in pairwise(page.blocks) if a.box is b.box and _is_label(a)}
         for box in page.boxes[1:]:
             self.articles[box] = box if box.path.tag == "article" else self.articles[box.parent]
             is_repeated = box.path.elements >= SEVERAL or box.parent in self.records
@@ -225,6 +226,10 @@ def _headline(blocks: list[Block], title: str) -> Block | None:
     return next(firsts, None)
 
 
+def _is_label(block: Block) -> bool:
+    return block.path.tag == "div" and not _PUNCTUATION.search(block.text)
+
+
 def _outwards(box: Box | None) -> Iterator[Box]:
     while box:
         yield box

@@ -39,6 +39,8 @@ LAYOUTS = {
     f"<div>{ARTICLE}</div><div><h3>Readers say</h3>{REMARKS}</div>",
     "remarks inside": f'<div class="k">{ARTICLE}<h3>Readers say</h3>'
     f'<div class="q">{REMARKS}</div></div>',
+    "one remark inside": f"<article>{ARTICLE}<div><h3>Readers say</h3>"
+    "<div><b>Ann</b><p>It was far worse.</div></div></article>",
     "split": f'<div><div class="t"><h1>Flood</h1><p>{ONE}</div>'
     '<div class="u">Buy now, save more.</div>'
     f'<div class="t"><h2>Next</h2><table><tr><td>Pumps<td>Sand</table><p>{TWO}</div></div>',
