@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -32,6 +33,15 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
+def edit_distance(one, other) -> int:
+    """By the whole table, row by row."""
+    steps = row = np.arange(len(other) + 1)
+    for item in one:
+        from_above = np.minimum(row[1:] + 1, row[:-1] + (np.asarray(other) != item))
+        row = np.minimum.accumulate(np.append(row[0] + 1, from_above) - steps) + steps
+    return row[-1]
+
+
 def documents(spark, rows, clashing: bool = True):
     """Documents from texts, which get the ids 0, 1, ..., or from (doc_id, text, lang, source)."""
     given = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]

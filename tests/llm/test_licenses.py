@@ -4,8 +4,7 @@ import random
 
 from recordflow.llm.licenses import Notice, find_notices
 from recordflow.llm.queries import license_notices
-from tests.llm.support import by_id, documents, folder_of, prose, words_of
-from tests.llm.test_near_duplicates import edit_distance
+from tests.llm.support import by_id, documents, edit_distance, folder_of, prose, words_of
 from tests.support import dicts, input_rows
 
 BASE = {

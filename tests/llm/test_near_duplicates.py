@@ -11,19 +11,10 @@ from hypothesis import strategies as st
 from recordflow.llm.alignment import banded_distance
 from recordflow.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from recordflow.llm.queries import near_duplicates
-from tests.llm.support import documents, prose, words_of
+from tests.llm.support import documents, edit_distance, prose, words_of
 from tests.support import dicts, input_rows
 
 
-def edit_distance(one, other) -> int:
-    """By the whole table, row by row."""
-    steps = row = np.arange(len(other) + 1)
-    for item in one:
-        from_above = np.minimum(row[1:] + 1, row[:-1] + (np.asarray(other) != item))
-        row = np.minimum.accumulate(np.append(row[0] + 1, from_above) - steps) + steps
-    return row[-1]
-
-
 def classes_by_all_pairs(texts: dict) -> dict:
     """By edit similarity alone. Lengths and bags of words only spare the hopeless tables."""
     words = {key: np.array(list(map(hash, words_of(text)))) for key, text in texts.items()}
