@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from email.utils import mktime_tz, parsedate_tz
+from email.utils import parsedate_to_datetime
 from functools import partial
 from typing import Any
 from urllib.error import URLError
@@ -198,8 +198,10 @@ def _seconds_in(retry_after: str) -> int | None:
     """A Retry-After header gives either seconds or a date."""
     if re.fullmatch(r"\s*[0-9]{1,18}\s*", retry_after):
         return int(retry_after)
-    date = parsedate_tz(retry_after)
-    return max(math.ceil(mktime_tz(date) - time.time()), 0) if date else None
+    try:
+        return max(math.ceil(parsedate_to_datetime(retry_after).timestamp() - time.time()), 0)
+    except (ValueError, OverflowError):
+        return None
 
 
 def _replay(request: Mapping[str, Any], timeout: float) -> Answer:

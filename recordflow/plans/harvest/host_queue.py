@@ -10,6 +10,7 @@ tranche of each host, so a host that has a third of all DOIs neither fills a tas
 and again.
 """
 
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import closing
@@ -30,6 +31,8 @@ from recordflow.sources.store import Table, Warehouse
 
 _TRANCHE = ["host", "tranche"]
 
+logger = logging.getLogger(__name__)
+
 
 class HostQueue:
     """The queue whose tables lie in `state`. It serves one job at a time."""
@@ -61,6 +64,7 @@ class HostQueue:
                     return True
                 delay = self._pacing.clock.seconds_until(opens)
                 if time.monotonic() + delay > deadline:
+                    logger.warning("DOIs stay queued; the next host is free in %.0f s.", delay)
                     return False
                 time.sleep(delay)
                 watcher = monitor.watcher() if monitor else unwatched

@@ -94,6 +94,10 @@ class Pacing:
         if min(*counts, self.shift_seconds) <= 0:
             raise ValueError(f"Spacings, attempts, connections and shifts must be positive: {self}")
 
+    def pause_for(self, retry_after: str) -> int:
+        asked = int(retry_after) if retry_after.isdecimal() else self.default_pause
+        return min(asked, self.longest_pause)
+
     @property
     def per_shift(self) -> int:
         """The most requests that one host can get in a shift."""
@@ -178,8 +182,7 @@ class Shift:
         line, answer, pause, again = self._lines[entry["host"]], outcome.answer or {}, 0, None
         line.in_flight -= 1
         if answer.get("code") in BUSY_CODES:
-            asked = int(answer.get("retry_after", self._pacing.default_pause))
-            pause = min(asked, self._pacing.longest_pause)
+            pause = self._pacing.pause_for(answer.get("retry_after", ""))
             line.paused_until = max(line.paused_until, self._clock.now(sent) + 1000 * pause)
             if entry["attempt"] < self._pacing.attempts:
                 again = entry | {"attempt": entry["attempt"] + 1}
