@@ -10,10 +10,11 @@ from recordflow.sources.store import Warehouse
 from tests.odd_tables import build_odd_tables, write_tables
 from tests.support import assert_same_rows
 
-# On tiny tables, the JVM's optimising compiler and default collector cost more than they save.
+# On tiny tables, the JVM's optimising compiler, default collector and large young generation cost
+# more than they save.
 QUICK_JVM = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn512m"
 )
 
 
