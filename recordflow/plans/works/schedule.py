@@ -92,8 +92,8 @@ class ScheduledFeed:
             amounts = {"before": F.least(amount, F.lit(most))}
             listed = with_totals_before(listed, ["file_id", "file_path"], amounts, scratch)
             portion += F.expr(f"before div {most}")
-        claim = {"run": F.lit(name), "portion": portion}
-        seen.append(listed.select("file_id", "file_path", "size").withColumns(claim))
+        claim = F.lit(name).alias("run"), portion.alias("portion")
+        seen.append(listed.select("file_id", "file_path", "size", *claim))
         return _next_portion(seen) if total > most else first + 1
 
     def _apply(self, files: DataFrame, number: int, scratch: str) -> None:
