@@ -143,8 +143,14 @@ def test_a_long_pause_loses_no_doi_and_more_tasks_do_not_hurry_a_host(spark, war
 
     refused, *resolved = times_at("doi.example")
     assert resolved[0] - refused >= 1.99 and len(resolved) == 40
-    for times in (resolved, times_at("site0.example"), times_at("site1.example")):
-        assert times[-1] - times[0] >= 0.03 * (len(times) - 2)
+    logged = dicts(harvester.queue_of(results).requests().orderBy("sent_ms"))
+    for host in ("doi.example", "site0.example", "site1.example"):
+        sent = [request["sent_ms"] for request in logged if request["host"] == host]
+        assert all(later - earlier >= 1_800 for earlier, later in pairwise(sent))
+        # A task's first request also starts a thread and may arrive late, so it is left out.
+        _, *arrivals = times_at(host)
+        assert len(arrivals) == len(sent) - 1
+        assert arrivals[-1] - arrivals[0] >= 0.03 * (len(arrivals) - 2)
 
 
 def test_a_paused_host_leaves_its_dois_due_and_the_old_content_in_place(spark, warehouse, tmp_path):
