@@ -2,8 +2,8 @@
 
 The work goes in shifts of a few minutes. Each shift is one write to a journal, and holds both its
 requests and all that the next shift needs: the DOIs that still wait, with their attempts, and the
-time before which each host must not be asked. A stop therefore loses at most the shift under way,
-and a DOI gets a result only from a request that was really made.
+time before which each host must not be asked. The shift under way leaves a `trail`, so neither a
+stop nor a lost task forgets a pause. A DOI gets a result only from a request that was really made.
 
 A host's DOIs are stored in tranches of about one shift's requests. A shift reads only the next
 tranche of each host, so a host that has a third of all DOIs neither fills a task nor is read again
@@ -15,6 +15,7 @@ import time
 from collections.abc import Iterator
 from contextlib import closing
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,8 +26,9 @@ from recordflow.operators.unions import union_all
 from recordflow.plans.harvest.fetchers import Fetcher, as_results
 from recordflow.plans.harvest.pacing import FINAL, HOST, SHIFT_ROWS, WAITING, Pacing, Shift
 from recordflow.plans.harvest.progress import Monitor
+from recordflow.plans.harvest.trail import Trail, interrupted_shift
 from recordflow.scratch import temporary_folder, written
-from recordflow.sources.filesystem import Location
+from recordflow.sources.filesystem import Location, is_open_to_tasks
 from recordflow.sources.store import Table, Warehouse
 
 _TRANCHE = ["host", "tranche"]
@@ -49,6 +51,8 @@ class HostQueue:
 
         DOIs that an earlier run left waiting keep their attempts, and hosts keep their pauses.
         """
+        if self._trails().exists():
+            self._journal.append(interrupted_shift(self._trails().uri, self._last_shift()))
         deadline, last = time.monotonic() + self._pacing.time_limit, self._last_shift()
         if self._journal.exists() and not self._receipt().exists():
             dois = without(dois, self._settle(last, results), ["doi"])
@@ -103,10 +107,14 @@ class HostQueue:
 
     def _shift(self, hosts: DataFrame, standing: DataFrame, watcher: Watcher) -> DataFrame:
         connect, pacing, limits = self._fetcher.connector(), self._pacing, self._limits
+        trails = self._trails().uri if is_open_to_tasks(self._trails().uri) else None
 
         def serve(rows: Iterator[dict]) -> Iterator[dict]:
-            with closing(CallWindow(connect(), limits)) as window, watcher() as note:
-                yield from Shift(window, pacing, note).work(rows)
+            trail = Trail(trails and f"{trails}/{TaskContext.get().partitionId()}")
+            window = CallWindow(connect(), limits)
+            with closing(window), closing(trail), watcher() as note:
+                yield from trail.replayed(note)
+                yield from Shift(window, pacing, note, trail.add).work(trail.remaining(rows))
 
         runs_low = (F.col("tranches") > 0) & (F.col("waiting") < pacing.per_shift)
         left = F.col("tranches") - runs_low.cast("int")
@@ -130,6 +138,10 @@ class HostQueue:
         self._receipt().touch()
         return stored
 
+    def _trails(self) -> Location:
+        """Where the shift after the last stored one leaves its trails."""
+        return Location(self._state.spark, self._state.path(f"trails/{self._journal.version()}"))
+
     def _receipt(self) -> Location:
         return Location(self._state.spark, self._state.path(f"settled/{self._journal.version()}"))
 

@@ -9,7 +9,7 @@ import json
 import math
 import time
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby, islice
 from operator import itemgetter
@@ -121,10 +121,19 @@ class Shift:
 
     An answer with a `next_host` and a `next_request` is a referral. Its DOI then joins the queue
     of that host, so the target of a redirect is paced like any other host.
+
+    `record` is told each request as it ends, its DOI's next row, and when its host is free.
     """
 
-    def __init__(self, window: CallWindow, pacing: Pacing, note: Note):
-        self._window, self._pacing, self._clock, self._note = window, pacing, pacing.clock, note
+    def __init__(
+        self,
+        window: CallWindow,
+        pacing: Pacing,
+        note: Note,
+        record: Callable[[dict, dict | None, int], None] = lambda *_: None,
+    ):
+        self._window, self._pacing, self._clock = window, pacing, pacing.clock
+        self._note, self._record = note, record
         self._lines: dict[str, _Line] = {}
         self._turns: list[tuple[int, str]] = []
         self._ends, self._has_sent, self._held = time.monotonic() + pacing.shift_seconds, False, 0
@@ -194,7 +203,9 @@ class Shift:
         line.free_at = max(line.free_at, line.paused_until)
 
         said = {"answer": outcome.answer, "error": outcome.error, "pause_seconds": pause}
-        yield entry | said | {"kind": INTERIM if again else FINAL, "sent_ms": sent}
+        request = entry | said | {"kind": INTERIM if again else FINAL, "sent_ms": sent}
+        self._record(request, again, line.free_at)
+        yield request
         if not again:
             self._note(entry["doi"], outcome.error)
         elif again["host"] == entry["host"]:

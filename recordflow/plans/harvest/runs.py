@@ -93,8 +93,9 @@ class Harvester:
     ) -> DataFrame:
         """Fetch all that is due in instalments, and return the appended results.
 
-        Each instalment, or shift of the queue, is stored before the next begins, so a stop loses at
-        most one. Progress is reported at the start, every few seconds, and after each of them.
+        Each instalment is stored before the next begins, so a stop loses at most one; the queue
+        loses only its last seconds. Progress is reported at the start, every few seconds, and after
+        each instalment or shift.
         """
         start = results.version()
         self._fetch_all(self._due(works, results), results, results, instalment_size, report)
