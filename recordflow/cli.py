@@ -157,11 +157,21 @@ def _withdrawals(arguments: Namespace, warehouse: Warehouse) -> None:
         print(path)
 
 
-def _index(arguments: Namespace, warehouse: Warehouse) -> DoiIndex:
+def _index(arguments: Namespace, warehouse: Warehouse) -> None:
     """Add the new records and harvest results to the bucketed index of DOIs."""
+    index = _updated_index(arguments, warehouse)
+    if arguments.compact:
+        index.compact(arguments.buckets)
+        for path in index.superseded():
+            print(path)
+
+
+def _updated_index(arguments: Namespace, warehouse: Warehouse) -> DoiIndex:
     index = DoiIndex.open(warehouse, arguments.index, arguments.buckets)
     inputs = _inputs(arguments, warehouse, "index")
     wait_for(*keep_index(inputs, index, Streams(warehouse, Pace(arguments.files_at_once))))
+    if index.is_cluttered():
+        index.compact()
     return index
 
 
@@ -185,7 +195,7 @@ def _harvest(arguments: Namespace, warehouse: Warehouse) -> None:
 
     def wanted() -> DataFrame:
         if arguments.index:
-            return _index(arguments, warehouse).frontier(arguments.retry_failed)
+            return _updated_index(arguments, warehouse).frontier(arguments.retry_failed)
         return inputs.works(REGISTRY)
 
     if arguments.scope == "run":
@@ -354,7 +364,8 @@ def _parser() -> ArgumentParser:
 
     add = add_job("index", _index, reads=True)
     add("index", metavar="DATABASE", help="name for the index in the session's catalog")
-    add("--buckets", type=int, help="buckets of a new index; default: the shuffle partitions")
+    add("--buckets", type=int, help="buckets of a new or compacted index")
+    add("--compact", action="store_true", help="rewrite it, and print the folders it supersedes")
 
     add = add_job("publish", _publish, reads=True)
     add("--database", required=True, help="database of the session's catalog")

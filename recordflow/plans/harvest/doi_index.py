@@ -6,9 +6,16 @@ whole history. Here a DOI is shuffled once, when it is added; after that, bucket
 
 Each addition is reduced to one row per DOI first, so a hot DOI weighs no more than another. All
 columns are a least or greatest value, so adding rows twice, or in another order, changes no result.
+
+An addition puts a file into each bucket. Compacting writes the next generation of the tables, with
+one file per bucket, one row per DOI and as many buckets as they now need. A generation counts once
+it is marked `_SUCCESS`, so a stop leaves the index as it was. Views name the current tables.
 """
 
+import math
+import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +28,8 @@ from recordflow.sources.filesystem import Location
 from recordflow.sources.store import Warehouse
 
 REGISTERED, INDEXED, HARVESTED = "registry_dois", "biomed_dois", "harvested_dois"
+# How large a bucket should be, how many times larger it may grow, and how many files it may gather.
+BUCKET_BYTES, SPARE_GROWTH, MANY_FILES = 2**27, 4, 64
 # Each table's columns besides the DOI, with their type and the aggregate that combines them.
 _COLUMNS = {
     REGISTERED: {"last_indexed": ("timestamp", F.max)},
@@ -33,36 +42,38 @@ _DEFINITION = """
 """
 
 
+class _Generation(NamedTuple):
+    number: int
+    buckets: int
+
+
 @dataclass(frozen=True)
 class DoiIndex:
     """The index of a warehouse, under the name of a database in Spark's catalog."""
 
     warehouse: Warehouse
     database: str
-    buckets: int
 
     @classmethod
     def open(cls, warehouse: Warehouse, database: str, buckets: int | None = None) -> "DoiIndex":
         """Make the tables, or enter those that the warehouse has into a catalog that lacks them.
 
-        A join has one task for each of the `buckets`, by default the width of the cluster. Their
-        number is fixed once the index exists.
+        A join has one task for each of the `buckets` of a new index, by default the width of the
+        cluster. Only `compact` changes their number afterwards.
         """
-        spark, root = warehouse.spark, Location(warehouse.spark, warehouse.path("doi_index"))
-        known = [path.split("/")[-2] for path in root.glob("*/_BUCKETS")]
-        buckets = int(known[0]) if known else buckets or cluster_width(spark)
-        folder = f"{root.uri}/{buckets}"
-        Location(spark, f"{folder}/_BUCKETS").touch()
-        place = {"database": database, "folder": folder}
+        spark, index = warehouse.spark, cls(warehouse, database)
+        place = {"database": database, "folder": index._root().uri}
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder", place)
-        if Location(spark, spark.catalog.getDatabase(database).locationUri).uri != folder:
+        if Location(spark, spark.catalog.getDatabase(database).locationUri).uri != place["folder"]:
             raise ValueError(f"The database {database} is not the index of this warehouse.")
-        for name, columns in _COLUMNS.items():
-            listed = ", ".join(f"{column} {kind}" for column, (kind, _) in columns.items())
-            place = {"table": f"{database}.{name}", "folder": f"{folder}/{name}"}
-            Location(spark, f"{place['folder']}/_SUCCESS").touch()
-            spark.sql(_DEFINITION.format(columns=listed, buckets=buckets), place)
-        return cls(warehouse, database, buckets)
+        if not index._generations():
+            index._finish(index._next_generation(buckets or cluster_width(spark)))
+        index._point_views()
+        return index
+
+    @property
+    def buckets(self) -> int:
+        return self._current().buckets
 
     def add_registry(self, records: DataFrame) -> None:
         self._add(REGISTERED, records, F.lower(REGISTRY.key()), REGISTRY.version())
@@ -102,18 +113,87 @@ class DoiIndex:
             "last_harvested",
         )
 
+    def is_cluttered(self) -> bool:
+        """Whether a table has outgrown its buckets, or has gathered many files in each."""
+        files = max(folder.file_count() for folder in self._table_folders())
+        has_outgrown = self._buckets_needed() > SPARE_GROWTH * self.buckets
+        return has_outgrown or files > MANY_FILES * self.buckets
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the tables without changing any result. Nothing may be added meanwhile.
+
+        By default they keep their number of `buckets`, unless their size asks for more.
+        """
+        generation = self._next_generation(buckets or max(self.buckets, self._buckets_needed()))
+        for name in _COLUMNS:
+            self._insert(name, self._table(name), generation)
+        self._finish(generation)
+        self._point_views()
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier generations, for a retention policy to remove."""
+        current, generations = self._current(), self._generations(finished_only=False)
+        return [self._folder(one) for one in generations if one.number < current.number]
+
     def _add(self, name: str, rows: DataFrame, *values: Column) -> None:
         entries = rows.select(*values).toDF("doi", *_COLUMNS[name]).dropna(subset="doi")
+        self._insert(name, entries, self._current())
+
+    def _insert(self, name: str, entries: DataFrame, generation: _Generation) -> None:
         # Partitioned as the table is, each task writes to one bucket.
-        dealt = _by_doi(name, entries).repartition(self.buckets, "doi")
-        dealt.write.insertInto(f"{self.database}.{name}")
+        dealt = _by_doi(name, entries).repartition(generation.buckets, "doi")
+        dealt.write.insertInto(self._entered(name, generation))
 
     def _combined(self, name: str) -> DataFrame:
         return _by_doi(name, self._table(name))
 
     def _table(self, name: str) -> DataFrame:
-        self.warehouse.spark.catalog.refreshTable(f"{self.database}.{name}")
-        return self.warehouse.spark.table(f"{self.database}.{name}")
+        table = self._entered(name, self._current())
+        self.warehouse.spark.catalog.refreshTable(table)
+        return self.warehouse.spark.table(table)
+
+    def _entered(self, name: str, generation: _Generation) -> str:
+        """The catalog's name for a table of this generation, which is defined if need be."""
+        spark, table = self.warehouse.spark, f"`{self.database}`.{name}_{generation.number}"
+        if not spark.catalog.tableExists(table):
+            listed = ", ".join(f"{column} {kind}" for column, (kind, _) in _COLUMNS[name].items())
+            place = {"table": table, "folder": f"{self._folder(generation)}/{name}"}
+            Location(spark, f"{place['folder']}/_SUCCESS").touch()
+            spark.sql(_DEFINITION.format(columns=listed, buckets=generation.buckets), place)
+        return table
+
+    def _point_views(self) -> None:
+        for name in _COLUMNS:
+            view, table = f"`{self.database}`.{name}", self._entered(name, self._current())
+            self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
+
+    def _buckets_needed(self) -> int:
+        return math.ceil(max(folder.size() for folder in self._table_folders()) / BUCKET_BYTES)
+
+    def _table_folders(self) -> list[Location]:
+        folder = self._folder(self._current())
+        return [Location(self.warehouse.spark, f"{folder}/{name}") for name in _COLUMNS]
+
+    def _generations(self, finished_only: bool = True) -> list[_Generation]:
+        paths = self._root().glob("*/_SUCCESS" if finished_only else "*")
+        names = (re.search(r"/(\d+)-(\d+)(?:/_SUCCESS)?\Z", path) for path in paths)
+        return [_Generation(int(name[1]), int(name[2])) for name in names if name]
+
+    def _current(self) -> _Generation:
+        return max(self._generations())
+
+    def _next_generation(self, buckets: int) -> _Generation:
+        begun = self._generations(finished_only=False)
+        return _Generation(1 + max((one.number for one in begun), default=0), buckets)
+
+    def _finish(self, generation: _Generation) -> None:
+        Location(self.warehouse.spark, f"{self._folder(generation)}/_SUCCESS").touch()
+
+    def _folder(self, generation: _Generation) -> str:
+        return f"{self._root().uri}/{generation.number:010d}-{generation.buckets}"
+
+    def _root(self) -> Location:
+        return Location(self.warehouse.spark, self.warehouse.path("doi_index"))
 
 
 def _by_doi(name: str, rows: DataFrame) -> DataFrame:

@@ -45,6 +45,9 @@ class Location:
         """Bytes in the file, or in everything below the folder."""
         return self.filesystem.getContentSummary(self.path).getLength()
 
+    def file_count(self) -> int:
+        return self.filesystem.getContentSummary(self.path).getFileCount()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`, sorted."""
         matches = self.filesystem.globStatus(self.path.suffix(f"/{pattern}")) or []

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from recordflow.cli import main
+from recordflow.plans.harvest import doi_index
 from recordflow.plans.harvest.doi_index import DoiIndex
 from recordflow.plans.inputs import Inputs
 from recordflow.plans.works import BIOMED, REGISTRY
@@ -27,6 +30,43 @@ def test_an_index_filled_in_portions_joins_without_a_shuffle(spark, warehouse, o
         DoiIndex.open(warehouse.section("other"), "in_portions")
 
 
+def test_compacting_grows_the_buckets_and_changes_no_result_even_if_stopped(
+    spark, warehouse, odd_dir, settings, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    inputs, index = Inputs(spark, odd_dir), DoiIndex.open(warehouse, "compacted", buckets=1)
+    elsewhere = DoiIndex.open(warehouse, "opened_before")
+    for _ in range(3):
+        index.add_registry(inputs.records(REGISTRY))
+    index.add_results(inputs.results())
+    assert not index.is_cluttered()
+    monkeypatch.setattr(doi_index, "MANY_FILES", 3)
+    assert index.is_cluttered()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DoiIndex, "_finish", stop)
+        index.compact(buckets=7)
+    assert (index.buckets, index.superseded()) == (1, [])
+    assert_same_rows(index.frontier(), specified("harvest_frontier", odd_dir))
+
+    root = Path(warehouse.path("doi_index"))
+    size = sum(file.stat().st_size for file in root.glob("*-1/registry_dois/*.parquet"))
+    monkeypatch.setattr(doi_index, "BUCKET_BYTES", size // 3 + 1)
+    index.compact()
+    assert index.buckets == len(list(root.glob("*-3/registry_dois/*.parquet"))) == 3
+    assert len(index.superseded()) == 2 and not index.is_cluttered()
+    registered = spark.table("compacted.registry_dois")
+    assert 0 < registered.count() == registered.select("doi").distinct().count()
+
+    elsewhere.add_biomed(inputs.records(BIOMED))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(index.ledger(), specified("doi_ledger", odd_dir))
+    by_name = registered.join(spark.table("compacted.harvested_dois"), "doi", "left_anti")
+    assert "Exchange" not in final_plan(index.frontier()) + final_plan(by_name)
+
+
 def test_a_paced_harvest_takes_its_frontier_from_the_index(spark, warehouse, odd_dir):
     def run(*words):
         main([*words, "--warehouse", warehouse.root], spark)
@@ -38,4 +78,7 @@ def test_a_paced_harvest_takes_its_frontier_from_the_index(spark, warehouse, odd
     fetched = warehouse.table("harvest_results").appended_since(1).drop("s3_path", "last_harvested")
     assert_same_rows(fetched, specified("frontier_fetches", odd_dir))
     run("index", "for_harvests")
-    assert DoiIndex.open(warehouse, "for_harvests").frontier().isEmpty()
+    index = DoiIndex.open(warehouse, "for_harvests")
+    assert index.frontier().isEmpty()
+    run("index", "for_harvests", "--compact", "--buckets", "4")
+    assert index.buckets == 4 and index.frontier().isEmpty()
