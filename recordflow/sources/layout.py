@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.functions.dates import utc_day
+from recordflow.scratch import checkpointed
 from recordflow.session import cluster_width
 
 SLOT, BUCKET, MONTH = "_slot", "_bucket", "_month"
@@ -26,7 +27,7 @@ SLOT_BITS, FOLDER_BYTES = 48, 2**27
 # Parquet skips pages only for a short list of values, so longer ones are shared among several
 # scans. With more keys than these scans take, a folder has one in most of its pages anyway.
 KEYS_PER_SCAN, SCANS_PER_FOLDER = 256, 8
-# How many slots the job that plans a lookup holds at most. Beyond that it holds only their folders.
+# How many slots the job that plans a lookup holds at a time. More keys are looked up in turns.
 MOST_KEYS = 2**16
 
 _PARQUET_OPTIONS = {
@@ -79,14 +80,32 @@ class Layout:
         """Where the values of a one-column table of lookup keys would lie."""
         keys = keys.toDF("key")
         places = keys.select(self._places(keys, F.col("key"))).distinct()
-        most = min(KEYS_PER_SCAN * SCANS_PER_FOLDER << self.bits, MOST_KEYS)
+        most = min(self._keys_worth_seeking(), MOST_KEYS)
         found = places.take(most + 1)
         if len(found) > most:
             return Probe(places.drop(SLOT).distinct().collect())
         return Probe(sorted(found))
 
+    def turns(self, wanted: DataFrame) -> list[DataFrame]:
+        """Rows with the key's columns, cut into ranges of slots that one `probe` each can hold.
+
+        A range lies in folders of its own, so the turns together open no more than one lookup.
+        """
+        if self._keys_worth_seeking() <= MOST_KEYS:
+            return [wanted]
+        distinct = checkpointed(wanted.distinct())
+        if not MOST_KEYS < (count := distinct.count()) <= self._keys_worth_seeking():
+            return [distinct]
+        # Slots are evenly filled; the margin is for the ranges that chance makes fuller.
+        turns = math.ceil(1.25 * count / MOST_KEYS)
+        turn = F.floor(_slot(F.expr(self.key)) / 2**SLOT_BITS * turns)
+        return [distinct.where(turn == number) for number in range(turns)]
+
+    def _keys_worth_seeking(self) -> int:
+        return KEYS_PER_SCAN * SCANS_PER_FOLDER << self.bits
+
     def _places(self, rows: DataFrame, key: Column) -> list[Column]:
-        slot = F.shiftrightunsigned(F.xxhash64(key), 64 - SLOT_BITS)
+        slot = _slot(key)
         bucket = F.shiftright(slot, SLOT_BITS - self.bits).cast("int")
         places = [slot.alias(SLOT, metadata=asdict(self)), bucket.alias(BUCKET)]
         if self.month_of:
@@ -117,6 +136,10 @@ class Probe:
         return reduce(lambda upper, lower: upper.union(lower), scans)
 
 
+def _slot(key: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - SLOT_BITS)
+
+
 def _among(rows: DataFrame, places: list[Row], names: tuple[str, ...]) -> DataFrame:
     lists = {name: {place[name] for place in places} for name in names if name in rows.columns}
     tests = (f"{name} IN ({', '.join(map(str, sorted(lists[name])))})" for name in lists)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from recordflow.operators.joins import within
 from recordflow.operators.unions import union_all
-from recordflow.scratch import session_folder
+from recordflow.scratch import checkpointed, session_folder
 from recordflow.sources.filesystem import Location
 from recordflow.sources.layout import BUCKET, MONTH, SLOT, Layout, Probe
 
@@ -90,9 +90,20 @@ class Table:
         return ever_written.join(later, is_replaced, "left_anti").drop(_NUMBER)
 
     def matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows that equal a row of `wanted` in `columns`, which must make up the lookup key."""
-        near = self.keys_of(wanted.select(*columns))
-        return self.read(lambda rows: within(rows, wanted, columns), near)
+        """The rows that equal a row of `wanted` in `columns`, which must make up the lookup key.
+
+        Very many keys are looked up in turns, each finished before the next is planned, so that
+        even then a key costs a page and not its folder.
+        """
+
+        def looked_up(keys: DataFrame) -> DataFrame:
+            return self.read(lambda rows: within(rows, keys, columns), self.keys_of(keys))
+
+        layout, keys = self._stored_layout(self._live_parts()[0]), wanted.select(*columns)
+        turns = layout.turns(keys) if layout else [keys]
+        if len(turns) == 1:
+            return looked_up(turns[0])
+        return union_all([checkpointed(looked_up(turn)) for turn in turns])
 
     def keys_of(self, rows: DataFrame) -> DataFrame | None:
         """The lookup keys that these rows would have here; None if the table has no such key."""

@@ -78,6 +78,17 @@ def test_the_rows_read_follow_the_keys_and_not_the_size_of_the_table(spark, ware
     assert cost(large, numbered_keys(spark, -200, 0), 0) < in_large / 4
 
 
+def test_more_keys_than_one_plan_holds_still_cost_a_page_each(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "MOST_KEYS", 150)
+    table, found = warehouse.table("large", "doi"), []
+    table.replace(numbered_keys(spark, 1_000_000))
+    wanted = numbered_keys(spark, 0, 1_000_000, 2_500)
+    twice = wanted.union(wanted)
+    read = rows_read(spark, lambda: found.extend(table.matching(twice, ["doi"]).collect()))
+    assert sorted(found) == sorted(wanted.collect())
+    assert read < 2 * 128 * 400
+
+
 def test_a_growing_table_gets_more_folders_and_lookups_stay_exact(spark, warehouse, monkeypatch):
     monkeypatch.setattr(layout, "FOLDER_BYTES", 20_000)
     monkeypatch.setattr(layout, "MOST_KEYS", 600)
