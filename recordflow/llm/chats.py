@@ -4,6 +4,9 @@ The machine of a template reads a conversation's roles. Each move checks one tur
 segments. A conversation is cut into parts by turn number, so that a very long one does not have to
 fit into one task. From the roles alone, each part is first run from every state; chaining those
 outcomes tells in which state each part really starts. The texts are shuffled once.
+
+Turn numbers that repeat, are missing or lie far apart would make parts too large or too many. Such
+a conversation is sorted across tasks first, and cut by the ranks of its turns instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +14,9 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.chat_templates import INSTRUCTIONS, Step, Template
 from recordflow.llm.texts import whole_text
+from recordflow.operators.joins import skew_join
+from recordflow.operators.totals import with_totals_before
+from recordflow.scratch import written
 
 TURNS_PER_PART = 1024
 
@@ -23,7 +29,7 @@ def format_chats(
     It has the `conv_id`, its `part` from 0 of `n_parts`, its `segments`, each a `text` with a
     `loss` flag, and their joined `text`. For the whole conversation, `n_out_of_order` counts the
     turns that the template does not allow where they stand, and `valid` says that there are none
-    and that it ends in a final state.
+    and that it ends in a final state. No part has more than twice `turns_per_part` turns.
 
     No turn is dropped or shortened. One that is out of order is written as its role's first step
     would write it, and the machine goes on from there. An undeclared role is out of order, is
@@ -31,14 +37,9 @@ def format_chats(
     ties go by role and then text, and repeated rows are a turn each. Rows without `conv_id` are one
     conversation. An empty table gives no rows, and other columns are ignored.
     """
-    machine, turn = _Machine(template), F.col("turn")
-    stretch = F.expr(f"CAST(turn AS bigint) div {turns_per_part}").alias("stretch")
-    rows = turns.select(
-        F.struct("conv_id", turn.isNull().alias("is_last"), stretch).alias("key"),
-        turn,
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
+    texts = whole_text("role").alias("role"), whole_text().alias("text")
+    machine = _Machine(template)
+    rows = _in_parts(turns.select("conv_id", "turn", *texts), turns_per_part)
     said = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     parts = rows.groupBy("key").agg(said).join(_verdicts(rows, machine), "key")
     moves = parts.withColumn("states", machine.states_along(F.col("turns.role"), F.col("entry")))
@@ -59,6 +60,32 @@ def whole_chats(parts: DataFrame) -> DataFrame:
     return _with_text(parts.where("n_parts = 1").select(*verdict, "segments").union(joined))
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """The turns with the `key` of their part. Keys ascend in the order of a conversation."""
+    is_last = F.col("turn").isNull()
+
+    def keyed(rows: DataFrame, number: str) -> DataFrame:
+        stretch = F.expr(f"CAST({number} AS bigint) div {size}").alias("stretch")
+        key = F.struct("conv_id", is_last.alias("is_last"), stretch).alias("key")
+        return rows.select(key, "turn", "role", "text")
+
+    by_number = keyed(turns, "turn")
+    is_crowded = F.max("count") > 2 * size
+    is_scattered = (F.count("*") > size) & (F.avg("count") < size / 2)
+    chats = by_number.groupBy("key").count().groupBy(F.struct("key.conv_id").alias("chat"))
+    uneven = written(chats.agg((is_crowded | is_scattered).alias("uneven")).where("uneven"))
+    if uneven.isEmpty():
+        return by_number
+
+    named = turns.withColumn("chat", F.struct("conv_id"))
+    even, odd = (skew_join(named, uneven, ["chat"], how) for how in ("left_anti", "left_semi"))
+    # The serial number lets even the copies of one row be sorted by several tasks.
+    numbered = written(odd.withColumn("serial", F.monotonically_increasing_id()))
+    order = ["conv_id", is_last, "turn", "role", "text", "serial"]
+    ranked = with_totals_before(numbered, order, {"rank": F.lit(1)})
+    return keyed(even, "turn").union(keyed(ranked, "rank"))
+
+
 def _with_text(chats: DataFrame) -> DataFrame:
     return chats.withColumn("text", F.array_join("segments.text", ""))
 

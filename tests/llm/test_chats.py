@@ -28,7 +28,7 @@ WITH_TOOLS = Template(
 
 def turns_of(spark, rows):
     turns = frame_of(spark, rows, "conv_id long, turn long, role string, text string")
-    clashing = "key turns part entry states segments valid n_parts".split()
+    clashing = "key turns part entry states segments valid n_parts chat rank serial count".split()
     return turns.selectExpr("*", *(f"7 AS {name}" for name in clashing))
 
 
@@ -128,6 +128,21 @@ def test_a_huge_conversation_stays_in_bounded_parts(spark):
     assert tuple(sizes.first()) == (160, 3 * 125, True)
 
 
+@pytest.mark.parametrize("number", [lambda at: None, lambda at: at % 2, lambda at: at * 10**6])
+def test_parts_are_bounded_and_few_whatever_the_turn_numbers(spark, number):
+    roles = ["user", "assistant"]
+    rows = [(None, number(at), roles[at % 2], str(at % 3)) for at in range(3_000)]
+    rows += [(1, at, roles[at % 2], "plain") for at in range(4)]
+    parts = format_chats(turns_of(spark, rows), turns_per_part=50)
+    found = sorted(dicts(parts), key=lambda part: part["part"])
+    assert len(found) == 61 and max(len(part["segments"]) for part in found) == 3 * 50
+    for chat, turns in in_order(rows).items():
+        expected = formatted_in_turn(turns, INSTRUCTIONS)
+        own = [part for part in found if part["conv_id"] == chat]
+        assert "".join(part["text"] for part in own) == expected["text"]
+        assert {part["n_out_of_order"] for part in own} == {expected["n_out_of_order"]}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert whole_chats(format_chats(turns_of(spark, []))).isEmpty()
 
