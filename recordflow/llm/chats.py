@@ -6,7 +6,8 @@ fit into one task. From the roles alone, each part is first run from every state
 outcomes tells in which state each part really starts. The texts are shuffled once.
 
 Turn numbers that repeat, are missing or lie far apart would make parts too large or too many. Such
-a conversation is sorted across tasks first, and cut by the ranks of its turns instead.
+a conversation is sorted across tasks first, and cut by the ranks of its turns instead. If it still
+has very many parts, their outcomes are chained in groups, and those of the groups in turn.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from recordflow.operators.joins import skew_join
 from recordflow.operators.totals import with_totals_before
 from recordflow.scratch import written
 
-TURNS_PER_PART = 1024
+TURNS_PER_PART, PARTS_PER_GROUP = 1024, 1024
 
 
 def format_chats(
@@ -39,9 +40,9 @@ def format_chats(
     """
     texts = whole_text("role").alias("role"), whole_text().alias("text")
     machine = _Machine(template)
-    rows = _in_parts(turns.select("conv_id", "turn", *texts), turns_per_part)
+    rows, most_parts = _in_parts(turns.select("conv_id", "turn", *texts), turns_per_part)
     said = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    parts = rows.groupBy("key").agg(said).join(_verdicts(rows, machine), "key")
+    parts = rows.groupBy("key").agg(said).join(_verdicts(rows, machine, most_parts), "key")
     moves = parts.withColumn("states", machine.states_along(F.col("turns.role"), F.col("entry")))
     emitted = F.transform("turns", lambda turn, at: machine.emit(F.col("states")[at], turn))
     segments = F.filter(F.flatten(emitted), lambda segment: segment["text"] != "").alias("segments")
@@ -60,8 +61,8 @@ def whole_chats(parts: DataFrame) -> DataFrame:
     return _with_text(parts.where("n_parts = 1").select(*verdict, "segments").union(joined))
 
 
-def _in_parts(turns: DataFrame, size: int) -> DataFrame:
-    """The turns with the `key` of their part. Keys ascend in the order of a conversation."""
+def _in_parts(turns: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The turns with the ascending `key` of their part, and about the most parts of a chat."""
     is_last = F.col("turn").isNull()
 
     def keyed(rows: DataFrame, number: str) -> DataFrame:
@@ -70,12 +71,12 @@ def _in_parts(turns: DataFrame, size: int) -> DataFrame:
         return rows.select(key, "turn", "role", "text")
 
     by_number = keyed(turns, "turn")
-    is_crowded = F.max("count") > 2 * size
-    is_scattered = (F.count("*") > size) & (F.avg("count") < size / 2)
+    is_uneven = (F.max("count") > 2 * size) | (F.count("*") > PARTS_PER_GROUP)
     chats = by_number.groupBy("key").count().groupBy(F.struct("key.conv_id").alias("chat"))
-    uneven = written(chats.agg((is_crowded | is_scattered).alias("uneven")).where("uneven"))
-    if uneven.isEmpty():
-        return by_number
+    uneven = written(chats.agg(F.when(is_uneven, F.sum("count")).alias("length")).dropna())
+    (longest,) = uneven.agg(F.max("length")).first()
+    if longest is None:
+        return by_number, PARTS_PER_GROUP
 
     named = turns.withColumn("chat", F.struct("conv_id"))
     even, odd = (skew_join(named, uneven, ["chat"], how) for how in ("left_anti", "left_semi"))
@@ -83,7 +84,7 @@ def _in_parts(turns: DataFrame, size: int) -> DataFrame:
     numbered = written(odd.withColumn("serial", F.monotonically_increasing_id()))
     order = ["conv_id", is_last, "turn", "role", "text", "serial"]
     ranked = with_totals_before(numbered, order, {"rank": F.lit(1)})
-    return keyed(even, "turn").union(keyed(ranked, "rank"))
+    return keyed(even, "turn").union(keyed(ranked, "rank")), longest // size
 
 
 def _with_text(chats: DataFrame) -> DataFrame:
@@ -109,10 +110,13 @@ class _Machine:
 
         def advance(run: Column, role: Column) -> Column:
             move = self.move(run["state"], role)
-            return _run(move["next_state"], run["faults"] + move["fault"])
+            return _run(move["next_state"], run["faults"] + move["fault"], 1)
 
+        return self.from_every_state(roles, advance)
+
+    def from_every_state(self, items: Column, advance) -> Column:
         starts = F.lit(list(range(len(self.states))))
-        return F.transform(starts, lambda start: F.aggregate(roles, _run(start, F.lit(0)), advance))
+        return F.transform(starts, lambda start: F.aggregate(items, _run(start), advance))
 
     def states_along(self, roles: Column, entry: Column) -> Column:
         """The state before each of the roles, and that after the last."""
@@ -148,33 +152,42 @@ class _Machine:
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def _verdicts(rows: DataFrame, machine: _Machine) -> DataFrame:
+def _verdicts(rows: DataFrame, machine: _Machine, most_parts: int) -> DataFrame:
     """For the `key` of each part: its number, its `entry` state and its conversation's verdict."""
-
-    def chain(run: Column, outcomes: Column) -> Column:
-        outcome = outcomes[run["state"]]
-        return _run(outcome["state"], run["faults"] + outcome["faults"])
-
     roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"].alias("roles")
-    outcomes = machine.outcomes(F.col("roles")).alias("outcomes")
+    outcomes, end = machine.outcomes(F.col("roles")).alias("outcomes"), F.col("end")
     parts = rows.groupBy("key").agg(roles).select("key", outcomes)
-    in_order = F.sort_array(F.collect_list(F.struct("key", "outcomes"))).alias("parts")
-    chats = parts.groupBy("key.conv_id").agg(in_order)
-    runs = _scan(F.col("parts.outcomes"), _run(F.lit(0), F.lit(0)), chain).alias("runs")
-    end = F.element_at("runs", -1)
-
-    def verdict(key: Column, part: Column) -> Column:
-        return F.struct(
-            key.alias("key"),
-            part.alias("part"),
-            F.col("runs")[part]["state"].alias("entry"),
-            F.size("keys").alias("n_parts"),
-            end["faults"].alias("n_out_of_order"),
-            ((end["faults"] == 0) & machine.is_final(end["state"])).alias("valid"),
-        )
+    return _chained(parts, machine, most_parts).select(
+        "key",
+        F.col("before.parts").alias("part"),
+        F.col("before.state").alias("entry"),
+        end["parts"].alias("n_parts"),
+        end["faults"].alias("n_out_of_order"),
+        ((end["faults"] == 0) & machine.is_final(end["state"])).alias("valid"),
+    )
+
+
+def _chained(parts: DataFrame, machine: _Machine, most_parts: int) -> DataFrame:
+    """From the `outcomes` of each `key`, the run `before` it and that to its chat's `end`."""
 
-    chained = chats.select(F.col("parts.key").alias("keys"), runs)
-    return chained.select(F.inline(F.transform("keys", verdict)))
+    def chain(run: Column, outcomes: Column) -> Column:
+        outcome = outcomes[run["state"]]
+        return _run(outcome["state"], *(run[name] + outcome[name] for name in ("faults", "parts")))
+
+    members = F.sort_array(F.collect_list(F.struct("key", "outcomes"))).alias("members")
+    outcomes = F.col("members.outcomes")
+    if most_parts <= PARTS_PER_GROUP:
+        runs = {"before": _run(0), "end": F.aggregate(outcomes, _run(0), chain)}
+        groups = parts.groupBy("key.conv_id").agg(members).withColumns(runs)
+    else:
+        wider = F.col("key").withField("stretch", F.expr(f"key.stretch div {PARTS_PER_GROUP}"))
+        by_group = parts.withColumn("wider", wider).groupBy("wider")
+        groups = written(by_group.agg(members).toDF("key", "members"))
+        as_parts = groups.select("key", machine.from_every_state(outcomes, chain).alias("outcomes"))
+        groups = groups.join(_chained(as_parts, machine, most_parts // PARTS_PER_GROUP), "key")
+    before = _scan(outcomes, F.col("before"), chain).alias("before")
+    scanned = groups.select(F.col("members.key").alias("key"), before, "end")
+    return scanned.select(F.inline(F.arrays_zip("key", "before")), "end").dropna(subset="key")
 
 
 def _scan(items: Column, first: Column, advance) -> Column:
@@ -186,8 +199,10 @@ def _scan(items: Column, first: Column, advance) -> Column:
     )
 
 
-def _run(state: Column, faults: Column) -> Column:
-    return F.struct(state.alias("state"), faults.cast("long").alias("faults"))
+def _run(state: Column | int, faults: Column | int = 0, parts: Column | int = 0) -> Column:
+    """Where the machine has got to, and the faults and parts that it has passed on the way."""
+    counts = F.lit(faults).cast("long").alias("faults"), F.lit(parts).alias("parts")
+    return F.struct(F.lit(state).alias("state"), *counts)
 
 
 def _segment(text: Column, loss: Column) -> Column:

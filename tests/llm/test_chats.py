@@ -110,6 +110,19 @@ def test_parts_equal_a_run_turn_by_turn_and_can_be_read_back(spark, odd_rows, te
     assert any(chat["valid"] for chat in found.values())
 
 
+def test_parts_chained_in_tiers_equal_a_run_turn_by_turn(spark, odd_rows, monkeypatch):
+    monkeypatch.setattr("recordflow.llm.chats.PARTS_PER_GROUP", 5)
+    parts = dicts(format_chats(turns_of(spark, odd_rows), WITH_TOOLS, 3))
+    for chat, turns in in_order(odd_rows).items():
+        own = sorted((one for one in parts if one["conv_id"] == chat), key=lambda one: one["part"])
+        expected = formatted_in_turn(turns, WITH_TOOLS)
+        assert [segment for one in own for segment in one["segments"]] == expected["segments"]
+        verdict = len(own), expected["n_out_of_order"], expected["valid"]
+        found = [(one["part"], one["n_parts"], one["n_out_of_order"], one["valid"]) for one in own]
+        assert found == [(number, *verdict) for number in range(len(own))]
+    assert max(one["n_parts"] for one in parts) > 5**3
+
+
 def test_the_loss_text_is_what_the_assistant_said(spark, odd_rows):
     chats = whole_chats(format_chats(turns_of(spark, odd_rows)))
     trained = chats.select("conv_id", INSTRUCTIONS.loss_text(F.col("segments")))
