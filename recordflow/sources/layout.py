@@ -86,19 +86,19 @@ class Layout:
             return Probe(places.drop(SLOT).distinct().collect())
         return Probe(sorted(found))
 
-    def turns(self, wanted: DataFrame) -> list[DataFrame]:
-        """Rows with the key's columns, cut into ranges of slots that one `probe` each can hold.
+    def turns(self, keys: DataFrame) -> list[DataFrame]:
+        """One column of lookup keys, cut into ranges of slots that one `probe` each can hold.
 
         A range lies in folders of its own, so the turns together open no more than one lookup.
         """
         if self._keys_worth_seeking() <= MOST_KEYS:
-            return [wanted]
-        distinct = checkpointed(wanted.distinct())
+            return [keys]
+        distinct = checkpointed(keys.toDF("key").distinct())
         if not MOST_KEYS < (count := distinct.count()) <= self._keys_worth_seeking():
             return [distinct]
         # Slots are evenly filled; the margin is for the ranges that chance makes fuller.
         turns = math.ceil(1.25 * count / MOST_KEYS)
-        turn = F.floor(_slot(F.expr(self.key)) / 2**SLOT_BITS * turns)
+        turn = F.floor(_slot(F.col("key")) / 2**SLOT_BITS * turns)
         return [distinct.where(turn == number) for number in range(turns)]
 
     def _keys_worth_seeking(self) -> int:

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,42 +69,26 @@ class Table:
         `only` picks rows, by a filter or a semi join. It runs before rows that later merges have
         replaced are taken out, so the rows that it drops are never shuffled for that. If `near`,
         one column of lookup keys, is given, rows with other lookup keys may be left unread.
-        """
-        settled, merged = self._live_parts()
-        if not settled:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        layout, base = self._stored_layout(settled), self._scan_base(settled[0])
-        probe = layout.probe(near) if layout and near is not None else None
-        rows = _plain(base, probe)
-        if appended := [part.path for part in settled[1:]]:
-            later_rows = self.spark.read.schema(base.drop(BUCKET).schema).parquet(*appended)
-            rows = rows.union(_plain(later_rows, probe))
-        if not merged:
-            return only(rows)
-
-        changes = _plain(self._scan(merged), probe)
-        keys = changes.schema[_DELETED].metadata["keys"]
-        upserts = changes.where(~F.col(_DELETED)).drop(_DELETED)
-        ever_written = only(union_all([rows.withColumn(_NUMBER, F.lit(0)), upserts]))
-        later = changes.select(F.struct(*keys).alias("_key"), F.col(_NUMBER).alias("_later"))
-        is_replaced = (F.struct(*keys) == F.col("_key")) & (F.col(_NUMBER) < F.col("_later"))
-        return ever_written.join(later, is_replaced, "left_anti").drop(_NUMBER)
-
-    def matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows that equal a row of `wanted` in `columns`, which must make up the lookup key.
 
         Very many keys are looked up in turns, each finished before the next is planned, so that
         even then a key costs a page and not its folder.
         """
+        layout = None if near is None else self._stored_layout(self._live_parts()[0])
+        turns = layout.turns(near) if layout else [None]
+        if len(turns) == 1:
+            return self._read(only, turns[0])
 
-        def looked_up(keys: DataFrame) -> DataFrame:
-            return self.read(lambda rows: within(rows, keys, columns), self.keys_of(keys))
+        def having(keys: DataFrame, rows: DataFrame) -> DataFrame:
+            keyed = rows.withColumn("_sought", F.expr(layout.key))
+            return within(keyed, keys.toDF("_sought"), ["_sought"]).drop("_sought")
 
-        layout, keys = self._stored_layout(self._live_parts()[0]), wanted.select(*columns)
-        turns = layout.turns(keys) if layout else [keys]
-        if len(turns) == 1:
-            return looked_up(turns[0])
-        return union_all([checkpointed(looked_up(turn)) for turn in turns])
+        found = [checkpointed(self._read(partial(having, keys), keys)) for keys in turns]
+        return only(union_all(found))
+
+    def matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that equal a row of `wanted` in `columns`, which must make up the lookup key."""
+        near = self.keys_of(wanted.select(*columns))
+        return self.read(lambda rows: within(rows, wanted, columns), near)
 
     def keys_of(self, rows: DataFrame) -> DataFrame | None:
         """The lookup keys that these rows would have here; None if the table has no such key."""
@@ -188,6 +173,27 @@ class Table:
         number = F.regexp_extract("_metadata.file_path", folder, 1).cast("bigint")
         return rows.where((number >= first) & ~number.isin([part.number for part in unfinished]))
 
+    def _read(self, only: RowFilter, near: DataFrame | None) -> DataFrame:
+        settled, merged = self._live_parts()
+        if not settled:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        layout, base = self._stored_layout(settled), self._scan_base(settled[0])
+        probe = layout.probe(near) if layout and near is not None else None
+        rows = _plain(base, probe)
+        if appended := [part.path for part in settled[1:]]:
+            later_rows = self.spark.read.schema(base.drop(BUCKET).schema).parquet(*appended)
+            rows = rows.union(_plain(later_rows, probe))
+        if not merged:
+            return only(rows)
+
+        changes = _plain(self._scan(merged), probe)
+        keys = changes.schema[_DELETED].metadata["keys"]
+        upserts = changes.where(~F.col(_DELETED)).drop(_DELETED)
+        ever_written = only(union_all([rows.withColumn(_NUMBER, F.lit(0)), upserts]))
+        later = changes.select(F.struct(*keys).alias("_key"), F.col(_NUMBER).alias("_later"))
+        is_replaced = (F.struct(*keys) == F.col("_key")) & (F.col(_NUMBER) < F.col("_later"))
+        return ever_written.join(later, is_replaced, "left_anti").drop(_NUMBER)
+
     def _parts(self, finished_only: bool = True) -> list[_Part]:
         found = Location(self.spark, self.path).glob("*/_SUCCESS" if finished_only else "*")
         paths = [path.removesuffix("/_SUCCESS") for path in found]

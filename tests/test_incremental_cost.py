@@ -88,6 +88,9 @@ def test_more_keys_than_one_plan_holds_still_cost_a_page_each(spark, warehouse,
     assert sorted(found) == sorted(wanted.collect())
     assert read < 2 * 128 * 400
 
+    table.merge(wanted.withColumn("id", F.lit(-1)), ["doi"])
+    assert [row.id for row in table.read(near=wanted.select("doi")).collect()] == [-1] * 400
+
 
 def test_a_growing_table_gets_more_folders_and_lookups_stay_exact(spark, warehouse, monkeypatch):
     monkeypatch.setattr(layout, "FOLDER_BYTES", 20_000)
