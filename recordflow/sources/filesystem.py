@@ -14,7 +14,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self.path = self._as_path(path)
+        self._jvm, self.path = spark._jvm, self._as_path(path)
         self.filesystem = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -41,6 +41,13 @@ class Location:
         if not self.filesystem.rename(self.path, self._as_path(path)):
             raise OSError(f"{self.uri} could not be renamed to {path}.")
 
+    def copy(self, path: str) -> None:
+        """Copy a small file or folder, also to another file system."""
+        target, settings = self._as_path(path), self.filesystem.getConf()
+        places = self.filesystem, self.path, target.getFileSystem(settings), target
+        if not getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(*places, False, settings):
+            raise OSError(f"{self.uri} could not be copied to {path}.")
+
     def size(self) -> int:
         """Bytes in the file, or in everything below the folder."""
         return self.filesystem.getContentSummary(self.path).getLength()

@@ -1,19 +1,23 @@
 """Lasting metrics of streams: one small file for each portion, named by the portion's number.
 
 A portion that is repeated after a stop overwrites its own file, so it counts once in any total.
-Spark reports a portion just after committing it. A job that is killed in between loses that one
-report; counts that must be exact belong into the portion's own writes, as in `ScheduledFeed`.
+Spark reports a portion just after committing it. If a job is killed in between, the next start of
+the stream makes up for that report; see `recover_report`.
 """
 
 import json
 import logging
+import uuid
 from collections import Counter
 from threading import Event
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryListener, StreamingQueryProgress
 
+from recordflow.scratch import temporary_folder
 from recordflow.sources.filesystem import Location
 from recordflow.sources.store import Warehouse
 
@@ -43,14 +47,14 @@ class Recorder(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         if event.progress.runId == self._run and "addBatch" in event.progress.durationMs:
-            self._record(event.progress)
+            self.record(event.progress)
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self._run:
             self._warehouse.spark.streams.removeListener(self)
             self.has_ended.set()
 
-    def _record(self, progress: StreamingQueryProgress) -> None:
+    def record(self, progress: StreamingQueryProgress) -> None:
         observed = progress.observedMetrics
         failures = observed[FAILURES].asDict() if FAILURES in observed else {}
         self.failures.update(failures)
@@ -59,8 +63,6 @@ class Recorder(StreamingQueryListener):
         if WARNINGS in observed and observed[WARNINGS][0]:
             logger.warning("%s", observed[WARNINGS][0])
         report = {
-            "stream": self._name,
-            "portion": progress.batchId,
             "started_at": progress.timestamp,
             "seconds": progress.batchDuration / 1000,
             "input_rows": progress.numInputRows,
@@ -68,8 +70,31 @@ class Recorder(StreamingQueryListener):
             "watermark": progress.eventTime.get("watermark"),
             "failures": failures,
         }
-        path = self._warehouse.path(f"{METRICS_FOLDER}/{self._name}/{progress.batchId}.json")
-        Location(self._warehouse.spark, path).write(json.dumps(report).encode())
+        _store(self._warehouse, self._name, progress.batchId, report)
+
+
+def recover_report(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Report the last committed portion of the stream of `rows`, unless that has been done.
+
+    The portion is read again, from a copy of the stream's progress and into no table, so its counts
+    are exact and its times are those of this second reading. That can't be done once its files are
+    gone, nor without copying all state of a stream that has any. It is then stored without counts.
+    """
+    spark, progress = warehouse.spark, warehouse.progress_of(name)
+    commits = Location(spark, progress).glob("commits/[0-9]*")
+    last = max((int(path.rpartition("/")[2]) for path in commits), default=None)
+    if last is None:
+        return
+    report = _report_file(warehouse, name, last)
+    if report.exists() and report.size():
+        return
+    if not Location(spark, f"{progress}/state").exists():
+        try:
+            Recorder(warehouse, name).record(_replay(rows, progress, last))
+            return
+        except (StreamingQueryException, FileNotFoundError) as error:
+            logger.warning("%s: portion %d can't be read again: %s", name, last, error)
+    _store(warehouse, name, last, {})
 
 
 def portion_reports(warehouse: Warehouse) -> DataFrame:
@@ -82,13 +107,56 @@ def portion_reports(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_totals(warehouse: Warehouse) -> DataFrame:
-    """Per stream, over all its runs: portions, time, rows read and failed, and its last state."""
+    """Per stream, over all its runs: portions, time, rows read and failed, and its last state.
+
+    `uncounted` portions are those whose counts were lost for good, and so are in none of the sums.
+    """
     failed = F.aggregate(F.map_values("failures"), F.lit(0).cast("bigint"), lambda a, b: a + b)
     by_stream = portion_reports(warehouse).groupBy("stream")
     return by_stream.agg(
         F.count("*").alias("portions"),
+        F.count_if(F.col("input_rows").isNull()).alias("uncounted"),
         F.sum("seconds").alias("seconds"),
         F.sum("input_rows").alias("input_rows"),
         F.sum(failed).alias("failed_rows"),
         *(F.max_by(name, "portion").alias(name) for name in ("state_rows", "watermark")),
     )
+
+
+def _replay(rows: DataFrame, progress: str, portion: int) -> StreamingQueryProgress:
+    """Run a stream from a copy of its progress in which the last `portion` is not yet committed."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        for part in ("offsets", "sources", f"commits/{portion - 1}"):
+            if (original := Location(spark, f"{progress}/{part}")).exists():
+                original.copy(f"{folder}/{part}")
+        identity = json.dumps({"id": str(uuid.uuid4())})
+        Location(spark, f"{folder}/metadata").write(identity.encode())
+        # This trigger ends after the unfinished portion, where others would go on to new input.
+        sink = rows.writeStream.format("noop").trigger(once=True)
+        query = sink.start(checkpointLocation=folder)
+        query.awaitTermination()
+    _require_files(spark, progress, query.lastProgress)
+    return query.lastProgress
+
+
+def _require_files(spark: SparkSession, progress: str, portion: StreamingQueryProgress) -> None:
+    """Raise if a file of the portion is gone. Spark reads on without it, and so counts too few."""
+    for number, source in enumerate(json.loads(portion.json)["sources"]):
+        end = source["endOffset"]
+        if end != source["startOffset"] and isinstance(end, dict) and "logOffset" in end:
+            offset = end["logOffset"]
+            log = f"{progress}/sources/{number}/{{{offset},{offset}.compact}}"
+            files = spark.read.json(log, "path string, batchId long").where(f"batchId = {offset}")
+            for file in files.toLocalIterator():
+                if not Location(spark, unquote(file["path"])).exists():
+                    raise FileNotFoundError(file["path"])
+
+
+def _store(warehouse: Warehouse, name: str, portion: int, measured: dict) -> None:
+    report = {"stream": name, "portion": portion, **measured}
+    _report_file(warehouse, name, portion).write(json.dumps(report).encode())
+
+
+def _report_file(warehouse: Warehouse, name: str, portion: int) -> Location:
+    return Location(warehouse.spark, warehouse.path(f"{METRICS_FOLDER}/{name}/{portion}.json"))

@@ -13,7 +13,7 @@ from recordflow.session import default_settings
 from recordflow.sources.filesystem import Location
 from recordflow.sources.store import Warehouse
 from recordflow.sources.tables import Pace
-from recordflow.streaming.metrics import Recorder
+from recordflow.streaming.metrics import Recorder, recover_report
 
 # Applied to streams unless the session says otherwise. Most state never expires, so it is
 # kept off the heap; sessions are merged in each task before a hot key's rows are shuffled.
@@ -57,7 +57,7 @@ class Streams:
     def append(self, name: str, rows: DataFrame) -> Stage:
         """Append each row exactly once to the Parquet table `name`, which others can follow."""
         sink = rows.writeStream.format("parquet").option("path", self.warehouse.path(name))
-        return Stage(*self._start(name, sink))
+        return Stage(*self._start(name, rows, sink))
 
     def each_portion(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
@@ -73,9 +73,12 @@ class Streams:
                 handle(spark.createDataFrame([], rows.schema))
 
         sink = rows.writeStream.outputMode(mode).foreachBatch(lambda portion, _: handle(portion))
-        return Stage(*self._start(name, sink), handle_lack_of_input)
+        return Stage(*self._start(name, rows, sink), handle_lack_of_input)
 
-    def _start(self, name: str, sink: DataStreamWriter) -> tuple[StreamingQuery, Recorder]:
+    def _start(
+        self, name: str, rows: DataFrame, sink: DataStreamWriter
+    ) -> tuple[StreamingQuery, Recorder]:
+        recover_report(self.warehouse, name, rows)
         spark, progress = self.warehouse.spark, self.warehouse.progress_of(name)
         named = sink.queryName(progress).option("checkpointLocation", progress)
         recorder = Recorder(self.warehouse, name)
