@@ -7,7 +7,7 @@ stop nor a lost task forgets a pause. A DOI gets a result only from a request th
 
 A host's DOIs are stored in tranches of about one shift's requests. A shift reads only the next
 tranche of each host, so a host that has a third of all DOIs neither fills a task nor is read again
-and again.
+and again. The same holds for the DOIs that redirects bring to a host; see `parking`.
 """
 
 import logging
@@ -25,6 +25,7 @@ from recordflow.operators.joins import skew_join, within, without
 from recordflow.operators.unions import union_all
 from recordflow.plans.harvest.fetchers import Fetcher, as_results
 from recordflow.plans.harvest.pacing import FINAL, HOST, SHIFT_ROWS, WAITING, Pacing, Shift
+from recordflow.plans.harvest.parking import LOT, Parking
 from recordflow.plans.harvest.progress import Monitor
 from recordflow.plans.harvest.trail import Trail, interrupted_shift
 from recordflow.scratch import temporary_folder, written
@@ -45,6 +46,7 @@ class HostQueue:
         self._state, self._fetcher, self._pacing, self._limits = state, fetcher, pacing, limits
         self._journal = state.table("journal")
         self._backlog = state.table("backlog", "struct(host, tranche)")
+        self._parking = Parking(state, pacing.per_shift)
 
     def work_off(self, dois: DataFrame, results: Table, monitor: Monitor | None = None) -> bool:
         """Request distinct DOIs and append each one's last answer. Tells whether all got one.
@@ -63,14 +65,18 @@ class HostQueue:
         while True:
             with temporary_folder(self._state.spark, "shift") as scratch:
                 hosts = written(_hosts_of(standing), scratch)
-                (opens,) = hosts.where("tranches + waiting > 0").agg(F.min("not_before")).first()
+                unfinished = hosts.where("tranches + waiting > 0 OR lot IS NOT NULL")
+                opens, longest = unfinished.agg(F.min("not_before"), F.max("waiting")).first()
                 if opens is None:
                     return True
                 delay = self._pacing.clock.seconds_until(opens)
                 if time.monotonic() + delay > deadline:
                     logger.warning("DOIs stay queued; the next host is free in %.0f s.", delay)
                     return False
-                time.sleep(delay)
+                if longest > self._parking.most_waiting:
+                    standing = self._parking.park(standing, hosts)
+                    hosts = written(_hosts_of(standing), scratch)
+                time.sleep(self._pacing.clock.seconds_until(opens))
                 watcher = monitor.watcher() if monitor else unwatched
                 standing = self._journal.append(self._shift(hosts, standing, watcher))
             stored = self._settle(standing, results)
@@ -92,7 +98,8 @@ class HostQueue:
     def _enqueue(self, dois: DataFrame, last: DataFrame) -> DataFrame:
         """Store the new DOIs in tranches. Gives the rows that the first shift starts from."""
         waiting = within(last.where(F.col("kind") == WAITING), dois, ["doi"])
-        requests = self._fetcher.requests(without(dois, waiting, ["doi"]))
+        parked, new = self._parking.carry_over(last, without(dois, waiting, ["doi"]))
+        requests = self._fetcher.requests(new)
         request = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("request")
         with temporary_folder(self._state.spark, "enqueue") as scratch:
             host = self._fetcher.host().alias("host")
@@ -103,7 +110,7 @@ class HostQueue:
             self._backlog.replace(sized.select("host", tranche, "doi", "request"))
         stock = self._backlog.read().select("host", (F.col("tranche") + 1).alias("tranches"))
         pauses = last.where(F.col("kind") == HOST).select("host", "not_before")
-        return union_all([waiting, pauses, stock])
+        return union_all([waiting, parked, pauses, stock])
 
     def _shift(self, hosts: DataFrame, standing: DataFrame, watcher: Watcher) -> DataFrame:
         connect, pacing, limits = self._fetcher.connector(), self._pacing, self._limits
@@ -116,20 +123,25 @@ class HostQueue:
                 yield from trail.replayed(note)
                 yield from Shift(window, pacing, note, trail.add).work(trail.remaining(rows))
 
-        runs_low = (F.col("tranches") > 0) & (F.col("waiting") < pacing.per_shift)
-        left = F.col("tranches") - runs_low.cast("int")
-        wanted = hosts.where(runs_low).select("host", left.alias("tranche"))
+        # A host that runs low takes up its oldest parked lot or, without any, its next tranche.
+        runs_low = F.col("waiting") < pacing.per_shift
+        lots = hosts.where(runs_low).select(LOT).dropna()
+        called, tickets = self._parking.call_up(standing, lots)
+        restocks = runs_low & F.col("lot").isNull() & (F.col("tranches") > 0)
+        left = F.col("tranches") - restocks.cast("int")
+        wanted = hosts.where(restocks).select("host", left.alias("tranche"))
         fresh = self._backlog.matching(wanted, _TRANCHE).drop("tranche")
         rows = union_all(
             [
-                hosts.withColumns({"kind": F.lit(HOST), "tranches": left}).drop("waiting"),
+                hosts.withColumns({"kind": F.lit(HOST), "tranches": left}).drop("waiting", "lot"),
                 standing.where(F.col("kind") == WAITING),
+                called,
                 fresh.withColumns({"kind": F.lit(WAITING), "attempt": F.lit(1)}),
             ]
         )
         dealt = rows.repartition(limits.task_count(rows), "host")
         order = ["host", F.col("kind") != HOST, F.desc("attempt"), "doi"]
-        return map_rows(dealt.sortWithinPartitions(*order), serve, SHIFT_ROWS)
+        return map_rows(dealt.sortWithinPartitions(*order), serve, SHIFT_ROWS).unionByName(tickets)
 
     def _settle(self, shift: DataFrame, results: Table) -> DataFrame:
         """Append the last shift's final answers, once, and return them."""
@@ -147,7 +159,7 @@ class HostQueue:
 
 
 def _hosts_of(standing: DataFrame) -> DataFrame:
-    """Each host's earliest time, its tranches not yet taken up, and its number of waiting DOIs."""
+    """Each host's earliest time, its numbers of tranches and waiting DOIs, and its next lot."""
     latest = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("not_before", "tranches"))
     waiting = F.count_if(F.col("kind") == WAITING).alias("waiting")
-    return standing.groupBy("host").agg(*latest, waiting)
+    return standing.groupBy("host").agg(*latest, waiting, F.min("lot").alias("lot"))

@@ -24,14 +24,15 @@ BUSY_CODES = ("429", "503")
 MOST_HELD = 100_000
 
 # The kinds of row in a shift: the state of a host, a DOI in its queue, a request whose DOI went
-# back into a queue, and a request that brought its DOI's last answer.
-HOST, WAITING, INTERIM, FINAL = "host", "waiting", "interim", "final"
+# back into a queue, a request that brought its DOI's last answer, and a lot of parked DOIs.
+HOST, WAITING, INTERIM, FINAL, TICKET = "host", "waiting", "interim", "final", "ticket"
 SHIFT_ROWS = pa.schema(
     {
         "kind": pa.string(),
         "host": pa.string(),
         "not_before": pa.int64(),
         "tranches": pa.int64(),
+        "lot": pa.int64(),
         "doi": pa.string(),
         "attempt": pa.int32(),
         "request": pa.string(),

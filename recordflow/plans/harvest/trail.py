@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from recordflow.operators.enrich import Note
 from recordflow.operators.joins import without
 from recordflow.operators.unions import union_all
-from recordflow.plans.harvest.pacing import FINAL, HOST, INTERIM, SHIFT_ROWS, WAITING
+from recordflow.plans.harvest.pacing import FINAL, HOST, INTERIM, SHIFT_ROWS, TICKET, WAITING
 from recordflow.sources.filesystem import read_files, write_file
 
 SAVE_SECONDS = 20
@@ -99,6 +99,7 @@ def interrupted_shift(folder: str, before: DataFrame) -> DataFrame:
         aged.select(request.alias("request")).select("request.*"),
         aged.where(F.col("is_latest") & ~is_final).select("again.*"),
         without(before.where(F.col("kind") == WAITING), steps.select("request.doi"), ["doi"]),
+        before.where(F.col("kind") == TICKET),
         by_host.agg(F.lit(HOST).alias("kind"), F.max("not_before").alias("not_before")),
     ]
     return union_all(parts)
