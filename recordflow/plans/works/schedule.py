@@ -6,6 +6,9 @@ a file lands once, however old its date is, and no list of names ever sits in th
 The new files are claimed in one write, in numbered portions. Every write for a portion is tagged
 with that number and so happens once; the portion's line in the log comes last. A run that finds
 claimed portions without a line finishes those first, and their counts come out the same.
+
+The tables about the runs are compacted as their writes pile up, so a run opens a bounded number of
+folders however many runs came before it.
 """
 
 import logging
@@ -57,6 +60,9 @@ class ScheduledFeed:
         for number in range(first, end):
             with temporary_folder(spark, "portion") as scratch:
                 self._apply(seen.read().where(F.col("portion") == number), number, scratch)
+        # Not earlier: a portion needs the folders with its tag until its line is in the log.
+        for stage in ("seen", "changes", "log"):
+            self._table(stage).tidy()
 
     def log(self) -> DataFrame:
         """One row for each run that found files: what it counted, and the `works` after it.
@@ -157,7 +163,7 @@ class ScheduledFeed:
 
 
 def _next_portion(table: Table) -> int:
-    last = table.read().agg(F.max("portion")).first()[0] if table.exists() else -1
+    last = table.last_write().agg(F.max("portion")).first()[0] if table.exists() else -1
     return last + 1
 
 

@@ -57,8 +57,12 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`, sorted."""
-        matches = self.filesystem.globStatus(self.path.suffix(f"/{pattern}")) or []
-        return sorted(match.getPath().toString() for match in matches)
+        if not (matches := self.filesystem.globStatus(self.path.suffix(f"/{pattern}"))):
+            return []
+        # As one text, since asking the JVM for each path would cost three round trips apiece.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0"))
 
 
 def create_file(uri: str) -> NativeFile:

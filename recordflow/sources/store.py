@@ -120,6 +120,10 @@ class Table:
         """The number of the latest finished write; 0 before the first."""
         return max((part.number for part in self._parts()), default=0)
 
+    def last_write(self) -> DataFrame:
+        """The rows of the latest append or, if the table was rewritten since, of that rewrite."""
+        return _plain(self._scan(self._live_parts()[0][-1:]))
+
     def appended_since(self, version: int) -> DataFrame:
         parts = [part for part in self._parts() if part.kind == _APPENDED and part.number > version]
         return _plain(self._scan(parts)) if parts else self.read().limit(0)
@@ -146,6 +150,11 @@ class Table:
         layout = self._layout or self._stored_layout(self._live_parts()[0])
         self._write(self.read(), _COMPACTED, self._sized(layout))
 
+    def tidy(self) -> None:
+        """Compact the table if appends have cluttered it. One with a lookup key does so itself."""
+        if len(self._live_parts()[0]) > FEW_MERGES and self._is_cluttered():
+            self.compact()
+
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to remove."""
         settled, _ = self._live_parts()

@@ -52,6 +52,7 @@ def test_stops_portions_and_old_dates_change_nothing(warehouse, odd_dir, tmp_pat
 
     write, stopped_at, weeks = Table._write, set(), defaultdict(list)
     monkeypatch.setattr(Table, "_write", stopping)
+    monkeypatch.setattr(Table, "tidy", Table.compact)
     files = input_rows(odd_dir, "registry_files")
     for file in files:
         weeks[file["arrived_at"].date() - timedelta(file["arrived_at"].weekday())].append(file)
@@ -70,6 +71,7 @@ def test_stops_portions_and_old_dates_change_nothing(warehouse, odd_dir, tmp_pat
     scheduled.run(str(tmp_path / "in"), "nothing new")
 
     assert len(stopped_at) == 6 and warehouse.table("registry_log").read().count() > len(weeks)
+    assert all(warehouse.table(f"registry_{name}").superseded() for name in ("seen", "log"))
     expected = [list(run.values()) for run in weekly_runs(odd_dir) if run["feed"] == "registry"]
     assert sorted(scheduled.log().collect()) == sorted((str(run[1]), *run[2:]) for run in expected)
     landed = landed_rows(files, REGISTRY.files)

@@ -1,12 +1,15 @@
 from pathlib import Path
 from random import Random
+from threading import current_thread, main_thread
 from types import SimpleNamespace
 
 import pytest
+from py4j import protocol
 from pyspark.sql import functions as F
 
 from recordflow import scratch
 from recordflow.sources import store
+from recordflow.sources.filesystem import Location
 from recordflow.sources.tables import read_table
 
 
@@ -54,6 +57,33 @@ def test_an_append_under_a_used_tag_adds_nothing(table, rows):
         table.append(rows({}), tag="../elsewhere")
 
 
+def test_tidying_folds_many_appends_into_one_folder(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(store, "FEW_MERGES", 2)
+    table, last_writes = warehouse.table("log"), []
+    for value in range(4):
+        table.append(rows({"a": value}))
+        table.tidy()
+        last_writes.append(sorted(row.value for row in table.last_write().collect()))
+    assert last_writes == [[0], [1], [0, 1, 2], [3]] and len(table.superseded()) == 3
+    assert content(table) == [("a", value) for value in range(4)]
+
+
+def test_listing_many_folders_takes_no_more_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    def counted(command, *arguments, **options):
+        if command.startswith(protocol.CALL_COMMAND_NAME) and current_thread() is main_thread():
+            calls.append(command)
+        return send(command, *arguments, **options)
+
+    names = [*(f"{number:03d}" for number in range(300)), "a, b", "line\nfeed"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    folder, client = Location(spark, str(tmp_path)), spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+    monkeypatch.setattr(client, "send_command", counted)
+    assert folder.glob("*") == [f"file:{tmp_path}/{name}" for name in names]
+    assert 0 < len(calls) < 10 and folder.glob("none*") == folder.glob("none") == []
+
+
 def test_merges_act_like_a_dictionary_and_get_folded_in(table, rows, monkeypatch):
     monkeypatch.setattr(store, "FEW_MERGES", 3)
     random, wanted = Random(3), {}
