@@ -87,6 +87,23 @@ class Manifest:
         digests = docs.select("doc_id", leaf_digest(self.fields).alias("digest")).distinct()
         return without(digests, self.leaves.select("digest").distinct(), ["digest"])
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each `doc_id`, null included, whose rows in a later copy are not exactly its leaves.
+
+        `missing` counts its leaves without a row and `extra` its rows without a leaf. The `fault`
+        is 'removed', 'added', or 'changed' if there are both. Rows count as often as they occur, so
+        a forged row beside an intact one with its id shows, and so does one copy more or less. The
+        result is empty exactly if the copy holds the rows that the root vouches for.
+        """
+        present = docs.select("doc_id", leaf_digest(self.fields), F.lit(1))
+        both = self.leaves.select("doc_id", "digest", F.lit(-1).alias("surplus")).union(present)
+        balances = both.groupBy("doc_id", "digest").agg(F.sum("surplus").alias("surplus"))
+        surplus, nothing = F.col("surplus"), F.lit(0)
+        missing, extra = (F.sum(F.greatest(amount, nothing)) for amount in (-surplus, surplus))
+        fault = F.when(extra == 0, "removed").when(missing == 0, "added").otherwise("changed")
+        by_id = balances.where(surplus != 0).groupBy("doc_id")
+        return by_id.agg(fault.alias("fault"), missing.alias("missing"), extra.alias("extra"))
+
     def _found_in(self, docs: DataFrame) -> DataFrame:
         key, digest = F.struct("doc_id").alias("id"), leaf_digest(self.fields).alias("digest")
         present = written(docs.select(key, digest).distinct())

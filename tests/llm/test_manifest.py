@@ -96,6 +96,21 @@ def test_each_version_has_the_root_of_a_tree_rebuilt_with_that_one_change(docs,
     assert unlisted == {leaf["doc_id"] for leaf in audited if leaf["copies"]}
 
 
+def test_differences_show_rows_that_hide_behind_an_intact_one(spark, docs, manifest):
+    assert manifest.differences(docs).isEmpty()
+    kept = docs.where("doc_id IS NULL OR doc_id NOT IN (201, 202, 204)")
+    added = [(200, "forged"), (202, "edited"), (204, "twice"), (204, "other"), (None, "a")]
+    later = kept.unionByName(documents(spark, [*added, (300, "new"), (300, "new")]))
+    assert set(manifest.differences(later).collect()) == {
+        (200, "added", 0, 1),
+        (201, "removed", 1, 0),
+        (202, "changed", 1, 1),
+        (204, "removed", 1, 0),
+        (None, "added", 0, 1),
+        (300, "added", 0, 2),
+    }
+
+
 def test_a_version_shares_every_node_but_the_ancestors_of_its_leaf():
     def nodes_below(node):
         return {id(node)}.union(*map(nodes_below, node.children))
