@@ -1,5 +1,6 @@
 """Declarative chat templates: which role may speak when, and how its turn is marked."""
 
+import json
 from dataclasses import dataclass
 from itertools import groupby, product
 from typing import NamedTuple
@@ -31,7 +32,8 @@ class Template:
 
     A role that has no step is written between the three `other` markers: before its name, before
     its text and after that. All markers are control strings, and so are the `reserved` ones, such
-    as a tokenizer's further special tokens.
+    as a tokenizer's further special tokens. A marker may begin with a reserved string, as where one
+    special token opens every turn and the role's name follows it.
     """
 
     steps: tuple[Step, ...]
@@ -50,8 +52,20 @@ class Template:
             raise ValueError("A marker may have only one meaning.")
         for one, other in product(self.controls, repeat=2):
             overlaps = any(other.startswith(one[start:]) for start in range(1, len(one)))
-            if len(one) < 2 or "\\" in one or overlaps or one != other and one in other:
+            # Two strings that begin at the same place are escaped by the same backslash.
+            may_begin = one == other or one not in dict(uses)
+            if len(one) < 2 or "\\" in one or overlaps or one in other[may_begin:]:
                 raise ValueError(f"{one!r} could not be escaped, or not be told from {other!r}.")
+        named = {name for step in self.steps for name in (step.state, step.next_state)}
+        if not self.steps or not named.issuperset(self.final):
+            raise ValueError("A template needs steps, and they must name every final state.")
+
+    @classmethod
+    def from_json(cls, text: str) -> "Template":
+        """From an object with the fields of a template, whose `steps` have those of a `Step`."""
+        fields = json.loads(text)
+        fields["steps"] = [Step(**step) for step in fields["steps"]]
+        return cls(**{name: tuple(values) for name, values in fields.items()})
 
     @property
     def controls(self) -> list[str]:
@@ -122,3 +136,24 @@ INSTRUCTIONS = Template(
     other=("[ROLE]", "[SAYS]", "[/ROLE]"),
     reserved=("<unk>", "<|endoftext|>"),
 )
+
+
+def _chatml_steps(role: str, states: tuple[str, ...], next_state: str) -> list[Step]:
+    markers, is_trained = (f"<|im_start|>{role}\n", "<|im_end|>\n"), role == "assistant"
+    return [Step(state, role, next_state, *markers, "", is_trained, is_trained) for state in states]
+
+
+# ChatML. Tools may answer the assistant, who then speaks again, and also learns to end its turn.
+CHATML = Template(
+    steps=(
+        *_chatml_steps("system", ("start",), "briefed"),
+        *_chatml_steps("user", ("start", "briefed", "answered"), "asked"),
+        *_chatml_steps("assistant", ("asked", "informed"), "answered"),
+        *_chatml_steps("tool", ("answered", "informed"), "informed"),
+    ),
+    final=("answered",),
+    other=("<|im_start|>role:", "<|im_sep|>", "<|im_end|>\n"),
+    reserved=("<|im_start|>", "<|im_end|>", "<|endoftext|>"),
+)
+
+TEMPLATES = {"instructions": INSTRUCTIONS, "chatml": CHATML}
