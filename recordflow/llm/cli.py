@@ -5,11 +5,13 @@ Every job writes to a new folder, and refuses one that exists before it does any
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import decontamination, language, licenses, presets, repeats
+from recordflow.llm.chat_templates import TEMPLATES, Template
 from recordflow.llm.chats import format_chats, whole_chats
 from recordflow.llm.main_text import extract_main_text
 from recordflow.llm.manifest import FIELDS, read_manifest, write_manifest
@@ -20,7 +22,6 @@ from recordflow.llm.token_store import write_tokens
 from recordflow.llm.tokenising import TextEncoder
 from recordflow.llm.vector_search import quantise, top_k
 from recordflow.llm.whitening import Whitening, whiten
-from recordflow.operators.unions import union_all
 from recordflow.session import build_session, spread
 from recordflow.sources.filesystem import Location
 
@@ -111,15 +112,16 @@ def _manifest(docs: DataFrame, arguments: Namespace) -> None:
 def _audit(docs: DataFrame, arguments: Namespace) -> DataFrame:
     """List the documents that were changed, removed or added since a manifest was made."""
     manifest = read_manifest(docs.sparkSession, arguments.manifest)
-    fault = F.when(F.col("found").isNull(), "removed").otherwise("changed").alias("fault")
-    listed = manifest.audit(docs).where("NOT verified").select("doc_id", fault, "version_root")
-    strangers = manifest.unlisted(docs).join(manifest.leaves, "doc_id", "left_anti")
-    return union_all([listed, strangers.select("doc_id", F.lit("added").alias("fault"))])
+    by_id = manifest.audit(docs).where("NOT verified").groupBy(F.col("doc_id").alias("id"))
+    roots = by_id.agg(F.min("version_root").alias("version_root"))
+    is_same = F.col("doc_id").eqNullSafe(F.col("id"))
+    return manifest.differences(docs).join(roots, is_same, "left").drop("id")
 
 
 def _chats(turns: DataFrame, arguments: Namespace) -> DataFrame:
     """Format conversations as segments of text with loss flags, and check their turn order."""
-    chats = format_chats(turns)
+    name = arguments.template
+    chats = format_chats(turns, TEMPLATES.get(name) or Template.from_json(Path(name).read_text()))
     return chats if arguments.in_parts else whole_chats(chats)
 
 
@@ -196,6 +198,7 @@ def _parser() -> ArgumentParser:
     add("--manifest", required=True, help="output of manifest")
 
     add = add_job("chats", _chats)
+    add("--template", default="instructions", help=f"{', '.join(TEMPLATES)} or a local JSON file")
     add("--in-parts", action="store_true", help="leave very long conversations as several rows")
 
     add = add_job("whiten", _whiten)
