@@ -42,10 +42,10 @@ def test_the_log_of_the_sample(spark, sample_dir):
 
 
 def test_stops_portions_and_old_dates_change_nothing(warehouse, odd_dir, tmp_path, monkeypatch):
-    def stopping(table, *arguments):
+    def stopping(table, rows, label, layout):
         """Stops the job once after a write to each table, starting with the second portion."""
-        path = write(table, *arguments)
-        if table.version() > 1 and table.path not in stopped_at:
+        path = write(table, rows, label, layout)
+        if label != "compacted" and table.version() > 1 and table.path not in stopped_at:
             stopped_at.add(table.path)
             raise InterruptedError
         return path
