@@ -17,7 +17,7 @@ from functools import partial
 from typing import Any
 from urllib.error import URLError
 from urllib.parse import quote, urljoin, urlsplit
-from urllib.request import BaseHandler, OpenerDirector, Request, build_opener
+from urllib.request import BaseHandler, OpenerDirector, Request, build_opener, getproxies
 from urllib.response import addinfourl
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ from recordflow.operators.enrich import Answer, Call
 from recordflow.operators.joins import skew_join
 from recordflow.operators.maps import typed_entries
 from recordflow.plans.harvest.headers import declared_header
-from recordflow.plans.harvest.pacing import BUSY_CODES, Pacing, Unreached
+from recordflow.plans.harvest.pacing import BUSY_CODES, Locate, Pacing, Unreached
 from recordflow.sources.filesystem import write_file
 from recordflow.sources.schemas import HARVEST_RESULT
 
@@ -64,6 +64,10 @@ class Fetcher(ABC):
         """How hosts are treated unless the harvester says otherwise. None needs no queue."""
         return None
 
+    def locator(self) -> Callable[[], Locate] | None:
+        """Like `connector`, for only that first step of a call which sends its host nothing."""
+        return None
+
     @abstractmethod
     def connector(self) -> Callable[[], Call]:
         """What each task runs once to get its client. It is sent to the executors."""
@@ -121,6 +125,19 @@ class LiveWeb(Fetcher):
     def connector(self) -> Callable[[], Call]:
         return self._connect
 
+    def locator(self) -> Callable[[], Locate] | None:
+        """Looks up the host's name, unless a custom opener or a proxy may know another way."""
+        if self.opener is not build_opener:
+            return None
+        return lambda: (lambda _: None) if {"http", "https"} & set(getproxies()) else self._locate
+
+    def _locate(self, request: Mapping[str, Any]) -> None:
+        target = urlsplit(request.get("url", self.resolver))
+        try:
+            socket.getaddrinfo(target.hostname, target.port, 0, socket.SOCK_STREAM)
+        except socket.gaierror as error:
+            raise Unreached(str(URLError(error))) from error
+
     def _connect(self) -> Call:
         opener = self.opener()
         opener.add_handler(_AnyStatus())

@@ -7,7 +7,8 @@ stop nor a lost task forgets a pause. A DOI gets a result only from a request th
 
 A host's DOIs are stored in tranches of about one shift's requests. A shift reads only the next
 tranche of each host, so a host that has a third of all DOIs neither fills a task nor is read again
-and again. The same holds for the DOIs that redirects bring to a host; see `parking`.
+and again. The same holds for the DOIs that redirects bring to a host; see `parking`. A host that
+can't be reached has no pace to keep, and its tranches go to all tasks; see `outage`.
 """
 
 import logging
@@ -24,7 +25,16 @@ from recordflow.operators.enrich import CallLimits, CallWindow, Watcher, map_row
 from recordflow.operators.joins import skew_join, within, without
 from recordflow.operators.unions import union_all
 from recordflow.plans.harvest.fetchers import Fetcher, as_results
-from recordflow.plans.harvest.pacing import FINAL, HOST, SHIFT_ROWS, WAITING, Pacing, Shift
+from recordflow.plans.harvest.outage import GROWTH, sweep
+from recordflow.plans.harvest.pacing import (
+    FINAL,
+    HOST,
+    MOST_HELD,
+    SHIFT_ROWS,
+    WAITING,
+    Pacing,
+    Shift,
+)
 from recordflow.plans.harvest.parking import LOT, Parking
 from recordflow.plans.harvest.progress import Monitor
 from recordflow.plans.harvest.trail import Trail, interrupted_shift
@@ -66,7 +76,8 @@ class HostQueue:
             with temporary_folder(self._state.spark, "shift") as scratch:
                 hosts = written(_hosts_of(standing), scratch)
                 unfinished = hosts.where("tranches + waiting > 0 OR lot IS NOT NULL")
-                opens, longest = unfinished.agg(F.min("not_before"), F.max("waiting")).first()
+                extremes = F.min("not_before"), F.max("waiting"), F.max("unreached")
+                opens, longest, unreached = unfinished.agg(*extremes).first()
                 if opens is None:
                     return True
                 delay = self._pacing.clock.seconds_until(opens)
@@ -78,7 +89,8 @@ class HostQueue:
                     hosts = written(_hosts_of(standing), scratch)
                 time.sleep(self._pacing.clock.seconds_until(opens))
                 watcher = monitor.watcher() if monitor else unwatched
-                standing = self._journal.append(self._shift(hosts, standing, watcher))
+                work = self._outage_shift if unreached and self._fetcher.locator() else self._shift
+                standing = self._journal.append(work(hosts, standing, watcher))
             stored = self._settle(standing, results)
             if monitor:
                 monitor.note_stored(stored)
@@ -131,9 +143,10 @@ class HostQueue:
         left = F.col("tranches") - restocks.cast("int")
         wanted = hosts.where(restocks).select("host", left.alias("tranche"))
         fresh = self._backlog.matching(wanted, _TRANCHE).drop("tranche")
+        states = hosts.select("host", "not_before", left.alias("tranches"))
         rows = union_all(
             [
-                hosts.withColumns({"kind": F.lit(HOST), "tranches": left}).drop("waiting", "lot"),
+                states.withColumn("kind", F.lit(HOST)),
                 standing.where(F.col("kind") == WAITING),
                 called,
                 fresh.withColumns({"kind": F.lit(WAITING), "attempt": F.lit(1)}),
@@ -143,6 +156,24 @@ class HostQueue:
         order = ["host", F.col("kind") != HOST, F.desc("attempt"), "doi"]
         return map_rows(dealt.sortWithinPartitions(*order), serve, SHIFT_ROWS).unionByName(tickets)
 
+    def _outage_shift(self, hosts: DataFrame, standing: DataFrame, watcher: Watcher) -> DataFrame:
+        """A shift that also deals further tranches of the unreached hosts to all tasks."""
+        locator, pacing = self._fetcher.locator(), self._pacing
+        tasks = self._limits.task_count(hosts)
+
+        def try_all(rows: Iterator[dict]) -> Iterator[dict]:
+            with watcher() as note:
+                yield from sweep(rows, locator(), pacing, note)
+
+        share = F.least(GROWTH * F.col("unreached"), F.lit(tasks * MOST_HELD)) / pacing.per_shift
+        left = F.greatest(F.col("tranches") - F.ceil(share), F.lit(0))
+        taken = F.explode(F.sequence(left, F.col("tranches") - 1)).alias("tranche")
+        wanted = hosts.where(left < F.col("tranches")).select("host", taken)
+        fresh = self._backlog.matching(wanted, _TRANCHE).drop("tranche")
+        waiting = fresh.withColumns({"kind": F.lit(WAITING), "attempt": F.lit(1)})
+        tried = map_rows(waiting.repartition(tasks, "doi"), try_all, SHIFT_ROWS)
+        return self._shift(hosts.withColumn("tranches", left), standing, watcher).unionByName(tried)
+
     def _settle(self, shift: DataFrame, results: Table) -> DataFrame:
         """Append the last shift's final answers, once, and return them."""
         final = as_results(shift.where(F.col("kind") == FINAL))
@@ -159,7 +190,13 @@ class HostQueue:
 
 
 def _hosts_of(standing: DataFrame) -> DataFrame:
-    """Each host's earliest time, its numbers of tranches and waiting DOIs, and its next lot."""
+    """Each host's earliest time, its numbers of tranches and waiting DOIs, and its next lot.
+
+    `unreached` counts its calls if they emptied its queue, got no answer and left it its turn.
+    """
     latest = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("not_before", "tranches"))
     waiting = F.count_if(F.col("kind") == WAITING).alias("waiting")
-    return standing.groupBy("host").agg(*latest, waiting, F.min("lot").alias("lot"))
+    is_drained = (F.count_if(F.col("kind") == WAITING) == 0) & (F.count("lot") == 0)
+    is_silent = (F.count("answer") == 0) & (F.max("sent_ms") >= F.max("not_before"))
+    unreached = F.when(is_drained & is_silent, F.count("sent_ms")).otherwise(0).alias("unreached")
+    return standing.groupBy("host").agg(*latest, waiting, F.min("lot").alias("lot"), unreached)

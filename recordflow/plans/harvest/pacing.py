@@ -43,6 +43,9 @@ SHIFT_ROWS = pa.schema(
     }
 )
 
+# Finds the way to a request's host without sending it anything, or raises `Unreached`.
+Locate = Callable[[Mapping], None]
+
 
 class Unreached(Exception):
     """A call that failed before anything was sent, and so did not use up its host's turn."""
