@@ -48,7 +48,7 @@ def build_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
         return works_table(feed, state).read()
 
     works = side_by_side(warehouse.spark, store, MERGED_FEEDS)
-    catalogue.replace(merge_works(*works))
+    catalogue.replace(merge_works(*works, dealt=True), dealt=True)
     _ties_table(warehouse).replace(_ties_of(*works))
     return catalogue
 
@@ -75,7 +75,7 @@ def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
         scope, partners = _neighbourhood(touched, ties, folder)
         wanted = {biomed: _values("pmid", partners, "bigint"), registry: _values("doi", scope)}
         near = side_by_side(
-            warehouse.spark, lambda side: written(side.current(wanted[side]), folder), list(wanted)
+            warehouse.spark, lambda side: side.current(wanted[side], folder), list(wanted)
         )
         changes = _changes(catalogue, merge_works(*near), written(_rows_in(scope, near[0]), folder))
         published = change_feed.append(changes, tag=f"after{catalogue.version()}")
@@ -92,15 +92,14 @@ class _Revision:
     key: str
     winners: DataFrame
 
-    def current(self, wanted: DataFrame) -> DataFrame:
-        """The works with the wanted lookup keys, as they will be."""
-        kept = without(_look_up(self.table, wanted), self.winners, [self.key])
-        entering = _having(self.winners, self.table.lookup_key, wanted)
-        return kept.unionByName(entering).drop(*_NOT_MERGED)
+    def current(self, wanted: DataFrame, folder: str) -> DataFrame:
+        """The works with the wanted lookup keys, which include the winners', as they will be."""
+        kept = without(_look_up(self.table, wanted), self.winners, [self.key]).drop(*_NOT_MERGED)
+        return written(kept, folder).unionByName(self.winners.drop(*_NOT_MERGED))
 
     def store(self) -> None:
         if not self.winners.isEmpty():
-            self.table.merge(self.winners, [self.key])
+            self.table.merge(self.winners, [self.key], dealt=True)
 
 
 def _ties_table(warehouse: Warehouse) -> Table:

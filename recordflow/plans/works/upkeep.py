@@ -4,13 +4,17 @@ Both steps compare with what is stored, so applying a portion again changes noth
 the pages of the portion's keys, and write only what is new.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import without
-from recordflow.operators.upsert import effective, judge_changes
+from recordflow.operators.sieve import Sieve
+from recordflow.operators.upsert import IGNORED, effective, judge_changes
 from recordflow.plans.works.feed import PROVENANCE, Feed, precedence
 from recordflow.scratch import temporary_folder, written
+from recordflow.sources.dealing import dealt_best
 from recordflow.sources.store import Table, Warehouse
 
 
@@ -48,22 +52,33 @@ def upsert_works(feed: Feed, records: DataFrame, warehouse: Warehouse) -> None:
     """Store the works of `records`, except where the stored work takes precedence."""
     table = works_table(feed, warehouse)
     with temporary_folder(warehouse.spark, "upsert") as folder:
-        table.merge(winning_works(feed, records, table, folder), [feed.key_name])
+        table.merge(winning_works(feed, records, table, folder), [feed.key_name], dealt=True)
 
 
 def winning_works(feed: Feed, records: DataFrame, table: Table, scratch: str) -> DataFrame:
-    """The works of `records` that are new to the table or beat the stored one."""
-    works = feed.traced_works(records)
+    """The works of `records` that are new to the table or beat the stored one, dealt for it.
+
+    They are judged by keys and versions alone, so that the winners need no second shuffle.
+    """
+    keys = [feed.key_name]
+    best = partial(dealt_best, names=keys, lookup_key=feed.lookup_key())
+    works = feed.traced_works(records, best)
     if not table.exists():
         return works
     works = written(works, scratch)
-    return beating(feed, works, table.matching(works, [feed.key_name]))
+    judged = _judged(feed, works, table.matching(works, keys))
+    beaten = written(judged.where(F.col("outcome") == IGNORED).select(keys), scratch)
+    if beaten.isEmpty():
+        return works
+    key_hash = F.xxhash64(*keys)
+    sieve = Sieve(beaten.select(key_hash))
+    spared = without(sieve.suspects(works, key_hash), beaten, keys)
+    return sieve.cleared(works, key_hash).union(spared)
 
 
 def beating(feed: Feed, works: DataFrame, rivals: DataFrame) -> DataFrame:
     """The traced works that have no rival with their key, or take precedence over it."""
-    order = precedence(F.col(feed.work_version_name))
-    return effective(judge_changes(rivals, works, [feed.key_name], order))
+    return effective(_judged(feed, works, rivals))
 
 
 def apply_changes(feed: Feed, changes: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -80,3 +95,7 @@ def apply_changes(feed: Feed, changes: DataFrame, warehouse: Warehouse) -> DataF
     counts = changes.groupBy(feed.key().alias(key)).agg(F.count("*").alias("changes"))
     outcomes = judged.select(key, "outcome").join(counts, key)
     return table.read().join(outcomes, key, "left").fillna({"outcome": "untouched", "changes": 0})
+
+
+def _judged(feed: Feed, works: DataFrame, rivals: DataFrame) -> DataFrame:
+    return judge_changes(rivals, works, [feed.key_name], precedence(F.col(feed.work_version_name)))

@@ -55,7 +55,20 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """How many rows tasks read from storage during a job, by an event log of just that time."""
+    """How many rows tasks read from storage during a job."""
+    return _task_total(spark, job, "Input Metrics", "Records Read")
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return _task_total(spark, job, "Shuffle Write Metrics", "Shuffle Records Written")
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return _task_total(spark, job, "Shuffle Write Metrics", "Shuffle Bytes Written")
+
+
+def _task_total(spark: SparkSession, job: Callable[[], object], group: str, name: str) -> int:
+    """The sum of a metric over the tasks of a job, by an event log of just that time."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -75,7 +88,7 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
         with open(Path(folder, "events"), encoding="utf-8") as events:
             tasks = [json.loads(line) for line in events if "SparkListenerTaskEnd" in line[:40]]
     metrics = (task["Task Metrics"] for task in tasks if "Task Metrics" in task)
-    return sum(task["Input Metrics"]["Records Read"] for task in metrics)
+    return sum(task[group][name] for task in metrics)
 
 
 def _plain(value):
