@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.sieve import Sieve
 from recordflow.plans.catalogue.update import build_catalogue
+from recordflow.plans.learning.authors import disambiguate
 from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.plans.works.upkeep import stored_works, upsert_works
 from recordflow.sources.dealing import dealt_best, dealt_left_join
@@ -89,3 +90,15 @@ def test_a_sieve_keeps_every_match_and_few_other_rows(spark, count):
     suspects = sieve.suspects(rows, value)
     assert suspects.where(F.col("id") < count).count() == count
     assert 100_000 - sieve.cleared(rows, value).count() == suspects.count() < count + 2_000
+
+
+def test_cues_that_no_mention_asks_for_are_not_shuffled(spark):
+    schema = """doi string, authors array<struct<
+        given string, family string, orcid string, affiliations array<string>>>"""
+    members = [("Kim", f"member{number}", None, None) for number in range(500)]
+    lists = [("large", members), ("small", [("K.", "member7", None, None)])]
+    works, found = spark.createDataFrame(lists, schema), []
+    moved = rows_shuffled(spark, lambda: found.extend(disambiguate(works).collect()))
+    assert moved < 40 * len(members)
+    person = {row[:2]: row.person_id for row in found}
+    assert person["small", 1] == person["large", 8] and len(set(person.values())) == len(members)
