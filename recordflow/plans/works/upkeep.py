@@ -34,12 +34,19 @@ def stored_works(feed: Feed, warehouse: Warehouse) -> DataFrame:
 
 def append_versions(feed: Feed, records: DataFrame, warehouse: Warehouse) -> None:
     """Append one whole record for each pair of key and version that is not stored yet."""
-    table, versions = versions_table(feed, warehouse), feed.versions(records)
+    table = versions_table(feed, warehouse)
     if not table.exists():
-        table.replace(versions)
+        load_versions(feed, records, table)
         return
     with temporary_folder(warehouse.spark, "versions") as folder:
-        table.append(unstored(feed, written(versions, folder), table))
+        table.append(unstored(feed, written(feed.versions(records), folder), table))
+
+
+def load_versions(feed: Feed, records: DataFrame, table: Table) -> None:
+    """Fill a new versions table. The records are read, shuffled and written once."""
+    pair = [feed.key_name, feed.version_name]
+    best = partial(dealt_best, names=pair, lookup_key=table.lookup_key)
+    table.replace(feed.versions(records, best), dealt=True)
 
 
 def unstored(feed: Feed, versions: DataFrame, table: Table) -> DataFrame:

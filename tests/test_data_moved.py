@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.sieve import Sieve
+from recordflow.plans.catalogue.merge import merge_works, rebuild_catalogue
 from recordflow.plans.catalogue.update import build_catalogue
 from recordflow.plans.learning.authors import disambiguate
 from recordflow.plans.works import BIOMED, REGISTRY
-from recordflow.plans.works.upkeep import stored_works, upsert_works
+from recordflow.plans.works.upkeep import append_versions, stored_works, upsert_works
 from recordflow.sources.dealing import dealt_best, dealt_left_join
 from tests.support import assert_same_rows, bytes_shuffled, rows_shuffled
 
@@ -102,3 +103,35 @@ def test_cues_that_no_mention_asks_for_are_not_shuffled(spark):
     assert moved < 40 * len(members)
     person = {row[:2]: row.person_id for row in found}
     assert person["small", 1] == person["large", 8] and len(set(person.values())) == len(members)
+
+
+def test_a_rebuild_from_upserted_works_shuffles_a_text_about_once(
+    spark, warehouse, odd_tables, wide_records
+):
+    biomed = spark.createDataFrame(odd_tables[BIOMED.table("records")]).limit(0)
+    stored, portion = wide_records(range(500)), wide_records(range(450, 1000), 2021)
+    for feed, records in [(BIOMED, biomed), (REGISTRY, stored), (REGISTRY, portion)]:
+        upsert_works(feed, records, warehouse)
+    made = []
+    moved = bytes_shuffled(spark, lambda: made.append(rebuild_catalogue(warehouse.root, warehouse)))
+    assert moved < 1.5 * 1000 * ABSTRACT_BYTES
+    expected = merge_works(BIOMED.works(biomed), REGISTRY.works(stored.union(portion)))
+    assert_same_rows(made[0].read(), expected)
+
+
+def test_large_merges_replace_and_delete_rows_in_their_order(spark, warehouse, monkeypatch):
+    def rows(start, end, value):
+        return spark.range(start, end).selectExpr("nullif(id, 0) AS key", f"{value} AS value")
+
+    monkeypatch.setattr("recordflow.sources.store.SIEVE_FROM_BYTES", 0)
+    table = warehouse.table("merged", "key")
+    table.replace(rows(0, 1000, 1))
+    table.merge(rows(0, 300, 2), ["key"], delete=rows(900, 1000, 0))
+    table.merge(rows(200, 400, 3), ["key"], delete=rows(100, 200, 0))
+    expected = rows(0, 100, 2).union(rows(200, 400, 3)).union(rows(400, 900, 1))
+    assert_same_rows(table.read(), expected)
+
+
+def test_the_first_versions_are_shuffled_once(spark, warehouse, wide_records):
+    records = wide_records(range(200))
+    assert rows_shuffled(spark, lambda: append_versions(REGISTRY, records, warehouse)) == 200
