@@ -18,7 +18,7 @@ from recordflow.functions.dates import utc_midnight
 from recordflow.operators.joins import within
 from recordflow.operators.unions import union_all
 from recordflow.plans.works import Feed
-from recordflow.plans.works.upkeep import unstored, versions_table
+from recordflow.plans.works.upkeep import load_versions, unstored, versions_table
 from recordflow.scratch import temporary_folder, written
 from recordflow.sources.store import Table
 from recordflow.streaming.runner import Stage, Streams, thinned
@@ -51,14 +51,16 @@ class _Keeper:
 
     def append(self, portion: DataFrame) -> None:
         feed, table, pair = self._feed, self._table, [self._feed.key_name, self._feed.version_name]
+        if not table.exists():
+            # Every version is new, so one pass over the portion does, and also fills the state.
+            load_versions(feed, _records_in(portion), table)
+            self._newest = self._latest_in(table.read())[1]
+            return
         with temporary_folder(table.spark, "recent") as folder:
             portion = written(portion, folder)
-            versions = feed.versions(portion.dropna(subset="record").select("record.*"))
-            versions = written(versions, folder)
+            versions = written(feed.versions(_records_in(portion)), folder)
             count, latest = self._latest_in(versions)
-            if not table.exists():
-                table.replace(versions)
-            elif count:
+            if count:
                 horizon = max(self._floor, self._newest - self._delay)
                 is_recent = (self._time_in(versions) > horizon).eqNullSafe(True)
                 firsts = portion.dropna(subset="first").select("first.*")
@@ -75,3 +77,7 @@ class _Keeper:
         """The number of versions and their latest time, or 0, where Spark's watermark starts."""
         latest = F.greatest(F.max(self._time_in(versions)), F.lit(0))
         return versions.agg(F.count("*"), latest).first()
+
+
+def _records_in(portion: DataFrame) -> DataFrame:
+    return portion.dropna(subset="record").select("record.*")

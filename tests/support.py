@@ -59,6 +59,10 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     return _task_total(spark, job, "Input Metrics", "Records Read")
 
 
+def rows_written(spark: SparkSession, job: Callable[[], object]) -> int:
+    return _task_total(spark, job, "Output Metrics", "Records Written")
+
+
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return _task_total(spark, job, "Shuffle Write Metrics", "Shuffle Records Written")
 

@@ -1,6 +1,6 @@
 """Wide rows are shuffled and written as seldom as may be, also when no join can be a broadcast."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from random import Random
 
 import pyarrow as pa
@@ -14,7 +14,9 @@ from recordflow.plans.learning.authors import disambiguate
 from recordflow.plans.works import BIOMED, REGISTRY
 from recordflow.plans.works.upkeep import append_versions, stored_works, upsert_works
 from recordflow.sources.dealing import dealt_best, dealt_left_join
-from tests.support import assert_same_rows, bytes_shuffled, rows_shuffled
+from recordflow.streaming.feeds import keep_versions
+from recordflow.streaming.runner import Streams, wait_for
+from tests.support import assert_same_rows, bytes_shuffled, rows_shuffled, rows_written
 
 ABSTRACT_BYTES = 20_000
 
@@ -135,3 +137,17 @@ def test_large_merges_replace_and_delete_rows_in_their_order(spark, warehouse, m
 def test_the_first_versions_are_shuffled_once(spark, warehouse, wide_records):
     records = wide_records(range(200))
     assert rows_shuffled(spark, lambda: append_versions(REGISTRY, records, warehouse)) == 200
+
+
+def test_a_stream_with_a_watermark_writes_its_backlog_once(
+    spark, warehouse, wide_records, tmp_path
+):
+    records, folder = wide_records([*range(200), *range(50)]), str(tmp_path / "records")
+    records.write.parquet(folder)
+    stream = spark.readStream.schema(records.schema).parquet(folder)
+
+    def catch_up():
+        wait_for(keep_versions(REGISTRY, stream, Streams(warehouse), watermark=timedelta(days=7)))
+
+    assert rows_written(spark, catch_up) < 250
+    assert warehouse.table(REGISTRY.table("versions")).read().count() == 200
