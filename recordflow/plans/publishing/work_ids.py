stable_work_ids: number a backlog of releases in one go

Symptom: Every month of a backlog scanned all records again, upserted and reread the stored keys, and rewrote all numbers with redirects that the next month threw away.
Evidence: Six months at sf0.1 read 1,116,616 rows for 27,000 records, in 325 scans and 468 stages, with 58.7 s of task CPU and 35.0 MB shuffled.
Fix: One pass stores each month's keys. Every month is still linked in full, but the works are numbered, redirected and stored once, and later months enter the key tables only after that, so a stopped run can be repeated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2179 -> 995 s, shuffle 4.43 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.22 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 354 -> 353 MB; at 6 GB of input CPU 4731 -> 2968 s, shuffle 31.58 -> 25.69 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 8.85 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 365 -> 365 MB; with hot keys, at 1 GB of input CPU 1718 -> 988 s, shuffle 4.43 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.22 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 354 -> 353 MB.

@@ -4,15 +4,16 @@ A work is known by its DOI or else its pmid, so one that gains, loses or changes
 another. Its number stays in the table and leads to the work that its pmid now belongs to.
 """
 
-from collections.abc import Mapping
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import utc_day
 from recordflow.operators.joins import skew_join
-from recordflow.operators.ranking import ascending_values
+from recordflow.operators.ranking import ascending_values, best_per_key
 from recordflow.operators.totals import with_totals_before
 from recordflow.operators.unions import union_all
 from recordflow.operators.upsert import effective, judge_changes
@@ -21,7 +22,7 @@ from recordflow.plans.catalogue.merge import best_links, scored_keys_of
 from recordflow.plans.catalogue.outline import outline_records
 from recordflow.plans.works import BIOMED, REGISTRY, Feed
 from recordflow.plans.works.feed import precedence
-from recordflow.scratch import temporary_folder, written
+from recordflow.scratch import COMPRESSION, temporary_folder, written
 from recordflow.session import side_by_side
 from recordflow.sources.filesystem import Location
 from recordflow.sources.store import Table, Warehouse
@@ -37,9 +38,12 @@ WORK_IDS = """
 def add_releases(records: Mapping[Feed, DataFrame], table: Table) -> None:
     """Add the release of each month in which records landed, from the last one begun on.
 
-    That one is made again, since its month may not have been over. A release reads only its own
-    month's records. It upserts them into works tables beside the table of numbers, which hold just
-    what linking needs: about a hundred bytes a work.
+    That one is made again, since its month may not have been over. The records from then on are
+    read once, however many months they span. They are upserted into works tables beside the table
+    of numbers, which hold just what linking needs: about a hundred bytes a work.
+
+    The later months enter those tables only once their numbers are stored. So after a stop, every
+    release that is still missing can be made again.
     """
     spark, state = table.spark, Warehouse(table.spark, f"{table.path}_state")
     if not table.exists():
@@ -48,39 +52,69 @@ def add_releases(records: Mapping[Feed, DataFrame], table: Table) -> None:
     if begun:
         since = _start_of(date.fromisoformat(begun[-1].rpartition("/")[2]))
         records = {feed: rows.where(F.col("landed_at") >= since) for feed, rows in records.items()}
-
-    for month in ascending_values(union_all(rows.select(_month()) for rows in records.values())):
-        Location(spark, state.path(f"begun/{month}")).touch()
-        start, end = _start_of(month), _start_of(month + timedelta(days=31))
-        in_month = (F.col("landed_at") >= start) & (F.col("landed_at") < end)
-        landed = [(feed, records[feed].where(in_month), state) for feed in (BIOMED, REGISTRY)]
-        add_release(*side_by_side(spark, lambda job: _current_keys(*job), landed), month, table)
-
-
-def add_release(biomed: DataFrame, registry: DataFrame, month: date, table: Table) -> None:
+    months = list(ascending_values(union_all(rows.select(_month()) for rows in records.values())))
+    if not months:
+        return
+    first, last = months[0], months[-1]
+
+    Location(spark, state.path(f"begun/{first}")).touch()
+    with temporary_folder(spark, "releases") as folder:
+
+        def begin(feed: Feed) -> _Keys:
+            monthly = _monthly_keys(feed, records[feed], folder)
+            keys = _Keys(state.table(feed.table("keys"), monthly.columns[0]), monthly, first)
+            keys.upsert(monthly.where(F.col("month") == first))
+            return keys
+
+        sides = side_by_side(spark, begin, [BIOMED, REGISTRY])
+        earlier = [
+            written(_released(*(keys.as_of(month) for keys in sides), month), folder)
+            for month in months[:-1]
+        ]
+        newest = side_by_side(spark, lambda keys: written(keys.as_of(last), folder), sides)
+        add_release(*newest, last, table, earlier)
+        if last > first:
+            later = {keys: rows.where(F.col("month") > first) for keys, rows in zip(sides, newest)}
+            side_by_side(spark, lambda keys: keys.upsert(later[keys]), sides)
+            Location(spark, state.path(f"begun/{last}")).touch()
+
+
+def add_release(
+    biomed: DataFrame,
+    registry: DataFrame,
+    month: date,
+    table: Table,
+    earlier: Sequence[DataFrame] = (),
+) -> None:
     """Number the new works of a release, and redirect the numbers of those that it lacks.
 
-    The works of the release are given as their `scored_keys`.
+    The works of the release are given as their `scored_keys`, which are read more than once. The
+    works of `earlier` releases are numbered in the same step. Those releases need no redirects,
+    since only the newest one decides where a number leads.
     """
     stored = table.read()
     count, latest = stored.agg(F.count("*"), F.max("last_release")).first()
     if latest and month < latest:
         return
+    released = union_all([*earlier, _released(biomed, registry, month)])
+    if latest:
+        released = released.where(F.col("release") >= latest)
+    spans = released.groupBy("work").agg(
+        F.min("release").alias("first"),
+        F.max("release").alias("last"),
+        F.max_by("pmid", "release").alias("pmid"),
+    )
+    known = stored.withColumn("work", _work(F.col("doi"))).drop("doi", "pmid")
+    last_pmid = F.when(F.col("last").isNotNull(), F.col("pmid")).otherwise(F.col("last_pmid"))
+    rows = known.join(spans, "work", "full").select(
+        "work_id",
+        "work.*",
+        F.coalesce("first_release", "first").alias("first_release"),
+        F.coalesce("last", "last_release").alias("last_release"),
+        F.col("last").eqNullSafe(month).alias("is_held"),
+        last_pmid.alias("last_pmid"),
+    )
     with temporary_folder(table.spark, "release") as folder:
-        sides = [biomed, registry]
-        biomed, registry = side_by_side(table.spark, lambda keys: written(keys, folder), sides)
-        released = best_links(biomed, registry).select(_work(doi_key()), "pmid")
-        known = stored.withColumn("work", _work(F.col("doi"))).drop("doi", "pmid")
-        both = known.join(released.withColumn("release", F.lit(month)), "work", "full")
-        is_held = F.col("release").isNotNull()
-        rows = both.select(
-            "work_id",
-            "work.*",
-            F.coalesce("first_release", "release").alias("first_release"),
-            F.coalesce("release", "last_release").alias("last_release"),
-            is_held.alias("is_held"),
-            F.when(is_held, F.col("pmid")).otherwise(F.col("last_pmid")).alias("last_pmid"),
-        )
         numbered = written(_numbered(written(rows, folder), count, folder), folder)
         successors = _successors(numbered.where("is_held"), biomed, registry)
         followed = skew_join(numbered, successors, ["last_pmid"], "left")
@@ -88,18 +122,48 @@ def add_release(biomed: DataFrame, registry: DataFrame, month: date, table: Tabl
         table.replace(followed.withColumn("current_id", current).select(stored.columns))
 
 
-def _current_keys(feed: Feed, records: DataFrame, state: Warehouse) -> DataFrame:
-    """Upsert the scored keys of a month's records, and give those of all works so far."""
+@dataclass(frozen=True, eq=False)
+class _Keys:
+    """A feed's table of scored keys, which reaches to the `first` month, and its `monthly` ones."""
+
+    table: Table
+    monthly: DataFrame
+    first: date
+
+    def as_of(self, month: date) -> DataFrame:
+        """The keys of all works at the end of a month. Stored ones have a null `month`."""
+        stored = self.table.read().withColumn("month", F.lit(None).cast("date"))
+        if month == self.first:
+            return stored
+        later = self.monthly.where((F.col("month") > self.first) & (F.col("month") <= month))
+        order = [F.desc("standing"), F.asc_nulls_first("month")]
+        return best_per_key(stored.unionByName(later), [self.table.lookup_key], order)
+
+    def upsert(self, keys: DataFrame) -> None:
+        keys, ids = keys.drop("month"), [self.table.lookup_key]
+        if self.table.exists():
+            keys = effective(judge_changes(self.table.matching(keys, ids), keys, ids, ["standing"]))
+        self.table.merge(keys, ids)
+
+
+def _monthly_keys(feed: Feed, records: DataFrame, folder: str) -> DataFrame:
+    """The scored keys of each work's best record in each month, stored in a folder per month."""
+
+    def best_per_month(rows: DataFrame, keys: Sequence, order: Sequence) -> DataFrame:
+        return best_per_key(rows, [*keys, "month"], order)
+
+    dated = outline_records(feed, records).withColumn("month", _month())
     standing = F.struct(*precedence(F.col(feed.work_version_name))).alias("standing")
-    keys = scored_keys_of(feed, feed.traced_works(outline_records(feed, records)), standing)
-    ids = keys.columns[:1]
-    table = state.table(feed.table("keys"), *ids)
-    with temporary_folder(state.spark, "keys") as folder:
-        if table.exists():
-            keys = written(keys, folder)
-            keys = effective(judge_changes(table.matching(keys, ids), keys, ids, ["standing"]))
-        table.merge(keys, ids)
-    return table.read().drop("standing")
+    works = feed.traced_works(dated, best_per_month, more=["month"])
+    keys, path = scored_keys_of(feed, works, standing, F.col("month")), f"{folder}/{feed.name}"
+    keys.write.parquet(path, partitionBy="month", compression=COMPRESSION)
+    return records.sparkSession.read.schema(keys.schema).parquet(path)
+
+
+def _released(biomed: DataFrame, registry: DataFrame, month: date) -> DataFrame:
+    """The works that the release of a month holds, each with its pmid."""
+    links = best_links(*(keys.drop("standing", "month") for keys in (biomed, registry)))
+    return links.select(_work(doi_key()), "pmid", F.lit(month).alias("release"))
 
 
 def _start_of(month: date) -> datetime:
@@ -116,7 +180,7 @@ def _work(doi: Column) -> Column:
 
 
 def _numbered(rows: DataFrame, count: int, folder: str) -> DataFrame:
-    is_new, order = F.col("work_id").isNull(), [F.asc_nulls_last("doi"), "pmid"]
+    is_new, order = F.col("work_id").isNull(), ["first_release", F.asc_nulls_last("doi"), "pmid"]
     new = with_totals_before(rows.where(is_new), order, {"before": F.lit(1)}, folder)
     new = new.withColumn("work_id", F.col("before") + count + 1).drop("before")
     return rows.where(~is_new).unionByName(new)

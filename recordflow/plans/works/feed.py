@@ -71,9 +71,11 @@ class Feed(ABC):
         """One work per key, every column from its winning record."""
         return self.latest_records(records).select(*self.work_columns())
 
-    def traced_works(self, records: DataFrame, best: Ranker = best_per_key) -> DataFrame:
-        """`works` with their provenance, as they are stored."""
-        return self.latest_records(records, best).select(*self.work_columns(), *PROVENANCE)
+    def traced_works(
+        self, records: DataFrame, best: Ranker = best_per_key, more: Sequence[str] = ()
+    ) -> DataFrame:
+        """`works` with their provenance, as they are stored, and `more` columns of the records."""
+        return self.latest_records(records, best).select(*self.work_columns(), *PROVENANCE, *more)
 
     def latest_works(self, works: DataFrame) -> DataFrame:
         """The winner of each key among traced works from several places."""
