@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.identifiers import work_key
 from recordflow.operators.joins import without
+from recordflow.operators.unions import union_all
 from recordflow.operators.upsert import differences
 from recordflow.plans.catalogue.links import biomed_doi_and_title, registry_doi_and_title
 from recordflow.plans.catalogue.merge import MERGED_COLUMNS, catalogue_table, merge_works
@@ -71,13 +72,10 @@ def update_catalogue(records: Mapping[Feed, DataFrame], warehouse: Warehouse) ->
             return _Revision(table, feed.key_name, winners)
 
         biomed, registry = side_by_side(warehouse.spark, revise, MERGED_FEEDS)
-        touched = ties.append(_ties_of(biomed.winners, registry.winners)).select("key")
-        scope, partners = _neighbourhood(touched, ties, folder)
-        wanted = {biomed: _values("pmid", partners, "bigint"), registry: _values("doi", scope)}
-        near = side_by_side(
-            warehouse.spark, lambda side: side.current(wanted[side], folder), list(wanted)
-        )
-        changes = _changes(catalogue, merge_works(*near), written(_rows_in(scope, near[0]), folder))
+        ties.append(_ties_of(biomed.winners, registry.winners))
+        scope, biomed_near, registry_near = _neighbourhood(biomed, registry, ties, folder)
+        rows = written(_rows_in(scope, biomed_near), folder)
+        changes = _changes(catalogue, merge_works(biomed_near, registry_near), rows)
         published = change_feed.append(changes, tag=f"after{catalogue.version()}")
         _apply(published, catalogue)
         side_by_side(warehouse.spark, _Revision.store, [biomed, registry])
@@ -116,30 +114,43 @@ def _ties_of(biomed: DataFrame, registry: DataFrame) -> DataFrame:
     return ties.select(F.inline(F.array(F.struct("key", "other"), backwards))).dropna(subset="key")
 
 
-def _neighbourhood(touched: DataFrame, ties: Table, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The keys of the rows that may change, and those with the pmids that decide these rows.
+def _neighbourhood(
+    biomed: _Revision, registry: _Revision, ties: Table, folder: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keys of the rows that may change, and the biomedical and registry works that decide them.
 
     A changed DOI claims or frees its registry works, which affects whoever shares their titles.
     A changed title affects the DOIs of the registry works that bear it. There it ends, but to
     merge those DOIs afresh, the title partners of all their case variants are needed as well.
+
+    `ties` must hold those of the winners already. No key's ties are looked up twice.
     """
 
-    def widened(keys: DataFrame, origins: tuple[str, ...], targets: tuple[str, ...]) -> DataFrame:
-        reached = _look_up(ties, keys.where(_is("key", *origins))).where(_is("other", *targets))
-        return written(keys.union(reached.select("other")).distinct(), folder)
+    def tied_to(keys: DataFrame, *known: DataFrame) -> DataFrame:
+        reached = _look_up(ties, keys).select(F.col("other").alias("key"))
+        return written(union_all([reached, *known]).dropna().distinct(), folder)
+
+    doi, title = map(_named, ("doi", "title"), registry_doi_and_title())
+    pmids = biomed.winners.select(_named("pmid", F.col("pmid")).alias("key"))
+    changed = tied_to(pmids, registry.winners.select(doi.alias("key")))
+    by_doi = tied_to(_only("doi", changed), _only("title", changed))
+    titles = _only("title", by_doi)
+    by_title = tied_to(titles, _only("doi", changed))
+    dois = _only("doi", by_title)
 
-    keys = widened(touched, ("pmid",), ("doi", "title"))
-    keys = widened(keys, ("doi",), ("title",))
-    scope = widened(keys, ("title",), ("doi", "pmid"))
-    partners = widened(scope, ("doi",), ("title", "pmid"))
-    return scope, widened(partners, ("title",), ("pmid",))
+    registry_near = registry.current(_values("doi", dois), folder)
+    borne = dois.union(registry_near.select(title)).dropna().distinct()
+    further = written(without(borne, _only("doi", changed).union(titles), ["key"]), folder)
+    partners = tied_to(further, pmids, _only("pmid", by_doi), _only("pmid", by_title))
+    biomed_near = biomed.current(_values("pmid", partners, "bigint"), folder)
+    return union_all([pmids, dois, titles]), biomed_near, registry_near
 
 
 def _rows_in(scope: DataFrame, biomed: DataFrame) -> DataFrame:
     """The DOIs in scope, and the pmids that are now linked on something in scope."""
     pmid = _named("pmid", F.col("pmid"))
     linked = biomed.join(scope, F.coalesce(_linked_on(), pmid) == F.col("key"), "left_semi")
-    return scope.where(_is("key", "doi")).union(linked.select(pmid))
+    return _only("doi", scope).union(linked.select(pmid))
 
 
 def _changes(catalogue: Table, merged: DataFrame, scope: DataFrame) -> DataFrame:
@@ -171,13 +182,17 @@ def _linked_on() -> Column:
     return F.coalesce(*map(_named, ("doi", "title"), biomed_doi_and_title()))
 
 
+def _only(kind: str, keys: DataFrame) -> DataFrame:
+    return keys.where(_is("key", kind))
+
+
 def _is(column: str, *kinds: str) -> Column:
     return F.substring_index(column, ":", 1).isin(*kinds)
 
 
 def _values(kind: str, keys: DataFrame, data_type: str = "string") -> DataFrame:
     value = F.substr(F.col("key"), F.lit(len(kind) + 2)).try_cast(data_type)
-    return keys.where(_is("key", kind)).select(value)
+    return _only(kind, keys).select(value)
 
 
 def _look_up(table: Table, wanted: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from recordflow.operators.unions import union_all
 from recordflow.plans.catalogue.merge import MERGED_TABLE
 from recordflow.plans.catalogue.update import (
     CHANGES_TABLE,
     STATE_SECTION,
+    TIES_TABLE,
     build_catalogue,
     update_catalogue,
 )
@@ -81,6 +83,28 @@ def test_updates_keep_the_catalogue_equal_to_a_fresh_merge(sources, warehouse):
         assert {row.change_type for row in changes.collect()} == {"inserted", "updated", "deleted"}
 
 
+def test_an_update_looks_up_the_ties_of_each_key_once(sources, warehouse, monkeypatch):
+    lookups = []
+
+    def noting_read(table, *arguments, read=Table.read):
+        if table.path.endswith(f"/{TIES_TABLE}") and arguments:
+            lookups.append([key for (key,) in arguments[1].collect()])
+        return read(table, *arguments)
+
+    records = sources.deliver(2021, per_world=1)
+    # Each record comes twice, and once more without its key.
+    keyless = {BIOMED: "medlinecitation", REGISTRY: "doi"}
+    for feed, rows in records.items():
+        records[feed] = union_all([rows, rows, rows.drop(keyless[feed])])
+    monkeypatch.setattr(Table, "read", noting_read)
+    update_catalogue(records, warehouse)
+
+    sought = [key for keys in lookups for key in keys]
+    assert len(lookups) == 4
+    assert len(sought) == len(set(sought))
+    assert_same_rows(warehouse.table(MERGED_TABLE).read(), sources.expected("merged_works"))
+
+
 def test_an_update_that_is_stopped_twice_publishes_its_changes_once(
     sources, warehouse, monkeypatch
 ):
