@@ -17,6 +17,10 @@ from recordflow.scratch import temporary_folder, written
 from recordflow.sources.dealing import dealt_best
 from recordflow.sources.store import Table, Warehouse
 
+# Up to this many keys of beaten works, a few megabytes, are broadcast as they are. More go through
+# a sieve, which has to be built first and reads the works twice.
+FEW_BEATEN = 2**16
+
 
 def works_table(feed: Feed, warehouse: Warehouse) -> Table:
     return warehouse.table(feed.table("works"), feed.lookup_key())
@@ -75,8 +79,11 @@ def winning_works(feed: Feed, records: DataFrame, table: Table, scratch: str) ->
     works = written(works, scratch)
     judged = _judged(feed, works, table.matching(works, keys))
     beaten = written(judged.where(F.col("outcome") == IGNORED).select(keys), scratch)
-    if beaten.isEmpty():
+    count = beaten.count()
+    if not count:
         return works
+    if count <= FEW_BEATEN:
+        return without(works, F.broadcast(beaten), keys)
     key_hash = F.xxhash64(*keys)
     sieve = Sieve(beaten.select(key_hash))
     spared = without(sieve.suspects(works, key_hash), beaten, keys)

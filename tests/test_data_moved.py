@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.sieve import Sieve
+from recordflow.operators.unions import union_all
 from recordflow.plans.catalogue.merge import merge_works, rebuild_catalogue
 from recordflow.plans.catalogue.update import build_catalogue
 from recordflow.plans.learning.authors import disambiguate
-from recordflow.plans.works import BIOMED, REGISTRY
+from recordflow.plans.works import BIOMED, REGISTRY, upkeep
 from recordflow.plans.works.upkeep import append_versions, stored_works, upsert_works
 from recordflow.sources.dealing import dealt_best, dealt_left_join
 from recordflow.streaming.feeds import keep_versions
 from recordflow.streaming.runner import Streams, wait_for
-from tests.support import assert_same_rows, bytes_shuffled, rows_shuffled, rows_written
+from tests.support import assert_same_rows, bytes_shuffled, rows_read, rows_shuffled, rows_written
 
 ABSTRACT_BYTES = 20_000
 
@@ -55,7 +56,9 @@ def test_a_build_shuffles_a_text_once_for_its_work_and_once_for_the_catalogue(
     assert moved < 2.5 * 200 * ABSTRACT_BYTES
 
 
-def test_an_upsert_shuffles_a_text_once(spark, warehouse, wide_records):
+@pytest.mark.parametrize("few_beaten", [upkeep.FEW_BEATEN, 0], ids=["broadcast", "sieve"])
+def test_an_upsert_shuffles_a_text_once(spark, warehouse, wide_records, monkeypatch, few_beaten):
+    monkeypatch.setattr(upkeep, "FEW_BEATEN", few_beaten)
     stored = wide_records(range(200))
     portion = wide_records(range(50), 2019).union(wide_records(range(150, 300), 2021))
     upsert_works(REGISTRY, stored, warehouse)
@@ -64,6 +67,23 @@ def test_an_upsert_shuffles_a_text_once(spark, warehouse, wide_records):
     assert_same_rows(stored_works(REGISTRY, warehouse), REGISTRY.works(stored.union(portion)))
 
 
+def test_a_few_beaten_works_are_left_out_in_one_scan(
+    spark, warehouse, wide_records, monkeypatch, tmp_path
+):
+    stored = wide_records(range(20))
+    news = wide_records(range(5), 2019).union(wide_records(range(15, 30), 2021))
+    # Each record comes twice, and once more without its key.
+    portion = union_all([news, news, news.drop("doi")])
+    upsert_works(REGISTRY, stored, warehouse)
+    table = upkeep.works_table(REGISTRY, warehouse)
+
+    plain = upkeep.winning_works(REGISTRY, portion, table, str(tmp_path))
+    assert rows_read(spark, plain.collect) == 20 + 5
+    assert_same_rows(plain, REGISTRY.traced_works(wide_records(range(15, 30), 2021)))
+    monkeypatch.setattr(upkeep, "FEW_BEATEN", 4)
+    assert_same_rows(upkeep.winning_works(REGISTRY, portion, table, str(tmp_path)), plain)
+
+
 def test_a_lookup_of_many_keys_leaves_the_other_rows_unshuffled(spark, warehouse):
     table, found = warehouse.table("large", "id"), []
     table.replace(spark.range(100_000))
